@@ -1,0 +1,52 @@
+"""Feed a stream from a folder of deliveries, starting with a table's history."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from citydesk.operators.batches import arrival_ranges
+from citydesk.storage import Folder, save_table
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+def each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
+    """A writer that passes each batch to `handle` and keeps its progress in `folder`.
+
+    After a stop, the last batch may come again under the same number.
+    """
+    writer = stream.writeStream.foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{folder}/progress")
+
+
+def catch_up(
+    history: DataFrame,
+    arrival: str,
+    folder: str,
+    keep: Callable[[DataFrame, str], DataStreamWriter],
+    n_batches: int,
+) -> None:
+    """Run the stream that `keep` defines over everything that it has not seen yet, then stop.
+
+    The first call replays `history`, unchanged, as `n_batches` deliveries in order of `arrival`,
+    and an interrupted replay goes on where it stopped. Later calls only pick up new deliveries:
+    subfolders of `FOLDER/inbox` with Parquet files that have the history's columns.
+    """
+    spark = history.sparkSession
+    home = Folder(spark, folder)
+    if not home.has("history"):
+        ranges = arrival_ranges(history, arrival, n_batches)
+        delivery = F.coalesce(*(F.when(in_range, no) for no, in_range in enumerate(ranges)))
+        save_table(history.withColumn("delivery", delivery), f"{folder}/history.draft", "delivery")
+        home.promote("history.draft", "history")
+
+    stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox/*")
+    writer = keep(stream, folder).trigger(availableNow=True)
+    waiting = Folder(spark, f"{folder}/history").partitions("delivery")
+    for no in sorted(waiting, key=int):
+        home.promote(f"history/{waiting[no]}", f"inbox/history-{no}")
+        writer.start().awaitTermination()
+    if not waiting:
+        writer.start().awaitTermination()
