@@ -17,7 +17,7 @@ from citydesk.plans.ingest import listings, loads, pages
 from citydesk.plans.maps import points, tooltips
 from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.quality import profiles, vocabulary
-from citydesk.plans.records import addresses, businesses, exports, permits, summaries
+from citydesk.plans.records import addresses, backlog, businesses, exports, permits, summaries
 from citydesk.plans.spatial import neighbours, overviews
 from citydesk.session import build_session
 from citydesk.storage import job_folder, save_table
@@ -30,7 +30,7 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (
     *(nightly, trends, chart_reports, forecast, points, tooltips, map_reports),
     *(metro, county, national, releases, pages, listings, loads, profiles, vocabulary),
-    *(exports, summaries, permits, businesses, addresses, neighbours, overviews),
+    *(exports, summaries, permits, businesses, addresses, backlog, neighbours, overviews),
     *(counts, incidents, statuses, housing),
 )
 
@@ -76,7 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object
+) -> DataFrame:
     """Run a job. The result of one that publishes nothing itself is saved as a Parquet table."""
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:

@@ -10,12 +10,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citydesk.functions.text import if_matches
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1)
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_YEAR_MONTH = r"\A\d{4}(?:0[1-9]|1[0-2])\z"
+_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_YEAR_MONTH = r"\d{4}(?:0[1-9]|1[0-2])"
 
 
 def local_time(moment: date | datetime) -> Column:
@@ -25,13 +27,12 @@ def local_time(moment: date | datetime) -> Column:
 
 def parse_local_time(text: Column | str) -> Column:
     """A real time written like `2025-03-10T13:38:00`, with optional fraction, or null."""
-    return F.regexp_substr(text, F.lit(_ISO_TIME)).try_cast("timestamp_ntz")
+    return if_matches(text, _ISO_TIME).try_cast("timestamp_ntz")
 
 
 def parse_year_month(text: Column | str) -> Column:
     """The first day of a month written like `202510`, or null."""
-    number = F.regexp_substr(text, F.lit(_YEAR_MONTH)).try_cast("int")
-    return F.make_date((number / 100).cast("int"), number % 100, F.lit(1))
+    return F.overlay(if_matches(text, _YEAR_MONTH), F.lit("-"), 5, 0).try_cast("date")
 
 
 def month_start(time: Column | str) -> Column:

@@ -23,6 +23,11 @@ def _street(address: Column | str) -> Column:
     return strip(F.substring_index(address, ",", 1))
 
 
+def has_street(address: Column | str) -> Column:
+    """Whether the address has a street part; far cheaper as a filter than building its key."""
+    return F.rlike(address, F.lit(r"\A\p{IsWhite_Space}*+[^,]"))
+
+
 def address_key(address: Column | str) -> Column:
     """The street part of an address as a key that ignores case and padding."""
     return F.upper(_street(address))
@@ -35,13 +40,13 @@ def short_address(address: Column | str, whole_word: bool = True) -> Column:
     the `9 STockton ST` of older maps.
     """
     text = title_case(_street(address))
+    if whole_word:
+        # The street part has no comma, so one can shield the longer words from the replacements.
+        longer_word = rf" (?=(?:{'|'.join(STREET_SUFFIXES)})[\p{{L}}\p{{Nd}}])"
+        text = F.regexp_replace(text, longer_word, " ,")
     for suffix in STREET_SUFFIXES:
-        word, capitals = f" {suffix}", f" {suffix.upper()}"
-        if whole_word:
-            text = F.regexp_replace(text, word + r"(?![\p{L}\p{Nd}])", capitals)
-        else:
-            text = F.replace(text, F.lit(word), F.lit(capitals))
-    return text
+        text = F.replace(text, F.lit(f" {suffix}"), F.lit(f" {suffix.upper()}"))
+    return F.replace(text, F.lit(","))
 
 
 def compose_address(*parts: Column | str) -> Column:

@@ -6,11 +6,12 @@ Spark's casts accept `NaN`, `5d` and padded text, so every parser checks the for
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citydesk.functions.text import strip
+from citydesk.functions.text import empty_as_null, if_matches
 
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_DOLLARS = r"\A(?:\d++\.?\d*+|\.\d++)\z"
-_IDENTIFIER = r"\A\d{1,18}\z"
+_DOLLARS = r"(?:\d++\.?\d*+|\.\d++)"
+_DECIMAL = rf"[+-]?{_DOLLARS}(?:[eE][+-]?\d++)?"
+_IDENTIFIER = r"\d{1,18}"
+_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -22,30 +23,35 @@ def nan_as_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def _finite_double(digits: Column) -> Column:
+    number = digits.try_cast("double")
+    return F.when(is_finite(number), number)
+
+
 def parse_number(text: Column | str) -> Column:
     """A finite decimal with optional sign and exponent, or null."""
-    number = F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
-    return F.when(is_finite(number), number)
+    return _finite_double(if_matches(text, _DECIMAL))
 
 
 def parse_measure(text: Column | str) -> Column:
     """As `parse_number`, for a spreadsheet cell that may be padded."""
-    return parse_number(strip(text))
+    digits = F.regexp_extract(text, rf"\A{_PADDING}({_DECIMAL}){_PADDING}\z", 1)
+    return _finite_double(empty_as_null(digits))
 
 
 def parse_identifier(text: Column | str) -> Column:
     """One to eighteen digits as a whole number, or null."""
-    return F.regexp_substr(text, F.lit(_IDENTIFIER)).try_cast("bigint")
+    return if_matches(text, _IDENTIFIER).try_cast("bigint")
 
 
 def parse_cost(text: Column | str) -> Column:
     """Digits with at most one dot as dollars. Signs, exponents and separators give null."""
-    return F.regexp_substr(text, F.lit(_DOLLARS)).try_cast("double")
+    return if_matches(text, _DOLLARS).try_cast("double")
 
 
 def format_cost(text: Column | str) -> Column:
     """A cost rounded half-even like `1,234,568`; `0` for null and `Unknown` for other text."""
-    digits = F.regexp_substr(text, F.lit(_DOLLARS))
+    digits = if_matches(text, _DOLLARS)
     return F.coalesce(
         F.format_number(digits.try_cast("decimal(38, 18)"), 0),
         F.format_number(digits.try_cast("double"), 0),

@@ -56,8 +56,8 @@ def news_month_day(day: str) -> str:
 def news_datetime(time: str) -> str:
     return f"""({news_month_day(time)} || ', ' || year({time}) || ', ' ||
         CASE strftime({time}, '%H:%M') WHEN '00:00' THEN 'midnight' WHEN '12:00' THEN 'noon'
-        ELSE replace(strftime({time}, '%-I:%M'), ':00', '') || if(hour({time}) < 12, ' a.m.', ' p.m.')
-        END)"""
+        ELSE replace(strftime({time}, '%-I:%M'), ':00', '')
+            || if(hour({time}) < 12, ' a.m.', ' p.m.') END)"""
 
 
 def age(time: str, until: str, unit_seconds: int) -> str:
@@ -117,7 +117,8 @@ PERMIT_ADDRESS = """coalesce(list_aggregate(
     [part FOR part IN [street_number, street_name, street_suffix] IF part <> 'Not Available'],
     'string_agg', ' '), 'Address Unknown')"""
 
-BUSINESS_ACTIVITY = """CASE WHEN dba_start_date::DATE = location_start_date::DATE THEN 'New Business'
+BUSINESS_ACTIVITY = """CASE
+    WHEN dba_start_date::DATE = location_start_date::DATE THEN 'New Business'
     WHEN dba_start_date::DATE < location_start_date::DATE THEN 'Business Relocation'
     ELSE 'Unknown' END"""
 

@@ -27,6 +27,12 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def if_matches(text: Column | str, pattern: str) -> Column:
+    """The text if all of it matches the regular expression, else null."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(column.rlike(rf"\A(?:{pattern})\z"), column)
+
+
 def or_default(text: Column | str, default: str) -> Column:
     """Replace null, but not empty text, by `default`."""
     return F.coalesce(text, F.lit(default))

@@ -4,12 +4,12 @@ A portal often lags by days, so a window that ended today would be empty. Only w
 anchor does the run date stand in. All bounds are whole dates and are included.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citydesk.functions.dates import DAY, local_time, month_start
+from citydesk.functions.dates import local_time, month_start
 
 # Through this day of a month, the month before is taken to be still filling up.
 SETTLING_DAYS = 5
@@ -42,8 +42,8 @@ def on_dates(time: Column, first: date, last: date, midnight_cut: bool = False)
 
     With `midnight_cut` the range ends at 00:00 on the last day instead of covering it.
     """
-    before_end = time <= local_time(last) if midnight_cut else time < local_time(last + DAY)
-    return (time >= local_time(first)) & before_end
+    end = last if midnight_cut else datetime.combine(last, datetime.max.time())
+    return time.between(local_time(first), local_time(end))
 
 
 def survives_midnight_cut(time: Column) -> Column:

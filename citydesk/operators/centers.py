@@ -13,24 +13,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from citydesk.operators.seeding import starting_centers
 from citydesk.storage import materialize
 
 Location = tuple[float, float]
 
+_AXES = ("latitude", "longitude")
 _SEED_CELL_DEGREES = 0.002
-_SEED_ATTEMPTS = 6
 _MAX_PASSES = 100
 
+# A sum of doubles depends slightly on the order of its terms, by less than this many degrees.
+_SUMMING_NOISE = 1e-10
+
+
+def _mean(axis: str) -> Column:
+    """The mean coordinate of sites that each stand for `n` points."""
+    return F.sum(F.col(axis) * F.col("n")) / F.sum("n")
+
 
 @dataclass(frozen=True)
 class KMeans:
     """Finds `k` centres, by planar distance in degrees with longitudes scaled by `narrowing`.
 
     Centres have settled when each lies within `tolerance` of the mean of its points, and within a
-    twentieth of their typical distance from their centres.
+    twentieth of the points' typical distance from their centres.
     """
 
     k: int
@@ -40,43 +49,24 @@ class KMeans:
     def _seeds(self, sites: DataFrame) -> dict[str, list[Location]]:
         k, scale = self.k, np.array([1, self.narrowing])
 
-        def best_of_several_starts(cells):
-            points = np.column_stack([cells["latitude"], cells["longitude"]]) * scale
-            order = np.lexsort(points.T)
-            points, weights = points[order], cells["n"].to_numpy()[order].astype(float)
-            random, attempts = np.random.default_rng(0), []
-
-            def distances(centers):
-                return sum((points[:, [axis]] - centers[:, axis]) ** 2 for axis in (0, 1))
-
-            for _ in range(_SEED_ATTEMPTS):
-                centers, odds = points[:0], weights
-                while len(centers) < k and odds.sum() > 0:
-                    centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
-                    odds = weights * distances(centers).min(axis=1)
-                for _ in range(_MAX_PASSES):
-                    nearest = distances(centers).argmin(axis=1)
-                    shares = (nearest == np.unique(nearest)[:, None]) * weights
-                    centers, before = shares @ points / shares.sum(axis=1, keepdims=True), centers
-                    if np.array_equal(centers, before):
-                        break
-                attempts.append((weights @ distances(centers).min(axis=1), (centers / scale).tolist()))
-            return pa.table({"group": cells["group"][:1], "centers": [min(attempts)[1]]})
-
-        cell = (F.floor(F.col(axis) / _SEED_CELL_DEGREES) for axis in ("latitude", "longitude"))
+        def search(cells):
+            points = np.column_stack([cells[axis] for axis in _AXES]).round(9) * scale
+            centers = starting_centers(points, cells["n"].to_numpy(), k) / scale
+            return pa.table({"group": cells["group"][:1], "centers": [centers.tolist()]})
+
+        cell = (F.floor(F.col(axis) / _SEED_CELL_DEGREES).alias(f"{axis}_no") for axis in _AXES)
         seeds = (
             sites.groupBy("group", *cell)
-            .agg(*(F.round(mean, 9).alias(name) for name, mean in _means().items()), _n_points())
-            .select("group", "latitude", "longitude", "n")
+            .agg(F.sum("n").alias("n"), *(_mean(axis).alias(axis) for axis in _AXES))
             .groupBy("group")
-            .applyInArrow(best_of_several_starts, "group string, centers array<array<double>>")
+            .applyInArrow(search, "group string, centers array<array<double>>")
         )
         return {group: sorted(map(tuple, centers)) for group, centers in seeds.collect()}
 
     def _assign(self, sites: DataFrame, centers: Mapping[str, Sequence[Location]]) -> DataFrame:
         """Summarise the points of each centre that is the nearest to any; ties go to the first."""
         table = F.from_json(F.lit(json.dumps(centers)), "map<string, array<array<double>>>")
-        gaps = [
+        squared_gaps = [
             f"pow(latitude - get(centers, {no})[0], 2)"
             f" + pow((longitude - get(centers, {no})[1]) * {self.narrowing}D, 2)"
             for no in range(self.k)
@@ -84,20 +74,22 @@ class KMeans:
         nearest = F.element_at("centers", F.array_position("gaps", F.col("gap")).cast("int"))
         return (
             sites.withColumn("centers", table[F.col("group")])
-            .withColumn("gaps", F.array(*map(F.expr, gaps)))
+            .withColumn("gaps", F.array(*map(F.expr, squared_gaps)))
             .withColumn("gap", F.array_min("gaps"))
             .groupBy("group", nearest.alias("center"))
             .agg(
-                _n_points(),
-                F.array(*_means().values()).alias("mean"),
+                F.sum("n").alias("n"),
+                F.array(*map(_mean, _AXES)).alias("mean"),
                 F.sum(F.col("gap") * F.col("n")).alias("squared_error"),
-                F.max(F.struct("gap", "latitude", "longitude")).alias("farthest"),
+                F.max(F.struct("gap", *_AXES)).alias("farthest"),
             )
         )
 
     def _improved(self, clusters: Sequence[Row]) -> list[Location] | None:
-        """One group's centres for the next pass, or None if they have settled."""
-        means = {tuple(cluster.mean) for cluster in clusters}
+        """One group's centres for the next pass, or None if they have settled.
+
+        While centres are missing, the point farthest from its centre becomes a new one.
+        """
         gap, *outlier = max(cluster.farthest for cluster in clusters)
         if len(clusters) < self.k and gap > 0:
             return sorted({tuple(cluster.center) for cluster in clusters} | {tuple(outlier)})
@@ -107,8 +99,9 @@ class KMeans:
             return math.hypot(north, east * self.narrowing)
 
         error = sum(one.squared_error for one in clusters) / sum(one.n for one in clusters)
-        allowed = min(self.tolerance, math.sqrt(error) / 20 + 1e-12)
-        return sorted(means) if max(map(shift, clusters)) > allowed else None
+        if max(map(shift, clusters)) <= min(self.tolerance, math.sqrt(error) / 20 + _SUMMING_NOISE):
+            return None
+        return sorted({tuple(cluster.mean) for cluster in clusters})
 
     def fit(self, points: DataFrame, group: str) -> DataFrame:
         """Each group's centres as `latitude` and `longitude`, with their positive `n_points`.
@@ -116,7 +109,7 @@ class KMeans:
         A group with fewer than `k` distinct locations gets a centre on each. The groups must be
         few, like topics, because their centres are part of the plan.
         """
-        places = points.groupBy(F.col(group).alias("group"), "latitude", "longitude")
+        places = points.groupBy(F.col(group).alias("group"), *_AXES)
         sites = materialize(places.agg(F.count("*").alias("n")))
         centers = self._seeds(sites)
         for _ in range(_MAX_PASSES):
@@ -128,17 +121,8 @@ class KMeans:
             if not moved:
                 return summary.select(
                     F.col("group").alias(group),
-                    F.get("center", 0).alias("latitude"),
-                    F.get("center", 1).alias("longitude"),
+                    *(F.get("center", no).alias(axis) for no, axis in enumerate(_AXES)),
                     F.col("n").alias("n_points"),
                 )
             centers |= moved
         raise RuntimeError(f"The centres did not settle within {_MAX_PASSES} passes")
-
-
-def _n_points():
-    return F.sum("n").alias("n")
-
-
-def _means():
-    return {axis: F.sum(F.col(axis) * F.col("n")) / F.sum("n") for axis in ("latitude", "longitude")}

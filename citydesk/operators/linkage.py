@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import micros_in, time_slot, to_micros
 from citydesk.functions.geo import Bounds, Point, metres_between
 from citydesk.operators.components import connected_components
+from citydesk.operators.joins import join_summary
 from citydesk.storage import materialize
 
 # Nodes look for their neighbours in square tiles of this many cells a side.
@@ -122,7 +123,7 @@ def _clusters_of_cells(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("n").alias("cluster_size")
     )
-    return members.join(clusters, "component").select("cell", "cluster_id", "cluster_size")
+    return join_summary(members.select("cell", "component"), clusters, ["component"])
 
 
 def link_events(events: DataFrame, rule: LinkRule) -> DataFrame:

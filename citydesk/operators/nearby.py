@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.dates import from_micros, micros_in, time_slot, to_micros
 from citydesk.functions.geo import Bounds, Point, metres_between
+from citydesk.operators.joins import join_summary
 from citydesk.storage import materialize
 
 _CELL = ["row", "col", "slot"]
@@ -31,7 +32,7 @@ def _instants(sightings: DataFrame) -> DataFrame:
     )
     settled = events.where(~F.col("wanders")).groupBy(*_PLACE_AND_TIME).agg(F.count("*").alias("n"))
     wandering = (
-        sightings.join(events.where("wanders"), "id", "left_semi")
+        join_summary(sightings, events.where("wanders"), ["id"], "left_semi")
         .select(*_PLACE_AND_TIME, F.lit(1).alias("n"), F.col("id").alias("wanderer"))
         .distinct()
     )
@@ -90,7 +91,7 @@ def count_nearby(
     def slot(micros: str) -> Column:
         return time_slot(F.col(micros), 2 * span)
 
-    spots = spots.withColumn("spot", F.struct("latitude", "longitude", at))
+    spots = materialize(spots.withColumn("spot", F.struct("latitude", "longitude", at)))
     spot, here = Point.named("spot."), Point.named()
     probes = (
         spots.select("spot")
@@ -134,4 +135,4 @@ def count_nearby(
         .groupBy("spot")
         .agg(F.sum(n_distinct).alias("n_nearby"), from_micros(F.min("first")).alias("first_nearby"))
     )
-    return spots.join(totals, "spot", "left").fillna({"n_nearby": 0}).drop("spot")
+    return join_summary(spots, totals, ["spot"], "left").fillna({"n_nearby": 0}).drop("spot")

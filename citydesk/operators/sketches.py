@@ -41,6 +41,8 @@ def frequent_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
         rows.select(name, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        # Grouping by a constant gives no row for no input, where there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
         .select(F.inline(leaders), "n_total")
         .where(F.col("count") >= F.col("n_total") * min_share)

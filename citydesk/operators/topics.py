@@ -1,5 +1,6 @@
 """Topics: named, overlapping filters that are all applied in one scan."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,11 +26,19 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
+def _like(text: Column, pattern: str) -> Column:
+    """A whole-value pattern without escapes, whereas Spark takes the backslash for one.
+
+    Looking for the longest literal piece first spares most rows the regular expression.
+    """
+    piece = max(re.split("[%_]", pattern), key=len)
+    return text.contains(piece) & text.like(pattern.replace("\\", "\\\\"))
+
+
 def _meets_all(conditions: Mapping[str, str], is_pattern: bool) -> Column:
     met = F.lit(True)
     for name, value in conditions.items():
-        # Patterns have no escapes, while Spark's LIKE takes the backslash for one.
-        met &= F.col(name).like(value.replace("\\", "\\\\")) if is_pattern else F.col(name) == value
+        met &= _like(F.col(name), value) if is_pattern else F.col(name) == value
     return met
 
 

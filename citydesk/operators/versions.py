@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: Callable, by: str, summaries: dict[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    order: Sequence[str],
+    summaries: dict[str, Column],
 ) -> DataFrame:
     carried = [name for name in rows.columns if name not in keys and name not in summaries]
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     return (
         rows.groupBy(*keys)
         .agg(
-            pick(F.struct(*carried), by).alias("_row"),
+            pick(F.struct(*carried), rank).alias("_row"),
             *(summary.alias(name) for name, summary in summaries.items()),
         )
         .select(*keys, "_row.*", *summaries)
     )
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], by: str, **summaries: Column) -> DataFrame:
-    """Each key's row with the least `by`, and any further aggregates over the key's rows."""
-    return _one_per_key(rows, keys, F.min_by, by, summaries)
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: str, **summaries: Column
+) -> DataFrame:
+    """Each key's first row by the non-null `order` columns, and any aggregates over its rows."""
+    return _one_per_key(rows, keys, F.min_by, order, summaries)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], by: str, **summaries: Column) -> DataFrame:
-    """Each key's row with the greatest `by`, and any further aggregates over the key's rows."""
-    return _one_per_key(rows, keys, F.max_by, by, summaries)
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: str, **summaries: Column
+) -> DataFrame:
+    """Each key's last row by the non-null `order` columns, and any aggregates over its rows."""
+    return _one_per_key(rows, keys, F.max_by, order, summaries)

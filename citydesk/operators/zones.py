@@ -20,7 +20,8 @@ _CELL = ["level", "row", "col"]
 def _with_finest_cell(points: DataFrame, bounds: Bounds) -> DataFrame:
     def index(name: str, low: float, high: float) -> Column:
         n_cells = 1 << GRID_BITS
-        return F.least(((F.col(name) - low) * (n_cells / (high - low))).cast("int"), F.lit(n_cells - 1))
+        cells_in = (F.col(name) - low) * (n_cells / (high - low))
+        return F.least(cells_in.cast("int"), F.lit(n_cells - 1))
 
     return points.withColumns(
         {

@@ -15,7 +15,8 @@ from citydesk.functions.sql import (
 
 def _trend(rows: str, time: str, anchor: str, keys: tuple[str, ...] = ("topic",)) -> str:
     counts = f"""
-    SELECT {"".join(f"{key}, " for key in keys)}{month_start(time)} AS month_start, count(*) AS value
+    SELECT {"".join(f"{key}, " for key in keys)}{month_start(time)} AS month_start,
+           count(*) AS value
     FROM {rows}
     WHERE {time} >= DATE '2020-01-01' AND {time} < {month_start(anchor)}
     GROUP BY ALL"""
@@ -56,7 +57,8 @@ WITH years AS (
     WHERE time >= DATE '2020-01-01' AND time < {month_start("table_newest")}
     GROUP BY ALL
 ), ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY dataset, topic ORDER BY year DESC) - 1)::INT AS recency
+    SELECT *, (row_number() OVER (PARTITION BY dataset, topic ORDER BY year DESC) - 1)::INT
+                  AS recency
     FROM years
 )
 SELECT *, recency = 0 AS is_newest,
@@ -79,8 +81,9 @@ WITH counts AS (
 )
 SELECT *, lag(n_rows, 12) OVER series AS n_year_before,
        n_rows / nullif(lag(n_rows, 12) OVER series, 0) AS year_ratio,
-       sum(n_rows) OVER (PARTITION BY dataset, topic, year(month_start) ORDER BY month_start)::BIGINT
-           AS year_to_date,
+       sum(n_rows) OVER (
+           PARTITION BY dataset, topic, year(month_start) ORDER BY month_start
+       )::BIGINT AS year_to_date,
        avg(n_rows) OVER (series ROWS 11 PRECEDING) AS rolling_12m
 FROM months
 WINDOW series AS (PARTITION BY dataset, topic ORDER BY month_start)

@@ -47,7 +47,7 @@ def all_metro_year_matrix(
 ) -> DataFrame:
     """Build the month-by-year matrix of every housing metric for every metro area."""
     years = range(CHART_START.year, run_date.year + 1)
-    shown = _metro_months(spark, input_dir).where(F.year("date").between(years.start, run_date.year))
+    shown = _metro_months(spark, input_dir).where(F.year("date").isin(*years))
     cells = unpivot_measures(shown, ["cbsa_code", "date"], METRO_MEASURES)
     return year_matrix(cells, ["cbsa_code", "metric"], "date", "value", years, prefix="y")
 
@@ -68,7 +68,7 @@ def metro_seasonal_polish(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def metro_price_trend_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fit every metro's yearly price growth with a seasonal wave, and project next month's price."""
+    """Fit every metro's price growth with a seasonal wave, and project next month's price."""
     price = F.col("median_listing_price")
     priced = _metro_months(spark, input_dir).where((price > 0) & is_finite(price))
     return fit_seasonal_line(priced, ["cbsa_code"], "date", F.ln(price), MIN_MONTHS_TO_FIT).select(

@@ -20,7 +20,7 @@ def archive_raw_snapshots(
     tables = InputTables(spark, input_dir)
     folder = job_folder(spark, output_dir, "archive_raw_snapshots")
     listings = {
-        feed: archive_snapshots(tables.read(panel), "release_date", f"{folder}/{feed}")
+        feed: archive_snapshots(tables.read_raw(panel), "release_date", f"{folder}/{feed}")
         .groupBy("snapshot_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -36,9 +36,11 @@ def archive_raw_snapshots(
 def _release_steps(panel: DataFrame) -> DataFrame:
     """Each release but the first with the one before it; at most one row per calendar day."""
     dates = panel.agg(F.sort_array(F.collect_set("release_date")).alias("dates"))
-    return dates.select("dates", F.posexplode("dates").alias("place", "later")).select(
-        F.get("dates", F.col("place") - 1).alias("earlier"), "later"
-    ).dropna()
+    return (
+        dates.select("dates", F.posexplode("dates").alias("place", "later"))
+        .where(F.col("place") > 0)
+        .select(F.get("dates", F.col("place") - 1).alias("earlier"), "later")
+    )
 
 
 def housing_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,5 +62,6 @@ def housing_release_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
         .join(side("later", "new"), keys, "full")
         .select("*", F.posexplode(F.lit(list(METRO_MEASURES))).alias("place", "metric"))
         .where(~old.eqNullSafe(new))
-        .select(*keys, "metric", old.alias("old_value"), new.alias("new_value"), change.alias("change"))
+        .withColumns({"old_value": old, "new_value": new, "change": change})
+        .drop("old", "new", "place")
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.operators.versions import latest_per_key
 from citydesk.sources.listing_csv import inspect_files, parse_lines
+from citydesk.sources.schemas import METRO_MEASURES
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder, materialize, save_table
 
@@ -19,9 +21,29 @@ def check_required_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_listing_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load housing files with differing headers into one table, and set bad files and lines aside."""
+    """Load housing files with differing headers into one table; set bad files and lines aside."""
     lines = materialize(parse_lines(InputTables(spark, input_dir).read_spread("listing_files")))
     folder = job_folder(spark, output_dir, "scan_listing_csv")
     rejected = lines.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "line")
     save_table(rejected.hint("rebalance"), f"{folder}/quarantine")
-    return save_table(lines.where(F.isnull("reason")).drop("reason", "line"), f"{folder}/listings")
+    accepted = lines.where(F.isnull("reason")).drop("received_at", "reason", "line")
+    return save_table(accepted, f"{folder}/listings")
+
+
+def consolidate_listing_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build one metro panel from overlapping housing files, in which the newest file wins.
+
+    A metro and month is taken whole from its last line in the file received last. `n_lines` counts
+    all its lines, and `restated` tells whether they disagree.
+    """
+    files = InputTables(spark, input_dir).read_spread("listing_files")
+    figures = F.struct(*METRO_MEASURES)
+    lines = materialize(parse_lines(files)).where(F.isnull("reason"))
+    cell, recency = ["cbsa_code", "date"], ["received_at", "file_id", "line_no"]
+    return latest_per_key(
+        lines.select(*cell, *METRO_MEASURES, *recency),
+        cell,
+        *recency,
+        n_lines=F.count("*"),
+        restated=F.min(figures) < F.max(figures),
+    ).drop("received_at", "line_no")

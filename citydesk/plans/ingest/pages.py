@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.text import NOT_AVAILABLE, or_default
+from citydesk.operators.joins import join_summary
+from citydesk.operators.versions import latest_per_key
 from citydesk.sources import pages, schemas
 from citydesk.sources.datasets import PERMITS, REQUESTS, Dataset
 from citydesk.sources.tables import InputTables
@@ -39,6 +41,9 @@ SPARSE_REQUEST_DEFAULTS = {
     "agency_responsible": "N/A",
 }
 
+# Where a record was found.
+_PLACE = ("page_id", "position")
+
 
 def _attempts(spark: SparkSession, input_dir: str, dataset: Dataset) -> DataFrame:
     attempts = InputTables(spark, input_dir).read_spread("portal_pages")
@@ -48,7 +53,7 @@ def _attempts(spark: SparkSession, input_dir: str, dataset: Dataset) -> DataFram
 def _land(attempts: DataFrame, fields: Sequence[Column], folder: str) -> DataFrame:
     assessed = pages.assess_pages(attempts)
     save_table(pages.unreadable_pages(assessed).hint("rebalance"), f"{folder}/quarantine")
-    records = pages.used_records(attempts, assessed).select("page_id", "position", *fields)
+    records = pages.used_records(attempts, assessed).select(*_PLACE, *fields)
     return save_table(records, f"{folder}/records")
 
 
@@ -85,8 +90,7 @@ def fill_absent_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     names = list(SPARSE_REQUEST_DEFAULTS)
     records = materialize(
         pages.used_records(attempts, pages.assess_pages(attempts)).select(
-            "page_id",
-            "position",
+            *_PLACE,
             "pull_id",
             *(pages.record_text(name).alias(name) for name in names),
             *(F.map_contains_key("record", name).alias(f"has_{name}") for name in names),
@@ -101,4 +105,20 @@ def fill_absent_columns(spark: SparkSession, input_dir: str) -> DataFrame:
         .alias(name)
         for name, default in SPARSE_REQUEST_DEFAULTS.items()
     )
-    return records.join(pulls, "pull_id").select("page_id", "position", "pull_id", *filled)
+    return join_summary(records, pulls, ["pull_id"]).select(*_PLACE, "pull_id", *filled)
+
+
+def requests_from_complete_pulls(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn raw pages into requests that are safe to publish: from whole pulls only, once each.
+
+    A request that several pages deliver is taken from the one fetched last. Records without a
+    valid id cannot be told apart and are left out.
+    """
+    attempts = _attempts(spark, input_dir, REQUESTS)
+    assessed = pages.assess_pages(attempts)
+    whole_pulls = pages.pull_report(assessed).where("complete").select("pull_id")
+    records = pages.used_records(attempts, join_summary(assessed, whole_pulls, ["pull_id"])).select(
+        *pages.record_fields(REQUEST_RECORD), F.col("fetched_at").alias("loaded_at"), *_PLACE
+    )
+    identified = records.where(F.isnotnull(REQUESTS.record_id))
+    return latest_per_key(identified, [REQUESTS.record_id], "loaded_at", *_PLACE).drop(*_PLACE)

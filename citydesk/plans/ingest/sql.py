@@ -87,6 +87,16 @@ LEFT JOIN chained USING (pull_id)
 GROUP BY ALL
 """
 
+REQUESTS_FROM_COMPLETE_PULLS = f"""
+SELECT landed.* EXCLUDE (page_id, position), fetched_at AS loaded_at
+FROM ({LANDED_REQUESTS}) AS landed
+JOIN portal_pages USING (page_id)
+JOIN ({PULL_COMPLETENESS}) USING (pull_id)
+WHERE complete AND service_request_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY service_request_id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+"""
+
 
 def _filled(key: str, default: str = "N/A") -> str:
     return f"""if(bool_or(list_contains(json_keys(record), '{key}')) OVER (PARTITION BY pull_id),
@@ -151,6 +161,14 @@ FROM (SELECT *, {_fields("line")} AS fields FROM numbered)
 WHERE line_no > 1 AND cbsa_code IS NOT NULL AND date IS NOT NULL
 """
 
+CONSOLIDATED_LISTINGS = f"""
+SELECT cbsa_code, date, {", ".join(_MEASURES)}, file_id, count(*) OVER cell AS n_lines,
+       count(DISTINCT [{", ".join(_MEASURES)}]) OVER cell > 1 AS restated
+FROM ({LISTING_ROWS}) JOIN listing_files USING (file_id)
+WINDOW cell AS (PARTITION BY cbsa_code, date)
+QUALIFY row_number() OVER (cell ORDER BY received_at DESC, file_id DESC, line_no DESC) = 1
+"""
+
 CURRENT_REQUEST_VERSIONS = f"""
 SELECT service_request_id, requested_datetime, status_description, service_name, service_subtype,
        service_details, address, lat, long, loaded_at, first_loaded_at

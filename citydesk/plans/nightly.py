@@ -76,9 +76,9 @@ def nightly_refresh(
     def bound(job: Callable, **options: object) -> partial:
         return partial(job, spark, input_dir, output_dir, **options)
 
-    chains = [
-        [bound(save), bound(chart, run_date=run_date, rebuild=False)] for save, chart in HOUSING_JOBS
-    ] + [[bound(job, run_date=run_date)] for job in CITY_JOBS]
+    chains = [[bound(job, run_date=run_date)] for job in CITY_JOBS]
+    for save, chart in HOUSING_JOBS:
+        chains.append([bound(save), bound(chart, run_date=run_date, rebuild=False)])
     with ThreadPoolExecutor(len(chains)) as pool:
         running = [
             pool.submit(inheritable_thread_target(spark)(_run_in_turn), chain) for chain in chains

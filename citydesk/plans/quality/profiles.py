@@ -16,14 +16,14 @@ from citydesk.storage import job_folder, save_table
 def profile_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the missing values in every column of the four city tables."""
     tables = InputTables(spark, input_dir)
-    profiles = {data.name: count_missing(tables.read(data.name)) for data in CITY_DATASETS}
+    profiles = {data.name: count_missing(tables.read_raw(data.name)) for data in CITY_DATASETS}
     return stack_labelled("dataset", profiles)
 
 
 def count_duplicate_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows that each of the four city tables holds more than once."""
     tables = InputTables(spark, input_dir)
-    repeats = {data.name: count_repeats(tables.read(data.name)) for data in CITY_DATASETS}
+    repeats = {data.name: count_repeats(tables.read_raw(data.name)) for data in CITY_DATASETS}
     return stack_labelled("dataset", repeats)
 
 
@@ -32,15 +32,13 @@ def check_unique_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A cell is `conflicting` if its rows do not all have the same measures, as written.
     """
-    cell = ["release_date", "county_key", "month_date_yyyymm"]
+    measures = F.struct("median_listing_price", "median_listing_price_per_square_foot")
     return (
         InputTables(spark, input_dir)
         .read("county_panel")
         .withColumn("county_key", normalize_key("county_name"))
-        .groupBy(*cell, "median_listing_price", "median_listing_price_per_square_foot")
-        .count()
-        .groupBy(*cell)
-        .agg(F.sum("count").alias("n_rows"), (F.count("*") > 1).alias("conflicting"))
+        .groupBy("release_date", "county_key", "month_date_yyyymm")
+        .agg(F.count("*").alias("n_rows"), (F.min(measures) < F.max(measures)).alias("conflicting"))
         .where(F.col("n_rows") > 1)
     )
 
@@ -68,7 +66,8 @@ def coordinate_quarantine(
     shelf = F.when(F.isnull("reason"), "mappable").otherwise("quarantined")
     quarantined = {}
     for data in CITY_DATASETS:
-        rows = tables.read(data.name).withColumn("reason", unmappable_reason(data.point, MAP_BOUNDS))
+        reason = unmappable_reason(data.point, MAP_BOUNDS)
+        rows = tables.read(data.name).withColumn("reason", reason)
         shelved = save_table(rows.withColumn("shelf", shelf), f"{folder}/{data.name}", "shelf")
         quarantined[data.name] = shelved.where(F.col("shelf") == "quarantined").select(
             F.col(data.record_id).alias("record_id"), "reason"

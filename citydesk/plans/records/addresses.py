@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start
-from citydesk.functions.labels import address_key
+from citydesk.functions.labels import address_key, has_street
 from citydesk.operators.episodes import episodes
 from citydesk.operators.ordering import top_per_group
 from citydesk.operators.periods import reporting_periods
@@ -23,8 +23,7 @@ FREQUENT_SHARE = 0.0015
 
 
 def _with_address_key(requests: DataFrame) -> DataFrame:
-    keyed = requests.withColumn("address_key", address_key("address"))
-    return keyed.where(F.col("address_key") != "")
+    return requests.where(has_street("address")).withColumn("address_key", address_key("address"))
 
 
 def _dated_topic_rows(spark: SparkSession, input_dir: str, period: Column) -> DataFrame:

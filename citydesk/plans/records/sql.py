@@ -31,8 +31,8 @@ FROM {CITY_EVENTS}
 """
 
 NEWEST_FIRST_PAGES = """
-SELECT row_number() OVER (ORDER BY requested_datetime DESC NULLS LAST, service_request_id, loaded_at)
-           AS position,
+SELECT row_number() OVER (
+           ORDER BY requested_datetime DESC NULLS LAST, service_request_id, loaded_at) AS position,
        (position - 1) // 1000 AS page_no, service_request_id, requested_datetime, loaded_at,
        service_name
 FROM service_requests
@@ -194,6 +194,25 @@ GROUP BY address_key, service_name, episode
 HAVING count(*) >= 2
 """
 
+OPEN_REQUEST_BACKLOG = f"""
+WITH spells AS (
+    SELECT service_request_id, loaded_at,
+           lead(loaded_at) OVER (PARTITION BY service_request_id ORDER BY loaded_at) AS replaced_at
+    FROM (SELECT DISTINCT service_request_id, loaded_at FROM service_requests)
+), waiting AS (
+    SELECT DISTINCT topic, spells.* FROM spells
+    JOIN {request_topics()} USING (service_request_id, loaded_at)
+    WHERE status_description = 'Open'
+), days AS (
+    SELECT topic, day, sum(step)::BIGINT AS change
+    FROM (SELECT topic, unnest([loaded_at, replaced_at])::DATE AS day, unnest([1, -1]) AS step
+          FROM waiting)
+    WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT *, (sum(change) OVER (PARTITION BY topic ORDER BY day))::BIGINT AS n_open
+FROM days WHERE change <> 0
+"""
+
 # The exact figures that the three estimating jobs come close to.
 
 EXACT_DISTINCT_ADDRESSES = f"""

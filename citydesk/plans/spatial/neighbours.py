@@ -46,7 +46,7 @@ def requests_near_incidents(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def duplicate_report_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group requests that report the same problem, through chains of reports close to each other."""
+    """Group requests that report the same problem, through chains of nearby reports."""
     versions = (
         InputTables(spark, input_dir)
         .read(REQUESTS.name)

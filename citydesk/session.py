@@ -9,6 +9,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, so split the generated code of wide projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark drop a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -24,3 +26,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A twin of the session with its own number of shuffle partitions; other jobs keep theirs."""
+    twin = spark.newSession()
+    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    twin.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return twin

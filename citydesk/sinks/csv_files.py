@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from citydesk.functions.numbers import is_finite
 from citydesk.sources.files import CSV_DIALECT
 
 # A table is one file up to this many rows. Beyond, it is several, whose names give their order.
@@ -18,7 +19,8 @@ _EXPONENT_FROM = 1e7
 def _plain_digits(name: str) -> Column:
     number = F.col(name)
     spelled_out = F.call_function("format_number", number, F.lit("0.0#########"))
-    return F.when(F.abs(number) >= _EXPONENT_FROM, spelled_out).otherwise(number.cast("string"))
+    is_large = (F.abs(number) >= _EXPONENT_FROM) & is_finite(number)
+    return F.when(is_large, spelled_out).otherwise(number.cast("string"))
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

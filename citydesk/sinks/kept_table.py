@@ -36,7 +36,8 @@ def id_bucket(spark: SparkSession, id_column: str) -> str:
 
 def _live_folders(commit: Mapping[str, Any], parts: Iterable[str] | None = None) -> set[str]:
     by_part = commit["parts"]
-    return {name for part in (by_part if parts is None else parts) for name in by_part.get(part, ())}
+    wanted = by_part if parts is None else parts
+    return {folder for part in wanted for folder in by_part.get(part, ())}
 
 
 class KeptTable:

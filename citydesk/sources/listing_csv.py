@@ -12,6 +12,8 @@ from citydesk.functions.numbers import parse_identifier, parse_measure
 from citydesk.functions.text import compose, or_default
 from citydesk.sources.schemas import METRO_KEYS, METRO_MEASURES
 
+_FILE = ("file_id", "received_at")
+
 # A comma and the field after it, which may open with a quoted part that holds commas.
 _FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
@@ -46,10 +48,10 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        files.select("file_id", F.split(or_default("body", ""), r"\r?\n").alias("all_lines"))
+        files.withColumn("all_lines", F.split(or_default("body", ""), r"\r?\n"))
         .withColumn("header", header)
         .select(
-            "file_id",
+            *_FILE,
             F.slice("all_lines", 2, F.array_size("all_lines")).alias("lines"),
             F.struct(*places).alias("places"),
         )
@@ -70,10 +72,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
     A file that cannot be loaded at all gives one row without a `line_no`, with its verdict as the
     reason. Only rejected rows keep the text of their `line`.
     """
-
-    def cell(name: str) -> Column:
-        return _unquoted(F.get("fields", F.col("places")[name]))
-
+    cells = {
+        name: _unquoted(F.get("fields", F.col("places")[name]))
+        for name in METRO_KEYS + METRO_MEASURES
+    }
     loadable = F.col("verdict") == "ok"
     lines = F.posexplode_outer(F.when(loadable, F.col("lines"))).alias("index", "line")
     reason = (
@@ -83,15 +85,16 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
     return (
         inspect_files(files)
-        .select("file_id", "places", "verdict", lines)
+        .select(*_FILE, "places", "verdict", lines)
         .where(~F.col("line").eqNullSafe(""))
         .withColumn("fields", _fields(F.col("line")))
+        .withColumns(cells)
         .select(
-            "file_id",
+            *_FILE,
             (F.col("index") + 2).alias("line_no"),
-            parse_identifier(cell("cbsa_code")).alias("cbsa_code"),
-            parse_year_month(cell("month_date_yyyymm")).alias("date"),
-            *(parse_measure(cell(name)).alias(name) for name in METRO_MEASURES),
+            parse_identifier("cbsa_code").alias("cbsa_code"),
+            parse_year_month("month_date_yyyymm").alias("date"),
+            *(parse_measure(name).alias(name) for name in METRO_MEASURES),
             "verdict",
             "line",
         )

@@ -39,7 +39,7 @@ def _require_whole(pages: DataFrame, page_size: int) -> None:
     if longest > page_size:
         raise IncompleteScanError(f"A page holds {longest} records; {page_size} were asked for")
     if last_filled > first_short:
-        raise IncompleteScanError(f"Page {first_short} is short, but page {last_filled} has records")
+        raise IncompleteScanError(f"Page {first_short} is short, yet {last_filled} has records")
 
 
 def scan_pages(

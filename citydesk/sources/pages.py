@@ -46,11 +46,12 @@ def _parsed(pages: DataFrame) -> DataFrame:
     shape = F.when(F.col("body").rlike(r"\A\s*\["), "bare").otherwise("enveloped")
     framed = compose('{"', shape, '": [', F.col("body"), '], "closed": true}')
     values = F.coalesce("frame.bare", "frame.enveloped.results")
-    closed = F.coalesce("frame.closed", F.lit(False))
+    fits = F.isnull("frame.damage")
+    is_one_value = F.isnotnull("frame.closed") & (F.isnull(values) | (F.array_size(values) == 1))
     return pages.withColumn("frame", F.from_json(framed, _FRAME, _STRICT_JSON)).withColumns(
         {
-            "well_formed": closed & (F.isnull(values) | (F.array_size(values) == 1)),
-            "records": F.when(F.isnull("frame.damage"), F.get(values, 0)),
+            "well_formed": is_one_value & (fits | F.isnotnull(F.try_parse_json(framed))),
+            "records": F.when(fits, F.get(values, 0)),
         }
     )
 
@@ -82,14 +83,9 @@ def unreadable_pages(assessed: DataFrame) -> DataFrame:
 def used_pages(assessed: DataFrame) -> DataFrame:
     """For each pull and offset, the readable attempt that was fetched last."""
     readable = assessed.where(F.isnull("reason")).select(
-        "pull_id",
-        "page_offset",
-        "page_id",
-        "page_limit",
-        "n_records",
-        F.struct("fetched_at", "page_id").alias("recency"),
+        "pull_id", "page_offset", "page_id", "page_limit", "n_records", "fetched_at"
     )
-    return latest_per_key(readable, ["pull_id", "page_offset"], "recency").drop("recency")
+    return latest_per_key(readable, ["pull_id", "page_offset"], "fetched_at", "page_id")
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ class InputTables:
         require_columns(rows, required, table)
         return rows
 
+    def read_raw(self, table: str) -> DataFrame:
+        """As `read`, but a Parquet table keeps its stored types and its undeclared columns."""
+        path = f"{self._folder.path}/{self._entry(table)}"
+        return self.spark.read.parquet(path) if path.endswith(".parquet") else self.read(table)
+
     def read_spread(self, table: str) -> DataFrame:
         """As `read`, for costly work per row: a table too small to occupy all cores is dealt out.
 

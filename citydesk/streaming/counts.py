@@ -12,6 +12,7 @@ from citydesk.functions.dates import hour_start
 from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.periods import Tally, complete_months
 from citydesk.operators.topics import Topic, tag
+from citydesk.session import with_shuffle_partitions
 from citydesk.settings import CHART_START, RUN_DATE
 from citydesk.sinks.kept_table import KeptTable
 from citydesk.sources.datasets import OPEN_STATUS, REQUESTS
@@ -22,6 +23,9 @@ from citydesk.streaming.inbox import catch_up, each_batch
 
 WINDOW_HOURS = 24
 
+# The monthly state is tiny at any scale, and every partition of it costs files in every batch.
+MONTHLY_STATE_PARTITIONS = 2
+
 _COUNTED_COLUMNS = (REQUESTS.dated_by, "loaded_at", *REQUESTS.rule_columns.values())
 
 
@@ -42,7 +46,7 @@ def keep_monthly_counts(
     tally = Tally(topics, REQUESTS.dated_by)
 
     def publish(months: DataFrame, batch_no: int) -> None:
-        counts = complete_months(tally.by_topic(materialize(months)), start, RUN_DATE).withColumns(
+        counts = complete_months(tally.by_topic(months), start, RUN_DATE).withColumns(
             {"year": F.year("month_start"), "month": F.month("month_start")}
         )
         table.commit(counts, replacing=table.parts, batch=batch_no)
@@ -57,7 +61,7 @@ def stream_monthly_counts(
     n_batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """Bring the monthly counts of the request trend topics up to date, and return them."""
-    tables = InputTables(spark, input_dir)
+    tables = InputTables(with_shuffle_partitions(spark, MONTHLY_STATE_PARTITIONS), input_dir)
     topics = tables.topics(REQUESTS, trend_only=True)
     folder = job_folder(spark, output_dir, "stream_monthly_counts")
     history = tables.read(REQUESTS.name).select(*_COUNTED_COLUMNS)

@@ -100,10 +100,8 @@ def keep_feeds_current(
             return
         versions = _remembered(memory)
         decisions = materialize(decide(batch, versions, etag_decides))
-        ingests = decisions.where(F.col("action") == "ingest").withColumn(
-            "turn", F.struct("checked_at", "check_id")
-        )
-        for ingest in latest_per_key(ingests, ["feed"], "turn").collect():
+        ingests = decisions.where(F.col("action") == "ingest")
+        for ingest in latest_per_key(ingests, ["feed"], "checked_at", "check_id").collect():
             release = panels[ingest.feed].where(F.col("release_date") == ingest.release_date)
             save_table(release, f"{folder}/current/{FEED_PANELS[ingest.feed]}.parquet")
             versions[ingest.feed] = ingest.etag, ingest.last_modified, ingest.release_date

@@ -47,7 +47,8 @@ def keep_landed_incidents(incidents: DataFrame, folder: str) -> DataStreamWriter
         if table.has_applied(batch_no):
             return
         known = table.read(table.parts_of(batch))
-        table.commit(batch.distinct().join(known, "row_id", "left_anti"), batch=batch_no)
+        new = batch.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
+        table.commit(new, batch=batch_no)
 
     return each_batch(incidents, folder, land)
 

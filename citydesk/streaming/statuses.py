@@ -24,20 +24,29 @@ _CHANGE = {
 }
 
 
-def status_changes(versions: DataFrame) -> DataFrame:
-    """The versions whose status differs from that of the request's version before.
+def status_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The versions that `arrived` with another status than the request's version before.
 
-    Copies are collapsed first, which leaves a request at most one row per load.
+    A version that is no newer than the `known` one is a repeat and gives nothing. Copies are
+    collapsed first, which leaves a request at most one row per load.
     """
-    in_load_order = Window.partitionBy(_ID).orderBy("loaded_at")
-    steps = versions.select(*_VERSION).distinct().select(
+    versions = (
+        known.withColumn("known_at", F.col("loaded_at"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*_VERSION)
+        .agg(F.max("known_at").alias("known_at"))
+    )
+    request = Window.partitionBy(_ID)
+    steps = versions.select(
         _ID,
         F.col("loaded_at").alias("changed_at"),
-        F.lag("loaded_at").over(in_load_order).alias("previous_loaded_at"),
-        F.lag("status_description").over(in_load_order).alias("old_status"),
+        F.lag("loaded_at").over(request.orderBy("loaded_at")).alias("previous_loaded_at"),
+        F.lag("status_description").over(request.orderBy("loaded_at")).alias("old_status"),
         F.col("status_description").alias("new_status"),
+        F.max("known_at").over(request).alias("known_at"),
     )
-    return steps.where(F.isnotnull("previous_loaded_at") & ~F.equal_null("old_status", "new_status"))
+    is_news = F.col("changed_at") > F.coalesce("known_at", "previous_loaded_at")
+    return steps.where(is_news & ~F.equal_null("old_status", "new_status")).drop("known_at")
 
 
 def status_changes_table(spark: SparkSession, folder: str) -> KeptTable:
@@ -59,10 +68,11 @@ def keep_status_changes(requests: DataFrame, folder: str) -> DataStreamWriter:
         if latest.has_applied(batch_no):
             return
         touched = latest.parts_of(batch)
-        versions = latest.read(touched).unionByName(batch)
+        known = latest.read(touched)
         if not changes.has_applied(batch_no):
-            changes.commit(status_changes(versions), batch=batch_no)
-        latest.commit(latest_per_key(versions, [_ID], "loaded_at"), touched, batch_no)
+            changes.commit(status_changes(known, batch), batch=batch_no)
+        newest = latest_per_key(known.unionByName(batch), [_ID], "loaded_at")
+        latest.commit(newest, touched, batch_no)
 
     return each_batch(requests.select(*_VERSION), folder, compare)
 
