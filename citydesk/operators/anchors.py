@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citydesk.functions.dates import local_time
 from citydesk.functions.labels import lookup
 from citydesk.functions.windows import on_dates
 from citydesk.operators.topics import Topic, any_of, tag
@@ -19,12 +20,27 @@ def anchor_table(rows: DataFrame, topics: Sequence[Topic]) -> DataFrame:
         for topic in topics
     )
     typed = F.array(*anchors).cast("array<struct<topic: string, anchor_date: date>>")
-    return rows.agg(typed.alias("anchors")).select(F.inline("anchors"))
+    of_any_topic = rows.where(any_of([topic.predicate for topic in topics]))
+    return of_any_topic.agg(typed.alias("anchors")).select(F.inline("anchors"))
 
 
-def newest_dates(rows: DataFrame, topics: Sequence[Topic]) -> dict[str, date]:
-    """The anchors of the topics that have one."""
-    return dict(anchor_table(rows, topics).dropna().collect())
+def newest_dates(
+    rows: DataFrame, topics: Sequence[Topic], likely_since: date | None = None
+) -> dict[str, date]:
+    """The anchors of the topics that have one.
+
+    With `likely_since`, the rows from that date on are searched first, so the scan skips most of
+    a long history. Only the topics that have no such row are then looked for in the rest.
+    """
+    anchors = {}
+    if likely_since is not None:
+        times = sorted({topic.time for topic in topics})
+        is_recent = any_of([F.col(time) >= local_time(likely_since) for time in times])
+        found = newest_dates(rows.where(is_recent), topics)
+        anchors = {name: anchor for name, anchor in found.items() if anchor >= likely_since}
+    if remaining := [topic for topic in topics if topic.name not in anchors]:
+        anchors.update(anchor_table(rows, remaining).dropna().collect())
+    return anchors
 
 
 def anchored_rows(
@@ -54,19 +70,14 @@ def anchored_rows(
     return tag(recent, windowed).withColumn("anchor_date", anchor_date)
 
 
-def window_coverage(
-    tagged: DataFrame, days_back: int, located: Column, event_time: Column
-) -> DataFrame:
-    """Measure each topic's latest window without listing its rows.
+def window_coverage(tagged: DataFrame, days_back: int, located: Column) -> DataFrame:
+    """Per topic: its `anchor_date`, its rows of all time and of its latest window, and `n_mapped`.
 
-    Gives `anchor_date`, the rows of all time and of the window, how many of those are `located`
-    (`n_mapped`) and their `newest` event time. One scan reduces the rows to a count per day, so
-    the window function that finds the anchor sees no more rows than the calendar has days.
+    The last are the window's rows that are `located`. One scan reduces the rows to a count per
+    day, so the window function that finds the anchor sees no more rows than the calendar has days.
     """
     daily = tagged.groupBy("topic", F.to_date("topic_time").alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(located).alias("n_located"),
-        F.max(F.when(located, event_time)).alias("newest"),
+        F.count("*").alias("n_rows"), F.count_if(located).alias("n_located")
     )
     in_window = F.datediff("anchor_date", "day") <= days_back
     return (
@@ -76,6 +87,5 @@ def window_coverage(
             F.sum("n_rows").alias("n_all_time"),
             F.sum(F.when(in_window, F.col("n_rows")).otherwise(0)).alias("n_window"),
             F.sum(F.when(in_window, F.col("n_located")).otherwise(0)).alias("n_mapped"),
-            F.max(F.when(in_window, F.col("newest"))).alias("newest"),
         )
     )

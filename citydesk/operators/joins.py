@@ -1,10 +1,27 @@
-"""Joining rows with a summary of their own groups."""
+"""Joins that stay fast when one side is wide or one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.storage import materialize
+
+# Up to this many ids are sent to every executor, as a hash table of some 200 MB.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose whole-number id is not among the `unwanted`.
+
+    The ids are counted first. While they are few they are broadcast and the rows stay where they
+    are; adaptive execution would learn that only after shuffling them. Beyond, both are shuffled.
+    """
+    ids = materialize(unwanted.select(id_column))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, id_column, "left_anti")
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.operators.versions import latest_per_key
+from citydesk.sinks.quarantine import save_with_quarantine
 from citydesk.sources.listing_csv import inspect_files, parse_lines
 from citydesk.sources.schemas import METRO_MEASURES
 from citydesk.sources.tables import InputTables
-from citydesk.storage import job_folder, materialize, save_table
+from citydesk.storage import job_folder
 
 
 def check_required_columns(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,13 +22,14 @@ def check_required_columns(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_listing_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load housing files with differing headers into one table; set bad files and lines aside."""
-    lines = materialize(parse_lines(InputTables(spark, input_dir).read_spread("listing_files")))
+    """Load housing files with differing headers into one table; set bad files and lines aside.
+
+    One pass writes both, under `shelf=loaded` and `shelf=quarantined`.
+    """
+    lines = parse_lines(InputTables(spark, input_dir).read_spread("listing_files"))
     folder = job_folder(spark, output_dir, "scan_listing_csv")
-    rejected = lines.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "line")
-    save_table(rejected.hint("rebalance"), f"{folder}/quarantine")
-    accepted = lines.where(F.isnull("reason")).drop("received_at", "reason", "line")
-    return save_table(accepted, f"{folder}/listings")
+    loaded, _ = save_with_quarantine(lines.drop("received_at"), folder, "loaded")
+    return loaded.drop("line")
 
 
 def consolidate_listing_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,12 +40,14 @@ def consolidate_listing_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     files = InputTables(spark, input_dir).read_spread("listing_files")
     figures = F.struct(*METRO_MEASURES)
-    lines = materialize(parse_lines(files)).where(F.isnull("reason"))
     cell, recency = ["cbsa_code", "date"], ["received_at", "file_id", "line_no"]
-    return latest_per_key(
-        lines.select(*cell, *METRO_MEASURES, *recency),
+    cells = latest_per_key(
+        parse_lines(files).select(*cell, *METRO_MEASURES, *recency, "reason"),
         cell,
         *recency,
         n_lines=F.count("*"),
         restated=F.min(figures) < F.max(figures),
-    ).drop("received_at", "line_no")
+    )
+    # Rejected lines lack a key and so form cells of their own. Filtering them out any earlier
+    # would make Spark parse every line a second time.
+    return cells.where(F.isnull("reason")).drop("received_at", "line_no", "reason")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.text import NOT_AVAILABLE, or_default
-from citydesk.operators.joins import join_summary
+from citydesk.operators.joins import join_summary, without_ids
 from citydesk.operators.versions import latest_per_key
 from citydesk.sources import pages, schemas
 from citydesk.sources.datasets import PERMITS, REQUESTS, Dataset
@@ -116,8 +116,8 @@ def requests_from_complete_pulls(spark: SparkSession, input_dir: str) -> DataFra
     """
     attempts = _attempts(spark, input_dir, REQUESTS)
     assessed = pages.assess_pages(attempts)
-    whole_pulls = pages.pull_report(assessed).where("complete").select("pull_id")
-    records = pages.used_records(attempts, join_summary(assessed, whole_pulls, ["pull_id"])).select(
+    broken_pulls = pages.pull_report(assessed).where(~F.col("complete"))
+    records = pages.used_records(without_ids(attempts, broken_pulls, "pull_id"), assessed).select(
         *pages.record_fields(REQUEST_RECORD), F.col("fetched_at").alias("loaded_at"), *_PLACE
     )
     identified = records.where(F.isnotnull(REQUESTS.record_id))

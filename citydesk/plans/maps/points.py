@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import DAY, HOUR, age, local_time
 from citydesk.functions.news_style import caption, long_datetime, update_note
 from citydesk.functions.text import NOT_AVAILABLE, title_case
-from citydesk.operators.anchors import anchored_rows, newest_dates, window_coverage
+from citydesk.operators.anchors import anchored_rows, newest_dates
 from citydesk.operators.frames import ensure_columns, small_table
 from citydesk.operators.topics import Topic
 from citydesk.plans.maps import fields
@@ -22,6 +22,9 @@ from citydesk.sources.schemas import TEXT, TIME
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder, materialize
 
+# A live topic's newest row is seldom older than this. Older ones are still found, more slowly.
+USUAL_LAG = 31 * DAY
+
 
 @dataclass(frozen=True)
 class PointMaps:
@@ -50,48 +53,50 @@ class PointMaps:
         rows = tables.read(data.name, (*essential, *self.required))
         return ensure_columns(rows, (data.neighborhood, *self.optional), self.absent_as)
 
-    def points(self, rows: DataFrame, topics: Sequence[Topic], run_date: date) -> DataFrame:
-        """The labelled points of all topics, with the `event_time` that orders them."""
-        anchors = newest_dates(rows, topics)
+    def _shown_rows(self, rows: DataFrame, topics: Sequence[Topic], run_date: date) -> DataFrame:
+        """The rows on each topic's map, with the `event_time` that orders them."""
+        anchors = newest_dates(rows, topics, likely_since=run_date - USUAL_LAG)
         if self.clamp:
             anchors = {topic: min(anchor, run_date) for topic, anchor in anchors.items()}
         data = self.dataset
         located = rows.where(data.point.is_located())
-        return anchored_rows(located, topics, anchors, self.days_back, self.midnight_cut).select(
+        shown = anchored_rows(located, topics, anchors, self.days_back, self.midnight_cut)
+        event_time = "topic_time" if data.event_time == data.dated_by else data.event_time
+        return shown.withColumn("event_time", F.col(event_time))
+
+    def _summarize(self, shown: DataFrame) -> DataFrame:
+        last, n_points = F.col("anchor_date"), F.count("*")
+        first = F.date_sub(last, self.days_back)
+        return shown.groupBy("topic", last).agg(
+            n_points.alias("n_points"),
+            caption(n_points, self.noun, first, last).alias("caption"),
+            F.max("event_time").alias("newest"),
+        )
+
+    def points(self, rows: DataFrame, topics: Sequence[Topic], run_date: date) -> DataFrame:
+        """The labelled points of all topics."""
+        return self._shown_rows(rows, topics, run_date).select(
             "topic",
             "anchor_date",
-            data.record_id,
-            *data.point.columns(),
+            self.dataset.record_id,
+            *self.dataset.point.columns(),
             *(column.alias(name) for name, column in self.fields().items()),
-            self._event_time.alias("event_time"),
+            "event_time",
         )
 
-    @property
-    def _event_time(self) -> Column:
-        dated_by_event = self.dataset.event_time == self.dataset.dated_by
-        return F.col("topic_time" if dated_by_event else self.dataset.event_time)
-
-    def coverage(self, tables: InputTables) -> DataFrame:
-        """Counts that describe each topic's window, without building its points."""
-        located = self.dataset.point.is_located()
-        tagged = tables.tagged(self.dataset)
-        return window_coverage(tagged, self.days_back, located, self._event_time)
-
-    def caption(self, n_points: Column) -> Column:
-        last = F.col("anchor_date")
-        return caption(n_points, F.lit(self.noun), F.date_sub(last, self.days_back), last)
+    def summaries(self, tables: InputTables, run_date: date) -> DataFrame:
+        """For each map with points: `anchor_date`, `n_points`, `caption` and the `newest` time."""
+        shown = self._shown_rows(self.read(tables), tables.topics(self.dataset), run_date)
+        return self._summarize(shown)
 
     def publish(self, points: DataFrame, folder: str, run_date: date, **metadata: Any) -> None:
         """Replace the bundle of each topic that has points, newest first; others stay."""
-        maps = points.groupBy("topic", "anchor_date").count()
         columns = tuple(points.drop("topic", "anchor_date").columns)
         shared = {"source": self.dataset.attribution, "note": update_note(run_date), **metadata}
-        bundles = [
-            Bundle(topic, columns, n_points, {"anchor_date": anchor, "caption": text, **shared})
-            for topic, anchor, n_points, text in maps.select(
-                "*", self.caption(F.col("count"))
-            ).collect()
-        ]
+        bundles = []
+        for summary in self._summarize(points).collect():
+            own = {name: summary[name] for name in ("anchor_date", "newest", "caption")}
+            bundles.append(Bundle(summary.topic, columns, summary.n_points, own | shared))
         newest_first = [F.desc("event_time"), self.dataset.record_id]
         publish(points.withColumnRenamed("topic", "product"), bundles, newest_first, folder)
 

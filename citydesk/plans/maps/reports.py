@@ -1,6 +1,6 @@
 """What each map covers, said for readers and for the people who watch over the maps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from citydesk.functions import windows
 from citydesk.functions.dates import HOUR, elapsed, local_time
 from citydesk.functions.news_style import update_note
-from citydesk.operators.anchors import anchor_table
+from citydesk.operators.anchors import anchor_table, window_coverage
 from citydesk.operators.frames import small_table, stack_labelled
-from citydesk.plans.maps.points import INCIDENT_MAPS, PERMIT_MAPS, REQUEST_MAPS
+from citydesk.plans.maps.points import INCIDENT_MAPS, PERMIT_MAPS, REQUEST_MAPS, PointMaps
 from citydesk.settings import CLOCK, RUN_DATE, WEEK_DAYS_BACK
 from citydesk.sources.datasets import INCIDENTS, RULED_DATASETS
 from citydesk.sources.schemas import TEXT
@@ -24,61 +24,60 @@ MAX_AGE_HOURS = 48
 # A run date early in a month, while the month before is still settling, and the regular one.
 PREVIEW_RUN_DATES = (RUN_DATE - timedelta(days=5), RUN_DATE)
 
+_RULED_MAPS = (REQUEST_MAPS, INCIDENT_MAPS)
 
-def _coverage_of_every_topic(tables: InputTables) -> DataFrame:
-    """The window coverage of each request and incident topic, also if nothing matches it."""
-    families = (REQUEST_MAPS, INCIDENT_MAPS)
+
+def _for_every_topic(tables: InputTables, measure: Callable[[PointMaps], DataFrame]) -> DataFrame:
+    """What `measure` finds for each request and incident topic, or nulls where it finds nothing."""
     listed = small_table(
         tables.spark,
-        [(maps.dataset.name, one.name) for maps in families for one in tables.topics(maps.dataset)],
+        [(data.name, topic.name) for data in RULED_DATASETS for topic in tables.topics(data)],
         {"dataset": TEXT, "topic": TEXT},
     )
-    found = {maps.dataset.name: maps.coverage(tables) for maps in families}
-    covered = listed.join(stack_labelled("dataset", found), ["dataset", "topic"], "left")
-    return covered.fillna(0, ["n_all_time", "n_window", "n_mapped"])
+    found = stack_labelled("dataset", {maps.dataset.name: measure(maps) for maps in _RULED_MAPS})
+    return listed.join(found, ["dataset", "topic"], "left")
 
 
 def map_captions(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write the caption and update note of each request, incident and permit map with points."""
     tables = InputTables(spark, input_dir)
-    n_points = F.col("n_mapped")
-    captions = {
-        maps.dataset.name: maps.coverage(tables)
-        .where(n_points > 0)
-        .select(
-            "topic",
-            "anchor_date",
-            n_points.alias("n_points"),
-            maps.caption(n_points).alias("caption"),
-        )
-        for maps in (REQUEST_MAPS, INCIDENT_MAPS, PERMIT_MAPS)
+    summaries = {
+        maps.dataset.name: maps.summaries(tables, run_date).drop("newest")
+        for maps in (*_RULED_MAPS, PERMIT_MAPS)
     }
-    return stack_labelled("dataset", captions).withColumn("note", F.lit(update_note(run_date)))
+    return stack_labelled("dataset", summaries).withColumn("note", F.lit(update_note(run_date)))
 
 
 def topic_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain empty maps: a `dead` filter matches nothing, an `unmapped` one lacks coordinates."""
+    tables = InputTables(spark, input_dir)
+
+    def coverage(maps: PointMaps) -> DataFrame:
+        located = maps.dataset.point.is_located()
+        return window_coverage(tables.tagged(maps.dataset), maps.days_back, located)
+
     state = (
         F.when(F.col("n_all_time") == 0, "dead")
         .when(F.col("n_mapped") == 0, "unmapped")
         .otherwise("ok")
     )
-    coverage = _coverage_of_every_topic(InputTables(spark, input_dir))
-    return coverage.drop("newest").withColumn("state", state)
+    return _for_every_topic(tables, coverage).fillna(0).withColumn("state", state)
 
 
 def check_volume_freshness(
     spark: SparkSession, input_dir: str, clock: datetime = CLOCK
 ) -> DataFrame:
     """Warn about maps that would show too few points or only old ones."""
+    tables = InputTables(spark, input_dir)
+    summaries = _for_every_topic(tables, lambda maps: maps.summaries(tables, clock.date()))
     age_hours = elapsed(F.col("newest"), local_time(clock), HOUR)
-    return _coverage_of_every_topic(InputTables(spark, input_dir)).select(
+    return summaries.fillna({"n_points": 0}).select(
         "dataset",
         "topic",
-        F.col("n_mapped").alias("n_points"),
+        "n_points",
         "newest",
         age_hours.alias("age_hours"),
-        (F.col("n_mapped") < MIN_POINTS).alias("low_volume"),
+        (F.col("n_points") < MIN_POINTS).alias("low_volume"),
         F.coalesce(age_hours > MAX_AGE_HOURS, F.lit(False)).alias("stale"),
     )
 

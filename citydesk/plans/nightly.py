@@ -2,12 +2,10 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.operators.frames import small_table
@@ -15,6 +13,7 @@ from citydesk.plans.charts import trends
 from citydesk.plans.housing.county import county_chart_matrices, county_comparison
 from citydesk.plans.housing.metro import metro_metric_matrix, metro_metric_series
 from citydesk.plans.maps import points
+from citydesk.session import side_by_side
 from citydesk.settings import RUN_DATE
 from citydesk.storage import job_folder, scratch_folder
 
@@ -67,9 +66,8 @@ def nightly_refresh(
 ) -> DataFrame:
     """Run all twelve product jobs and report for each whether it `succeeded`.
 
-    Independent jobs run side by side, so that the small ones fill the cores that the large ones
-    leave idle. A failed job holds back only the job that reads its output. The summary is also
-    written, with the errors.
+    Independent jobs run side by side, and a failed job holds back only the job that reads its
+    output. The summary is also written, with the errors.
     """
     output_dir = output_dir or scratch_folder(spark)
 
@@ -79,11 +77,8 @@ def nightly_refresh(
     chains = [[bound(job, run_date=run_date)] for job in CITY_JOBS]
     for save, chart in HOUSING_JOBS:
         chains.append([bound(save), bound(chart, run_date=run_date, rebuild=False)])
-    with ThreadPoolExecutor(len(chains)) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(spark)(_run_in_turn), chain) for chain in chains
-        ]
-    summary = small_table(spark, [one for chain in running for one in chain.result()], _SUMMARY)
+    outcomes = [one for chain in side_by_side(spark, _run_in_turn, chains) for one in chain]
+    summary = small_table(spark, outcomes, _SUMMARY)
     folder = job_folder(spark, output_dir, "nightly_refresh")
     summary.coalesce(1).write.mode("overwrite").json(f"{folder}/run_date={run_date.isoformat()}")
     return summary.drop("error")

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from citydesk.functions.geo import Bounds, Point
 from citydesk.functions.text import normalize_key
 from citydesk.operators.checks import count_missing, count_repeats
-from citydesk.operators.frames import stack_labelled
+from citydesk.operators.frames import stack, stack_labelled
+from citydesk.session import side_by_side
 from citydesk.settings import MAP_BOUNDS
-from citydesk.sources.datasets import CITY_DATASETS
+from citydesk.sinks.quarantine import save_with_quarantine
+from citydesk.sources.datasets import CITY_DATASETS, Dataset
 from citydesk.sources.tables import InputTables
-from citydesk.storage import job_folder, save_table
+from citydesk.storage import job_folder
 
 
 def profile_nulls(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,13 +65,13 @@ def coordinate_quarantine(
     """
     tables = InputTables(spark, input_dir)
     folder = job_folder(spark, output_dir, "coordinate_quarantine")
-    shelf = F.when(F.isnull("reason"), "mappable").otherwise("quarantined")
-    quarantined = {}
-    for data in CITY_DATASETS:
+
+    def shelve(data: Dataset) -> DataFrame:
         reason = unmappable_reason(data.point, MAP_BOUNDS)
         rows = tables.read(data.name).withColumn("reason", reason)
-        shelved = save_table(rows.withColumn("shelf", shelf), f"{folder}/{data.name}", "shelf")
-        quarantined[data.name] = shelved.where(F.col("shelf") == "quarantined").select(
-            F.col(data.record_id).alias("record_id"), "reason"
+        _, quarantined = save_with_quarantine(rows, f"{folder}/{data.name}", "mappable")
+        return quarantined.select(
+            F.lit(data.name).alias("dataset"), F.col(data.record_id).alias("record_id"), "reason"
         )
-    return stack_labelled("dataset", quarantined)
+
+    return stack(side_by_side(spark, shelve, CITY_DATASETS))

@@ -31,18 +31,13 @@ def count_breakdowns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count service requests in total, by category and by channel, in one scan."""
     requests = InputTables(spark, input_dir).read(REQUESTS.name)
     cells = requests.groupBy("service_name", "source").count()
-    labels = F.create_map(
-        *(F.lit("total"), F.lit(None)),
-        *(F.lit("category"), F.col("service_name")),
-        *(F.lit("channel"), F.col("source")),
-    )
-    # An empty table still has a total.
-    zero = spark.sql("SELECT 'total' AS breakdown, NULL AS label, 0 AS count")
-    return (
-        stack([cells.select(F.explode(labels).alias("breakdown", "label"), "count"), zero])
-        .groupBy("breakdown", "label")
-        .agg(F.sum("count").alias("n_rows"))
-    )
+    n_rows = F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows")
+    breakdowns = {
+        "total": cells.agg(F.lit(None).alias("label"), n_rows),
+        "category": cells.groupBy(F.col("service_name").alias("label")).agg(n_rows),
+        "channel": cells.groupBy(F.col("source").alias("label")).agg(n_rows),
+    }
+    return stack_labelled("breakdown", breakdowns)
 
 
 def clock_window_counts(spark: SparkSession, input_dir: str, clock: datetime = CLOCK) -> DataFrame:

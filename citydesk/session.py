@@ -1,7 +1,9 @@
 """A Spark session tuned for the jobs. They give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -9,8 +11,9 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, so split the generated code of wide projections.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs and their streams repeat many plans; let them share the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark drop a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -35,3 +38,12 @@ def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSess
         twin.conf.set(name, value)
     twin.conf.set("spark.sql.shuffle.partitions", n_partitions)
     return twin
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Do independent Spark work at once, so that small jobs use the cores that large ones leave."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [one.result() for one in running]

@@ -125,16 +125,11 @@ class KeptTable:
         self._commits.create_json(f"{version:010d}.json", head)
         self._head = head
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the parts that `changes` touch as `combine` of their rows and the changes."""
         touched = self.parts_of(changes)
         both = self.read(touched).unionByName(changes.select(*self._schema))
-        self.commit(combine(both), touched, batch)
+        self.commit(combine(both), touched)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for a retention policy to expire."""

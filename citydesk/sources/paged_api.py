@@ -8,7 +8,7 @@ from citydesk.errors import IncompleteScanError
 from citydesk.sources.page_client import PagedQuery, Transport, fetch_lane
 from citydesk.sources.pages import page_records
 from citydesk.sources.schemas import Schema
-from citydesk.storage import materialize
+from citydesk.storage import save_table, scratch_folder
 
 # How many requests a service is sent at once unless the caller knows that it can take more.
 DEFAULT_LANES = 8
@@ -54,7 +54,7 @@ def scan_pages(
     The pages are fetched once and kept on shared storage, so that using the result again, or
     losing an executor, does not call the service again.
     """
-    pages = materialize(_fetch_pages(spark, transport, query, n_lanes))
+    pages = save_table(_fetch_pages(spark, transport, query, n_lanes), scratch_folder(spark))
     _require_whole(pages, query.page_size)
     record = F.col("record")
     fields = (F.variant_get(record[name], "$", schema[name]).alias(name) for name in query.columns)

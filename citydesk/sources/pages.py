@@ -1,7 +1,8 @@
 """Raw pages of a paged JSON service: which are readable, which count, and what they hold.
 
 A pull is one paged query. Its rows are attempts to fetch a page, so a page may be there several
-times, or only as an error. Bodies are parsed where they lie; only verdicts are shuffled.
+times, or only as an error. Which attempts count is worked out on small verdicts, without the
+bodies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from citydesk.functions.dates import parse_local_time
 from citydesk.functions.geo import Point
 from citydesk.functions.numbers import parse_identifier, parse_number
 from citydesk.functions.text import compose
+from citydesk.operators.joins import without_ids
 from citydesk.operators.versions import latest_per_key
 from citydesk.sources.schemas import REAL, TEXT, TIME, WHOLE, Schema
 from citydesk.storage import materialize
@@ -97,7 +99,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def used_records(pages: DataFrame, assessed: DataFrame) -> DataFrame:
     """The records of the pages that count. Records repeated across pages stay."""
-    return page_records(pages.join(used_pages(assessed), "page_id", "left_semi"))
+    unused = assessed.join(used_pages(assessed), "page_id", "left_anti")
+    return page_records(without_ids(pages, unused, "page_id"))
 
 
 def record_text(key: str) -> Column:

@@ -1,6 +1,6 @@
 """Request counts that stay current. There is no watermark: a row counts however late it comes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from citydesk.functions.dates import hour_start
+from citydesk.functions.dates import HOUR, hour_start
 from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.periods import Tally, complete_months
 from citydesk.operators.topics import Topic, tag
@@ -84,10 +84,9 @@ def keep_rolling_day_counts(
     """
     table = rolling_day_table(requests.sparkSession, folder)
 
-    def add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("topic", "window_end").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("n_open").alias("n_open")
-        )
+    def windows_of(hourly: DataFrame, hours_later: Iterable[int]) -> DataFrame:
+        spread = hourly.withColumn("later", F.explode(F.lit([n * HOUR for n in hours_later])))
+        return spread.selectExpr("topic", "hour + later AS window_end", "n_rows", "n_open")
 
     def add(batch: DataFrame, batch_no: int) -> None:
         if table.has_applied(batch_no):
@@ -97,10 +96,14 @@ def keep_rolling_day_counts(
                 F.count("*").alias("n_rows"), F.count_if("is_open").alias("n_open")
             )
         )
-        windows = hourly.withColumn(
-            "hours_later", F.explode(F.sequence(F.lit(1), F.lit(WINDOW_HOURS)))
-        ).withColumn("window_end", F.col("hour") + F.make_dt_interval(hours=F.col("hours_later")))
-        table.merge(windows, add_up, batch_no)
+        years = table.parts_of(windows_of(hourly, (1, WINDOW_HOURS)))
+        totals = (
+            table.read(years)
+            .unionByName(windows_of(hourly, range(1, WINDOW_HOURS + 1)))
+            .groupBy("topic", "window_end")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_open").alias("n_open"))
+        )
+        table.commit(totals, years, batch_no)
 
     dated = tag(requests, topics).where(F.isnotnull("topic_time"))
     events = dated.select(

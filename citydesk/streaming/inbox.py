@@ -43,10 +43,12 @@ def catch_up(
         home.promote("history.draft", "history")
 
     stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox/*")
-    writer = keep(stream, folder).trigger(availableNow=True)
     waiting = Folder(spark, f"{folder}/history").partitions("delivery")
-    for no in sorted(waiting, key=int):
-        home.promote(f"history/{waiting[no]}", f"inbox/history-{no}")
-        writer.start().awaitTermination()
-    if not waiting:
-        writer.start().awaitTermination()
+    query = keep(stream, folder).start()
+    try:
+        query.processAllAvailable()
+        for no in sorted(waiting, key=int):
+            home.promote(f"history/{waiting[no]}", f"inbox/history-{no}")
+            query.processAllAvailable()
+    finally:
+        query.stop()

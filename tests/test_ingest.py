@@ -56,8 +56,8 @@ def test_rejected_files_and_lines_are_quarantined_with_a_reason(spark, input_of,
     ]
     loaded = listings.scan_listing_csv(spark, input_of(listing_files=files), output)
     assert rows(loaded, "line_no", "cbsa_code", "date") == [(2, 1, date(2025, 1, 1))]
-    quarantine = spark.read.parquet(f"{output}/scan_listing_csv/quarantine")
-    assert [row[1:] for row in rows(quarantine)] == [
+    quarantine = spark.read.parquet(f"{output}/scan_listing_csv/shelf=quarantined")
+    assert [row[1:] for row in rows(quarantine, "file_id", "line_no", "reason", "line")] == [
         (4, "invalid_metro_code", ",x,202501"),
         (5, "invalid_month", "The end"),
         (None, "empty", None),

@@ -75,6 +75,15 @@ def test_a_map_without_points_keeps_its_last_output(spark, input_of, output):
     assert manifests["violent_crime"]["caption"] == "Showing 1 incidents from Nov. 2-9, 2025."
 
 
+def test_a_dormant_topic_is_anchored_on_its_own_newest_row(spark, input_of):
+    permits = [permit("2025-11-09", "2020-01-01"), permit("2021-01-01", "2022-06-30")]
+    shown = points.permit_points(spark, input_of(permits=permits))
+    assert rows(shown, "topic", "anchor_date", "record_id") == [
+        ("permits_completed", date(2022, 6, 30), permits[1]["record_id"]),
+        ("permits_issued", date(2025, 11, 9), permits[0]["record_id"]),
+    ]
+
+
 def test_no_manifest_outlives_its_data_when_a_run_stops(spark, input_of, output, monkeypatch):
     def given(n_each):
         services = ["Graffiti", "Tree Maintenance"] * n_each

@@ -16,7 +16,7 @@ from citydesk.operators.batches import arrival_ranges
 from citydesk.operators.components import connected_components
 from citydesk.operators.episodes import episodes
 from citydesk.operators.frames import small_table
-from citydesk.operators.joins import join_summary
+from citydesk.operators.joins import join_summary, without_ids
 from citydesk.operators.linkage import LinkRule, link_events
 from citydesk.operators.nearby import count_nearby
 from citydesk.operators.quantiles import exact_quantiles
@@ -144,6 +144,15 @@ def test_arrival_ranges_take_every_row_once_and_in_order(table):
     assert [row for batch in batches for row in batch] == times
 
 
+@pytest.mark.parametrize(("n_unwanted", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_ids_are_broadcast_only_up_to_a_bound(spark, monkeypatch, n_unwanted, join):
+    monkeypatch.setattr("citydesk.operators.joins.MAX_BROADCAST_IDS", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without_ids(spark.range(20), spark.range(n_unwanted), "id")
+        assert join in final_plan(kept)
+    assert rows(kept) == [(id,) for id in range(n_unwanted, 20)]
+
+
 def test_a_hot_key_is_split_when_joined_with_its_summary(spark):
     skewed = spark.range(0, 60000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
     eager_splitting = {

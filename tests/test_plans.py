@@ -8,13 +8,13 @@ import pytest
 from citydesk.plans.charts.trends import REQUEST_CHARTS
 from citydesk.plans.housing import national
 from citydesk.plans.maps.points import INCIDENT_MAPS
-from citydesk.plans.records import addresses, exports
+from citydesk.plans.records import addresses, exports, summaries
 from citydesk.settings import RUN_DATE
 from citydesk.sources import pages
 from citydesk.sources.datasets import INCIDENTS
 from citydesk.sources.listing_csv import parse_lines
 from citydesk.sources.tables import InputTables
-from tests.support import settings
+from tests.support import final_plan, settings
 
 
 @pytest.fixture
@@ -55,6 +55,11 @@ def test_tagging_needs_no_join(spark, sample_dir, plan_of):
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_all_breakdowns_share_one_scan(spark, sample_dir):
+    plan = final_plan(summaries.count_breakdowns(spark, sample_dir))
+    assert plan.partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_the_polish_reads_one_release_and_shuffles_it_once(spark, sample_dir, plan_of):
     plan = plan_of(national.metro_seasonal_polish(spark, sample_dir))
     assert "EqualTo(release_date,ScalarSubquery" in pushed_filters(plan)
