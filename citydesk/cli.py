@@ -40,8 +40,10 @@ def jobs() -> dict[str, Job]:
     return {
         name: function
         for module in _JOB_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
     }
 

@@ -72,5 +72,7 @@ def business_activity(business_start: Column | str, location_start: Column | str
 
 
 def lookup(key: Column | str, table: Mapping) -> Column:
-    """The value of `key` in a small, fixed, non-empty table, or null."""
+    """The value of `key` in a small, fixed table, or null."""
+    if not table:
+        return F.lit(None)
     return F.try_element_at(F.create_map(*map(F.lit, chain(*table.items()))), key)

@@ -66,10 +66,10 @@ def long_datetime(time: Column | str, short_month: bool = False) -> Column:
     return compose(long_date(time, short_month), " ", clock)
 
 
-def caption(count: Column, noun: str, first: Column, last: Column) -> Column:
-    """Like `Showing 1,234 reports from Sept. 5, 2025.`"""
-    dates = news_date_range(first, last)
-    return compose("Showing ", F.format_number(count, 0), f" {noun} from ", dates, ".")
+def caption(template: Column, count: Column, first: Column, last: Column) -> Column:
+    """Fill `{count}` and `{dates}` into a sentence: `Showing 1,234 reports from Sept. 5, 2025.`"""
+    counted = F.replace(template, F.lit("{count}"), F.format_number(count, 0))
+    return F.replace(counted, F.lit("{dates}"), news_date_range(first, last))
 
 
 def update_note(run_date: date) -> str:

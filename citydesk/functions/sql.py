@@ -28,12 +28,16 @@ def humanize_code(code: str) -> str:
     return f"(upper({words}[1]) || lower({words}[2:]))"
 
 
+def _street(address: str) -> str:
+    return strip(f"split_part({address}, ',', 1)")
+
+
 def address_key(address: str) -> str:
-    return f"upper({strip(f"split_part({address}, ',', 1)")})"
+    return f"upper({_street(address)})"
 
 
 def short_address(address: str, whole_word: bool = True) -> str:
-    street = title_case(strip(f"split_part({address}, ',', 1)"))
+    street = title_case(_street(address))
     pattern = "^(St|Ave|Blvd|Rd|Dr|Ln|Ct|Pl|Hwy)" + (r"(?:[^\pL\p{Nd}]|$)" if whole_word else "")
     suffix = f"regexp_extract(word, '{pattern}', 1)"
     return f"""array_to_string(list_transform(string_split({street}, ' '), lambda word, place:

@@ -9,7 +9,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What the open-data portal's consumers show for a column that a response lacks altogether.
+# What readers see in place of a column that the source lacks altogether.
 NOT_AVAILABLE = "Not Available"
 
 

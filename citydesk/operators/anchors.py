@@ -65,9 +65,8 @@ def anchored_rows(
         for topic in topics
         if topic.name in anchors
     ]
-    anchor_date = lookup("topic", anchors) if anchors else F.lit(None).cast("date")
     recent = rows.where(any_of(list(windows.values())))
-    return tag(recent, windowed).withColumn("anchor_date", anchor_date)
+    return tag(recent, windowed).withColumn("anchor_date", lookup("topic", anchors).cast("date"))
 
 
 def window_coverage(tagged: DataFrame, days_back: int, located: Column) -> DataFrame:

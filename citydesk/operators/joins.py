@@ -1,26 +1,42 @@
-"""Joins that stay fast when one side is wide or one key is hot."""
+"""Joins that stay fast when both sides are large, one is wide, or one key is hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.storage import materialize
 
-# Up to this many ids are sent to every executor, as a hash table of some 200 MB.
+# Up to this many ids are sent to every executor, as a hash table of some 300 MB.
 MAX_BROADCAST_IDS = 5_000_000
 
 
-def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose whole-number id is not among the `unwanted`.
+def _join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the keys and, first, on their hash, which sorts far faster than compound keys."""
+    hashed = F.xxhash64(*keys)
+    left, right = left.withColumn("_hash", hashed), right.withColumn("_hash", hashed)
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
-    The ids are counted first. While they are few they are broadcast and the rows stay where they
-    are; adaptive execution would learn that only after shuffling them. Beyond, both are shuffled.
+
+def same_key(left: str, right: str) -> Column:
+    """The condition that two compound keys are equal, led by their hashes for a fast sort."""
+    return (F.xxhash64(left) == F.xxhash64(right)) & (F.col(left) == F.col(right))
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark sizes a side by its compressed source and overlooks exploded rows, so it can take a
+    gigabyte for a few megabytes.
     """
-    ids = materialize(unwanted.select(id_column))
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return rows.join(ids, id_column, "left_anti")
+    return rows.hint("merge")
+
+
+def join_large(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data."""
+    return _join_by_hash(left, shuffled(right), keys, how)
 
 
 def join_summary(
@@ -29,9 +45,18 @@ def join_summary(
     """Join `rows` with a `summary` that was aggregated by the same `keys`, of which one may be hot.
 
     Adaptive execution splits a hot key only where both sides come straight from a shuffle, and a
-    plain join would reuse the aggregation's. Joining on the keys as one struct gives the summary a
-    shuffle of its own. A summary that turns out small is broadcast instead. Null keys match.
+    plain join would reuse the aggregation's. Joining on the hash too gives the summary a shuffle
+    of its own. A summary that turns out small is broadcast instead.
+    """
+    return _join_by_hash(rows, summary, keys, how)
+
+
+def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose whole-number id is not among the `unwanted`.
+
+    The ids are counted first. While they are few they are broadcast and the rows stay where they
+    are; adaptive execution would learn that only after shuffling them. Beyond, both are shuffled.
     """
-    key = F.struct(*keys)
-    keyed = summary.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
+    ids = materialize(unwanted.select(id_column))
+    placed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else shuffled(ids)
+    return rows.join(placed, id_column, "left_anti")

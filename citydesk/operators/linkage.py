@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import micros_in, time_slot, to_micros
 from citydesk.functions.geo import Bounds, Point, metres_between
 from citydesk.operators.components import connected_components
-from citydesk.operators.joins import join_summary
+from citydesk.operators.joins import join_large, join_summary, same_key, shuffled
 from citydesk.storage import materialize
 
 # Nodes look for their neighbours in square tiles of this many cells a side.
@@ -84,7 +84,7 @@ def _neighbouring_nodes(nodes: DataFrame, rule: LinkRule) -> DataFrame:
         seeking = seeking.withColumn(axis, F.explode(around))
         waiting = waiting.withColumn(axis, tile(F.col(f"b.cell.{axis}")))
     return (
-        seeking.join(waiting, ["kind", "slot", "row", "col"])
+        join_large(seeking, waiting, ["kind", "slot", "row", "col"])
         .where((F.col("a.cell.slot") < F.col("slot")) | (F.col("a.node") < F.col("b.node")))
         .where(rule.may_link("a.extent", "b.extent"))
         .select("a", "b")
@@ -97,17 +97,17 @@ def _linked_nodes(neighbours: DataFrame, sites: DataFrame, rule: LinkRule) -> Da
     Only the sites of `a` within reach of the extent of `b` look for a partner, and the semi join
     stops at the first. Sites in the same or adjacent slots link if their closest times do.
     """
-    facing = neighbours.join(
-        sites.select("cell", F.col("extent").alias("site")), F.col("cell") == F.col("a.cell")
-    ).where(rule.may_link("site", "b.extent"))
-    partners = sites.select(F.col("cell").alias("partner_cell"), F.col("extent").alias("partner"))
+    own = shuffled(sites.selectExpr("cell", "extent AS site"))
+    partners = shuffled(sites.selectExpr("cell AS partner_cell", "extent AS partner"))
+    is_facing = same_key("cell", "a.cell") & rule.may_link("site", "b.extent")
     distance = metres_between(
         Point(F.col("site.south"), F.col("site.west")),
         Point(F.col("partner.south"), F.col("partner.west")),
     )
     is_link = rule.may_link("site", "partner") & (distance <= rule.metres)
     return (
-        facing.join(partners, (F.col("partner_cell") == F.col("b.cell")) & is_link, "left_semi")
+        neighbours.join(own, is_facing)
+        .join(partners, same_key("partner_cell", "b.cell") & is_link, "left_semi")
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
@@ -160,7 +160,7 @@ def link_events(events: DataFrame, rule: LinkRule) -> DataFrame:
     )
     edges = _linked_nodes(_neighbouring_nodes(nodes, rule), sites, rule)
     return (
-        placed.join(_clusters_of_cells(nodes, edges), "cell", "left")
+        join_summary(placed, _clusters_of_cells(nodes, edges), ["cell"], "left")
         .unionByName(loose, allowMissingColumns=True)
         .select(
             "id",

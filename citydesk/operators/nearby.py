@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.dates import from_micros, micros_in, time_slot, to_micros
 from citydesk.functions.geo import Bounds, Point, metres_between
-from citydesk.operators.joins import join_summary
+from citydesk.operators.joins import join_large, join_summary
 from citydesk.storage import materialize
 
+# A grid cell is this many times as wide as the distance that counts as near.
+_CELL_REACHES = 4
+
 _CELL = ["row", "col", "slot"]
 _PLACE_AND_TIME = ["latitude", "longitude", "at"]
 
@@ -47,11 +50,12 @@ def _inside_cut_blocks(cuts: DataFrame, instants: DataFrame) -> DataFrame:
     """
     cut_at_start = F.col("first") < F.col("start")
     edges = cuts.withColumn("at", F.when(cut_at_start, F.col("start")).otherwise(F.col("end") + 1))
-    counted = instants.join(cuts.select("block").distinct(), "block", "left_semi").select(
+    cut_blocks = cuts.select("block").distinct()
+    counted = join_summary(instants, cut_blocks, ["block"], "left_semi").select(
         "block", "at", F.col("n").alias("weight")
     )
     so_far = (
-        Window.partitionBy("block")
+        Window.partitionBy(F.xxhash64("block"), "block")
         .orderBy(F.desc("at"), F.isnull("weight"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -82,7 +86,7 @@ def count_nearby(
     at = to_micros(F.col("time")).alias("at")
 
     def cell_no(degrees: Column, reach: float) -> Column:
-        return F.floor(degrees / (2 * reach))
+        return F.floor(degrees / (_CELL_REACHES * reach))
 
     def cells_around(degrees: Column, reach: float) -> Column:
         low, high = cell_no(degrees - reach, reach), cell_no(degrees + reach, reach)
@@ -107,12 +111,8 @@ def count_nearby(
         cell_no(here.longitude, across).alias("col"),
         slot("at").alias("slot"),
     ]
-    sightings = materialize(
-        events.select("id", "latitude", "longitude", at)
-        .select("*", *cell)
-        .join(probes.select(*_CELL), _CELL, "left_semi")
-        .drop(*_CELL)
-    )
+    placed = events.select("id", "latitude", "longitude", at).select("*", *cell)
+    sightings = materialize(join_large(placed, probes, _CELL, "left_semi").drop(*_CELL))
     block = F.struct(*cell, "latitude", "longitude", "wanderer").alias("block")
     instants = materialize(_instants(sightings).select(block, "at", "n"))
     blocks = instants.groupBy("block").agg(
@@ -120,7 +120,7 @@ def count_nearby(
     )
 
     meetings = materialize(
-        probes.join(blocks.select("*", *(f"block.{name}" for name in _CELL)), _CELL)
+        join_large(probes, blocks.select("*", *(f"block.{name}" for name in _CELL)), _CELL)
         .where((F.col("first") <= F.col("end")) & (F.col("last") >= F.col("start")))
         .where(metres_between(spot, Point.named("block.")) <= metres)
         .drop(*_CELL)

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citydesk.operators.joins import join_large
 from citydesk.storage import materialize
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
@@ -20,19 +21,29 @@ _INDEX_BITS = 33
 _N_SHORTLISTS = 64
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, from 1 without gaps over the whole table. Ties take consecutive places.
+def sorted_ranges(
+    rows: DataFrame, order: Sequence[Column | str], n_ranges: int | None = None
+) -> DataFrame:
+    """Sort the rows into partitions that follow each other in `order`.
 
-    The rows are sorted into ranges and numbered within each; only the size of each range is
-    gathered. The source partition breaks ties, so that even a flood of copies spans many ranges.
+    The source partition breaks ties, so that even a flood of copies spans many ranges.
     """
-    ranges = materialize(
+    how_many = () if n_ranges is None else (n_ranges,)
+    return (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(*how_many, *order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
-        .withColumn("_serial", F.monotonically_increasing_id())
     )
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, from 1 without gaps over the whole table. Ties take consecutive places.
+
+    The rows are numbered within sorted ranges, and only the size of each range is gathered.
+    """
+    serial = F.monotonically_increasing_id()
+    ranges = materialize(sorted_ranges(rows, order).withColumn("_serial", serial))
     range_no = F.shiftright("_serial", _INDEX_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
@@ -55,7 +66,7 @@ def consecutive_pairs(
         (F.col("position") + 1).alias("position"),
         *(F.col(source).alias(name) for name, source in previous.items()),
     )
-    return placed.join(before, [*keys, "position"]).drop("position")
+    return join_large(placed, before, [*keys, "position"]).drop("position")
 
 
 def top_per_group(
@@ -96,4 +107,4 @@ def with_rank(
         .join(bands.select(*banded, n_above(keys, "_band").alias("_higher")), banded)
         .select(*keys, value, (F.col("_higher") + F.col("_within") + 1).alias(name))
     )
-    return rows.join(ranks, [*keys, value])
+    return join_large(rows, ranks, [*keys, value])

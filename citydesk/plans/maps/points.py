@@ -1,7 +1,7 @@
 """Point maps of each topic's latest day or week."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import DAY, HOUR, age, local_time
+from citydesk.functions.labels import lookup
 from citydesk.functions.news_style import caption, long_datetime, update_note
-from citydesk.functions.text import NOT_AVAILABLE, title_case
+from citydesk.functions.text import NOT_AVAILABLE, or_default, title_case
 from citydesk.operators.anchors import anchored_rows, newest_dates
 from citydesk.operators.frames import ensure_columns, small_table
 from citydesk.operators.topics import Topic
@@ -32,18 +33,21 @@ class PointMaps:
 
     A map shows the topic's newest date and the `days_back` dates before. Rows without coordinates
     can set that date, but are not shown. `clamp` keeps the date from passing the run date, and
-    `midnight_cut` ends the window at 00:00 on it, as older maps did. `required` lists the columns
-    needed besides id, times and coordinates; an absent `optional` one is filled with `absent_as`.
+    `midnight_cut` ends the window at 00:00 on it, as older maps did.
+
+    `required` lists the columns needed besides id, times and coordinates; an absent `optional` one
+    is filled with `absent_as`. A topic in `topic_captions` has that sentence instead of `caption`.
     """
 
     job: str
     dataset: Dataset
-    noun: str
+    caption: str
     days_back: int
     fields: Callable[[], dict[str, Column]]
     required: tuple[str, ...]
     optional: tuple[str, ...]
     absent_as: str | None = NOT_AVAILABLE
+    topic_captions: Mapping[str, str] = field(default_factory=dict)
     clamp: bool = False
     midnight_cut: bool = False
 
@@ -67,9 +71,10 @@ class PointMaps:
     def _summarize(self, shown: DataFrame) -> DataFrame:
         last, n_points = F.col("anchor_date"), F.count("*")
         first = F.date_sub(last, self.days_back)
+        template = or_default(lookup("topic", self.topic_captions), self.caption)
         return shown.groupBy("topic", last).agg(
             n_points.alias("n_points"),
-            caption(n_points, self.noun, first, last).alias("caption"),
+            caption(template, n_points, first, last).alias("caption"),
             F.max("event_time").alias("newest"),
         )
 
@@ -113,7 +118,7 @@ class PointMaps:
 REQUEST_MAPS = PointMaps(
     "service_request_points",
     REQUESTS,
-    noun="reports",
+    caption="Showing {count} reports from {dates}.",
     days_back=0,
     fields=fields.request_fields,
     required=("service_name", "status_description", "address"),
@@ -128,7 +133,7 @@ REQUEST_MAPS = PointMaps(
 INCIDENT_MAPS = PointMaps(
     "incident_points",
     INCIDENTS,
-    noun="incidents",
+    caption="Showing {count} incidents from {dates}.",
     days_back=WEEK_DAYS_BACK,
     fields=fields.incident_fields,
     required=("incident_category", "incident_subcategory", "police_district", "resolution"),
@@ -138,7 +143,7 @@ INCIDENT_MAPS = PointMaps(
 PERMIT_MAPS = PointMaps(
     "permit_points",
     PERMITS,
-    noun="permits",
+    caption="Showing {count} permits from {dates}.",
     days_back=WEEK_DAYS_BACK,
     fields=fields.permit_fields,
     required=("completed_date",),
@@ -154,7 +159,7 @@ PERMIT_MAPS = PointMaps(
 BUSINESS_MAPS = PointMaps(
     "business_points",
     BUSINESSES,
-    noun="new businesses",
+    caption="Showing {count} new businesses from {dates}.",
     days_back=WEEK_DAYS_BACK,
     fields=fields.business_fields,
     required=("city", "dba_start_date"),
@@ -196,13 +201,13 @@ def publish_product_bundles(
 ) -> DataFrame:
     """Publish the request maps as of the previous load and then the latest, and list the result.
 
-    This restores an output folder to what two nightly runs leave behind: a topic whose newest day
-    has no located row yet keeps the map of the run before. `published_run` tells which run wrote
-    a bundle; its points are counted as read back.
+    This gives a new folder what two nightly runs leave behind: a topic whose newest day has no
+    located row yet keeps the map of the run before. `published_run` tells which run wrote a
+    bundle; its points are counted as read back.
     """
     tables = InputTables(spark, input_dir)
     requests, topics = REQUEST_MAPS.read(tables), tables.topics(REQUESTS)
-    folder = job_folder(spark, output_dir, REQUEST_MAPS.job)
+    folder = job_folder(spark, output_dir, "publish_product_bundles")
     latest_load = requests.agg(F.max("loaded_at")).first()[0] or datetime.min
     earlier = requests.where(F.col("loaded_at") < local_time(latest_load))
     for run_no, visible in enumerate((earlier, requests), start=1):

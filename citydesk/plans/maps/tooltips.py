@@ -36,6 +36,7 @@ def _heading(by_topic: Mapping[str, Column | str], otherwise: str) -> Column:
 
 def request_tooltip() -> Column:
     details, subtype = F.col("service_details"), F.col("service_subtype")
+    # What each request map's tooltip opens with.
     headings = {
         "street_cleaning": details,
         "graffiti": details,
@@ -59,6 +60,7 @@ def request_tooltip() -> Column:
 
 def incident_tooltip() -> Column:
     category = F.col("incident_category")
+    # What each incident map's tooltip opens with.
     headings = {
         "violent_crime": compose("Violent Crime: ", category),
         "property_crime": compose("Property Crime: ", category),

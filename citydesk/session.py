@@ -2,10 +2,14 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +44,7 @@ def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSess
     return twin
 
 
-def side_by_side[Item, Result](
+def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Do independent Spark work at once, so that small jobs use the cores that large ones leave."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from citydesk.functions.numbers import is_finite
+from citydesk.operators.ordering import sorted_ranges
 from citydesk.sources.files import CSV_DIALECT
 
 # A table is one file up to this many rows. Beyond, it is several, whose names give their order.
@@ -44,7 +45,5 @@ def in_file_order(
     rows are cut into ranges, so that no table has to pass through a single task.
     """
     if max(sizes, default=0) <= MAX_ROWS_PER_FILE:
-        placed = rows.repartition(table)
-    else:
-        placed = rows.repartitionByRange(math.ceil(sum(sizes) / MAX_ROWS_PER_FILE), table, *order)
-    return placed.sortWithinPartitions(table, *order)
+        return rows.repartition(table).sortWithinPartitions(table, *order)
+    return sorted_ranges(rows, [table, *order], math.ceil(sum(sizes) / MAX_ROWS_PER_FILE))

@@ -69,10 +69,7 @@ class InputTables:
         """
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = (
-            len(rows.inputFiles()) < cores
-            and self._folder.size_of(self._entry(table)) < cores * _SMALLEST_SPLIT_BYTES
-        )
+        is_small = self._folder.size_of(self._entry(table)) < cores * _SMALLEST_SPLIT_BYTES
         return rows.repartition(cores) if is_small else rows
 
     @cached_property

@@ -66,7 +66,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -10,6 +10,7 @@ from citydesk.errors import InputError
 from citydesk.plans.maps import points, tooltips
 from citydesk.sinks import csv_files as csv_sink
 from citydesk.sinks.bundles import read_bundles, read_manifests
+from citydesk.sources.tables import InputTables
 from tests.support import (
     RULES,
     business,
@@ -118,6 +119,16 @@ def test_business_caption_counts_relocations_and_stops_at_the_run_date(spark, in
     assert read_manifest(bundle)["caption"] == "Showing 2 new businesses from Nov. 3-10, 2025."
 
 
+def test_a_topic_can_have_its_own_caption(spark, input_of):
+    requests = [request("2025-09-05"), request("2025-09-05", "Tree Maintenance")]
+    tables = InputTables(spark, input_of(service_requests=requests, topic_rules=RULES))
+    maps = replace(points.REQUEST_MAPS, topic_captions={"trees": "On {dates}, trees: {count}"})
+    assert rows(maps.summaries(tables, date(2025, 9, 6)), "topic", "caption") == [
+        ("graffiti", "Showing 1 reports from Sept. 5, 2025."),
+        ("trees", "On Sept. 5, 2025, trees: 1"),
+    ]
+
+
 def test_an_absent_column_fails_only_if_it_is_required(spark, input_of):
     tables = {"service_requests": [request("2025-11-09")], "topic_rules": RULES}
     shown = points.service_request_points(spark, input_of(**tables, without=["source"]))
