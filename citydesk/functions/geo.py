@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -69,6 +70,20 @@ class Bounds:
         return _degrees(metres * 0.999, at_latitude=min(max(self.south, 0), self.north))
 
 
+@dataclass(frozen=True)
+class Reach:
+    """What counts as close within `bounds`: at most `metres` and at most `span` apart."""
+
+    bounds: Bounds
+    metres: float
+    span: timedelta
+
+    @property
+    def degrees(self) -> tuple[float, float]:
+        """How far in latitude and in longitude anything close can lie."""
+        return self.bounds.degrees_at_least(self.metres)
+
+
 def _degrees(metres: float, at_latitude: float) -> tuple[float, float]:
     step = metres / METRES_PER_DEGREE
     return step, step / math.cos(math.radians(at_latitude))

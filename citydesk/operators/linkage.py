@@ -2,18 +2,17 @@
 
 The map is cut into cells whose diagonal is the link distance, and time into slots of the link
 span. All events of one kind, cell and slot are then linked with each other and become a single
-node. What is left to find is whether two neighbouring nodes have any link at all.
+node. What is left to find is whether two neighbouring nodes have any link at all. That is decided
+on their sites, the distinct places in them, so a busy address takes part only once per slot.
 """
 
 import math
-from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import micros_in, time_slot, to_micros
-from citydesk.functions.geo import Bounds, Point, metres_between
+from citydesk.functions.geo import Point, Reach, metres_between
 from citydesk.operators.components import connected_components
 from citydesk.operators.joins import join_large, join_summary, same_key, shuffled
 from citydesk.storage import materialize
@@ -22,33 +21,21 @@ from citydesk.storage import materialize
 _TILE_CELLS = 8
 
 
-@dataclass(frozen=True)
-class LinkRule:
-    """Events of one kind within `bounds` are linked if at most `metres` and `span` apart."""
+def _cell_degrees(reach: Reach) -> tuple[float, float]:
+    return reach.bounds.degrees_at_most(reach.metres / math.sqrt(2))
 
-    bounds: Bounds
-    metres: float
-    span: timedelta
 
-    @property
-    def cell_degrees(self) -> tuple[float, float]:
-        return self.bounds.degrees_at_most(self.metres / math.sqrt(2))
+def _may_link(a: str, b: str, reach: Reach) -> Column:
+    """False if the extents `a` and `b` lie too far apart for any of their events to link."""
 
-    @property
-    def reach_degrees(self) -> tuple[float, float]:
-        return self.bounds.degrees_at_least(self.metres)
+    def gap(low: str, high: str) -> Column:
+        ahead = F.col(f"{a}.{low}") - F.col(f"{b}.{high}")
+        behind = F.col(f"{b}.{low}") - F.col(f"{a}.{high}")
+        return F.greatest(ahead, behind, F.lit(0))
 
-    def may_link(self, a: str, b: str) -> Column:
-        """False if the extents `a` and `b` lie too far apart for any of their events to link."""
-
-        def gap(low: str, high: str) -> Column:
-            ahead = F.col(f"{a}.{low}") - F.col(f"{b}.{high}")
-            behind = F.col(f"{b}.{low}") - F.col(f"{a}.{high}")
-            return F.greatest(ahead, behind, F.lit(0))
-
-        up, across = self.reach_degrees
-        close = F.hypot(gap("south", "north") / up, gap("west", "east") / across) <= 1
-        return (gap("first", "last") <= micros_in(self.span)) & close
+    up, across = reach.degrees
+    close = F.hypot(gap("south", "north") / up, gap("west", "east") / across) <= 1
+    return (gap("first", "last") <= micros_in(reach.span)) & close
 
 
 def _extent(first: str, last: str) -> Column:
@@ -63,7 +50,7 @@ def _extent(first: str, last: str) -> Column:
     ).alias("extent")
 
 
-def _neighbouring_nodes(nodes: DataFrame, rule: LinkRule) -> DataFrame:
+def _neighbouring_nodes(nodes: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of nodes `a` and `b` that could be linked, each pair once.
 
     A tile has a fixed number of cells, so a node meets a bounded number of others.
@@ -73,25 +60,25 @@ def _neighbouring_nodes(nodes: DataFrame, rule: LinkRule) -> DataFrame:
         return F.floor(cell_no / _TILE_CELLS)
 
     whole_node = F.struct("cell", "node", "extent")
-    this_and_next = F.array("cell.slot", F.col("cell.slot") + micros_in(rule.span))
+    this_and_next = F.array("cell.slot", F.col("cell.slot") + micros_in(reach.span))
     seeking = nodes.select(
         whole_node.alias("a"), "cell.kind", F.explode(this_and_next).alias("slot")
     )
     waiting = nodes.select(whole_node.alias("b"), "cell.kind", "cell.slot")
-    for axis, reach, step in zip(("row", "col"), rule.reach_degrees, rule.cell_degrees):
-        n_cells, here = math.ceil(reach / step), F.col(f"a.cell.{axis}")
+    for axis, farthest, step in zip(("row", "col"), reach.degrees, _cell_degrees(reach)):
+        n_cells, here = math.ceil(farthest / step), F.col(f"a.cell.{axis}")
         around = F.sequence(tile(here - n_cells), tile(here + n_cells))
         seeking = seeking.withColumn(axis, F.explode(around))
         waiting = waiting.withColumn(axis, tile(F.col(f"b.cell.{axis}")))
     return (
         join_large(seeking, waiting, ["kind", "slot", "row", "col"])
         .where((F.col("a.cell.slot") < F.col("slot")) | (F.col("a.node") < F.col("b.node")))
-        .where(rule.may_link("a.extent", "b.extent"))
+        .where(_may_link("a.extent", "b.extent", reach))
         .select("a", "b")
     )
 
 
-def _linked_nodes(neighbours: DataFrame, sites: DataFrame, rule: LinkRule) -> DataFrame:
+def _linked_nodes(neighbours: DataFrame, sites: DataFrame, reach: Reach) -> DataFrame:
     """The neighbouring nodes that have a link, as edges.
 
     Only the sites of `a` within reach of the extent of `b` look for a partner, and the semi join
@@ -99,12 +86,12 @@ def _linked_nodes(neighbours: DataFrame, sites: DataFrame, rule: LinkRule) -> Da
     """
     own = shuffled(sites.selectExpr("cell", "extent AS site"))
     partners = shuffled(sites.selectExpr("cell AS partner_cell", "extent AS partner"))
-    is_facing = same_key("cell", "a.cell") & rule.may_link("site", "b.extent")
+    is_facing = same_key("cell", "a.cell") & _may_link("site", "b.extent", reach)
     distance = metres_between(
         Point(F.col("site.south"), F.col("site.west")),
         Point(F.col("partner.south"), F.col("partner.west")),
     )
-    is_link = rule.may_link("site", "partner") & (distance <= rule.metres)
+    is_link = _may_link("site", "partner", reach) & (distance <= reach.metres)
     return (
         neighbours.join(own, is_facing)
         .join(partners, same_key("partner_cell", "b.cell") & is_link, "left_semi")
@@ -126,20 +113,20 @@ def _clusters_of_cells(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_summary(members.select("cell", "component"), clusters, ["component"])
 
 
-def link_events(events: DataFrame, rule: LinkRule) -> DataFrame:
+def link_events(events: DataFrame, reach: Reach) -> DataFrame:
     """For each event's `id`, the least id of its cluster and the cluster's size.
 
-    Events have a unique `id`, a `kind`, a `time`, a `latitude` and a `longitude`. One that lacks
-    any of these or lies out of bounds is a cluster of its own.
+    Events have a unique `id`, a `kind`, a `time`, a `latitude` and a `longitude`. Two of the same
+    kind within `reach` are linked. One that lacks a value or lies out of bounds links to nothing.
     """
-    point, (up, across) = Point.named(), rule.cell_degrees
+    point, (up, across) = Point.named(), _cell_degrees(reach)
     cell = F.struct(
         "kind",
         F.floor(point.latitude / up).alias("row"),
         F.floor(point.longitude / across).alias("col"),
-        time_slot(F.col("at"), rule.span).alias("slot"),
+        time_slot(F.col("at"), reach.span).alias("slot"),
     )
-    linkable = F.isnotnull("kind") & F.isnotnull("at") & rule.bounds.contains(point)
+    linkable = F.isnotnull("kind") & F.isnotnull("at") & reach.bounds.contains(point)
     events = materialize(
         events.withColumn("at", to_micros(F.col("time"))).select(
             "id", "latitude", "longitude", "at", F.when(linkable, cell).alias("cell")
@@ -158,7 +145,7 @@ def link_events(events: DataFrame, rule: LinkRule) -> DataFrame:
             _extent("extent.first", "extent.last"),
         )
     )
-    edges = _linked_nodes(_neighbouring_nodes(nodes, rule), sites, rule)
+    edges = _linked_nodes(_neighbouring_nodes(nodes, reach), sites, reach)
     return (
         join_summary(placed, _clusters_of_cells(nodes, edges), ["cell"], "left")
         .unionByName(loose, allowMissingColumns=True)

@@ -3,16 +3,16 @@
 A busy address gives very many pairs of a spot and an event. So the events of one place and time
 slot are summed up into a block, and a spot meets only the blocks of the grid cells around it. A
 block inside the spot's time window counts whole. Where the window's edge cuts a block, a running
-total over the block's instants gives the part inside.
+total over the block's instants gives the part inside. Times are in microseconds throughout.
 """
 
-from datetime import timedelta
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import from_micros, micros_in, time_slot, to_micros
-from citydesk.functions.geo import Bounds, Point, metres_between
+from citydesk.functions.geo import Point, Reach, metres_between
 from citydesk.operators.joins import join_large, join_summary
 from citydesk.storage import materialize
 
@@ -23,11 +23,38 @@ _CELL = ["row", "col", "slot"]
 _PLACE_AND_TIME = ["latitude", "longitude", "at"]
 
 
-def _instants(sightings: DataFrame) -> DataFrame:
-    """The number `n` of distinct events at each place and time.
+@dataclass(frozen=True)
+class _Grid:
+    """Cells of the map, and slots of time that are as long as a spot's window."""
 
-    An event seen at several places or times could be near one spot twice. Only such events keep
-    their id, as `wanderer`, and stay rows of their own.
+    reach: Reach
+
+    def _slot(self, micros: str) -> Column:
+        return time_slot(F.col(micros), 2 * self.reach.span)
+
+    def cell(self) -> list[Column]:
+        """The cell of a row's place and time."""
+        numbers = (
+            F.floor(degrees / (_CELL_REACHES * step)).alias(axis)
+            for axis, degrees, step in zip(_CELL, Point.named(), self.reach.degrees)
+        )
+        return [*numbers, self._slot("at").alias("slot")]
+
+    def around(self, spots: DataFrame) -> DataFrame:
+        """Each `spot` with its window from `start` to `end`, once for every cell within reach."""
+        at, span = F.col("spot.at"), micros_in(self.reach.span)
+        probes = spots.withColumns({"start": at - span, "end": at + span})
+        for axis, degrees, step in zip(_CELL, Point.named("spot."), self.reach.degrees):
+            ends = (F.floor((degrees + shift) / (_CELL_REACHES * step)) for shift in (-step, step))
+            probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
+        return probes.withColumn("slot", F.explode(F.array(self._slot("start"), self._slot("end"))))
+
+
+def _instants(sightings: DataFrame, grid: _Grid) -> DataFrame:
+    """The number `n` of distinct events `at` each time of each `block`.
+
+    An event seen at several places or times could be near one spot twice. Only such an event
+    keeps its id, as the `wanderer` of blocks that it has to itself.
     """
     wanders = F.greatest(*(F.min(name) != F.max(name) for name in _PLACE_AND_TIME))
     events = sightings.groupBy("id").agg(
@@ -39,14 +66,28 @@ def _instants(sightings: DataFrame) -> DataFrame:
         .select(*_PLACE_AND_TIME, F.lit(1).alias("n"), F.col("id").alias("wanderer"))
         .distinct()
     )
-    return settled.unionByName(wandering, allowMissingColumns=True)
+    block = F.struct(*grid.cell(), "latitude", "longitude", "wanderer").alias("block")
+    return settled.unionByName(wandering, allowMissingColumns=True).select(block, "at", "n")
+
+
+def _meetings(probes: DataFrame, instants: DataFrame, metres: float) -> DataFrame:
+    """Each spot with the near blocks whose `n` events, from `first` to `last`, touch its window."""
+    blocks = instants.groupBy("block").agg(
+        F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    return (
+        join_large(probes, blocks.select("*", *(f"block.{name}" for name in _CELL)), _CELL)
+        .where((F.col("first") <= F.col("end")) & (F.col("last") >= F.col("start")))
+        .where(metres_between(Point.named("spot."), Point.named("block.")) <= metres)
+        .drop(*_CELL)
+    )
 
 
 def _inside_cut_blocks(cuts: DataFrame, instants: DataFrame) -> DataFrame:
     """For blocks that a window's edge cuts, the `n` events inside the window and their `first`.
 
     A slot is as long as a window, so only one edge can cut a block. The edges are sorted in among
-    the block's instants, latest first, and read off how many instants lie at or after them.
+    the block's instants, latest first, and read off how many events lie at or after them.
     """
     cut_at_start = F.col("first") < F.col("start")
     edges = cuts.withColumn("at", F.when(cut_at_start, F.col("start")).otherwise(F.col("end") + 1))
@@ -73,66 +114,33 @@ def _inside_cut_blocks(cuts: DataFrame, instants: DataFrame) -> DataFrame:
     )
 
 
-def count_nearby(
-    spots: DataFrame, events: DataFrame, bounds: Bounds, metres: float, span: timedelta
-) -> DataFrame:
-    """Add to each spot how many distinct events lie within `metres` and `span` of it.
-
-    Both tables have a non-null `time` and a `latitude` and `longitude` within `bounds`; events
-    also have an `id`, which may repeat. The new columns are `n_nearby` and the earliest time
-    `first_nearby`, which is null where nothing is near.
-    """
-    up, across = bounds.degrees_at_least(metres)
-    at = to_micros(F.col("time")).alias("at")
-
-    def cell_no(degrees: Column, reach: float) -> Column:
-        return F.floor(degrees / (_CELL_REACHES * reach))
-
-    def cells_around(degrees: Column, reach: float) -> Column:
-        low, high = cell_no(degrees - reach, reach), cell_no(degrees + reach, reach)
-        return F.explode(F.sequence(low, high))
-
-    def slot(micros: str) -> Column:
-        return time_slot(F.col(micros), 2 * span)
-
-    spots = materialize(spots.withColumn("spot", F.struct("latitude", "longitude", at)))
-    spot, here = Point.named("spot."), Point.named()
-    probes = (
-        spots.select("spot")
-        .distinct()
-        .withColumn("start", F.col("spot.at") - micros_in(span))
-        .withColumn("end", F.col("spot.at") + micros_in(span))
-        .withColumn("row", cells_around(spot.latitude, up))
-        .withColumn("col", cells_around(spot.longitude, across))
-        .withColumn("slot", F.explode(F.array(slot("start"), slot("end"))))
-    )
-    cell = [
-        cell_no(here.latitude, up).alias("row"),
-        cell_no(here.longitude, across).alias("col"),
-        slot("at").alias("slot"),
-    ]
-    placed = events.select("id", "latitude", "longitude", at).select("*", *cell)
-    sightings = materialize(join_large(placed, probes, _CELL, "left_semi").drop(*_CELL))
-    block = F.struct(*cell, "latitude", "longitude", "wanderer").alias("block")
-    instants = materialize(_instants(sightings).select(block, "at", "n"))
-    blocks = instants.groupBy("block").agg(
-        F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
-
-    meetings = materialize(
-        join_large(probes, blocks.select("*", *(f"block.{name}" for name in _CELL)), _CELL)
-        .where((F.col("first") <= F.col("end")) & (F.col("last") >= F.col("start")))
-        .where(metres_between(spot, Point.named("block.")) <= metres)
-        .drop(*_CELL)
-    )
+def _totals(meetings: DataFrame, instants: DataFrame) -> DataFrame:
+    """Add up each spot's blocks; a wanderer counts once, however many of them it has."""
     is_whole = (F.col("first") >= F.col("start")) & (F.col("last") <= F.col("end"))
-    whole = meetings.where(is_whole).select("spot", "block", "n", "first")
     n_distinct = F.when(F.isnull("wanderer"), F.col("n")).otherwise(1)
-    totals = (
-        whole.unionByName(_inside_cut_blocks(meetings.where(~is_whole), instants))
+    return (
+        meetings.where(is_whole)
+        .select("spot", "block", "n", "first")
+        .unionByName(_inside_cut_blocks(meetings.where(~is_whole), instants))
         .groupBy("spot", F.col("block.wanderer").alias("wanderer"))
         .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
         .groupBy("spot")
         .agg(F.sum(n_distinct).alias("n_nearby"), from_micros(F.min("first")).alias("first_nearby"))
     )
+
+
+def count_nearby(spots: DataFrame, events: DataFrame, reach: Reach) -> DataFrame:
+    """Add to each spot how many distinct events lie within `reach` of it.
+
+    Both tables have a non-null `time` and a `latitude` and `longitude` within the reach's bounds;
+    events also have an `id`, which may repeat. The new columns are `n_nearby` and the earliest time
+    `first_nearby`, which is null where nothing is near.
+    """
+    grid, at = _Grid(reach), to_micros(F.col("time")).alias("at")
+    spots = materialize(spots.withColumn("spot", F.struct("latitude", "longitude", at)))
+    probes = grid.around(spots.select("spot").distinct())
+    placed = events.select("id", "latitude", "longitude", at).select("*", *grid.cell())
+    sightings = materialize(join_large(placed, probes, _CELL, "left_semi").drop(*_CELL))
+    instants = materialize(_instants(sightings, grid))
+    totals = _totals(materialize(_meetings(probes, instants, reach.metres)), instants)
     return join_summary(spots, totals, ["spot"], "left").fillna({"n_nearby": 0}).drop("spot")

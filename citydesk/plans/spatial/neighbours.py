@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.functions.geo import Reach
 from citydesk.functions.text import empty_as_null, normalize_key
-from citydesk.operators.linkage import LinkRule, link_events
+from citydesk.operators.linkage import link_events
 from citydesk.operators.nearby import count_nearby
 from citydesk.operators.versions import latest_per_key
 from citydesk.operators.zones import predict_labels
@@ -15,9 +16,8 @@ from citydesk.sources.datasets import INCIDENTS, PERMITS, REQUESTS, Dataset
 from citydesk.sources.tables import InputTables
 
 # How close a request must be to an incident, and to another report of the same problem.
-NEAR_METRES = 100
-NEAR_SPAN = timedelta(hours=1)
-SAME_PROBLEM = LinkRule(MAP_BOUNDS, metres=50, span=timedelta(hours=1))
+NEAR_INCIDENT = Reach(MAP_BOUNDS, metres=100, span=timedelta(hours=1))
+SAME_PROBLEM = Reach(MAP_BOUNDS, metres=50, span=timedelta(hours=1))
 
 
 def _on_the_map(tables: InputTables, dataset: Dataset) -> DataFrame:
@@ -38,7 +38,7 @@ def requests_near_incidents(spark: SparkSession, input_dir: str) -> DataFrame:
         _on_the_map(tables, dataset).where(F.isnotnull("time")).drop("label")
         for dataset in (INCIDENTS, REQUESTS)
     )
-    return count_nearby(incidents.distinct(), requests, MAP_BOUNDS, NEAR_METRES, NEAR_SPAN).select(
+    return count_nearby(incidents.distinct(), requests, NEAR_INCIDENT).select(
         F.col("id").alias("row_id"),
         F.col("n_nearby").alias("n_requests"),
         F.col("first_nearby").alias("first_requested"),

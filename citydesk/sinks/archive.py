@@ -1,31 +1,27 @@
 """An archive of raw snapshots, each a Parquet table of its own under `snapshot_id=STAMP`."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.storage import Folder
 
-
-def snapshot_id(fetched_at: Column) -> Column:
-    """A date or UTC time as a stamp like `20251106T000000Z`."""
-    to_the_second = F.substring(fetched_at.cast("timestamp_ntz").cast("string"), 1, 19)
-    return F.concat(F.translate(to_the_second, " -:", "T"), F.lit("Z"))
+# A snapshot's stamp is midnight of its date, like 20251106T000000Z.
+_STAMP = "yyyyMMdd'T000000Z'"
 
 
-def archive_snapshots(rows: DataFrame, fetched_at: str, path: str) -> DataFrame:
+def archive_snapshots(rows: DataFrame, dated_by: str, path: str) -> DataFrame:
     """Add the snapshots that the archive lacks, and return the whole archive as read back.
 
-    The column `fetched_at` tells the snapshots apart. Each is staged and appears in one rename,
-    so a folder that exists is whole, and neither a rerun nor a restart touches it again.
+    The date column `dated_by` tells the snapshots apart. Each is staged and appears in one rename,
+    so a folder that exists is whole, and neither a rerun nor a restart reads or writes it again.
     """
     spark = rows.sparkSession
-    stamped = rows.withColumn("snapshot_id", snapshot_id(F.col(fetched_at)))
-    archived = list(Folder(spark, path).partitions("snapshot_id"))
-    (
-        stamped.where(~F.col("snapshot_id").isin(archived))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(path)
-    )
+    stamps = Folder(spark, path).partitions("snapshot_id")
+    archived = [datetime.fromisoformat(stamp).date() for stamp in stamps]
+    lacking = rows.where(~F.col(dated_by).isin(archived))
+    stamped = lacking.withColumn("snapshot_id", F.date_format(dated_by, _STAMP))
+    writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("snapshot_id").parquet(path)
     return spark.read.schema(stamped.schema).parquet(path)

@@ -10,14 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.functions.geo import EARTH_RADIUS_METRES, METRES_PER_DEGREE
+from citydesk.functions.geo import EARTH_RADIUS_METRES, METRES_PER_DEGREE, Reach
 from citydesk.operators import ordering
 from citydesk.operators.batches import arrival_ranges
 from citydesk.operators.components import connected_components
 from citydesk.operators.episodes import episodes
 from citydesk.operators.frames import small_table
 from citydesk.operators.joins import join_summary, without_ids
-from citydesk.operators.linkage import LinkRule, link_events
+from citydesk.operators.linkage import link_events
 from citydesk.operators.nearby import count_nearby
 from citydesk.operators.quantiles import exact_quantiles
 from citydesk.settings import MAP_BOUNDS
@@ -185,7 +185,7 @@ def test_count_nearby_equals_listing_all_pairs(table):
     spots = crowd(random, range(300), spread=0.001, hours=16)
     events = crowd(random, [*range(500), *random.choices(range(40), k=200)], 0.001, hours=16)
     events += events[:50]
-    found = count_nearby(table(spots, EVENT), table(events, EVENT), MAP_BOUNDS, 100, HOUR)
+    found = count_nearby(table(spots, EVENT), table(events, EVENT), Reach(MAP_BOUNDS, 100, HOUR))
     expected = []
     for spot in spots:
         near = [event for event in events if is_near(spot, event, 100)]
@@ -196,7 +196,7 @@ def test_count_nearby_equals_listing_all_pairs(table):
 
 def link(table, events):
     kinds = table(events, EVENT).withColumn("kind", F.lit("one"))
-    return rows(link_events(kinds, LinkRule(MAP_BOUNDS, 50, HOUR)))
+    return rows(link_events(kinds, Reach(MAP_BOUNDS, 50, HOUR)))
 
 
 def test_link_events_equals_listing_all_pairs(table):
