@@ -1,10 +1,11 @@
 """A log of the status changes of service requests."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from citydesk.operators.batches import BACKFILL_BATCHES
+from citydesk.operators.ordering import consecutive_pairs
 from citydesk.operators.versions import latest_per_key
 from citydesk.sinks.kept_table import KeptTable, id_bucket
 from citydesk.sources.datasets import REQUESTS
@@ -27,26 +28,17 @@ _CHANGE = {
 def status_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The versions that `arrived` with another status than the request's version before.
 
-    A version that is no newer than the `known` one is a repeat and gives nothing. Copies are
-    collapsed first, which leaves a request at most one row per load.
+    A version that is no newer than the request's `known` one is a repeat and gives nothing.
     """
-    versions = (
-        known.withColumn("known_at", F.col("loaded_at"))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_VERSION)
-        .agg(F.max("known_at").alias("known_at"))
+    previous = {"previous_loaded_at": "loaded_at", "old_status": "status_description"}
+    steps = consecutive_pairs(known.unionByName(arrived).distinct(), [_ID], ["loaded_at"], previous)
+    logged = known.select(F.col(_ID).alias("known_id"), F.col("loaded_at").alias("known_at"))
+    is_logged = (F.col(_ID) == F.col("known_id")) & (F.col("changed_at") <= F.col("known_at"))
+    return (
+        steps.withColumnsRenamed({"loaded_at": "changed_at", "status_description": "new_status"})
+        .where(~F.equal_null("old_status", "new_status"))
+        .join(logged, is_logged, "left_anti")
     )
-    request = Window.partitionBy(_ID)
-    steps = versions.select(
-        _ID,
-        F.col("loaded_at").alias("changed_at"),
-        F.lag("loaded_at").over(request.orderBy("loaded_at")).alias("previous_loaded_at"),
-        F.lag("status_description").over(request.orderBy("loaded_at")).alias("old_status"),
-        F.col("status_description").alias("new_status"),
-        F.max("known_at").over(request).alias("known_at"),
-    )
-    is_news = F.col("changed_at") > F.coalesce("known_at", "previous_loaded_at")
-    return steps.where(is_news & ~F.equal_null("old_status", "new_status")).drop("known_at")
 
 
 def status_changes_table(spark: SparkSession, folder: str) -> KeptTable:
