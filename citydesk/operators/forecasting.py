@@ -1,6 +1,8 @@
-"""Models of monthly series, fitted for all series at once by aggregation."""
+"""Forecasts of monthly counts, learned for all series at once.
+
+Every window here covers one series, so the calendar bounds it.
+"""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,18 +17,30 @@ POOL_SEASON_ROWS = 10
 SERIES_GROWTH_ROWS = 20_000
 SERIES_SEASON_ROWS = 3_000
 
+# A month counts for at most this multiple of its series' median busy month, plus this many rows.
+# Anything beyond is taken for a one-off, such as a bulk import.
+SPIKE_FACTOR = 4
+SPIKE_MARGIN_ROWS = 10
+
 
 def _learned(value: Column, window: WindowSpec) -> Column:
     """The sum of `value` over the training months of a window."""
     return F.sum(F.when(F.col("is_training"), value).otherwise(0)).over(window)
 
 
+def _with_observations(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `observed`, all that the model sees: the training months' counts without spikes."""
+    known = F.when(F.col("is_training"), F.col("actual")).otherwise(0)
+    usual = F.median(F.when(known > 0, known)).over(Window.partitionBy(*keys))
+    return months.withColumn("observed", F.least(known, usual * SPIKE_FACTOR + SPIKE_MARGIN_ROWS))
+
+
 def _with_season(rows: DataFrame, keys: Sequence[str], prior_rows: int) -> DataFrame:
     """Scale `expected` to each series' training total, and to that of each calendar month."""
-    actual, expected = F.col("actual"), F.col("expected")
+    observed, expected = F.col("observed"), F.col("expected")
     series, season = Window.partitionBy(*keys), Window.partitionBy(*keys, F.month("month_start"))
-    level = _learned(actual, series) / _learned(expected, series)
-    factor = (_learned(actual, season) + prior_rows) / (_learned(expected, season) + prior_rows)
+    level = _learned(observed, series) / _learned(expected, series)
+    factor = (_learned(observed, season) + prior_rows) / (_learned(expected, season) + prior_rows)
     return rows.withColumn("expected", expected * level).withColumn("expected", expected * factor)
 
 
@@ -38,89 +52,44 @@ def _with_growth(rows: DataFrame, keys: Sequence[str], prior_rows: int) -> DataF
     series = Window.partitionBy(*keys)
     lagged = {
         f"{name}_before": F.lag(name, 12).over(series.orderBy("month_start"))
-        for name in ("actual", "expected")
+        for name in ("observed", "expected")
     }
 
     def paired(name: str) -> Column:
-        return _learned(F.when(F.isnotnull("actual_before"), F.col(name)).otherwise(0), series)
+        return _learned(F.when(F.isnotnull("observed_before"), F.col(name)).otherwise(0), series)
 
     explained = F.coalesce(F.try_divide(paired("expected"), paired("expected_before")), F.lit(1))
-    growth = (paired("actual") + prior_rows) / (paired("actual_before") * explained + prior_rows)
+    foreseen = paired("observed_before") * explained
+    growth = (paired("observed") + prior_rows) / (foreseen + prior_rows)
     years = (month_number("month_start") - F.max(month_number("month_start")).over(series)) / 12
     tilted = F.col("expected") * F.pow(growth, years)
     return rows.withColumns(lagged).withColumn("expected", tilted).drop(*lagged)
 
 
-def forecast_counts(months: DataFrame, pool: str, member: str) -> DataFrame:
-    """Add a `forecast` of level, yearly growth and season to gapless monthly count series.
-
-    `months` has `pool`, `member`, `month_start`, the count `actual` and `is_training`; every series
-    needs a training count above 0. Thin series are mostly noise, so growth and season are learned
-    from the sum of a pool's members, and a member departs from them as far as its rows justify.
-    """
-    pools = months.groupBy(pool, "month_start", "is_training").agg(
-        F.sum("actual").alias("actual"), F.lit(1.0).alias("expected")
+def _pool_curves(months: DataFrame, pool: str) -> DataFrame:
+    """Each pool's `expected` total per month, from the first month in which it has rows."""
+    has_begun = F.max("observed").over(Window.partitionBy(pool).orderBy("month_start")) > 0
+    totals = (
+        months.groupBy(pool, "month_start", "is_training")
+        .agg(F.sum("observed").alias("observed"), F.lit(1.0).alias("expected"))
+        .withColumn("has_begun", has_begun)
+        .where("has_begun")
     )
-    curves = _with_season(_with_growth(pools, [pool], POOL_GROWTH_ROWS), [pool], POOL_SEASON_ROWS)
-    series = months.join(curves.select(pool, "month_start", "expected"), [pool, "month_start"])
-    tilted = _with_growth(series, [pool, member], SERIES_GROWTH_ROWS)
-    fitted = _with_season(tilted, [pool, member], SERIES_SEASON_ROWS)
-    return fitted.withColumnRenamed("expected", "forecast")
-
-
-_TERMS = ("t", "sin", "cos")
-
+    curves = _with_season(_with_growth(totals, [pool], POOL_GROWTH_ROWS), [pool], POOL_SEASON_ROWS)
+    return curves.select(pool, "month_start", "expected")
 
-def _terms(month: Column | str) -> dict[str, Column]:
-    angle = (F.month(month) - 1) * (2 * math.pi / 12)
-    return {"t": month_number(month) / 12 - 2000, "sin": F.sin(angle), "cos": F.cos(angle)}
 
+def forecast_counts(months: DataFrame, pool: str, member: str) -> DataFrame:
+    """The months that are not for training, with a `forecast` from level, growth and season.
 
-def _determinant(a: str, b: str, c: str) -> Column:
-    """The determinant of three columns that each hold a vector of three numbers."""
-    return F.expr(
-        f"{a}[0] * ({b}[1] * {c}[2] - {b}[2] * {c}[1])"
-        f" - {a}[1] * ({b}[0] * {c}[2] - {b}[2] * {c}[0])"
-        f" + {a}[2] * ({b}[0] * {c}[1] - {b}[1] * {c}[0])"
-    )
-
-
-def fit_seasonal_line(
-    series: DataFrame, keys: Sequence[str], month: str, value: Column, min_months: int
-) -> DataFrame:
-    """Least-squares fit of a line plus a yearly wave to each series with enough months.
-
-    Gives `n_months`, the `slope` per year, and the fitted `next_value` in the `next_month`. One
-    aggregation yields the covariances, and Cramer's rule solves the three normal equations. A wave
-    needs three different calendar months, so series with fewer are left out.
+    `months` holds gapless series, with `pool`, `member`, `month_start`, the count `actual` and
+    `is_training`; each needs a training count above 0. Thin series are mostly noise, so growth and
+    season are learned from the sum of a pool's members, and a member departs from them only as far
+    as its own rows justify.
     """
-
-    def covariances(name: str) -> Column:
-        return F.array(*(F.covar_pop(name, term) for term in _TERMS)).alias(f"with_{name}")
-
-    moments = (
-        series.withColumns({**_terms(month), "y": value})
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_months"),
-            F.expr(f"bit_count(bit_or(shiftleft(1, month({month}))))").alias("n_calendar_months"),
-            F.add_months(F.max(month), 1).alias("next_month"),
-            *(F.avg(name).alias(f"mean_{name}") for name in (*_TERMS, "y")),
-            *(covariances(name) for name in (*_TERMS, "y")),
-        )
-        .where((F.col("n_months") >= min_months) & (F.col("n_calendar_months") >= 3))
-    )
-
-    def determinant(replaced: str | None) -> Column:
-        return _determinant(*("with_y" if term == replaced else f"with_{term}" for term in _TERMS))
-
-    weights = {term: F.try_divide(determinant(term), determinant(None)) for term in _TERMS}
-    ahead = _terms("next_month")
-    shifts = (weights[term] * (ahead[term] - F.col(f"mean_{term}")) for term in _TERMS)
-    return moments.select(
-        *keys,
-        "n_months",
-        weights["t"].alias("slope"),
-        "next_month",
-        sum(shifts, F.col("mean_y")).alias("next_value"),
-    )
+    keys = [pool, member]
+    months = _with_observations(months, keys)
+    series = months.join(_pool_curves(months, pool), [pool, "month_start"])
+    fitted = _with_season(_with_growth(series, keys, SERIES_GROWTH_ROWS), keys, SERIES_SEASON_ROWS)
+    ahead = fitted.where(~F.col("is_training")).drop("is_training", "observed")
+    return ahead.withColumnRenamed("expected", "forecast")

@@ -1,6 +1,6 @@
 """A twelve-month forecast of requests, tested against the year that has just passed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import local_time, month_start
@@ -44,9 +44,11 @@ def _district_months(tables: InputTables) -> DataFrame:
         .select(
             *_SERIES,
             "month_start",
-            F.coalesce(F.try_element_at("counts", "month_start"), F.lit(0)).alias("actual"),
+            F.try_element_at("counts", "month_start").alias("actual"),
+            F.try_element_at("counts", F.add_months("month_start", -12)).alias("year_before"),
             is_training.alias("is_training"),
         )
+        .fillna(0)
     )
 
 
@@ -57,10 +59,5 @@ def forecast_monthly_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     the naive forecast that the model has to beat.
     """
     months = materialize(_district_months(InputTables(spark, input_dir)))
-    in_order = Window.partitionBy(*_SERIES).orderBy("month_start")
-    return (
-        forecast_counts(months, pool="topic", member="district")
-        .withColumn("year_before", F.lag("actual", 12, 0).over(in_order))
-        .where(~F.col("is_training"))
-        .select(*_SERIES, "month_start", "actual", "year_before", "forecast")
-    )
+    forecasts = forecast_counts(months, pool="topic", member="district")
+    return forecasts.select(*_SERIES, "month_start", "actual", "year_before", "forecast")

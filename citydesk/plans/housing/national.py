@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.numbers import is_finite, parse_measure
 from citydesk.functions.text import normalize_key, strip
-from citydesk.operators.forecasting import fit_seasonal_line
 from citydesk.operators.matrices import year_matrix
 from citydesk.operators.ordering import with_rank
+from citydesk.operators.regression import fit_seasonal_line
 from citydesk.operators.series import median_polish, month_gaps, unpivot_measures, year_before
 from citydesk.plans.housing.metro import metric_series
 from citydesk.settings import CHART_START, COUNTY_CHART_START, RUN_DATE

@@ -257,6 +257,15 @@ def test_the_forecast_learns_growth_and_season_from_earlier_months_only(spark, i
     assert [row[5] for row in blind] == pytest.approx(expected, rel=0.03)
 
 
+def test_the_forecast_is_not_misled_by_a_new_topic_or_a_bulk_import(spark, input_of):
+    months = [datetime(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
+    requests = [request(month) for month in months] * 100 + [request("2021-06-01")] * 20_000
+    requests += [request(month, "Tree Maintenance") for month in months[-20:]] * 100
+    given = input_of(service_requests=requests, topic_rules=RULES)
+    forecasts = rows(forecast_monthly_requests(spark, given), "forecast")
+    assert len(forecasts) == 24 and all(90 < forecast < 200 for [forecast] in forecasts)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"], indirect=True)
 def test_price_fits_equal_least_squares(spark, tables):
     def terms(month):
