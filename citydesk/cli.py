@@ -93,11 +93,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, input_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = run_job(build_session(), name, input_dir, output_dir, **options)
     except InputError as error:
         _log.error("%s failed: %s", name, error)
         return 1
+    _log.info("%s finished; see %s/%s", name, output_dir, name)
     if name != nightly.nightly_refresh.__name__:
         return 0
     result.show(truncate=False)

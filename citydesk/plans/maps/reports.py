@@ -26,26 +26,31 @@ PREVIEW_RUN_DATES = (RUN_DATE - timedelta(days=5), RUN_DATE)
 
 _RULED_MAPS = (REQUEST_MAPS, INCIDENT_MAPS)
 
+Measure = Callable[[PointMaps], DataFrame]
 
-def _for_every_topic(tables: InputTables, measure: Callable[[PointMaps], DataFrame]) -> DataFrame:
+
+def _by_dataset(spark: SparkSession, measure: Measure, families: Sequence[PointMaps]) -> DataFrame:
+    names = [maps.dataset.name for maps in families]
+    return stack_labelled("dataset", dict(zip(names, side_by_side(spark, measure, families))))
+
+
+def _for_every_topic(tables: InputTables, measure: Measure) -> DataFrame:
     """What `measure` finds for each request and incident topic, or nulls where it finds nothing."""
     listed = small_table(
         tables.spark,
         [(data.name, topic.name) for data in RULED_DATASETS for topic in tables.topics(data)],
         {"dataset": TEXT, "topic": TEXT},
     )
-    found = stack_labelled("dataset", {maps.dataset.name: measure(maps) for maps in _RULED_MAPS})
+    found = _by_dataset(tables.spark, measure, _RULED_MAPS)
     return listed.join(found, ["dataset", "topic"], "left")
 
 
 def map_captions(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write the caption and update note of each request, incident and permit map with points."""
     tables = InputTables(spark, input_dir)
-    summaries = {
-        maps.dataset.name: maps.summaries(tables, run_date).drop("newest")
-        for maps in (*_RULED_MAPS, PERMIT_MAPS)
-    }
-    return stack_labelled("dataset", summaries).withColumn("note", F.lit(update_note(run_date)))
+    families = (*_RULED_MAPS, PERMIT_MAPS)
+    summaries = _by_dataset(spark, lambda maps: maps.summaries(tables, run_date), families)
+    return summaries.drop("newest").withColumn("note", F.lit(update_note(run_date)))
 
 
 def topic_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.html import colored, escape, tooltip
 from citydesk.functions.text import compose, title_case
-from citydesk.operators.frames import stack_labelled
+from citydesk.operators.frames import stack
 from citydesk.plans.maps.fields import business_fields
-from citydesk.plans.maps.points import BUSINESS_MAPS, INCIDENT_MAPS, PERMIT_MAPS, REQUEST_MAPS
+from citydesk.plans.maps.points import (
+    BUSINESS_MAPS,
+    INCIDENT_MAPS,
+    PERMIT_MAPS,
+    REQUEST_MAPS,
+    PointMaps,
+)
+from citydesk.session import side_by_side
 from citydesk.settings import RUN_DATE
 from citydesk.sources.datasets import BUSINESSES
 from citydesk.sources.tables import InputTables
@@ -108,12 +115,12 @@ def business_tooltip() -> Column:
     return tooltip(F.col("activity_type"), lines)
 
 
-TOOLTIPS = (
-    (REQUEST_MAPS, request_tooltip),
-    (INCIDENT_MAPS, incident_tooltip),
-    (PERMIT_MAPS, permit_tooltip),
-    (BUSINESS_MAPS, business_tooltip),
-)
+_TEMPLATES = {
+    REQUEST_MAPS.job: request_tooltip,
+    INCIDENT_MAPS.job: incident_tooltip,
+    PERMIT_MAPS.job: permit_tooltip,
+    BUSINESS_MAPS.job: business_tooltip,
+}
 
 
 def all_product_tooltips(
@@ -121,18 +128,21 @@ def all_product_tooltips(
 ) -> DataFrame:
     """Render the tooltip of every point on every map, each by its own product's template."""
     tables = InputTables(spark, input_dir)
-    rendered = {}
-    for maps, template in TOOLTIPS:
-        points = maps.points(maps.read(tables), tables.topics(maps.dataset), run_date)
-        rendered[maps.dataset.name] = points.select(
+
+    def render(maps: PointMaps) -> DataFrame:
+        html = compose(f'<div style="{FRAME_STYLE}">', _TEMPLATES[maps.job](), "</div>")
+        return maps.points(maps.read(tables), tables.topics(maps.dataset), run_date).select(
+            F.lit(maps.dataset.name).alias("dataset"),
             "topic",
             "anchor_date",
             F.col(maps.dataset.record_id).alias("record_id"),
             "latitude",
             "longitude",
-            compose(f'<div style="{FRAME_STYLE}">', template(), "</div>").alias("tooltip"),
+            html.alias("tooltip"),
         )
-    return stack_labelled("dataset", rendered)
+
+    families = (REQUEST_MAPS, INCIDENT_MAPS, PERMIT_MAPS, BUSINESS_MAPS)
+    return stack(side_by_side(spark, render, families))
 
 
 def business_tooltips(spark: SparkSession, input_dir: str) -> DataFrame:

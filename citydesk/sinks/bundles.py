@@ -8,6 +8,7 @@ write has succeeded. The new manifest is added last. A manifest therefore always
 data beside it, and a folder without one is unfinished and is completed by the next run.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from citydesk.sources.files import CSV_DIALECT
 from citydesk.sources.schemas import TEXT, Schema, ddl
 from citydesk.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 
@@ -59,6 +62,7 @@ def publish(
         written = target.partitions("product")
         for bundle in group:
             target.create_json(f"{written[bundle.product]}/{MANIFEST}", bundle.manifest())
+            _log.info("Published %s with %d rows in %s", bundle.product, bundle.n_rows, folder)
 
 
 def _finished(spark: SparkSession, folder: str) -> dict[str, dict[str, Any]]:

@@ -5,6 +5,7 @@ Here a batch writes the parts it changes to a new folder and then adds one small
 names the live folders. Until that file exists, readers see the table as it was.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
@@ -16,6 +17,8 @@ from citydesk.operators.frames import small_table
 from citydesk.sources.schemas import Schema, ddl
 from citydesk.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 # Session settings for the layout of tables that are keyed by an id, with their defaults.
 IDS_PER_STRIPE = ("spark.citydesk.idsPerStripe", "262144")
 ID_BUCKETS = ("spark.citydesk.idBuckets", "1024")
@@ -124,6 +127,7 @@ class KeptTable:
             head["notes"] = notes
         self._commits.create_json(f"{version:010d}.json", head)
         self._head = head
+        _log.info("Committed version %d of %s", version, self._path)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the parts that `changes` touch as `combine` of their rows and the changes."""

@@ -46,6 +46,7 @@ def keep_monthly_counts(
     tally = Tally(topics, REQUESTS.dated_by)
 
     def publish(months: DataFrame, batch_no: int) -> None:
+        # Any counted row gives an anchor, so the run date never stands in for one here.
         counts = complete_months(tally.by_topic(months), start, RUN_DATE).withColumns(
             {"year": F.year("month_start"), "month": F.month("month_start")}
         )
