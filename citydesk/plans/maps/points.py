@@ -102,7 +102,8 @@ class PointMaps:
         for summary in self._summarize(points).collect():
             own = {name: summary[name] for name in ("anchor_date", "newest", "caption")}
             bundles.append(Bundle(summary.topic, columns, summary.n_points, own | shared))
-        newest_first = [F.desc("event_time"), self.dataset.record_id]
+        # The hash orders versions of one record, so that a rerun writes the very same file.
+        newest_first = [F.desc("event_time"), self.dataset.record_id, F.xxhash64(*columns)]
         publish(points.withColumnRenamed("topic", "product"), bundles, newest_first, folder)
 
     def run(
