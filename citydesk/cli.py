@@ -28,10 +28,34 @@ _log = logging.getLogger(__name__)
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(nightly, trends, chart_reports, forecast, points, tooltips, map_reports),
-    *(metro, county, national, releases, pages, listings, loads, profiles, vocabulary),
-    *(exports, summaries, permits, businesses, addresses, backlog, neighbours, overviews),
-    *(counts, incidents, statuses, housing),
+    nightly,
+    trends,
+    chart_reports,
+    forecast,
+    points,
+    tooltips,
+    map_reports,
+    metro,
+    county,
+    national,
+    releases,
+    pages,
+    listings,
+    loads,
+    profiles,
+    vocabulary,
+    exports,
+    summaries,
+    permits,
+    businesses,
+    addresses,
+    backlog,
+    neighbours,
+    overviews,
+    counts,
+    incidents,
+    statuses,
+    housing,
 )
 
 

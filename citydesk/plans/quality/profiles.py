@@ -68,7 +68,7 @@ def coordinate_quarantine(
 
     def shelve(data: Dataset) -> DataFrame:
         reason = unmappable_reason(data.point, MAP_BOUNDS)
-        rows = tables.read(data.name).withColumn("reason", reason)
+        rows = tables.read_raw(data.name).withColumn("reason", reason)
         _, quarantined = save_with_quarantine(rows, f"{folder}/{data.name}", "mappable")
         return quarantined.select(
             F.lit(data.name).alias("dataset"), F.col(data.record_id).alias("record_id"), "reason"

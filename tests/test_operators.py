@@ -92,6 +92,16 @@ def test_positions_run_without_gaps_and_copies_span_partitions(table):
     assert copies.count() > 1
 
 
+def test_positions_stay_the_same_when_all_shuffle_output_is_lost(spark, table):
+    values = [(key, no) for no, (key, _) in enumerate(skewed_pairs())]
+    placed = ordering.with_position(table(values, {"key": "string", "no": "int"}), ["key"])
+    before = rows(placed)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(placed) == before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_consecutive_pairs_cross_partitions_but_not_keys(table):
     values = [(key, no) for no, (key, _) in enumerate(skewed_pairs())]
     found = ordering.consecutive_pairs(

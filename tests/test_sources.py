@@ -6,6 +6,8 @@ import uuid
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -35,6 +37,17 @@ def test_sparse_json_records_get_their_declared_types(spark, tmp_path):
     ]
 
 
+def test_parquet_is_read_by_name_with_declared_types(spark, tmp_path):
+    stored = {"remark": ["new"], "month_date_yyyymm": ["202510"]}
+    stored["cbsa_code"] = pa.array([7], pa.int32())
+    pq.write_table(pa.table(stored), tmp_path / "metro_panel.parquet")
+    source = tables.InputTables(spark, str(tmp_path))
+    panel = source.read("metro_panel")
+    assert panel.dtypes == [("cbsa_code", "bigint"), ("month_date_yyyymm", "string")]
+    assert rows(panel) == [(7, "202510")]
+    assert source.read_raw("metro_panel").columns == list(stored)
+
+
 def test_a_missing_table_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError, match="No table permits"):
         tables.InputTables(spark, str(tmp_path)).read("permits")
