@@ -1,82 +1,111 @@
 """Connected components of a graph whose nodes are whole numbers.
 
-The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node merges into the neighbour that comes first in a hashed
-order. A pass removes a constant share of the nodes even from one long chain, and consists of an
-aggregation and two joins, so a node with very many neighbours does not gather them anywhere.
+Every task runs union-find over the edges that it holds. A node seen by several tasks joins the
+root that comes first in a hashed order, the graph is contracted to the edges between the groups so
+formed, and those are dealt out again until none is left. The hashed order removes a constant share
+of the nodes per pass even from one long chain (Boegeholz, Brand and Todor, "In-database connected
+component analysis", 2020), and edges that arrive grouped by place mostly vanish in the first.
 """
 
+import math
+import sys
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.storage import materialize, save_table, scratch_folder
-
-# A graph of at most this many edges, 16 bytes each, is finished within one task.
-SMALL_GRAPH_EDGES = 1_000_000
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `leader` among itself and its neighbours."""
-    hashed = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("offer"))
-        .groupBy("node")
-        .agg(F.min_by("offer.node", "offer.order").alias("leader"))
-    )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between leaders."""
-    return (
-        edges.join(leaders.toDF("a", "a_leader"), "a")
-        .join(leaders.toDF("b", "b_leader"), "b")
-        .where(F.col("a_leader") != F.col("b_leader"))
-        .select(
-            F.least("a_leader", "b_leader").alias("a"),
-            F.greatest("a_leader", "b_leader").alias("b"),
-        )
-        .distinct()
-    )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not ends:
-            return
-        nodes, index = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = index.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """For each `node` at an end `a` or `b` of an edge, a node that stands for its `component`."""
+from citydesk.operators.joins import join_summary
+from citydesk.storage import save_table, scratch_folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task solves about this many edges at a time, which takes it some 150 MB.
+EDGES_PER_TASK = 1_000_000
+
+# An odd 64-bit multiplier, from the golden ratio, that scatters consecutive numbers.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def find_roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least node that each is connected to by the edges `a`-`b`."""
+    root = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while ((above := root[root]) != root).any():
+            root = above
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _hashed_order(nodes: np.ndarray, seed: int) -> np.ndarray:
+    mixed = (nodes.view(np.uint64) + np.uint64(seed)) * _SCATTER
+    return ((mixed ^ (mixed >> np.uint64(32))) * _SCATTER).view(np.int64)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], n_edges: int) -> Iterator[np.ndarray]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        n_held += batch.num_rows
+        if n_held >= n_edges:
+            yield np.hstack(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.hstack(held)
+
+
+def _local_stars(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Each task's edges as stars: every `node` with its `root` there, and the root's `order`."""
+
+    def solve(batches):
+        for ends in _chunks(batches, edges_per_task):
+            orders, first, index = np.unique(
+                _hashed_order(ends.ravel(), seed), return_index=True, return_inverse=True
+            )
+            nodes, root = ends.ravel()[first], find_roots(len(first), *index.reshape(2, -1))
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "order": orders[root]})
+
+    return edges.mapInArrow(solve, "node bigint, root bigint, order bigint")
+
+
+def _contract(stars: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the groups that the leaders stand for."""
+    reached = stars.join(leaders, "node").select("root", F.col("leader").alias("a")).distinct()
+    pairs = join_summary(reached, leaders.toDF("root", "b"), ["root"]).where("a != b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _by_neighbourhood(edges: DataFrame, n_tasks: int) -> DataFrame:
+    """Bring each node's edges together. Those of a node with very many span several tasks."""
+    both_ways = edges.union(edges.select("b", "a"))
+    return both_ways.repartitionByRange(n_tasks, "a", "b")
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each `node` at an end `a` or `b` of an edge, a node that stands for its `component`.
+
+    The first pass works within the partitions in which the edges arrive.
+    """
     folder = scratch_folder(edges.sparkSession)
-    edges = materialize(edges.select("a", "b"))
+    edges = edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
     merges: list[DataFrame] = []
     # Each pass is saved as a table. Unlike a checkpoint, that also resets the planner's size
     # estimates, which otherwise multiply with every join.
-    while edges.count() > small_graph_edges:
+    while True:
         step = len(merges)
-        merges.append(save_table(_choose_leaders(edges, step), f"{folder}/leaders-{step}"))
-        edges = save_table(_contract(edges, merges[step]), f"{folder}/edges-{step}")
-
-    labels = materialize(_label_small_graph(edges))
-    for step, leaders in reversed(list(enumerate(merges))):
-        inherited = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-        labels = save_table(inherited, f"{folder}/labels-{step}")
+        stars = save_table(_local_stars(edges, step, edges_per_task), f"{folder}/stars-{step}")
+        merges.append(stars.groupBy("node").agg(F.min_by("root", "order").alias("leader")))
+        between = save_table(_contract(stars, merges[step]), f"{folder}/edges-{step}")
+        if not (n_left := between.count()):
+            break
+        edges = _by_neighbourhood(between, math.ceil(2 * n_left / edges_per_task))
+
+    labels = merges.pop().toDF("node", "component")
+    for leaders in reversed(merges):
+        inherited = join_summary(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
     return labels

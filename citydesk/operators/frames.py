@@ -31,3 +31,11 @@ def ensure_columns(rows: DataFrame, names: Iterable[str], default: str | None) -
     """Add each of the named text columns that is absent, holding `default`."""
     absent = {name: F.lit(default).cast("string") for name in names if name not in rows.columns}
     return rows.withColumns(absent) if absent else rows
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

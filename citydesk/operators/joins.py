@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citydesk.operators.frames import spare_name
 from citydesk.storage import materialize
 
 # Up to this many ids are sent to every executor, as a hash table of some 300 MB.
 MAX_BROADCAST_IDS = 5_000_000
 
+# Any other table is sent to every executor only if its rows measure at most this.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def _join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on the keys and, first, on their hash, which sorts far faster than compound keys."""
-    hashed = F.xxhash64(*keys)
-    left, right = left.withColumn("_hash", hashed), right.withColumn("_hash", hashed)
-    return left.join(right, ["_hash", *keys], how).drop("_hash")
+    hashed, name = F.xxhash64(*keys), spare_name(left, "_hash")
+    left, right = left.withColumn(name, hashed), right.withColumn(name, hashed)
+    return left.join(right, [name, *keys], how).drop(name)
 
 
 def same_key(left: str, right: str) -> Column:
@@ -32,6 +36,16 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def lookup_side(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a `stored` table for a join with wide rows that had better stay where they are.
+
+    The table is measured first, as the sum of `row_bytes`. While it is small it is broadcast;
+    adaptive execution would learn that only after shuffling the wide side. Beyond, it is shuffled.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else shuffled(stored)
+
+
 def join_large(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -60,6 +60,14 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder.
+
+    Unlike a checkpoint, it is compressed, and later steps read only the columns that they need.
+    """
+    return save_table(rows, scratch_folder(rows.sparkSession))
+
+
 class Folder:
     """A folder on any Hadoop file system, for listings and small JSON documents."""
 

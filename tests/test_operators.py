@@ -177,14 +177,14 @@ def test_a_hot_key_is_split_when_joined_with_its_summary(spark):
         assert "skew=true" in final_plan(joined)
 
 
-@pytest.mark.parametrize("small_graph_edges", [40, 10_000], ids=["contracted", "at_once"])
-def test_components_of_a_chain_a_star_and_scattered_edges(table, small_graph_edges):
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_of_a_chain_a_star_and_scattered_edges(table, edges_per_task):
     random = Random(3)
     edges = list(pairwise(random.sample(range(-200, 0), 200)))
     edges += [(1000, leaf) for leaf in range(1001, 1200)] + [(7000, 7000)]
     edges += [(random.randrange(300), random.randrange(300)) for _ in range(120)]
     graph = table(edges, {"a": "bigint", "b": "bigint"})
-    found = dict(rows(connected_components(graph, small_graph_edges)))
+    found = dict(rows(connected_components(graph, edges_per_task)))
     expected = least_reachable({node for edge in edges for node in edge}, edges)
     assert {node: expected[component] for node, component in found.items()} == expected
     assert len(set(found.values())) == len(set(expected.values()))
