@@ -1,0 +1,29 @@
+"""Split groups of any size into blocks that one task can hold."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from citydesk.operators.joins import join_summary
+
+
+def block_counts(rows: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """Each group's `n_rows`, and the `n_blocks` that hold about `block_size` of them at most."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return groups.withColumn("n_blocks", F.ceil(F.col("n_rows") / block_size))
+
+
+def gather_blocks(
+    rows: DataFrame, counts: DataFrame, keys: Sequence[str], unique: str, member: Column
+) -> DataFrame:
+    """One row per `block`, numbered from 0, of each group in `counts`, with its `members`.
+
+    Rows are dealt by the hash of the column `unique`, which must differ within a group.
+    """
+    block = F.pmod(F.xxhash64(unique), F.col("n_blocks")).alias("block")
+    return (
+        join_summary(rows, counts, keys)
+        .groupBy(*keys, "n_blocks", block)
+        .agg(F.collect_list(member).alias("members"))
+    )
