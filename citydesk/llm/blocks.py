@@ -24,6 +24,6 @@ def gather_blocks(
     block = F.pmod(F.xxhash64(unique), F.col("n_blocks")).alias("block")
     return (
         join_summary(rows, counts, keys)
-        .groupBy(*keys, "n_blocks", block)
+        .groupBy(*counts.columns, block)
         .agg(F.collect_list(member).alias("members"))
     )

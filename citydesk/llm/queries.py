@@ -6,15 +6,23 @@ The input folder holds `documents.parquet`, `pages.parquet` and `embeddings.parq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.llm import bpe, html_extraction, pii, simhash, token_counts
+from citydesk.llm import (
+    bpe,
+    embedding_dedup,
+    html_extraction,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    settings,
+    sharding,
+    simhash,
+    token_counts,
+)
 from citydesk.llm.columns import text_of
 from citydesk.llm.workers import tokenizer_file
 from citydesk.storage import scratch_folder
 
-COUNTING_TOKENIZER = "word_bpe_49k.json"
-ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
-CONTEXT_TOKENS = 2048
-
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
@@ -33,10 +41,10 @@ def document_token_counts(
     docs = read_table(spark, input_dir, "documents")
     counted = token_counts.count_tokens(
         docs.withColumn("n_bytes", F.octet_length(text_of("text")).cast("bigint")),
-        tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir),
+        tokenizer_file(settings.COUNTING_TOKENIZER, tokenizer_dir),
         cache_dir or scratch_folder(spark),
     )
-    over_limit = F.col("n_tokens") > CONTEXT_TOKENS
+    over_limit = F.col("n_tokens") > settings.CONTEXT_TOKENS
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
@@ -48,7 +56,7 @@ def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's `token_ids`, their number and digest, and the digest of their decoding."""
-    ranks = tokenizer_file(ENCODING_RANKS, tokenizer_dir)
+    ranks = tokenizer_file(settings.ENCODING_RANKS, tokenizer_dir)
     return bpe.decode(bpe.encode(docs, ranks), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -65,12 +73,55 @@ def document_encodings(
     return round_trip(read_table(spark, input_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
+def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's place in shards that are balanced by bytes, equal texts together.
+
+    `grown_shard` is null: a packing by bytes is made anew when a shard is added.
+    """
+    docs = read_table(spark, input_dir, "documents")
+    return sharding.assign_shards(docs, n_shards=settings.N_SHARDS).select(
+        *("doc_id", "size", "text_crc32"),
+        F.lit("bytes").alias("law"),
+        *("shard", "slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The training mix, budgeted in words: one row for each time that a document is drawn."""
+    docs = settings.with_domain(read_table(spark, input_dir, "documents"))
+    sized = docs.withColumn("n_tokens", mixing.n_words())
+    return mixing.mix_sources(sized, settings.TRAINING_MIX, "n_tokens").select(
+        "doc_id", *settings.TRAINING_MIX.levels, "n_tokens", "epoch", "draw", "leaf_quota"
+    )
+
+
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's measures, its verdict, and the signals on which it is an outlier."""
+    return quality.judge_quality(read_table(spark, input_dir, "documents")).select(
+        *("doc_id", *quality.MEASURES, "base_failed", "kept"),
+        F.array_join("outlying", ",").alias("outlying"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's text after line dedup, its length, and the number of lines that it lost."""
+    return line_dedup.drop_repeated_lines(read_table(spark, input_dir, "documents")).select(
+        "doc_id", "text", F.length("text").cast("bigint").alias("n_chars"), "n_removed_lines"
+    )
+
+
 def document_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the least id of its group of near-duplicates."""
     groups = simhash.find_near_duplicates(read_table(spark, input_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def embedding_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates of its label, its group, and whether it is kept."""
+    return embedding_dedup.find_similar_embeddings(read_table(spark, input_dir, "embeddings")).rows
+
+
 def _listed(spans: Column) -> Column:
     labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(labels, ",")
