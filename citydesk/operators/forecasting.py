@@ -17,10 +17,10 @@ POOL_SEASON_ROWS = 10
 SERIES_GROWTH_ROWS = 20_000
 SERIES_SEASON_ROWS = 3_000
 
-# A month counts for at most this multiple of its series' median busy month, plus this many rows.
-# Anything beyond is taken for a one-off, such as a bulk import.
-SPIKE_FACTOR = 4
-SPIKE_MARGIN_ROWS = 10
+# A month is a one-off, such as a bulk import, if it exceeds by this factor and this many rows both
+# the months around it and the same calendar month of every other year.
+ONE_OFF_FACTOR = 4
+ONE_OFF_MARGIN_ROWS = 10
 
 
 def _learned(value: Column, window: WindowSpec) -> Column:
@@ -29,10 +29,30 @@ def _learned(value: Column, window: WindowSpec) -> Column:
 
 
 def _with_observations(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `observed`, all that the model sees: the training months' counts without spikes."""
+    """Add `observed`, all that the model sees: the training months' counts.
+
+    A peak that comes back in another year counts in full, however high. A one-off is replaced by
+    the median of its calendar month's other years, or for want of those by the level around it.
+    """
     known = F.when(F.col("is_training"), F.col("actual")).otherwise(0)
-    usual = F.median(F.when(known > 0, known)).over(Window.partitionBy(*keys))
-    return months.withColumn("observed", F.least(known, usual * SPIKE_FACTOR + SPIKE_MARGIN_ROWS))
+    busy = F.when(known > 0, known)
+    around = Window.partitionBy(*keys).orderBy("month_start").rowsBetween(-6, 6)
+    same_month = Window.partitionBy(*keys, F.month("month_start"))
+
+    def lower_median(ascending: Column) -> Column:
+        return F.get(ascending, ((F.size(ascending) - 1) / 2).cast("int"))
+
+    # Only a calendar month's highest year can be a one-off, so the other years are all the rest.
+    others = F.slice("years", 1, F.greatest(F.size("years") - 1, F.lit(0)))
+    level = lower_median(F.col("around"))
+    precedent = F.greatest(level, F.array_max(others))
+    is_one_off = known > precedent * ONE_OFF_FACTOR + ONE_OFF_MARGIN_ROWS
+    observed = F.when(is_one_off, F.coalesce(lower_median(others), level)).otherwise(known)
+    compared = {
+        name: F.sort_array(F.collect_list(busy).over(window))
+        for name, window in (("around", around), ("years", same_month))
+    }
+    return months.withColumns(compared).withColumn("observed", observed).drop(*compared)
 
 
 def _with_season(rows: DataFrame, keys: Sequence[str], prior_rows: int) -> DataFrame:

@@ -257,6 +257,23 @@ def test_the_forecast_learns_growth_and_season_from_earlier_months_only(spark, i
     assert [row[5] for row in blind] == pytest.approx(expected, rel=0.03)
 
 
+def test_the_forecast_learns_a_tenfold_july(spark, input_of):
+    chance = np.random.default_rng(7)
+    months = [datetime(year, month, 1) for year in range(2020, 2026) for month in range(1, 13)]
+    requests = [
+        row
+        for district in "ABCD"
+        for month in months
+        for row in [request(month, police_district=district)] * chance.poisson(
+            400 if month.month == 7 else 40
+        )
+    ]
+    found = forecast_monthly_requests(spark, input_of(service_requests=requests, topic_rules=RULES))
+    actual, year_before, forecast = np.array(rows(found, "actual", "year_before", "forecast")).T
+    assert ((forecast - actual) ** 2).sum() <= 0.9 * ((year_before - actual) ** 2).sum()
+    assert forecast[-4:] == pytest.approx(400, rel=0.08)
+
+
 def test_the_forecast_is_not_misled_by_a_new_topic_or_a_bulk_import(spark, input_of):
     months = [datetime(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
     requests = [request(month) for month in months] * 100 + [request("2021-06-01")] * 20_000
