@@ -1,26 +1,34 @@
-"""Count the events close to each of many spots in place and time, without listing the pairs.
+"""Count the events close to each of many spots in place and time, without storing any pair.
 
-A busy address gives very many pairs of a spot and an event. So the events of one place and time
-slot are summed up into a block, and a spot meets only the blocks of the grid cells around it. A
-block inside the spot's time window counts whole. Where the window's edge cuts a block, a running
-total over the block's instants gives the part inside. Times are in microseconds throughout.
+Events are gathered into small blocks, each within one patch of the map and one slice of time, and
+a spot meets the blocks of the grid cells around it. A block that lies wholly within the spot's
+reach counts by its total, and only one on the rim is looked into. The counts are added up per spot
+as they are made. Times are in microseconds throughout.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import from_micros, micros_in, time_slot, to_micros
 from citydesk.functions.geo import Point, Reach, metres_between
 from citydesk.operators.joins import join_large, join_summary
+from citydesk.operators.ordering import sorted_ranges
 from citydesk.storage import materialize
 
 # A grid cell is this many times as wide as the distance that counts as near.
 _CELL_REACHES = 4
 
+# That distance is this many patches long, and the span that counts as near this many slices.
+_PATCHES_PER_REACH = 4
+_SLICES_PER_SPAN = 6
+
+# A block holds at most two to this power distinct places and times.
+_BLOCK_BITS = 8
+
 _CELL = ["row", "col", "slot"]
-_PLACE_AND_TIME = ["latitude", "longitude", "at"]
+_PLACE_AND_TIME = ["at", "latitude", "longitude"]
 
 
 @dataclass(frozen=True)
@@ -29,103 +37,109 @@ class _Grid:
 
     reach: Reach
 
-    def _slot(self, micros: str) -> Column:
-        return time_slot(F.col(micros), 2 * self.reach.span)
+    def _slot(self, micros: Column) -> Column:
+        return time_slot(micros, 2 * self.reach.span)
+
+    def _steps(self, reaches: float) -> list[Column]:
+        steps = zip(_CELL, Point.named(), self.reach.degrees)
+        return [F.floor(degrees / (reaches * step)).alias(axis) for axis, degrees, step in steps]
 
     def cell(self) -> list[Column]:
         """The cell of a row's place and time."""
-        numbers = (
-            F.floor(degrees / (_CELL_REACHES * step)).alias(axis)
-            for axis, degrees, step in zip(_CELL, Point.named(), self.reach.degrees)
-        )
-        return [*numbers, self._slot("at").alias("slot")]
+        return [*self._steps(_CELL_REACHES), self._slot(F.col("at")).alias("slot")]
+
+    def patch(self) -> Column:
+        """A hash of the patch and slice of a row's place and time."""
+        time_slice = time_slot(F.col("at"), self.reach.span / _SLICES_PER_SPAN)
+        return F.xxhash64(*self._steps(1 / _PATCHES_PER_REACH), time_slice)
 
     def around(self, spots: DataFrame) -> DataFrame:
-        """Each `spot` with its window from `start` to `end`, once for every cell within reach."""
-        at, span = F.col("spot.at"), micros_in(self.reach.span)
-        probes = spots.withColumns({"start": at - span, "end": at + span})
+        """Each `spot`, once for every cell within its reach."""
         for axis, degrees, step in zip(_CELL, Point.named("spot."), self.reach.degrees):
             ends = (F.floor((degrees + shift) / (_CELL_REACHES * step)) for shift in (-step, step))
-            probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
-        return probes.withColumn("slot", F.explode(F.array(self._slot("start"), self._slot("end"))))
+            spots = spots.withColumn(axis, F.explode(F.sequence(*ends)))
+        at, span = F.col("spot.at"), micros_in(self.reach.span)
+        return spots.withColumn(
+            "slot", F.explode(F.array(self._slot(at - span), self._slot(at + span)))
+        )
 
 
-def _instants(sightings: DataFrame, grid: _Grid) -> DataFrame:
-    """The number `n` of distinct events `at` each time of each `block`.
+def _is_near(a: Column, b: Column, reach: Reach, times: float = 1) -> Column:
+    """Whether two structs of place and time are within so many `times` the reach."""
+    metres = metres_between(Point(a.latitude, a.longitude), Point(b.latitude, b.longitude))
+    return (F.abs(a.at - b.at) <= times * micros_in(reach.span)) & (metres <= times * reach.metres)
 
-    An event seen at several places or times could be near one spot twice. Only such an event
-    keeps its id, as the `wanderer` of blocks that it has to itself.
-    """
-    wanders = F.greatest(*(F.min(name) != F.max(name) for name in _PLACE_AND_TIME))
-    events = sightings.groupBy("id").agg(
-        wanders.alias("wanders"), *(F.min(name).alias(name) for name in _PLACE_AND_TIME)
-    )
-    settled = events.where(~F.col("wanders")).groupBy(*_PLACE_AND_TIME).agg(F.count("*").alias("n"))
-    wandering = (
-        join_summary(sightings, events.where("wanders"), ["id"], "left_semi")
-        .select(*_PLACE_AND_TIME, F.lit(1).alias("n"), F.col("id").alias("wanderer"))
-        .distinct()
-    )
-    block = F.struct(*grid.cell(), "latitude", "longitude", "wanderer").alias("block")
-    return settled.unionByName(wandering, allowMissingColumns=True).select(block, "at", "n")
 
+def _instants(sightings: DataFrame, reach: Reach) -> DataFrame:
+    """The number `n` of events at each place and time that have the same `earlier` sightings.
 
-def _meetings(probes: DataFrame, instants: DataFrame, metres: float) -> DataFrame:
-    """Each spot with the near blocks whose `n` events, from `first` to `last`, touch its window."""
-    blocks = instants.groupBy("block").agg(
-        F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
+    An event seen at several places or times counts for a spot only by the first that is near. So a
+    sighting carries those earlier ones that one spot could be near as well, which mostly is none.
+    An event has at most a sighting per load, so the calendar bounds its list.
+    """
+    seen = F.sort_array(F.collect_set(F.struct(*_PLACE_AND_TIME))).alias("seen")
+    before = F.slice("seen", 1, F.col("no"))
+    earlier = F.filter(before, lambda other: _is_near(F.col("this"), other, reach, times=2.001))
     return (
-        join_large(probes, blocks.select("*", *(f"block.{name}" for name in _CELL)), _CELL)
-        .where((F.col("first") <= F.col("end")) & (F.col("last") >= F.col("start")))
-        .where(metres_between(Point.named("spot."), Point.named("block.")) <= metres)
-        .drop(*_CELL)
+        sightings.groupBy("id")
+        .agg(seen)
+        .select("seen", F.posexplode("seen").alias("no", "this"))
+        .groupBy(*(f"this.{name}" for name in _PLACE_AND_TIME), earlier.alias("earlier"))
+        .agg(F.count("*").alias("n"))
     )
 
 
-def _inside_cut_blocks(cuts: DataFrame, instants: DataFrame) -> DataFrame:
-    """For blocks that a window's edge cuts, the `n` events inside the window and their `first`.
+def _blocks(instants: DataFrame, grid: _Grid) -> DataFrame:
+    """Blocks of `members`, with their total `n` and the `low` and `high` corners of their extent.
 
-    A slot is as long as a window, so only one edge can cut a block. The edges are sorted in among
-    the block's instants, latest first, and read off how many events lie at or after them.
+    A crowded patch is cut in order of place and then time, so a busy address gives blocks that
+    are each one point and a short stretch of time, spread over as many tasks as it takes.
     """
-    cut_at_start = F.col("first") < F.col("start")
-    edges = cuts.withColumn("at", F.when(cut_at_start, F.col("start")).otherwise(F.col("end") + 1))
-    cut_blocks = cuts.select("block").distinct()
-    counted = join_summary(instants, cut_blocks, ["block"], "left_semi").select(
-        "block", "at", F.col("n").alias("weight")
-    )
-    so_far = (
-        Window.partitionBy(F.xxhash64("block"), "block")
-        .orderBy(F.desc("at"), F.isnull("weight"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    n_later = F.sum("weight").over(so_far)
-    first_later = F.min(F.when(F.isnotnull("weight"), F.col("at"))).over(so_far)
+    placed = instants.select("*", *grid.cell(), grid.patch().alias("patch"))
+    run = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    low, high = (F.struct(*(end(x).alias(x) for x in _PLACE_AND_TIME)) for end in (F.min, F.max))
     return (
-        edges.unionByName(counted, allowMissingColumns=True)
-        .select(
-            "spot",
-            "block",
-            F.when(cut_at_start, n_later).otherwise(F.col("n") - n_later).alias("n"),
-            F.when(cut_at_start, first_later).otherwise(F.col("first")).alias("first"),
+        sorted_ranges(placed, ["patch", "latitude", "longitude", "at"])
+        .withColumn("run", run)
+        .groupBy(*_CELL, "patch", "run", (F.size("earlier") == 0).alias("is_plain"))
+        .agg(
+            F.sum("n").alias("n"),
+            low.alias("low"),
+            high.alias("high"),
+            F.collect_list(F.struct(*instants.columns)).alias("members"),
         )
-        .where(F.isnotnull("spot"))
     )
 
 
-def _totals(meetings: DataFrame, instants: DataFrame) -> DataFrame:
-    """Add up each spot's blocks; a wanderer counts once, however many of them it has."""
-    is_whole = (F.col("first") >= F.col("start")) & (F.col("last") <= F.col("end"))
-    n_distinct = F.when(F.isnull("wanderer"), F.col("n")).otherwise(1)
+def _found_in_block(reach: Reach) -> Column:
+    """How many of a block's events count for a `spot`, as `n`, and the time of the `first`."""
+    spot, low, high = F.col("spot"), F.col("low"), F.col("high")
+
+    def found(n: Column, first: Column) -> Column:
+        return F.struct(n.cast("bigint").alias("n"), first.cast("bigint").alias("first"))
+
+    def corner(pick) -> Column:
+        return F.struct(*(pick(spot[x], low[x], high[x]).alias(x) for x in _PLACE_AND_TIME))
+
+    def counts(member: Column) -> Column:
+        was_near = F.exists(member.earlier, lambda other: _is_near(spot, other, reach))
+        return _is_near(spot, member, reach) & ~was_near
+
+    nothing = found(F.lit(0), F.lit(None))
+    one_by_one = F.aggregate(
+        F.filter("members", counts),
+        nothing,
+        lambda total, member: found(total.n + member.n, F.least(total["first"], member.at)),
+    )
+    # The margins cover the slight curvature by which another point can be nearer or farther.
+    nearest = corner(lambda own, least, most: F.greatest(least, F.least(own, most)))
+    farthest = corner(
+        lambda own, least, most: F.when(own - least > most - own, least).otherwise(most)
+    )
     return (
-        meetings.where(is_whole)
-        .select("spot", "block", "n", "first")
-        .unionByName(_inside_cut_blocks(meetings.where(~is_whole), instants))
-        .groupBy("spot", F.col("block.wanderer").alias("wanderer"))
-        .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-        .groupBy("spot")
-        .agg(F.sum(n_distinct).alias("n_nearby"), from_micros(F.min("first")).alias("first_nearby"))
+        F.when(~_is_near(spot, nearest, reach, times=1.001), nothing)
+        .when(F.col("is_plain") & _is_near(spot, farthest, reach, 0.999), found(F.col("n"), low.at))
+        .otherwise(one_by_one)
     )
 
 
@@ -137,10 +151,17 @@ def count_nearby(spots: DataFrame, events: DataFrame, reach: Reach) -> DataFrame
     `first_nearby`, which is null where nothing is near.
     """
     grid, at = _Grid(reach), to_micros(F.col("time")).alias("at")
-    spots = materialize(spots.withColumn("spot", F.struct("latitude", "longitude", at)))
+    spots = materialize(spots.withColumn("spot", F.struct(at, "latitude", "longitude")))
     probes = grid.around(spots.select("spot").distinct())
     placed = events.select("id", "latitude", "longitude", at).select("*", *grid.cell())
-    sightings = materialize(join_large(placed, probes, _CELL, "left_semi").drop(*_CELL))
-    instants = materialize(_instants(sightings, grid))
-    totals = _totals(materialize(_meetings(probes, instants, reach.metres)), instants)
+    instants = materialize(_instants(join_large(placed, probes, _CELL, "left_semi"), reach))
+    totals = (
+        join_large(probes, _blocks(instants, grid), _CELL)
+        .select("spot", _found_in_block(reach).alias("found"))
+        .groupBy("spot")
+        .agg(
+            F.sum("found.n").alias("n_nearby"),
+            from_micros(F.min("found.first")).alias("first_nearby"),
+        )
+    )
     return join_summary(spots, totals, ["spot"], "left").fillna({"n_nearby": 0}).drop("spot")

@@ -21,6 +21,7 @@ from citydesk.operators.linkage import link_events
 from citydesk.operators.nearby import count_nearby
 from citydesk.operators.quantiles import exact_quantiles
 from citydesk.settings import MAP_BOUNDS
+from citydesk.storage import materialize
 from tests.support import LATITUDE, LONGITUDE, final_plan, rows, settings
 
 HOUR = timedelta(hours=1)
@@ -204,6 +205,25 @@ def test_count_nearby_equals_listing_all_pairs(table):
     assert rows(found, "id", "n_nearby", "first_nearby") == expected
 
 
+def test_what_count_nearby_stores_grows_with_the_density_and_not_its_square(table, monkeypatch):
+    stored = []
+
+    def counting(frame):
+        stored.append(frame.count())
+        return materialize(frame)
+
+    monkeypatch.setattr("citydesk.operators.nearby.materialize", counting)
+    for n_rows in (100, 1_000):
+        spots, events = (crowd(Random(seed), range(n_rows), 0.0005, hours=2) for seed in (1, 2))
+        stored.clear()
+        found = count_nearby(
+            table(spots, EVENT), table(events, EVENT), Reach(MAP_BOUNDS, 100, HOUR)
+        )
+        expected = [(spot[0], sum(is_near(spot, event, 100) for event in events)) for spot in spots]
+        assert rows(found, "id", "n_nearby") == expected
+        assert sum(stored) <= 2 * n_rows < sum(n for _, n in expected) / 10
+
+
 def link(table, events):
     kinds = table(events, EVENT).withColumn("kind", F.lit("one"))
     return rows(link_events(kinds, Reach(MAP_BOUNDS, 50, HOUR)))
