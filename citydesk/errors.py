@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class IncompleteScanError(RuntimeError):
     """A paged service answered in a way that would leave records out."""
+
+
+class StateError(RuntimeError):
+    """What an incremental job has stored is damaged or out of step, so it cannot go on from it."""

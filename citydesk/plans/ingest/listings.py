@@ -26,7 +26,7 @@ def scan_listing_csv(
 
     One pass writes both, under `shelf=loaded` and `shelf=quarantined`.
     """
-    lines = parse_lines(InputTables(spark, input_dir).read_spread("listing_files"))
+    lines = parse_lines(InputTables(spark, input_dir).read("listing_files"))
     folder = job_folder(spark, output_dir, "scan_listing_csv")
     loaded, _ = save_with_quarantine(lines.drop("received_at"), folder, "loaded")
     return loaded.drop("line")
@@ -38,7 +38,7 @@ def consolidate_listing_files(spark: SparkSession, input_dir: str) -> DataFrame:
     A metro and month is taken whole from its last line in the file received last. `n_lines` counts
     all its lines, and `restated` tells whether they disagree.
     """
-    files = InputTables(spark, input_dir).read_spread("listing_files")
+    files = InputTables(spark, input_dir).read("listing_files")
     figures = F.struct(*METRO_MEASURES)
     cell, recency = ["cbsa_code", "date"], ["received_at", "file_id", "line_no"]
     cells = latest_per_key(

@@ -46,14 +46,14 @@ _PLACE = ("page_id", "position")
 
 
 def _attempts(spark: SparkSession, input_dir: str, dataset: Dataset) -> DataFrame:
-    attempts = InputTables(spark, input_dir).read_spread("portal_pages")
+    attempts = InputTables(spark, input_dir).read("portal_pages")
     return attempts.where(F.col("dataset") == dataset.name)
 
 
 def _land(attempts: DataFrame, fields: Sequence[Column], folder: str) -> DataFrame:
     assessed = pages.assess_pages(attempts)
     save_table(pages.unreadable_pages(assessed).hint("rebalance"), f"{folder}/quarantine")
-    records = pages.used_records(attempts, assessed).select(*_PLACE, *fields)
+    records = pages.used_records(assessed).select(*_PLACE, *fields)
     return save_table(records, f"{folder}/records")
 
 
@@ -76,7 +76,7 @@ def land_permit_responses(
 
 def pull_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the pulls that lost a page or stopped early, and so must not be published."""
-    attempts = InputTables(spark, input_dir).read_spread("portal_pages")
+    attempts = InputTables(spark, input_dir).read("portal_pages")
     return pages.pull_report(pages.assess_pages(attempts))
 
 
@@ -89,7 +89,7 @@ def fill_absent_columns(spark: SparkSession, input_dir: str) -> DataFrame:
     attempts = _attempts(spark, input_dir, REQUESTS)
     names = list(SPARSE_REQUEST_DEFAULTS)
     records = materialize(
-        pages.used_records(attempts, pages.assess_pages(attempts)).select(
+        pages.used_records(pages.assess_pages(attempts)).select(
             *_PLACE,
             "pull_id",
             *(pages.record_text(name).alias(name) for name in names),
@@ -117,7 +117,7 @@ def requests_from_complete_pulls(spark: SparkSession, input_dir: str) -> DataFra
     attempts = _attempts(spark, input_dir, REQUESTS)
     assessed = pages.assess_pages(attempts)
     broken_pulls = pages.pull_report(assessed).where(~F.col("complete"))
-    records = pages.used_records(without_ids(attempts, broken_pulls, "pull_id"), assessed).select(
+    records = pages.used_records(without_ids(assessed, broken_pulls, "pull_id")).select(
         *pages.record_fields(REQUEST_RECORD), F.col("fetched_at").alias("loaded_at"), *_PLACE
     )
     identified = records.where(F.isnotnull(REQUESTS.record_id))

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_JOBS_AT_ONCE = 16
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +50,6 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Do independent Spark work at once, so that small jobs use the cores that large ones leave."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [one.result() for one in running]

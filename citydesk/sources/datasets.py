@@ -96,7 +96,7 @@ RULED_DATASETS = (REQUESTS, INCIDENTS)
 
 # The permit topics, each with the milestone that dates it, and the one business topic.
 PERMIT_MILESTONES = {"permits_issued": "issued_date", "permits_completed": "completed_date"}
-BUSINESS_TOPIC = "business_openings"
+BUSINESS_TOPIC = "business_activity"
 
 # The status of a service request that the city has not dealt with yet.
 OPEN_STATUS = "Open"

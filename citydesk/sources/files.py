@@ -4,11 +4,18 @@ Each reader returns those declared columns that the files really have. Spark wou
 with nulls, and a product built on a silently empty column is worse than a failed job.
 """
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from citydesk.errors import InputError
 from citydesk.functions.numbers import parse_measure
-from citydesk.sources.schemas import REAL, TEXT, WHOLE, Schema, ddl
+from citydesk.operators.checks import require_columns
+from citydesk.operators.frames import stack
+from citydesk.sources.schemas import REAL, TEXT, TIME, WHOLE, Schema, ddl
 
 # Standard CSV: quotes inside a field are doubled, and a backslash is plain text.
 CSV_DIALECT = {
@@ -18,6 +25,17 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# For each type, a value that data hardly ever holds, as SQL.
+_MARKERS = {
+    TEXT: "'\U0010ffff'",
+    WHOLE: "-9223372036854775807L",
+    REAL: "-1.7E308",
+    TIME: "TIMESTAMP_NTZ '0001-01-02 03:04:05'",
+    "int": "-2147483647",
+    "date": "DATE '0001-01-02'",
+    "boolean": "true",
+}
+
 
 def _present(schema: Schema, rows: DataFrame) -> Schema:
     names = set(rows.columns)
@@ -42,8 +60,36 @@ def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     return texts.select(*columns)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    stored = spark.read.parquet(path)
+def _files_in_doubt(spark: SparkSession, path: str, name: str, kind: str) -> DataFrame:
+    """The Parquet files that may lack a column.
+
+    The column is read with a marker standing in where it is absent. A file that has it is ruled out
+    by its statistics, so mostly just footers are read. A nested column cannot have a marker, and is
+    in doubt where it holds no value.
+    """
+    [field] = StructType.fromDDL(ddl({name: kind}))
+    if kind in _MARKERS:
+        field = StructField(name, field.dataType, metadata={"EXISTS_DEFAULT": _MARKERS[kind]})
+    rows, file = spark.read.schema(StructType([field])).parquet(path), "_metadata.file_path"
+    if kind in _MARKERS:
+        return rows.where(F.col(name) == F.expr(_MARKERS[kind])).select(file)
+    return rows.groupBy(file).agg(F.count(name).alias("n")).where("n = 0").drop("n")
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()
+) -> DataFrame:
+    """Parquet files whose columns may differ; a column that some lack is null in their rows.
+
+    A `required` column that some files have and others lack is an error.
+    """
+    stored = spark.read.parquet(path, mergeSchema=True)
+    required = set(required) & set(stored.columns)
+    if required and len(stored.inputFiles()) > 1:
+        in_doubt = stack(_files_in_doubt(spark, path, name, schema[name]) for name in required)
+        for [file] in in_doubt.distinct().toLocalIterator():
+            alone = spark.read.option("basePath", path).parquet(unquote(file))
+            require_columns(alone, required, file)
     present = _present(schema, stored)
     return spark.read.schema(ddl(present)).parquet(path) if present else stored.select()
 
@@ -58,10 +104,16 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = F
     return _typed(texts, _present(schema, texts))
 
 
-def read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()
+) -> DataFrame:
     """Sparse JSON records, one object or array of objects per line, with scalars as text.
 
-    Records leave out their null values, so no column counts as absent. A broken line fails.
+    Records leave out their null values, so a `required` column counts as absent only if there are
+    records and none has it; the search ends at the first that does. A broken line fails.
     """
-    as_text = ddl(dict.fromkeys(schema, TEXT))
-    return _typed(spark.read.schema(as_text).json(path, mode="FAILFAST"), schema)
+    texts = spark.read.schema(ddl(dict.fromkeys(schema, TEXT))).json(path, mode="FAILFAST")
+    absent = [name for name in sorted(set(required)) if texts.select(name).dropna().isEmpty()]
+    if absent and not texts.isEmpty():
+        raise InputError(f"{path} lacks required columns: {', '.join(absent)}")
+    return _typed(texts, schema)

@@ -19,26 +19,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PASSING_FAILURES = (429, 500, 502, 503, 504)
 
 
+def _quoted(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
 @dataclass(frozen=True)
 class Condition:
-    """A test that the service applies, like `issued_date >= '2020-01-01'` or `a IS NOT NULL`."""
+    """A test that the service applies, like `a >= '2020'`, `b IN ('x', 'y')` or `c IS NOT NULL`."""
 
     column: str
     operator: str
-    value: str | None = None
+    value: str | tuple[str, ...] | None = None
 
     def __str__(self) -> str:
-        literal = "" if self.value is None else " '" + self.value.replace("'", "''") + "'"
+        if isinstance(self.value, tuple):
+            return f"{self.column} {self.operator} ({', '.join(map(_quoted, self.value))})"
+        literal = "" if self.value is None else f" {_quoted(self.value)}"
         return f"{self.column} {self.operator}{literal}"
 
 
+@dataclass(frozen=True)
+class AnyOf:
+    """A test that a record passes if it passes all tests of any one alternative."""
+
+    alternatives: tuple["Filter", ...]
+
+    def __str__(self) -> str:
+        texts = (" AND ".join(map(str, tests)) or "true" for tests in self.alternatives)
+        return f"({' OR '.join(texts) or 'false'})"
+
+
+# Tests that a record must all pass.
+Filter = tuple[Condition | AnyOf, ...]
+
+
 @dataclass(frozen=True)
 class PagedQuery:
-    """What to ask the service for. `order_by` must be unique, or pages could overlap."""
+    """What to ask the service for. Only copies may tie in `order_by`, or pages could overlap."""
 
     columns: tuple[str, ...]
     order_by: str
-    where: tuple[Condition, ...] = ()
+    where: Filter = ()
     page_size: int = 1000
 
     def parameters(self, offset: int) -> dict[str, str]:
@@ -84,16 +105,21 @@ class HttpTransport:
         return self._get(request)
 
 
+def records_of(body: str) -> list[dict]:
+    document = json.loads(body)
+    records = document.get("results") if isinstance(document, dict) else document
+    if not isinstance(records, list) or not all(isinstance(one, dict) for one in records):
+        raise ValueError("A page is not an array of records")
+    return records
+
+
 def fetch_lane(
     transport: Transport, query: PagedQuery, lane: int, n_lanes: int
 ) -> Iterator[dict[str, int | str]]:
     """Fetch every `n_lanes`-th page from page `lane` on, up to and including a short one."""
     for page_no in count(lane, n_lanes):
         body = transport(query, page_no * query.page_size)
-        document = json.loads(body)
-        records = document.get("results") if isinstance(document, dict) else document
-        if not isinstance(records, list) or not all(isinstance(one, dict) for one in records):
-            raise ValueError(f"Page {page_no} is not an array of records")
+        records = records_of(body)
         yield {"page_id": page_no, "n_records": len(records), "body": body}
         if len(records) != query.page_size:
             return

@@ -1,13 +1,13 @@
 """Read a filtered, projected table from a paged service, with several pages in flight."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.errors import IncompleteScanError
 from citydesk.sources.page_client import PagedQuery, Transport, fetch_lane
-from citydesk.sources.pages import page_records
-from citydesk.sources.schemas import Schema
+from citydesk.sources.pages import page_records, record_text
+from citydesk.sources.schemas import POINT, TEXT, Schema
 from citydesk.storage import save_table, scratch_folder
 
 # How many requests a service is sent at once unless the caller knows that it can take more.
@@ -42,6 +42,15 @@ def _require_whole(pages: DataFrame, page_size: int) -> None:
         raise IncompleteScanError(f"Page {first_short} is short, yet {last_filled} has records")
 
 
+def _typed(text: Column, kind: str) -> Column:
+    """A value as its declared type. A scalar that is not of that type fails the scan."""
+    if kind == TEXT:
+        return text
+    return F.from_json(text, kind) if kind == POINT else F.variant_get(
+        text.cast("variant"), "$", kind
+    )
+
+
 def scan_pages(
     spark: SparkSession,
     transport: Transport,
@@ -56,6 +65,5 @@ def scan_pages(
     """
     pages = save_table(_fetch_pages(spark, transport, query, n_lanes), scratch_folder(spark))
     _require_whole(pages, query.page_size)
-    record = F.col("record")
-    fields = (F.variant_get(record[name], "$", schema[name]).alias(name) for name in query.columns)
+    fields = (_typed(record_text(name), schema[name]).alias(name) for name in query.columns)
     return page_records(pages).select(*fields)

@@ -1,10 +1,12 @@
 """Raw pages of a paged JSON service: which are readable, which count, and what they hold.
 
 A pull is one paged query. Its rows are attempts to fetch a page, so a page may be there several
-times, or only as an error. Which attempts count is worked out on small verdicts, without the
-bodies.
+times, or only as an error. Each body is parsed once and its records are stored by page. Which
+attempts count is then worked out on the small columns of that table alone.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,23 @@ from citydesk.functions.text import compose
 from citydesk.operators.joins import without_ids
 from citydesk.operators.versions import latest_per_key
 from citydesk.sources.schemas import REAL, TEXT, TIME, WHOLE, Schema
-from citydesk.storage import materialize
+from citydesk.storage import scratch_table
 
-_RECORDS = "array<map<string, variant>>"
-_FRAME = (
-    f"bare array<{_RECORDS}>, enveloped array<struct<results: {_RECORDS}>>, "
-    "closed boolean, damage string"
-)
+# Values stay text, nested ones included, so that a bad one costs nothing but its own field.
+_RECORDS = "array<map<string, string>>"
+_FRAME = f"bare array<{_RECORDS}>, enveloped array<struct<results: {_RECORDS}>>, damage string"
+_ANY_FRAME = "bare array<string>, enveloped array<string>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
 
+# As text, an object looks like a string that spells one. Such a string is marked with a
+# noncharacter before parsing; a quote between a colon and a brace can only open a string.
+_QUOTE_BEFORE_BRACE = r':\s*"(?=\s*\{)'
+_STRING_MARK = "\uffff"
+
 _PARSERS = {
     TEXT: lambda text: text,
     WHOLE: parse_identifier,
@@ -40,28 +46,46 @@ _OFFSETS_PER_RUN = 1 << 20
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Add whether the body is `well_formed`, and its `records` if it holds an array of objects.
+    """Add a body's `records` if it is an array of objects, and else whether it is `well_formed`.
 
-    Spark's JSON parser ignores whatever follows the first value. So the body is put in a frame
-    whose end is reached only if the body is exactly one value.
+    Spark's JSON parser ignores whatever follows the first value. So the body is framed between two
+    guards that it cannot know, and both are found in place only if it is exactly one value.
     """
-    shape = F.when(F.col("body").rlike(r"\A\s*\["), "bare").otherwise("enveloped")
-    framed = compose('{"', shape, '": [', F.col("body"), '], "closed": true}')
+    secret = uuid.uuid4().hex
+    is_bare, guard = F.col("body").rlike(r"\A\s*\["), f'[{{"{secret}": null}}]'
+    opening, closing = (
+        F.when(is_bare, end.format("bare", guard)).otherwise(
+            end.format("enveloped", f'{{"results": {guard}}}')
+        )
+        for end in ('{{"{0}": [{1},', ",{1}]}}")
+    )
+    framed = F.concat(
+        opening, F.regexp_replace("body", _QUOTE_BEFORE_BRACE, f"$0{_STRING_MARK}"), closing
+    )
+
+    def is_guarded(frame: Column, values: Column) -> Column:
+        first, last = (F.get(values, at).cast(TEXT).contains(secret) for at in (0, 2))
+        return F.coalesce(
+            frame.damage.isNull() & (F.array_size(values) == 3) & first & last, F.lit(False)
+        )
+
     values = F.coalesce("frame.bare", "frame.enveloped.results")
-    fits = F.isnull("frame.damage")
-    is_one_value = F.isnotnull("frame.closed") & (F.isnull(values) | (F.array_size(values) == 1))
-    return pages.withColumn("frame", F.from_json(framed, _FRAME, _STRICT_JSON)).withColumns(
-        {
-            "well_formed": is_one_value & (fits | F.isnotnull(F.try_parse_json(framed))),
-            "records": F.when(fits, F.get(values, 0)),
-        }
+    any_value = F.exists(
+        F.array(F.from_json(framed, _ANY_FRAME, _STRICT_JSON)),
+        lambda frame: is_guarded(frame, F.coalesce(frame.bare, frame.enveloped)),
+    )
+    fits = is_guarded(F.col("frame"), values)
+    return (
+        pages.withColumn("frame", F.from_json(framed, _FRAME, _STRICT_JSON))
+        .withColumns({"well_formed": fits | any_value, "records": F.when(fits, F.get(values, 1))})
+        .drop("frame")
     )
 
 
-def assess_pages(pages: DataFrame) -> DataFrame:
-    """Give each attempt its `n_records`, or the `reason` why it is unreadable.
+def assess_pages(pages: DataFrame, keep_records: bool = True) -> DataFrame:
+    """Store each attempt with its `records` and `n_records`, or the `reason` why it is unreadable.
 
-    Only unreadable attempts keep their body, so the result is small and is computed once.
+    Only unreadable attempts keep their body.
     """
     reason = (
         F.when(F.isnull("http_status"), "no_response")
@@ -72,14 +96,15 @@ def assess_pages(pages: DataFrame) -> DataFrame:
     readable = F.isnull("reason")
     outcome = {
         "n_records": F.when(readable, F.array_size("records")),
+        "records": F.when(readable & F.lit(keep_records), F.col("records")),
         "body": F.when(~readable, F.col("body")),
     }
     assessed = _parsed(pages).withColumn("reason", reason).withColumns(outcome)
-    return materialize(assessed.drop("frame", "well_formed", "records"))
+    return scratch_table(assessed.drop("well_formed"))
 
 
 def unreadable_pages(assessed: DataFrame) -> DataFrame:
-    return assessed.where(F.isnotnull("reason")).drop("n_records")
+    return assessed.where(F.isnotnull("reason")).drop("records", "n_records")
 
 
 def used_pages(assessed: DataFrame) -> DataFrame:
@@ -90,22 +115,27 @@ def used_pages(assessed: DataFrame) -> DataFrame:
     return latest_per_key(readable, ["pull_id", "page_offset"], "fetched_at", "page_id")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per `record`, with its `position` in the page from 0. An unreadable page fails."""
+def _entries(parsed: DataFrame) -> DataFrame:
     failure = F.raise_error(compose("Page ", F.col("page_id"), " is not an array of records"))
     entries = F.posexplode(F.coalesce("records", failure)).alias("position", "record")
-    return _parsed(pages).select(*pages.drop("body").columns, entries)
+    return parsed.select("*", entries).drop("body", "records", "well_formed")
+
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per `record`, with its `position` in the page from 0. An unreadable page fails."""
+    return _entries(_parsed(pages))
 
-def used_records(pages: DataFrame, assessed: DataFrame) -> DataFrame:
-    """The records of the pages that count. Records repeated across pages stay."""
+
+def used_records(assessed: DataFrame) -> DataFrame:
+    """As `page_records`, of the pages that count. Records repeated across pages stay."""
     unused = assessed.join(used_pages(assessed), "page_id", "left_anti")
-    return page_records(without_ids(pages, unused, "page_id"))
+    return _entries(without_ids(assessed, unused, "page_id"))
 
 
 def record_text(key: str) -> Column:
     """A record's value as text; null if the key is absent or holds JSON null."""
-    return F.try_variant_get(F.col("record")[key], "$", TEXT)
+    text = F.col("record")[key]
+    return F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def record_fields(schema: Schema) -> list[Column]:
@@ -115,10 +145,8 @@ def record_fields(schema: Schema) -> list[Column]:
 
 def record_point(key: str) -> Point:
     """A record's GeoJSON point; null unless its first two coordinates are JSON numbers."""
-    longitude, latitude = (
-        parse_number(F.to_json(F.try_variant_get(F.col("record")[key], path, "variant")))
-        for path in ("$.coordinates[0]", "$.coordinates[1]")
-    )
+    point = F.from_json(F.col("record")[key], "coordinates array<variant>")
+    longitude, latitude = (parse_number(F.to_json(F.get(point.coordinates, at))) for at in (0, 1))
     return Point(latitude, longitude).both_or_neither()
 
 

@@ -142,6 +142,17 @@ TOPIC_RULES: Schema = {
     "agency": TEXT,
 }
 
+REQUEST_CLOSURES: Schema = {"service_request_id": WHOLE, "closed_datetime": TIME}
+
+PRODUCT_TEXTS: Schema = {
+    "product_id": WHOLE,
+    "kind": TEXT,
+    "dataset": TEXT,
+    "topic": TEXT,
+    "caption_template": TEXT,
+    "tooltip_template": TEXT,
+}
+
 TABLES: Mapping[str, Schema] = {
     "service_requests": SERVICE_REQUESTS,
     "incidents": INCIDENTS,
@@ -153,6 +164,8 @@ TABLES: Mapping[str, Schema] = {
     "portal_pages": PORTAL_PAGES,
     "source_checks": SOURCE_CHECKS,
     "topic_rules": TOPIC_RULES,
+    "request_closures": REQUEST_CLOSURES,
+    "product_texts": PRODUCT_TEXTS,
 }
 
 # The columns that identify a row of a metro housing file, and the measures it reports.

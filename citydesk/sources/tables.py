@@ -1,6 +1,6 @@
 """The folder of input tables that the jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,13 +18,14 @@ from citydesk.sources.datasets import (
     PERMITS,
     Dataset,
 )
+from citydesk.sources.wording import Wording
 from citydesk.storage import Folder
 
-# Topic rules are configuration and become part of each plan, so their number is checked.
-MAX_TOPIC_RULES = 5_000
+# Topic rules and product texts are configuration and become part of each plan, so their number
+# is checked.
+MAX_CONFIGURATION_ROWS = 5_000
 
-# Spark gives a scan task at least this much input, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_FORMATS = ("parquet", "csv", "json")
 
 
 class InputTables:
@@ -35,12 +36,12 @@ class InputTables:
         self._folder = Folder(spark, folder)
 
     def _entry(self, table: str) -> str:
-        for extension in ("parquet", "csv", "json"):
+        for extension in _FORMATS:
             if self._folder.has(entry := f"{table}.{extension}"):
                 return entry
         raise InputError(f"No table {table} in {self._folder.path}")
 
-    def read(self, table: str, required: Iterable[str] = ()) -> DataFrame:
+    def read(self, table: str, required: Collection[str] = ()) -> DataFrame:
         """A table with its declared types.
 
         An absent `required` column fails here. Any other absent column is left out, so that only
@@ -51,34 +52,47 @@ class InputTables:
             has_free_text = table not in schemas.FEED_PANELS.values()
             rows = files.read_csv(self.spark, path, schema, multiline=has_free_text)
         elif path.endswith(".json"):
-            rows = files.read_json(self.spark, path, schema)
+            rows = files.read_json(self.spark, path, schema, required)
         else:
-            rows = files.read_parquet(self.spark, path, schema)
+            rows = files.read_parquet(self.spark, path, schema, required)
         require_columns(rows, required, table)
         return rows
 
     def read_raw(self, table: str) -> DataFrame:
         """As `read`, but a Parquet table keeps its stored types and its undeclared columns."""
         path = f"{self._folder.path}/{self._entry(table)}"
-        return self.spark.read.parquet(path) if path.endswith(".parquet") else self.read(table)
-
-    def read_spread(self, table: str) -> DataFrame:
-        """As `read`, for costly work per row: a table too small to occupy all cores is dealt out.
-
-        A large table already has enough splits and is not shuffled.
-        """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self._folder.size_of(self._entry(table)) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores) if is_small else rows
+        is_parquet = path.endswith(".parquet")
+        return self.spark.read.parquet(path, mergeSchema=True) if is_parquet else self.read(table)
+
+    def file_stamps(self, table: str) -> dict[str, str]:
+        """The size and time of each of a table's files, by the path that `_metadata` gives it."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+        listed = listing.load(f"{self._folder.path}/{self._entry(table)}")
+        return dict(listed.select("_metadata.file_path", stamp).collect())
+
+    def _configuration(self, table: str) -> list[Row]:
+        rows = self.read(table, schemas.TABLES[table]).limit(MAX_CONFIGURATION_ROWS + 1).collect()
+        if len(rows) > MAX_CONFIGURATION_ROWS:
+            raise InputError(f"{table} holds more than {MAX_CONFIGURATION_ROWS} rows")
+        return rows
 
     @cached_property
     def _rules(self) -> list[Row]:
-        table = self.read("topic_rules", required=schemas.TOPIC_RULES)
-        rules = table.limit(MAX_TOPIC_RULES + 1).collect()
-        if len(rules) > MAX_TOPIC_RULES:
-            raise InputError(f"topic_rules holds more than {MAX_TOPIC_RULES} rules")
-        return rules
+        return self._configuration("topic_rules")
+
+    @cached_property
+    def _texts(self) -> list[Row]:
+        is_given = any(self._folder.has(f"product_texts.{extension}") for extension in _FORMATS)
+        return self._configuration("product_texts") if is_given else []
+
+    def wording(self, kind: str, dataset: str) -> Wording:
+        """The own texts of a table's maps or charts. The table `product_texts` is optional."""
+        return Wording.from_rows(self._texts, kind, dataset)
+
+    def rules(self, dataset: Dataset, trend_only: bool = False) -> list[Row]:
+        own = (rule for rule in self._rules if rule.dataset == dataset.name)
+        return [rule for rule in own if rule.in_trend or not trend_only]
 
     def topics(self, dataset: Dataset, trend_only: bool = False) -> list[Topic]:
         """The topics of a dataset; with `trend_only`, as defined for the trend charts."""
@@ -87,11 +101,7 @@ class InputTables:
         if dataset is BUSINESSES:
             time = "dba_start_date" if trend_only else dataset.dated_by
             return [Topic(BUSINESS_TOPIC, F.col("city").isin(*CITY_SPELLINGS), time)]
-        rules = [
-            rule
-            for rule in self._rules
-            if rule.dataset == dataset.name and (rule.in_trend or not trend_only)
-        ]
+        rules = self.rules(dataset, trend_only)
         return compile_rules(rules, dataset.rule_columns, dataset.dated_by)
 
     def tagged(self, dataset: Dataset, trend_only: bool = False) -> DataFrame:

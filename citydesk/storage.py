@@ -4,15 +4,20 @@ Everything goes through the Hadoop file system of the path, so that a job runs u
 local disk, HDFS or an object store and survives the loss of any executor.
 """
 
+import copy
 import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
 from typing import Any
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from citydesk.errors import StateError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark's folder name for a partition whose value is empty.
@@ -82,9 +87,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        """Bytes held by a file, or by all files of a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -109,6 +115,16 @@ class Folder:
         finally:
             stream.close()
 
+    def read_state(self, name: str, keys: Iterable[str] = ()) -> dict[str, Any]:
+        """A JSON object that a job left for its next run; it must be intact and have the `keys`."""
+        try:
+            state = self.read_json(name)
+        except (ValueError, Py4JError) as error:
+            raise StateError(f"Cannot read {self.path}/{name}") from error
+        if not isinstance(state, dict) or not state.keys() >= set(keys):
+            raise StateError(f"{self.path}/{name} is incomplete")
+        return state
+
     def create_json(self, name: str, document: Any) -> None:
         """Add a new document. Readers see all of it or none of it."""
         draft = f".{uuid.uuid4().hex}.draft"

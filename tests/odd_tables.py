@@ -10,6 +10,7 @@ from tests.support import (
     LONGITUDE,
     business,
     check,
+    closure,
     county_month,
     incident,
     listing_file,
@@ -19,6 +20,7 @@ from tests.support import (
     point,
     request,
     rule,
+    wording,
 )
 
 EDGE_TIMES = [
@@ -77,6 +79,18 @@ RULES = [
     rule("elsewhere", "Graffiti", "other_table"),
 ]
 
+TEXTS = [
+    wording("map", "graffiti", '"{count}" & {count} on {date}, é {dates} {other}', "{status:odd}"),
+    wording("map", "graffiti", "A later row for the same product"),
+    wording("map", "everything", ""),
+    wording("map", "firearms", None, "{incident_address:upper}", "incidents"),
+    wording("map", "permits_issued", "{date}:\n{count}", dataset="permits"),
+    wording("map", "business_activity", "{count} opened", dataset="businesses"),
+    wording("chart", "graffiti", "Stays as it is: {count}"),
+    wording("chart", "median_price", "By county", dataset="county_panel"),
+    wording("poster", "encampments", "Neither a map nor a chart"),
+]
+
 
 class OddValues(Random):
     def time(self):
@@ -312,4 +326,8 @@ def odd_tables(seed=1):
         "portal_pages": _portal_pages(odd),
         "source_checks": [_check(odd) for _ in range(90)],
         "topic_rules": RULES,
+        "request_closures": odd.with_repeats(
+            [closure(odd.randrange(-5, 320) * 5000, odd.time()) for _ in range(500)]
+        ),
+        "product_texts": TEXTS,
     }

@@ -150,6 +150,21 @@ def rule(topic, category=None, dataset="service_requests", **others):
     }
 
 
+def closure(id, time):
+    return {"service_request_id": id, "closed_datetime": at(time)}
+
+
+def wording(kind, topic, caption=None, tooltip=None, dataset="service_requests"):
+    return {
+        "product_id": next(_serial),
+        "kind": kind,
+        "dataset": dataset,
+        "topic": topic,
+        "caption_template": caption,
+        "tooltip_template": tooltip,
+    }
+
+
 RULES = [
     rule("graffiti", "Graffiti"),
     rule("trees", "Tree Maintenance"),
@@ -207,7 +222,7 @@ def assert_same_table(found, expected):
 
 
 def csv_files(folder):
-    return sorted(Path(folder).glob("*.csv"))
+    return sorted(Path(folder).rglob("*.csv"))
 
 
 def read_csv(folder):
@@ -218,7 +233,8 @@ def read_csv(folder):
 
 
 def read_manifest(folder):
-    return json.loads((Path(folder) / "_manifest.json").read_text(encoding="utf-8"))
+    [path] = Path(folder).rglob("_manifest.json")
+    return json.loads(path.read_text(encoding="utf-8"))
 
 
 def file_times(folder):
@@ -250,14 +266,33 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_before(monkeypatch, path_part, nth=1):
-    """Make the `nth` attempt to create a metadata file whose path holds `path_part` fail."""
-    create, attempts = Folder.create_json, count(1)
+    """Fail the `nth` attempt to give a file or folder a final path that holds `path_part`."""
+    promote, attempts = Folder.promote, count(1)
 
-    def create_or_stop(folder, name, document):
+    def promote_or_stop(folder, draft, name):
         if path_part in f"{folder.path}/{name}" and next(attempts) == nth:
             raise Stopped("Stopped")
-        create(folder, name, document)
+        promote(folder, draft, name)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
-        patch.setattr(Folder, "create_json", create_or_stop)
+        patch.setattr(Folder, "promote", promote_or_stop)
         yield
+
+
+def executed_plans(spark, run):
+    """The physical plans of all queries that `run` executes."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(no) for no in reversed(range(listed.size())))
+
+    last = next((one.executionId() for one in executions()), -1)
+    run()
+    plans = []
+    for one in executions():
+        if one.executionId() <= last:
+            break
+        plans.append(one.physicalPlanDescription())
+    return "\n".join(plans)

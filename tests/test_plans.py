@@ -7,14 +7,14 @@ import pytest
 
 from citydesk.plans.charts.trends import REQUEST_CHARTS
 from citydesk.plans.housing import national
+from citydesk.plans.ingest.pages import land_request_pages
 from citydesk.plans.maps.points import INCIDENT_MAPS
 from citydesk.plans.records import addresses, exports, summaries
 from citydesk.settings import RUN_DATE
-from citydesk.sources import pages
 from citydesk.sources.datasets import INCIDENTS
 from citydesk.sources.listing_csv import parse_lines
 from citydesk.sources.tables import InputTables
-from tests.support import final_plan, settings
+from tests.support import executed_plans, final_plan, settings
 
 
 @pytest.fixture
@@ -71,9 +71,16 @@ def test_leaders_are_chosen_before_the_shuffle(spark, sample_dir, plan_of):
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
 
 
-def test_bodies_are_parsed_once_and_never_shuffled(tables, plan_of):
-    records = plan_of(pages.page_records(tables.read("portal_pages")))
-    assert records.count("from_json") == 1
+def test_landing_reads_and_parses_each_body_once_and_shuffles_no_record(spark, sample_dir):
+    plans = executed_plans(spark, lambda: land_request_pages(spark, sample_dir).count())
+    assert len(re.findall("Location: .*portal_pages", plans)) == 1
+    assert len(re.findall(r"from_json\(StructField\(bare,ArrayType\(ArrayType", plans)) == 1
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans)
+    assert shuffled and not any(re.search(r"\brecords?#", columns) for columns in shuffled)
+    assert all("reason#" in columns for columns in shuffled if "body#" in columns)
+
+
+def test_listing_files_are_parsed_once_and_never_shuffled(tables, plan_of):
     lines = plan_of(parse_lines(tables.read("listing_files")))
     assert lines.count("split(") == 1 and lines.count("regexp_extract_all") == 2
-    assert "Exchange" not in records + lines
+    assert "Exchange" not in lines

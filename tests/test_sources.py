@@ -12,13 +12,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from citydesk.errors import IncompleteScanError, InputError
+from citydesk.plans.charts.trends import service_request_trend
 from citydesk.plans.ingest import remote
+from citydesk.plans.maps.points import service_request_points
 from citydesk.sources import schemas, tables
 from citydesk.sources.database import read_query
 from citydesk.sources.datasets import REQUESTS
 from citydesk.sources.page_client import Condition, HttpTransport, PagedQuery
 from citydesk.sources.paged_api import scan_pages
-from tests.support import RULES, at, business, rows
+from tests.support import RULES, at, business, permit, request, rows, write_table
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -48,14 +50,52 @@ def test_parquet_is_read_by_name_with_declared_types(spark, tmp_path):
     assert source.read_raw("metro_panel").columns == list(stored)
 
 
+def test_a_column_that_only_an_older_file_lacks_keeps_its_values(spark, tmp_path):
+    folder = tmp_path / "service_requests.parquet"
+    write_table(folder / "0.parquet", REQUESTS.name, [request("2020-01-01")], without=["source"])
+    write_table(folder / "1.parquet", REQUESTS.name, [request("2025-11-09", source="Web")])
+    write_table(tmp_path / "topic_rules.parquet", "topic_rules", RULES)
+    assert rows(service_request_points(spark, str(tmp_path)), "source") == [("Web",)]
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "column"),
+    [
+        *(
+            (REQUESTS.name, request(None), name)
+            for name in ("requested_datetime", "lat", "address")
+        ),
+        *(("permits", permit(None), name) for name in ("record_id", "location")),
+        ("topic_rules", RULES[0], "in_trend"),
+    ],
+)
+def test_a_required_column_must_be_in_every_parquet_file(spark, tmp_path, table, row, column):
+    source = tables.InputTables(spark, str(tmp_path))
+    for name in ("0", "a + b 100%"):
+        write_table(tmp_path / f"{table}.parquet/{name}.parquet", table, [row])
+    assert source.read(table, [column]).count() == 2
+    write_table(tmp_path / f"{table}.parquet/new file.parquet", table, [row], without=[column])
+    with pytest.raises(InputError, match=f"file.parquet lacks required columns: {column}"):
+        source.read(table, [column])
+
+
+def test_a_required_key_must_be_in_some_json_record(spark, tmp_path, output):
+    record = {"service_name": "Graffiti", "service_subtype": "wall"}
+    (tmp_path / "service_requests.json").write_text(json.dumps([record]))
+    write_table(tmp_path / "topic_rules.parquet", "topic_rules", RULES)
+    with pytest.raises(InputError, match="lacks required columns: requested_datetime$"):
+        service_request_trend(spark, str(tmp_path), output)
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_missing_table_is_an_input_error(spark, tmp_path):
     with pytest.raises(InputError, match="No table permits"):
         tables.InputTables(spark, str(tmp_path)).read("permits")
 
 
 def test_too_many_topic_rules_are_refused_rather_than_cut(spark, input_of, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_TOPIC_RULES", len(RULES) - 1)
-    with pytest.raises(InputError, match="more than 3 rules"):
+    monkeypatch.setattr(tables, "MAX_CONFIGURATION_ROWS", len(RULES) - 1)
+    with pytest.raises(InputError, match="more than 3 rows"):
         tables.InputTables(spark, input_of(topic_rules=RULES)).topics(REQUESTS)
 
 
