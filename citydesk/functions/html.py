@@ -1,33 +1,17 @@
-"""HTML fragments for map tooltips."""
-
-from collections.abc import Collection, Mapping
+"""Text made safe for HTML."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citydesk.functions.text import compose, or_default
+from citydesk.functions.text import or_default
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+_QUOTES = {'"': "&quot;", "'": "&#39;"}
 
 
-def escape(text: Column | str) -> Column:
-    """Text made safe to stand between tags; null becomes empty."""
+def escape(text: Column | str, in_tag: bool = False) -> Column:
+    """Text made safe to stand between tags, or `in_tag` in a quoted value; null becomes empty."""
     safe = or_default(text, "")
-    for character, entity in _ENTITIES.items():
+    for character, entity in (_ENTITIES | _QUOTES if in_tag else _ENTITIES).items():
         safe = F.replace(safe, F.lit(character), F.lit(entity))
     return safe
-
-
-def colored(html: Column, color: Column) -> Column:
-    return compose('<span style="color:', color, '">', html, "</span>")
-
-
-def tooltip(heading: Column, fields: Mapping[str, Column], stacked: Collection[str] = ()) -> Column:
-    """A bold heading and one labelled line per field, from values that are already escaped.
-
-    The values of the `stacked` labels go on a line of their own.
-    """
-    parts: list[Column | str] = ["<b>", heading, "</b>"]
-    for label, value in fields.items():
-        parts += [f"<br><b>{label}:</b>{'<br>' if label in stacked else ' '}", value]
-    return compose(*parts)

@@ -67,9 +67,9 @@ def long_datetime(time: Column | str, short_month: bool = False) -> Column:
 
 
 def caption(template: Column, count: Column, first: Column, last: Column) -> Column:
-    """Fill `{count}` and `{dates}` into a sentence: `Showing 1,234 reports from Sept. 5, 2025.`"""
+    """Fill `{count}` and `{date}` into a sentence: `Showing 1,234 reports from Sept. 5, 2025.`"""
     counted = F.replace(template, F.lit("{count}"), F.format_number(count, 0))
-    return F.replace(counted, F.lit("{dates}"), news_date_range(first, last))
+    return F.replace(counted, F.lit("{date}"), news_date_range(first, last))
 
 
 def update_note(run_date: date) -> str:

@@ -62,7 +62,7 @@ def month_gaps(panel: DataFrame, keys: Sequence[str], month: str) -> DataFrame:
 
 def recency_slots(years: DataFrame, keys: Sequence[str], slots: Sequence[int]) -> DataFrame:
     """Rank each chart's `year` rows newest first and hand out `slots`; the last one repeats."""
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("year"))) - 1
+    recency = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc("year"))) - 1
     slot = F.get(F.lit(list(slots)), F.least("recency", F.lit(len(slots) - 1)))
     return years.withColumn("recency", recency).withColumns(
         {"is_newest": F.col("recency") == 0, "slot": slot}

@@ -1,13 +1,14 @@
 """Year-against-year charts: events per topic and complete month, one line per year."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import local_time
-from citydesk.functions.news_style import update_note
 from citydesk.functions.windows import survives_midnight_cut
 from citydesk.operators.matrices import year_matrix
 from citydesk.operators.periods import Tally, complete_months
@@ -16,6 +17,7 @@ from citydesk.settings import CHART_START, INCIDENT_CHART_YEARS_BACK, RUN_DATE
 from citydesk.sinks.charts import ALL_SLOTS, SPACED_SLOTS, publish_year_charts
 from citydesk.sources.datasets import BUSINESSES, INCIDENTS, PERMITS, REQUESTS, Dataset
 from citydesk.sources.tables import InputTables
+from citydesk.sources.wording import CHART
 from citydesk.storage import job_folder, materialize
 
 
@@ -48,7 +50,12 @@ class TrendCharts:
     def monthly_counts(self, tables: InputTables, run_date: date) -> DataFrame:
         """`n_rows` per `topic` and `month_start` shown, from one scan for all topics."""
         rows = tables.read(self.dataset.name, (self.anchor_time, *self.required))
-        topics = tables.topics(self.dataset, trend_only=True)
+        return self.count(rows, tables.topics(self.dataset, trend_only=True), run_date)
+
+    def count(
+        self, rows: DataFrame, topics: Sequence[Topic], run_date: date, anchor: date | None = None
+    ) -> DataFrame:
+        """As `monthly_counts`, of `rows` whose newest sets the `anchor` unless that is given."""
         start = self.start(run_date)
         if self.anchor_within_topic:
             [only_topic] = topics
@@ -56,8 +63,10 @@ class TrendCharts:
         if all(topic.time == self.anchor_time for topic in topics):
             rows = rows.where(F.col(self.anchor_time) >= local_time(start))
 
-        def count(counted: list[Topic]) -> DataFrame:
+        def count(counted: Sequence[Topic]) -> DataFrame:
             tallied = Tally(counted, self.anchor_time).count(rows)
+            if anchor:
+                tallied = tallied.withColumn("newest_period", F.lit(anchor.replace(day=1)))
             return complete_months(tallied, start, run_date, self.clamp, self.by_clock)
 
         counts = count(topics)
@@ -69,17 +78,23 @@ class TrendCharts:
             counts = counts.where(~F.col("is_last")).unionByName(count(cut).where("is_last"))
         return counts.drop("is_last")
 
-    def run(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
-    ) -> DataFrame:
-        """Publish the charts and return their matrices, with a column per year to the run date."""
-        counts = materialize(self.monthly_counts(InputTables(spark, input_dir), run_date))
+    def publish(self, counts: DataFrame, tables: InputTables, folder: str, run_date: date) -> None:
+        """Replace the chart of each topic that has `counts`, captioned as `tables` word it."""
+        wording = tables.wording(CHART, self.dataset.name)
         publish_year_charts(
             counts.withColumnsRenamed({"topic": "product", "n_rows": "value"}),
-            job_folder(spark, output_dir, self.job),
+            folder,
             self.line_slots,
-            {"source": self.dataset.attribution, "note": update_note(run_date)},
+            partial(wording.describe, source=self.dataset.attribution, run_date=run_date),
         )
+
+    def run(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
+    ) -> DataFrame:
+        """Publish the charts and return their matrices, with a column per year to the run date."""
+        tables = InputTables(spark, input_dir)
+        counts = materialize(self.monthly_counts(tables, run_date))
+        self.publish(counts, tables, job_folder(spark, output_dir, self.job), run_date)
         years = range(self.start(run_date).year, run_date.year + 1)
         return year_matrix(counts, ["topic"], "month_start", "n_rows", years, prefix="y")
 
@@ -109,6 +124,7 @@ BUSINESS_CHARTS = TrendCharts(
     anchor_within_topic=True,
     clamp=True,
 )
+ALL_CHARTS = (REQUEST_CHARTS, INCIDENT_CHARTS, PERMIT_CHARTS, BUSINESS_CHARTS)
 
 
 def service_request_trend(

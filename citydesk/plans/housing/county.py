@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from citydesk.errors import InputError
 from citydesk.functions.labels import lookup
-from citydesk.functions.news_style import update_note
 from citydesk.functions.numbers import parse_measure
 from citydesk.functions.text import normalize_key, title_case
 from citydesk.operators.checks import require_columns, require_rows, require_unique
 from citydesk.operators.frames import stack_labelled
 from citydesk.operators.matrices import entity_matrix
 from citydesk.settings import COUNTY_CHART_START, COUNTY_LABELS, RUN_DATE
-from citydesk.sinks.bundles import Bundle, publish
-from citydesk.sinks.csv_files import csv_writer
+from citydesk.sinks.bundles import Bundle, publish, read_bundles
+from citydesk.sinks.charts import chart_extent
+from citydesk.sinks.csv_files import csv_writer, write_monthly_tables
 from citydesk.sources.files import read_csv
 from citydesk.sources.panels import ATTRIBUTION, newest_release
 from citydesk.sources.schemas import REAL, TEXT
 from citydesk.sources.tables import InputTables
+from citydesk.sources.wording import CHART
 from citydesk.storage import Folder, job_folder, materialize, save_table, scratch_folder
 
 # The charted measures, with their columns in the national file.
@@ -27,19 +28,17 @@ COUNTY_MEASURES = {
     "price_per_sqft": "median_listing_price_per_square_foot",
     "median_price": "median_listing_price",
 }
+REQUIRED_COLUMNS = ("county_name", "month_date_yyyymm", *COUNTY_MEASURES.values())
 
 _COMPARISON_JOB = "county_comparison"
 _SAVED_MATRIX = {"month": TEXT, **dict.fromkeys(sorted(COUNTY_LABELS.values()), REAL)}
 
 
-def county_comparison(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Save the charted counties' monthly prices as a long table and as one matrix per measure."""
-    required = ("county_name", "month_date_yyyymm", *COUNTY_MEASURES.values())
-    panel = newest_release(InputTables(spark, input_dir).read("county_panel", required))
+def county_prices(panel: DataFrame) -> DataFrame:
+    """The charted counties' monthly prices in the newest release, checked to fit a matrix."""
     charted = materialize(
-        panel.select(
+        newest_release(panel)
+        .select(
             "date",
             lookup(normalize_key("county_name"), COUNTY_LABELS).alias("county"),
             *(parse_measure(column).alias(name) for name, column in COUNTY_MEASURES.items()),
@@ -52,8 +51,12 @@ def county_comparison(
         "all", subset=list(COUNTY_MEASURES)
     )
     require_unique(prices, ["county", "date"], "county_panel")
+    return prices
 
-    folder = job_folder(spark, output_dir, _COMPARISON_JOB)
+
+def save_prices(prices: DataFrame, output_dir: str | None) -> DataFrame:
+    """Save the `county_prices` as a long table, which is returned, and as a matrix per measure."""
+    folder = job_folder(prices.sparkSession, output_dir, _COMPARISON_JOB)
     for name in COUNTY_MEASURES:
         matrix = entity_matrix(prices, "date", "county", name, COUNTY_LABELS.values())
         # A matrix has one row per month, so one file holds it.
@@ -61,6 +64,25 @@ def county_comparison(
     return save_table(prices, f"{folder}/prices")
 
 
+def county_comparison(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the charted counties' monthly prices as a long table and as one matrix per measure."""
+    panel = InputTables(spark, input_dir).read("county_panel", REQUIRED_COLUMNS)
+    return save_prices(county_prices(panel), output_dir)
+
+
+def _cells(matrices: DataFrame) -> DataFrame:
+    cells = matrices.unpivot(["product", "month"], list(COUNTY_LABELS.values()), "county", "value")
+    return cells.withColumn("month_start", F.to_date("month")).drop("month")
+
+
+def read_county_charts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The cells that the published charts show: `product`, `county`, `value` and `month_start`."""
+    charts = read_bundles(spark, f"{output_dir}/county_chart_matrices", _SAVED_MATRIX)
+    return _cells(charts).where(F.isnotnull("value"))
+
+
 def read_saved_matrices(spark: SparkSession, output_dir: str) -> DataFrame:
     """The matrices that `county_comparison` saved under `output_dir`, with their `metric`."""
     folder = Folder(spark, f"{output_dir}/{_COMPARISON_JOB}")
@@ -90,13 +112,22 @@ def county_chart_matrices(
     shown = F.col("month") >= COUNTY_CHART_START.isoformat()
     matrices = read_saved_matrices(spark, output_dir).where(shown)
 
-    metadata = {"source": ATTRIBUTION, "note": update_note(run_date)}
+    wording = InputTables(spark, input_dir).wording(CHART, "county_panel")
+    products = matrices.withColumnRenamed("metric", "product")
+    extent = chart_extent(F.col("month_start"), F.col("value"))
     bundles = [
-        Bundle(metric, tuple(_SAVED_MATRIX), n_months, metadata)
-        for metric, n_months in matrices.groupBy("metric").count().collect()
+        Bundle(
+            metric,
+            tuple(_SAVED_MATRIX),
+            n_cells // len(COUNTY_LABELS),
+            wording.describe(metric, ATTRIBUTION, run_date) | filled.asDict(),
+        )
+        for metric, n_cells, filled in (
+            _cells(products).groupBy("product").agg(F.count("*"), extent).collect()
+        )
     ]
     folder = job_folder(spark, output_dir, "county_chart_matrices")
-    publish(matrices.withColumnRenamed("metric", "product"), bundles, ["month"], folder)
+    publish(products, bundles, ["month"], folder, write_monthly_tables)
     plain = {label: key.partition(",")[0].replace(" ", "_") for key, label in COUNTY_LABELS.items()}
     return matrices.withColumnsRenamed(plain)
 

@@ -1,22 +1,23 @@
 """The home metro area's housing series, and the year-against-year charts drawn from them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.errors import InputError
-from citydesk.functions.news_style import update_note
 from citydesk.operators.checks import require_rows, require_unique
 from citydesk.operators.matrices import year_matrix
 from citydesk.operators.series import rolling_means
 from citydesk.settings import CHART_START, HOME_METRO, RUN_DATE
 from citydesk.sinks.charts import ALL_SLOTS, publish_year_charts
-from citydesk.sinks.csv_files import csv_writer, in_file_order
+from citydesk.sinks.csv_files import write_monthly_tables
 from citydesk.sources.files import CSV_DIALECT
 from citydesk.sources.panels import ATTRIBUTION, newest_release
 from citydesk.sources.schemas import METRO_KEYS, METRO_MEASURES
 from citydesk.sources.tables import InputTables
+from citydesk.sources.wording import CHART
 from citydesk.storage import Folder, job_folder, materialize, save_table, scratch_folder
 
 ROLLING_ROWS = 12
@@ -37,20 +38,37 @@ def metric_series(panel: DataFrame) -> DataFrame:
     return series.withColumnRenamed("rolling_mean", "value_rolling_12m")
 
 
+def metro_rows(panel: DataFrame, metro: int = HOME_METRO) -> DataFrame:
+    """One metro area's rows of the newest release; there must be some, all with a valid month."""
+    rows = materialize(newest_release(panel).where(F.col("cbsa_code") == metro).hint("rebalance"))
+    require_rows(rows, f"Metro {metro}", valid=["date"])
+    return rows
+
+
+def charted_series(series: DataFrame) -> DataFrame:
+    """The part of the series that the charts show; it must have rows, and no month twice."""
+    shown = series.where(F.col("date") >= F.lit(CHART_START))
+    require_rows(shown, f"The saved series from {CHART_START}")
+    require_unique(shown, ["metric", "date"], "The saved series")
+    return shown
+
+
+def save_series(rows: DataFrame, output_dir: str | None) -> DataFrame:
+    """Save the `metro_rows` and a CSV for each of their series, and return the series."""
+    columns = ["date", "value", "value_rolling_12m"]
+    series = metric_series(rows).select("metric", *columns)
+    folder = job_folder(rows.sparkSession, output_dir, _SERIES_JOB)
+    write_monthly_tables(series, "metric", columns, ["date"], f"{folder}/series")
+    save_table(rows, f"{folder}/rows")
+    return series
+
+
 def metro_metric_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, metro: int = HOME_METRO
 ) -> DataFrame:
     """Save one metro area's rows and its four monthly series with rolling means."""
     panel = InputTables(spark, input_dir).read("metro_panel", METRO_KEYS)
-    rows = materialize(newest_release(panel).where(F.col("cbsa_code") == metro).hint("rebalance"))
-    n_months = require_rows(rows, f"Metro {metro}", valid=["date"])
-    series = metric_series(rows).select("metric", "date", "value", "value_rolling_12m")
-
-    folder = job_folder(spark, output_dir, _SERIES_JOB)
-    by_date = in_file_order(series, "metric", ["date"], [n_months] * len(METRO_MEASURES))
-    csv_writer(by_date).partitionBy("metric").save(f"{folder}/series")
-    save_table(rows, f"{folder}/rows")
-    return series
+    return save_series(metro_rows(panel, metro), output_dir)
 
 
 def read_saved_series(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -77,15 +95,13 @@ def metro_metric_matrix(
     output_dir = output_dir or scratch_folder(spark)
     if rebuild:
         metro_metric_series(spark, input_dir, output_dir)
-    series = read_saved_series(spark, output_dir).where(F.col("date") >= F.lit(CHART_START))
-    require_rows(series, f"The saved series from {CHART_START}")
-    require_unique(series, ["metric", "date"], "The saved series")
-
+    series = charted_series(read_saved_series(spark, output_dir))
+    wording = InputTables(spark, input_dir).wording(CHART, "metro_panel")
     publish_year_charts(
         series.withColumnsRenamed({"metric": "product", "date": "month_start"}),
         job_folder(spark, output_dir, "metro_metric_matrix"),
         ALL_SLOTS,
-        {"source": ATTRIBUTION, "note": update_note(run_date)},
+        partial(wording.describe, source=ATTRIBUTION, run_date=run_date),
     )
     years = range(CHART_START.year, run_date.year + 1)
     return year_matrix(series, ["metric"], "date", "value", years, prefix="y")

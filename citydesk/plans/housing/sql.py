@@ -153,3 +153,31 @@ SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN '
 FROM compared
 WHERE old_value IS DISTINCT FROM new_value
 """
+
+_DATED = f"*, {parse_year_month('month_date_yyyymm')} AS date"
+_HOME_METRO = f"(SELECT {_DATED} FROM metro_panel WHERE cbsa_code = 41860)"
+_LISTED_COUNTIES = f"""(
+    SELECT release_date, date, {_LISTED_LABEL} AS county,
+           {parse_number(strip("median_listing_price_per_square_foot"))} AS price_per_sqft,
+           {parse_number(strip("median_listing_price"))} AS median_price,
+           year(date) >= 2019 AND coalesce(price_per_sqft, median_price) IS NOT NULL AS counts
+    FROM (SELECT {_DATED}, {_COUNTY_KEY} AS county_key FROM county_panel) WHERE {_IS_LISTED})"""
+
+CHARTABLE_RELEASES = f"""
+SELECT 'metro' AS feed, release_date FROM {_HOME_METRO} GROUP BY release_date
+HAVING count(date) = count(*) AND max(year(date)) >= 2020
+UNION ALL
+SELECT 'county', release_date FROM {_LISTED_COUNTIES} GROUP BY release_date
+HAVING count(date) = count(*)
+   AND count(DISTINCT (county, date)) FILTER (counts) = count(*) FILTER (counts)
+"""
+
+CHART_CELLS_BY_RELEASE = f"""
+SELECT 'metro' AS feed, metric, '41860' AS place, date, value, release_date,
+       avg(value) OVER (PARTITION BY release_date, metric ORDER BY date ROWS 11 PRECEDING)
+           AS value_rolling_12m
+FROM {_cells(_HOME_METRO)} QUALIFY year(date) >= 2020 AND value IS NOT NULL
+UNION ALL
+SELECT 'county', metric, county, date, value, release_date, NULL
+FROM {_LISTED_COUNTIES} UNPIVOT (value FOR metric IN (price_per_sqft, median_price)) WHERE counts
+"""

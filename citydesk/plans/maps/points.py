@@ -1,7 +1,7 @@
 """Point maps of each topic's latest day or week."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from typing import Any
 
@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.dates import DAY, HOUR, age, local_time
 from citydesk.functions.labels import lookup
-from citydesk.functions.news_style import caption, long_datetime, update_note
+from citydesk.functions.news_style import caption, long_datetime
 from citydesk.functions.text import NOT_AVAILABLE, or_default, title_case
 from citydesk.operators.anchors import anchored_rows, newest_dates
 from citydesk.operators.frames import ensure_columns, small_table
 from citydesk.operators.topics import Topic
-from citydesk.plans.maps import fields
+from citydesk.plans.maps import fields, templates
 from citydesk.settings import CLOCK, RUN_DATE, WEEK_DAYS_BACK
 from citydesk.sinks.bundles import Bundle, publish, read_bundles, read_manifests
 from citydesk.sources.datasets import BUSINESSES, INCIDENTS, PERMITS, REQUESTS, Dataset
 from citydesk.sources.schemas import TEXT, TIME
 from citydesk.sources.tables import InputTables
+from citydesk.sources.wording import MAP, Wording
 from citydesk.storage import job_folder, materialize
 
 # A live topic's newest row is seldom older than this. Older ones are still found, more slowly.
@@ -36,32 +37,57 @@ class PointMaps:
     `midnight_cut` ends the window at 00:00 on it, as older maps did.
 
     `required` lists the columns needed besides id, times and coordinates; an absent `optional` one
-    is filled with `absent_as`. A topic in `topic_captions` has that sentence instead of `caption`.
+    is filled with `absent_as`. A topic in `topic_captions` has that sentence instead of `caption`,
+    and one in `topic_tooltips` that template instead of `tooltip`.
     """
 
     job: str
     dataset: Dataset
     caption: str
+    tooltip: str
     days_back: int
     fields: Callable[[], dict[str, Column]]
     required: tuple[str, ...]
     optional: tuple[str, ...]
     absent_as: str | None = NOT_AVAILABLE
     topic_captions: Mapping[str, str] = field(default_factory=dict)
+    topic_tooltips: Mapping[str, str] = field(default_factory=dict)
     clamp: bool = False
     midnight_cut: bool = False
 
-    def read(self, tables: InputTables) -> DataFrame:
+    def worded_by(self, tables: InputTables) -> "PointMaps":
+        """The same maps with the input's captions and tooltips for topics that have none yet."""
+        wording = tables.wording(MAP, self.dataset.name)
+        return replace(
+            self,
+            topic_captions={**wording.captions, **self.topic_captions},
+            topic_tooltips={**wording.tooltips, **self.topic_tooltips},
+        )
+
+    @property
+    def needed_columns(self) -> tuple[str, ...]:
         data = self.dataset
-        essential = (data.record_id, data.event_time, data.dated_by, *data.coordinates)
-        rows = tables.read(data.name, (*essential, *self.required))
-        return ensure_columns(rows, (data.neighborhood, *self.optional), self.absent_as)
+        return data.record_id, data.event_time, data.dated_by, *data.coordinates, *self.required
 
-    def _shown_rows(self, rows: DataFrame, topics: Sequence[Topic], run_date: date) -> DataFrame:
+    def read(self, tables: InputTables) -> DataFrame:
+        rows = tables.read(self.dataset.name, self.needed_columns)
+        return ensure_columns(rows, (self.dataset.neighborhood, *self.optional), self.absent_as)
+
+    def anchors(self, newest: Mapping[str, date], run_date: date) -> dict[str, date]:
+        """The last date on each topic's map, given the date of its `newest` row."""
+        return {topic: min(day, run_date) if self.clamp else day for topic, day in newest.items()}
+
+    def _shown_rows(
+        self,
+        rows: DataFrame,
+        topics: Sequence[Topic],
+        run_date: date,
+        newest: Mapping[str, date] | None = None,
+    ) -> DataFrame:
         """The rows on each topic's map, with the `event_time` that orders them."""
-        anchors = newest_dates(rows, topics, likely_since=run_date - USUAL_LAG)
-        if self.clamp:
-            anchors = {topic: min(anchor, run_date) for topic, anchor in anchors.items()}
+        if newest is None:
+            newest = newest_dates(rows, topics, likely_since=run_date - USUAL_LAG)
+        anchors = self.anchors(newest, run_date)
         data = self.dataset
         located = rows.where(data.point.is_located())
         shown = anchored_rows(located, topics, anchors, self.days_back, self.midnight_cut)
@@ -78,9 +104,15 @@ class PointMaps:
             F.max("event_time").alias("newest"),
         )
 
-    def points(self, rows: DataFrame, topics: Sequence[Topic], run_date: date) -> DataFrame:
-        """The labelled points of all topics."""
-        return self._shown_rows(rows, topics, run_date).select(
+    def points(
+        self,
+        rows: DataFrame,
+        topics: Sequence[Topic],
+        run_date: date,
+        newest: Mapping[str, date] | None = None,
+    ) -> DataFrame:
+        """The labelled points of all topics, whose `newest` dates are looked up unless given."""
+        return self._shown_rows(rows, topics, run_date, newest).select(
             "topic",
             "anchor_date",
             self.dataset.record_id,
@@ -92,19 +124,32 @@ class PointMaps:
     def summaries(self, tables: InputTables, run_date: date) -> DataFrame:
         """For each map with points: `anchor_date`, `n_points`, `caption` and the `newest` time."""
         shown = self._shown_rows(self.read(tables), tables.topics(self.dataset), run_date)
-        return self._summarize(shown)
+        return self.worded_by(tables)._summarize(shown)
+
+    def with_tooltips(self, points: DataFrame) -> DataFrame:
+        html = templates.framed_tooltip(self.topic_tooltips, self.tooltip, points.columns)
+        return points.withColumn("tooltip", html)
 
     def publish(self, points: DataFrame, folder: str, run_date: date, **metadata: Any) -> None:
         """Replace the bundle of each topic that has points, newest first; others stay."""
-        columns = tuple(points.drop("topic", "anchor_date").columns)
-        shared = {"source": self.dataset.attribution, "note": update_note(run_date), **metadata}
+        columns = points.drop("topic", "anchor_date").columns
+        wording = Wording(MAP, self.dataset.name, self.topic_captions, self.topic_tooltips)
         bundles = []
-        for summary in self._summarize(points).collect():
-            own = {name: summary[name] for name in ("anchor_date", "newest", "caption")}
-            bundles.append(Bundle(summary.topic, columns, summary.n_points, own | shared))
+        for topic, last, n_points, sentence, newest in self._summarize(points).collect():
+            manifest = {
+                **wording.describe(topic, self.dataset.attribution, run_date),
+                "caption": sentence,
+                "n_values": n_points,
+                "first_date": last - self.days_back * DAY,
+                "last_date": last,
+                "anchor_date": last,
+                "newest": newest,
+            }
+            bundles.append(Bundle(topic, (*columns, "tooltip"), n_points, manifest | metadata))
         # The hash orders versions of one record, so that a rerun writes the very same file.
         newest_first = [F.desc("event_time"), self.dataset.record_id, F.xxhash64(*columns)]
-        publish(points.withColumnRenamed("topic", "product"), bundles, newest_first, folder)
+        products = self.with_tooltips(points).withColumnRenamed("topic", "product")
+        publish(products, bundles, newest_first, folder)
 
     def run(
         self, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
@@ -112,14 +157,15 @@ class PointMaps:
         """Publish the maps and return their points."""
         tables = InputTables(spark, input_dir)
         points = materialize(self.points(self.read(tables), tables.topics(self.dataset), run_date))
-        self.publish(points, job_folder(spark, output_dir, self.job), run_date)
+        self.worded_by(tables).publish(points, job_folder(spark, output_dir, self.job), run_date)
         return points.drop("event_time")
 
 
 REQUEST_MAPS = PointMaps(
     "service_request_points",
     REQUESTS,
-    caption="Showing {count} reports from {dates}.",
+    caption="Showing {count} reports from {date}.",
+    tooltip=templates.REQUEST_TOOLTIP,
     days_back=0,
     fields=fields.request_fields,
     required=("service_name", "status_description", "address"),
@@ -134,7 +180,8 @@ REQUEST_MAPS = PointMaps(
 INCIDENT_MAPS = PointMaps(
     "incident_points",
     INCIDENTS,
-    caption="Showing {count} incidents from {dates}.",
+    caption="Showing {count} incidents from {date}.",
+    tooltip=templates.INCIDENT_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.incident_fields,
     required=("incident_category", "incident_subcategory", "police_district", "resolution"),
@@ -144,7 +191,8 @@ INCIDENT_MAPS = PointMaps(
 PERMIT_MAPS = PointMaps(
     "permit_points",
     PERMITS,
-    caption="Showing {count} permits from {dates}.",
+    caption="Showing {count} permits from {date}.",
+    tooltip=templates.PERMIT_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.permit_fields,
     required=("completed_date",),
@@ -160,13 +208,15 @@ PERMIT_MAPS = PointMaps(
 BUSINESS_MAPS = PointMaps(
     "business_points",
     BUSINESSES,
-    caption="Showing {count} new businesses from {dates}.",
+    caption="Showing {count} new businesses from {date}.",
+    tooltip=templates.BUSINESS_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.business_fields,
     required=("city", "dba_start_date"),
     optional=("supervisor_district", "dba_name", "full_business_address", "naic_code_description"),
     clamp=True,
 )
+ALL_MAPS = (REQUEST_MAPS, INCIDENT_MAPS, PERMIT_MAPS, BUSINESS_MAPS)
 
 
 def service_request_points(
@@ -207,13 +257,14 @@ def publish_product_bundles(
     bundle; its points are counted as read back.
     """
     tables = InputTables(spark, input_dir)
-    requests, topics = REQUEST_MAPS.read(tables), tables.topics(REQUESTS)
+    maps = REQUEST_MAPS.worded_by(tables)
+    requests, topics = maps.read(tables), tables.topics(REQUESTS)
     folder = job_folder(spark, output_dir, "publish_product_bundles")
     latest_load = requests.agg(F.max("loaded_at")).first()[0] or datetime.min
     earlier = requests.where(F.col("loaded_at") < local_time(latest_load))
     for run_no, visible in enumerate((earlier, requests), start=1):
-        points = materialize(REQUEST_MAPS.points(visible, topics, run_date))
-        REQUEST_MAPS.publish(points, folder, run_date, run=run_no)
+        points = materialize(maps.points(visible, topics, run_date))
+        maps.publish(points, folder, run_date, run=run_no)
 
     published = read_manifests(spark, folder)
     manifests = small_table(

@@ -148,18 +148,27 @@ _ALL_MAP_EVENTS = f"""(
     UNION ALL BY NAME
     SELECT 'permits' AS dataset, topic, time, {_LOCATION}, 7 AS days_back FROM {PERMIT_TOPICS})"""
 
+
+def own_caption(kind: str) -> str:
+    """The caption template of the product that a row `product` names by `dataset` and `topic`."""
+    return f"""(SELECT first(caption_template ORDER BY product_id) FROM product_texts AS own
+        WHERE own.kind = '{kind}' AND own.dataset = product.dataset
+          AND own.topic = product.topic)"""
+
+
+_GENERAL_CAPTION = """'Showing {count} ' || CASE dataset WHEN 'service_requests' THEN 'reports'
+    WHEN 'businesses' THEN 'new businesses' ELSE dataset END || ' from {date}.'"""
+_WINDOW_DATES = f"""CASE WHEN dataset = 'service_requests' THEN {news_month_day("anchor_date")}
+    WHEN day(anchor_date) > 7 THEN {news_month_day("anchor_date - 7")} || '-' || day(anchor_date)
+    ELSE {news_month_day("anchor_date - 7")} || ' - ' || {news_month_day("anchor_date")}
+    END || ', ' || year(anchor_date)"""
+MAP_CAPTION = f"""replace(replace(coalesce({own_caption("map")}, {_GENERAL_CAPTION}),
+    '{{count}}', format('{{:,}}', n_mapped)), '{{date}}', {_WINDOW_DATES})"""
+
 MAP_CAPTIONS = f"""
-SELECT dataset, topic, anchor_date, n_mapped AS n_points,
-       format('Showing {{:,}} {{}} from {{}}, {{}}.', n_mapped,
-              if(dataset = 'service_requests', 'reports', dataset),
-              CASE WHEN dataset = 'service_requests' THEN {news_month_day("anchor_date")}
-                   WHEN day(anchor_date) > 7
-                       THEN {news_month_day("anchor_date - 7")} || '-' || day(anchor_date)
-                   ELSE {news_month_day("anchor_date - 7")} || ' - '
-                       || {news_month_day("anchor_date")} END,
-              year(anchor_date)) AS caption,
+SELECT dataset, topic, anchor_date, n_mapped AS n_points, {MAP_CAPTION} AS caption,
        'Data updated on Nov. 10, 2025' AS note
-FROM {_coverage(_ALL_MAP_EVENTS)}
+FROM (FROM {_coverage(_ALL_MAP_EVENTS)}) AS product
 WHERE n_mapped > 0
 """
 

@@ -1,127 +1,19 @@
-"""Finished HTML tooltips, so that a map needs no template language of its own.
+"""Finished HTML tooltips, so that a map needs no template language of its own."""
 
-Every value comes from the public and is escaped.
-"""
-
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.functions.html import colored, escape, tooltip
-from citydesk.functions.text import compose, title_case
 from citydesk.operators.frames import stack
 from citydesk.plans.maps.fields import business_fields
-from citydesk.plans.maps.points import (
-    BUSINESS_MAPS,
-    INCIDENT_MAPS,
-    PERMIT_MAPS,
-    REQUEST_MAPS,
-    PointMaps,
-)
+from citydesk.plans.maps.points import ALL_MAPS, PointMaps
+from citydesk.plans.maps.templates import BUSINESS_TOOLTIP, fill
 from citydesk.session import side_by_side
 from citydesk.settings import RUN_DATE
 from citydesk.sources.datasets import BUSINESSES
 from citydesk.sources.tables import InputTables
 
-# The style of a map tooltip, and the colors of a closed request and of any other.
-FRAME_STYLE = "font-family:Arial,sans-serif;line-height:1.3;"
-CLOSED_COLOR = "#4a4"
-OPEN_COLOR = "#d44"
-
-
-def _proper(name: str) -> Column:
-    return escape(title_case(name))
-
-
-def _heading(by_topic: Mapping[str, Column | str], otherwise: str) -> Column:
-    """The topic's own heading, or for a topic without one the column `otherwise`."""
-    own = (F.when(F.col("topic") == topic, heading) for topic, heading in by_topic.items())
-    return escape(F.coalesce(*own, otherwise))
-
-
-def request_tooltip() -> Column:
-    details, subtype = F.col("service_details"), F.col("service_subtype")
-    # What each request map's tooltip opens with.
-    headings = {
-        "street_cleaning": details,
-        "graffiti": details,
-        "encampments": "Encampment Report",
-        "trees": subtype,
-        "abandoned_vehicles": "Abandoned Vehicle",
-        "sewage": "Sewage Backup",
-        "street_defects": subtype,
-        "human_waste": "Human Waste Report",
-        "noise": subtype,
-    }
-    color = F.when(F.col("status") == "Closed", CLOSED_COLOR).otherwise(OPEN_COLOR)
-    lines = {
-        "Location": _proper("address"),
-        "Neighborhood": escape("neighborhood"),
-        "Status": colored(escape("status"), color),
-        "Reported": escape("reported_datetime"),
-    }
-    return tooltip(_heading(headings, "service_name"), lines, stacked=("Location", "Neighborhood"))
-
-
-def incident_tooltip() -> Column:
-    category = F.col("incident_category")
-    # What each incident map's tooltip opens with.
-    headings = {
-        "violent_crime": compose("Violent Crime: ", category),
-        "property_crime": compose("Property Crime: ", category),
-        "drugs": "Drug Offense",
-        "vehicles": compose("Vehicle Incident: ", category),
-        "firearms": compose("Firearm Incident: ", category),
-    }
-    lines = {
-        "Type": escape("incident_subcategory"),
-        "Location": _proper("incident_address"),
-        "Neighborhood": escape("neighborhood"),
-        "Status": escape("resolution"),
-        "Reported": escape("incident_datetime"),
-    }
-    heading = _heading(headings, "incident_category")
-    return tooltip(heading, lines, stacked=("Location", "Neighborhood"))
-
-
-def permit_tooltip() -> Column:
-    cost = F.col("estimated_cost")
-    opening = {
-        "Address": _proper("address"),
-        "Type": _proper("permit_type_definition"),
-        "Status": escape(F.upper("status")),
-    }
-    closing = {
-        "Cost": F.when(cost == "Unknown", cost).otherwise(compose("$", cost)),
-        "Neighborhood": escape("neighborhood"),
-    }
-    issued, completed = (
-        tooltip(F.lit(f"Building Permit {step}"), {**opening, step: escape(time), **closing})
-        for step, time in (("Issued", "issued_datetime"), ("Completed", "completed_datetime"))
-    )
-    return F.when(F.col("topic") == "permits_issued", issued).otherwise(completed)
-
-
-def business_tooltip() -> Column:
-    lines = {
-        "Business": _proper("dba_name"),
-        "Address": _proper("address"),
-        "Type": _proper("business_type"),
-        "Started": escape("opened_datetime"),
-        "Neighborhood": escape("neighborhood"),
-    }
-    return tooltip(F.col("activity_type"), lines)
-
-
-_TEMPLATES = {
-    REQUEST_MAPS.job: request_tooltip,
-    INCIDENT_MAPS.job: incident_tooltip,
-    PERMIT_MAPS.job: permit_tooltip,
-    BUSINESS_MAPS.job: business_tooltip,
-}
-
 
 def all_product_tooltips(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
@@ -129,28 +21,28 @@ def all_product_tooltips(
     """Render the tooltip of every point on every map, each by its own product's template."""
     tables = InputTables(spark, input_dir)
 
-    def render(maps: PointMaps) -> DataFrame:
-        html = compose(f'<div style="{FRAME_STYLE}">', _TEMPLATES[maps.job](), "</div>")
-        return maps.points(maps.read(tables), tables.topics(maps.dataset), run_date).select(
+    def render(family: PointMaps) -> DataFrame:
+        maps = family.worded_by(tables)
+        points = maps.points(maps.read(tables), tables.topics(maps.dataset), run_date)
+        return maps.with_tooltips(points).select(
             F.lit(maps.dataset.name).alias("dataset"),
             "topic",
             "anchor_date",
             F.col(maps.dataset.record_id).alias("record_id"),
             "latitude",
             "longitude",
-            html.alias("tooltip"),
+            "tooltip",
         )
 
-    families = (REQUEST_MAPS, INCIDENT_MAPS, PERMIT_MAPS, BUSINESS_MAPS)
-    return stack(side_by_side(spark, render, families))
+    return stack(side_by_side(spark, render, ALL_MAPS))
 
 
 def business_tooltips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build a tooltip for every registered business location, in any city and of any age."""
-    shown = (column.alias(name) for name, column in business_fields().items())
+    shown = business_fields()
     return (
         InputTables(spark, input_dir)
-        .read_spread(BUSINESSES.name)
-        .select("location_id", *shown)
-        .select("location_id", business_tooltip().alias("tooltip"))
+        .read(BUSINESSES.name)
+        .select("location_id", *(column.alias(name) for name, column in shown.items()))
+        .select("location_id", fill(BUSINESS_TOOLTIP, shown).alias("tooltip"))
     )

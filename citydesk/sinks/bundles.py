@@ -1,16 +1,17 @@
 """Product bundles: the data and metadata of one chart or map, in a folder of their own.
 
-    FOLDER/product=graffiti/part-00000-....csv
-    FOLDER/product=graffiti/_manifest.json
+    FOLDER/product=graffiti/edition=000012/data.csv
+    FOLDER/product=graffiti/edition=000012/_manifest.json
 
-Spark stages the new data and swaps a product's whole folder, old manifest included, only once the
-write has succeeded. The new manifest is added last. A manifest therefore always describes the
-data beside it, and a folder without one is unfinished and is completed by the next run.
+Data and manifest are staged together and become the product's next edition in a single rename, so
+a stop at any point leaves a whole bundle. The highest edition counts. Those before it are then set
+aside in `FOLDER/_superseded`, for a retention policy to expire.
 """
 
 import logging
+import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,15 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.operators.frames import small_table, stack_labelled
-from citydesk.sinks.csv_files import csv_writer, in_file_order
+from citydesk.sinks.csv_files import write_tables
 from citydesk.sources.files import CSV_DIALECT
 from citydesk.sources.schemas import TEXT, Schema, ddl
 from citydesk.storage import Folder
 
 _log = logging.getLogger(__name__)
 
+DATA = "data.csv"
 MANIFEST = "_manifest.json"
 
+TableWriter = Callable[[DataFrame, str, Sequence[str], Sequence[Column | str], str], None]
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -42,8 +46,29 @@ class Bundle:
         return {**head, **self.metadata}
 
 
+def _editions(product: Folder) -> dict[int, str]:
+    return {int(no): name for no, name in product.partitions("edition").items()}
+
+
+def _release(target: Folder, stage: str, name: str, bundle: Bundle) -> None:
+    """Complete the staged subfolder `name` and make it the next edition of its product."""
+    staged = target.subfolder(f"{stage}/{name}")
+    [part] = staged.names()
+    staged.promote(part, DATA)
+    staged.create_json(MANIFEST, bundle.manifest())
+    earlier = _editions(target.subfolder(name))
+    target.promote(f"{stage}/{name}", f"{name}/edition={max(earlier, default=0) + 1:06d}")
+    for edition in earlier.values():
+        target.promote(f"{name}/{edition}", f"_superseded/{name}/{edition}-{uuid.uuid4().hex[:8]}")
+    _log.info("Published %s with %d rows in %s", bundle.product, bundle.n_rows, target.path)
+
+
 def publish(
-    rows: DataFrame, bundles: Sequence[Bundle], order: Sequence[Column | str], folder: str
+    rows: DataFrame,
+    bundles: Sequence[Bundle],
+    order: Sequence[Column | str],
+    folder: str,
+    write: TableWriter = write_tables,
 ) -> None:
     """Replace the given bundles by their `rows`, told apart by `product`; others stay as they are.
 
@@ -55,38 +80,38 @@ def publish(
 
     target = Folder(rows.sparkSession, folder)
     for columns, group in by_header.items():
+        stage = f"_staging/{uuid.uuid4().hex}"
         chosen = rows.where(F.col("product").isin([bundle.product for bundle in group]))
-        ordered = in_file_order(chosen, "product", order, [bundle.n_rows for bundle in group])
-        writer = csv_writer(ordered.select("product", *columns)).partitionBy("product")
-        writer.option("partitionOverwriteMode", "dynamic").save(folder)
-        written = target.partitions("product")
+        write(chosen, "product", columns, order, f"{folder}/{stage}")
+        written = target.subfolder(stage).partitions("product")
         for bundle in group:
-            target.create_json(f"{written[bundle.product]}/{MANIFEST}", bundle.manifest())
-            _log.info("Published %s with %d rows in %s", bundle.product, bundle.n_rows, folder)
+            _release(target, stage, written[bundle.product], bundle)
 
 
-def _finished(spark: SparkSession, folder: str) -> dict[str, dict[str, Any]]:
-    """The manifests in `folder`, by the path of their bundle."""
-    source = Folder(spark, folder)
-    return {
-        f"{folder}/{name}": source.read_json(f"{name}/{MANIFEST}")
-        for name in source.partitions("product").values()
-        if source.has(f"{name}/{MANIFEST}")
-    }
+def _current(spark: SparkSession, folder: str) -> dict[str, dict[str, Any]]:
+    """The manifest of each product's highest edition, by the path of its data."""
+    source, manifests = Folder(spark, folder), {}
+    for name in source.partitions("product").values():
+        if editions := _editions(source.subfolder(name)):
+            bundle = source.subfolder(f"{name}/{editions[max(editions)]}")
+            manifests[f"{bundle.path}/{DATA}"] = bundle.read_json(MANIFEST)
+    return manifests
 
 
 def read_manifests(spark: SparkSession, folder: str) -> dict[str, dict[str, Any]]:
-    """The manifest of every finished bundle, by product."""
-    return {manifest["product"]: manifest for manifest in _finished(spark, folder).values()}
+    """The manifest of every published bundle, by product."""
+    return {manifest["product"]: manifest for manifest in _current(spark, folder).values()}
 
 
 def read_bundles(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """The columns of `schema` from all finished bundles, with their `product`."""
+    """The columns of `schema` from all bundles, with their `product`; null where one lacks them."""
     tables = {}
-    for path, manifest in _finished(spark, folder).items():
+    for path, manifest in _current(spark, folder).items():
         stored = {name: schema.get(name, TEXT) for name in manifest["columns"]}
+        lacking = {name: F.lit(None).cast(schema[name]) for name in schema if name not in stored}
         reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-        tables[manifest["product"]] = reader.csv(path, ddl(stored)).select(*schema)
+        table = reader.csv(path, ddl(stored)).withColumns(lacking)
+        tables[manifest["product"]] = table.select(*schema)
     if not tables:
         return small_table(spark, [], {"product": TEXT, **schema})
     return stack_labelled("product", tables)

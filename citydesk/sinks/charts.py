@@ -1,42 +1,75 @@
 """Year-against-year line charts as product bundles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.operators.frames import small_table
 from citydesk.operators.matrices import calendar_order, year_matrix
 from citydesk.operators.series import recency_slots
-from citydesk.sinks.bundles import Bundle, publish
+from citydesk.sinks.bundles import Bundle, publish, read_bundles, read_manifests
+from citydesk.sinks.csv_files import write_monthly_tables
+from citydesk.sources.schemas import REAL, TEXT
 
 # Line styles by a year's recency, newest first; older years share the last. The second list
 # leaves the style next to the newest year's unused.
 ALL_SLOTS = (0, 1, 2, 3, 4, 5)
 SPACED_SLOTS = (0, 2, 3, 4, 5)
 
+# Gives a product's caption, attribution and other metadata by its name.
+Describe = Callable[[str], Mapping[str, Any]]
+
+
+def chart_extent(month_start: Column, value: Column) -> Column:
+    """The aggregate of a chart's `n_values`, and the `first_date` and `last_date` that have one."""
+    filled = F.when(value.isNotNull(), month_start)
+    return F.struct(
+        F.count(value).alias("n_values"),
+        F.min(filled).alias("first_date"),
+        F.max(filled).alias("last_date"),
+    )
+
 
 def publish_year_charts(
-    cells: DataFrame, folder: str, slots: Sequence[int], metadata: Mapping[str, Any]
+    cells: DataFrame, folder: str, slots: Sequence[int], describe: Describe
 ) -> None:
     """Publish one month-by-year matrix per `product` from cells of `month_start` and `value`.
 
     A product's matrix has a column for each year in which it has a cell, and its manifest gives
     each year a line style. A product without cells is not written.
     """
-    years = cells.select("product", F.year("month_start").alias("year")).distinct()
     charts = (
-        recency_slots(years, ["product"], slots)
+        recency_slots(cells.withColumn("year", F.year("month_start")), ["product"], slots)
         .groupBy("product")
-        .agg(F.sort_array(F.collect_list(F.struct("year", "slot"))).alias("lines"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("year", "slot"))).alias("lines"),
+            chart_extent(F.col("month_start"), F.col("value")),
+        )
         .collect()
     )
     bundles = []
-    for product, lines in charts:
+    for product, lines, extent in charts:
         line_slots = {str(year): slot for year, slot in lines}
-        described = {**metadata, "line_slots": line_slots}
+        described = {**describe(product), **extent.asDict(), "line_slots": line_slots}
         bundles.append(Bundle(product, ("month", *line_slots), n_rows=12, metadata=described))
 
     all_years = sorted({line.year for chart in charts for line in chart.lines})
     matrices = year_matrix(cells, ["product"], "month_start", "value", all_years, prefix="")
-    publish(matrices, bundles, [calendar_order()], folder)
+    publish(matrices, bundles, [calendar_order()], folder, write_monthly_tables)
+
+
+def read_year_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells that the charts in `folder` show, as `product`, `month_start` and `value`."""
+    manifests = read_manifests(spark, folder).values()
+    years = sorted({year for manifest in manifests for year in manifest["line_slots"]})
+    if not years:
+        return small_table(spark, [], {"product": TEXT, "month_start": "date", "value": REAL})
+    month_start = F.make_date(F.col("year").cast("int"), calendar_order().cast("int"), F.lit(1))
+    return (
+        read_bundles(spark, folder, {"month": TEXT, **dict.fromkeys(years, REAL)})
+        .unpivot(["product", "month"], years, "year", "value")
+        .where(F.isnotnull("value"))
+        .select("product", month_start.alias("month_start"), "value")
+    )

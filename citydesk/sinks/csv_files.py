@@ -1,6 +1,5 @@
 """CSV output that chart tools and spreadsheets read without surprises."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -10,8 +9,11 @@ from citydesk.functions.numbers import is_finite
 from citydesk.operators.ordering import sorted_ranges
 from citydesk.sources.files import CSV_DIALECT
 
-# A table is one file up to this many rows. Beyond, it is several, whose names give their order.
-MAX_ROWS_PER_FILE = 2_000_000
+# Text is written as it is; by default Spark would trim it.
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Finished lines travel to the task that writes their file in chunks of two to this power.
+_CHUNK_BITS = 10
 
 # From this size on, Java prints a double with an exponent.
 _EXPONENT_FROM = 1e7
@@ -24,26 +26,43 @@ def _plain_digits(name: str) -> Column:
     return F.when(is_large, spelled_out).otherwise(number.cast("string"))
 
 
+def _printable(rows: DataFrame) -> DataFrame:
+    numbers = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns(numbers)
+
+
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its target with UTF-8 CSV: header, ISO dates and untrimmed text."""
-    numbers = {name: _plain_digits(name) for name, kind in rows.dtypes if kind == "double"}
-    return (
-        rows.withColumns(numbers)
-        .write.format("csv")
-        .mode("overwrite")
-        .options(**CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .option("partitionOverwriteMode", "static")
-    )
+    writer = _printable(rows).write.format("csv").mode("overwrite")
+    return writer.options(**CSV_DIALECT, **_UNTRIMMED, partitionOverwriteMode="static")
+
+
+def write_monthly_tables(
+    rows: DataFrame, table: str, columns: Sequence[str], order: Sequence[Column | str], path: str
+) -> None:
+    """Write one CSV per value of `table`, for tables that the calendar bounds: a row per month."""
+    in_order = rows.repartition(table).sortWithinPartitions(table, *order)
+    csv_writer(in_order.select(table, *columns)).partitionBy(table).save(path)
 
 
-def in_file_order(
-    rows: DataFrame, table: str, order: Sequence[Column | str], sizes: Sequence[int]
-) -> DataFrame:
-    """Arrange the rows of several tables, told apart by the column `table`, as sorted files.
+def write_tables(
+    rows: DataFrame, table: str, columns: Sequence[str], order: Sequence[Column | str], path: str
+) -> None:
+    """Write one CSV per value of `table`, of any size, to the new folder `path`.
 
-    `sizes` are the tables' row counts. While all are small, each table becomes one file. Else the
-    rows are cut into ranges, so that no table has to pass through a single task.
+    The rows are sorted in ranges and printed by all tasks together. The task that writes a file
+    only strings finished chunks of text together under one header.
     """
-    if max(sizes, default=0) <= MAX_ROWS_PER_FILE:
-        return rows.repartition(table).sortWithinPartitions(table, *order)
-    return sorted_ranges(rows, [table, *order], math.ceil(sum(sizes) / MAX_ROWS_PER_FILE))
+    line = F.to_csv(F.struct(*columns), {**CSV_DIALECT, **_UNTRIMMED})
+    lines = _printable(sorted_ranges(rows, [table, *order])).select(
+        table, F.struct(
+            F.monotonically_increasing_id().alias("no"), line.alias("text")
+        ).alias("line")
+    )
+    chunks = lines.groupBy(table, F.shiftright("line.no", _CHUNK_BITS).alias("chunk")).agg(
+        F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n").alias("text")
+    )
+    header = F.to_csv(F.struct(*map(F.lit, columns)), CSV_DIALECT)
+    headers = rows.select(table).distinct().select(table, F.lit(-1), header)
+    in_order = chunks.union(headers).repartition(table).sortWithinPartitions(table, "chunk")
+    in_order.drop("chunk").write.partitionBy(table).text(path)

@@ -1,20 +1,18 @@
 """What the map jobs publish, and their tooltips."""
 
-import csv
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from citydesk.errors import InputError
 from citydesk.plans.maps import points, tooltips
-from citydesk.sinks import csv_files as csv_sink
 from citydesk.sinks.bundles import read_bundles, read_manifests
 from citydesk.sources.tables import InputTables
 from tests.support import (
     RULES,
     business,
-    csv_files,
     file_times,
     incident,
     permit,
@@ -23,7 +21,9 @@ from tests.support import (
     request,
     rows,
     rule,
+    settings,
     stopping_before,
+    wording,
 )
 
 
@@ -47,20 +47,20 @@ def test_points_are_written_newest_first_with_their_text_intact(spark, input_of,
     assert manifest["columns"] == read_csv(bundle)[0]
 
 
-def test_a_large_map_is_split_into_files_that_stay_in_order(spark, input_of, output, monkeypatch):
-    monkeypatch.setattr(csv_sink, "MAX_ROWS_PER_FILE", 300)
+def test_a_map_sorted_in_many_ranges_is_still_one_file_in_order(spark, input_of, output):
     start = datetime(2025, 11, 9)
-    requests = [request(start + timedelta(seconds=no), id=no) for no in range(1234)]
-    points.service_request_points(
-        spark, input_of(service_requests=requests, topic_rules=RULES), output
+    requests = [request(start + timedelta(seconds=no), id=no) for no in range(12_345)]
+    given = input_of(
+        service_requests=[*requests, request(start, "Tree Maintenance")], topic_rules=RULES
     )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        points.service_request_points(spark, given, output)
 
     bundle = f"{output}/service_request_points/product=graffiti"
-    parts = [list(csv.reader(path.read_text().splitlines())) for path in csv_files(bundle)]
-    ids = [int(id) for lines in parts for id in column(lines, "service_request_id")]
-    assert len(parts) == 5
-    assert ids == list(reversed(range(1234)))
-    assert read_manifest(bundle)["caption"] == "Showing 1,234 reports from Nov. 9, 2025."
+    ids = list(map(int, column(read_csv(bundle), "service_request_id")))
+    assert ids == list(reversed(range(12_345)))
+    assert read_manifest(bundle)["caption"] == "Showing 12,345 reports from Nov. 9, 2025."
+    assert len(read_csv(f"{output}/service_request_points/product=trees")) == 2
 
 
 def test_a_map_without_points_keeps_its_last_output(spark, input_of, output):
@@ -85,11 +85,15 @@ def test_a_dormant_topic_is_anchored_on_its_own_newest_row(spark, input_of):
     ]
 
 
-def test_no_manifest_outlives_its_data_when_a_run_stops(spark, input_of, output, monkeypatch):
-    def given(n_each):
-        services = ["Graffiti", "Tree Maintenance"] * n_each
-        requests = [request("2025-11-09", service) for service in services]
-        return input_of(service_requests=requests, topic_rules=RULES)
+@pytest.mark.parametrize(
+    ("step", "n_points"), [("data.csv", 1), ("_manifest", 1), ("edition=", 1), ("_superseded", 2)]
+)
+def test_a_whole_bundle_outlasts_a_stop_and_a_night_without_points(
+    spark, input_of, output, monkeypatch, step, n_points
+):
+    def night(*requests):
+        given = input_of(service_requests=list(requests), topic_rules=RULES)
+        points.service_request_points(spark, given, output)
 
     def published():
         folder = f"{output}/service_request_points"
@@ -98,12 +102,13 @@ def test_no_manifest_outlives_its_data_when_a_run_stops(spark, input_of, output,
         assert rows(stored) == stated
         return stated
 
-    points.service_request_points(spark, given(1), output)
-    with stopping_before(monkeypatch, "product=trees"):
-        points.service_request_points(spark, given(2), output)
-    assert published() == [("graffiti", 2)]
-    points.service_request_points(spark, given(2), output)
-    assert published() == [("graffiti", 2), ("trees", 2)]
+    night(request("2025-11-06"))
+    with stopping_before(monkeypatch, f"/{step}"):
+        night(*[request("2025-11-07")] * 2)
+    night(request("2025-11-08", lat=None))
+    assert published() == [("graffiti", n_points)]
+    night(*[request("2025-11-09")] * 3)
+    assert len(read_csv(f"{output}/service_request_points/product=graffiti")) == 1 + 3
 
 
 def test_business_caption_counts_relocations_and_stops_at_the_run_date(spark, input_of, output):
@@ -114,7 +119,7 @@ def test_business_caption_counts_relocations_and_stops_at_the_run_date(spark, in
         business("2099-01-01"),
     ]
     points.business_points(spark, input_of(businesses=businesses), output)
-    bundle = f"{output}/business_points/product=business_openings"
+    bundle = f"{output}/business_points/product=business_activity"
     assert column(read_csv(bundle), "activity_type") == ["New Business", "Business Relocation"]
     assert read_manifest(bundle)["caption"] == "Showing 2 new businesses from Nov. 3-10, 2025."
 
@@ -122,7 +127,7 @@ def test_business_caption_counts_relocations_and_stops_at_the_run_date(spark, in
 def test_a_topic_can_have_its_own_caption(spark, input_of):
     requests = [request("2025-09-05"), request("2025-09-05", "Tree Maintenance")]
     tables = InputTables(spark, input_of(service_requests=requests, topic_rules=RULES))
-    maps = replace(points.REQUEST_MAPS, topic_captions={"trees": "On {dates}, trees: {count}"})
+    maps = replace(points.REQUEST_MAPS, topic_captions={"trees": "On {date}, trees: {count}"})
     assert rows(maps.summaries(tables, date(2025, 9, 6)), "topic", "caption") == [
         ("graffiti", "Showing 1 reports from Sept. 5, 2025."),
         ("trees", "On Sept. 5, 2025, trees: 1"),
@@ -143,7 +148,7 @@ def test_midnight_cut_drops_the_rest_of_the_anchor_day(spark, input_of):
     assert rows(cut, "issued_datetime") == [("November 09, 2025 12:00 AM",)]
 
 
-def test_each_product_has_its_own_tooltip(spark, input_of):
+def test_each_product_has_its_own_tooltip(spark, input_of, sample_dir):
     time = "2025-11-09 15:00"
     given = input_of(
         service_requests=[
@@ -156,6 +161,7 @@ def test_each_product_has_its_own_tooltip(spark, input_of):
         permits=[permit(time, time, estimated_cost="1234.5", status="issued", street_name="OAK")],
         businesses=[business(time, dba_name="AL'S")],
         topic_rules=[*RULES, rule("phones", "Pay Phone")],
+        product_texts=pq.read_table(f"{sample_dir}/product_texts.parquet").to_pylist(),
     )
     html = dict(rows(tooltips.all_product_tooltips(spark, given), "topic", "tooltip"))
 
@@ -171,7 +177,21 @@ def test_each_product_has_its_own_tooltip(spark, input_of):
     assert "<b>Building Permit Issued</b><br><b>Address:</b> Oak" in html["permits_issued"]
     assert "ISSUED<br><b>Completed:</b> November 09, 2025 03:00 PM" in html["permits_completed"]
     assert "<b>Cost:</b> $1,234<br>" in html["permits_completed"]
-    assert "<b>New Business</b><br><b>Business:</b> Al'S" in html["business_openings"]
+    assert "<b>New Business</b><br><b>Business:</b> Al'S" in html["business_activity"]
+
+
+def test_a_published_map_carries_its_own_caption_and_escaped_tooltips(spark, input_of, output):
+    template = '<i title="{status}">{status:upper}</i> {hours_ago} {address} {none} {status:odd}'
+    given = input_of(
+        service_requests=[request("2025-11-09 22:00", status_description='"a" <b>')],
+        topic_rules=RULES,
+        product_texts=[wording("map", "graffiti", "{count} on {date}; {count}!", template)],
+    )
+    points.service_request_points(spark, given, output)
+    bundle = f"{output}/service_request_points/product=graffiti"
+    assert read_manifest(bundle)["caption"] == "1 on Nov. 9, 2025; 1!"
+    [html] = column(read_csv(bundle), "tooltip")
+    assert '<i title="&quot;a&quot; &lt;b&gt;">"A" &lt;B&gt;</i> 2.0  {none} {status:odd}<' in html
 
 
 def test_every_point_has_a_tooltip(spark, odd_dir):

@@ -12,9 +12,13 @@ from tests.support import RULES, county_month, metro_month, permit, read_manifes
 
 
 def products(output):
-    """The text of every CSV file and manifest, by folder."""
+    """The text of every CSV file and manifest that is not set aside, by product or table."""
     files = [*Path(output).rglob("*.csv"), *Path(output).rglob("_manifest.json")]
-    return sorted((path.parent, path.read_text(encoding="utf-8")) for path in files)
+    return sorted(
+        (str(path.parent).partition("/edition=")[0], path.read_text(encoding="utf-8"))
+        for path in files
+        if "_superseded" not in path.parts
+    )
 
 
 def test_a_failed_job_holds_back_only_the_job_that_reads_it(spark, input_of, output):
