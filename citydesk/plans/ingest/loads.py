@@ -5,15 +5,16 @@ and any number of times, and a job that was stopped is simply run again.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start
 from citydesk.operators.batches import BACKFILL_BATCHES, arrival_ranges
 from citydesk.operators.topics import Topic, memberships
 from citydesk.operators.versions import latest_per_key
-from citydesk.sinks.kept_table import KeptTable, id_bucket
+from citydesk.sinks.kept_table import KeptTable, KeyedTable
 from citydesk.sources.datasets import OPEN_STATUS, REQUESTS
 from citydesk.sources.schemas import SERVICE_REQUESTS, TEXT, TIME, WHOLE, subset
 from citydesk.sources.tables import InputTables
@@ -35,29 +36,30 @@ _KEPT_COLUMNS = (
 )
 
 
+def _newest(versions: DataFrame, **summaries: Column) -> DataFrame:
+    return latest_per_key(versions, [_ID], "loaded_at", **summaries)
+
+
 class CurrentRequests:
     """A stored table with the newest version of each request, and when it was first loaded."""
 
     SCHEMA = {**subset(SERVICE_REQUESTS, _KEPT_COLUMNS), "first_loaded_at": TIME}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeptTable(spark, folder, self.SCHEMA, id_bucket(spark, _ID))
+        newest = partial(_newest, first_loaded_at=F.min("first_loaded_at"))
+        self.table = KeyedTable(spark, folder, self.SCHEMA, _ID, newest)
 
     def apply(self, load: DataFrame) -> None:
-        """Insert new requests and update known ones; only the buckets touched are rewritten."""
-
-        def newest(versions: DataFrame) -> DataFrame:
-            first_loaded_at = F.min("first_loaded_at")
-            return latest_per_key(versions, [_ID], "loaded_at", first_loaded_at=first_loaded_at)
-
-        self.table.merge(load.withColumn("first_loaded_at", F.col("loaded_at")), newest)
+        """Insert new requests and update known ones, by writing the load's own rows only."""
+        self.table.upsert(load.withColumn("first_loaded_at", F.col("loaded_at")))
+        self.table.compact()
 
 
 class MonthlyRequestCounts:
     """Stored counts of distinct requests per topic and month.
 
     A narrow ledger remembers where each request counts now. The counts note which version of the
-    ledger they reflect, and catch up by taking back the old rows of its rewritten buckets and
+    ledger they reflect, and catch up by taking back the old rows of the changed requests and
     adding the new ones. A stop between the two tables therefore heals with the next load.
     """
 
@@ -72,7 +74,7 @@ class MonthlyRequestCounts:
 
     def __init__(self, spark: SparkSession, folder: str, topics: Sequence[Topic]):
         self._topics = topics
-        self.ledger = KeptTable(spark, f"{folder}/ledger", self._LEDGER, id_bucket(spark, _ID))
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", self._LEDGER, _ID, _newest)
         self.table = KeptTable(spark, f"{folder}/counts", self.SCHEMA)
 
     def apply(self, load: DataFrame) -> None:
@@ -83,8 +85,11 @@ class MonthlyRequestCounts:
             month_start("requested_datetime").alias("month_start"),
             F.col("status_description").eqNullSafe(OPEN_STATUS).alias("is_open"),
         )
-        self.ledger.merge(entries, lambda rows: latest_per_key(rows, [_ID], "loaded_at"))
+        self.ledger.upsert(entries)
         self._catch_up()
+        self.ledger.compact()
+        if self.ledger.version != self.table.notes["ledger_version"]:
+            self.table.commit(None, notes={"ledger_version": self.ledger.version})
 
     def _catch_up(self) -> None:
         def counted(entries: DataFrame, sign: int) -> DataFrame:

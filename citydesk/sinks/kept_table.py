@@ -1,19 +1,22 @@
 """A Parquet table that is kept current batch by batch, and is readable at every moment.
 
 Spark's overwrite swaps partitions one after another, so a stop could leave half a batch applied.
-Here a batch writes the parts it changes to a new folder and then adds one small commit file that
-names the live folders. Until that file exists, readers see the table as it was.
+Here a batch writes its rows to a new folder and then adds one small commit file that names the live
+folders. Until that file exists, readers see the table as it was.
 """
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citydesk.errors import StateError
 from citydesk.operators.frames import small_table
+from citydesk.operators.joins import lookup_side
 from citydesk.sources.schemas import Schema, ddl
 from citydesk.storage import Folder
 
@@ -26,6 +29,16 @@ ID_BUCKETS = ("spark.citydesk.idBuckets", "1024")
 # The layout of a small table.
 ONE_PART = "0"
 
+# Compaction merges this many of a part's folders of one tier into one folder of the next.
+FOLDERS_PER_TIER = 8
+
+
+class Batch(NamedTuple):
+    """A stream's batch. Numbers alone do not do: a stream that lost its progress starts at 0."""
+
+    stream: str
+    number: int
+
 
 def id_bucket(spark: SparkSession, id_column: str) -> str:
     """The layout of a table keyed by id: stripes of consecutive ids, dealt out to buckets.
@@ -46,19 +59,21 @@ def _live_folders(commit: Mapping[str, Any], parts: Iterable[str] | None = None)
 class KeptTable:
     """A table cut into parts by `layout`, a SQL expression with few distinct, non-null values.
 
-    A commit can carry the number of the batch it applied and `notes` that change with the rows.
+    A commit can carry the batch that it applied and `notes` that change with the rows.
     A table has one writer at a time, and keeps the layout it was started with.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, layout: str = ONE_PART):
         self._spark, self._path, self._schema = spark, path, schema
         self._commits = Folder(spark, f"{path}/commits")
-        self._start = {"version": 0, "layout": layout, "batch": -1, "notes": {}, "parts": {}}
+        self._start = {"version": 0, "layout": layout, "batch": None, "notes": {}, "parts": {}}
         versions = [int(name[:-5]) for name in self._commits.names() if name.endswith(".json")]
         self._head = self._commit_of(max(versions, default=0))
 
     def _commit_of(self, version: int) -> dict[str, Any]:
-        return self._commits.read_json(f"{version:010d}.json") if version else self._start
+        if not version:
+            return self._start
+        return self._commits.read_state(f"{version:010d}.json", keys=self._start)
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -87,9 +102,15 @@ class KeptTable:
     def parts(self) -> set[str]:
         return set(self._head["parts"])
 
-    def has_applied(self, batch: int) -> bool:
-        """Whether a stream's batch is already in the table, as when it is replayed after a stop."""
-        return batch <= self._head["batch"]
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether `batch` was the last one applied, as when it is replayed after a stop.
+
+        Any other than that one or the next would lose or double rows, and is an error.
+        """
+        last = Batch(*self._head["batch"] or (batch.stream, -1))
+        if batch.stream != last.stream or batch.number - last.number not in (0, 1):
+            raise StateError(f"{self._path} stands at {last}, but its stream at {batch}")
+        return batch == last
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that `rows` belong to."""
@@ -99,41 +120,66 @@ class KeptTable:
         """The current rows, of all parts or only of those named."""
         return self._read_folders(_live_folders(self._head, parts))
 
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The earlier and the current rows of the parts that were rewritten after `version`."""
-        before, now = _live_folders(self._commit_of(version)), _live_folders(self._head)
-        return self._read_folders(before - now), self._read_folders(now - before)
+    def rows_with_ids_of(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The stored rows whose whole-number id is among those of `rows`, from their parts only."""
+        folders = _live_folders(self._head, self.parts_of(rows) if self.parts else ())
+        return self._matching(folders, rows, id_column)
 
-    def commit(
-        self,
-        rows: DataFrame,
-        replacing: Collection[str] = (),
-        batch: int | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Drop the rows of the parts in `replacing` and add `rows`, all at once."""
+    def _matching(self, folders: Collection[str], rows: DataFrame, id_column: str) -> DataFrame:
+        stored = self._read_folders(folders)
+        if not folders:
+            return stored
+        return stored.join(lookup_side(rows.select(id_column), 16), id_column, "left_semi")
+
+    def _commit(self, rows: DataFrame | None, dropped: set[str], tier: int, **marks: Any) -> None:
         version = self.version + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.select(*self._schema, self._part.alias("part")).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self._path}/{folder}")
-
-        parts = {part: live for part, live in self._head["parts"].items() if part not in replacing}
-        for part, written in self._written_parts(folder).items():
-            parts[part] = [*parts.get(part, ()), written]
-        head = {**self._head, "version": version, "parts": parts}
-        if batch is not None:
-            head["batch"] = batch
-        if notes is not None:
-            head["notes"] = notes
+        parts = {
+            part: {folder: its_tier for folder, its_tier in live.items() if folder not in dropped}
+            for part, live in self._head["parts"].items()
+        }
+        if rows is not None:
+            folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
+            placed = rows.select(*self._schema, self._part.alias("part")).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(f"{self._path}/{folder}")
+            for part, written in self._written_parts(folder).items():
+                parts.setdefault(part, {})[written] = tier
+
+        head = self._head | {name: mark for name, mark in marks.items() if mark is not None}
+        head |= {"version": version, "parts": {part: live for part, live in parts.items() if live}}
         self._commits.create_json(f"{version:010d}.json", head)
         self._head = head
         _log.info("Committed version %d of %s", version, self._path)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the parts that `changes` touch as `combine` of their rows and the changes."""
-        touched = self.parts_of(changes)
-        both = self.read(touched).unionByName(changes.select(*self._schema))
-        self.commit(combine(both), touched)
+    def commit(
+        self,
+        rows: DataFrame | None,
+        replacing: Collection[str] = (),
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Drop the rows of the parts in `replacing` and add any `rows`, all at once."""
+        self._commit(rows, _live_folders(self._head, replacing), 0, batch=batch, notes=notes)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def compact(self) -> None:
+        """Merge the folders that have piled up, without changing what is read.
+
+        After n commits, a part has about log n folders, and a row has been rewritten log n times.
+        """
+        tier = 0
+        while any(tier <= max(live.values()) for live in self._head["parts"].values()):
+            piled = {
+                folder
+                for live in self._head["parts"].values()
+                if Counter(live.values())[tier] >= FOLDERS_PER_TIER
+                for folder in live
+                if live[folder] == tier
+            }
+            tier += 1
+            if piled:
+                self._commit(self._compacted(self._read_folders(piled)), piled, tier)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for a retention policy to expire."""
@@ -144,3 +190,44 @@ class KeptTable:
             for folder in self._written_parts(f"data/{name}").values()
         }
         return [f"{self._path}/{name}" for name in sorted(written - _live_folders(self._head))]
+
+
+class KeyedTable(KeptTable):
+    """A kept table with one row per id, to which changes are only ever appended.
+
+    `resolve` reduces any rows to one per id, in a way that does not depend on their order or on
+    repeats. It is applied on reading and compacting, so a load writes no more than its own rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        id_column: str,
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, id_bucket(spark, id_column))
+        self._id_column, self._resolve = id_column, resolve
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows.select(*self._schema)).select(*self._schema)
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        return self._compacted(super().read(parts))
+
+    def current_of(self, rows: DataFrame) -> DataFrame:
+        """The current row of each id among `rows` that the table knows."""
+        return self._compacted(self.rows_with_ids_of(rows, self._id_column))
+
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        self.commit(self._compacted(changes), batch=batch)
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows at `version`, and the current ones, of the ids that were written after it."""
+        then = self._commit_of(version)
+        added = _live_folders(self._head) - _live_folders(then)
+        touched = [part for part, live in self._head["parts"].items() if added & set(live)]
+        changes = self._read_folders(added)
+        earlier = self._matching(_live_folders(then, touched), changes, self._id_column)
+        return self._compacted(earlier), self._compacted(earlier.unionByName(changes))

@@ -2,5 +2,5 @@
 
 Each module has a `keep_...` function, which takes any streaming DataFrame and a folder and returns
 a stream writer to start with the trigger of your choice. Beside it is a job that feeds the stream
-from a folder: first the stored history, then whatever has been delivered since.
+from an input table: first all its rows, and on each later run those that have been added since.
 """

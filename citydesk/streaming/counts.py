@@ -14,12 +14,13 @@ from citydesk.operators.periods import Tally, complete_months
 from citydesk.operators.topics import Topic, tag
 from citydesk.session import with_shuffle_partitions
 from citydesk.settings import CHART_START, RUN_DATE
-from citydesk.sinks.kept_table import KeptTable
+from citydesk.sinks.kept_table import Batch, KeptTable
 from citydesk.sources.datasets import OPEN_STATUS, REQUESTS
 from citydesk.sources.schemas import TEXT, TIME, WHOLE
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder, materialize
-from citydesk.streaming.inbox import catch_up, each_batch
+from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.progress import each_batch
 
 WINDOW_HOURS = 24
 
@@ -45,12 +46,14 @@ def keep_monthly_counts(
     table = monthly_counts_table(requests.sparkSession, folder)
     tally = Tally(topics, REQUESTS.dated_by)
 
-    def publish(months: DataFrame, batch_no: int) -> None:
+    def publish(months: DataFrame, batch: Batch) -> None:
+        # A replayed batch is published again, as Spark updates its state only by computing it.
+        table.has_applied(batch)
         # Any counted row gives an anchor, so the run date never stands in for one here.
         counts = complete_months(tally.by_topic(months), start, RUN_DATE).withColumns(
             {"year": F.year("month_start"), "month": F.month("month_start")}
         )
-        table.commit(counts, replacing=table.parts, batch=batch_no)
+        table.commit(counts, replacing=table.parts, batch=batch)
 
     return each_batch(tally.aggregate(requests), folder, publish).outputMode("complete")
 
@@ -65,8 +68,9 @@ def stream_monthly_counts(
     tables = InputTables(with_shuffle_partitions(spark, MONTHLY_STATE_PARTITIONS), input_dir)
     topics = tables.topics(REQUESTS, trend_only=True)
     folder = job_folder(spark, output_dir, "stream_monthly_counts")
-    history = tables.read(REQUESTS.name).select(*_COUNTED_COLUMNS)
-    catch_up(history, "loaded_at", folder, partial(keep_monthly_counts, topics=topics), n_batches)
+    source = Arrivals(tables, REQUESTS.name, _COUNTED_COLUMNS, "loaded_at")
+    keep = partial(keep_monthly_counts, topics=topics)
+    catch_up(source, folder, keep, [monthly_counts_table(spark, folder)], n_batches)
     return monthly_counts_table(spark, folder).read()
 
 
@@ -89,11 +93,11 @@ def keep_rolling_day_counts(
         spread = hourly.withColumn("later", F.explode(F.lit([n * HOUR for n in hours_later])))
         return spread.selectExpr("topic", "hour + later AS window_end", "n_rows", "n_open")
 
-    def add(batch: DataFrame, batch_no: int) -> None:
-        if table.has_applied(batch_no):
+    def add(rows: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
             return
         hourly = materialize(
-            batch.groupBy("topic", "hour").agg(
+            rows.groupBy("topic", "hour").agg(
                 F.count("*").alias("n_rows"), F.count_if("is_open").alias("n_open")
             )
         )
@@ -104,7 +108,7 @@ def keep_rolling_day_counts(
             .groupBy("topic", "window_end")
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_open").alias("n_open"))
         )
-        table.commit(totals, years, batch_no)
+        table.commit(totals, years, batch)
 
     dated = tag(requests, topics).where(F.isnotnull("topic_time"))
     events = dated.select(
@@ -125,7 +129,7 @@ def stream_rolling_day_counts(
     tables = InputTables(spark, input_dir)
     topics = tables.topics(REQUESTS)
     folder = job_folder(spark, output_dir, "stream_rolling_day_counts")
-    history = tables.read(REQUESTS.name).select(*_COUNTED_COLUMNS, REQUESTS.status)
+    source = Arrivals(tables, REQUESTS.name, (*_COUNTED_COLUMNS, REQUESTS.status), "loaded_at")
     keep = partial(keep_rolling_day_counts, topics=topics)
-    catch_up(history, "loaded_at", folder, keep, n_batches)
+    catch_up(source, folder, keep, [rolling_day_table(spark, folder)], n_batches)
     return rolling_day_table(spark, folder).read()

@@ -5,52 +5,66 @@ ingested release and is an input folder for the housing jobs.
 """
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citydesk.errors import StateError
 from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.frames import stack_labelled
 from citydesk.operators.versions import latest_per_key
-from citydesk.sinks.kept_table import KeptTable
+from citydesk.session import side_by_side
+from citydesk.sinks.kept_table import Batch, KeptTable
 from citydesk.sources.schemas import FEED_PANELS, SOURCE_CHECKS, TEXT, ddl
 from citydesk.sources.tables import InputTables
 from citydesk.storage import Folder, job_folder, materialize, save_table
-from citydesk.streaming.inbox import catch_up, each_batch
+from citydesk.streaming.inbox import INBOX, INTAKE, Arrivals, catch_up
+from citydesk.streaming.progress import PROGRESS, each_batch
 
 _log = logging.getLogger(__name__)
 
+INGEST, SKIP, FAIL = "ingest", "skip", "fail"
+
 # A feed's last ingested etag, last_modified and release_date.
 Version = tuple[str | None, str | None, date]
 
-_DECISION = {**SOURCE_CHECKS, "action": TEXT, "current_release": "date"}
+_DECISION = {**SOURCE_CHECKS, "action": TEXT, "current_release": "date", "reason": TEXT}
+
+# What a fresh start sets aside. The last two go last, as their disagreement is what calls for it.
+_STATE = ("versions", INTAKE, INBOX, "log", PROGRESS)
 
 
-def _remembered(memory: Folder) -> dict[str, Version]:
+def _remembered(memory: Folder, stream: str) -> dict[str, Version]:
     """The version last recorded for each feed; nothing if the record is missing or damaged."""
-    records = [name for name in memory.names() if name.endswith(".json")]
+    records = [name for name in memory.names() if name.startswith(stream)]
     try:
-        stored = memory.read_json(records[-1]) if records else {}
+        stored = memory.read_state(records[-1]) if records else {}
         return {
             feed: (etag, modified, date.fromisoformat(release))
             for feed, (etag, modified, release) in stored.items()
         }
-    except (ValueError, TypeError, AttributeError, Py4JError):
+    except (StateError, ValueError, TypeError):
         _log.warning("Cannot read the versions in %s; starting afresh", memory.path)
         return {}
 
 
-def decide(checks: DataFrame, known: Mapping[str, Version], etag_decides: bool) -> DataFrame:
-    """Give each check its `action`, `ingest` or `skip`, and the feed's `current_release` after it.
+def decide(
+    checks: DataFrame,
+    known: Mapping[str, Version],
+    objections: Mapping[tuple[str, date], str | None],
+    etag_decides: bool,
+) -> DataFrame:
+    """Give each check its `action`, the feed's `current_release` after it, and any `reason`.
 
     A check is skipped if either mark equals that of the last ingest; with `etag_decides`, only the
-    etag counts where both have one. Each decision depends on those before it, so a feed's checks,
+    etag counts where both have one. Otherwise it fails if there is an objection to its feed and
+    release, and else is ingested. Each decision depends on those before it, so a feed's checks,
     one a day, pass through in order, in constant memory.
     """
 
@@ -63,16 +77,20 @@ def decide(checks: DataFrame, known: Mapping[str, Version], etag_decides: bool)
     def in_turn(batches):
         versions = dict(known)
         for batch in batches:
-            actions, releases = [], []
+            actions, releases, reasons = [], [], []
             for check in batch.to_pylist():
-                feed = check["feed"]
+                feed, release = check["feed"], check["release_date"]
                 skip = feed in versions and is_unchanged(check, versions[feed])
-                if not skip:
-                    versions[feed] = check["etag"], check["last_modified"], check["release_date"]
-                actions.append("skip" if skip else "ingest")
-                releases.append(versions[feed][2])
-            acted = batch.append_column("action", pa.array(actions, pa.string()))
-            yield acted.append_column("current_release", pa.array(releases, pa.date32()))
+                reasons.append(None if skip else objections.get((feed, release)))
+                actions.append(SKIP if skip else FAIL if reasons[-1] else INGEST)
+                if actions[-1] == INGEST:
+                    versions[feed] = check["etag"], check["last_modified"], release
+                releases.append(versions[feed][2] if feed in versions else None)
+            yield (
+                batch.append_column("action", pa.array(actions, pa.string()))
+                .append_column("current_release", pa.array(releases, pa.date32()))
+                .append_column("reason", pa.array(reasons, pa.string()))
+            )
 
     ordered = checks.repartition("feed").sortWithinPartitions("checked_at", "check_id")
     return ordered.select(*SOURCE_CHECKS).mapInArrow(in_turn, ddl(_DECISION))
@@ -82,34 +100,77 @@ def check_log_table(spark: SparkSession, folder: str) -> KeptTable:
     return KeptTable(spark, f"{folder}/log", _DECISION)
 
 
-def keep_feeds_current(
-    checks: DataFrame, folder: str, panels: Mapping[str, DataFrame], etag_decides: bool = False
+def keep_feeds(
+    checks: DataFrame,
+    folder: str,
+    feeds: Collection[str],
+    ingest: Callable[[str, date], None],
+    objection: Callable[[str, date], str | None] | None = None,
+    etag_decides: bool = False,
 ) -> DataStreamWriter:
-    """Keep each feed's current table at the release of its last changed check.
+    """Call `ingest` with the feed and release of each changed check that meets no `objection`.
 
-    A batch writes the tables, then the log, and only then records the versions. So a stop at any
-    point leads to the same decisions again. Of a feed's ingests in one batch, only the last is
-    written, as it would replace the others at once.
+    A batch ingests, then writes the log, and only then records the versions. So a stop at any point
+    leads to the same decisions again. Of a feed's ingests in one batch, only the last is carried
+    out, as it would replace the others at once.
     """
     spark = checks.sparkSession
     log, memory = check_log_table(spark, folder), Folder(spark, f"{folder}/versions")
 
-    def refresh(batch: DataFrame, batch_no: int) -> None:
-        record = f"{batch_no:010d}.json"
-        if memory.has(record):
+    def objections(rows: DataFrame) -> dict[tuple[str, date], str | None]:
+        offered = rows.select("feed", "release_date").distinct().collect() if objection else []
+        return dict(zip(map(tuple, offered), side_by_side(spark, lambda x: objection(*x), offered)))
+
+    def refresh(rows: DataFrame, batch: Batch) -> None:
+        is_logged, record = log.has_applied(batch), f"{batch.stream}-{batch.number:010d}.json"
+        if is_logged and memory.has(record):
             return
-        versions = _remembered(memory)
-        decisions = materialize(decide(batch, versions, etag_decides))
-        ingests = decisions.where(F.col("action") == "ingest")
-        for ingest in latest_per_key(ingests, ["feed"], "checked_at", "check_id").collect():
-            release = panels[ingest.feed].where(F.col("release_date") == ingest.release_date)
-            save_table(release, f"{folder}/current/{FEED_PANELS[ingest.feed]}.parquet")
-            versions[ingest.feed] = ingest.etag, ingest.last_modified, ingest.release_date
-        if not log.has_applied(batch_no):
-            log.commit(decisions, batch=batch_no)
+        versions = _remembered(memory, batch.stream)
+        decisions = materialize(decide(rows, versions, objections(rows), etag_decides))
+        changed = decisions.where(F.col("action") == INGEST)
+        latest = latest_per_key(changed, ["feed"], "checked_at", "check_id").collect()
+        side_by_side(spark, lambda check: ingest(check.feed, check.release_date), latest)
+        versions |= {one.feed: (one.etag, one.last_modified, one.release_date) for one in latest}
+        if not is_logged:
+            log.commit(decisions, batch=batch)
         memory.create_json(record, versions)
+        log.compact()
+
+    return each_batch(checks.where(F.col("feed").isin(*feeds)), folder, refresh)
 
-    return each_batch(checks.where(F.col("feed").isin(*panels)), folder, refresh)
+
+def keep_feeds_current(
+    checks: DataFrame, folder: str, panels: Mapping[str, DataFrame], etag_decides: bool = False
+) -> DataStreamWriter:
+    """Keep each feed's current table at the release of its last changed check."""
+
+    def save(feed: str, release: date) -> None:
+        rows = panels[feed].where(F.col("release_date") == release)
+        save_table(rows, f"{folder}/current/{FEED_PANELS[feed]}.parquet")
+
+    return keep_feeds(checks, folder, panels, save, etag_decides=etag_decides)
+
+
+def follow_checks(
+    tables: InputTables,
+    folder: str,
+    keep: Callable[[DataFrame, str], DataStreamWriter],
+    n_batches: int,
+) -> None:
+    """Stream the new checks. Lost or damaged state is set aside for a fresh start."""
+    source = Arrivals(tables, "source_checks", tuple(SOURCE_CHECKS), "checked_at")
+
+    def run() -> None:
+        catch_up(source, folder, keep, [check_log_table(tables.spark, folder)], n_batches)
+
+    try:
+        run()
+    except StateError as error:
+        home, aside = Folder(tables.spark, folder), f"_superseded/{uuid.uuid4().hex}"
+        _log.warning("%s; starting afresh, with the old state in %s", error, aside)
+        for name in filter(home.has, _STATE):
+            home.promote(name, f"{aside}/{name}")
+        run()
 
 
 def housing_refresh_on_change(
@@ -124,7 +185,7 @@ def housing_refresh_on_change(
     panels = {feed: tables.read(panel, ["release_date"]) for feed, panel in FEED_PANELS.items()}
     folder = job_folder(spark, output_dir, "housing_refresh_on_change")
     keep = partial(keep_feeds_current, panels=panels, etag_decides=etag_decides)
-    catch_up(tables.read("source_checks", SOURCE_CHECKS), "checked_at", folder, keep, n_batches)
+    follow_checks(tables, folder, keep, n_batches)
 
     releases = {feed: panel.select("release_date") for feed, panel in panels.items()}
     sizes = (

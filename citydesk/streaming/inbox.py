@@ -1,54 +1,134 @@
-"""Feed a stream from a folder of deliveries, starting with a table's history."""
+"""Feed a stream with the rows of an input table that it has not seen yet, in order of arrival.
 
-from collections.abc import Callable
+    FOLDER/intake/000001/_files.json    the table's files when a run took in its new rows
+    FOLDER/intake/000001/delivery=0     those rows, as deliveries that still wait
+    FOLDER/inbox/input-000001-0         a delivery that has been handed to the stream
+"""
 
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citydesk.errors import InputError, StateError
 from citydesk.operators.batches import arrival_ranges
-from citydesk.storage import Folder, save_table
+from citydesk.sinks.kept_table import KeptTable
+from citydesk.sources.tables import InputTables
+from citydesk.storage import Folder, materialize
+from citydesk.streaming.progress import require_in_step
+
+INTAKE, INBOX = "intake", "inbox"
+
+_FILES = "_files.json"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Some `columns` of an input `table`, whose rows arrived in the order of `arrived_at`."""
+
+    tables: InputTables
+    table: str
+    columns: Sequence[str]
+    arrived_at: str
+
 
-BatchHandler = Callable[[DataFrame, int], None]
+def _intakes(home: Folder) -> list[str]:
+    return [name for name in home.subfolder(INTAKE).names() if name.isdigit()]
 
 
-def each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that passes each batch to `handle` and keeps its progress in `folder`.
+def _waiting(home: Folder) -> dict[str, str]:
+    """The deliveries that wait, earliest first, each with the place it will have in the inbox."""
+    places = {}
+    for intake in _intakes(home):
+        deliveries = home.subfolder(f"{INTAKE}/{intake}").partitions("delivery")
+        for no in sorted(deliveries, key=int):
+            places[f"{INTAKE}/{intake}/{deliveries[no]}"] = f"{INBOX}/input-{intake}-{no}"
+    return places
 
-    After a stop, the last batch may come again under the same number.
+
+def _beyond(rows: DataFrame, taken: DataFrame, table: str) -> DataFrame:
+    """The rows that are not among those `taken`, repeats counted. None of those may be missing."""
+    signed = rows.withColumn("_n", F.lit(1)).unionByName(taken.withColumn("_n", F.lit(-1)))
+    surplus = materialize(
+        signed.groupBy(*rows.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    )
+    if not surplus.where("_n < 0").isEmpty():
+        raise InputError(f"{table} has lost rows that were streamed; start a new output folder")
+    return surplus.withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).drop("_n")
+
+
+def _take_in(
+    source: Arrivals, rows: DataFrame, files: Mapping, home: Folder, n_batches: int
+) -> None:
+    """Stage the rows that no earlier run has staged, together with the list of their `files`.
+
+    If the table has only gained files, just those are read. If one was rewritten, the whole table
+    is held against the deliveries so far.
     """
-    writer = stream.writeStream.foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{folder}/progress")
+    intakes = _intakes(home)
+    delivered = [name for name in home.subfolder(INBOX).names() if name.startswith("input-")]
+    if not {name.split("-")[1] for name in delivered} <= set(intakes):
+        raise StateError(f"{home.path}/{INTAKE} lacks the record of a delivery")
+    known = home.read_state(
+        f"{INTAKE}/{intakes[-1]}/{_FILES}", ["files"]
+    )["files"] if intakes else {}
+    if intakes and known == files:
+        return
+    taken = [*_waiting(home), *(f"{INBOX}/{name}" for name in delivered)]
+    if known.items() <= files.items() or not taken:
+        new_files = [path for path, stamp in files.items() if known.get(path) != stamp]
+        rows = rows.where(F.col("_metadata.file_path").isin(new_files))
+    else:
+        reader = rows.sparkSession.read.schema(rows.schema)
+        earlier = reader.parquet(*(f"{home.path}/{name}" for name in taken))
+        rows = _beyond(rows.where(F.col("_metadata.file_path").isin(*files)), earlier, source.table)
+
+    ranges = arrival_ranges(rows, source.arrived_at, n_batches)
+    delivery = F.coalesce(*(F.when(in_range, no) for no, in_range in enumerate(ranges)))
+    draft = f"{INTAKE}/draft-{uuid.uuid4().hex}"
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
+        f"{home.path}/{draft}"
+    )
+    home.subfolder(draft).create_json(_FILES, {"files": files})
+    home.promote(draft, f"{INTAKE}/{int(max(intakes, default=0)) + 1:06d}")
 
 
 def catch_up(
-    history: DataFrame,
-    arrival: str,
+    source: Arrivals,
     folder: str,
     keep: Callable[[DataFrame, str], DataStreamWriter],
+    kept: Iterable[KeptTable],
     n_batches: int,
 ) -> None:
-    """Run the stream that `keep` defines over everything that it has not seen yet, then stop.
+    """Run the stream that `keep` defines over all rows of `source` that are new to it, then stop.
 
-    The first call replays `history`, unchanged, as `n_batches` deliveries in order of `arrival`,
-    and an interrupted replay goes on where it stopped. Later calls only pick up new deliveries:
-    subfolders of `FOLDER/inbox` with Parquet files that have the history's columns.
+    They come as up to `n_batches` deliveries, and an interrupted run goes on where it stopped. If
+    the progress, the deliveries or the tables `kept` by the stream are damaged or out of step, a
+    `StateError` is raised rather than rows being lost or doubled.
     """
-    spark = history.sparkSession
+    spark = source.tables.spark
     home = Folder(spark, folder)
-    if not home.has("history"):
-        ranges = arrival_ranges(history, arrival, n_batches)
-        delivery = F.coalesce(*(F.when(in_range, no) for no, in_range in enumerate(ranges)))
-        save_table(history.withColumn("delivery", delivery), f"{folder}/history.draft", "delivery")
-        home.promote("history.draft", "history")
-
-    stream = spark.readStream.schema(history.schema).parquet(f"{folder}/inbox/*")
-    waiting = Folder(spark, f"{folder}/history").partitions("delivery")
-    query = keep(stream, folder).start()
+    if require_in_step(home, kept) > len(home.subfolder(INBOX).names()):
+        raise StateError(f"{folder}/{INBOX} lacks deliveries that were streamed")
+    files = source.tables.file_stamps(source.table)
+    rows = source.tables.read(source.table, source.columns).select(*source.columns)
+    _take_in(source, rows, files, home, n_batches)
+
+    query = keep(
+        spark.readStream.schema(rows.schema).parquet(f"{folder}/{INBOX}/*"), folder
+    ).start()
     try:
         query.processAllAvailable()
-        for no in sorted(waiting, key=int):
-            home.promote(f"history/{waiting[no]}", f"inbox/history-{no}")
+        for waiting, place in _waiting(home).items():
+            home.promote(waiting, place)
             query.processAllAvailable()
+    except StreamingQueryException as error:
+        if "FOREACH_BATCH_USER_FUNCTION_ERROR" in str(error):
+            raise
+        raise StateError(f"The stream in {folder} cannot read its progress") from error
     finally:
         query.stop()

@@ -13,12 +13,13 @@ from citydesk.operators.anchors import anchored_rows, newest_dates
 from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.topics import Topic
 from citydesk.settings import WEEK_DAYS_BACK
-from citydesk.sinks.kept_table import KeptTable, id_bucket
+from citydesk.sinks.kept_table import Batch, KeptTable, id_bucket
 from citydesk.sources import schemas
 from citydesk.sources.datasets import INCIDENTS
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder
-from citydesk.streaming.inbox import catch_up, each_batch
+from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.progress import each_batch
 
 _POINT_COLUMNS = (
     "row_id",
@@ -40,15 +41,16 @@ def keep_landed_incidents(incidents: DataFrame, folder: str) -> DataStreamWriter
     A repeat can come at any later time, so Spark's deduplication could never forget an id, and it
     would send all copies of a row to one task. Instead, a batch collapses its own copies before
     the shuffle and is checked against the id column of the table's buckets that it touches.
+    The folders that batches add are compacted as they pile up.
     """
     table = landed_incidents_table(incidents.sparkSession, folder)
 
-    def land(batch: DataFrame, batch_no: int) -> None:
-        if table.has_applied(batch_no):
-            return
-        known = table.read(table.parts_of(batch))
-        new = batch.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
-        table.commit(new, batch=batch_no)
+    def land(rows: DataFrame, batch: Batch) -> None:
+        if not table.has_applied(batch):
+            known = table.rows_with_ids_of(rows, "row_id")
+            new = rows.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
+            table.commit(new, batch=batch)
+        table.compact()
 
     return each_batch(incidents, folder, land)
 
@@ -61,8 +63,10 @@ def stream_dedupe_incidents(
 ) -> DataFrame:
     """Land the incident rows that have arrived, without repeats, and list the landed table."""
     folder = job_folder(spark, output_dir, "stream_dedupe_incidents")
-    history = InputTables(spark, input_dir).read(INCIDENTS.name, schemas.INCIDENTS)
-    catch_up(history, "report_datetime", folder, keep_landed_incidents, n_batches)
+    tables = InputTables(spark, input_dir)
+    source = Arrivals(tables, INCIDENTS.name, tuple(schemas.INCIDENTS), "report_datetime")
+    kept = [landed_incidents_table(spark, folder)]
+    catch_up(source, folder, keep_landed_incidents, kept, n_batches)
     landed = landed_incidents_table(spark, folder).read()
     return landed.select(
         "row_id",
@@ -90,25 +94,26 @@ def keep_recent_points(
     """
     table = recent_points_table(incidents.sparkSession, folder)
 
-    def advance(batch: DataFrame, batch_no: int) -> None:
-        if table.has_applied(batch_no):
+    def advance(rows: DataFrame, batch: Batch) -> None:
+        if table.has_applied(batch):
             return
         anchors = {}
-        for topic, newest in newest_dates(batch, topics).items():
+        for topic, newest in newest_dates(rows, topics).items():
             anchor = max(newest, date.fromisoformat(table.notes.get(topic, str(newest))))
             if (anchor - newest).days <= days_back:
                 anchors[topic] = anchor
         if not anchors:
+            table.commit(None, batch=batch)
             return
         staying = (
             table.read(anchors)
             .withColumn("anchor_date", lookup("topic", anchors))
             .where(F.datediff("anchor_date", F.to_date(INCIDENTS.dated_by)) <= days_back)
         )
-        located = batch.where(INCIDENTS.point.is_located())
+        located = rows.where(INCIDENTS.point.is_located())
         arriving = anchored_rows(located, topics, anchors, days_back).select(*staying.columns)
         notes = {**table.notes, **{topic: str(anchor) for topic, anchor in anchors.items()}}
-        table.commit(staying.unionByName(arriving), anchors, batch_no, notes)
+        table.commit(staying.unionByName(arriving), anchors, batch, notes)
 
     return each_batch(incidents, folder, advance)
 
@@ -122,9 +127,8 @@ def stream_recent_points(
     """Bring each incident topic's latest week of map points up to date, and return the points."""
     tables = InputTables(spark, input_dir)
     folder = job_folder(spark, output_dir, "stream_recent_points")
-    history = tables.read(INCIDENTS.name).select(
-        *_POINT_COLUMNS, "incident_subcategory", "report_datetime"
-    )
+    columns = (*_POINT_COLUMNS, "incident_subcategory", "report_datetime")
+    source = Arrivals(tables, INCIDENTS.name, columns, "report_datetime")
     keep = partial(keep_recent_points, topics=tables.topics(INCIDENTS))
-    catch_up(history, "report_datetime", folder, keep, n_batches)
+    catch_up(source, folder, keep, [recent_points_table(spark, folder)], n_batches)
     return recent_points_table(spark, folder).read().drop(INCIDENTS.dated_by)

@@ -1,6 +1,7 @@
 """What the streaming jobs hold once they have seen a whole table, restated in DuckDB SQL."""
 
 from citydesk.functions.sql import incident_topics, is_located, month_start, request_topics
+from citydesk.plans.housing.sql import CHART_CELLS_BY_RELEASE, CHARTABLE_RELEASES
 
 MONTHLY_COUNTS = f"""
 SELECT topic, year(requested_datetime)::INT AS year, month(requested_datetime)::INT AS month,
@@ -63,3 +64,16 @@ SELECT decided.check_id, decided.feed, if(ingested = decided.check_id, 'ingest',
            AS current_rows
 FROM decided JOIN checks AS known ON known.check_id = ingested
 """
+
+HOUSING_CHART_CELLS = f"""
+WITH usable AS (
+    FROM source_checks SEMI JOIN ({CHARTABLE_RELEASES}) USING (feed, release_date)
+), rebuilt AS (
+    SELECT feed, check_id, release_date FROM usable
+    SEMI JOIN (FROM ({CHECK_DECISIONS.replace("FROM source_checks", "FROM usable")})
+               WHERE action = 'ingest') USING (check_id)
+    QUALIFY row_number() OVER (PARTITION BY feed ORDER BY checked_at DESC, check_id DESC) = 1
+)
+SELECT feed, metric, place, date, value, value_rolling_12m, check_id, release_date
+FROM ({CHART_CELLS_BY_RELEASE}) JOIN rebuilt USING (feed, release_date)
+"""

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.ordering import consecutive_pairs
 from citydesk.operators.versions import latest_per_key
-from citydesk.sinks.kept_table import KeptTable, id_bucket
+from citydesk.sinks.kept_table import Batch, KeptTable, KeyedTable
 from citydesk.sources.datasets import REQUESTS
 from citydesk.sources.schemas import SERVICE_REQUESTS, TEXT, TIME, WHOLE, subset
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder
-from citydesk.streaming.inbox import catch_up, each_batch
+from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.progress import each_batch
 
 _ID = REQUESTS.record_id
 _VERSION = subset(SERVICE_REQUESTS, (_ID, "loaded_at", "status_description"))
@@ -45,26 +46,31 @@ def status_changes_table(spark: SparkSession, folder: str) -> KeptTable:
     return KeptTable(spark, f"{folder}/changes", _CHANGE)
 
 
+def latest_statuses_table(spark: SparkSession, folder: str) -> KeyedTable:
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, [_ID], "loaded_at")
+
+    return KeyedTable(spark, f"{folder}/latest", _VERSION, _ID, newest)
+
+
 def keep_status_changes(requests: DataFrame, folder: str) -> DataStreamWriter:
     """Append the status changes of batches that come in the order of their loads.
 
     Each request's latest status is kept in a table and never expires, since a request can be
     reopened after years. The changes are committed before that table, so that a batch which is
-    replayed after a stop still finds the statuses it started from.
+    replayed after a stop still finds the statuses it started from. A batch looks up and writes
+    only its own requests.
     """
     spark = requests.sparkSession
-    changes = status_changes_table(spark, folder)
-    latest = KeptTable(spark, f"{folder}/latest", _VERSION, id_bucket(spark, _ID))
-
-    def compare(batch: DataFrame, batch_no: int) -> None:
-        if latest.has_applied(batch_no):
-            return
-        touched = latest.parts_of(batch)
-        known = latest.read(touched)
-        if not changes.has_applied(batch_no):
-            changes.commit(status_changes(known, batch), batch=batch_no)
-        newest = latest_per_key(known.unionByName(batch), [_ID], "loaded_at")
-        latest.commit(newest, touched, batch_no)
+    changes, latest = status_changes_table(spark, folder), latest_statuses_table(spark, folder)
+
+    def compare(rows: DataFrame, batch: Batch) -> None:
+        if not changes.has_applied(batch):
+            changes.commit(status_changes(latest.current_of(rows), rows), batch=batch)
+        if not latest.has_applied(batch):
+            latest.upsert(rows, batch)
+        changes.compact()
+        latest.compact()
 
     return each_batch(requests.select(*_VERSION), folder, compare)
 
@@ -77,6 +83,7 @@ def stream_status_changes(
 ) -> DataFrame:
     """Log every load that changed the status of a known request, and return the log."""
     folder = job_folder(spark, output_dir, "stream_status_changes")
-    history = InputTables(spark, input_dir).read(REQUESTS.name).select(*_VERSION)
-    catch_up(history, "loaded_at", folder, keep_status_changes, n_batches)
+    source = Arrivals(InputTables(spark, input_dir), REQUESTS.name, tuple(_VERSION), "loaded_at")
+    kept = [status_changes_table(spark, folder), latest_statuses_table(spark, folder)]
+    catch_up(source, folder, keep_status_changes, kept, n_batches)
     return status_changes_table(spark, folder).read()

@@ -16,6 +16,7 @@ from tests.support import RULES, at, listing_file, page, request, rows, stopping
 def test_unreadable_pages_are_quarantined_with_a_reason(spark, input_of, output):
     malformed = [None, "", '[{"a": "1"', "[{}] x", "[{}],[{}]"]
     malformed += ["[{},]", "[{'a': 1}]", '[{"a": NaN}]', '{"results": [], "a": }']
+    malformed += ['[{"record_id":"4"}]], "x": [[]', '[]], "bare": [[]', "[], []]}", '[{"a": "']
     other_json = ["[1]", "[{}, null]", '"text"', '{"error": true}', '{"results": {}}']
     attempts = [page(body) for body in malformed + other_json]
     attempts += [page([], status=500), page([], status=None), page([{"source": "Web"}])]
@@ -33,6 +34,15 @@ def test_unreadable_pages_are_quarantined_with_a_reason(spark, input_of, output)
     assert rows(spark.read.parquet(f"{output}/land_request_pages/records"), "source") == [("Web",)]
 
 
+def test_a_bad_nested_value_costs_only_its_own_field(spark, input_of):
+    body = """[{"record_id": "1", "location": {"type": "a", "type": "b", "coordinates": [1.5, 2]}},
+               {"record_id": "2", "location": {"coordinates": [{"a": 1, "a": 2}, 2]}}]"""
+    landed = pages.land_permit_responses(
+        spark, input_of(portal_pages=[page(body, dataset="permits")])
+    )
+    assert rows(landed, "record_id", "longitude", "latitude") == [(1, 1.5, 2), (2, None, None)]
+
+
 def test_a_long_pull_is_chained_across_runs_of_offsets(spark, input_of, monkeypatch):
     monkeypatch.setattr("citydesk.sources.pages._OFFSETS_PER_RUN", 4)
     sizes_by_pull = {1: [2, 2, 2, 2, 1], 2: [2, 1, 2, 2, 1], 3: [2, 2, None, None, 0], 4: [2, 2]}
@@ -106,9 +116,7 @@ def test_upsert_does_not_depend_on_order_or_replays(spark, nightly_loads, output
     ]
 
 
-def test_upsert_survives_a_stop_and_rewrites_only_what_it_touches(
-    spark, nightly_loads, output, monkeypatch
-):
+def test_upsert_survives_a_stop_and_rewrites_nothing(spark, nightly_loads, output, monkeypatch):
     by_night, _ = nightly_loads
 
     def stored():
@@ -123,8 +131,32 @@ def test_upsert_survives_a_stop_and_rewrites_only_what_it_touches(
     current = loads.CurrentRequests(spark, output)
     current.apply(by_night[1])
     assert rows(stored(), "status_description") == [("Open",), ("X",)]
-    assert len(files_before & set(stored().inputFiles())) == 1
-    assert len(current.table.superseded_folders()) == 2
+    assert files_before < set(stored().inputFiles())
+    assert len(current.table.superseded_folders()) == 1
+
+
+def test_scattered_loads_write_their_own_rows_and_compaction_bounds_the_folders(
+    spark, input_of, output, monkeypatch
+):
+    monkeypatch.setattr("citydesk.sinks.kept_table.FOLDERS_PER_TIER", 3)
+    ids = [bucket * 262_144 + no for bucket in range(4) for no in range(50)]
+    versions = [request("2025-01-05", id=id, loaded="2025-03-01") for id in ids]
+    for night in range(2, 6):
+        versions += [
+            request("2025-02-05", id=id, loaded=f"2025-03-0{night}") for id in ids[night::50]
+        ]
+    tables = InputTables(spark, input_of(service_requests=versions, topic_rules=RULES))
+    counts = loads.MonthlyRequestCounts(spark, output, tables.topics(REQUESTS))
+
+    written, live = [], []
+    for night in range(1, 6):
+        counts.apply(tables.read(REQUESTS.name).where(F.dayofmonth("loaded_at") == night))
+        stored = spark.read.parquet(f"{output}/ledger/data", recursiveFileLookup=True)
+        written.append(stored.count() - sum(written))
+        live.append(len(counts.ledger.read().inputFiles()))
+    assert written == [200, 4, 4 + 200, 4, 4]
+    assert live == [4, 8, 4, 8, 12]
+    assert rows(counts.table.read(), "n_requests") == [(16,), (184,)]
 
 
 @pytest.mark.parametrize("stopped_table", ["ledger", "counts"])

@@ -147,9 +147,12 @@ def test_status_changes_are_logged_once(spark, stream, output, monkeypatch, stop
     ]
 
 
-def test_a_backfill_resumes_and_then_takes_new_deliveries(spark, input_of, output, monkeypatch):
+@pytest.mark.parametrize("step", ["incidents/commits", "intake/", "inbox/"])
+def test_a_backfill_resumes_and_then_takes_new_deliveries(
+    spark, input_of, output, monkeypatch, step
+):
     given = input_of(incidents=[incident(f"2025-10-0{day}", row_id=day) for day in range(1, 10)])
-    with stopping_before(monkeypatch, "incidents/commits", nth=2):
+    with stopping_before(monkeypatch, step, nth=2):
         incidents.stream_dedupe_incidents(spark, given, output)
     assert incidents.stream_dedupe_incidents(spark, given, output).count() == 9
 
