@@ -8,27 +8,41 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citydesk.errors import InputError
-from citydesk.plans import nightly
+from citydesk.errors import IncompleteScanError, InputError, StateError
+from citydesk.plans import catalog, nightly
 from citydesk.plans.charts import forecast, trends
 from citydesk.plans.charts import reports as chart_reports
 from citydesk.plans.housing import county, metro, national, releases
-from citydesk.plans.ingest import listings, loads, pages
+from citydesk.plans.ingest import listings, loads, pages, portal
 from citydesk.plans.maps import points, tooltips
 from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.quality import profiles, vocabulary
-from citydesk.plans.records import addresses, backlog, businesses, exports, permits, summaries
+from citydesk.plans.records import (
+    addresses,
+    backlog,
+    businesses,
+    exports,
+    permits,
+    resolution,
+    summaries,
+)
 from citydesk.plans.spatial import neighbours, overviews
 from citydesk.session import build_session
+from citydesk.sources.datasets import CITY_DATASETS
+from citydesk.sources.page_client import HttpTransport
 from citydesk.storage import job_folder, save_table
-from citydesk.streaming import counts, housing, incidents, statuses
+from citydesk.streaming import counts, housing, housing_charts, incidents, statuses
 
 _log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+# The one job that reads from a service; its input folder holds only the rules and texts.
+PORTAL_JOB = "portal_to_products"
+
 _JOB_MODULES = (
     nightly,
+    catalog,
     trends,
     chart_reports,
     forecast,
@@ -50,12 +64,14 @@ _JOB_MODULES = (
     businesses,
     addresses,
     backlog,
+    resolution,
     neighbours,
     overviews,
     counts,
     incidents,
     statuses,
     housing,
+    housing_charts,
 )
 
 
@@ -92,13 +108,16 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citydesk", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (jobs() | {PORTAL_JOB: portal.publish_from_portal}).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder of input tables")
         command.add_argument("--output", required=True, help="folder that gets a subfolder per job")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
+    commands.choices[PORTAL_JOB].add_argument(
+        "--service", required=True, help="the datasets' URL, with {table} for each one's name"
+    )
     return parser
 
 
@@ -106,6 +125,10 @@ def run_job(
     spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object
 ) -> DataFrame:
     """Run a job. The result of one that publishes nothing itself is saved as a Parquet table."""
+    if name == PORTAL_JOB:
+        url = options.pop("service")
+        transports = {one.name: HttpTransport(url.format(table=one.name)) for one in CITY_DATASETS}
+        return portal.publish_from_portal(spark, transports, input_dir, output_dir, **options)
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **options)
@@ -120,10 +143,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = run_job(build_session(), name, input_dir, output_dir, **options)
-    except InputError as error:
+    except (InputError, IncompleteScanError, StateError) as error:
         _log.error("%s failed: %s", name, error)
         return 1
-    _log.info("%s finished; see %s/%s", name, output_dir, name)
+    _log.info("%s finished; see %s", name, output_dir)
     if name != nightly.nightly_refresh.__name__:
         return 0
     result.show(truncate=False)

@@ -53,6 +53,14 @@ def hour_start(time: Column | str) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def weekdays_later(time: Column, n_weekdays: Column) -> Column:
+    """The same time of day on the nth following day from Monday to Friday, for n of 1 or more."""
+    weekday = F.weekday(F.to_date(time))
+    from_monday = F.least(weekday, F.lit(4)) + n_weekdays
+    n_days = from_monday + 2 * F.floor(from_monday / 5) - weekday
+    return time + F.make_dt_interval(n_days.cast("int"))
+
+
 def micros_in(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 

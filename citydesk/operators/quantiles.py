@@ -1,16 +1,19 @@
-"""Exact quantiles of a value that takes few distinct values, such as a number of days."""
+"""Exact, linearly interpolated quantiles, without holding any group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citydesk.operators.joins import join_summary
+from citydesk.operators.ordering import with_position
+
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
     """Per group: `n_rows`, the non-null `n_values`, and each named quantile of those.
 
-    Quantiles are interpolated linearly and read off the running total of a histogram, so no task
-    holds a group's rows.
+    For a value with few distinct values, such as a number of days: the quantiles are read off the
+    running total of a histogram.
     """
     group = Window.partitionBy(*keys)
     n_filled = F.when(F.isnotnull(value), F.col("count")).otherwise(0)
@@ -37,3 +40,25 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares:
         F.sum("count").alias("n_rows"),
         *(quantile(share).alias(name) for name, share in shares.items()),
     )
+
+
+def ranked_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **shares: float
+) -> DataFrame:
+    """Each named quantile of the non-null values, for the groups of non-null `keys` that have any.
+
+    For a value that hardly repeats: the rows are numbered in a distributed sort, and each quantile
+    is made of the one or two rows at its position.
+    """
+    placed = with_position(rows.where(F.isnotnull(value)).select(*keys, value), [*keys, value])
+    groups = placed.groupBy(*keys).agg(F.min("position").alias("start"), F.count("*").alias("n"))
+
+    def quantile(share: float) -> Column:
+        distance = F.abs(F.col("position") - F.col("start") - (F.col("n") - 1) * share)
+        return F.sum(F.when(distance < 1, (1 - distance) * F.col(value)))
+
+    return (
+        join_summary(placed, groups, keys)
+        .groupBy(*keys)
+        .agg(*(quantile(share).alias(name) for name, share in shares.items()))
+    )

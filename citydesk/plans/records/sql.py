@@ -232,3 +232,31 @@ FROM (SELECT *, {COST} AS cost FROM permits)
 WHERE issued_date IS NOT NULL AND cost IS NOT NULL
 GROUP BY ALL
 """
+
+REQUEST_RESOLUTION_TIMES = f"""
+WITH requests AS (
+    SELECT topic, requested_datetime AS requested,
+           (SELECT max(closed_datetime) FROM request_closures AS closing
+            WHERE closing.service_request_id = tagged.service_request_id
+              AND closed_datetime BETWEEN tagged.requested_datetime AND {CLOCK}) AS closed,
+           CASE topic WHEN 'street_cleaning' THEN 21 WHEN 'graffiti' THEN 20 WHEN 'trees' THEN 90
+           END AS n_days,
+           CASE topic WHEN 'abandoned_vehicles' THEN 5 WHEN 'sewage' THEN 1
+                      WHEN 'street_defects' THEN 3 END AS n_weekdays
+    FROM (SELECT DISTINCT topic, service_request_id, requested_datetime FROM {request_topics()}
+          SEMI JOIN {CURRENT_REQUESTS} AS latest USING (service_request_id, loaded_at)) AS tagged
+    WHERE requested_datetime IS NOT NULL
+), timed AS (
+    SELECT *, (epoch_us(closed) - epoch_us(requested)) / 3600e6 AS hours,
+           requested + to_days(coalesce(n_days, list_filter([1, 2, 3, 4, 5, 6, 7],
+               lambda later: isodow(requested + to_days(later)) <= 5)[n_weekdays])) AS deadline
+    FROM requests
+)
+SELECT topic, {month_start("requested")} AS month_start, count(*) AS n_requests,
+       count(closed) AS n_closed, quantile_cont(hours, 0.5) AS median_hours,
+       quantile_cont(hours, 0.9) AS p90_hours,
+       if(count(deadline) > 0, count(*) FILTER (deadline <= {CLOCK}), NULL) AS n_due,
+       if(count(deadline) > 0, count(*) FILTER (deadline BETWEEN closed AND {CLOCK}), NULL)
+           AS n_on_time
+FROM timed GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""The summary of a nightly refresh in which no job fails, restated in DuckDB SQL."""
+"""What a nightly refresh in which no job fails publishes, restated in DuckDB SQL."""
 
 from citydesk.plans.charts import sql as charts
 from citydesk.plans.housing import sql as housing
@@ -23,3 +23,68 @@ NIGHTLY_SUMMARY = " UNION ALL ".join(
     f"SELECT '{job}' AS job, true AS succeeded, count(*) AS n_rows FROM ({statement})"
     for job, statement in _PRODUCTS.items()
 )
+
+
+def _points(statement: str, dataset: str, record_id: str, address: str = "address") -> str:
+    return f"""SELECT '{dataset}' AS dataset, topic, anchor_date, {record_id} AS record_id,
+        latitude, longitude, {address} AS address, neighborhood FROM ({statement})"""
+
+
+def _cells(matrix: str, dataset: str, topic: str = "topic") -> str:
+    return f"""SELECT '{dataset}' AS dataset, {topic} AS topic,
+        strptime(year || month, 'y%Y%b')::DATE AS date, value
+        FROM ({matrix}) UNPIVOT (value FOR year IN (y2020, y2021, y2022, y2023, y2024, y2025))"""
+
+
+_BUSINESS_TOPIC = "'business_activity'"
+
+_POINTS = " UNION ALL ".join(
+    [
+        _points(maps.SERVICE_REQUEST_POINTS, "service_requests", "service_request_id"),
+        _points(maps.INCIDENT_POINTS, "incidents", "row_id", "incident_address"),
+        _points(maps.PERMIT_POINTS, "permits", "record_id"),
+        _points(
+            f"SELECT *, {_BUSINESS_TOPIC} AS topic FROM ({maps.BUSINESS_POINTS})",
+            "businesses",
+            "location_id",
+        ),
+    ]
+)
+_TREND_CELLS = " UNION ALL ".join(
+    [
+        _cells(charts.SERVICE_REQUEST_TREND, "service_requests"),
+        _cells(charts.INCIDENT_TREND, "incidents"),
+        _cells(charts.PERMIT_TREND, "permits"),
+        _cells(charts.BUSINESS_TREND, "businesses", _BUSINESS_TOPIC),
+    ]
+)
+
+CITY_POINTS_AND_CELLS = f"""
+SELECT 'map' AS kind, dataset, topic, anchor_date AS date, 1::BIGINT AS n_rows, record_id, latitude,
+       longitude, address, neighborhood
+FROM ({_POINTS})
+UNION ALL BY NAME
+SELECT 'chart' AS kind, dataset, topic, date, value AS n_rows FROM ({_TREND_CELLS})
+"""
+
+PRODUCT_CATALOG = f"""
+WITH maps AS (
+    SELECT dataset, topic, anchor_date, count(*) AS n_mapped FROM ({_POINTS}) GROUP BY ALL
+), charts AS (
+    SELECT dataset, topic, count(value) AS n_values, min(date) AS first, max(date) AS last
+    FROM ({_TREND_CELLS}
+          UNION ALL SELECT 'metro_panel', metric, if(value IS NULL, NULL, date), value
+                    FROM ({housing.METRO_METRIC_SERIES}) WHERE year(date) >= 2020
+          UNION ALL SELECT 'county_panel', metric, if(value IS NULL, NULL, date), value
+                    FROM ({housing.COUNTY_COMPARISON})
+                    UNPIVOT INCLUDE NULLS (value FOR metric IN (price_per_sqft, median_price)))
+    GROUP BY ALL
+)
+SELECT *, 'Data updated on Nov. 10, 2025' AS note FROM (
+    SELECT 'map' AS kind, dataset, topic, n_mapped AS n_values,
+           anchor_date - if(dataset = 'service_requests', 0, 7) AS first_date,
+           anchor_date AS last_date, {maps.MAP_CAPTION} AS caption
+    FROM maps AS product
+    UNION ALL
+    SELECT 'chart', *, coalesce({maps.own_caption("chart")}, '') FROM charts AS product)
+"""

@@ -49,3 +49,7 @@ COUNTY_LABELS = {
     "solano, ca": "Solano County",
     "sonoma, ca": "Sonoma County",
 }
+
+# The longest response times that the city quotes for request topics, in days or in weekdays.
+QUOTED_DAYS = {"street_cleaning": 21, "graffiti": 20, "trees": 90}
+QUOTED_WEEKDAYS = {"abandoned_vehicles": 5, "sewage": 1, "street_defects": 3}

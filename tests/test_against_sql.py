@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from citydesk.plans import nightly
+from citydesk.plans import catalog, nightly
 from citydesk.plans import sql as nightly_sql
 from citydesk.plans.charts import trends
 from citydesk.plans.charts import reports as chart_reports
@@ -18,16 +18,25 @@ from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.maps import sql as maps_sql
 from citydesk.plans.quality import profiles, vocabulary
 from citydesk.plans.quality import sql as quality_sql
-from citydesk.plans.records import addresses, backlog, businesses, exports, permits, summaries
+from citydesk.plans.records import (
+    addresses,
+    backlog,
+    businesses,
+    exports,
+    permits,
+    resolution,
+    summaries,
+)
 from citydesk.plans.records import sql as records_sql
 from citydesk.plans.spatial import neighbours, overviews
 from citydesk.plans.spatial import sql as spatial_sql
-from citydesk.streaming import counts, housing, incidents, statuses
+from citydesk.streaming import counts, housing, housing_charts, incidents, statuses
 from citydesk.streaming import sql as streaming_sql
 from tests.support import assert_same_table, query
 
 STATEMENTS = {
     nightly.nightly_refresh: nightly_sql.NIGHTLY_SUMMARY,
+    catalog.publish_product_catalog: nightly_sql.PRODUCT_CATALOG,
     trends.service_request_trend: charts_sql.SERVICE_REQUEST_TREND,
     trends.incident_trend: charts_sql.INCIDENT_TREND,
     trends.permit_trend: charts_sql.PERMIT_TREND,
@@ -96,6 +105,7 @@ STATEMENTS = {
     addresses.top_addresses_by_topic: records_sql.TOP_ADDRESSES_BY_TOPIC,
     addresses.repeat_request_episodes: records_sql.REPEAT_REQUEST_EPISODES,
     backlog.open_request_backlog: records_sql.OPEN_REQUEST_BACKLOG,
+    resolution.request_resolution_times: records_sql.REQUEST_RESOLUTION_TIMES,
     neighbours.requests_near_incidents: spatial_sql.REQUESTS_NEAR_INCIDENTS,
     neighbours.duplicate_report_clusters: spatial_sql.DUPLICATE_REPORT_CLUSTERS,
     overviews.marker_cluster_cells: spatial_sql.MARKER_CLUSTER_CELLS,
@@ -106,6 +116,7 @@ STATEMENTS = {
     incidents.stream_dedupe_incidents: streaming_sql.LANDED_INCIDENTS,
     statuses.stream_status_changes: streaming_sql.STATUS_CHANGES,
     housing.housing_refresh_on_change: streaming_sql.CHECK_DECISIONS,
+    housing_charts.housing_feed_to_charts: streaming_sql.HOUSING_CHART_CELLS,
 }
 
 # These jobs fail without housing rows, as the housing and nightly tests check.
