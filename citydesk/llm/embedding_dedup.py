@@ -2,7 +2,7 @@
 
 Equal vectors are collapsed first. Every distinct vector lives in its nearest cell and visits the
 next nearest, as many as the target recall needs. Visitors are verified against a cell's residents
-in blocks, so a crowded cell becomes many tasks, which return counts and a spanning forest, no pairs.
+in blocks, so a crowded cell becomes many tasks, which return only counts and a spanning forest.
 """
 
 import math
@@ -91,7 +91,9 @@ def _measure_recall(
         n_links = n_found = 0
         for batch in batches:
             for positions, units in by_width(batch["vector"]):
-                own, cells = batch["group"].to_numpy()[positions], index.nearest_cells(units, n_cells)
+                own, cells = batch["group"].to_numpy()[positions], index.nearest_cells(
+                    units, n_cells
+                )
                 for group, unit, visited in zip(*asking.get(units.shape[1], ())):
                     linked = cells[(own == group) & (units @ unit >= min_cosine)]
                     n_links, n_found = n_links + len(linked), n_found + meet(visited, linked).sum()
@@ -176,12 +178,14 @@ def _members(blocks: pa.ListArray):
 
 
 def _verify(pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """For each `node` with links in a pair of blocks: the rows it links to, and its `root` there."""
+    """For each `node` with links in a pair of blocks: their number, and its `root` there."""
 
     def verify(batches):
         for batch in batches:
             found = []
-            for visitors, residents in zip(_members(batch["visitors"]), _members(batch["residents"])):
+            for visitors, residents in zip(
+                _members(batch["visitors"]), _members(batch["residents"])
+            ):
                 (a, a_copies, is_home, a_units), (b, b_copies, _, b_units) = visitors, residents
                 # Residents of one cell visit each other, so their pairs count in one direction.
                 links = (a_units @ b_units.T >= min_cosine) & (~is_home[:, None] | (a[:, None] < b))

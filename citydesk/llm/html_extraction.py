@@ -98,7 +98,7 @@ def _log_odds(blocks: list[Block], elements: list[Element], model: BlockModel) -
 
 
 def _smoothness(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, float]]:
-    """Edges to the block before, weaker with the steps through the tree, and to the sibling before."""
+    """Edges to the block before, weaker the farther it is in the tree, and to the last sibling."""
     last_child = {}
     for no, block in enumerate(blocks):
         if no:

@@ -54,7 +54,9 @@ class Mixture:
     def __post_init__(self):
         numbers = (*self.weights.values(), self.max_epochs, self.total_tokens or 0)
         if not self.levels or not all(0 <= number < math.inf for number in numbers):
-            raise ValueError("A mixture needs a level, and numbers that are finite and not negative")
+            raise ValueError(
+                "A mixture needs a level, and numbers that are finite and not negative"
+            )
 
     def weight_of(self, node: Path) -> float:
         everywhere = (ANY,) * (len(node) - 1) + node[-1:]
@@ -150,7 +152,11 @@ def mix_sources(
         .withColumn(own, identity)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan.n_full)))
         .withColumn("draw", _draw(F.col(own), F.col("epoch"), mixture.seed))
-        .where((F.col("epoch") < plan.n_full) | (draw < plan.draw) | ((draw == plan.draw) & plan.is_taken))
+        .where(
+            (F.col("epoch") < plan.n_full) | (draw < plan.draw) | (
+                (draw == plan.draw) & plan.is_taken
+            )
+        )
         .withColumn("leaf_quota", plan.quota)
         .drop(name, own)
     )

@@ -35,7 +35,7 @@ _VOTES_AT_ONCE = 65_535
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The signed 64-bit fingerprint of a UTF-8 text: the bits set in over half its shingles' hashes.
+    """A UTF-8 text's signed 64-bit fingerprint: the bits set in over half its shingles' hashes.
 
     A-Z is lowered first. Fewer words than a shingle has make one shingle, and none give 0.
     """
@@ -153,7 +153,9 @@ def find_near_duplicates(
     """
     grouped = _grouped(docs, max_distance, shingle_words, tree_size, id_column, text_column)
     return grouped.select(
-        F.col("document.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
+        F.col("document.id").alias(id_column), "fingerprint", F.col("first.id").alias(
+            "component_id"
+        )
     )
 
 

@@ -54,22 +54,3 @@ def least_reachable(nodes, links):
             merged = group[a] | group[b]
             group.update(dict.fromkeys(merged, merged))
     return {node: min(members) for node, members in group.items()}
-
-
-def executed_plans(spark, run):
-    """The physical plans of all queries that `run` executes."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = store.executionsList()
-        return (listed.apply(no) for no in reversed(range(listed.size())))
-
-    last = next((one.executionId() for one in executions()), -1)
-    run()
-    plans = []
-    for one in executions():
-        if one.executionId() <= last:
-            break
-        plans.append(one.physicalPlanDescription())
-    return "\n".join(plans)

@@ -26,7 +26,9 @@ def library():
 
 def merged_by_scanning(piece, ranks):
     parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while pairs := [
+        (ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
+    ]:
         _, at = min(pairs)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]

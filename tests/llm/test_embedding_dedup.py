@@ -34,7 +34,9 @@ def clustered():
 def test_the_traversal_lists_cells_from_the_nearest():
     units = unit_rows(np.random.default_rng(2).normal(size=(300, 7)))
     index = MultiIndex.fit(units, 6)
-    centres = np.array([np.append(first, second) for first in index.first for second in index.second])
+    centres = np.array(
+        [np.append(first, second) for first in index.first for second in index.second]
+    )
     expected = np.argsort(((units[:, None] - centres) ** 2).sum(axis=2))
     for n_cells in (1, 4, 36, 99):
         assert (index.nearest_cells(units, n_cells) == expected[:, :n_cells]).all()
@@ -63,7 +65,9 @@ def test_awkward_vectors(spark):
     alone = [(10 + no, vector, 1) for no, vector in enumerate(unusable * 2)]
     alone += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0], 2)]
     alone += [(33, [1.0, 2.0, 0.0], 1), (34, [1.0] * 50_000, 1), (None, [-1.0, -2.0], 1)]
-    linked = [(2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (1, [1e38, 2e38], 1), (None, [1e-30, 2e-30], 1)]
+    linked = [
+        (2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (1, [1e38, 2e38], 1), (None, [1e-30, 2e-30], 1)
+    ]
     table = with_clashes(spark.createDataFrame(alone + linked, SCHEMA))
     expected = [(no, 0, no, True) for no, *_ in alone] + [(no, 3, 1, no == 1) for no, *_ in linked]
     assert bag(find_similar_embeddings(table).rows) == Counter(expected)

@@ -33,7 +33,8 @@ LAYOUTS = {
     "furniture inside": f"""<article><h1>Title</h1><p>{A}</p><div class="ad">{OTHER}</div>
         <p>Short</p><form><label>Your mail</label><button>Go</button></form><p hidden>{C}</p>
         <script>a = "</p><p>no"</script><style>p {{}}</style><!-- <p>no --><p>{B}</p></article>""",
-    "nothing closed": f"<title>T</title><nav>{MENU}</nav><article><h1>Title</h1><p><b>{A}<br><p>Short<p>{B}",
+    "nothing closed": f"""<title>T</title><nav>{MENU}</nav><article><h1>Title</h1>
+        <p><b>{A}<br><p>Short<p>{B}""",
 }
 
 
@@ -78,7 +79,9 @@ def test_awkward_deep_and_long_pages(spark):
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>" + "<p>".join(many), "\n\n".join(many)),
     ]
-    pages = spark.createDataFrame([(None, page, 5) for page, _ in cases], "url string, html string, text int")
+    pages = spark.createDataFrame(
+        [(None, page, 5) for page, _ in cases], "url string, html string, text int"
+    )
     extracted = extract_main_text(with_clashes(pages))
     assert bag(extracted, "html", "text") == Counter(cases)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from citydesk.llm.edit_distance import parity_sketch, sketches_allow, within_edits
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
-from tests.llm.support import AWKWARD_DOCS, bag, executed_plans, prose, with_clashes
+from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
+from tests.support import executed_plans
 
 
 def edited(text, n_edits, chance, alphabet="abé😀"):
@@ -33,7 +34,9 @@ def deduped_by_all_pairs(texts, max_edits):
             bare = line.strip(" \t\v\f\r")
             lengths = range(max(len(bare) - max_edits, 20), len(bare) + max_edits + 1)
             rivals = [other for n in lengths for other in seen.get(n, ()) if len(bare) >= 20]
-            is_repeat = bare in seen.get(len(bare), ()) or any(is_within(bare, x, max_edits) for x in rivals)
+            is_repeat = bare in seen.get(len(bare), ()) or any(
+                is_within(bare, x, max_edits) for x in rivals
+            )
             if not (bare and is_repeat):
                 kept.append(line)
             seen.setdefault(len(bare), set()).add(bare)
@@ -44,7 +47,9 @@ def deduped_by_all_pairs(texts, max_edits):
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
 def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
     chance = random.Random(max_edits)
-    texts = ["".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 9, 150]))) for _ in range(1_500)]
+    texts = [
+        "".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 9, 150]))) for _ in range(1_500)
+    ]
     pairs = [(text, edited(text, chance.randint(0, 6 + 3 * max_edits), chance)) for text in texts]
     pairs += [(prose(no, 9), prose(no + 1, 9)) for no in range(9)]
     a, b = F.col("a"), F.col("b")
@@ -53,7 +58,9 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
         within_edits(a, b, max_edits),
         sketches_allow(parity_sketch(a), parity_sketch(b), max_edits),
     )
-    assert set(bag(verdicts)) - {(False, False, True)} == {(True, True, True), (False, False, False)}
+    assert set(bag(verdicts)) - {(False, False, True)} == {
+        (True, True, True), (False, False, False)
+    }
 
 
 @pytest.mark.parametrize(("max_edits", "crowded_lines"), [(1, 2_048), (2, 2_048), (2, 3), (3, 3)])

@@ -36,7 +36,9 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = [*"a_@.+-() 0", "b.c", "1.2", "255", "256", "4111111111111111", "+1 555 0100", " at ", "one", "​"]
+PIECES = [
+    *"a_@.+-() 0", "b.c", "1.2", "255", "256", "4111111111111111", "+1 555 0100", " at ", "one", "​"
+]
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
@@ -71,9 +73,8 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
 )
 def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguise):
     text = f"İ 😀​ two or (dot) so: {disguise}; more at six"
-    assert [(span.kind, text[span.start : span.end], span.is_disguised) for span in spans_in(text)] == [
-        (kind, disguise, True)
-    ]
+    [span] = spans_in(text)
+    assert (span.kind, text[span.start : span.end], span.is_disguised) == (kind, disguise, True)
 
 
 @pytest.mark.parametrize(

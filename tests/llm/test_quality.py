@@ -7,7 +7,8 @@ import pytest
 from citydesk.llm.quality import MEASURES, fit_fences, judge_quality, sketch_signals
 from citydesk.llm.queries import document_quality, read_table
 from citydesk.llm.sql import DOCUMENT_MEASURES
-from tests.llm.support import AWKWARD_DOCS, bag, executed_plans, prose, with_clashes
+from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
+from tests.support import executed_plans
 
 
 def starred(seed):
@@ -63,7 +64,9 @@ def test_awkward_rows_and_an_empty_table(docs_of):
 
 def test_the_sample_corpus_matches_sql_and_its_labels_without_python(spark, sample_dir):
     rows = []
-    plans = executed_plans(spark, lambda: rows.extend(document_quality(spark, sample_dir).collect()))
+    plans = executed_plans(
+        spark, lambda: rows.extend(document_quality(spark, sample_dir).collect())
+    )
     assert "Scan parquet" in plans and "Python" not in plans and "Arrow" not in plans
     database = duckdb.connect()
     database.register("documents", read_table(spark, sample_dir, "documents").toArrow())

@@ -14,7 +14,9 @@ from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
 def packed_one_by_one(sizes, capacity):
     rooms, chosen = [], []
     for size in sorted(sizes, reverse=True):
-        _, no = min(((room, no) for no, room in enumerate(rooms) if room >= size), default=(0, len(rooms)))
+        _, no = min(
+            ((room, no) for no, room in enumerate(rooms) if room >= size), default=(0, len(rooms))
+        )
         if no == len(rooms):
             rooms.append(capacity)
         rooms[no] -= size

@@ -22,7 +22,9 @@ def fingerprint(text):
 
 
 def groups_by_all_pairs(prints, radius):
-    near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    near = [
+        (a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius
+    ]
     return least_reachable(prints, near)
 
 
@@ -34,10 +36,14 @@ def test_fingerprints_of_awkward_tied_and_long_texts():
 @pytest.mark.parametrize("radius", [0, 1, 2, 5])
 def test_trees_find_exactly_the_fingerprints_within_the_radius(radius):
     chance = random.Random(radius)
-    trees = [list({chance.getrandbits(11) - 1024 for _ in range(size)}) for size in (1, 400, 2, 300)]
+    trees = [
+        list({chance.getrandbits(11) - 1024 for _ in range(size)}) for size in (1, 400, 2, 300)
+    ]
     nodes, offsets = np.concatenate(trees), np.cumsum([0, *map(len, trees)])
     tree_of_node = np.repeat(np.arange(len(trees)), np.diff(offsets))
-    found = bk_trees.search(nodes, bk_trees.grow(nodes, offsets), offsets, nodes, tree_of_node, radius)
+    found = bk_trees.search(
+        nodes, bk_trees.grow(nodes, offsets), offsets, nodes, tree_of_node, radius
+    )
     pairs = ((a, b) for tree in trees for a in tree for b in tree)
     expected = Counter((a, b) for a, b in pairs if 0 < ((a ^ b) % 2**64).bit_count() <= radius)
     assert Counter(pair for chunk in found for pair in zip(*chunk)) == expected
