@@ -49,13 +49,18 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page. Its `n_chars` and `holds_…` flags cover all its descendants."""
+    """An element of the page. Its `n_chars` and `holds_…` flags cover all its descendants.
+
+    Furniture `may_hold_article` where the marks are mixed, as on the header of a post.
+    """
 
     tag: str
     parent: "Element | None" = None
+    classes: str = ""
     depth: int = 0
     is_furniture: bool = False
     is_article: bool = False
+    may_hold_article: bool = False
     in_article: bool = False
     in_link: bool = False
     is_unseen: bool = False
@@ -66,12 +71,17 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text, the block element it lies in, and the tree steps from the block before."""
+    """A run of text, its block element, and the depth of the ancestor shared with the last run."""
 
     text: str
     element: Element
     link_share: float
-    steps: int
+    shared_depth: int
+
+    @property
+    def depth(self) -> int:
+        """Text that shares its element with other blocks counts as a child of its own."""
+        return self.element.depth + (self.element.n_chars > len(self.text))
 
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
@@ -79,14 +89,16 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
     marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    is_article = not marks and (tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS))
+    is_article = tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
+    heads_article = marks == {"header"} and (parent.is_article or parent.in_article)
     return Element(
         tag,
         parent,
+        classes=attributes.get("class") or "",
         depth=parent.depth + (tag in BLOCK_TAGS),
-        # An article's own header holds its headline.
-        is_furniture=bool(marks) and not (marks == {"header"} and parent.in_article),
-        is_article=is_article,
+        is_furniture=bool(marks),
+        is_article=is_article and not marks,
+        may_hold_article=heads_article or (is_article and "main" not in words),
         in_article=parent.in_article or tag in ARTICLE_TAGS,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         is_unseen=parent.is_unseen or is_hidden or tag in UNSEEN_TAGS,
@@ -107,9 +119,8 @@ class _Segmenter(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open_blocks[-1]
-            before = self.blocks[-1].element.depth if self.blocks else 0
-            steps = before + element.depth - 2 * self._least_depth
-            self.blocks.append(Block(text, element, min(self._n_linked / len(text), 1), steps))
+            link_share = min(self._n_linked / len(text), 1)
+            self.blocks.append(Block(text, element, link_share, self._least_depth))
             element.n_chars += len(text)
             self._least_depth = element.depth
         self._parts, self._n_linked, self._after_break = [], 0, False
@@ -171,6 +182,6 @@ class _Segmenter(HTMLParser):
 def segment(html: str) -> tuple[list[Block], list[Element]]:
     """A page's blocks and its elements, both in page order."""
     segmenter = _Segmenter()
-    segmenter.feed(_HUGE_REFERENCE.sub("�", html))
+    segmenter.feed(_HUGE_REFERENCE.sub("\ufffd", html))
     segmenter.close()
     return segmenter.blocks, segmenter.elements

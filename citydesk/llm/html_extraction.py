@@ -6,95 +6,44 @@ other, or that share a parent, are joined by edges that it costs to cut, the mor
 are in the tree. So a short or linked line inside an article stays, and stray prose outside goes.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import text_of
-from citydesk.llm.html_blocks import Block, Element, segment
+from citydesk.llm.html_blocks import Block, segment
+from citydesk.llm.html_features import Features, block_features
 from citydesk.llm.min_cut import source_side
 
 # Capacities are whole numbers of this fraction of a log-odds unit.
 _RESOLUTION = 100
 
-# A block of this many characters counts as a full paragraph.
-_PARAGRAPH_CHARS = 400
-
-_SENTENCE_ENDS = tuple(".!?…。\"”»")
+_FITTING_STEPS = 500
 
 
 @dataclass(frozen=True)
 class BlockModel:
-    """The classifier's weight for each feature of a block, and the costs of parting two blocks."""
-
-    bias: float = -2.0
-    in_furniture: float = -12.0
-    in_main_container: float = 4.5
-    is_headline: float = 2.0
-    length: float = 1.0
-    ends_sentence: float = 0.5
-    link_share: float = -5.0
-    parting_neighbours: float = 1.2
-    parting_siblings: float = 0.3
-
+    """The classifier's weight for each feature of a block, and the costs of parting two blocks.
 
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements within menus, notices, comments and the like.
-
-    A marked element that wraps the page's substance, as some layouts and forms do, does not count.
+    The default weights are set by hand; `fit_block_model` learns them from labelled pages.
     """
-    page_chars, inside = elements[0].n_chars, set()
-    for element in elements:
-        is_wrapper = element.holds_main or element.tag in ("html", "body")
-        is_wrapper |= element.holds_headline and 2 * element.n_chars > page_chars
-        if element.parent in inside or (element.is_furniture and not is_wrapper):
-            inside.add(element)
-    return inside
-
-
-def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements within the one that most closely holds the prose of `blocks`."""
-    prose = Counter()
-    for block in [block for block in blocks if block.element.in_article] or blocks:
-        n_chars, holder = len(block.text) * (1 - block.link_share), block.element
-        if not holder.is_article:
-            holder = holder.parent or holder
-        prose[holder] += n_chars
-        if holder.parent:
-            prose[holder.parent] += n_chars / 2
-    if not prose:
-        return set()
-
-    def merit(element: Element) -> float:
-        return prose[element] * (1 + 2 * element.holds_headline) * (1 + element.is_article)
-
-    best = around = max(prose, key=merit)
-    while around and around.tag != "article":
-        around = around.parent
-    inside = {around or best}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
-def _log_odds(blocks: list[Block], elements: list[Element], model: BlockModel) -> list[float]:
-    furniture = _furniture(elements)
-    main = _main_container([one for one in blocks if one.element not in furniture], elements)
-    return [
-        model.bias
-        + model.in_furniture * (block.element in furniture)
-        + model.in_main_container * (block.element in main)
-        + model.is_headline * (block.element.tag == "h1")
-        + model.length * min(len(block.text) / _PARAGRAPH_CHARS, 1)
-        + model.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-        + model.link_share * block.link_share
-        for block in blocks
-    ]
+
+    weights: Features = Features(
+        bias=-2.0,
+        in_furniture=-12.0,
+        in_main_container=4.5,
+        is_headline=2.5,
+        length=1.0,
+        ends_sentence=0.5,
+        link_share=-5.0,
+    )
+    parting_neighbours: float = 1.2
+    parting_siblings: float = 0.3
 
 
 def _smoothness(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, float]]:
@@ -102,7 +51,8 @@ def _smoothness(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, i
     last_child = {}
     for no, block in enumerate(blocks):
         if no:
-            yield no - 1, no, model.parting_neighbours / max(block.steps - 1, 1) ** 2
+            steps = blocks[no - 1].depth + block.depth - 2 * block.shared_depth
+            yield no - 1, no, model.parting_neighbours / max(steps - 1, 1) ** 2
         kin = (block.element.parent, block.element.tag)
         if kin in last_child:
             yield last_child[kin], no, model.parting_siblings
@@ -112,7 +62,8 @@ def _smoothness(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, i
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     """The content blocks of one page in page order, with a blank line between them."""
     blocks, elements = segment(html)
-    terminals = [round(odds * _RESOLUTION) for odds in _log_odds(blocks, elements, model)]
+    log_odds = (sum(map(mul, model.weights, one)) for one in block_features(blocks, elements))
+    terminals = [round(odds * _RESOLUTION) for odds in log_odds]
     edges = ((a, b, round(cost * _RESOLUTION)) for a, b, cost in _smoothness(blocks, model))
     is_content = source_side(terminals, edges)
     return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
@@ -136,3 +87,43 @@ def extract_main_text(
         return pa.array([main_text(html.as_py(), model) for html in sources], pa.string())
 
     return pages.withColumn("text", extracted(text_of(html_column)))
+
+
+def fit_block_model(
+    pages: DataFrame,
+    html_column: str = "html",
+    text_column: str = "text",
+    prior: BlockModel = BlockModel(),
+) -> BlockModel:
+    """Learn the classifier from all `pages`, whose true main texts are in `text_column`.
+
+    This is logistic regression with a unit Gaussian prior around the weights of `prior`, so without
+    pages those stay. Features are rounded to tenths and counted, which bounds what is gathered to a
+    few thousand rows. A null page or text counts as empty, and repeated pages count each time.
+    """
+
+    def examples_of(html: str, text: str) -> Iterator[list[float]]:
+        (blocks, elements), content = segment(html), set(text.split("\n\n"))
+        for block, features in zip(blocks, block_features(blocks, elements)):
+            yield [round(float(value), 1) for value in (block.text in content, *features)]
+
+    @F.arrow_udf("array<array<double>>")
+    def examples(sources: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [
+            list(examples_of(html.as_py(), text.as_py())) for html, text in zip(sources, texts)
+        ]
+        return pa.array(found, pa.list_(pa.list_(pa.float64())))
+
+    example = F.explode(examples(text_of(html_column), text_of(text_column))).alias("example")
+    counted = pages.select(example).groupBy("example").count().collect()
+    table = np.array([(n, *values) for values, n in sorted(counted)]).reshape(
+        -1, 2 + len(prior.weights)
+    )
+    counts, labels, features = table[:, 0], table[:, 1], table[:, 2:]
+    # Steps by a fixed bound on the curvature always descend (Böhning and Lindsay, 1988).
+    curvature = (features.T * counts) @ features / 4 + np.eye(features.shape[1])
+    weights = np.array(prior.weights)
+    for _ in range(_FITTING_STEPS):
+        errors = counts * ((1 + np.tanh(features @ weights / 2)) / 2 - labels)
+        weights -= np.linalg.solve(curvature, features.T @ errors + weights - prior.weights)
+    return replace(prior, weights=Features(*weights.tolist()))

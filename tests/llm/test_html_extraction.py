@@ -6,7 +6,8 @@ from itertools import product
 
 import pytest
 
-from citydesk.llm.html_extraction import BlockModel, extract_main_text, main_text
+from citydesk.llm.html_extraction import BlockModel, extract_main_text, fit_block_model, main_text
+from citydesk.llm.html_features import Features
 from citydesk.llm.min_cut import source_side
 from citydesk.llm.queries import page_main_texts, read_table
 from tests.llm.support import bag, prose, with_clashes
@@ -33,6 +34,15 @@ LAYOUTS = {
     "furniture inside": f"""<article><h1>Title</h1><p>{A}</p><div class="ad">{OTHER}</div>
         <p>Short</p><form><label>Your mail</label><button>Go</button></form><p hidden>{C}</p>
         <script>a = "</p><p>no"</script><style>p {{}}</style><!-- <p>no --><p>{B}</p></article>""",
+    "unmarked comments": f"""<header><h1>Site</h1></header><div>{STORY}</div>
+        <div>{f"<div><p>{OTHER}</p></div>" * 6}</div>""",
+    "comments under a heading": f"<div>{STORY}<h3>2 Comments</h3><p>{OTHER}</p><p>{C}</p></div>",
+    "wrapped paragraphs": f"""<div class="post-header"><h1>Title</h1></div>
+        <div><div><p>{A}</p></div><div><p>Short</p></div><div><p>{B}</p></div></div><p>{C}</p>""",
+    "split by an advert": f"""<div class="k"><h1>Title</h1><p>{A}</p></div><div class="z">{C}</div>
+        <div class="k"><p>Short</p><p>{B}</p></div>""",
+    "teasers as articles": f"<div>{STORY}</div><div><article><h2>More</h2>{C}</article></div>",
+    "line breaks only": f"<div>{MENU}</div><div><h1>Title</h1>{A}<br><br>Short<br><br>{B}</div>{C}",
     "nothing closed": f"""<title>T</title><nav>{MENU}</nav><article><h1>Title</h1>
         <p><b>{A}<br><p>Short<p>{B}""",
 }
@@ -75,7 +85,7 @@ def test_awkward_deep_and_long_pages(spark):
         (f"<nav>{MENU}</nav>", ""),
         ("no markup", "no markup"),
         ("no markup", "no markup"),
-        ("<![odd[ x ]]></div><p>a &#" + "9" * 5_000 + "; b", "a � b"),
+        ("<![odd[ x ]]></div><p>a &#" + "9" * 5_000 + "; b", "a \ufffd b"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>" + "<p>".join(many), "\n\n".join(many)),
     ]
@@ -87,6 +97,17 @@ def test_awkward_deep_and_long_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_model_fitted_from_nothing_extracts_held_out_pages(spark):
+    pages = [(page, f"Title\n\n{A}\n\nShort\n\n{B}") for page in LAYOUTS.values()]
+    labelled = spark.createDataFrame([*pages[::2] * 20, (None, None)], "html string, text string")
+    blank = BlockModel(Features(*[0.0] * len(Features._fields)))
+    fitted = fit_block_model(labelled, prior=blank)
+    assert all(
+        main_text(page, fitted) == text != main_text(page, blank) for page, text in pages[1::2]
+    )
+    assert fit_block_model(labelled.limit(0)) == BlockModel()
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = Counter()
     for page_id, url, page in read_table(spark, sample_dir, "pages").collect():
