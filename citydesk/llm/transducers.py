@@ -38,8 +38,8 @@ _DIGITS["oh"] = "0"
 # Digit names that are also common words, and so count only between other digits' names.
 _COMMON_WORDS = ("un", "oh")
 
-_MAY_FOLD = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
-_INVISIBLE = re.compile(r"[\xad​-‏‪-‮⁠-⁤︀-️﻿]+")
+_MAY_FOLD = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 _BRACKETED_MARK = re.compile(r" ?(?:[\[({<] ?(at|dot|[@.]) ?[\])}>]|_(at|dot)_) ?", re.I | re.A)
 _SPOKEN_AT = re.compile(
     r" (at|AT|At|@) (?=((?:[A-Za-z0-9-]++(?:\.| \. | (?i:dot) ))+"

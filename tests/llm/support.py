@@ -14,7 +14,7 @@ AWKWARD_DOCS = [
     (3, " \t\r\n\v\f "),
     (4, "one"),
     (5, "It's  TWO\twords\n\nand we'll  go \r\n"),
-    (6, "İstanbul ΣΟΦΟΣ é ́ 日本語 😀😀 no break wide \x00 \x1c \x85"),
+    (6, "İstanbul ΣΟΦΟΣ e\u0301 \u0301 日本語 😀😀 no\xa0break\u2003wide \x00 \x1c \x85"),
     (7, "a <|endoftext|> b<|startoftext|>c <|ENDOFTEXT|> </s> 12345"),
     (8, "the same row twice"),
     (8, "the same row twice"),

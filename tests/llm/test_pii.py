@@ -36,9 +36,8 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = [
-    *"a_@.+-() 0", "b.c", "1.2", "255", "256", "4111111111111111", "+1 555 0100", " at ", "one", "​"
-]
+PIECES = [*"a_@.+-() 0\u200b", "b.c", "1.2", "255", "256", " at ", "one"]
+PIECES += ["4111111111111111", "+1 555 0100"]
 
 
 @settings(max_examples=1_000, deadline=None, database=None)
@@ -61,7 +60,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "ann @ example . com"),
         ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "annа@еxample.cоm"),
-        ("email", "ann​@exam­ple.com"),
+        ("email", "ann\u200b@exam\xadple.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot 2 dot Seven"),
         ("card", "four one one one " + "one " * 11 + "one"),
@@ -72,7 +71,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguise):
-    text = f"İ 😀​ two or (dot) so: {disguise}; more at six"
+    text = f"İ 😀\u200b two or (dot) so: {disguise}; more at six"
     [span] = spans_in(text)
     assert (span.kind, text[span.start : span.end], span.is_disguised) == (kind, disguise, True)
 
