@@ -99,7 +99,7 @@ def _blocks(instants: DataFrame, grid: _Grid) -> DataFrame:
     run = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
     low, high = (F.struct(*(end(x).alias(x) for x in _PLACE_AND_TIME)) for end in (F.min, F.max))
     return (
-        sorted_ranges(placed, ["patch", "latitude", "longitude", "at"])
+        sorted_ranges(placed, ["patch", "latitude", "longitude", "at", "earlier"])
         .withColumn("run", run)
         .groupBy(*_CELL, "patch", "run", (F.size("earlier") == 0).alias("is_plain"))
         .agg(
