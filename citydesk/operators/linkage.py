@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.functions.dates import micros_in, time_slot, to_micros
+from citydesk.functions.dates import DAY, micros_in, time_slot, to_micros
 from citydesk.functions.geo import Point, Reach, metres_between
 from citydesk.operators.components import connected_components
 from citydesk.operators.joins import join_large, join_summary, same_key, shuffled
@@ -83,6 +83,8 @@ def _linked_nodes(neighbours: DataFrame, sites: DataFrame, reach: Reach) -> Data
 
     Only the sites of `a` within reach of the extent of `b` look for a partner, and the semi join
     stops at the first. Sites in the same or adjacent slots link if their closest times do.
+
+    The edges come by kind and week, which the grid bounds and few clusters cross.
     """
     own = shuffled(sites.selectExpr("cell", "extent AS site"))
     partners = shuffled(sites.selectExpr("cell AS partner_cell", "extent AS partner"))
@@ -92,11 +94,13 @@ def _linked_nodes(neighbours: DataFrame, sites: DataFrame, reach: Reach) -> Data
         Point(F.col("partner.south"), F.col("partner.west")),
     )
     is_link = _may_link("site", "partner", reach) & (distance <= reach.metres)
+    week = time_slot(F.col("a.cell.slot"), 7 * DAY).alias("week")
     return (
         neighbours.join(own, is_facing)
         .join(partners, same_key("partner_cell", "b.cell") & is_link, "left_semi")
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "a.cell.kind", week)
         .distinct()
+        .repartition("kind", "week")
     )
 
 

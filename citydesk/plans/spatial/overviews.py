@@ -88,7 +88,10 @@ def _dense_cells(incidents: DataFrame) -> DataFrame:
 
 
 def _touching(cells: DataFrame) -> DataFrame:
-    """Edges between cells that share a side or a corner; half the directions find them all."""
+    """Edges between cells that share a side or a corner; half the directions find them all.
+
+    They come by topic and year, which no region crosses, so one pass labels every region.
+    """
     directions = F.expr("stack(4, 0, 1, 1, -1, 1, 0, 1, 1)").alias("up", "across")
     neighbours = cells.select("*", directions).select(
         "topic",
@@ -98,7 +101,8 @@ def _touching(cells: DataFrame) -> DataFrame:
         F.col("node").alias("a"),
     )
     keys = ["topic", "year", "cell_row", "cell_col"]
-    return neighbours.join(cells.select(*keys, F.col("node").alias("b")), keys)
+    edges = neighbours.join(cells.select(*keys, F.col("node").alias("b")), keys)
+    return edges.repartition("topic", "year")
 
 
 def hotspot_regions(spark: SparkSession, input_dir: str) -> DataFrame:
