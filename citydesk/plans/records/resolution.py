@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citydesk.functions.dates import HOUR, elapsed, local_time, month_start, weekdays_later
+from citydesk.functions.dates import DAY, HOUR, elapsed, local_time, month_start, weekdays_later
 from citydesk.functions.labels import lookup
 from citydesk.operators.joins import join_summary
 from citydesk.operators.quantiles import ranked_quantiles
@@ -77,3 +77,53 @@ def request_resolution_times(
         *(*_GROUP, "n_requests", "n_closed", "median_hours", "p90_hours", "n_due"),
         F.when(F.isnotnull("n_due"), F.col("n_on_time")).alias("n_on_time"),
     )
+
+
+def request_closure_curves(
+    spark: SparkSession, input_dir: str, clock: datetime = CLOCK
+) -> DataFrame:
+    """Estimate for each topic the share of requests that are still open after each whole day.
+
+    Times until closing look too short if open requests are left out. This Kaplan-Meier estimate
+    counts an open request among the `n_waiting` for as long as it has waited by the clock. There is
+    a row for each `day` of waiting, from 0, on which requests were closed. Requests are counted by
+    that day first, so the calendar bounds every window.
+    """
+    now, requested = local_time(clock), F.col("requested")
+    waited = F.floor(elapsed(requested, F.coalesce("closed", now), DAY))
+    by_day = Window.partitionBy("topic").orderBy("day")
+    from_here_on = Window.partitionBy("topic").orderBy(F.desc("day"))
+    return (
+        _requests_with_closings(InputTables(spark, input_dir), now)
+        .where(requested <= now)
+        .groupBy("topic", waited.alias("day"))
+        .agg(F.count("*").alias("n_waiting"), F.count("closed").alias("n_closed"))
+        .withColumn("n_waiting", F.sum("n_waiting").over(from_here_on))
+        .where("n_closed > 0")
+        .withColumn("share_open", F.product(1 - F.col("n_closed") / F.col("n_waiting")).over(by_day))
+    )
+
+
+def closure_log_audit(spark: SparkSession, input_dir: str, clock: datetime = CLOCK) -> DataFrame:
+    """Count the work log's rows per month of closing by their `verdict`, before times rest on them.
+
+    The first that applies counts: `unknown_request`, `no_time`, `in_future`, `before_request` (as
+    last loaded), or else `plausible`. `n_repeats` are the rows that only repeat another.
+    """
+    tables, closed = InputTables(spark, input_dir), F.col("closed_datetime")
+    requests = latest_per_key(
+        tables.read(REQUESTS.name).select(_ID, "loaded_at", REQUESTS.event_time), [_ID], "loaded_at"
+    )
+    closings = tables.read("request_closures", REQUEST_CLOSURES).groupBy(_ID, closed).count()
+    verdict = (
+        F.when(F.isnull("loaded_at"), "unknown_request")
+        .when(closed.isNull(), "no_time")
+        .when(closed > local_time(clock), "in_future")
+        .when(closed < F.col(REQUESTS.event_time), "before_request")
+        .otherwise("plausible")
+    )
+    return (
+        join_summary(closings, requests, [_ID], "left")
+        .groupBy(month_start(closed).alias("month_start"), verdict.alias("verdict"))
+        .agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_repeats"))
+    )

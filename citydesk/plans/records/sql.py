@@ -233,8 +233,7 @@ WHERE issued_date IS NOT NULL AND cost IS NOT NULL
 GROUP BY ALL
 """
 
-REQUEST_RESOLUTION_TIMES = f"""
-WITH requests AS (
+_CLOSED_REQUESTS = f"""(
     SELECT topic, requested_datetime AS requested,
            (SELECT max(closed_datetime) FROM request_closures AS closing
             WHERE closing.service_request_id = tagged.service_request_id
@@ -245,12 +244,14 @@ WITH requests AS (
                       WHEN 'street_defects' THEN 3 END AS n_weekdays
     FROM (SELECT DISTINCT topic, service_request_id, requested_datetime FROM {request_topics()}
           SEMI JOIN {CURRENT_REQUESTS} AS latest USING (service_request_id, loaded_at)) AS tagged
-    WHERE requested_datetime IS NOT NULL
-), timed AS (
+    WHERE requested_datetime IS NOT NULL)"""
+
+REQUEST_RESOLUTION_TIMES = f"""
+WITH timed AS (
     SELECT *, (epoch_us(closed) - epoch_us(requested)) / 3600e6 AS hours,
            requested + to_days(coalesce(n_days, list_filter([1, 2, 3, 4, 5, 6, 7],
                lambda later: isodow(requested + to_days(later)) <= 5)[n_weekdays])) AS deadline
-    FROM requests
+    FROM {_CLOSED_REQUESTS}
 )
 SELECT topic, {month_start("requested")} AS month_start, count(*) AS n_requests,
        count(closed) AS n_closed, quantile_cont(hours, 0.5) AS median_hours,
@@ -260,3 +261,32 @@ SELECT topic, {month_start("requested")} AS month_start, count(*) AS n_requests,
            AS n_on_time
 FROM timed GROUP BY 1, 2
 """
+
+REQUEST_CLOSURE_CURVES = f"""
+WITH waits AS (
+    SELECT topic, closed,
+           (epoch_us(coalesce(closed, {CLOCK})) - epoch_us(requested)) // 86400000000 AS day
+    FROM {_CLOSED_REQUESTS} WHERE requested <= {CLOCK}
+), steps AS (
+    SELECT topic, day,
+           (SELECT count(*) FROM waits WHERE topic = step.topic AND day >= step.day) AS n_waiting,
+           n_closed
+    FROM (SELECT topic, day, count(closed) AS n_closed FROM waits GROUP BY ALL) AS step
+    WHERE n_closed > 0
+)
+SELECT *, product(1 - n_closed / n_waiting) OVER (PARTITION BY topic ORDER BY day) AS share_open
+FROM steps
+"""
+
+CLOSURE_VERDICTS = f"""
+SELECT {month_start("closed_datetime")} AS month_start,
+       CASE WHEN loaded_at IS NULL THEN 'unknown_request'
+            WHEN closed_datetime IS NULL THEN 'no_time'
+            WHEN closed_datetime > {CLOCK} THEN 'in_future'
+            WHEN closed_datetime < requested_datetime THEN 'before_request'
+            ELSE 'plausible' END AS verdict,
+       count(*) AS n_rows,
+       count(*) - count(DISTINCT (service_request_id, closed_datetime)) AS n_repeats
+FROM request_closures LEFT JOIN {CURRENT_REQUESTS} USING (service_request_id)
+GROUP BY 1, 2
+"""

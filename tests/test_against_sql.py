@@ -106,6 +106,8 @@ STATEMENTS = {
     addresses.repeat_request_episodes: records_sql.REPEAT_REQUEST_EPISODES,
     backlog.open_request_backlog: records_sql.OPEN_REQUEST_BACKLOG,
     resolution.request_resolution_times: records_sql.REQUEST_RESOLUTION_TIMES,
+    resolution.request_closure_curves: records_sql.REQUEST_CLOSURE_CURVES,
+    resolution.closure_log_audit: records_sql.CLOSURE_VERDICTS,
     neighbours.requests_near_incidents: spatial_sql.REQUESTS_NEAR_INCIDENTS,
     neighbours.duplicate_report_clusters: spatial_sql.DUPLICATE_REPORT_CLUSTERS,
     overviews.marker_cluster_cells: spatial_sql.MARKER_CLUSTER_CELLS,

@@ -111,6 +111,31 @@ def test_resolution_times_and_deadlines_over_a_weekend(result_of):
     ]
 
 
+def test_an_open_request_counts_for_as_long_as_it_has_waited(result_of):
+    requests = [request("2025-11-01", id=id) for id in (1, 2, 3)] + [request("2025-11-08", id=4)]
+    closings = [closure(1, "2025-11-01 23:59"), closure(2, "2025-11-06")]
+    found = result_of(
+        resolution.request_closure_curves, service_requests=requests, request_closures=closings
+    )
+    assert rows(found) == [("graffiti", 0, 4, 1, 3 / 4), ("graffiti", 5, 2, 1, 3 / 8)]
+
+
+def test_each_closing_gets_one_verdict(result_of):
+    times = [None, "2099-01-01", "2025-11-01 11:59", "2025-11-01 12:00", "2025-11-01 12:00"]
+    found = result_of(
+        resolution.closure_log_audit,
+        service_requests=[request("2025-11-01 12:00", id=1)],
+        request_closures=[closure(2, None), *(closure(1, time) for time in times)],
+    )
+    assert rows(found) == [
+        (None, "no_time", 1, 0),
+        (None, "unknown_request", 1, 0),
+        (date(2025, 11, 1), "before_request", 1, 0),
+        (date(2025, 11, 1), "plausible", 2, 1),
+        (date(2099, 1, 1), "in_future", 1, 0),
+    ]
+
+
 def test_year_over_year_counts_empty_months_as_zero(result_of):
     requests = [request("2024-01-31")] * 2 + [request("2025-01-01")] * 3 + [
         request("2025-03-01", "Other")
