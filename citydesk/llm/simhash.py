@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm import bk_trees
-from citydesk.llm.blocks import block_counts, gather_blocks
 from citydesk.llm.columns import DOCUMENT_KEY_BYTES, document_key, text_of
 from citydesk.operators.components import connected_components
 from citydesk.operators.frames import spare_name
@@ -82,8 +81,14 @@ def _grow_forest(fingerprints: DataFrame, max_distance: int, tree_size: int) ->
 
     shard = F.explode(_shards(F.col("fingerprint"), max_distance)).alias("shard")
     sharded = fingerprints.select("fingerprint", shard)
-    shared = block_counts(sharded, ["shard"], tree_size).where("n_rows > 1")
-    trees = gather_blocks(sharded, shared, ["shard"], "fingerprint", F.col("fingerprint"))
+    shared = sharded.groupBy("shard").count().where("count > 1")
+    n_trees = F.ceil(F.col("count") / tree_size)
+    tree = F.pmod(F.xxhash64("fingerprint"), n_trees)
+    trees = (
+        join_summary(sharded, shared, ["shard"])
+        .groupBy("shard", n_trees.alias("n_trees"), tree.alias("tree"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
     return scratch_table(trees.withColumn("branches", branches("members")))
 
 
@@ -100,11 +105,11 @@ def _links(forest: DataFrame, max_distance: int) -> DataFrame:
 
     visits = forest.select(
         "shard",
-        F.explode(F.sequence("block", F.col("n_blocks") - 1)).alias("block"),
+        F.explode(F.sequence("tree", F.col("n_trees") - 1)).alias("tree"),
         F.col("members").alias("probes"),
     )
     trees = lookup_side(forest, row_bytes=80 + 16 * F.size("members"))
-    return visits.join(trees, ["shard", "block"]).mapInArrow(probe, "a bigint, b bigint")
+    return visits.join(trees, ["shard", "tree"]).mapInArrow(probe, "a bigint, b bigint")
 
 
 def _grouped(
