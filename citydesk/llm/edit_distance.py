@@ -1,5 +1,6 @@
 """Edit distance within a bound, and a cheap sign of it, as native column expressions."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -12,8 +13,18 @@ from citydesk.llm.columns import let
 MAX_BAND_EDITS = 30
 
 
-def _characters(text: Column) -> Column:
-    return F.slice(F.split(text, ""), 1, F.length(text))
+def code_points(text: Column) -> Column:
+    """The text at a fixed width, in which a position is reached without scanning up to it."""
+    return F.encode(text, "UTF-32")
+
+
+def n_code_points(points: Column) -> Column:
+    return F.shiftright(F.length(points), 2)
+
+
+def stretch(points: Column, start: Column, length: Column | int) -> Column:
+    """`length` of the `code_points`, from `start` on, which counts from 0."""
+    return F.substring(points, 4 * start + 1, 4 * length)
 
 
 def gram_hashes(text: Column, width: int) -> Column:
@@ -25,7 +36,7 @@ def gram_hashes(text: Column, width: int) -> Column:
             chars, lambda char, at: F.xxhash64(char, *(F.get(chars, at + no) for no in following))
         )
 
-    return let(_characters(text), hashed)
+    return let(F.split(text, ""), hashed)
 
 
 def parity_sketch(text: Column) -> Column:
@@ -41,12 +52,43 @@ def parity_sketch(text: Column) -> Column:
 
 
 def sketches_allow(a: Column, b: Column, max_edits: int) -> Column:
-    """False if two parity sketches prove more edits: one edit removes and adds two pairs at most."""
+    """False if two parity sketches prove more edits: an edit changes four pairs at most."""
     return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
 
 
+def _n_common(limit: Column, is_equal: Callable[[Column, Column], Column]) -> Column:
+    """By binary search, how far two texts agree; `is_equal` compares a length from an offset on."""
+    return F.aggregate(
+        F.lit([1 << power for power in reversed(range(29))]),
+        F.lit(0),
+        lambda done, step: done + F.when(
+            (done + step <= limit) & is_equal(done, step), step
+        ).otherwise(0),
+    )
+
+
+def _differing_middles(a: Column, b: Column) -> Column:
+    """Two texts of `code_points` without their common start and end, which cost no edit."""
+    n_a, n_b = n_code_points(a), n_code_points(b)
+    shorter = F.least(n_a, n_b)
+
+    def is_same_start(at: Column, n: Column) -> Column:
+        return stretch(a, at, n) == stretch(b, at, n)
+
+    def is_same_end(at: Column, n: Column) -> Column:
+        return stretch(a, n_a - at - n, n) == stretch(b, n_b - at - n, n)
+
+    def middles(head: Column, tail: Column) -> Column:
+        return F.array(stretch(a, head, n_a - head - tail), stretch(b, head, n_b - head - tail))
+
+    return let(
+        _n_common(shorter, is_same_start),
+        lambda head: let(_n_common(shorter - head, is_same_end), lambda tail: middles(head, tail)),
+    )
+
+
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
-    """The edit distance of two arrays of characters if it is at most `max_edits`, else more.
+    """The edit distance of two texts of `code_points` if it is at most `max_edits`, else more.
 
     This is Myers' bit-vector algorithm on a diagonal band (Hyyrö, "A bit-vector algorithm for
     computing Levenshtein and Damerau edit distances", 2003). In column j of the distance matrix,
@@ -54,11 +96,14 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     `falls` mark the rows that are one more or one less than the row above.
     """
     band, above = (1 << 2 * max_edits + 1) - 1, (1 << max_edits) - 1
-    surplus = F.size(rows) - F.size(columns)
+    surplus = n_code_points(rows) - n_code_points(columns)
 
-    def matching(char: Column, at: Column) -> Column:
-        in_band = (F.get(rows, at + (k - max_edits)) for k in range(2 * max_edits + 1))
-        return reduce(add, (F.when(char == x, 1 << k).otherwise(0) for k, x in enumerate(in_band)))
+    def matching(at: Column) -> Column:
+        def bit(k: int) -> Column:
+            row = at + (k - max_edits)
+            return F.when((row >= 0) & (stretch(rows, row, 1) == stretch(columns, at, 1)), 1 << k)
+
+        return reduce(add, (bit(k).otherwise(0) for k in range(2 * max_edits + 1)))
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         fields = {"rises": rises, "falls": falls, "distance": distance}
@@ -80,14 +125,19 @@ def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
         carried = (matches.bitwiseAND(before.rises) + before.rises).bitwiseXOR(before.rises)
         return let(carried.bitwiseOR(matches).bitwiseOR(before.falls).bitwiseAND(band), after)
 
+    def step(before: Column, column_no: Column) -> Column:
+        """The distance along a diagonal never falls, so the work ends once it is too large."""
+        goes_on = (column_no > 0) & (before.distance <= max_edits)
+        advanced = let(matching(column_no - 1), lambda matches: advance(before, matches))
+        return F.when(goes_on, advanced).otherwise(before)
+
     start = state(F.lit(band - above), F.lit(above), F.abs(surplus))
-    return F.aggregate(F.transform(columns, matching), start, advance).distance
+    return F.aggregate(F.sequence(F.lit(0), n_code_points(columns)), start, step).distance
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether inserting, deleting or replacing at most `max_edits` code points turns `a` into `b`."""
+    """Whether at most `max_edits` inserted, deleted or replaced code points make `a` into `b`."""
     if not 0 <= max_edits <= MAX_BAND_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MAX_BAND_EDITS}")
-    both = F.struct(_characters(a).alias("rows"), _characters(b).alias("columns"))
-    distance = let(both, lambda pair: _banded_distance(pair.rows, pair.columns, max_edits))
-    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).otherwise(distance <= max_edits)
+    middles = let(F.array(code_points(a), code_points(b)), lambda x: _differing_middles(x[0], x[1]))
+    return let(middles, lambda pair: _banded_distance(pair[0], pair[1], max_edits)) <= max_edits

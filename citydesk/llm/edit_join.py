@@ -8,7 +8,13 @@ with the few substrings that could be a segment of a line of its own length or a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.edit_distance import gram_hashes, sketches_allow, within_edits
+from citydesk.llm.edit_distance import (
+    gram_hashes,
+    n_code_points,
+    sketches_allow,
+    stretch,
+    within_edits,
+)
 from citydesk.operators.joins import join_large, join_summary, shuffled
 
 # A line is compared with every line under the same key while they are at most this many.
@@ -34,17 +40,16 @@ def _probes(max_edits: int) -> list[tuple[int, int, int]]:
     return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
 
 
-def segment_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """The keys that a line probes: hashes of (indexed length, segment number, substring).
+def segment_keys(points: Column, max_edits: int) -> Column:
+    """The keys that a line of `code_points` probes: hashes of (indexed length, segment, text).
 
     The first `max_edits + 1` are its own segments, under which it is also indexed.
     """
 
     def key(shorter: int, segment: int, shift: int) -> Column:
-        indexed = length.cast("bigint") - shorter
-        start, end = (F.floor(indexed * no / (max_edits + 1)) for no in (segment, segment + 1))
-        text = F.substring(line, (start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.xxhash64(indexed, F.lit(segment), text)
+        indexed = n_code_points(points).cast("bigint") - shorter
+        start, end = ((indexed * no / (max_edits + 1)).cast("int") for no in (segment, segment + 1))
+        return F.xxhash64(indexed, F.lit(segment), stretch(points, start + shift, end - start))
 
     return F.array(*(key(*probe) for probe in _probes(max_edits)))
 

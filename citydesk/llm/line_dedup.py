@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or nearly. Native Spark throughout.
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly, in native Spark.
 
 Lines are reduced to digests and segment keys, and only those are grouped. The text is fetched again
 just for the distinct lines that share a key with another, and those go through the edit join.
@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import DOCUMENT_KEY_BYTES, document_key, let, text_of, with_computed
-from citydesk.llm.edit_distance import parity_sketch
+from citydesk.llm.edit_distance import code_points, n_code_points, parity_sketch
 from citydesk.llm.edit_join import CROWDED_LINES, GRAM_CHARS, near_an_earlier_line, segment_keys
 from citydesk.operators.frames import spare_name
 from citydesk.operators.joins import join_summary, lookup_side
+from citydesk.operators.topics import any_of
 from citydesk.storage import scratch_table
 
 MAX_EDITS = 2
@@ -26,6 +27,12 @@ _PADDING = " \t\v\f\r"
 _DIGEST = ["hash", "check"]
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming by a set of characters walks the whole line, so its ends are looked at first."""
+    is_padded = any_of([end(char) for char in _PADDING for end in (line.startswith, line.endswith)])
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each trimmed `line` that is not blank, and its `place` in the order of the corpus."""
     texts = docs.select(
@@ -35,7 +42,7 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(
             F.struct("document", "line_no").alias("place"),
-            F.btrim("line", F.lit(_PADDING)).alias("line"),
+            _trimmed(F.col("line")).alias("line"),
         )
         .where(F.col("line") != "")
     )
@@ -43,12 +50,13 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _signed(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """Each line's `place`, digest and segment `keys`, without its text."""
-    line, length = F.col("line"), F.col("length")
-    return lines.withColumn("length", F.length(line)).select(
+    line, points = F.col("line"), F.col("points")
+    is_long = n_code_points(points) >= min_near_chars
+    return lines.withColumn("points", code_points(line)).select(
         "place",
         F.xxhash64(line).alias("hash"),
-        F.xxhash64(length, line).alias("check"),
-        F.when(length >= min_near_chars, segment_keys(line, length, max_edits)).alias("keys"),
+        F.xxhash64(F.octet_length(line), line).alias("check"),
+        F.when(is_long, segment_keys(points, max_edits)).alias("keys"),
     )
 
 
