@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import text_of, with_computed
-from citydesk.llm.text_measures import measures, n_repeat_words
+from citydesk.llm.text_measures import measures
 from citydesk.operators.frames import spare_name
 from citydesk.operators.joins import join_summary, lookup_side
 from citydesk.storage import scratch_table
@@ -66,6 +66,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
+    repeat_window: int = 5
     signals: tuple[Signal, ...] = SIGNALS
     fence_spreads: float = 8.0
     min_group_docs: int = 100
@@ -185,11 +186,10 @@ def judge_quality(
     joined = docs.withColumn(group, _group(*(F.col(name).cast("string") for name in _GROUP))).join(
         lookup_side(fitted, row_bytes), group, "left"
     )
-    joined = with_computed(joined, counts, measures(text))
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * measured.n_words
+    is_repetitive = 100 * measured.n_repeat_words > rules.max_repeat_percent * measured.n_words
     return (
-        with_computed(joined, "n_repeat_words", n_repeat_words(text))
-        .withColumns({name: measured[name] for name in MEASURES if name != "n_repeat_words"})
+        with_computed(joined, counts, measures(text, rules.repeat_window))
+        .withColumns({name: measured[name] for name in MEASURES})
         .withColumn("base_failed", (measured.n_words < rules.min_words) | is_repetitive)
         .withColumn("outlying", _outlying(measured, F.col(fences), rules))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outlying") == 0))

@@ -1,52 +1,53 @@
 """Counts of a text's words, characters and repetitions, as one native column expression."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import WORD, let, words_of
 
-REPEAT_WINDOW_WORDS = 5
-
-# The characters that each count covers.
+# The characters that each count covers. None is among the plain ones, which are taken out first.
 CHARACTER_CLASSES = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_punctuation": r"\p{P}",
     "n_digits": r"[0-9]",
 }
+_PLAIN = "[a-z ]+"
 
+# A window is screened as one number: its hash in the high bits and its start in so many low ones.
+_START_BITS = 30
 
-def _length(values: Column) -> Column:
-    return F.size(values).cast("bigint")
 
+def _suspect_starts(words: Column, width: int) -> Column:
+    """The starts of the windows whose hash another window has too."""
 
-def _n_repeats(values: Column) -> Column:
-    return _length(values) - F.size(F.array_distinct(values))
+    def screened(hashes: Column) -> Column:
+        def packed(first: Column, start: Column) -> Column:
+            others = (F.shiftleft(hashes[start + no], no) for no in range(1, width))
+            return reduce(
+                lambda a, b: a.bitwiseXOR(b), others, first
+            ).bitwiseAND(-1 << _START_BITS) + start
 
+        n_windows = F.greatest(F.size(hashes) - width + 1, F.lit(0))
+        return F.sort_array(F.transform(F.slice(hashes, 1, n_windows), packed))
 
-def measures(text: Column) -> Column:
-    """A struct of `n_words`, `word_chars`, `n_lines`, `n_dup_lines` and `CHARACTER_CLASSES`.
+    def with_equal(windows: Column) -> Column:
+        def has_equal(one: Column, at: Column) -> Column:
+            before, after = (one.bitwiseXOR(F.get(windows, at + side)) for side in (-1, 1))
+            return (F.shiftright(before, _START_BITS) == 0) | (
+                F.shiftright(after, _START_BITS) == 0
+            )
 
-    Lines count if they have a word; a duplicate is one that equals an earlier line.
-    """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(
-        F.struct(words_of(text).alias("words"), lines.alias("lines")),
-        lambda parts: F.struct(
-            _length(parts.words).alias("n_words"),
-            F.length(F.concat_ws("", parts.words)).cast("bigint").alias("word_chars"),
-            _length(parts.lines).alias("n_lines"),
-            _n_repeats(parts.lines).alias("n_dup_lines"),
-            *(
-                F.regexp_count(text, F.lit(pattern)).cast("bigint").alias(name)
-                for name, pattern in CHARACTER_CLASSES.items()
-            ),
-        ),
-    )
+        return F.filter(windows, has_equal)
+
+    suspects = let(let(F.transform(words, lambda word: F.xxhash64(word)), screened), with_equal)
+    return F.transform(suspects, lambda one: one.bitwiseAND((1 << _START_BITS) - 1).cast("int"))
 
 
 def _repeated_starts(words: Column, starts: Column, width: int) -> Column:
-    """The starts, in order, of those windows that have an equal; sorting puts equals side by side."""
+    """The starts, in order, of those windows that have an equal; sorting brings them together."""
 
     def window(start: Column) -> Column:
         text = F.concat_ws(" ", *(words[start + no] for no in range(width)))
@@ -64,20 +65,43 @@ def _repeated_starts(words: Column, starts: Column, width: int) -> Column:
 
 def _n_covered(starts: Column, width: int) -> Column:
     """The words under windows with these sorted starts: each adds those before the next begins."""
-    added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width)))
+    added = F.transform(
+        starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))
+    )
     return F.aggregate(added, F.lit(0).cast("bigint"), lambda total, n_words: total + n_words)
 
 
-def n_repeat_words(text: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
-    """The words that lie in a window of `width` words which the text holds more than once.
+def _n_repeat_words(words: Column, width: int) -> Column:
+    """Windows are screened by hash and then compared as text, both in n log n time."""
+    repeated = _repeated_starts(words, _suspect_starts(words, width), width)
+    return let(repeated, lambda starts: _n_covered(starts, width))
 
-    Windows are compared as text, in n log n time, and only if their hashes show some repeat.
-    """
 
-    def count(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - width)
-        hashes = F.transform(starts, lambda at: F.xxhash64(*(words[at + no] for no in range(width))))
-        covered = let(_repeated_starts(words, starts, width), lambda found: _n_covered(found, width))
-        return F.when(F.size(words) <= width, 0).when(_n_repeats(hashes) == 0, 0).otherwise(covered)
+def measures(text: Column, repeat_window: int | None = None) -> Column:
+    """A struct of `n_words`, `word_chars`, `n_lines`, `n_dup_lines` and `CHARACTER_CLASSES`.
 
-    return let(words_of(text), count)
+    Lines count if they have a word; a duplicate is one that equals an earlier line. With a
+    `repeat_window`, there is also `n_repeat_words`: the words that lie in a window of so many words
+    which the text holds more than once.
+    """
+
+    def counted(parts: Column) -> Column:
+        counts = {
+            "n_words": F.size(parts.words),
+            "word_chars": F.length(F.concat_ws("", parts.words)),
+            "n_lines": F.size(parts.lines),
+            "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
+        }
+        counts |= {
+            name: F.regexp_count(parts.marks, F.lit(x)) for name, x in CHARACTER_CLASSES.items()
+        }
+        if repeat_window:
+            counts["n_repeat_words"] = _n_repeat_words(parts.words, repeat_window)
+        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, _PLAIN, "").alias("marks"),
+    )
+    return let(parts, counted)
