@@ -51,7 +51,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Element:
     """An element of the page. Its `n_chars` and `holds_…` flags cover all its descendants.
 
-    Furniture `may_hold_article` where the marks are mixed, as on the header of a post.
+    Furniture `may_hold_article` where its marks are mixed, as in the class `post-header`.
     """
 
     tag: str
@@ -96,9 +96,9 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         parent,
         classes=attributes.get("class") or "",
         depth=parent.depth + (tag in BLOCK_TAGS),
-        is_furniture=bool(marks),
+        is_furniture=bool(marks) and not heads_article,
         is_article=is_article and not marks,
-        may_hold_article=heads_article or (is_article and "main" not in words),
+        may_hold_article=is_article and "main" not in words,
         in_article=parent.in_article or tag in ARTICLE_TAGS,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         is_unseen=parent.is_unseen or is_hidden or tag in UNSEEN_TAGS,
@@ -174,6 +174,9 @@ class _Segmenter(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        """Drop a tag or comment that never ends, as browsers do; retrying it is quadratic."""
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         self._close("")
         self._end_block()

@@ -6,6 +6,7 @@ undone. Spans from the second search are mapped back to the characters of the so
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,10 +19,10 @@ from citydesk.llm.transducers import deobfuscate
 KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
+_AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # The look-behind changes no match. It keeps a long run of digits from being tried at every digit.
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPAN_TYPE = pa.struct(
@@ -45,7 +46,7 @@ def _is_ip(found: str) -> bool:
 
 def _is_card(found: str) -> bool:
     """14 to 19 digits that pass the Luhn check."""
-    digits = [int(char) for char in reversed(found) if char.isdigit()]
+    digits = [int(char) for char in islice(filter(str.isdigit, reversed(found)), 20)]
     doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 14 <= len(digits) <= 19 and (sum(digits[::2]) + doubled) % 10 == 0
 

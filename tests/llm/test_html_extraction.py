@@ -86,6 +86,8 @@ def test_awkward_deep_and_long_pages(spark):
         ("no markup", "no markup"),
         ("no markup", "no markup"),
         ("<![odd[ x ]]></div><p>a &#" + "9" * 5_000 + "; b", "a \ufffd b"),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
+        ("<p>cut off" + "<!--" * 100_000, "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>" + "<p>".join(many), "\n\n".join(many)),
     ]
