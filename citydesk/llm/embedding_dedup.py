@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.llm.blocks import gather_blocks
 from citydesk.llm.multi_index import MultiIndex, by_width, cells_for_recall, meet, unit_rows
 from citydesk.operators.components import connected_components, find_roots
-from citydesk.operators.joins import join_large, join_summary
+from citydesk.operators.joins import join_summary, lookup_side
 from citydesk.storage import scratch_table
 
 MIN_COSINE = 0.98
@@ -72,7 +71,7 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def _sample(nodes: DataFrame, n_nodes: int, size: int) -> pa.Table:
     """At most `size` vectors by their digests, which are as good as random and repeatable."""
-    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(n_nodes)) < 2 * size
+    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(n_nodes)) < 2 * size + 100
     drawn = nodes.where(is_drawn).orderBy("digest").limit(size)
     return drawn.select(F.xxhash64("group").alias("group"), "vector").toArrow()
 
@@ -148,20 +147,33 @@ def _block_pairs(nodes: DataFrame, index: MultiIndex, n_cells: int, block_size:
         .where(cell >= home)
         .withColumn("is_home", cell == home)
     )
-    sizes = visits.groupBy(*keys).agg(F.count_if("is_home").alias("r"), F.count("*").alias("v"))
-    counts = sizes.where("r > 0 AND v > 1").select(
-        *keys, *(F.ceil(F.col(side) / block_size).alias(side) for side in "rv")
+    sizes = {"n_resident_blocks": F.count_if("is_home"), "n_visitor_blocks": F.count("*")}
+    crowded = (
+        visits.groupBy(*keys)
+        .agg(*(F.ceil(n_rows / block_size).alias(name) for name, n_rows in sizes.items()))
+        .where("n_visitor_blocks > 1")
+    )
+    n_resident, n_visitor = (F.greatest(name, F.lit(1)) for name in sizes)
+    lives_in, travels_in = (F.pmod(F.xxhash64("node"), n) for n in (n_resident, n_visitor))
+    as_visitor = F.transform(
+        F.sequence(F.lit(0), n_resident - 1), lambda no: F.array(no, travels_in)
+    )
+    as_resident = F.transform(F.sequence(F.lit(0), n_visitor - 1), lambda no: F.array(lives_in, no))
+    pairs = F.when(F.col("is_home"), F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
+    member, pair = F.struct("node", "n", "is_home", "vector"), F.col("pair")
+    return (
+        visits.join(lookup_side(scratch_table(crowded), row_bytes=96), keys, "left")
+        .withColumn("pair", F.explode(pairs))
+        .groupBy(*keys, "pair")
+        .agg(
+            F.collect_list(F.when(pair[1] == travels_in, member)).alias("visitors"),
+            F.collect_list(
+                F.when(F.col("is_home") & (pair[0] == lives_in), member)
+            ).alias("residents"),
+        )
+        .where((F.size("residents") > 0) & (F.size("visitors") > 0))
+        .select("visitors", "residents")
     )
-
-    def blocks(rows: DataFrame, side: str, other: str, name: str) -> DataFrame:
-        member = F.struct("node", "n", "is_home", "vector")
-        own = gather_blocks(rows, counts.withColumnRenamed(side, "n_blocks"), keys, "node", member)
-        partner = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return own.select(*keys, F.col("block").alias(side), partner, F.col("members").alias(name))
-
-    residents = blocks(visits.where("is_home"), "r", "v", "residents")
-    visitors = blocks(visits, "v", "r", "visitors")
-    return join_large(visitors, residents, [*keys, "r", "v"]).select("visitors", "residents")
 
 
 def _members(blocks: pa.ListArray):
