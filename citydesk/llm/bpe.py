@@ -4,20 +4,20 @@ A rank file has one token per line: its bytes in base 64, a space, and its rank,
 """
 
 import base64
-import hashlib
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import text_of, with_computed
 from citydesk.llm.workers import Memo, PerWorker
+from citydesk.operators.frames import spare_name
 
 # The pieces that merges stay within: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,8 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Above every rank: stands for a pair that is no token.
 _NO_RANK = 1 << 24
 
-# Documents decoded at once, which bounds the table of token bytes in between.
-_DECODE_ROWS = 256
+# Rows whose results a worker holds at once.
+_ROWS_AT_ONCE = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -85,32 +85,45 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-def _encoder(rank_file: bytes, pattern: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, packed as 32-bit integers."""
-    ranks, split = parse_ranks(rank_file), regex.compile(pattern).findall
-    packed = Memo(lambda piece: array("i", merge_piece(piece.encode(), ranks)).tobytes())
-    return lambda text: b"".join(map(packed.__getitem__, split(text, concurrent=False)))
+class _Codec:
+    """Both directions of one vocabulary, on Arrow arrays."""
 
+    def __init__(self, rank_file: bytes, pattern: str):
+        ranks = parse_ranks(rank_file)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([by_id.get(no) for no in range(max(by_id) + 1)], pa.binary())
+        self._split = regex.compile(pattern).findall
+        self._ids_of = Memo(lambda piece: array("i", merge_piece(piece.encode(), ranks)).tobytes())
 
-def _token_bytes(rank_file: bytes) -> pa.Array:
-    """Each id's bytes, at its own index; null for an id that no token has."""
-    tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
-    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids, offsets = array("i"), [0]
+        for text in texts:
+            pieces = self._split(text.as_py(), concurrent=False)
+            ids.frombytes(b"".join(map(self._ids_of.__getitem__, pieces)))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
-def _joined_tokens(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
-    ids = id_lists.flatten()
-    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-    offsets = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0)))
-    pieces = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=id_lists.is_null())
-    return pc.binary_join(pieces, b"")
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        ids = id_lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(is_known, ids, None))
+        offsets = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0)))
+        pieces = pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null())
+        return pc.binary_join(pieces, b"")
 
 
-def _read_rank_file(path: str) -> bytes:
-    """The file's bytes, checked here so that a bad vocabulary fails before any task starts."""
-    content = Path(path).read_bytes()
+def _shared_codec(spark: SparkSession, ranks_path: str, pattern: str) -> PerWorker[_Codec]:
+    """The file and the pattern are checked here, so that a bad one fails before any task starts."""
+    if regex.compile(pattern).groups:
+        raise ValueError("The split pattern must have no capturing group")
+    content = Path(ranks_path).read_bytes()
     parse_ranks(content)
-    return content
+    return PerWorker(spark, content, lambda file: _Codec(file, pattern))
+
+
+def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from (batch.slice(at, _ROWS_AT_ONCE) for at in range(0, len(batch), _ROWS_AT_ONCE))
 
 
 def encode(
@@ -124,18 +137,11 @@ def encode(
     Every row is returned, repeats included. A null or empty text has no ids, pairs of equal rank
     merge from the left, and an existing `token_ids` column is replaced.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The split pattern must have no capturing group")
-    content = _read_rank_file(ranks_path)
-    encoder = PerWorker(docs.sparkSession, content, lambda file: _encoder(file, pattern))
+    codec = _shared_codec(docs.sparkSession, ranks_path, pattern)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        encode_text, ids, offsets = encoder.get(), array("i"), [0]
-        for text in texts:
-            ids.frombytes(encode_text(text.as_py()))
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+    def token_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(codec.get().encode, _slices(texts))
 
     return with_computed(docs, "token_ids", token_ids(text_of(text_column)))
 
@@ -146,27 +152,34 @@ def decode(encoded: DataFrame, ranks_path: str, ids_column: str = "token_ids") -
     Every row is returned. An empty list gives no bytes. A list that is null, or holds a null or an
     unknown id, gives null. An existing `decoded` column is replaced.
     """
-    tokens = PerWorker(encoded.sparkSession, _read_rank_file(ranks_path), _token_bytes)
+    codec = _shared_codec(encoded.sparkSession, ranks_path, SPLIT_PATTERN)
 
     @F.arrow_udf("binary")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        parts = (id_lists.slice(at, _DECODE_ROWS) for at in range(0, len(id_lists), _DECODE_ROWS))
-        joined = [_joined_tokens(part, tokens.get()) for part in parts]
-        return pa.chunked_array(joined, pa.binary()).combine_chunks()
-
-    return encoded.withColumn("decoded", decoded(ids_column))
+    def decoded(id_lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(codec.get().decode, _slices(id_lists))
 
+    return with_computed(encoded, "decoded", decoded(ids_column))
 
-def ids_digest(ids: Column) -> Column:
-    """The SHA-256, in hex, of ids as the little-endian 32-bit integers that loaders read."""
 
-    def digest(one: pa.ListScalar) -> str | None:
-        if not one.is_valid:
-            return None
-        return hashlib.sha256(one.values.to_numpy().astype("<u4")).hexdigest()
-
-    @F.arrow_udf("string")
-    def ids_sha256(id_lists: pa.Array) -> pa.Array:
-        return pa.array([digest(one) for one in id_lists], pa.string())
+def round_trip(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text_column: str = "text"
+) -> DataFrame:
+    """Add `packed_ids` and `decoded`: `encode` and then `decode`, within one Python worker.
 
-    return ids_sha256(ids)
+    The ids come as little-endian unsigned 32-bit integers, the layout that training loaders read.
+    Rows, nulls, ties and existing columns are treated as by those two.
+    """
+    codec = _shared_codec(docs.sparkSession, ranks_path, pattern)
+
+    @F.arrow_udf("struct<packed_ids: binary, decoded: binary>")
+    def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in map(codec.get().encode, _slices(texts)):
+            packed = pa.array([one.values.to_numpy().astype("<u4").tobytes() for one in id_lists])
+            results = {"packed_ids": packed, "decoded": codec.get().decode(id_lists)}
+            yield pa.record_batch(results).to_struct_array()
+
+    both = spare_name(docs, "both_ways")
+    results = {name: F.col(both)[name] for name in ("packed_ids", "decoded")}
+    return with_computed(
+        docs, both, both_ways(text_of(text_column))
+    ).withColumns(results).drop(both)

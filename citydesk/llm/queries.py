@@ -54,15 +54,14 @@ def page_main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's `token_ids`, their number and digest, and the digest of their decoding."""
-    ranks = tokenizer_file(settings.ENCODING_RANKS, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+def verifiable_encodings(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's `packed_ids`, their number and digest, and the digest of their decoding."""
+    return bpe.round_trip(docs, tokenizer_file(settings.ENCODING_RANKS, tokenizer_dir)).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        "packed_ids",
     )
 
 
@@ -70,7 +69,8 @@ def document_encodings(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests by which each document's encoding and its decoding can be verified."""
-    return round_trip(read_table(spark, input_dir, "documents"), tokenizer_dir).drop("token_ids")
+    docs = read_table(spark, input_dir, "documents")
+    return verifiable_encodings(docs, tokenizer_dir).drop("packed_ids")
 
 
 def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citydesk.llm.bpe import SPLIT_PATTERN, decode, encode, merge_piece, parse_ranks
+from citydesk.llm.bpe import SPLIT_PATTERN, decode, encode, merge_piece, parse_ranks, round_trip
 from citydesk.llm.queries import document_encodings
 from citydesk.llm.settings import ENCODING_RANKS
 from citydesk.llm.workers import tokenizer_file
@@ -55,6 +55,15 @@ def test_awkward_and_long_texts_encode_as_the_library_does_and_come_back(docs_of
         assert (row.decoded, row.tokens) == ((row.text or "").encode(), "mine")
 
 
+def test_the_round_trip_equals_encoding_and_decoding_apart(docs_of):
+    path = tokenizer_file(ENCODING_RANKS)
+    result = round_trip(encode(with_clashes(docs_of(AWKWARD_DOCS)), path), path).collect()
+    assert len(result) == len(AWKWARD_DOCS)
+    for row in result:
+        assert row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
+        assert row.decoded == (row.text or "").encode()
+
+
 def test_unknown_and_null_ids_decode_to_null(spark):
     lists = [(None,), ([],), ([10**6],), ([-1],), ([5, None],), (library().encode("ok then"),)]
     encoded = spark.createDataFrame(lists, "token_ids array<int>").coalesce(1)
@@ -81,4 +90,4 @@ def test_the_sample_corpus_is_encoded_once_without_a_shuffle(spark, sample_dir,
     result = document_encodings(spark, sample_dir)
     assert bag(result) == expected
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("token_ids(") == 1 and "Exchange" not in plan
+    assert plan.count("both_ways(") == 1 and "Exchange" not in plan
