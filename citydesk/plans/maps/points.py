@@ -127,8 +127,8 @@ class PointMaps:
         return self.worded_by(tables)._summarize(shown)
 
     def with_tooltips(self, points: DataFrame) -> DataFrame:
-        html = templates.framed_tooltip(self.topic_tooltips, self.tooltip, points.columns)
-        return points.withColumn("tooltip", html)
+        html = templates.fill(self.tooltip, points.columns, self.topic_tooltips)
+        return points.withColumn("tooltip", templates.framed(html))
 
     def publish(self, points: DataFrame, folder: str, run_date: date, **metadata: Any) -> None:
         """Replace the bundle of each topic that has points, newest first; others stay."""

@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citydesk.functions.html import escape
-from citydesk.functions.text import compose, title_case
+from citydesk.functions.labels import lookup
+from citydesk.functions.text import compose, or_default, title_case
 
 # The style of a map tooltip, and the colors of a closed request and of any other.
 FRAME_STYLE = "font-family:Arial,sans-serif;line-height:1.3;"
@@ -53,31 +54,35 @@ BUSINESS_TOOLTIP = (
 _PLACEHOLDER = re.compile(rf"\{{(\w+)(?::({'|'.join(STYLES)}))?\}}")
 
 
-def fill(template: str, columns: Collection[str]) -> Column:
-    """The template as one expression. A placeholder with an unknown column or style stays as is."""
-    parts: list[Column | str] = []
-    done = 0
-    for placeholder in _PLACEHOLDER.finditer(template):
+def fill(
+    general: str, columns: Collection[str], by_topic: Mapping[str, str] | None = None
+) -> Column:
+    """The template of a row's `topic`, or else the `general` one, with its values filled in.
+
+    Templates become format strings over one list of values, so each value is prepared once however
+    many templates use it. A placeholder with an unknown column or style stays as it is.
+    """
+    places: dict[tuple[str, str | None, bool], int] = {}
+
+    def numbered(placeholder: re.Match) -> str:
         name, style = placeholder.groups()
-        if name in columns:
-            value, start = F.col(name).cast("string"), placeholder.start()
-            in_tag = template.rfind("<", 0, start) > template.rfind(">", 0, start)
-            parts += [
-                template[done:start], escape(STYLES[style](value) if style else value, in_tag)
-            ]
-            done = placeholder.end()
-    return compose(*parts, template[done:])
-
-
-def framed_tooltip(by_topic: Mapping[str, str], general: str, columns: Collection[str]) -> Column:
-    """A point's finished tooltip, by the template of its `topic` or else the `general` one."""
-    own = (
-        F.when(
-            F.col("topic").isin([topic for topic in by_topic if by_topic[topic] == template]),
-            fill(template, columns),
-        )
-        for template in sorted(set(by_topic.values()))
-    )
-    return compose(
-        f'<div style="{FRAME_STYLE}">', F.coalesce(*own, fill(general, columns)), "</div>"
-    )
+        if name not in columns:
+            return placeholder[0]
+        before = placeholder.string[: placeholder.start()]
+        in_tag = before.rfind("<") > before.rfind(">")
+        return f"%{places.setdefault((name, style, in_tag), len(places) + 1)}$s"
+
+    def as_format(template: str) -> str:
+        return _PLACEHOLDER.sub(numbered, template.replace("%", "%%"))
+
+    def value(name: str, style: str | None, in_tag: bool) -> Column:
+        text = F.col(name).cast("string")
+        return escape(STYLES[style](text) if style else text, in_tag)
+
+    formats = {topic: as_format(template) for topic, template in (by_topic or {}).items()}
+    chosen = or_default(lookup("topic", formats), as_format(general))
+    return F.printf(chosen, *(value(*place) for place in places))
+
+
+def framed(html: Column) -> Column:
+    return compose(f'<div style="{FRAME_STYLE}">', html, "</div>")

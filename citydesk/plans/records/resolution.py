@@ -100,7 +100,9 @@ def request_closure_curves(
         .agg(F.count("*").alias("n_waiting"), F.count("closed").alias("n_closed"))
         .withColumn("n_waiting", F.sum("n_waiting").over(from_here_on))
         .where("n_closed > 0")
-        .withColumn("share_open", F.product(1 - F.col("n_closed") / F.col("n_waiting")).over(by_day))
+        .withColumn(
+            "share_open", F.product(1 - F.col("n_closed") / F.col("n_waiting")).over(by_day)
+        )
     )
 
 

@@ -181,7 +181,7 @@ def test_each_product_has_its_own_tooltip(spark, input_of, sample_dir):
 
 
 def test_a_published_map_carries_its_own_caption_and_escaped_tooltips(spark, input_of, output):
-    template = '<i title="{status}">{status:upper}</i> {hours_ago} {address} {none} {status:odd}'
+    template = '<i title="{status}">{status:upper}</i> {hours_ago} {address} {none} 5% {status:odd}'
     given = input_of(
         service_requests=[request("2025-11-09 22:00", status_description='"a" <b>')],
         topic_rules=RULES,
@@ -191,7 +191,8 @@ def test_a_published_map_carries_its_own_caption_and_escaped_tooltips(spark, inp
     bundle = f"{output}/service_request_points/product=graffiti"
     assert read_manifest(bundle)["caption"] == "1 on Nov. 9, 2025; 1!"
     [html] = column(read_csv(bundle), "tooltip")
-    assert '<i title="&quot;a&quot; &lt;b&gt;">"A" &lt;B&gt;</i> 2.0  {none} {status:odd}<' in html
+    assert '<i title="&quot;a&quot; &lt;b&gt;">"A" &lt;B&gt;</i> 2.0  {none}' in html
+    assert html.endswith("{none} 5% {status:odd}</div>")
 
 
 def test_every_point_has_a_tooltip(spark, odd_dir):
