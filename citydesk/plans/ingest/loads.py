@@ -128,7 +128,7 @@ def upsert_request_versions(
 ) -> DataFrame:
     """Merge the loads of service requests into a stored table with one row per request."""
     current = CurrentRequests(spark, job_folder(spark, output_dir, "upsert_request_versions"))
-    history = InputTables(spark, input_dir).read(REQUESTS.name, _KEPT_COLUMNS)
+    history = InputTables(spark, input_dir).read(REQUESTS.name, _KEPT_COLUMNS, sparse=True)
     return _backfill(current, history, n_batches)
 
 

@@ -77,7 +77,7 @@ def land_permit_responses(
 def pull_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the pulls that lost a page or stopped early, and so must not be published."""
     attempts = InputTables(spark, input_dir).read("portal_pages")
-    return pages.pull_report(pages.assess_pages(attempts))
+    return pages.pull_report(pages.assess_pages(attempts, keep_records=False))
 
 
 def fill_absent_columns(spark: SparkSession, input_dir: str) -> DataFrame:

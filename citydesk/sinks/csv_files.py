@@ -53,12 +53,9 @@ def write_tables(
     The rows are sorted in ranges and printed by all tasks together. The task that writes a file
     only strings finished chunks of text together under one header.
     """
-    line = F.to_csv(F.struct(*columns), {**CSV_DIALECT, **_UNTRIMMED})
-    lines = _printable(sorted_ranges(rows, [table, *order])).select(
-        table, F.struct(
-            F.monotonically_increasing_id().alias("no"), line.alias("text")
-        ).alias("line")
-    )
+    text = F.to_csv(F.struct(*columns), {**CSV_DIALECT, **_UNTRIMMED})
+    line = F.struct(F.monotonically_increasing_id().alias("no"), text.alias("text"))
+    lines = _printable(sorted_ranges(rows, [table, *order])).select(table, line.alias("line"))
     chunks = lines.groupBy(table, F.shiftright("line.no", _CHUNK_BITS).alias("chunk")).agg(
         F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n").alias("text")
     )

@@ -5,6 +5,7 @@ times, or only as an error. Each body is parsed once and its records are stored
 attempts count is then worked out on the small columns of that table alone.
 """
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,16 +53,11 @@ def _parsed(pages: DataFrame) -> DataFrame:
     guards that it cannot know, and both are found in place only if it is exactly one value.
     """
     secret = uuid.uuid4().hex
-    is_bare, guard = F.col("body").rlike(r"\A\s*\["), f'[{{"{secret}": null}}]'
-    opening, closing = (
-        F.when(is_bare, end.format("bare", guard)).otherwise(
-            end.format("enveloped", f'{{"results": {guard}}}')
-        )
-        for end in ('{{"{0}": [{1},', ",{1}]}}")
-    )
-    framed = F.concat(
-        opening, F.regexp_replace("body", _QUOTE_BEFORE_BRACE, f"$0{_STRING_MARK}"), closing
-    )
+    is_bare, records = F.col("body").rlike(r"\A\s*\["), [{secret: None}]
+    shape = F.when(is_bare, "bare").otherwise("enveloped")
+    guard = F.when(is_bare, json.dumps(records)).otherwise(json.dumps({"results": records}))
+    body = F.regexp_replace("body", _QUOTE_BEFORE_BRACE, f"$0{_STRING_MARK}")
+    framed = compose('{"', shape, '": [', guard, ",", body, ",", guard, "]}")
 
     def is_guarded(frame: Column, values: Column) -> Column:
         first, last = (F.get(values, at).cast(TEXT).contains(secret) for at in (0, 2))

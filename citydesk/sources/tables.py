@@ -41,18 +41,19 @@ class InputTables:
                 return entry
         raise InputError(f"No table {table} in {self._folder.path}")
 
-    def read(self, table: str, required: Collection[str] = ()) -> DataFrame:
+    def read(self, table: str, required: Collection[str] = (), sparse: bool = False) -> DataFrame:
         """A table with its declared types.
 
         An absent `required` column fails here. Any other absent column is left out, so that only
-        a plan that uses it fails.
+        a plan that uses it fails. JSON cannot tell an absent column from one that is all null, so
+        it is not failed where the required columns are known to be `sparse`.
         """
         path, schema = f"{self._folder.path}/{self._entry(table)}", schemas.TABLES[table]
         if path.endswith(".csv"):
             has_free_text = table not in schemas.FEED_PANELS.values()
             rows = files.read_csv(self.spark, path, schema, multiline=has_free_text)
         elif path.endswith(".json"):
-            rows = files.read_json(self.spark, path, schema, required)
+            rows = files.read_json(self.spark, path, schema, () if sparse else required)
         else:
             rows = files.read_parquet(self.spark, path, schema, required)
         require_columns(rows, required, table)
@@ -72,7 +73,8 @@ class InputTables:
         return dict(listed.select("_metadata.file_path", stamp).collect())
 
     def _configuration(self, table: str) -> list[Row]:
-        rows = self.read(table, schemas.TABLES[table]).limit(MAX_CONFIGURATION_ROWS + 1).collect()
+        stored = self.read(table, schemas.TABLES[table], sparse=True)
+        rows = stored.limit(MAX_CONFIGURATION_ROWS + 1).collect()
         if len(rows) > MAX_CONFIGURATION_ROWS:
             raise InputError(f"{table} holds more than {MAX_CONFIGURATION_ROWS} rows")
         return rows

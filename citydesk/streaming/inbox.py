@@ -73,9 +73,9 @@ def _take_in(
     delivered = [name for name in home.subfolder(INBOX).names() if name.startswith("input-")]
     if not {name.split("-")[1] for name in delivered} <= set(intakes):
         raise StateError(f"{home.path}/{INTAKE} lacks the record of a delivery")
-    known = home.read_state(
-        f"{INTAKE}/{intakes[-1]}/{_FILES}", ["files"]
-    )["files"] if intakes else {}
+    known = {}
+    if intakes:
+        known = home.read_state(f"{INTAKE}/{intakes[-1]}/{_FILES}", ["files"])["files"]
     if intakes and known == files:
         return
     taken = [*_waiting(home), *(f"{INBOX}/{name}" for name in delivered)]
@@ -90,9 +90,8 @@ def _take_in(
     ranges = arrival_ranges(rows, source.arrived_at, n_batches)
     delivery = F.coalesce(*(F.when(in_range, no) for no, in_range in enumerate(ranges)))
     draft = f"{INTAKE}/draft-{uuid.uuid4().hex}"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-        f"{home.path}/{draft}"
-    )
+    staged = rows.withColumn("delivery", delivery)
+    staged.write.partitionBy("delivery").parquet(f"{home.path}/{draft}")
     home.subfolder(draft).create_json(_FILES, {"files": files})
     home.promote(draft, f"{INTAKE}/{int(max(intakes, default=0)) + 1:06d}")
 
@@ -115,12 +114,11 @@ def catch_up(
     if require_in_step(home, kept) > len(home.subfolder(INBOX).names()):
         raise StateError(f"{folder}/{INBOX} lacks deliveries that were streamed")
     files = source.tables.file_stamps(source.table)
-    rows = source.tables.read(source.table, source.columns).select(*source.columns)
+    rows = source.tables.read(source.table, source.columns, sparse=True).select(*source.columns)
     _take_in(source, rows, files, home, n_batches)
 
-    query = keep(
-        spark.readStream.schema(rows.schema).parquet(f"{folder}/{INBOX}/*"), folder
-    ).start()
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/{INBOX}/*")
+    query = keep(stream, folder).start()
     try:
         query.processAllAvailable()
         for waiting, place in _waiting(home).items():

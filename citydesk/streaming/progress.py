@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,4 +51,8 @@ def require_in_step(home: Folder, tables: Iterable[KeptTable]) -> int:
     for table in tables:
         if table.has_applied(Batch(_stream_id(progress), finished + 1)) and begun == finished:
             raise StateError(f"A table holds a batch that {progress.path} does not know")
+        try:
+            table.read()
+        except AnalysisException as error:
+            raise StateError(f"A table in {home.path} has lost data") from error
     return begun + 1

@@ -1,5 +1,6 @@
 """Streaming jobs run again into their folder: on a grown input, and after losing state."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -105,6 +106,19 @@ def test_an_unchanged_input_is_not_read_and_one_that_lost_rows_is_refused(spark,
         incidents.stream_dedupe_incidents(spark, given, output)
 
 
+@pytest.mark.parametrize("extension", ["csv", "json", "parquet"])
+def test_a_stream_follows_a_partitioned_table_of_any_format(spark, input_of, tmp_path, extension):
+    given = os.path.relpath(tmp_path / "in put")
+    for n_landed, night in enumerate(NIGHTS["incidents"][:2], start=1):
+        added = InputTables(spark, input_of(incidents=night)).read("incidents")
+        writer = added.write.format(extension).option("header", True).partitionBy(
+            "incident_category"
+        )
+        writer.save(f"{given}/incidents.{extension}", mode="append")
+        landed = incidents.stream_dedupe_incidents(spark, given, str(tmp_path), n_batches=1)
+        assert rows(landed, "incident_category") == [("Robbery",)] * n_landed
+
+
 @pytest.fixture(scope="module")
 def after_two_nights(spark, tmp_path_factory):
     """Makes a job's folder as two batches left it, less or with damage to one entry."""
@@ -147,7 +161,11 @@ SHARED_DAMAGE = [
 
 @pytest.mark.parametrize(
     ("entry", "is_lost"),
-    [*SHARED_DAMAGE, ("log", True), ("log/commits/0*.json", False), ("versions", True)],
+    [
+        *SHARED_DAMAGE,
+        *((entry, True) for entry in ("log/commits", "log/data", "versions")),
+        ("log/commits/0*.json", False),
+    ],
 )
 def test_the_housing_refresh_starts_afresh(spark, after_two_nights, output, entry, is_lost):
     job = housing.housing_refresh_on_change

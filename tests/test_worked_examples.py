@@ -194,9 +194,8 @@ def test_coverage_tells_a_dead_filter_from_missing_coordinates(result_of):
 
 
 def test_warnings_start_below_ten_points_and_above_48_hours(result_of):
-    requests = [request("2025-11-08 03:00")] * 10 + [
-        request("2025-11-08 02:30", "Tree Maintenance")
-    ] * 9
+    requests = [request("2025-11-08 03:00")] * 10
+    requests += [request("2025-11-08 02:30", "Tree Maintenance")] * 9
     found = result_of(map_reports.check_volume_freshness, service_requests=requests)
     assert rows(found, "topic", "n_points", "age_hours", "low_volume", "stale")[:3] == [
         ("drugs", 0, None, True, False),
