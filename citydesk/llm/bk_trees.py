@@ -67,7 +67,6 @@ def search(
             low = keys.searchsorted(nodes * FAN_OUT + np.maximum(distance - radius, 0))
             high = keys.searchsorted(nodes * FAN_OUT + np.minimum(distance + radius + 1, FAN_OUT))
             n_followed = high - low
-            followed = np.repeat(
-                high - n_followed.cumsum(), n_followed
-            ) + np.arange(n_followed.sum())
+            followed = np.repeat(high - n_followed.cumsum(), n_followed)
+            followed += np.arange(len(followed))
             probing, nodes = np.repeat(probing, n_followed), children[followed]

@@ -180,6 +180,5 @@ def round_trip(
 
     both = spare_name(docs, "both_ways")
     results = {name: F.col(both)[name] for name in ("packed_ids", "decoded")}
-    return with_computed(
-        docs, both, both_ways(text_of(text_column))
-    ).withColumns(results).drop(both)
+    coded = with_computed(docs, both, both_ways(text_of(text_column)))
+    return coded.withColumns(results).drop(both)

@@ -58,13 +58,11 @@ def sketches_allow(a: Column, b: Column, max_edits: int) -> Column:
 
 def _n_common(limit: Column, is_equal: Callable[[Column, Column], Column]) -> Column:
     """By binary search, how far two texts agree; `is_equal` compares a length from an offset on."""
-    return F.aggregate(
-        F.lit([1 << power for power in reversed(range(29))]),
-        F.lit(0),
-        lambda done, step: done + F.when(
-            (done + step <= limit) & is_equal(done, step), step
-        ).otherwise(0),
-    )
+
+    def extended(done: Column, step: Column) -> Column:
+        return F.when((done + step <= limit) & is_equal(done, step), done + step).otherwise(done)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(29))]), F.lit(0), extended)
 
 
 def _differing_middles(a: Column, b: Column) -> Column:

@@ -6,6 +6,7 @@ in blocks, so a crowded cell becomes many tasks, which return only counts and a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,8 +130,8 @@ def _tuned_index(
         n_cells = min(2 * n_cells, index.n_cells)
 
 
-def _block_pairs(nodes: DataFrame, index: MultiIndex, n_cells: int, block_size: int) -> DataFrame:
-    """A row for each block of a cell's `residents` with each block of its `visitors`."""
+def _visits(nodes: DataFrame, index: MultiIndex, n_cells: int) -> DataFrame:
+    """Each vector once per `cell` that it visits. Those below its home are left to visit it."""
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -140,13 +141,18 @@ def _block_pairs(nodes: DataFrame, index: MultiIndex, n_cells: int, block_size:
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_cells, cells.ravel())
 
     indexed = nodes.select("group", "node", "n", "vector", nearest_cells("vector").alias("cells"))
-    cell, home, keys = F.col("cell"), F.col("cells")[0], ["group", "cell"]
-    visits = (
+    cell, home = F.col("cell"), F.col("cells")[0]
+    return (
         scratch_table(indexed)
         .withColumn("cell", F.explode("cells"))
         .where(cell >= home)
         .withColumn("is_home", cell == home)
     )
+
+
+def _block_pairs(visits: DataFrame, block_size: int) -> DataFrame:
+    """A row for each block of a cell's `residents` with each block of its `visitors`."""
+    keys = ["group", "cell"]
     sizes = {"n_resident_blocks": F.count_if("is_home"), "n_visitor_blocks": F.count("*")}
     crowded = (
         visits.groupBy(*keys)
@@ -159,24 +165,23 @@ def _block_pairs(nodes: DataFrame, index: MultiIndex, n_cells: int, block_size:
         F.sequence(F.lit(0), n_resident - 1), lambda no: F.array(no, travels_in)
     )
     as_resident = F.transform(F.sequence(F.lit(0), n_visitor - 1), lambda no: F.array(lives_in, no))
-    pairs = F.when(F.col("is_home"), F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
-    member, pair = F.struct("node", "n", "is_home", "vector"), F.col("pair")
+    is_home, pair = F.col("is_home"), F.col("pair")
+    pairs = F.when(is_home, F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
+    member = F.struct("node", "n", "is_home", "vector")
     return (
         visits.join(lookup_side(scratch_table(crowded), row_bytes=96), keys, "left")
         .withColumn("pair", F.explode(pairs))
         .groupBy(*keys, "pair")
         .agg(
             F.collect_list(F.when(pair[1] == travels_in, member)).alias("visitors"),
-            F.collect_list(
-                F.when(F.col("is_home") & (pair[0] == lives_in), member)
-            ).alias("residents"),
+            F.collect_list(F.when(is_home & (pair[0] == lives_in), member)).alias("residents"),
         )
         .where((F.size("residents") > 0) & (F.size("visitors") > 0))
         .select("visitors", "residents")
     )
 
 
-def _members(blocks: pa.ListArray):
+def _members(blocks: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each block, its members' node numbers, copies, home flags and unit vectors."""
     members = blocks.flatten()
     *columns, vectors = members.flatten()
@@ -255,7 +260,7 @@ def find_similar_embeddings(
     rows = rows.withColumn("digest", _digest(F.col("label"), F.col("vector")))
     nodes = scratch_table(_distinct_vectors(rows))
     index, n_cells, recall = _tuned_index(nodes, min_cosine, settings)
-    pairs = _block_pairs(nodes, index, n_cells, settings.block_size)
+    pairs = _block_pairs(_visits(nodes, index, n_cells), settings.block_size)
     summaries = _summaries(nodes, scratch_table(_verify(pairs, min_cosine)))
 
     component_id = F.coalesce("component_id", "id")

@@ -26,9 +26,8 @@ def _suspect_starts(words: Column, width: int) -> Column:
     def screened(hashes: Column) -> Column:
         def packed(first: Column, start: Column) -> Column:
             others = (F.shiftleft(hashes[start + no], no) for no in range(1, width))
-            return reduce(
-                lambda a, b: a.bitwiseXOR(b), others, first
-            ).bitwiseAND(-1 << _START_BITS) + start
+            mixed = reduce(lambda a, b: a.bitwiseXOR(b), others, first)
+            return mixed.bitwiseAND(-1 << _START_BITS) + start
 
         n_windows = F.greatest(F.size(hashes) - width + 1, F.lit(0))
         return F.sort_array(F.transform(F.slice(hashes, 1, n_windows), packed))
