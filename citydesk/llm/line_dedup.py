@@ -49,20 +49,24 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _signed(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each line's `place`, digest and segment `keys`, without its text."""
+    """Each line's `place`, digest, segment `keys` and whether it `is_long`, without its text.
+
+    Short lines get keys too: under a condition, the generated code grows too large to be compiled.
+    """
     line, points = F.col("line"), F.col("points")
-    is_long = n_code_points(points) >= min_near_chars
     return lines.withColumn("points", code_points(line)).select(
         "place",
         F.xxhash64(line).alias("hash"),
         F.xxhash64(F.octet_length(line), line).alias("check"),
-        F.when(is_long, segment_keys(points, max_edits)).alias("keys"),
+        (n_code_points(points) >= min_near_chars).alias("is_long"),
+        segment_keys(points, max_edits).alias("keys"),
     )
 
 
 def _suspects(signed: DataFrame, max_edits: int) -> DataFrame:
     """The first `place` of each distinct line that meets another in the index, and its `hits`."""
-    keys = signed.select("place", *_DIGEST, F.posexplode("keys").alias("slot", "key"))
+    long_lines = signed.where("is_long")
+    keys = long_lines.select("place", *_DIGEST, F.posexplode("keys").alias("slot", "key"))
     is_segment = F.bool_or(F.col("slot") <= max_edits).alias("is_segment")
     shared = scratch_table(
         keys.groupBy("key")
