@@ -9,7 +9,8 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citydesk.errors import StateError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark's folder name for a partition whose value is empty.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -73,6 +75,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files as soon as the action ends.
+
+    This suits a chain of stored steps, whose shuffles are never read again: executors then need
+    disk for the largest step instead of for all. The session's own setting returns afterwards.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Folder:
     """A folder on any Hadoop file system, for listings and small JSON documents."""
 

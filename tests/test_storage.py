@@ -1,5 +1,7 @@
 """Where intermediate results go."""
 
+import os
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -42,3 +44,27 @@ def test_a_document_is_never_replaced(spark, output):
     with pytest.raises(FileExistsError):
         folder.create_json("state.json", {})
     assert folder.read_json("state.json") == {"name": "é"}
+
+
+def test_a_stored_step_frees_its_shuffle_and_stays_readable(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [folder.getPath() for folder in blocks.localDirs()]
+
+    def shuffle_files():
+        names = (name for top in folders for _, _, names in os.walk(top) for name in names)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    with storage.releasing_shuffles(spark):
+        stored = storage.scratch_table(spark.range(1_000).repartition("id"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= before
+    assert stored.count() == 1_000
+
+
+def test_the_shuffle_setting_returns_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), storage.releasing_shuffles(spark):
+        raise ZeroDivisionError
+    assert spark.conf.get(storage.SHUFFLE_CLEANUP_SETTING) == "false"
