@@ -3,6 +3,9 @@
 A line is cut into one segment more than the edits allowed, so any line within that distance holds
 one of them intact, and near its old position. A line is indexed under its segments, and probes
 with the few substrings that could be a segment of a line of its own length or a little shorter.
+
+Lines of nearly one length form a class and are cut alike, the last segment counting from the end.
+One probe thus serves all lengths of a class, which halves the keys to be stored and shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,43 +18,58 @@ from citydesk.llm.edit_distance import (
     stretch,
     within_edits,
 )
-from citydesk.operators.joins import join_large, join_summary, shuffled
+from citydesk.operators.joins import join_large, join_summary, lookup_side, shuffled
+from citydesk.storage import scratch_table
 
 # A line is compared with every line under the same key while they are at most this many.
 CROWDED_LINES = 2_048
 
-# Crowded keys are divided by substrings of this length; segments must be at least as long.
+# Crowded keys are divided by substrings of this length; a line must have one for each segment.
 GRAM_CHARS = 4
 
+# Lengths that agree in this many leading bits form a class.
+_CLASS_BITS = 4
+
+
+def _length_class(length: Column, max_edits: int) -> Column:
+    """`length` rounded down, in steps so wide that `max_edits` cross one boundary at most."""
+    n_bits = F.log2(length).cast("int") + 1
+    dropped = F.greatest(n_bits - _CLASS_BITS, F.lit(max(max_edits - 1, 0).bit_length()))
+    return length.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), dropped))
+
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """(characters that the other line is shorter by, its segment, shift), own segments first.
+def _probes(max_edits: int, least_shorter: int) -> list[tuple[int, int]]:
+    """(segment, shift) for partners shorter by `least_shorter` or more, unshifted ones first.
 
     If several segments survive, one of them has at most as many edits before it as there are
-    segments before it, and likewise after it. That bounds its shift from both sides.
+    segments before it, and likewise after it. That bounds its shift from both sides, and leaves
+    the last segment at the very end.
     """
-    probes = [
-        (shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= max_edits - segment
+    shifted = [
+        (segment, shift)
+        for segment in range(max_edits)
+        for shift in range(max(-segment, least_shorter + segment - max_edits), segment + 1)
     ]
-    return sorted(probes, key=lambda probe: (probe[0], abs(probe[2])))
+    return sorted([*shifted, (max_edits, 0)], key=lambda probe: abs(probe[1]))
 
 
 def segment_keys(points: Column, max_edits: int) -> Column:
-    """The keys that a line of `code_points` probes: hashes of (indexed length, segment, text).
+    """The keys that a line of `code_points` probes: hashes of (length class, segment, text).
 
-    The first `max_edits + 1` are its own segments, under which it is also indexed.
+    The first `max_edits + 1` are its own segments, under which it is also indexed. The class below
+    is probed only by a line that `max_edits` deletions would bring there.
     """
+    length = n_code_points(points).cast("bigint")
+    own, below = (_length_class(length - shorter, max_edits) for shorter in (0, max_edits))
 
-    def key(shorter: int, segment: int, shift: int) -> Column:
-        indexed = n_code_points(points).cast("bigint") - shorter
+    def key(indexed: Column, segment: int, shift: int) -> Column:
         start, end = ((indexed * no / (max_edits + 1)).cast("int") for no in (segment, segment + 1))
-        return F.xxhash64(indexed, F.lit(segment), stretch(points, start + shift, end - start))
+        moved = (length - indexed).cast("int") if segment == max_edits else shift
+        return F.xxhash64(indexed, F.lit(segment), stretch(points, start + moved, end - start))
 
-    return F.array(*(key(*probe) for probe in _probes(max_edits)))
+    in_own = [key(own, *probe) for probe in _probes(max_edits, least_shorter=0)]
+    keys = in_own + [key(below, *probe) for probe in _probes(max_edits, least_shorter=1)]
+    return F.slice(F.array(*keys), 1, F.when(own == below, len(in_own)).otherwise(len(keys)))
 
 
 def _by_rare_grams(crowded: DataFrame, max_edits: int) -> DataFrame:
@@ -79,10 +97,10 @@ def near_an_earlier_line(
     `is_segment` of it or is only probed. The join stops at a line's first verified partner, and no
     pair is ever stored.
     """
-    sized = join_summary(entries, entries.groupBy("key").count(), ["key"])
-    is_crowded = F.col("count") > crowded_lines
-    filed = sized.where(~is_crowded).drop("count")
-    filed = filed.union(_by_rare_grams(sized.where(is_crowded).drop("count"), max_edits))
+    crowded_keys = entries.groupBy("key").count().where(F.col("count") > crowded_lines)
+    crowded = lookup_side(scratch_table(crowded_keys.select("key")), row_bytes=16)
+    refiled = scratch_table(_by_rare_grams(entries.join(crowded, "key", "left_semi"), max_edits))
+    filed = entries.join(crowded, "key", "left_anti").unionByName(refiled)
     earlier = shuffled(filed.toDF(*(f"other_{name}" for name in filed.columns)))
     is_candidate = (
         (F.col("is_segment") | F.col("other_is_segment"))

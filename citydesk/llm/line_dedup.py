@@ -4,7 +4,7 @@ Lines are reduced to digests and segment keys, and only those are grouped. The t
 just for the distinct lines that share a key with another, and those go through the edit join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import DOCUMENT_KEY_BYTES, document_key, let, text_of, with_computed
@@ -13,7 +13,7 @@ from citydesk.llm.edit_join import CROWDED_LINES, GRAM_CHARS, near_an_earlier_li
 from citydesk.operators.frames import spare_name
 from citydesk.operators.joins import join_summary, lookup_side
 from citydesk.operators.topics import any_of
-from citydesk.storage import scratch_table
+from citydesk.storage import releasing_shuffles, scratch_table
 
 MAX_EDITS = 2
 
@@ -26,6 +26,9 @@ _PADDING = " \t\v\f\r"
 # Two 64-bit hashes identify a line's text.
 _DIGEST = ["hash", "check"]
 
+# A key is hot if it is seen this often in a sample that would show a crowded key about as often.
+_HOT_KEY_SIGHTINGS = 16
+
 
 def _trimmed(line: Column) -> Column:
     """Trimming by a set of characters walks the whole line, so its ends are looked at first."""
@@ -34,7 +37,7 @@ def _trimmed(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each trimmed `line` that is not blank, and its `place` in the order of the corpus."""
+    """Each trimmed `line` that is not blank, its digest and its `place` in the corpus."""
     texts = docs.select(
         document_key(id_column, text_column).alias("document"), text_of(text_column).alias("text")
     )
@@ -45,6 +48,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             _trimmed(F.col("line")).alias("line"),
         )
         .where(F.col("line") != "")
+        .withColumn("hash", F.xxhash64("line"))
+        .withColumn("check", F.xxhash64(F.octet_length("line"), "line"))
     )
 
 
@@ -53,46 +58,65 @@ def _signed(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
 
     Short lines get keys too: under a condition, the generated code grows too large to be compiled.
     """
-    line, points = F.col("line"), F.col("points")
-    return lines.withColumn("points", code_points(line)).select(
+    points = F.col("points")
+    return lines.withColumn("points", code_points(F.col("line"))).select(
         "place",
-        F.xxhash64(line).alias("hash"),
-        F.xxhash64(F.octet_length(line), line).alias("check"),
+        *_DIGEST,
         (n_code_points(points) >= min_near_chars).alias("is_long"),
         segment_keys(points, max_edits).alias("keys"),
     )
 
 
-def _suspects(signed: DataFrame, max_edits: int) -> DataFrame:
-    """The first `place` of each distinct line that meets another in the index, and its `hits`."""
-    long_lines = signed.where("is_long")
-    keys = long_lines.select("place", *_DIGEST, F.posexplode("keys").alias("slot", "key"))
-    is_segment = F.bool_or(F.col("slot") <= max_edits).alias("is_segment")
-    shared = scratch_table(
-        keys.groupBy("key")
-        .agg(is_segment, (F.min("hash") != F.max("hash")).alias("is_shared"))
-        .where("is_segment AND is_shared")
-        .select("key")
-    )
+def _index_entries(signed: DataFrame, max_edits: int) -> DataFrame:
+    """The `hash` of each long line under every `key` that `is_segment` of it or is only probed.
+
+    No key is null; saying so lets a semi join and an anti join on it share one shuffle.
+    """
+    keys = signed.where("is_long").select("hash", F.posexplode("keys").alias("slot", "key"))
+    is_segment = (F.col("slot") <= max_edits).alias("is_segment")
+    return keys.where(F.isnotnull("key")).select("key", "hash", is_segment)
+
+
+def _suspects(signed: DataFrame, max_edits: int, crowded_lines: int) -> DataFrame:
+    """The `hash` of each line that may meet another in the index, and the keys that it `hits`.
+
+    Keys are shuffled once, to see which of them different lines share. Hot keys would overload a
+    task there, so they count as shared unseen. A sample finds them; it decides only which way a key
+    takes, and both ways keep every line that has a partner.
+    """
+    probed = signed.sample(min(_HOT_KEY_SIGHTINGS / crowded_lines, 1.0), seed=0)
+    sightings = _index_entries(probed, max_edits).groupBy("key").count()
+    hot_keys = scratch_table(sightings.where(F.col("count") >= _HOT_KEY_SIGHTINGS).select("key"))
+    hot = lookup_side(hot_keys, row_bytes=16)
+
+    entries, same_key = _index_entries(signed, max_edits), Window.partitionBy("key")
+    is_indexed = F.bool_or("is_segment").over(same_key)
+    is_shared = F.min("hash").over(same_key) != F.max("hash").over(same_key)
+    examined = entries.join(hot, "key", "left_anti").withColumn("meets", is_indexed & is_shared)
     return (
-        keys.join(lookup_side(shared, row_bytes=16), "key", "left_semi")
-        .groupBy(*_DIGEST, "key")
-        .agg(F.min("place").alias("place"), is_segment)
-        .groupBy(*_DIGEST, "place")
+        entries.join(hot, "key", "left_semi")
+        .unionByName(examined.where("meets").drop("meets"))
+        .groupBy("hash", "key")
+        .agg(F.bool_or("is_segment").alias("is_segment"))
+        .groupBy("hash")
         .agg(F.collect_list(F.struct("key", "is_segment")).alias("hits"))
     )
 
 
 def _near_repeats(
-    lines: DataFrame, signed: DataFrame, max_edits: int, crowded_lines: int
+    lines: DataFrame, signed: DataFrame, max_edits: int, min_near_chars: int, crowded_lines: int
 ) -> DataFrame:
     """The digests of the lines that come after a different line within `max_edits` of them."""
-    wanted = scratch_table(_suspects(signed, max_edits))
-    fetched = lines.join(lookup_side(wanted, 2 * DOCUMENT_KEY_BYTES + 32 * F.size("hits")), "place")
+    wanted = scratch_table(_suspects(signed, max_edits, crowded_lines))
     suspects = scratch_table(
-        fetched.dropDuplicates(_DIGEST).withColumn("sketch", parity_sketch(F.col("line")))
+        lines.join(lookup_side(wanted, 48 + 32 * F.size("hits")), "hash")
+        .groupBy(*_DIGEST, "line")
+        .agg(F.min("place").alias("place"), F.first("hits").alias("hits"))
+        .withColumn("sketch", parity_sketch(F.col("line")))
+    )
+    entries = suspects.where(F.length("line") >= min_near_chars).select(
+        "place", *_DIGEST, "line", "sketch", F.inline("hits")
     )
-    entries = suspects.select("place", *_DIGEST, "line", "sketch", F.inline("hits"))
     return near_an_earlier_line(entries, max_edits, crowded_lines).select(*_DIGEST)
 
 
@@ -142,11 +166,12 @@ def drop_repeated_lines(
     if min_near_chars < GRAM_CHARS * (max_edits + 1):
         raise ValueError(f"min_near_chars must leave {GRAM_CHARS} characters for each segment")
     lines = _lines(docs, id_column, text_column)
-    signed = scratch_table(_signed(lines, max_edits, min_near_chars))
-    near_repeats = _near_repeats(lines, signed, max_edits, crowded_lines)
-
     key, gone = spare_name(docs, "document"), spare_name(docs, "line_nos")
-    removals = scratch_table(_removals(signed, near_repeats)).toDF(key, gone)
+    with releasing_shuffles(docs.sparkSession):
+        signed = scratch_table(_signed(lines, max_edits, min_near_chars))
+        near_repeats = _near_repeats(lines, signed, max_edits, min_near_chars, crowded_lines)
+        removals = scratch_table(_removals(signed, near_repeats)).toDF(key, gone)
+
     joined = docs.withColumn(key, document_key(id_column, text_column)).join(
         lookup_side(removals, 2 * DOCUMENT_KEY_BYTES + 4 * F.size(gone)), key, "left"
     )

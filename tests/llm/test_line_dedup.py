@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm.edit_distance import parity_sketch, sketches_allow, within_edits
+from citydesk.llm.edit_distance import code_points, parity_sketch, sketches_allow, within_edits
+from citydesk.llm.edit_join import segment_keys
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
@@ -63,6 +64,34 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
     }
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 5])
+def test_near_lines_meet_at_a_segment_across_all_length_classes(spark, max_edits):
+    chance = random.Random(max_edits)
+    lengths = [*range(30, 140), *range(250, 262), *range(1_020, 1_030)] * 30
+    texts = ["".join(chance.choices("abcdefghé😀", k=length)) for length in lengths]
+    alphabets = ["XYZ", "X", ""]
+    pairs = [(text, edited(text, max_edits, chance, chance.choice(alphabets))) for text in texts]
+    keys = spark.createDataFrame(pairs, "a string, b string").select(
+        *(segment_keys(code_points(F.col(name)), max_edits) for name in "ab")
+    )
+    for a, b in keys.collect():
+        assert set(a[: max_edits + 1]) & set(b) or set(b[: max_edits + 1]) & set(a)
+
+
+def test_only_lines_at_the_foot_of_a_length_class_probe_the_class_below(spark):
+    lines = spark.createDataFrame([("x" * length,) for length in range(127, 132)], "line string")
+    n_keys = lines.select(F.size(segment_keys(code_points(F.col("line")), 2)))
+    assert [row[0] for row in n_keys.collect()] == [5, 9, 9, 5, 5]
+
+
+def test_a_hot_line_and_a_hot_template_lose_only_true_repeats(docs_of, either_join):
+    notice = "This page was printed from the archive"
+    texts = {no: f"{notice}\n{notice} {prose(no, 3)}\n{prose(no, 9)}" for no in range(300)}
+    texts[300] = f"{notice}!\n{notice} {prose(7, 3)}s\n{prose(300, 9)}"
+    found = drop_repeated_lines(docs_of(texts.items()), crowded_lines=32)
+    assert dict(found.select("doc_id", "text").collect()) == deduped_by_all_pairs(texts, 2)
+
+
 @pytest.mark.parametrize(("max_edits", "crowded_lines"), [(1, 2_048), (2, 2_048), (2, 3), (3, 3)])
 def test_the_join_finds_every_near_line_also_under_crowded_keys(docs_of, max_edits, crowded_lines):
     chance = random.Random(max_edits)
