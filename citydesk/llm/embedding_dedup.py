@@ -91,9 +91,8 @@ def _measure_recall(
         n_links = n_found = 0
         for batch in batches:
             for positions, units in by_width(batch["vector"]):
-                own, cells = batch["group"].to_numpy()[positions], index.nearest_cells(
-                    units, n_cells
-                )
+                own = batch["group"].to_numpy()[positions]
+                cells = index.nearest_cells(units, n_cells)
                 for group, unit, visited in zip(*asking.get(units.shape[1], ())):
                     linked = cells[(own == group) & (units @ unit >= min_cosine)]
                     n_links, n_found = n_links + len(linked), n_found + meet(visited, linked).sum()

@@ -116,9 +116,8 @@ def fit_block_model(
 
     example = F.explode(examples(text_of(html_column), text_of(text_column))).alias("example")
     counted = pages.select(example).groupBy("example").count().collect()
-    table = np.array([(n, *values) for values, n in sorted(counted)]).reshape(
-        -1, 2 + len(prior.weights)
-    )
+    rows = [(n, *values) for values, n in sorted(counted)]
+    table = np.array(rows).reshape(-1, 2 + len(prior.weights))
     counts, labels, features = table[:, 0], table[:, 1], table[:, 2:]
     # Steps by a fixed bound on the curvature always descend (Böhning and Lindsay, 1988).
     curvature = (features.T * counts) @ features / 4 + np.eye(features.shape[1])

@@ -147,16 +147,13 @@ def mix_sources(
 
     name, own = spare_name(docs, "plan"), spare_name(docs, "identity")
     plan, draw = F.col(name), F.col("draw")
+    is_before_cut = (draw < plan.draw) | ((draw == plan.draw) & plan.is_taken)
     return (
         docs.join(F.broadcast(cuts.select(F.struct("*").alias(name))), leaf == plan.leaf)
         .withColumn(own, identity)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan.n_full)))
         .withColumn("draw", _draw(F.col(own), F.col("epoch"), mixture.seed))
-        .where(
-            (F.col("epoch") < plan.n_full) | (draw < plan.draw) | (
-                (draw == plan.draw) & plan.is_taken
-            )
-        )
+        .where((F.col("epoch") < plan.n_full) | is_before_cut)
         .withColumn("leaf_quota", plan.quota)
         .drop(name, own)
     )

@@ -158,9 +158,9 @@ def find_near_duplicates(
     """
     grouped = _grouped(docs, max_distance, shingle_words, tree_size, id_column, text_column)
     return grouped.select(
-        F.col("document.id").alias(id_column), "fingerprint", F.col("first.id").alias(
-            "component_id"
-        )
+        F.col("document.id").alias(id_column),
+        "fingerprint",
+        F.col("first.id").alias("component_id"),
     )
 
 
