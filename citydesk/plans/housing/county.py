@@ -47,9 +47,8 @@ def county_prices(panel: DataFrame) -> DataFrame:
         .hint("rebalance")
     )
     require_rows(charted, "The newest release for the charted counties", valid=["date"])
-    prices = charted.where(F.col("date") >= F.lit(COUNTY_CHART_START)).dropna(
-        "all", subset=list(COUNTY_MEASURES)
-    )
+    recent = charted.where(F.col("date") >= F.lit(COUNTY_CHART_START))
+    prices = recent.dropna("all", subset=list(COUNTY_MEASURES))
     require_unique(prices, ["county", "date"], "county_panel")
     return prices
 

@@ -46,9 +46,9 @@ def _typed(text: Column, kind: str) -> Column:
     """A value as its declared type. A scalar that is not of that type fails the scan."""
     if kind == TEXT:
         return text
-    return F.from_json(text, kind) if kind == POINT else F.variant_get(
-        text.cast("variant"), "$", kind
-    )
+    if kind == POINT:
+        return F.from_json(text, kind)
+    return F.variant_get(text.cast("variant"), "$", kind)
 
 
 def scan_pages(

@@ -50,9 +50,8 @@ def _checked_counties(release: DataFrame) -> DataFrame:
 
 
 def _metro_cells(spark: SparkSession, products: str) -> DataFrame:
-    cells = read_year_charts(spark, f"{products}/metro_metric_matrix").toDF(
-        "metric", "date", "value"
-    )
+    published = read_year_charts(spark, f"{products}/metro_metric_matrix")
+    cells = published.toDF("metric", "date", "value")
     means = metro.read_saved_series(spark, products).drop("value")
     return cells.join(means, ["metric", "date"]).withColumn("place", F.lit(str(HOME_METRO)))
 
