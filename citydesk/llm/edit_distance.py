@@ -12,6 +12,10 @@ from citydesk.llm.columns import let
 # The band of diagonals, twice as wide as this and one more, has to fit a 64-bit word with a carry.
 MAX_BAND_EDITS = 30
 
+# Texts that are allowed this many edits are so long that a narrow band is worth trying first.
+_WIDE_BAND_EDITS = 1_000
+_NARROW_BAND_EDITS = 2
+
 
 def code_points(text: Column) -> Column:
     """The text at a fixed width, in which a position is reached without scanning up to it."""
@@ -139,3 +143,18 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
         raise ValueError(f"max_edits must lie between 0 and {MAX_BAND_EDITS}")
     middles = let(F.array(code_points(a), code_points(b)), lambda x: _differing_middles(x[0], x[1]))
     return let(middles, lambda pair: _banded_distance(pair[0], pair[1], max_edits)) <= max_edits
+
+
+def within_many_edits(a: Column, b: Column, max_edits: Column) -> Column:
+    """Like `within_edits`, for a bound of any size that may differ from row to row."""
+
+    def as_text(points: Column) -> Column:
+        """The added space keeps a leading U+FEFF from being read as a byte order mark."""
+        return F.decode(F.concat(code_points(F.lit(" ")), points), "UTF-32")
+
+    def is_within(pair: Column) -> Column:
+        return F.call_function("levenshtein", as_text(pair[0]), as_text(pair[1]), max_edits) >= 0
+
+    is_close = (max_edits >= _WIDE_BAND_EDITS) & within_edits(a, b, _NARROW_BAND_EDITS)
+    middles = let(F.array(code_points(a), code_points(b)), lambda x: _differing_middles(x[0], x[1]))
+    return F.when(is_close, True).otherwise(let(middles, is_within))

@@ -31,11 +31,12 @@ GRAM_CHARS = 4
 _CLASS_BITS = 4
 
 
-def _length_class(length: Column, max_edits: int) -> Column:
-    """`length` rounded down, in steps so wide that `max_edits` cross one boundary at most."""
+def length_class(length: Column, max_edits: int = 0) -> tuple[Column, Column]:
+    """`length` rounded down and up, in steps so wide that `max_edits` cross one border at most."""
     n_bits = F.log2(length).cast("int") + 1
     dropped = F.greatest(n_bits - _CLASS_BITS, F.lit(max(max_edits - 1, 0).bit_length()))
-    return length.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), dropped))
+    kept = F.call_function("shiftleft", F.lit(-1).cast("bigint"), dropped)
+    return length.bitwiseAND(kept), length.bitwiseOR(F.bitwise_not(kept))
 
 
 def _probes(max_edits: int, least_shorter: int) -> list[tuple[int, int]]:
@@ -60,7 +61,7 @@ def segment_keys(points: Column, max_edits: int) -> Column:
     is probed only by a line that `max_edits` deletions would bring there.
     """
     length = n_code_points(points).cast("bigint")
-    own, below = (_length_class(length - shorter, max_edits) for shorter in (0, max_edits))
+    own, below = (length_class(length - shorter, max_edits)[0] for shorter in (0, max_edits))
 
     def key(indexed: Column, segment: int, shift: int) -> Column:
         start, end = ((indexed * no / (max_edits + 1)).cast("int") for no in (segment, segment + 1))
@@ -72,7 +73,7 @@ def segment_keys(points: Column, max_edits: int) -> Column:
     return F.slice(F.array(*keys), 1, F.when(own == below, len(in_own)).otherwise(len(keys)))
 
 
-def _by_rare_grams(crowded: DataFrame, max_edits: int) -> DataFrame:
+def _by_rare_grams(crowded: DataFrame, max_edits: Column) -> DataFrame:
     """Refile lines under their key and each of their rarest grams, losing no pair.
 
     An edit destroys at most `GRAM_CHARS` grams. So if two lines are within the distance, the rarest
@@ -80,32 +81,46 @@ def _by_rare_grams(crowded: DataFrame, max_edits: int) -> DataFrame:
     one template thereby meet only where the parts that set them apart agree.
     """
     gram = F.explode(F.array_distinct(gram_hashes(F.col("line"), GRAM_CHARS)))
-    grams = crowded.select("key", "place", gram.alias("gram"))
+    n_needed = (GRAM_CHARS * max_edits + 1).alias("n_needed")
+    grams = crowded.select("key", "place", n_needed, gram.alias("gram"))
     counted = join_summary(grams, grams.groupBy("key", "gram").count(), ["key", "gram"])
     rarity = F.row_number().over(Window.partitionBy("key", "place").orderBy("count", "gram"))
-    rarest = counted.withColumn("rarity", rarity).where(f"rarity <= {GRAM_CHARS * max_edits + 1}")
+    rarest = counted.withColumn("rarity", rarity).where("rarity <= n_needed")
     refiled = join_large(crowded, rarest, ["key", "place"])
     return refiled.withColumn("key", F.xxhash64("key", "gram")).select(*crowded.columns)
 
 
-def near_an_earlier_line(
-    entries: DataFrame, max_edits: int, crowded_lines: int = CROWDED_LINES
+def with_earlier_match(
+    entries: DataFrame,
+    is_near: Column,
+    max_edits: Column,
+    crowded_lines: int,
+    only: Column | bool = True,
 ) -> DataFrame:
-    """The entries whose line is within `max_edits` of a line with a smaller `place`.
+    """The entries, of those that pass `only`, that share a key with an earlier one that `is_near`.
 
-    An entry is a distinct `line` with its `place` and parity `sketch`, under one `key` that
-    `is_segment` of it or is only probed. The join stops at a line's first verified partner, and no
-    pair is ever stored.
+    An entry is a distinct `line` with its `place`, under one `key` that `is_segment` of it or is
+    only probed. `is_near` finds the earlier entry's columns under `other_…`, and allows neither
+    line more than its `max_edits`. The join stops at a line's first verified partner, and no pair
+    is ever stored.
     """
     crowded_keys = entries.groupBy("key").count().where(F.col("count") > crowded_lines)
     crowded = lookup_side(scratch_table(crowded_keys.select("key")), row_bytes=16)
     refiled = scratch_table(_by_rare_grams(entries.join(crowded, "key", "left_semi"), max_edits))
     filed = entries.join(crowded, "key", "left_anti").unionByName(refiled)
     earlier = shuffled(filed.toDF(*(f"other_{name}" for name in filed.columns)))
-    is_candidate = (
-        (F.col("is_segment") | F.col("other_is_segment"))
-        & sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits)
-        & (F.col("other_place") < F.col("place"))
+    is_indexed = F.col("is_segment") | F.col("other_is_segment")
+    is_match = F.when(is_indexed & (F.col("other_place") < F.col("place")), is_near)
+    is_same_key = F.col("key") == F.col("other_key")
+    return filed.where(F.lit(only)).join(earlier, is_same_key & is_match, "left_semi")
+
+
+def near_an_earlier_line(
+    entries: DataFrame, max_edits: int, crowded_lines: int = CROWDED_LINES
+) -> DataFrame:
+    """The entries, each with its parity `sketch`, that are within `max_edits` of an earlier one."""
+    is_near = F.when(
+        sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits),
+        within_edits(F.col("line"), F.col("other_line"), max_edits),
     )
-    is_match = F.when(is_candidate, within_edits(F.col("line"), F.col("other_line"), max_edits))
-    return filed.join(earlier, (F.col("key") == F.col("other_key")) & is_match, "left_semi")
+    return with_earlier_match(entries, is_near, F.lit(max_edits), crowded_lines)

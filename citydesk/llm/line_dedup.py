@@ -2,6 +2,7 @@
 
 Lines are reduced to digests and segment keys, and only those are grouped. The text is fetched again
 just for the distinct lines that share a key with another, and those go through the edit join.
+Lines long enough to be allowed more edits than the short ones go through a join of their own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +11,20 @@ from pyspark.sql import functions as F
 from citydesk.llm.columns import DOCUMENT_KEY_BYTES, document_key, let, text_of, with_computed
 from citydesk.llm.edit_distance import code_points, n_code_points, parity_sketch
 from citydesk.llm.edit_join import CROWDED_LINES, GRAM_CHARS, near_an_earlier_line, segment_keys
+from citydesk.llm.long_line_join import (
+    MAX_EDIT_PERCENT,
+    edits_allowed,
+    most_edits,
+    similar_to_an_earlier_line,
+)
 from citydesk.operators.frames import spare_name
 from citydesk.operators.joins import join_summary, lookup_side
 from citydesk.operators.topics import any_of
 from citydesk.storage import releasing_shuffles, scratch_table
 
+# Near lines differ by this many edits, or by this share of the longer one if that is more.
 MAX_EDITS = 2
+EDIT_PERCENT = 5
 
 # Shorter lines are within a few edits of each other by chance, and go only if they are equal.
 MIN_NEAR_CHARS = 20
@@ -53,26 +62,29 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _signed(lines: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
-    """Each line's `place`, digest, segment `keys` and whether it `is_long`, without its text.
+def _signed(lines: DataFrame, max_edits: int, min_near_chars: int, edit_percent: int) -> DataFrame:
+    """Each line's `place`, digest, segment `keys` and whether it `has_fixed_edits`, without text.
 
-    Short lines get keys too: under a condition, the generated code grows too large to be compiled.
+    Other lines get keys too: under a condition, the generated code grows too large to be compiled.
     """
     points = F.col("points")
+    length = n_code_points(points)
+    is_fixed = (length >= min_near_chars) & (edits_allowed(length, edit_percent) <= max_edits)
     return lines.withColumn("points", code_points(F.col("line"))).select(
         "place",
         *_DIGEST,
-        (n_code_points(points) >= min_near_chars).alias("is_long"),
+        is_fixed.alias("has_fixed_edits"),
         segment_keys(points, max_edits).alias("keys"),
     )
 
 
 def _index_entries(signed: DataFrame, max_edits: int) -> DataFrame:
-    """The `hash` of each long line under every `key` that `is_segment` of it or is only probed.
+    """The `hash` of each line with fixed edits under every `key` that `is_segment` or is probed.
 
     No key is null; saying so lets a semi join and an anti join on it share one shuffle.
     """
-    keys = signed.where("is_long").select("hash", F.posexplode("keys").alias("slot", "key"))
+    fixed = signed.where("has_fixed_edits")
+    keys = fixed.select("hash", F.posexplode("keys").alias("slot", "key"))
     is_segment = (F.col("slot") <= max_edits).alias("is_segment")
     return keys.where(F.isnotnull("key")).select("key", "hash", is_segment)
 
@@ -120,6 +132,16 @@ def _near_repeats(
     return near_an_earlier_line(entries, max_edits, crowded_lines).select(*_DIGEST)
 
 
+def _long_near_repeats(
+    lines: DataFrame, max_edits: int, min_near_chars: int, edit_percent: int, crowded_lines: int
+) -> DataFrame:
+    """The digests of the near repeats among lines that can be allowed more than `max_edits`."""
+    length = F.length("line")
+    long = lines.where((length >= min_near_chars) & (most_edits(length, edit_percent) > max_edits))
+    distinct = long.groupBy(*_DIGEST, "line").agg(F.min("place").alias("place"))
+    return similar_to_an_earlier_line(distinct, edit_percent, crowded_lines).select(*_DIGEST)
+
+
 def _removals(signed: DataFrame, near_repeats: DataFrame) -> DataFrame:
     """For each `document` that loses lines, their numbers."""
     repeated = (
@@ -152,12 +174,14 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     crowded_lines: int = CROWDED_LINES,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Take out of each text the lines that repeat an earlier one, and add `n_removed_lines`.
 
     Lines end at a line feed and are compared whole, without the white space at their ends. A line
-    goes if an earlier one equals it, or if both have `min_near_chars` code points and at most
-    `max_edits` edits lie between them, whether or not the earlier one stays. Blank lines stay.
+    goes if an earlier one equals it, or if both have `min_near_chars` code points and few edits lie
+    between them: at most `edit_percent` of the longer one's length, or `max_edits` if that is more.
+    It goes whether or not the earlier one stays. Blank lines stay.
 
     Documents count in order of id, null last, and a hash of the text settles equal ids. Rows equal
     in id and text are one document and get one result. Every row is returned: a null text stays
@@ -165,12 +189,18 @@ def drop_repeated_lines(
     """
     if min_near_chars < GRAM_CHARS * (max_edits + 1):
         raise ValueError(f"min_near_chars must leave {GRAM_CHARS} characters for each segment")
+    if not 0 <= edit_percent <= MAX_EDIT_PERCENT:
+        raise ValueError(f"edit_percent must lie between 0 and {MAX_EDIT_PERCENT}")
     lines = _lines(docs, id_column, text_column)
     key, gone = spare_name(docs, "document"), spare_name(docs, "line_nos")
     with releasing_shuffles(docs.sparkSession):
-        signed = scratch_table(_signed(lines, max_edits, min_near_chars))
+        long_repeats = scratch_table(
+            _long_near_repeats(lines, max_edits, min_near_chars, edit_percent, crowded_lines)
+        )
+        signed = scratch_table(_signed(lines, max_edits, min_near_chars, edit_percent))
         near_repeats = _near_repeats(lines, signed, max_edits, min_near_chars, crowded_lines)
-        removals = scratch_table(_removals(signed, near_repeats)).toDF(key, gone)
+        all_repeats = near_repeats.union(long_repeats)
+        removals = scratch_table(_removals(signed, all_repeats)).toDF(key, gone)
 
     joined = docs.withColumn(key, document_key(id_column, text_column)).join(
         lookup_side(removals, 2 * DOCUMENT_KEY_BYTES + 4 * F.size(gone)), key, "left"

@@ -1,0 +1,189 @@
+"""The segment-partition join of `edit_join` for lines whose allowed edits grow with their length.
+
+Such a line probes with about one key per character, too many to store. So the length classes are
+taken a few at a time, and only the probes that hit one of their segments are kept.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from citydesk.llm.edit_distance import code_points, n_code_points, stretch, within_many_edits
+from citydesk.llm.edit_join import CROWDED_LINES, length_class, with_earlier_match
+from citydesk.operators.joins import join_large, join_summary, lookup_side
+from citydesk.storage import scratch_table
+
+# With more, a line's partners could lie further away than the length class below its own.
+MAX_EDIT_PERCENT = 5
+
+# Length classes are taken together up to this many segments; a larger class is taken alone.
+SEGMENTS_PER_PASS = 1_500_000
+
+# With more segments, probing every position once takes fewer keys than probing for each segment.
+_MAX_NUMBERED_SEGMENTS = 32
+
+
+def edits_allowed(longer: Column, percent: int) -> Column:
+    """The edits that may lie between two lines, by the length of the `longer`."""
+    return F.floor(longer.cast("bigint") * percent / 100).cast("int")
+
+
+def most_edits(length: Column, percent: int) -> Column:
+    """The edits that may lie between a line of `length` and its longest possible partner."""
+    return F.floor(length.cast("bigint") * percent / (100 - percent)).cast("int")
+
+
+def _cut(lines: DataFrame, length: Column, percent: int) -> DataFrame:
+    """Add the class of `length`, from `least` to `most`, and how its lines are cut."""
+    least, most = length_class(length.cast("bigint"))
+    n_segments = most_edits(F.col("most"), percent) + 1
+    return lines.withColumns({"least": least.cast("int"), "most": most.cast("int")}).withColumns(
+        {
+            "width": (F.col("least") / n_segments).cast("int"),
+            "is_numbered": n_segments <= _MAX_NUMBERED_SEGMENTS,
+            "points": code_points(F.col("line")),
+        }
+    )
+
+
+def _key(text: Column) -> Column:
+    return F.xxhash64("least", F.when(F.col("is_numbered"), F.col("segment")), text).alias("key")
+
+
+def _segments(cut: DataFrame, percent: int) -> DataFrame:
+    """The `key` of one segment more than the edits that any partner of the line is allowed."""
+    points, width = F.col("points"), F.col("width")
+    numbers = F.sequence(F.lit(0), most_edits(n_code_points(points), percent))
+    return cut.withColumn("segment", F.explode(numbers)).select(
+        _key(stretch(points, F.col("segment") * width, width)), "hash"
+    )
+
+
+def _probes(cut: DataFrame, percent: int) -> DataFrame:
+    """The `key` of each substring that could be a segment of a partner that is no longer.
+
+    Some segment survives with at most as many edits before it as there are segments before it, and
+    likewise after it. That bounds its shift from both sides.
+    """
+    points, width, segment = F.col("points"), F.col("width"), F.col("segment")
+    length, is_numbered = n_code_points(points), F.col("is_numbered")
+    edits = edits_allowed(length, percent)
+    last = F.when(is_numbered, edits).otherwise((length / width).cast("int"))
+    leftmost = F.greatest(-segment, F.greatest(length - F.col("most"), F.lit(0)) - edits + segment)
+    rightmost = F.least(segment, length - F.col("least") + edits - segment)
+    start = segment * width + F.when(is_numbered, leftmost).otherwise(0)
+    n_shifts = F.when(is_numbered, rightmost - leftmost + 1).otherwise(width)
+    offsets = F.sequence(F.lit(0), F.greatest(n_code_points(F.col("span")) - width, F.lit(0)))
+    return (
+        cut.withColumn("segment", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("span", stretch(points, start, n_shifts + width - 1))
+        .withColumn("offset", F.explode(offsets))
+        .select(_key(stretch(F.col("span"), F.col("offset"), width)), "hash")
+    )
+
+
+def _passes(lines: DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Ranges of lengths that cover all classes, of which there are eight for each power of two."""
+    n_segments = F.sum(most_edits(F.col("length"), percent) + 1)
+    classes = _cut(lines, F.col("length"), percent).groupBy("least", "most").agg(n_segments)
+    passes, room = [], 0
+    for least, most, size in sorted(classes.collect()):
+        if size > room:
+            passes.append((least, most))
+            room = SEGMENTS_PER_PASS
+        passes[-1], room = (passes[-1][0], most), room - size
+    return passes
+
+
+def _meetings(lines: DataFrame, percent: int, least: int, most: int) -> DataFrame:
+    """The `hash` of the lines that meet at a segment of a line of length `least` to `most`.
+
+    Near copies share most of their segments. Keys under which the same lines meet become one `key`,
+    so that these lines are fetched and compared once.
+    """
+    length = F.col("length")
+    shortest = length - edits_allowed(length, percent)
+    indexed = _cut(lines.where(length.between(least, most)), length, percent)
+    segments = scratch_table(_segments(indexed, percent))
+    in_reach = lines.where(length.between(least, most * 100 // (100 - percent)))
+    from_above = _cut(in_reach, shortest, percent).where(
+        (length > F.col("most")) & shortest.between(least, most)
+    )
+    probes = _probes(indexed, percent).union(_probes(from_above, percent))
+    hits = probes.join(lookup_side(segments.select("key"), row_bytes=16), "key", "left_semi")
+    entries = segments.union(hits).repartition("key").distinct()
+    same_key = Window.partitionBy("key")
+    company, n_lines = F.bit_xor("hash").over(same_key), F.count("*").over(same_key)
+    met = entries.select(company.alias("key"), "hash", n_lines.alias("n_lines"))
+    return scratch_table(met.where("n_lines > 1").drop("n_lines"))
+
+
+def _by_first_line(members: DataFrame) -> DataFrame:
+    """Merge the keys with the same earliest line, at `other_place`, so that a crowd has few."""
+    firsts = members.groupBy("key").agg(F.min("place").alias("other_place"))
+    merged = join_summary(members, firsts, ["key"]).select("place", "other_place").distinct()
+    return merged.withColumn("key", F.xxhash64("other_place"))
+
+
+def _is_near(percent: int) -> Column:
+    edits = edits_allowed(F.greatest("length", "other_length"), percent)
+    return F.when(
+        F.abs(F.col("length") - F.col("other_length")) <= edits,
+        within_many_edits(F.col("line"), F.col("other_line"), edits),
+    )
+
+
+def _near_the_first(lines: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """The `place` of each line that is near the earliest line that it meets, as most copies are."""
+    pairs = later.groupBy("place").agg(F.min("other_place").alias("other_place"))
+    others = lines.toDF(*(f"other_{name}" for name in lines.columns))
+    texts = join_large(join_large(lines, pairs, ["place"]), others, ["other_place"])
+    return texts.where(_is_near(percent)).select("place")
+
+
+def _near_any(
+    lines: DataFrame, members: DataFrame, undecided: DataFrame, percent: int, crowded_lines: int
+) -> DataFrame:
+    """The `place` of each `undecided` line that is near any earlier line that it meets.
+
+    Two lines are compared only under the least of the keys that they share.
+    """
+    needed = join_large(members, undecided.select("key").distinct(), ["key"], "left_semi")
+    keys = needed.groupBy("place").agg(F.collect_list("key").alias("keys"))
+    wanted = undecided.select("place").distinct().withColumn("is_wanted", F.lit(True))
+    rivals = join_large(lines, join_large(keys, wanted, ["place"], "left"), ["place"])
+    entries = scratch_table(rivals).withColumn("key", F.explode("keys"))
+    is_least = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("meeting")
+    return with_earlier_match(
+        entries.withColumns({"meeting": F.col("key"), "is_segment": F.lit(True)}),
+        F.when(is_least, _is_near(percent)),
+        most_edits(F.col("length"), percent),
+        crowded_lines,
+        only=F.col("is_wanted"),
+    ).select("place")
+
+
+def similar_to_an_earlier_line(
+    distinct: DataFrame, percent: int, crowded_lines: int = CROWDED_LINES
+) -> DataFrame:
+    """The rows whose line is within `edits_allowed` of one with a smaller `place`, less `line`.
+
+    A row is a distinct `line` with its `hash` and its `place`.
+    """
+    measured = distinct.withColumn("length", F.length("line"))
+    lines = scratch_table(measured.sortWithinPartitions("length"))
+    meetings = [_meetings(lines, percent, *lengths) for lengths in _passes(lines, percent)]
+    textless = lines.drop("line", "length")
+    if not meetings:
+        return textless
+    met = reduce(DataFrame.union, meetings).distinct()
+    members = scratch_table(_by_first_line(join_large(textless, met, ["hash"])))
+    hashes = lookup_side(scratch_table(met.select("hash").distinct()), row_bytes=16)
+    suspects = scratch_table(lines.join(hashes, "hash").select("place", "line", "length"))
+
+    later = members.where("other_place < place")
+    decided = scratch_table(_near_the_first(suspects, later, percent))
+    undecided = scratch_table(join_large(later, decided, ["place"], "left_anti"))
+    rest = _near_any(suspects, members, undecided, percent, crowded_lines)
+    return join_large(textless, decided.union(rest), ["place"], "left_semi")

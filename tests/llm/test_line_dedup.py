@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from citydesk.llm import long_line_join
 from citydesk.llm.edit_distance import code_points, parity_sketch, sketches_allow, within_edits
 from citydesk.llm.edit_join import segment_keys
 from citydesk.llm.line_dedup import drop_repeated_lines
@@ -19,30 +21,39 @@ def edited(text, n_edits, chance, alphabet="abé😀"):
     return text
 
 
-def is_within(a, b, n_edits):
-    if a == b or abs(len(a) - len(b)) > n_edits or not n_edits:
-        return a == b
-    same = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    steps = ((1, 1), (1, 0), (0, 1))
-    return any(is_within(a[same + x :], b[same + y :], n_edits - 1) for x, y in steps)
-
-
-def deduped_by_all_pairs(texts, max_edits):
-    seen, result = {}, {}
-    for doc_id in sorted(texts):
-        kept = []
-        for line in texts[doc_id].split("\n"):
-            bare = line.strip(" \t\v\f\r")
-            lengths = range(max(len(bare) - max_edits, 20), len(bare) + max_edits + 1)
-            rivals = [other for n in lengths for other in seen.get(n, ()) if len(bare) >= 20]
-            is_repeat = bare in seen.get(len(bare), ()) or any(
-                is_within(bare, x, max_edits) for x in rivals
-            )
-            if not (bare and is_repeat):
-                kept.append(line)
-            seen.setdefault(len(bare), set()).add(bare)
-        result[doc_id] = "\n".join(kept)
-    return result
+def distance(a, b):
+    columns, steps = np.array([*map(ord, b)]), np.arange(len(b) + 1)
+    row = steps
+    for no, char in enumerate(a, 1):
+        row = np.append(no, np.minimum(row[1:] + 1, row[:-1] + (columns != ord(char))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1]
+
+
+def pair_counts(line):
+    """How often pairs of neighbouring characters occur; an edit changes four counts at most."""
+    points = np.array([*map(ord, line)], int)
+    return np.bincount((points[:-1] * 31 + points[1:]) % 509, minlength=509).astype("int32")
+
+
+def deduped_by_all_pairs(texts, max_edits, percent=5):
+    rows = [(no, line) for no in sorted(texts) for line in texts[no].split("\n")]
+    distinct = dict.fromkeys(line.strip(" \t\v\f\r") for _, line in rows)
+    long = [line for line in distinct if len(line) >= 20]
+    lengths, counts = np.array([*map(len, long)]), np.array([*map(pair_counts, long)])
+    repeats, kept = set(), {no: [] for no in texts}
+    for at, line in enumerate(long):
+        allowed = np.maximum(np.maximum(lengths[:at], len(line)) * percent // 100, max_edits)
+        rivals = np.flatnonzero(abs(lengths[:at] - len(line)) <= allowed)
+        rivals = rivals[abs(counts[rivals] - counts[at]).sum(axis=1) <= 4 * allowed[rivals]]
+        if any(distance(line, long[no]) <= allowed[no] for no in rivals):
+            repeats.add(line)
+    for no, line in rows:
+        bare = line.strip(" \t\v\f\r")
+        if not (bare and bare in repeats):
+            kept[no].append(line)
+        repeats.add(bare)
+    return {no: "\n".join(lines) for no, lines in kept.items()}
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
@@ -104,7 +115,35 @@ def test_the_join_finds_every_near_line_also_under_crowded_keys(docs_of, max_edi
     texts = {no: text() for no in range(80)}
     found = drop_repeated_lines(docs_of(texts.items()), max_edits, crowded_lines=crowded_lines)
     expected = deduped_by_all_pairs(texts, max_edits)
-    assert expected != deduped_by_all_pairs(texts, max_edits - 1)
+    # 5% of the shortest compared line is already one edit, so the share has to fall to allow none.
+    assert expected != deduped_by_all_pairs(texts, max_edits - 1, 5 if max_edits > 1 else 4)
+    assert dict(found.select("doc_id", "text").collect()) == expected
+
+
+def test_a_paragraph_with_one_changed_word_goes(docs_of):
+    halves = [(prose(n, n), prose(n + 1, n)) for n in (20, 60, 400)]
+    first, second = (
+        "\n".join(f"{head} {word} {tail}" for head, tail in halves) for word in ("north", "seaside")
+    )
+    found = drop_repeated_lines(docs_of([(1, first), (2, second)]))
+    assert dict(found.select("doc_id", "text").collect()) == {1: first, 2: ""}
+
+
+def test_the_allowed_edits_grow_with_the_longer_line(docs_of, monkeypatch, either_join):
+    monkeypatch.setattr(long_line_join, "SEGMENTS_PER_PASS", 12_000)
+    chance, texts = random.Random(0), {}
+    for no, length in enumerate([*range(54, 140), *range(140, 800, 7), 1_023, 2_050] * 4):
+        line = chance.choices("abcdefghé😀", k=length)
+        changed, n_edits = line[:], length // 20 + chance.randint(0, 1)
+        spread = range(0, length, length // n_edits)
+        places = chance.choice([spread, range(n_edits), range(length - n_edits, length)])
+        forms = chance.choice([[""], ["X"], ["X{}"], ["", "X", "X{}"]])
+        for at in chance.sample(places, n_edits):
+            changed[at] = chance.choice(forms).format(line[at])
+        texts[no] = "\n".join(chance.sample(["".join(line), "".join(changed)], 2))
+    expected = deduped_by_all_pairs(texts, 2)
+    assert {text.count("\n") for text in expected.values()} == {0, 1}
+    found = drop_repeated_lines(docs_of(texts.items()))
     assert dict(found.select("doc_id", "text").collect()) == expected
 
 
@@ -122,6 +161,8 @@ def test_an_empty_table_and_bad_settings(docs_of):
     assert drop_repeated_lines(docs_of([])).collect() == []
     with pytest.raises(ValueError):
         drop_repeated_lines(docs_of([]), max_edits=9)
+    with pytest.raises(ValueError):
+        drop_repeated_lines(docs_of([]), edit_percent=6)
 
 
 def test_the_sample_corpus_without_python(spark, sample_dir, sample_texts):
