@@ -45,6 +45,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 # A character reference far beyond Unicode, whose digits the standard library refuses to convert.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.S)
 
 
 @dataclass(eq=False)
@@ -169,6 +170,11 @@ class _Segmenter(HTMLParser):
             if element.in_link or (element.is_furniture and element.tag not in BLOCK_TAGS):
                 self._n_linked += len(data.strip())
 
+    def parse_comment(self, i, report=1):
+        """End a comment where browsers do: also at `--!>`, and at once in `<!-->` and `<!--->`."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, i, report=1):
         """Browsers read `<![…>` as a comment; the standard library raises on an unknown one."""
         return self.parse_bogus_comment(i, report)

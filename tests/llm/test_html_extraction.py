@@ -118,3 +118,11 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         text = "\n\n".join(filter(None, blocks))
         expected[page_id, url, text, len(text)] += 1
     assert bag(page_main_texts(spark, sample_dir)) == expected
+
+
+@pytest.mark.parametrize("later", ["", "<!-- later -->", "<!-- never closed <p>no"])
+@pytest.mark.parametrize(
+    "comment", ["<!-- x --!>", "<!-->", "<!--->", "<!----!>", "<!--!> no\n-- > no -->"]
+)
+def test_a_comment_ends_where_browsers_end_it(comment, later):
+    assert main_text(f"<p>{A}</p>{comment}<p>{B}</p>{later}") == f"{A}\n\n{B}"
