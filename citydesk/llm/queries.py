@@ -1,15 +1,19 @@
 """Each operator applied to its whole table with the production settings, as a compact report.
 
-The input folder holds `documents.parquet`, `pages.parquet` and `embeddings.parquet`.
+The input folder holds `documents`, `pages`, `embeddings` and `benchmark`, each as `NAME.parquet`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.llm import (
     bpe,
+    conversations,
     embedding_dedup,
     html_extraction,
+    lexical_search,
     line_dedup,
     mixing,
     pii,
@@ -18,9 +22,12 @@ from citydesk.llm import (
     sharding,
     simhash,
     token_counts,
+    warc_reader,
+    warc_writer,
 )
 from citydesk.llm.columns import text_of
 from citydesk.llm.workers import tokenizer_file
+from citydesk.operators.joins import shuffled
 from citydesk.storage import scratch_folder
 
 
@@ -145,3 +152,60 @@ def document_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
         _listed(F.col("pii_spans")).alias("spans"),
         (F.size("pii_spans") - F.size(plain)).cast("bigint").alias("n_disguised"),
     )
+
+
+def benchmark_rankings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each benchmark item, the documents that read most like it and so may have leaked it."""
+    docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items, settings.SEARCH_DEPTH)
+
+
+def verifiable_repairs(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and cheapest repair of each `expected` `conv_id`, and a digest of the outcome.
+
+    A conversation of which `turns` has no row is empty, and so needs no repair.
+    """
+    repairs = conversations.repair_conversations(turns)
+    digests = conversations.transcript_digests(repairs.turns)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return shuffled(rows.withColumn("key", F.struct("conv_id")).drop("conv_id"))
+
+    listed = keyed(expected.select("conv_id").distinct())
+    joined = listed.join(keyed(repairs.report), "key", "left").join(keyed(digests), "key", "left")
+    is_empty = F.isnull("audit")
+    return joined.select(
+        "key.conv_id",
+        *(F.when(is_empty, 0).otherwise(F.col(name)).alias(name) for name in conversations.FIGURES),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def archived_pages(
+    spark: SparkSession,
+    input_dir: str,
+    archive_dir: str | None = None,
+    captured_at: datetime = settings.CAPTURED_AT,
+) -> DataFrame:
+    """Archive the pages in a new folder, and list each as it is read back from there.
+
+    A revisit has the size and digest of the payload that it refers to, and that page's id.
+    """
+    pages, folder = read_table(spark, input_dir, "pages"), archive_dir or scratch_folder(spark)
+    warc_writer.write_archives(pages, folder, captured_at)
+    records = warc_reader.read_records(spark, folder).drop("payload")
+    captures = warc_reader.with_originals(warc_reader.assemble_captures(records))
+
+    def page_id(metadata: str) -> Column:
+        encoded = warc_reader.field_of(F.col(metadata), warc_writer.PAGE_ID_FIELD)
+        return F.url_decode(encoded).cast(pages.schema["page_id"].dataType)
+
+    holder = F.coalesce("original.response", "response")
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        holder.payload_bytes.alias("payload_bytes"),
+        holder.payload_sha256.alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+    )

@@ -1,5 +1,7 @@
 """The production settings of the corpus jobs: vocabularies, shards and the training mix."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 N_SHARDS = 40
+SEARCH_DEPTH = 10
+
+# The time, in UTC, under which pages are archived by a call that names none.
+CAPTURED_AT = datetime(2025, 11, 10)
 
 # The sources that are curated, by domain. Any other source is web text.
 CURATED_SOURCES = {

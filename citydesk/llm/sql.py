@@ -28,3 +28,50 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+BENCHMARK_RANKINGS = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), bags AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_docs, sum(tf) AS n_terms FROM bags WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           25 + (75 * sum(tf) OVER (PARTITION BY id) * n_docs) // n_terms AS norm,
+           floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+               AS weight
+    FROM bags, corpus WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(bags.tf * weight * ((1000000000 * postings.tf) // (1000 * postings.tf + 8 * norm)))
+               ::BIGINT AS score
+    FROM bags JOIN postings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+ARCHIVED_PAGES = """
+WITH sized AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), referring AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS least_id,
+           if(payload_bytes >= 100 AND least_id < page_id, least_id, NULL) AS refers_to
+    FROM sized
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring
+"""

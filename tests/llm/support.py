@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 SYLLABLES = "an ble ch de er gé ha in kö lo mi nt or qua re sh ti un ve ß".split()
@@ -54,3 +56,11 @@ def least_reachable(nodes, links):
             merged = group[a] | group[b]
             group.update(dict.fromkeys(merged, merged))
     return {node: min(members) for node, members in group.items()}
+
+
+def corpus_query(statement, folder, *tables):
+    """The result of a DuckDB statement over some corpus `tables` in `folder`."""
+    with duckdb.connect() as connection:
+        for table in tables:
+            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return pa.table(connection.sql(statement))
