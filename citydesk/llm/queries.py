@@ -22,6 +22,7 @@ from citydesk.llm import (
     sharding,
     simhash,
     token_counts,
+    warc_captures,
     warc_reader,
     warc_writer,
 )
@@ -194,11 +195,12 @@ def archived_pages(
     """
     pages, folder = read_table(spark, input_dir, "pages"), archive_dir or scratch_folder(spark)
     warc_writer.write_archives(pages, folder, captured_at)
-    records = warc_reader.read_records(spark, folder).drop("payload")
-    captures = warc_reader.with_originals(warc_reader.assemble_captures(records))
+    unlisted = ("payload", "date", "target_uri", "declared_digest", "http_line")
+    records = warc_reader.read_records(spark, folder).drop(*unlisted)
+    captures = warc_captures.with_originals(warc_captures.assemble_captures(records))
 
     def page_id(metadata: str) -> Column:
-        encoded = warc_reader.field_of(F.col(metadata), warc_writer.PAGE_ID_FIELD)
+        encoded = warc_captures.field_of(F.col(metadata), warc_writer.PAGE_ID_FIELD)
         return F.url_decode(encoded).cast(pages.schema["page_id"].dataType)
 
     holder = F.coalesce("original.response", "response")

@@ -11,7 +11,7 @@ BLANK_LINE = b"\r\n\r\n"
 _GZIP_FRAMING = 31
 _VERSION = re.compile(rb"(?:\r\n)*WARC/\d+\.\d+\r\n")
 _LENGTH = re.compile(r"[0-9]{1,18}")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+_FOLD = re.compile(r"\r\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
 # The values of each field, by its name in lower case.

@@ -1,8 +1,4 @@
-"""Read WARC archives as a table of records, and assemble those into captures.
-
-A crawler writes one fetch as several records, which need not be neighbours or even share a file.
-Only their `WARC-Concurrent-To` fields tie them together, so a capture is the result of a join.
-"""
+"""Read WARC archives, from any file system that Spark reads, as a table of records."""
 
 from collections.abc import Iterator
 from hashlib import sha256
@@ -11,7 +7,8 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,17 +22,6 @@ from citydesk.llm.warc_format import (
     http_message,
     records_in,
 )
-from citydesk.operators.frames import stack
-from citydesk.operators.joins import join_large, join_summary, shuffled
-from citydesk.operators.versions import first_per_key
-from citydesk.storage import scratch_table
-
-# A capture with more request and metadata records than this continues in further rows.
-COMPANIONS_PER_ROW = 1_000
-
-# The types of record that hold what was fetched, and those that say more about a fetch.
-CAPTURED_TYPES = ("response", "revisit", "resource")
-COMPANION_TYPES = ("request", "metadata")
 
 _RECORD = """
     record_id string, record_type string, date string, target_uri string,
@@ -81,16 +67,23 @@ def _row(record: Record) -> dict[str, Any]:
     }
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each batch's consecutive `piece`s of one `file`, joined."""
+    for batch in batches:
+        files = pc.run_end_encode(batch["file"])
+        pieces = pa.ListArray.from_arrays([0, *files.run_ends.to_pylist()], batch["piece"])
+        yield from zip(files.values.to_pylist(), pc.binary_join(pieces, b"").to_pylist())
+
+
 def _parsed(pieces: DataFrame) -> DataFrame:
-    """The records in the consecutive `piece`s of each `file`, of which a task holds few at once."""
+    """The records in the pieces of each file, of which a task holds only a batch at a time."""
     schema = StructType.fromDDL(_RECORD)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
         rows, size = [], 0
-        for file, own in groupby(stream, itemgetter(0)):
-            for record_no, record in enumerate(records_in(map(itemgetter(1), own))):
+        for file, chunks in groupby(_chunks(batches), itemgetter(0)):
+            for record_no, record in enumerate(records_in(map(itemgetter(1), chunks))):
                 rows.append({**_row(record), "file": file, "record_no": record_no})
                 if (size := size + _ROW_BYTES + len(record.block)) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -119,94 +112,3 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     piece = F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)).alias("piece")
     return _parsed(compressed.select(file, piece).union(plain.select(file, piece)))
-
-
-def _memberships(records: DataFrame) -> DataFrame:
-    """The `capture_id` of each request and metadata `record_id`, found from the captures out."""
-    links = records.select("record_id", F.explode("concurrent_to").alias("neighbour"))
-    both_ways = links.union(links.select("neighbour", "record_id"))
-    captured, loose = (
-        records.where(F.col("record_type").isin(*types)).select("record_id").distinct()
-        for types in (CAPTURED_TYPES, COMPANION_TYPES)
-    )
-    open_links = scratch_table(join_summary(both_ways, loose, ["record_id"]))
-    reached, found = captured.withColumn("capture_id", F.col("record_id")), []
-    while not open_links.isEmpty():
-        frontier = reached.groupBy(F.col("record_id").alias("neighbour"))
-        least = F.min("capture_id").alias("capture_id")
-        met = join_summary(open_links, frontier.agg(least), ["neighbour"]).drop("neighbour")
-        reached = scratch_table(met.groupBy("record_id").agg(least) if found else met.distinct())
-        if reached.isEmpty():
-            break
-        found.append(reached)
-        settled = reached.select("record_id").distinct()
-        open_links = scratch_table(join_summary(open_links, settled, ["record_id"], "left_anti"))
-        loose = join_large(loose, settled, ["record_id"], "left_anti")
-    return stack([*found, loose.withColumn("capture_id", F.col("record_id"))])
-
-
-def assemble_captures(
-    records: DataFrame, companions_per_row: int = COMPANIONS_PER_ROW
-) -> DataFrame:
-    """One row per capture: `capture_id`, `part`, its `response`, its `requests` and `metadata`.
-
-    The nested values hold whichever columns of `read_records` the `records` have, so drop the
-    payload first if it is not needed. A capture is a response, revisit or resource record with all
-    records that it names or that name it. A record that is tied to captures only through others
-    joins the nearest, and of those the least id. One that is tied to none is a capture without a
-    response. The lists go by file and place in the file.
-
-    `part` is 0, except where a capture has more than `companions_per_row` records, which are then
-    dealt over further rows. A record that was read twice counts once. Records with a fault and
-    those of other types, such as `warcinfo`, belong to no capture. No records give no rows.
-    """
-    kind, place = F.col("record_type"), ("file", "record_no")
-    is_usable = F.isnull("fault") & kind.isin(*CAPTURED_TYPES, *COMPANION_TYPES)
-    stored = scratch_table(records.where(is_usable).drop("fault"))
-    record = F.struct(*place, *stored.drop(*place).columns)
-
-    def distinct(types: tuple[str, ...]) -> DataFrame:
-        return first_per_key(stored.where(kind.isin(*types)), ["record_id"], *place)
-
-    def listed(of_type: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(kind == of_type, record)))
-
-    members = scratch_table(_memberships(stored))
-    counted = join_summary(members, members.groupBy("capture_id").count(), ["capture_id"])
-    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / companions_per_row))
-    dealt = counted.select("capture_id", part.alias("part"), "record_id")
-    companions = (
-        join_summary(dealt, distinct(COMPANION_TYPES), ["record_id"])
-        .groupBy("capture_id", "part")
-        .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
-    )
-    responses = distinct(CAPTURED_TYPES).select(
-        F.col("record_id").alias("response_id"), record.alias("response")
-    )
-    is_own = (F.col("response_id") == F.col("capture_id")) & (F.col("part") == 0)
-    return responses.join(shuffled(companions), is_own, "full").select(
-        F.coalesce("response_id", "capture_id").alias("capture_id"),
-        F.coalesce("part", F.lit(0)).alias("part"),
-        "response",
-        *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
-    )
-
-
-def with_originals(captures: DataFrame) -> DataFrame:
-    """Add to each revisit the `original` that it refers to: that one's response and metadata.
-
-    It is null for other captures, and where the original is not among `captures`.
-    """
-    stored, target = scratch_table(captures), F.col("response.refers_to")
-    originals = stored.where(F.isnotnull("response")).select(
-        F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original")
-    )
-    revisits = stored.where(target.isNotNull()).withColumn("target", target)
-    resolved = join_large(revisits, originals, ["target"], "left").drop("target")
-    return resolved.unionByName(stored.where(target.isNull()), allowMissingColumns=True)
-
-
-def field_of(records: Column, name: str) -> Column:
-    """The first value of a field, named in lower case, in a list of nested records."""
-    named = F.filter(F.flatten(records["fields"]), lambda field: field["name"] == name)
-    return F.get(named, 0)["value"]

@@ -30,6 +30,8 @@ ARCHIVE_SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_ADDRESS = "about:blank"
 
+_RECORD_KINDS = ("response", "request", "metadata")
+_UUID_SPANS = ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11))
 _LINE_END = "\r\n"
 _UNSAFE_IN_ADDRESS = " \t\r\n"
 _COMPRESSION_LEVEL = 6
@@ -85,15 +87,16 @@ def _record(fields: Values, *block: Column) -> Column:
     return F.concat(head.cast("binary"), content, F.lit(BLANK_LINE))
 
 
-def _transaction(archive: str, captured_at: datetime) -> Column:
-    """The three records of a capture."""
-    page, original, date = F.col("page"), F.col("original"), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
+def _record_id(seed: Column, kind: str) -> Column:
+    """A UUID of the free-form version 8, from a page's hexadecimal `seed` and the record's kind."""
+    a, b, c, d, e = (F.substring(seed, *span) for span in _UUID_SPANS)
+    digit = _RECORD_KINDS.index(kind)
+    return compose("<urn:uuid:", a, "-", b, "-8", c, "-8", d, "-", e, f"{digit}>")
 
-    def record_id(kind: str, of_page: Column) -> Column:
-        """A UUID of version 5, that is, made from a name."""
-        name = compose(f"{archive} {date} {kind} ", F.col("digest"), F.to_json(of_page))
-        groups = r"\A(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
-        return F.regexp_replace(F.sha1(name), groups, "<urn:uuid:$1-$2-5$3-8$4-$5>")
+
+def _transaction(date: str) -> Column:
+    """The three records of a capture that has a `seed`, and as a revisit an `original_seed`."""
+    page, original = F.col("page"), F.col("original")
 
     def if_revisit(value: Column | str) -> Column:
         return F.when(original.isNotNull(), value)
@@ -101,7 +104,7 @@ def _transaction(archive: str, captured_at: datetime) -> Column:
     def header(kind: str, content_type: str) -> Values:
         return {
             "WARC-Type": kind,
-            "WARC-Record-ID": record_id(kind, page),
+            "WARC-Record-ID": _record_id(F.col("seed"), kind),
             "WARC-Date": date,
             "WARC-Target-URI": page.url,
             "Content-Type": content_type,
@@ -112,7 +115,7 @@ def _transaction(archive: str, captured_at: datetime) -> Column:
         "WARC-Type": if_revisit("revisit").otherwise("response"),
         "WARC-Payload-Digest": compose("sha256:", F.col("digest")),
         "WARC-Profile": if_revisit(_REVISIT_PROFILE),
-        "WARC-Refers-To": if_revisit(record_id("response", original)),
+        "WARC-Refers-To": _record_id(F.col("original_seed"), "response"),
         "WARC-Refers-To-Target-URI": original.url,
         "WARC-Refers-To-Date": if_revisit(date),
     }
@@ -169,8 +172,13 @@ def write_archives(
     ).withColumn("n_bytes", F.length("payload"))
     captures = _captures(with_computed(sized, "digest", F.sha2("payload", 256)), min_revisit_bytes)
 
-    transactions = with_computed(captures, "records", _transaction(folder, captured_at))
-    members = transactions.select(F.arrow_udf(_compressed, "binary")("records").cast("string"))
+    date = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    seeds = {
+        name: F.sha1(compose(folder, date, F.col("digest"), F.col(page).cast("string")))
+        for name, page in {"seed": "page", "original_seed": "original"}.items()
+    }
+    compressed = F.arrow_udf(_compressed, "binary")(_transaction(date))
+    members = captures.withColumns(seeds).select(compressed.cast("string"))
     members.write.text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
     for name in written.names():

@@ -13,8 +13,9 @@ import pytest
 
 from citydesk.llm.queries import archived_pages
 from citydesk.llm.sql import ARCHIVED_PAGES
+from citydesk.llm.warc_captures import assemble_captures, with_originals
 from citydesk.llm.warc_format import gzip_member, http_message, records_in
-from citydesk.llm.warc_reader import assemble_captures, read_records, with_originals
+from citydesk.llm.warc_reader import read_records
 from citydesk.llm.warc_writer import write_archives
 from tests.llm.support import bag, corpus_query, prose, with_clashes
 from tests.support import assert_same_table, settings
