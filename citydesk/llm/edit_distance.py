@@ -1,160 +1,100 @@
-"""Edit distance within a bound, and a cheap sign of it, as native column expressions."""
+"""Edit distance within a bound, by bit vectors on a diagonal band, for many pairs at once.
 
-from collections.abc import Callable
-from functools import reduce
-from operator import add
+This is Myers' algorithm in its banded form (Hyyrö, "A bit-vector algorithm for computing
+Levenshtein and Damerau edit distances", 2003). The bands of all pairs lie side by side in one long
+integer, so a step serves them all, and a band may be wider than a machine word.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections import defaultdict
+from collections.abc import Sequence
 
-from citydesk.llm.columns import let
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-# The band of diagonals, twice as wide as this and one more, has to fit a 64-bit word with a carry.
-MAX_BAND_EDITS = 30
+# The band starts at this many edits and doubles, so the work follows the true distance.
+FIRST_BAND_EDITS = 16
 
-# Texts that are allowed this many edits are so long that a narrow band is worth trying first.
-_WIDE_BAND_EDITS = 1_000
-_NARROW_BAND_EDITS = 2
+# Code points that no text has: one above the first row, and one with which all texts go on.
+_ABOVE, _BEYOND = 0x110000, 0x110001
 
+_CELLS_AT_ONCE = 1 << 20
 
-def code_points(text: Column) -> Column:
-    """The text at a fixed width, in which a position is reached without scanning up to it."""
-    return F.encode(text, "UTF-32")
+# The code points of a longer and a shorter text.
+Pair = tuple[np.ndarray, np.ndarray]
 
 
-def n_code_points(points: Column) -> Column:
-    return F.shiftright(F.length(points), 2)
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def stretch(points: Column, start: Column, length: Column | int) -> Column:
-    """`length` of the `code_points`, from `start` on, which counts from 0."""
-    return F.substring(points, 4 * start + 1, 4 * length)
+def _n_common(longer: np.ndarray, shorter: np.ndarray) -> int:
+    differs = longer[: len(shorter)] != shorter
+    return first if len(differs) and differs[first := differs.argmax()] else len(shorter)
 
 
-def gram_hashes(text: Column, width: int) -> Column:
-    """A hash of the `width` characters from each position on; fewer at the end of the text."""
+def _differing_middles(a: np.ndarray, b: np.ndarray) -> Pair:
+    """Two texts without their common start and end, which cost no edit."""
+    longer, shorter = (a, b) if len(a) >= len(b) else (b, a)
+    head = _n_common(longer, shorter)
+    tail = _n_common(longer[head:][::-1], shorter[head:][::-1])
+    return longer[head : len(longer) - tail], shorter[head : len(shorter) - tail]
 
-    def hashed(chars: Column) -> Column:
-        following = range(1, width)
-        return F.transform(
-            chars, lambda char, at: F.xxhash64(char, *(F.get(chars, at + no) for no in following))
-        )
 
-    return let(F.split(text, ""), hashed)
+def banded_distances(pairs: Sequence[Pair], band_edits: int) -> np.ndarray:
+    """Each pair's edit distance if that is at most `band_edits`, and else a greater number.
 
-
-def parity_sketch(text: Column) -> Column:
-    """64 bits, of which each pair of neighbouring characters flips one."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(
-        gram_hashes(text, 2),
-        F.lit(0).cast("bigint"),
-        lambda bits, pair: bits.bitwiseXOR(
-            F.call_function("shiftleft", one, pair.bitwiseAND(63).cast("int"))
-        ),
-    )
-
-
-def sketches_allow(a: Column, b: Column, max_edits: int) -> Column:
-    """False if two parity sketches prove more edits: an edit changes four pairs at most."""
-    return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
-
-
-def _n_common(limit: Column, is_equal: Callable[[Column, Column], Column]) -> Column:
-    """By binary search, how far two texts agree; `is_equal` compares a length from an offset on."""
-
-    def extended(done: Column, step: Column) -> Column:
-        return F.when((done + step <= limit) & is_equal(done, step), done + step).otherwise(done)
-
-    return F.aggregate(F.lit([1 << power for power in reversed(range(29))]), F.lit(0), extended)
-
-
-def _differing_middles(a: Column, b: Column) -> Column:
-    """Two texts of `code_points` without their common start and end, which cost no edit."""
-    n_a, n_b = n_code_points(a), n_code_points(b)
-    shorter = F.least(n_a, n_b)
-
-    def is_same_start(at: Column, n: Column) -> Column:
-        return stretch(a, at, n) == stretch(b, at, n)
-
-    def is_same_end(at: Column, n: Column) -> Column:
-        return stretch(a, n_a - at - n, n) == stretch(b, n_b - at - n, n)
-
-    def middles(head: Column, tail: Column) -> Column:
-        return F.array(stretch(a, head, n_a - head - tail), stretch(b, head, n_b - head - tail))
-
-    return let(
-        _n_common(shorter, is_same_start),
-        lambda head: let(_n_common(shorter - head, is_same_end), lambda tail: middles(head, tail)),
-    )
-
-
-def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
-    """The edit distance of two texts of `code_points` if it is at most `max_edits`, else more.
-
-    This is Myers' bit-vector algorithm on a diagonal band (Hyyrö, "A bit-vector algorithm for
-    computing Levenshtein and Damerau edit distances", 2003). In column j of the distance matrix,
-    bit k stands for row j - max_edits + k, so one word serves texts of any length. `rises` and
-    `falls` mark the rows that are one more or one less than the row above.
+    In column j of a distance matrix, bit k of its lane stands for row j - band_edits + k. `rises`
+    and `falls` mark the rows that are one more or one less than the row above. A spare bit between
+    the lanes takes the carry. The lengths of a pair differ by no more than `band_edits`.
     """
-    band, above = (1 << 2 * max_edits + 1) - 1, (1 << max_edits) - 1
-    surplus = n_code_points(rows) - n_code_points(columns)
-
-    def matching(at: Column) -> Column:
-        def bit(k: int) -> Column:
-            row = at + (k - max_edits)
-            return F.when((row >= 0) & (stretch(rows, row, 1) == stretch(columns, at, 1)), 1 << k)
-
-        return reduce(add, (bit(k).otherwise(0) for k in range(2 * max_edits + 1)))
-
-    def state(rises: Column, falls: Column, distance: Column) -> Column:
-        fields = {"rises": rises, "falls": falls, "distance": distance}
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in fields.items()))
-
-    def neither(a: Column, b: Column) -> Column:
-        return a.bitwiseOR(b).bitwiseXOR(band)
-
-    def advance(before: Column, matches: Column) -> Column:
-        def after(unchanged: Column) -> Column:
-            grows = before.falls.bitwiseOR(neither(unchanged, before.rises))
-            shrinks, next_unchanged = unchanged.bitwiseAND(before.rises), F.shiftright(unchanged, 1)
-            return state(
-                shrinks.bitwiseOR(neither(next_unchanged, grows)),
-                next_unchanged.bitwiseAND(grows),
-                before.distance + 1 - F.getbit(unchanged, surplus + max_edits),
-            )
-
-        carried = (matches.bitwiseAND(before.rises) + before.rises).bitwiseXOR(before.rises)
-        return let(carried.bitwiseOR(matches).bitwiseOR(before.falls).bitwiseAND(band), after)
-
-    def step(before: Column, column_no: Column) -> Column:
-        """The distance along a diagonal never falls, so the work ends once it is too large."""
-        goes_on = (column_no > 0) & (before.distance <= max_edits)
-        advanced = let(matching(column_no - 1), lambda matches: advance(before, matches))
-        return F.when(goes_on, advanced).otherwise(before)
-
-    start = state(F.lit(band - above), F.lit(above), F.abs(surplus))
-    return F.aggregate(F.sequence(F.lit(0), n_code_points(columns)), start, step).distance
-
-
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether at most `max_edits` inserted, deleted or replaced code points make `a` into `b`."""
-    if not 0 <= max_edits <= MAX_BAND_EDITS:
-        raise ValueError(f"max_edits must lie between 0 and {MAX_BAND_EDITS}")
-    middles = let(F.array(code_points(a), code_points(b)), lambda x: _differing_middles(x[0], x[1]))
-    return let(middles, lambda pair: _banded_distance(pair[0], pair[1], max_edits)) <= max_edits
-
-
-def within_many_edits(a: Column, b: Column, max_edits: Column) -> Column:
-    """Like `within_edits`, for a bound of any size that may differ from row to row."""
-
-    def as_text(points: Column) -> Column:
-        """The added space keeps a leading U+FEFF from being read as a byte order mark."""
-        return F.decode(F.concat(code_points(F.lit(" ")), points), "UTF-32")
-
-    def is_within(pair: Column) -> Column:
-        return F.call_function("levenshtein", as_text(pair[0]), as_text(pair[1]), max_edits) >= 0
-
-    is_close = (max_edits >= _WIDE_BAND_EDITS) & within_edits(a, b, _NARROW_BAND_EDITS)
-    middles = let(F.array(code_points(a), code_points(b)), lambda x: _differing_middles(x[0], x[1]))
-    return F.when(is_close, True).otherwise(let(middles, is_within))
+    lane, n_columns = 2 * band_edits + 2, max(len(shorter) for _, shorter in pairs)
+    rows = np.full((len(pairs), n_columns + lane), _BEYOND, np.uint32)
+    columns = np.full((n_columns, len(pairs), 1), _BEYOND, np.uint32)
+    rows[:, :band_edits] = _ABOVE
+    for no, (longer, shorter) in enumerate(pairs):
+        rows[no, band_edits : band_edits + len(longer)] = longer
+        columns[: len(shorter), no, 0] = shorter
+    windows = sliding_window_view(rows, lane, axis=1).swapaxes(0, 1)[:n_columns]
+
+    n_bits = len(pairs) * lane
+    every_lane = ((1 << n_bits) - 1) // ((1 << lane) - 1)
+    band, falls = (every_lane * ((1 << width) - 1) for width in (lane - 1, band_edits))
+    rises = band ^ falls
+    distances = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
+    last_diagonal = np.arange(len(pairs)) * lane + band_edits + distances
+    step = max(_CELLS_AT_ONCE // n_bits, 1)
+    for at in range(0, n_columns, step):
+        is_equal = np.equal(windows[at : at + step], columns[at : at + step], order="C")
+        packed = np.packbits(is_equal.reshape(-1, n_bits), axis=1, bitorder="little")
+        outcomes = bytearray()
+        for column in packed:
+            matches = int.from_bytes(column, "little")
+            unchanged = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            grows, following = falls | (band ^ (unchanged | rises)), (unchanged >> 1) & band
+            rises, falls = (unchanged & rises) | (band ^ (following | grows)), following & grows
+            outcomes += unchanged.to_bytes(len(column), "little")
+        on_diagonal = np.frombuffer(outcomes, np.uint8).reshape(packed.shape)[:, last_diagonal // 8]
+        distances += np.count_nonzero(~on_diagonal & (1 << last_diagonal % 8), axis=0)
+        if distances.min() > band_edits:
+            break
+    return distances
+
+
+def within_edits(pairs: Sequence[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """For each two texts' `code_points` and a bound, whether so many edits turn one into the other.
+
+    An edit inserts, deletes or replaces one code point.
+    """
+    is_within = np.zeros(len(pairs), bool)
+    middles = {no: _differing_middles(a, b) for no, (a, b, _) in enumerate(pairs)}
+    band_edits = FIRST_BAND_EDITS
+    while middles:
+        alike = defaultdict(list)
+        for no, (longer, shorter) in middles.items():
+            if len(longer) - len(shorter) <= (edits := min(pairs[no][2], band_edits)):
+                alike[edits, len(shorter).bit_length()].append(no)
+        for (edits, _), nos in alike.items():
+            is_within[nos] = banded_distances([middles[no] for no in nos], edits) <= edits
+        undecided = (no for no in middles if pairs[no][2] > band_edits and not is_within[no])
+        middles, band_edits = {no: middles[no] for no in undecided}, 2 * band_edits
+    return is_within

@@ -1,126 +1,225 @@
-"""A segment-partition self-join under edit distance (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+"""A segment-partition self-join that finds the lines within a few edits of an earlier one.
 
-A line is cut into one segment more than the edits allowed, so any line within that distance holds
-one of them intact, and near its old position. A line is indexed under its segments, and probes
-with the few substrings that could be a segment of a line of its own length or a little shorter.
-
-Lines of nearly one length form a class and are cut alike, the last segment counting from the end.
-One probe thus serves all lengths of a class, which halves the keys to be stored and shuffled.
+The index of `segment_index` brings together the groups of lines that share a segment. Each line is
+first verified against the earliest line that it meets, which settles most near copies with one
+comparison. Only the others are held against all earlier lines of their groups, in blocks of bounded
+size and up to their first match. No pair is stored, and nothing depends on a broadcast.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.edit_distance import (
-    gram_hashes,
-    n_code_points,
-    sketches_allow,
-    stretch,
-    within_edits,
-)
-from citydesk.operators.joins import join_large, join_summary, lookup_side, shuffled
+from citydesk.llm.edit_distance import code_points, within_edits
+from citydesk.llm.segment_index import CLASS_BITS, meetings_in, parcels_of
+from citydesk.operators.frames import stack
+from citydesk.operators.joins import join_large, join_summary, lookup_side
 from citydesk.storage import scratch_table
 
-# A line is compared with every line under the same key while they are at most this many.
+# With more, a line's partners could lie further away than the length class above its own.
+MAX_EDIT_PERCENT = 10
+
+# A task compares at most about this many lines with as many others. Larger groups are crowded.
 CROWDED_LINES = 2_048
 
-# Crowded keys are divided by substrings of this length; a line must have one for each segment.
-GRAM_CHARS = 4
+# The length classes take turns in this many shuffles, which divides the disk that the index needs.
+_N_WAVES = 4
 
-# Lengths that agree in this many leading bits form a class.
-_CLASS_BITS = 4
+# The text that fills a bucket of the index with some four megabytes.
+_CHARS_PER_BUCKET = 1_500_000
 
+# A crowded group is divided by substrings of this length.
+_GRAM_CHARS = 4
 
-def length_class(length: Column, max_edits: int = 0) -> tuple[Column, Column]:
-    """`length` rounded down and up, in steps so wide that `max_edits` cross one border at most."""
-    n_bits = F.log2(length).cast("int") + 1
-    dropped = F.greatest(n_bits - _CLASS_BITS, F.lit(max(max_edits - 1, 0).bit_length()))
-    kept = F.call_function("shiftleft", F.lit(-1).cast("bigint"), dropped)
-    return length.bitwiseAND(kept), length.bitwiseOR(F.bitwise_not(kept))
+_ID_BYTES = 48
+_CHARS_AT_ONCE = 1 << 21
+_N_LETTER_BINS = 64
 
 
-def _probes(max_edits: int, least_shorter: int) -> list[tuple[int, int]]:
-    """(segment, shift) for partners shorter by `least_shorter` or more, unshifted ones first.
+def edits_allowed(longer: Column, percent: int) -> Column:
+    """The edits that may lie between two lines, by the length of the `longer`."""
+    return F.floor(longer.cast("bigint") * percent / 100)
 
-    If several segments survive, one of them has at most as many edits before it as there are
-    segments before it, and likewise after it. That bounds its shift from both sides, and leaves
-    the last segment at the very end.
-    """
-    shifted = [
-        (segment, shift)
-        for segment in range(max_edits)
-        for shift in range(max(-segment, least_shorter + segment - max_edits), segment + 1)
-    ]
-    return sorted([*shifted, (max_edits, 0)], key=lambda probe: abs(probe[1]))
 
+def _longest_partner(percent: int) -> Column:
+    return F.floor(F.col("length").cast("bigint") * 100 / (100 - percent))
 
-def segment_keys(points: Column, max_edits: int) -> Column:
-    """The keys that a line of `code_points` probes: hashes of (length class, segment, text).
 
-    The first `max_edits + 1` are its own segments, under which it is also indexed. The class below
-    is probed only by a line that `max_edits` deletions would bring there.
-    """
-    length = n_code_points(points).cast("bigint")
-    own, below = (length_class(length - shorter, max_edits)[0] for shorter in (0, max_edits))
+def _class_no(length: Column) -> Column:
+    dropped = F.greatest(F.length(F.bin(length)) - CLASS_BITS, F.lit(0))
+    return F.call_function("shiftright", length, dropped) + dropped * (1 << (CLASS_BITS - 1))
+
+
+def _members(lines: DataFrame, percent: int) -> DataFrame:
+    """The `line_no` of the lines that share a segment, by `group`."""
+    length, longest_partner = F.col("length").cast("bigint"), _longest_partner(percent)
+    class_nos = F.array_distinct(F.array(_class_no(length), _class_no(longest_partner)))
+    searching = lines.where(edits_allowed(longest_partner, percent) > 0)
+    n_chars = searching.agg(F.sum(length)).first()[0] or 1
+    n_buckets = math.ceil(n_chars / _N_WAVES / _CHARS_PER_BUCKET)
+
+    def wave(no: int) -> DataFrame:
+        visits = searching.select("line_no", "line", F.explode(class_nos).alias("class_no"))
+        parcels = visits.where(F.col("class_no") % _N_WAVES == no).mapInArrow(
+            lambda batches: parcels_of(batches, percent, n_buckets),
+            "bucket bigint, salt bigint, first_no bigint, entries binary",
+        )
+        return parcels.groupBy("bucket", "salt").applyInArrow(
+            lambda bucket: meetings_in(bucket, percent), "group bigint, line_no bigint"
+        )
+
+    met = stack([scratch_table(wave(no)) for no in range(_N_WAVES)])
+    return met.where("group >= 0").unionByName(_by_least_line(met.where("group < 0"))).distinct()
+
+
+def _by_least_line(members: DataFrame, named_by: DataFrame | None = None) -> DataFrame:
+    """Name each group after its least line, which merges the many groups of one crowd."""
+    names = (named_by or members).groupBy("group").agg(F.min("line_no").alias("name"))
+    return join_summary(members, names, ["group"]).select(F.col("name").alias("group"), "line_no")
+
 
-    def key(indexed: Column, segment: int, shift: int) -> Column:
-        start, end = ((indexed * no / (max_edits + 1)).cast("int") for no in (segment, segment + 1))
-        moved = (length - indexed).cast("int") if segment == max_edits else shift
-        return F.xxhash64(indexed, F.lit(segment), stretch(points, start + moved, end - start))
+def _near_the_first(texts: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """For each `line_no`, the earliest line that it meets as `first`, and whether it `is_near`."""
 
-    in_own = [key(own, *probe) for probe in _probes(max_edits, least_shorter=0)]
-    keys = in_own + [key(below, *probe) for probe in _probes(max_edits, least_shorter=1)]
-    return F.slice(F.array(*keys), 1, F.when(own == below, len(in_own)).otherwise(len(keys)))
+    def are_near(lines: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(*(map(code_points, side.to_pylist()) for side in (lines, others)))
+        bounded = ((a, b, max(len(a), len(b)) * percent // 100) for a, b in pairs)
+        return pa.array(np.isin(np.arange(len(lines)), list(_verified(enumerate(bounded), set()))))
 
+    pairs = later.groupBy("line_no").agg(F.min("first")["line_no"].alias("first"))
+    own, others = texts.select("line_no", "line"), texts.selectExpr("line_no first", "line other")
+    both = join_large(join_large(pairs, own, ["line_no"]), others, ["first"])
+    is_near = F.arrow_udf(are_near, "boolean")("line", "other")
+    return both.select("line_no", "first", is_near.alias("is_near"))
 
-def _by_rare_grams(crowded: DataFrame, max_edits: Column) -> DataFrame:
-    """Refile lines under their key and each of their rarest grams, losing no pair.
 
-    An edit destroys at most `GRAM_CHARS` grams. So if two lines are within the distance, the rarest
-    gram that they share is among the `GRAM_CHARS * max_edits + 1` rarest of either. Lines made from
-    one template thereby meet only where the parts that set them apart agree.
+def _by_rare_grams(
+    wanted: DataFrame, rivals: DataFrame, texts: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Regroup the `wanted` lines of crowds and their `rivals`, losing no pair.
+
+    Any disjoint substrings can serve as segments. So each wanted line takes those that are rarest
+    in its crowd, and lines made from one template meet only where their own parts agree.
     """
-    gram = F.explode(F.array_distinct(gram_hashes(F.col("line"), GRAM_CHARS)))
-    n_needed = (GRAM_CHARS * max_edits + 1).alias("n_needed")
-    grams = crowded.select("key", "place", n_needed, gram.alias("gram"))
-    counted = join_summary(grams, grams.groupBy("key", "gram").count(), ["key", "gram"])
-    rarity = F.row_number().over(Window.partitionBy("key", "place").orderBy("count", "gram"))
-    rarest = counted.withColumn("rarity", rarity).where("rarity <= n_needed")
-    refiled = join_large(crowded, rarest, ["key", "place"])
-    return refiled.withColumn("key", F.xxhash64("key", "gram")).select(*crowded.columns)
-
-
-def with_earlier_match(
-    entries: DataFrame,
-    is_near: Column,
-    max_edits: Column,
-    crowded_lines: int,
-    only: Column | bool = True,
-) -> DataFrame:
-    """The entries, of those that pass `only`, that share a key with an earlier one that `is_near`.
 
-    An entry is a distinct `line` with its `place`, under one `key` that `is_segment` of it or is
-    only probed. `is_near` finds the earlier entry's columns under `other_…`, and allows neither
-    line more than its `max_edits`. The join stops at a line's first verified partner, and no pair
-    is ever stored.
+    def grams(members: DataFrame, step: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.col("length") - _GRAM_CHARS, F.lit(step))
+        gram = F.substring("points", 4 * F.col("start") + 1, 4 * _GRAM_CHARS)
+        return (
+            join_large(members, texts, ["line_no"])
+            .withColumn("points", F.encode("line", "UTF-32"))
+            .withColumn("start", F.explode(starts))
+            .withColumns({"crowd": F.col("group"), "group": F.xxhash64("group", gram)})
+            .select("group", "line_no", "crowd", "length")
+        )
+
+    held = scratch_table(grams(rivals, 1).select("group", "line_no").distinct())
+    counted = join_summary(grams(wanted, _GRAM_CHARS), held.groupBy("group").count(), ["group"])
+    rarity = F.row_number().over(Window.partitionBy("crowd", "line_no").orderBy("count", "group"))
+    is_needed = F.col("rarity") <= edits_allowed(_longest_partner(percent), percent) + 1
+    rarest = scratch_table(counted.withColumn("rarity", rarity).where(is_needed).where("count > 1"))
+    holders = join_summary(held, rarest.select("group").distinct(), ["group"])
+    return _by_least_line(rarest, held), _by_least_line(holders, held)
+
+
+def _in_blocks(wanted: DataFrame, rivals: DataFrame, block_lines: int) -> DataFrame:
+    """Each line under every `cell` in which its block meets a block of the group's other side."""
+    sides = wanted.withColumn("is_rival", F.lit(False)), rivals.withColumn("is_rival", F.lit(True))
+    roles, is_rival = scratch_table(stack(sides).distinct()), F.col("is_rival")
+    n_wanted, n_rival = (F.ceil(F.count_if(side) / block_lines) for side in (~is_rival, is_rival))
+    n_blocks = roles.groupBy("group").agg(n_wanted.alias("n_wanted"), n_rival.alias("n_rival"))
+    n_own = F.when(is_rival, F.col("n_rival")).otherwise(F.col("n_wanted"))
+    own, other = F.pmod(F.xxhash64("line_no"), n_own) + 1, F.col("other")
+    blocks = F.when(is_rival, F.array(other, own)).otherwise(F.array(own, other))
+    others = F.sequence(F.lit(1), F.col("n_wanted") + F.col("n_rival") - n_own)
+    return (
+        join_summary(roles, n_blocks, ["group"])
+        .withColumn("other", F.explode(others))
+        .select(F.xxhash64("group", blocks).alias("cell"), "line_no", "is_rival")
+    )
+
+
+def _candidates(cell: list[tuple], percent: int, found: set[int]) -> Iterator[tuple[int, tuple]]:
+    """Each wanted line of a cell with the rivals before it that its letters do not rule out.
+
+    An edit adds at most one letter and removes at most one.
     """
-    crowded_keys = entries.groupBy("key").count().where(F.col("count") > crowded_lines)
-    crowded = lookup_side(scratch_table(crowded_keys.select("key")), row_bytes=16)
-    refiled = scratch_table(_by_rare_grams(entries.join(crowded, "key", "left_semi"), max_edits))
-    filed = entries.join(crowded, "key", "left_anti").unionByName(refiled)
-    earlier = shuffled(filed.toDF(*(f"other_{name}" for name in filed.columns)))
-    is_indexed = F.col("is_segment") | F.col("other_is_segment")
-    is_match = F.when(is_indexed & (F.col("other_place") < F.col("place")), is_near)
-    is_same_key = F.col("key") == F.col("other_key")
-    return filed.where(F.lit(only)).join(earlier, is_same_key & is_match, "left_semi")
+    points = [code_points(line) for *_, line in cell]
+    letters = np.array([np.bincount(x % _N_LETTER_BINS, minlength=_N_LETTER_BINS) for x in points])
+    lengths, rivals = letters.sum(axis=1), []
+    for no, (_, line_no, is_rival, _) in enumerate(cell):
+        if is_rival:
+            rivals.append(no)
+        elif rivals and line_no not in found:
+            bounds = np.maximum(lengths[rivals], lengths[no]) * percent // 100
+            apart = abs(letters[rivals] - letters[no]).sum(axis=1)
+            for at in np.flatnonzero(apart + abs(lengths[rivals] - lengths[no]) <= 2 * bounds):
+                yield line_no, (points[no], points[rivals[at]], int(bounds[at]))
+
+
+def _verified(candidates: Iterable[tuple[int, tuple]], found: set[int]) -> set[int]:
+    """Add to `found` the number of each candidate whose pair is within its bound."""
+    nos, pairs, n_chars = [], [], 0
+    for no, pair in chain(candidates, [(None, None)]):
+        if pair and no not in found:
+            nos.append(no)
+            pairs.append(pair)
+            n_chars += len(pair[0])
+        if not pair or n_chars >= _CHARS_AT_ONCE:
+            found.update(compress(nos, within_edits(pairs)))
+            nos, pairs, n_chars = [], [], 0
+    return found
+
+
+def _near_any(
+    texts: DataFrame, wanted: DataFrame, members: DataFrame, percent: int, crowded_lines: int
+) -> DataFrame:
+    """The `line_no` of each `wanted` line that is near any earlier member of its `group`."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, found = (row for batch in batches for row in zip(*batch.to_pydict().values())), set()
+        cells = (list(cell) for _, cell in groupby(rows, itemgetter(0)))
+        _verified((pair for cell in cells for pair in _candidates(cell, percent, found)), found)
+        yield pa.record_batch({"line_no": pa.array(list(found), pa.int64())})
+
+    rivals = join_summary(members, wanted.select("group").distinct(), ["group"])
+    is_crowded = F.col("n_members") > crowded_lines
+    sides = [side.where(~is_crowded).select("group", "line_no") for side in (wanted, rivals)]
+    if not wanted.where(is_crowded).isEmpty():
+        crowds = (side.where(is_crowded).select("group", "line_no") for side in (wanted, rivals))
+        sides = map(DataFrame.unionByName, sides, _by_rare_grams(*crowds, texts, percent))
+    cells = join_large(_in_blocks(*sides, crowded_lines), texts, ["line_no"])
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", "place", "is_rival")
+    return in_order.select("cell", "line_no", "is_rival", "line").mapInArrow(search, "line_no long")
 
 
 def near_an_earlier_line(
-    entries: DataFrame, max_edits: int, crowded_lines: int = CROWDED_LINES
+    lines: DataFrame, percent: int, crowded_lines: int = CROWDED_LINES
 ) -> DataFrame:
-    """The entries, each with its parity `sketch`, that are within `max_edits` of an earlier one."""
-    is_near = F.when(
-        sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits),
-        within_edits(F.col("line"), F.col("other_line"), max_edits),
+    """The `line_no` of the lines within `edits_allowed` of one with a smaller `place`; some twice.
+
+    `lines` is a stored table of distinct lines: `line_no`, `line`, its `length` and its `place`.
+    """
+    members = scratch_table(_members(lines, percent))
+    meeting = lookup_side(scratch_table(members.select("line_no").distinct()), _ID_BYTES)
+    needed = lines.select("line_no", "line", "length", "place")
+    texts = scratch_table(needed.join(meeting, "line_no"))
+    placed = join_large(members, texts.select("line_no", "place"), ["line_no"])
+    groups = placed.groupBy("group").agg(
+        F.min(F.struct("place", "line_no")).alias("first"), F.count("*").alias("n_members")
     )
-    return with_earlier_match(entries, is_near, F.lit(max_edits), crowded_lines)
+    members = scratch_table(join_summary(members, groups, ["group"]))
+    later = members.where(F.col("line_no") != F.col("first.line_no"))
+
+    tried = scratch_table(_near_the_first(texts, later, percent))
+    failed = tried.where(~F.col("is_near")).select("line_no", F.col("first").alias("tried"))
+    has_others = (F.col("n_members") > 2) | (F.col("first.line_no") != F.col("tried"))
+    wanted = scratch_table(join_large(later, failed, ["line_no"]).where(has_others))
+    rest = _near_any(texts, wanted, members, percent, crowded_lines)
+    return tried.where("is_near").select("line_no").union(rest)

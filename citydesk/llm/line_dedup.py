@@ -1,43 +1,28 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or nearly, in native Spark.
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are reduced to digests and segment keys, and only those are grouped. The text is fetched again
-just for the distinct lines that share a key with another, and those go through the edit join.
-Lines long enough to be allowed more edits than the short ones go through a join of their own.
+Equal lines collapse before the first shuffle, and each distinct line is stored once. Only those go
+through the edit join. What has to go is then worked out on digests and places, without the texts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.llm.columns import DOCUMENT_KEY_BYTES, document_key, let, text_of, with_computed
-from citydesk.llm.edit_distance import code_points, n_code_points, parity_sketch
-from citydesk.llm.edit_join import CROWDED_LINES, GRAM_CHARS, near_an_earlier_line, segment_keys
-from citydesk.llm.long_line_join import (
-    MAX_EDIT_PERCENT,
-    edits_allowed,
-    most_edits,
-    similar_to_an_earlier_line,
-)
+from citydesk.llm.edit_join import CROWDED_LINES, MAX_EDIT_PERCENT, near_an_earlier_line
 from citydesk.operators.frames import spare_name
-from citydesk.operators.joins import join_summary, lookup_side
+from citydesk.operators.joins import join_large, join_summary, lookup_side
 from citydesk.operators.topics import any_of
 from citydesk.storage import releasing_shuffles, scratch_table
 
-# Near lines differ by this many edits, or by this share of the longer one if that is more.
-MAX_EDITS = 2
+# Near lines differ by edits of at most this share of the longer one's length.
 EDIT_PERCENT = 5
 
-# Shorter lines are within a few edits of each other by chance, and go only if they are equal.
-MIN_NEAR_CHARS = 20
-
 # What is trimmed from both ends of a line before it is compared.
 _PADDING = " \t\v\f\r"
 
 # Two 64-bit hashes identify a line's text.
 _DIGEST = ["hash", "check"]
 
-# A key is hot if it is seen this often in a sample that would show a crowded key about as often.
-_HOT_KEY_SIGHTINGS = 16
-
 
 def _trimmed(line: Column) -> Column:
     """Trimming by a set of characters walks the whole line, so its ends are looked at first."""
@@ -62,97 +47,23 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _signed(lines: DataFrame, max_edits: int, min_near_chars: int, edit_percent: int) -> DataFrame:
-    """Each line's `place`, digest, segment `keys` and whether it `has_fixed_edits`, without text.
-
-    Other lines get keys too: under a condition, the generated code grows too large to be compiled.
-    """
-    points = F.col("points")
-    length = n_code_points(points)
-    is_fixed = (length >= min_near_chars) & (edits_allowed(length, edit_percent) <= max_edits)
-    return lines.withColumn("points", code_points(F.col("line"))).select(
-        "place",
-        *_DIGEST,
-        is_fixed.alias("has_fixed_edits"),
-        segment_keys(points, max_edits).alias("keys"),
-    )
-
-
-def _index_entries(signed: DataFrame, max_edits: int) -> DataFrame:
-    """The `hash` of each line with fixed edits under every `key` that `is_segment` or is probed.
-
-    No key is null; saying so lets a semi join and an anti join on it share one shuffle.
-    """
-    fixed = signed.where("has_fixed_edits")
-    keys = fixed.select("hash", F.posexplode("keys").alias("slot", "key"))
-    is_segment = (F.col("slot") <= max_edits).alias("is_segment")
-    return keys.where(F.isnotnull("key")).select("key", "hash", is_segment)
-
-
-def _suspects(signed: DataFrame, max_edits: int, crowded_lines: int) -> DataFrame:
-    """The `hash` of each line that may meet another in the index, and the keys that it `hits`.
-
-    Keys are shuffled once, to see which of them different lines share. Hot keys would overload a
-    task there, so they count as shared unseen. A sample finds them; it decides only which way a key
-    takes, and both ways keep every line that has a partner.
-    """
-    probed = signed.sample(min(_HOT_KEY_SIGHTINGS / crowded_lines, 1.0), seed=0)
-    sightings = _index_entries(probed, max_edits).groupBy("key").count()
-    hot_keys = scratch_table(sightings.where(F.col("count") >= _HOT_KEY_SIGHTINGS).select("key"))
-    hot = lookup_side(hot_keys, row_bytes=16)
-
-    entries, same_key = _index_entries(signed, max_edits), Window.partitionBy("key")
-    is_indexed = F.bool_or("is_segment").over(same_key)
-    is_shared = F.min("hash").over(same_key) != F.max("hash").over(same_key)
-    examined = entries.join(hot, "key", "left_anti").withColumn("meets", is_indexed & is_shared)
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each distinct `line` with a `line_no`, its first `place`, and whether it `recurs`."""
     return (
-        entries.join(hot, "key", "left_semi")
-        .unionByName(examined.where("meets").drop("meets"))
-        .groupBy("hash", "key")
-        .agg(F.bool_or("is_segment").alias("is_segment"))
-        .groupBy("hash")
-        .agg(F.collect_list(F.struct("key", "is_segment")).alias("hits"))
+        lines.groupBy(*_DIGEST, "line")
+        .agg(F.min("place").alias("place"), (F.count("*") > 1).alias("recurs"))
+        .withColumns({"length": F.length("line"), "line_no": F.monotonically_increasing_id()})
     )
 
 
-def _near_repeats(
-    lines: DataFrame, signed: DataFrame, max_edits: int, min_near_chars: int, crowded_lines: int
-) -> DataFrame:
-    """The digests of the lines that come after a different line within `max_edits` of them."""
-    wanted = scratch_table(_suspects(signed, max_edits, crowded_lines))
-    suspects = scratch_table(
-        lines.join(lookup_side(wanted, 48 + 32 * F.size("hits")), "hash")
-        .groupBy(*_DIGEST, "line")
-        .agg(F.min("place").alias("place"), F.first("hits").alias("hits"))
-        .withColumn("sketch", parity_sketch(F.col("line")))
-    )
-    entries = suspects.where(F.length("line") >= min_near_chars).select(
-        "place", *_DIGEST, "line", "sketch", F.inline("hits")
-    )
-    return near_an_earlier_line(entries, max_edits, crowded_lines).select(*_DIGEST)
-
-
-def _long_near_repeats(
-    lines: DataFrame, max_edits: int, min_near_chars: int, edit_percent: int, crowded_lines: int
-) -> DataFrame:
-    """The digests of the near repeats among lines that can be allowed more than `max_edits`."""
-    length = F.length("line")
-    long = lines.where((length >= min_near_chars) & (most_edits(length, edit_percent) > max_edits))
-    distinct = long.groupBy(*_DIGEST, "line").agg(F.min("place").alias("place"))
-    return similar_to_an_earlier_line(distinct, edit_percent, crowded_lines).select(*_DIGEST)
-
-
-def _removals(signed: DataFrame, near_repeats: DataFrame) -> DataFrame:
+def _removals(lines: DataFrame, distinct: DataFrame, near_repeats: DataFrame) -> DataFrame:
     """For each `document` that loses lines, their numbers."""
-    repeated = (
-        signed.groupBy(*_DIGEST)
-        .agg(F.min("place").alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    spared = F.when(F.count("first") == F.count("*"), F.min("first")).alias("spared")
-    verdicts = repeated.unionByName(near_repeats, allowMissingColumns=True).groupBy(*_DIGEST)
+    near = near_repeats.distinct().withColumn("is_near", F.lit(True))
+    judged = join_summary(distinct.drop("line"), near, ["line_no"], "left")
+    spared = F.when(F.isnull("is_near"), F.col("place")).alias("spared")
+    verdicts = judged.where("recurs OR is_near").select(*_DIGEST, spared)
     return (
-        join_summary(signed.select("place", *_DIGEST), verdicts.agg(spared), _DIGEST)
+        join_large(lines.select("place", *_DIGEST), verdicts, _DIGEST)
         .where(~F.col("place").eqNullSafe(F.col("spared")))
         .groupBy("place.document")
         .agg(F.collect_set("place.line_no").alias("line_nos"))
@@ -169,38 +80,31 @@ def _without_lines(text: Column, line_nos: Column) -> Column:
 
 def drop_repeated_lines(
     docs: DataFrame,
-    max_edits: int = MAX_EDITS,
-    min_near_chars: int = MIN_NEAR_CHARS,
+    edit_percent: int = EDIT_PERCENT,
     id_column: str = "doc_id",
     text_column: str = "text",
     crowded_lines: int = CROWDED_LINES,
-    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Take out of each text the lines that repeat an earlier one, and add `n_removed_lines`.
 
-    Lines end at a line feed and are compared whole, without the white space at their ends. A line
-    goes if an earlier one equals it, or if both have `min_near_chars` code points and few edits lie
-    between them: at most `edit_percent` of the longer one's length, or `max_edits` if that is more.
-    It goes whether or not the earlier one stays. Blank lines stay.
+    Lines end at a line feed and are compared whole, at any length, without the white space at their
+    ends. A line goes if the edits between it and an earlier one are at most `edit_percent` of the
+    longer one's length, whether or not the earlier one stays. So short lines go only if they are
+    equal. Blank lines stay.
 
     Documents count in order of id, null last, and a hash of the text settles equal ids. Rows equal
     in id and text are one document and get one result. Every row is returned: a null text stays
-    null, and one that loses every line is empty. An existing `n_removed_lines` is replaced.
+    null, and one that loses every line is empty. An empty table gives an empty one. An existing
+    `n_removed_lines` is replaced.
     """
-    if min_near_chars < GRAM_CHARS * (max_edits + 1):
-        raise ValueError(f"min_near_chars must leave {GRAM_CHARS} characters for each segment")
     if not 0 <= edit_percent <= MAX_EDIT_PERCENT:
         raise ValueError(f"edit_percent must lie between 0 and {MAX_EDIT_PERCENT}")
     lines = _lines(docs, id_column, text_column)
     key, gone = spare_name(docs, "document"), spare_name(docs, "line_nos")
     with releasing_shuffles(docs.sparkSession):
-        long_repeats = scratch_table(
-            _long_near_repeats(lines, max_edits, min_near_chars, edit_percent, crowded_lines)
-        )
-        signed = scratch_table(_signed(lines, max_edits, min_near_chars, edit_percent))
-        near_repeats = _near_repeats(lines, signed, max_edits, min_near_chars, crowded_lines)
-        all_repeats = near_repeats.union(long_repeats)
-        removals = scratch_table(_removals(signed, all_repeats)).toDF(key, gone)
+        distinct = scratch_table(_distinct(lines))
+        near_repeats = scratch_table(near_an_earlier_line(distinct, edit_percent, crowded_lines))
+        removals = scratch_table(_removals(lines, distinct, near_repeats)).toDF(key, gone)
 
     joined = docs.withColumn(key, document_key(id_column, text_column)).join(
         lookup_side(removals, 2 * DOCUMENT_KEY_BYTES + 4 * F.size(gone)), key, "left"

@@ -1,15 +1,18 @@
 import random
-from collections import Counter
+import time
+from collections import Counter, defaultdict
+from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm import long_line_join
-from citydesk.llm.edit_distance import code_points, parity_sketch, sketches_allow, within_edits
-from citydesk.llm.edit_join import segment_keys
+from citydesk.llm import edit_join
+from citydesk.llm.edit_distance import code_points, within_edits
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
+from citydesk.llm.segment_index import class_lengths, meetings_in, parcels_of
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
 from tests.support import executed_plans
 
@@ -36,14 +39,14 @@ def pair_counts(line):
     return np.bincount((points[:-1] * 31 + points[1:]) % 509, minlength=509).astype("int32")
 
 
-def deduped_by_all_pairs(texts, max_edits, percent=5):
+def deduped_by_all_pairs(texts, percent=5):
     rows = [(no, line) for no in sorted(texts) for line in texts[no].split("\n")]
     distinct = dict.fromkeys(line.strip(" \t\v\f\r") for _, line in rows)
-    long = [line for line in distinct if len(line) >= 20]
+    long = [line for line in distinct if line]
     lengths, counts = np.array([*map(len, long)]), np.array([*map(pair_counts, long)])
     repeats, kept = set(), {no: [] for no in texts}
     for at, line in enumerate(long):
-        allowed = np.maximum(np.maximum(lengths[:at], len(line)) * percent // 100, max_edits)
+        allowed = np.maximum(lengths[:at], len(line)) * percent // 100
         rivals = np.flatnonzero(abs(lengths[:at] - len(line)) <= allowed)
         rivals = rivals[abs(counts[rivals] - counts[at]).sum(axis=1) <= 4 * allowed[rivals]]
         if any(distance(line, long[no]) <= allowed[no] for no in rivals):
@@ -56,43 +59,76 @@ def deduped_by_all_pairs(texts, max_edits, percent=5):
     return {no: "\n".join(lines) for no, lines in kept.items()}
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 5])
-def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
-    chance = random.Random(max_edits)
-    texts = [
-        "".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 9, 150]))) for _ in range(1_500)
-    ]
-    pairs = [(text, edited(text, chance.randint(0, 6 + 3 * max_edits), chance)) for text in texts]
-    pairs += [(prose(no, 9), prose(no + 1, 9)) for no in range(9)]
-    a, b = F.col("a"), F.col("b")
-    verdicts = spark.createDataFrame(pairs, "a string, b string").select(
-        F.levenshtein(a, b) <= max_edits,
-        within_edits(a, b, max_edits),
-        sketches_allow(parity_sketch(a), parity_sketch(b), max_edits),
-    )
-    assert set(bag(verdicts)) - {(False, False, True)} == {
-        (True, True, True), (False, False, False)
-    }
-
-
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 5])
-def test_near_lines_meet_at_a_segment_across_all_length_classes(spark, max_edits):
-    chance = random.Random(max_edits)
-    lengths = [*range(30, 140), *range(250, 262), *range(1_020, 1_030)] * 30
-    texts = ["".join(chance.choices("abcdefghé😀", k=length)) for length in lengths]
-    alphabets = ["XYZ", "X", ""]
-    pairs = [(text, edited(text, max_edits, chance, chance.choice(alphabets))) for text in texts]
-    keys = spark.createDataFrame(pairs, "a string, b string").select(
-        *(segment_keys(code_points(F.col(name)), max_edits) for name in "ab")
-    )
-    for a, b in keys.collect():
-        assert set(a[: max_edits + 1]) & set(b) or set(b[: max_edits + 1]) & set(a)
+def class_of(length):
+    return next(no for no in range(200) if length <= class_lengths(no)[1])
+
+
+def groups_met(batches, percent):
+    """The groups that each line is in, by its number, when each batch of lines is a task's."""
+    parcels = []
+    for batch in batches:
+        visits = [
+            {"line_no": line_no, "line": line, "class_no": class_no}
+            for line_no, line in batch
+            for class_no in {class_of(len(line)), class_of(len(line) * 100 // (100 - percent))}
+        ]
+        parcels += parcels_of([pa.RecordBatch.from_pylist(visits)], percent, n_buckets=3)
+    buckets, groups = defaultdict(list), defaultdict(set)
+    for parcel in pa.Table.from_batches(parcels).to_pylist():
+        buckets[parcel["bucket"], parcel["salt"]].append(parcel)
+    for bucket in buckets.values():
+        for row in meetings_in(pa.Table.from_pylist(bucket), percent).to_pylist():
+            groups[row["line_no"]].add(row["group"])
+    return groups
+
+
+def test_the_banded_distance_agrees_with_the_full_one():
+    chance, pairs, expected = random.Random(0), [], []
+    for _ in range(1_500):
+        text = "".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 9, 150, 300])))
+        other = edited(text, chance.choice([0, 1, 2, 5, 25, 60, 200]), chance)
+        least = distance(text, other)
+        for bound in {0, max(least - 1, 0), least, least + 1, 2 * least}:
+            pairs.append((code_points(text), code_points(other), int(bound)))
+            expected.append(least <= bound)
+    assert within_edits(pairs).tolist() == expected
+
+
+def test_a_million_characters_with_ten_scattered_edits_take_seconds():
+    line = prose(1, 150_000)[:1_000_000]
+    changed = f"x{edited(line, 8, random.Random(0))}y"
+    start = time.process_time()
+    assert within_edits([(code_points(line), code_points(changed), 50_000)]).all()
+    assert time.process_time() - start < 15
+
+
+@pytest.mark.parametrize("percent", [1, 5, 10])
+def test_near_lines_meet_at_a_segment_across_all_length_classes(percent):
+    chance, lines = random.Random(percent), []
+    for length in [*range(100 // percent, 140), *range(250, 262), *range(1_020, 1_030)] * 30:
+        line = chance.choices("abcdefghé😀", k=length)
+        changed, n_edits = line[:], length * percent // 100
+        spread = range(chance.randrange(length // n_edits), length, length // n_edits)
+        places = chance.choice([spread, range(length), range(n_edits)])
+        forms = chance.choice([[""], ["X"], ["X{}"], ["", "X", "X{}"]])
+        for at in chance.sample(places, n_edits):
+            changed[at] = chance.choice(forms).format(line[at])
+        lines += ["".join(line), "".join(changed)]
+    numbered = [(no * 37, line) for no, line in enumerate(lines)]
+    groups = groups_met([numbered[::2], numbered[1::2]], percent)
+    assert all(groups[no * 37] & groups[no * 37 + 37] for no in range(0, len(lines), 2))
+    assert median(Counter(group for own in groups.values() for group in own).values()) == 2
+
 
+def test_a_key_that_is_hot_in_one_task_still_meets_the_lines_of_others():
+    lines = [(no, f"{prose(0, 5)} {no:03d}") for no in range(81)]
+    groups = groups_met([lines[:40], lines[40:80], lines[80:]], 5)
+    assert min(set.intersection(*(groups[no] for no, _ in lines))) < 0
 
-def test_only_lines_at_the_foot_of_a_length_class_probe_the_class_below(spark):
-    lines = spark.createDataFrame([("x" * length,) for length in range(127, 132)], "line string")
-    n_keys = lines.select(F.size(segment_keys(code_points(F.col("line")), 2)))
-    assert [row[0] for row in n_keys.collect()] == [5, 9, 9, 5, 5]
+
+def test_the_plan_and_the_tasks_agree_on_the_length_classes(spark):
+    numbered = spark.range(1, 1_100).select("id", edit_join._class_no(F.col("id")))
+    assert all(class_of(length) == class_no for length, class_no in numbered.collect())
 
 
 def test_a_hot_line_and_a_hot_template_lose_only_true_repeats(docs_of, either_join):
@@ -100,12 +136,12 @@ def test_a_hot_line_and_a_hot_template_lose_only_true_repeats(docs_of, either_jo
     texts = {no: f"{notice}\n{notice} {prose(no, 3)}\n{prose(no, 9)}" for no in range(300)}
     texts[300] = f"{notice}!\n{notice} {prose(7, 3)}s\n{prose(300, 9)}"
     found = drop_repeated_lines(docs_of(texts.items()), crowded_lines=32)
-    assert dict(found.select("doc_id", "text").collect()) == deduped_by_all_pairs(texts, 2)
+    assert dict(found.select("doc_id", "text").collect()) == deduped_by_all_pairs(texts)
 
 
-@pytest.mark.parametrize(("max_edits", "crowded_lines"), [(1, 2_048), (2, 2_048), (2, 3), (3, 3)])
-def test_the_join_finds_every_near_line_also_under_crowded_keys(docs_of, max_edits, crowded_lines):
-    chance = random.Random(max_edits)
+@pytest.mark.parametrize(("percent", "crowded_lines"), [(5, 2_048), (5, 3), (10, 3)])
+def test_the_join_finds_every_near_line_also_under_crowded_keys(docs_of, percent, crowded_lines):
+    chance = random.Random(percent)
     stock = [prose(no, 3 + no % 9) for no in range(12)] + ["ab" * 11, "short", "", "  "]
 
     def text():
@@ -113,10 +149,9 @@ def test_the_join_finds_every_near_line_also_under_crowded_keys(docs_of, max_edi
         return "\n".join([*lines, f"Posted by user {chance.randrange(10**4)} in the general forum"])
 
     texts = {no: text() for no in range(80)}
-    found = drop_repeated_lines(docs_of(texts.items()), max_edits, crowded_lines=crowded_lines)
-    expected = deduped_by_all_pairs(texts, max_edits)
-    # 5% of the shortest compared line is already one edit, so the share has to fall to allow none.
-    assert expected != deduped_by_all_pairs(texts, max_edits - 1, 5 if max_edits > 1 else 4)
+    found = drop_repeated_lines(docs_of(texts.items()), percent, crowded_lines=crowded_lines)
+    expected = deduped_by_all_pairs(texts, percent)
+    assert expected != deduped_by_all_pairs(texts, percent - 2)
     assert dict(found.select("doc_id", "text").collect()) == expected
 
 
@@ -129,8 +164,8 @@ def test_a_paragraph_with_one_changed_word_goes(docs_of):
     assert dict(found.select("doc_id", "text").collect()) == {1: first, 2: ""}
 
 
-def test_the_allowed_edits_grow_with_the_longer_line(docs_of, monkeypatch, either_join):
-    monkeypatch.setattr(long_line_join, "SEGMENTS_PER_PASS", 12_000)
+def test_the_allowed_edits_grow_with_the_longer_line(docs_of, monkeypatch):
+    monkeypatch.setattr(edit_join, "_CHARS_PER_BUCKET", 12_000)
     chance, texts = random.Random(0), {}
     for no, length in enumerate([*range(54, 140), *range(140, 800, 7), 1_023, 2_050] * 4):
         line = chance.choices("abcdefghé😀", k=length)
@@ -141,7 +176,7 @@ def test_the_allowed_edits_grow_with_the_longer_line(docs_of, monkeypatch, eithe
         for at in chance.sample(places, n_edits):
             changed[at] = chance.choice(forms).format(line[at])
         texts[no] = "\n".join(chance.sample(["".join(line), "".join(changed)], 2))
-    expected = deduped_by_all_pairs(texts, 2)
+    expected = deduped_by_all_pairs(texts)
     assert {text.count("\n") for text in expected.values()} == {0, 1}
     found = drop_repeated_lines(docs_of(texts.items()))
     assert dict(found.select("doc_id", "text").collect()) == expected
@@ -160,12 +195,10 @@ def test_awkward_rows_and_long_lines(docs_of, either_join):
 def test_an_empty_table_and_bad_settings(docs_of):
     assert drop_repeated_lines(docs_of([])).collect() == []
     with pytest.raises(ValueError):
-        drop_repeated_lines(docs_of([]), max_edits=9)
-    with pytest.raises(ValueError):
-        drop_repeated_lines(docs_of([]), edit_percent=6)
+        drop_repeated_lines(docs_of([]), edit_percent=11)
 
 
-def test_the_sample_corpus_without_python(spark, sample_dir, sample_texts):
+def test_the_sample_corpus_equals_all_pairs(spark, sample_dir, sample_texts):
     found = {}
 
     def run():
@@ -174,5 +207,5 @@ def test_the_sample_corpus_without_python(spark, sample_dir, sample_texts):
 
     plans = executed_plans(spark, run)
     assert "Scan parquet" in plans
-    assert not any(word in plans for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
-    assert found == deduped_by_all_pairs(sample_texts, 2)
+    assert not any(word in plans for word in ("BatchEvalPython", "Cartesian", "NestedLoop"))
+    assert found == deduped_by_all_pairs(sample_texts)
