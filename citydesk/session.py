@@ -1,10 +1,11 @@
 """A Spark session tuned for the jobs. They give the same results in any other session."""
 
+import sys
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -37,15 +38,19 @@ def build_session(
     return builder.getOrCreate()
 
 
-def with_shuffle_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
-    """A twin of the session with its own number of shuffle partitions; other jobs keep theirs."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A twin of the session with some settings of its own; jobs running beside it keep theirs."""
     twin = spark.newSession()
-    for name, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+    for name, value in [*(spark.conf.getAll.items() - twin.conf.getAll.items()), *settings.items()]:
         twin.conf.set(name, value)
-    twin.conf.set("spark.sql.shuffle.partitions", n_partitions)
     return twin
 
 
+def travels_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that run it, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:

@@ -4,12 +4,10 @@
     FOLDER/product=graffiti/edition=000012/_manifest.json
 
 Data and manifest are staged together and become the product's next edition in a single rename, so
-a stop at any point leaves a whole bundle. The highest edition counts. Those before it are then set
-aside in `FOLDER/_superseded`, for a retention policy to expire.
+a stop at any point leaves a whole bundle.
 """
 
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from citydesk.operators.frames import small_table, stack_labelled
 from citydesk.sinks.csv_files import write_tables
+from citydesk.sinks.editions import live_edition, new_stage, release
 from citydesk.sources.files import CSV_DIALECT
 from citydesk.sources.schemas import TEXT, Schema, ddl
 from citydesk.storage import Folder
@@ -46,20 +45,13 @@ class Bundle:
         return {**head, **self.metadata}
 
 
-def _editions(product: Folder) -> dict[int, str]:
-    return {int(no): name for no, name in product.partitions("edition").items()}
-
-
 def _release(target: Folder, stage: str, name: str, bundle: Bundle) -> None:
     """Complete the staged subfolder `name` and make it the next edition of its product."""
     staged = target.subfolder(f"{stage}/{name}")
     [part] = staged.names()
     staged.promote(part, DATA)
     staged.create_json(MANIFEST, bundle.manifest())
-    earlier = _editions(target.subfolder(name))
-    target.promote(f"{stage}/{name}", f"{name}/edition={max(earlier, default=0) + 1:06d}")
-    for edition in earlier.values():
-        target.promote(f"{name}/{edition}", f"_superseded/{name}/{edition}-{uuid.uuid4().hex[:8]}")
+    release(target, f"{stage}/{name}", name)
     _log.info("Published %s with %d rows in %s", bundle.product, bundle.n_rows, target.path)
 
 
@@ -80,7 +72,7 @@ def publish(
 
     target = Folder(rows.sparkSession, folder)
     for columns, group in by_header.items():
-        stage = f"_staging/{uuid.uuid4().hex}"
+        stage = new_stage()
         chosen = rows.where(F.col("product").isin([bundle.product for bundle in group]))
         write(chosen, "product", columns, order, f"{folder}/{stage}")
         written = target.subfolder(stage).partitions("product")
@@ -92,8 +84,7 @@ def _current(spark: SparkSession, folder: str) -> dict[str, dict[str, Any]]:
     """The manifest of each product's highest edition, by the path of its data."""
     source, manifests = Folder(spark, folder), {}
     for name in source.partitions("product").values():
-        if editions := _editions(source.subfolder(name)):
-            bundle = source.subfolder(f"{name}/{editions[max(editions)]}")
+        if bundle := live_edition(source.subfolder(name)):
             manifests[f"{bundle.path}/{DATA}"] = bundle.read_json(MANIFEST)
     return manifests
 

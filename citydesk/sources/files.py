@@ -4,18 +4,21 @@ Each reader returns those declared columns that the files really have. Spark wou
 with nulls, and a product built on a silently empty column is worse than a failed job.
 """
 
-from collections.abc import Collection
+import threading
+from collections.abc import Collection, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from citydesk.errors import InputError
 from citydesk.functions.numbers import parse_measure
 from citydesk.operators.checks import require_columns
-from citydesk.operators.frames import stack
-from citydesk.sources.schemas import REAL, TEXT, TIME, WHOLE, Schema, ddl
+from citydesk.sources.footers import UNREADABLE, first_files_lacking
+from citydesk.sources.schemas import REAL, TEXT, WHOLE, Schema, ddl
+from citydesk.sources.split_csv import read_in_pieces
+from citydesk.storage import Folder, handed_to
 
 # Standard CSV: quotes inside a field are doubled, and a backslash is plain text.
 CSV_DIALECT = {
@@ -25,17 +28,6 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-# For each type, a value that data hardly ever holds, as SQL.
-_MARKERS = {
-    TEXT: "'\U0010ffff'",
-    WHOLE: "-9223372036854775807L",
-    REAL: "-1.7E308",
-    TIME: "TIMESTAMP_NTZ '0001-01-02 03:04:05'",
-    "int": "-2147483647",
-    "date": "DATE '0001-01-02'",
-    "boolean": "true",
-}
-
 
 def _present(schema: Schema, rows: DataFrame) -> Schema:
     names = set(rows.columns)
@@ -60,50 +52,71 @@ def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
     return texts.select(*columns)
 
 
-def _files_in_doubt(spark: SparkSession, path: str, name: str, kind: str) -> DataFrame:
-    """The Parquet files that may lack a column.
-
-    The column is read with a marker standing in where it is absent. A file that has it is ruled out
-    by its statistics, so mostly just footers are read. A nested column cannot have a marker, and is
-    in doubt where it holds no value.
-    """
-    [field] = StructType.fromDDL(ddl({name: kind}))
-    if kind in _MARKERS:
-        field = StructField(name, field.dataType, metadata={"EXISTS_DEFAULT": _MARKERS[kind]})
-    rows, file = spark.read.schema(StructType([field])).parquet(path), "_metadata.file_path"
-    if kind in _MARKERS:
-        return rows.where(F.col(name) == F.expr(_MARKERS[kind])).select(file)
-    return rows.groupBy(file).agg(F.count(name).alias("n")).where("n = 0").drop("n")
-
-
-def read_parquet(
-    spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()
-) -> DataFrame:
+class ParquetTable:
     """Parquet files whose columns may differ; a column that some lack is null in their rows.
 
-    A `required` column that some files have and others lack is an error.
+    The files are listed once, and what their footers have shown is remembered, so jobs that share
+    this object also share that work.
     """
-    stored = spark.read.parquet(path, mergeSchema=True)
-    required = set(required) & set(stored.columns)
-    if required and len(stored.inputFiles()) > 1:
-        in_doubt = stack(_files_in_doubt(spark, path, name, schema[name]) for name in required)
-        for [file] in in_doubt.distinct().toLocalIterator():
-            alone = spark.read.option("basePath", path).parquet(unquote(file))
-            require_columns(alone, required, file)
-    present = _present(schema, stored)
-    return spark.read.schema(ddl(present)).parquet(path) if present else stored.select()
-
-
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
-    """CSV files that share a header, whose columns may come in any order.
-
-    A file with another header fails the read. `multiline` allows line breaks inside quoted
-    fields, at the price that each file is read by a single task.
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._in_every_file: set[str] = set()
+        self._lock = threading.Lock()
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """One footer is enough if it shows every declared column."""
+        stored = self._spark.read.parquet(self._path)
+        if _present(self._schema, stored) != self._schema:
+            stored = self._spark.read.parquet(self._path, mergeSchema=True)
+        if present := _present(self._schema, stored):
+            return self._spark.read.schema(ddl(present)).parquet(self._path)
+        return stored.select()
+
+    @cached_property
+    def _first_lacking(self) -> dict[str, str]:
+        return first_files_lacking(self._spark, self._path, self._rows.columns)
+
+    def read(self, required: Collection[str] = ()) -> DataFrame:
+        """The rows. A `required` column that some files have and others lack is an error."""
+        with self._lock:
+            unproven = sorted(set(required) & set(self._rows.columns) - self._in_every_file)
+            if unproven and len(self._rows.inputFiles()) > 1:
+                self._require_in_every_file(unproven)
+            self._in_every_file.update(unproven)
+            return self._rows
+
+    def _require_in_every_file(self, names: Sequence[str]) -> None:
+        """Where tasks cannot open the footers, just the files without a value are looked at."""
+        if UNREADABLE not in self._first_lacking:
+            in_doubt = (self._first_lacking[name] for name in names if name in self._first_lacking)
+        else:
+            n_values = F.array_min(F.array(*map(F.count, names))).alias("n_values")
+            filled = self._rows.groupBy("_metadata.file_path").agg(n_values)
+            in_doubt = (row.file_path for row in filled.where("n_values = 0").toLocalIterator())
+        for file in in_doubt:
+            alone = self._spark.read.option("basePath", self._path).parquet(unquote(file))
+            require_columns(alone, names, file)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """CSV files of one record per line that share a header, whose columns may come in any order.
+
+    A file with another header fails the read.
     """
-    texts = spark.read.options(**CSV_DIALECT).csv(path, enforceSchema=False, multiLine=multiline)
+    texts = spark.read.options(**CSV_DIALECT).csv(path, enforceSchema=False)
     return _typed(texts, _present(schema, texts))
 
 
+def read_free_text_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """As `read_csv`, where quoted fields may hold line breaks. The files are parsed once."""
+    texts = read_in_pieces(spark, path)
+    if not (present := _present(schema, texts)):
+        raise InputError(f"{path} has none of the declared columns")
+    return handed_to(spark, _typed(texts, present))
+
+
 def read_json(
     spark: SparkSession, path: str, schema: Schema, required: Collection[str] = ()
 ) -> DataFrame:
@@ -117,3 +130,20 @@ def read_json(
     if absent and not texts.isEmpty():
         raise InputError(f"{path} lacks required columns: {', '.join(absent)}")
     return _typed(texts, schema)
+
+
+def stream_files(spark: SparkSession, path: str, schema: Schema, files_per_batch: int) -> DataFrame:
+    """The files of a table as a stream. A CSV file that arrives is read by a single task."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # The file source takes a lone file only as a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]" if Folder(spark, path).is_file() else path
+    if path.endswith(".parquet"):
+        return reader.schema(ddl(schema)).parquet(pattern)
+    if path.endswith(".json"):
+        texts = reader.schema(ddl(dict.fromkeys(schema, TEXT))).json(pattern, mode="FAILFAST")
+        return _typed(texts, schema)
+    dialect = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+    stored = spark.read.options(**dialect).csv(path)
+    require_columns(stored, schema, path)
+    texts = reader.options(**dialect).schema(ddl(dict.fromkeys(stored.columns, TEXT))).csv(pattern)
+    return _typed(texts, schema)

@@ -75,6 +75,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_folder(rows.sparkSession))
 
 
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """As `scratch_table`, for `rows` of a twin session whose settings are not to reach further."""
+    rows.write.parquet(path := scratch_folder(spark))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees each action's shuffle files as soon as the action ends.
@@ -104,6 +110,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._child("")).isFile()
+
     def subfolder(self, name: str) -> "Folder":
         inner = copy.copy(self)
         inner.path = f"{self.path}/{name}"
