@@ -5,10 +5,11 @@ fixes the window, and then for just the rows and columns that the products show.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +22,12 @@ from citydesk.session import side_by_side
 from citydesk.settings import CITY_SPELLINGS, RUN_DATE
 from citydesk.sources import schemas
 from citydesk.sources.datasets import BUSINESSES, REQUESTS, Dataset
-from citydesk.sources.page_client import AnyOf, Condition, Filter, PagedQuery, Transport, records_of
-from citydesk.sources.paged_api import DEFAULT_LANES, scan_pages
+from citydesk.sources.page_client import AnyOf, Condition, Filter, PagedQuery, Transport, fetch_page
+from citydesk.sources.paged_api import DEFAULT_LANES, PagedTable
 from citydesk.sources.schemas import REAL, TEXT, WHOLE
 from citydesk.sources.tables import InputTables
 from citydesk.sources.wording import CHART, MAP
-from citydesk.storage import job_folder, materialize, scratch_folder
+from citydesk.storage import job_folder, materialize, scratch_folder, scratch_table
 
 _log = logging.getLogger(__name__)
 
@@ -76,30 +77,45 @@ class Portal:
         rules = self.configuration.rules(dataset, trend_only)
         return (AnyOf(tuple(_rule_filter(one, dataset) for one in rules if one.topic == topic)),)
 
-    def newest(self, dataset: Dataset, time: str, where: Filter) -> date | None:
-        """The date of the newest record that passes the filter, from a page of one."""
-        query = PagedQuery((time,), f"{time} DESC", (*where, Condition(time, "IS NOT NULL")), 1)
-        found = records_of(self.transports[dataset.name](query, 0))
-        return date.fromisoformat(found[0][time][:10]) if found else None
+    def newest(self, dataset: Dataset, wanted: Sequence[tuple[str, Filter]]) -> list[date | None]:
+        """For each time column and filter, the date of the newest record, from a page of one.
+
+        Tasks make these requests side by side, as they do all others for records.
+        """
+        transport = self.transports[dataset.name]
+        queries = [
+            PagedQuery((time,), f"{time} DESC", (*where, Condition(time, "IS NOT NULL")), 1)
+            for time, where in wanted
+        ]
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for no in (no for batch in batches for no in batch["id"].to_pylist()):
+                for record in fetch_page(transport, queries[no]):
+                    yield pa.record_batch({"no": [no], "time": [record[queries[no].columns[0]]]})
+
+        n_tasks = max(min(len(queries), self.n_lanes), 1)
+        asked = self.configuration.spark.range(len(queries), numPartitions=n_tasks)
+        times = dict(asked.mapInArrow(ask, "no bigint, time string").collect())
+        days = {no: date.fromisoformat(time[:10]) for no, time in times.items()}
+        return [days.get(no) for no in range(len(queries))]
 
     def fetch(
         self, dataset: Dataset, columns: Sequence[str], wanted: Sequence[Filter]
     ) -> DataFrame:
         """The records that pass any of the filters. Only copies of a record tie in their order."""
         order = f"{dataset.record_id},loaded_at" if dataset is REQUESTS else dataset.record_id
-        query = PagedQuery(
-            tuple(dict.fromkeys(columns)), order, (AnyOf(tuple(wanted)),), self.page_size
-        )
-        transport, schema = self.transports[dataset.name], schemas.TABLES[dataset.name]
-        return scan_pages(self.configuration.spark, transport, query, schema, self.n_lanes)
+        schema = schemas.subset(schemas.TABLES[dataset.name], (dataset.record_id, *columns))
+        transport, where = self.transports[dataset.name], (AnyOf(tuple(wanted)),)
+        table = PagedTable(transport, schema, order, where, self.page_size, self.n_lanes)
+        return scratch_table(table.open(self.configuration.spark))
 
 
 def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date) -> DataFrame:
     data, maps = family.dataset, family.worded_by(portal.configuration)
     topics = portal.configuration.topics(data)
     filters = {topic.name: portal.topic_filter(data, topic.name) for topic in topics}
-    dates = {topic.name: portal.newest(data, topic.time, filters[topic.name]) for topic in topics}
-    anchors = maps.anchors({name: day for name, day in dates.items() if day}, run_date)
+    dates = portal.newest(data, [(topic.time, filters[topic.name]) for topic in topics])
+    anchors = maps.anchors({name: day for name, day in zip(filters, dates) if day}, run_date)
     windows = [
         (
             *filters[one.name],
@@ -110,12 +126,11 @@ def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date
         if (last := anchors.get(one.name))
     ]
     columns = (*maps.needed_columns, data.neighborhood, *maps.optional)
-    points = materialize(
-        maps.points(portal.fetch(data, columns, windows), topics, run_date, anchors)
-    )
-    maps.publish(points, folder, run_date)
+    staged = maps.stage(portal.fetch(data, columns, windows), topics, run_date, anchors)
+    maps.publish(staged, folder, run_date)
     names = {"anchor_date": "date", data.record_id: "record_id", "incident_address": "address"}
-    return points.withColumnsRenamed(names).withColumns({"kind": F.lit(MAP), "n_rows": F.lit(1)})
+    points = staged.rows.withColumnsRenamed(names)
+    return points.withColumns({"kind": F.lit(MAP), "n_rows": F.lit(1)})
 
 
 def _publish_charts(charts: TrendCharts, portal: Portal, folder: str, run_date: date) -> DataFrame:
@@ -123,7 +138,7 @@ def _publish_charts(charts: TrendCharts, portal: Portal, folder: str, run_date:
     topics = portal.configuration.topics(data, trend_only=True)
     filters = {topic.name: portal.topic_filter(data, topic.name, True) for topic in topics}
     scope = filters[topics[0].name] if charts.anchor_within_topic else ()
-    anchor = portal.newest(data, charts.anchor_time, scope)
+    [anchor] = portal.newest(data, [(charts.anchor_time, scope)])
     end = min(anchor, run_date) if anchor and charts.clamp else anchor or run_date
     months = [
         (

@@ -1,19 +1,16 @@
 """Requests to a paged open-data service. This is the part of a paged scan that runs in tasks."""
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
-from itertools import count
+from dataclasses import dataclass, field, replace
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
-from pyspark import cloudpickle
+from citydesk.session import travels_with_tasks
 
-# The module travels with the task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+travels_with_tasks(__name__)
 
 # HTTP statuses that are worth another try.
 _PASSING_FAILURES = (429, 500, 502, 503, 504)
@@ -62,6 +59,17 @@ class PagedQuery:
     where: Filter = ()
     page_size: int = 1000
 
+    @property
+    def key(self) -> str:
+        """The column that leads the order. It is never null, and a record's key never changes."""
+        return self.order_by.partition(",")[0]
+
+    def keyed(self, operator: str, value: object = None) -> "PagedQuery":
+        """The same query with a further condition on the key, if there is a value to compare."""
+        if value is None:
+            return self
+        return replace(self, where=(*self.where, Condition(self.key, operator, str(value))))
+
     def parameters(self, offset: int) -> dict[str, str]:
         """The URL parameters that ask for the page at `offset`."""
         parameters = {
@@ -113,13 +121,48 @@ def records_of(body: str) -> list[dict]:
     return records
 
 
-def fetch_lane(
-    transport: Transport, query: PagedQuery, lane: int, n_lanes: int
-) -> Iterator[dict[str, int | str]]:
-    """Fetch every `n_lanes`-th page from page `lane` on, up to and including a short one."""
-    for page_no in count(lane, n_lanes):
-        body = transport(query, page_no * query.page_size)
-        records = records_of(body)
-        yield {"page_id": page_no, "n_records": len(records), "body": body}
-        if len(records) != query.page_size:
-            return
+def fetch_page(transport: Transport, query: PagedQuery, offset: int = 0) -> list[dict]:
+    records = records_of(transport(query, offset))
+    if len(records) > query.page_size:
+        raise ValueError(f"A page holds {len(records)} records; {query.page_size} were asked for")
+    return records
+
+
+def range_borders(transport: Transport, query: PagedQuery, max_ranges: int) -> list[str]:
+    """Keys that divide the query's records into about equal ranges, however the keys are spread.
+
+    It hops through the keys with pages of one, and doubles its stride whenever the ranges become
+    too many. So the requests grow only with the logarithm of the table.
+    """
+    probe = replace(query, columns=(query.key,), page_size=1)
+    borders, stride = [], query.page_size
+    while found := fetch_page(transport, probe.keyed(">", *borders[-1:]), stride - 1):
+        borders.append(str(found[0][query.key]))
+        if len(borders) >= max_ranges:
+            borders, stride = borders[1::2], 2 * stride
+    return borders
+
+
+def _pages_by_offset(transport: Transport, query: PagedQuery, offset: int) -> Iterator[list[dict]]:
+    while page := fetch_page(transport, query, offset):
+        yield page
+        offset += len(page)
+
+
+def pages_by_key(transport: Transport, query: PagedQuery) -> Iterator[list[dict]]:
+    """All records of a query, of which each that stays in the table comes exactly once.
+
+    An offset shifts with every record inserted or deleted before it. So each page is asked for from
+    the key at which the one before ended, and that key's records are left to it. Only a key that
+    has a page to itself is paged by offset, within itself. It takes an empty page to end the scan,
+    so a service that sends shorter pages than were asked for loses nothing.
+    """
+    rest = query
+    while page := fetch_page(transport, rest):
+        last = page[-1][query.key]
+        before = [record for record in page if record[query.key] != last]
+        if rest == (rest := query.keyed(">=" if before else ">", last)):
+            raise ValueError(f"The service ignores the condition on {query.key}")
+        yield before or page
+        if not before:
+            yield from _pages_by_offset(transport, query.keyed("=", last), len(page))

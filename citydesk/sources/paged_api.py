@@ -1,69 +1,161 @@
-"""Read a filtered, projected table from a paged service, with several pages in flight."""
+"""A table of a paged service as a Spark data source.
+
+Filters that are added to the DataFrame go to the service with the page requests, where it supports
+them; Spark applies the others. Each task reads one range of keys, page by page, so the table may
+change during the scan.
+"""
+
+import json
+import uuid
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from citydesk.errors import IncompleteScanError
-from citydesk.sources.page_client import PagedQuery, Transport, fetch_lane
-from citydesk.sources.pages import page_records, record_text
-from citydesk.sources.schemas import POINT, TEXT, Schema
-from citydesk.storage import save_table, scratch_folder
+from citydesk.session import travels_with_tasks
+from citydesk.sources.page_client import (
+    Condition,
+    Filter,
+    PagedQuery,
+    Transport,
+    pages_by_key,
+    range_borders,
+)
+from citydesk.sources.schemas import Schema, ddl
+
+travels_with_tasks(__name__)
 
 # How many requests a service is sent at once unless the caller knows that it can take more.
 DEFAULT_LANES = 8
 
+OPERATORS = ("=", "!=", "<", "<=", ">", ">=", "IN", "LIKE", "IS NULL", "IS NOT NULL")
+
+_PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
+
+_ORDERINGS = {
+    datasource.LessThan: "<",
+    datasource.LessThanOrEqual: "<=",
+    datasource.GreaterThan: ">",
+    datasource.GreaterThanOrEqual: ">=",
+}
+_PATTERNS = {
+    datasource.StringStartsWith: "{}%",
+    datasource.StringEndsWith: "%{}",
+    datasource.StringContains: "%{}%",
+}
+
+
+def _literal(value: str | int | date) -> str:
+    return value.isoformat() if isinstance(value, date) else str(value)
+
+
+def _condition(wanted: datasource.Filter) -> Condition | None:
+    """The service's form of a filter, if it has one that is sure to keep every wanted record.
+
+    Services sort text and treat NaN in their own ways, so such comparisons are not sent.
+    """
+    match wanted:
+        case datasource.IsNull([column]):
+            return Condition(column, "IS NULL")
+        case datasource.IsNotNull([column]):
+            return Condition(column, "IS NOT NULL")
+        case datasource.EqualTo([column], str() | int() | date() as value):
+            return Condition(column, "=", _literal(value))
+        case datasource.Not(datasource.EqualTo([column], str() | int() | date() as value)):
+            return Condition(column, "!=", _literal(value))
+        case datasource.In([column], [str() | int() | date(), *_] as values):
+            return Condition(column, "IN", tuple(_literal(x) for x in values if x is not None))
+        case datasource.Filter(attribute=[column], value=int() | date() as value):
+            if operator := _ORDERINGS.get(type(wanted)):
+                return Condition(column, operator, _literal(value))
+        case datasource.Filter(attribute=[column], value=str(value)):
+            if (pattern := _PATTERNS.get(type(wanted))) and set(value).isdisjoint("%_\\"):
+                return Condition(column, "LIKE", pattern.format(value))
+    return None
+
+
+def _nested(value: object, kind: pa.DataType) -> pa.Scalar:
+    try:
+        return pa.scalar(value, kind)
+    except (pa.ArrowInvalid, pa.ArrowTypeError):
+        return pa.scalar(None, kind)
+
 
-def _fetch_pages(
-    spark: SparkSession, transport: Transport, query: PagedQuery, n_lanes: int
-) -> DataFrame:
-    """Deal the pages out to lanes by their number, so that no count is needed beforehand."""
-
-    def fetch(batches):
-        for batch in batches:
-            for lane in batch["id"].to_pylist():
-                for page in fetch_lane(transport, query, lane, n_lanes):
-                    yield pa.RecordBatch.from_pylist([page])
-
-    lanes = spark.range(n_lanes, numPartitions=n_lanes)
-    return lanes.mapInArrow(fetch, "page_id bigint, n_records bigint, body string")
-
-
-def _require_whole(pages: DataFrame, page_size: int) -> None:
-    n_records, page_no = F.col("n_records"), F.col("page_id")
-    first_short, last_filled, longest = pages.agg(
-        F.min(F.when(n_records < page_size, page_no)),
-        F.max(F.when(n_records > 0, page_no).otherwise(0)),
-        F.max(n_records),
-    ).first()
-    if longest > page_size:
-        raise IncompleteScanError(f"A page holds {longest} records; {page_size} were asked for")
-    if last_filled > first_short:
-        raise IncompleteScanError(f"Page {first_short} is short, yet {last_filled} has records")
-
-
-def _typed(text: Column, kind: str) -> Column:
-    """A value as its declared type. A scalar that is not of that type fails the scan."""
-    if kind == TEXT:
-        return text
-    if kind == POINT:
-        return F.from_json(text, kind)
-    return F.variant_get(text.cast("variant"), "$", kind)
-
-
-def scan_pages(
-    spark: SparkSession,
-    transport: Transport,
-    query: PagedQuery,
-    schema: Schema,
-    n_lanes: int = DEFAULT_LANES,
-) -> DataFrame:
-    """All records of `query`, typed by `schema`, or an error; never a part of them.
-
-    The pages are fetched once and kept on shared storage, so that using the result again, or
-    losing an executor, does not call the service again.
+def _column(records: list[dict], field: pa.Field) -> pa.Array:
+    """Values as their declared type. A bad scalar fails the scan, and a bad object is null."""
+    values = [record.get(field.name) for record in records]
+    if pa.types.is_nested(field.type):
+        return pa.array([_nested(value, field.type) for value in values], field.type)
+    texts = [one if one is None or isinstance(one, str) else json.dumps(one) for one in values]
+    return pa.array(texts, pa.string()).cast(field.type)
+
+
+class _PagedReader(datasource.DataSourceReader):
+    def __init__(self, table: "PagedTable", schema: StructType):
+        self._table, self._schema = table, to_arrow_schema(schema)
+        self._query = PagedQuery(tuple(table.schema), table.order_by, table.where, table.page_size)
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
+        for wanted in filters:
+            condition = _condition(wanted)
+            if condition and condition.operator in self._table.operators:
+                self._query = replace(self._query, where=(*self._query.where, condition))
+            else:
+                yield wanted
+
+    def partitions(self) -> list[datasource.InputPartition]:
+        """The outer ranges are open, so every key that there is or will be lies in exactly one."""
+        borders = range_borders(self._table.transport, self._query, self._table.n_lanes)
+        return list(map(datasource.InputPartition, zip([None, *borders], [*borders, None])))
+
+    def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
+        after, through = partition.value
+        in_range = self._query.keyed(">", after).keyed("<=", through)
+        for page in pages_by_key(self._table.transport, in_range):
+            yield pa.record_batch([_column(page, field) for field in self._schema], self._schema)
+
+
+@dataclass(frozen=True)
+class PagedTable:
+    """The columns in `schema` of a table that `transport` reaches.
+
+    `order_by` starts with the records' key, which is among the columns, and only copies may tie in
+    it. `operators` are the tests that the service understands. `where` is for tests that Spark does
+    not offer to a source: alternatives, and tests of columns that are not fetched.
     """
-    pages = save_table(_fetch_pages(spark, transport, query, n_lanes), scratch_folder(spark))
-    _require_whole(pages, query.page_size)
-    fields = (_typed(record_text(name), schema[name]).alias(name) for name in query.columns)
-    return page_records(pages).select(*fields)
+
+    transport: Transport
+    schema: Schema
+    order_by: str
+    where: Filter = ()
+    page_size: int = 1000
+    n_lanes: int = DEFAULT_LANES
+    operators: Collection[str] = OPERATORS
+
+    def open(self, spark: SparkSession) -> DataFrame:
+        """The table as a DataFrame. Every action scans the service, and fails if a page does.
+
+        Spark keeps a single set of pushed filters for each opened Python source. So open the table
+        once for each place where a plan reads it, or store the rows first. The session's pushdown
+        into Python sources is turned on.
+        """
+        table, source_name = self, f"paged_table_{uuid.uuid4().hex}"
+
+        class PagedSource(datasource.DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return source_name
+
+            def reader(self, schema: StructType) -> _PagedReader:
+                return _PagedReader(table, schema)
+
+        spark.conf.set(_PUSHDOWN_SETTING, True)
+        spark.dataSource.register(PagedSource)
+        rows = spark.read.format(source_name).schema(ddl(self.schema)).load()
+        # An action that pushed no filter at all would be run with those of the action before it.
+        return rows.where(F.isnotnull(self.order_by.partition(",")[0]))

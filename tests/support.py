@@ -195,6 +195,23 @@ def query(statement, folder):
         return pa.table(connection.sql(statement))
 
 
+def serving(folder, table):
+    """A stand-in for a paged service that answers a request's parameters, read as SQL."""
+
+    def answer(asked, offset):
+        statement = "SELECT {$select} FROM '{path}' WHERE {$where} ORDER BY {$order}"
+        statement += " LIMIT {$limit} OFFSET {$offset}"
+        sent = {**asked.parameters(offset), "path": f"{folder}/{table}.parquet"}
+        with duckdb.cursor() as connection:
+            found = connection.sql(statement.format_map(sent)).fetchall()
+        filled = ({k: v for k, v in zip(asked.columns, row) if v is not None} for row in found)
+        return json.dumps(
+            [{k: v if k == "location" else str(v) for k, v in one.items()} for one in filled]
+        )
+
+    return answer
+
+
 def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

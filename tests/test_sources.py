@@ -1,26 +1,20 @@
-"""Reading files, paged services and databases. No test opens a connection to anything."""
+"""Reading files and databases. No test opens a connection to anything."""
 
-import io
 import json
 import uuid
-from urllib.error import HTTPError
-from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
-from citydesk.errors import IncompleteScanError, InputError
+from citydesk.errors import InputError
 from citydesk.plans.charts.trends import service_request_trend
 from citydesk.plans.ingest import remote
-from citydesk.plans.maps.points import service_request_points
-from citydesk.sources import schemas, tables
+from citydesk.plans.maps.points import PERMIT_MAPS, service_request_points
+from citydesk.sources import files, schemas, tables
 from citydesk.sources.database import read_query
 from citydesk.sources.datasets import REQUESTS
-from citydesk.sources.page_client import Condition, HttpTransport, PagedQuery
-from citydesk.sources.paged_api import scan_pages
-from tests.support import RULES, at, business, permit, request, rows, write_table
+from tests.support import RULES, at, business, executed_plans, permit, request, rows, write_table
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -70,13 +64,43 @@ def test_a_column_that_only_an_older_file_lacks_keeps_its_values(spark, tmp_path
     ],
 )
 def test_a_required_column_must_be_in_every_parquet_file(spark, tmp_path, table, row, column):
-    source = tables.InputTables(spark, str(tmp_path))
+    def read():
+        return tables.InputTables(spark, str(tmp_path)).read(table, [column])
+
     for name in ("0", "a + b 100%"):
         write_table(tmp_path / f"{table}.parquet/{name}.parquet", table, [row])
-    assert source.read(table, [column]).count() == 2
+    assert read().count() == 2
     write_table(tmp_path / f"{table}.parquet/new file.parquet", table, [row], without=[column])
     with pytest.raises(InputError, match=f"file.parquet lacks required columns: {column}"):
-        source.read(table, [column])
+        read()
+
+
+def test_columns_are_also_checked_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    write_table(tmp_path / "permits.parquet/0.parquet", "permits", [permit(None)])
+    write_table(tmp_path / "permits.parquet/1.parquet", "permits", [permit(None)], ["location"])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.city.link./in", tmp_path.as_uri())
+    source = tables.InputTables(spark, "viewfs://city/in")
+    assert source.read("permits", ["issued_date"]).count() == 2
+    with pytest.raises(InputError, match="1.parquet lacks required columns: location"):
+        source.read("permits", ["location"])
+
+
+def test_a_run_proves_its_columns_by_one_pass_over_the_footers(spark, tmp_path):
+    for year in range(2018, 2026):
+        path = tmp_path / f"permits.parquet/{year} + 100%.parquet"
+        write_table(path, "permits", [permit(f"{year}-11-01")])
+        # The pages are deliberately overwritten, so reading any row would fail.
+        content = path.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        path.write_bytes(b"PAR1".ljust(len(content) - len(footer), b"\xff") + footer)
+    shared = tables.InputTables(spark, str(tmp_path))
+
+    def two_jobs():
+        shared.read("permits", ["issued_date"])
+        PERMIT_MAPS.read(shared)
+
+    plans = executed_plans(spark, two_jobs)
+    assert plans.count("== Physical Plan ==") == 1 and "Scan parquet" not in plans
 
 
 def test_a_required_key_must_be_in_some_json_record(spark, tmp_path, output):
@@ -93,91 +117,12 @@ def test_a_missing_table_is_an_input_error(spark, tmp_path):
         tables.InputTables(spark, str(tmp_path)).read("permits")
 
 
-def test_too_many_topic_rules_are_refused_rather_than_cut(spark, input_of, monkeypatch):
+def test_too_many_topic_rules_to_compile_are_refused_rather_than_cut(spark, input_of, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CONFIGURATION_ROWS", len(RULES) - 1)
     with pytest.raises(InputError, match="more than 3 rows"):
         tables.InputTables(spark, input_of(topic_rules=RULES)).topics(REQUESTS)
 
 
-def service(n_records, answers=None):
-    """A service of numbered records, which gives the `answers` at their offsets instead."""
-
-    def transport(query, offset):
-        numbers = range(offset, min(offset + query.page_size, n_records))
-        records = [{"record_id": str(number)} for number in numbers]
-        return (answers or {}).get(offset, json.dumps({"results": records} if offset else records))
-
-    return transport
-
-
-def scan(spark, transport, page_size=10, n_lanes=3):
-    query = PagedQuery(("record_id", "status"), order_by="record_id", page_size=page_size)
-    return rows(scan_pages(spark, transport, query, schemas.PERMITS, n_lanes))
-
-
-@pytest.mark.parametrize(
-    ("n_records", "page_size", "n_lanes"), [(0, 10, 3), (95, 10, 3), (60, 10, 1), (25, 1000, 8)]
-)
-def test_a_paged_scan_reads_every_record_once(spark, n_records, page_size, n_lanes):
-    found = scan(spark, service(n_records), page_size, n_lanes)
-    assert found == [(number, None) for number in range(n_records)]
-
-
-@pytest.mark.parametrize(
-    ("answer", "error"),
-    [
-        ('[{"record_id": "4', PythonException),
-        ('{"error": true}', PythonException),
-        ("[{}]", IncompleteScanError),
-        (json.dumps([{}] * 11), IncompleteScanError),
-    ],
-)
-def test_a_bad_page_fails_the_scan(spark, answer, error):
-    with pytest.raises(error):
-        scan(spark, service(95, {40: answer}))
-
-
-def test_every_page_request_carries_the_filter_and_the_columns(spark):
-    def echo(query, offset):
-        record = {"record_id": str(offset), "description": json.dumps(query.parameters(offset))}
-        return json.dumps([record] if offset < 3 else [])
-
-    found = remote.fetch_issued_permits(spark, echo, page_size=1, n_lanes=2)
-    assert [json.loads(sent) for _, sent in rows(found, "record_id", "description")] == [
-        {
-            "$select": ",".join(found.columns),
-            "$where": "issued_date >= '2020-01-01T00:00:00' AND location IS NOT NULL",
-            "$order": "record_id",
-            "$limit": "1",
-            "$offset": str(offset),
-        }
-        for offset in range(3)
-    ]
-
-
-@pytest.mark.parametrize(
-    ("statuses", "succeeds"), [([503, 429, 200], True), ([503] * 3, False), ([404], False)]
-)
-def test_http_transport_retries_only_passing_failures(statuses, succeeds):
-    sent = []
-
-    def opener(request, timeout):
-        sent.append(dict(parse_qsl(urlsplit(request.full_url).query)))
-        if (status := statuses[len(sent) - 1]) != 200:
-            raise HTTPError(request.full_url, status, "", {}, None)
-        return io.BytesIO(b"[]")
-
-    transport = HttpTransport("https://portal.invalid/permits", pauses=(0, 0), opener=opener)
-    query = PagedQuery(("a",), order_by="a", where=(Condition("name", "=", "O'Hara & Co"),))
-    if succeeds:
-        assert transport(query, 2000) == "[]"
-    else:
-        with pytest.raises(HTTPError):
-            transport(query, 2000)
-    assert len(sent) == len(statuses)
-    assert (sent[-1]["$where"], sent[-1]["$offset"]) == ("name = 'O''Hara & Co'", "2000")
-
-
 @pytest.fixture
 def database(spark, input_of):
     """The URL of an in-memory database within the session's process, and its `businesses`."""
