@@ -127,30 +127,40 @@ BUSINESS_ACTIVITY = """CASE
     ELSE 'Unknown' END"""
 
 
-def _with_topics(table: str, conditions: dict[str, str], only: str) -> str:
-    met = " AND ".join(
+# The column that each condition of a topic rule tests, by table.
+RULE_CONDITIONS = {
+    "service_requests": {
+        "category": "service_name",
+        "subcategory": "service_subtype",
+        "details": "service_details",
+        "agency": "agency_responsible",
+    },
+    "incidents": {"category": "incident_category", "subcategory": "incident_subcategory"},
+}
+
+
+def meets_rule(table: str) -> str:
+    """Whether the row `e` of a table meets all conditions of the row `rule`."""
+    return " AND ".join(
         f"(rule.{key} IS NULL OR if(is_pattern, e.{name} LIKE rule.{key}, e.{name} = rule.{key}))"
-        for key, name in conditions.items()
+        for key, name in RULE_CONDITIONS[table].items()
     )
+
+
+def _with_topics(table: str, only: str) -> str:
     return f"""(SELECT e.*, unnest((SELECT list(DISTINCT topic) FROM topic_rules AS rule
-        WHERE dataset = '{table}' AND {only} AND {met})) AS topic FROM {table} AS e)"""
+        WHERE dataset = '{table}' AND {only} AND {meets_rule(table)})) AS topic
+        FROM {table} AS e)"""
 
 
 def request_topics(only: str = "true") -> str:
     """Requests with their `topic`, by the rules that meet the condition `only`."""
-    conditions = {
-        "category": "service_name",
-        "subcategory": "service_subtype",
-        "details": "service_details",
-        "agency": "agency_responsible",
-    }
-    return _with_topics("service_requests", conditions, only)
+    return _with_topics("service_requests", only)
 
 
 def incident_topics(only: str = "true") -> str:
     """Incidents with their `topic`, by the rules that meet the condition `only`."""
-    conditions = {"category": "incident_category", "subcategory": "incident_subcategory"}
-    return _with_topics("incidents", conditions, only)
+    return _with_topics("incidents", only)
 
 
 PERMIT_TOPICS = """(

@@ -24,7 +24,7 @@ def _district_months(tables: InputTables) -> DataFrame:
     unfinished = F.lit(requests.agg(month_start(F.max(time))).first()[0]).cast("date")
     is_training = F.col("month_start") < F.add_months(unfinished, -TEST_MONTHS)
     counts = (
-        tag(requests.where(time < unfinished), tables.topics(REQUESTS, trend_only=True))
+        tag(*tables.with_topics(REQUESTS, requests.where(time < unfinished), trend_only=True))
         .groupBy(
             "topic",
             or_default("police_district", "N/A").alias("district"),

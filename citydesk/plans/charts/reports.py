@@ -57,7 +57,7 @@ def neighborhood_year_matrix(
     after_last_year = local_time(date(run_date.year + 1, 1, 1))
     shown = (time >= local_time(CHART_START)) & (time < after_last_year) & (time < unfinished)
     counts = (
-        tag(requests.where(shown), tables.topics(REQUESTS, trend_only=True))
+        tag(*tables.with_topics(REQUESTS, requests.where(shown), trend_only=True))
         .groupBy(
             "topic",
             neighborhood_key(REQUESTS.neighborhood).alias("neighborhood"),
@@ -72,10 +72,10 @@ def neighborhood_year_matrix(
 def topic_year_over_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set every topic's complete months against the year before, with running figures."""
     tables = InputTables(spark, input_dir)
-    tallies = {
-        data.name: Tally(tables.topics(data), data.dated_by).count(tables.read(data.name))
-        for data in RULED_DATASETS
-    }
+    tallies = {}
+    for data in RULED_DATASETS:
+        rows, topics = tables.with_topics(data)
+        tallies[data.name] = Tally(topics, data.dated_by).count(rows)
     keys = ["dataset", "topic"]
     months = fill_empty_periods(stack_labelled("dataset", tallies), keys, MONTHS)
     series = Window.partitionBy(*keys).orderBy("period")
@@ -97,9 +97,9 @@ def daily_volume_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A drop is often the first sign that the city renamed a category or that a load was lost.
     """
-    tables = InputTables(spark, input_dir)
-    tally = Tally(tables.topics(REQUESTS), REQUESTS.dated_by, DAYS)
-    days = fill_empty_periods(tally.count(tables.read(REQUESTS.name)), ["topic"], DAYS)
+    requests, topics = InputTables(spark, input_dir).with_topics(REQUESTS)
+    tally = Tally(topics, REQUESTS.dated_by, DAYS)
+    days = fill_empty_periods(tally.count(requests), ["topic"], DAYS)
     before = Window.partitionBy("topic").orderBy("period").rowsBetween(-BASELINE_DAYS, -1)
     n_rows, baseline = F.col("n_rows"), F.col("baseline")
     alert = (

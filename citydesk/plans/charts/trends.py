@@ -16,7 +16,7 @@ from citydesk.operators.topics import Topic
 from citydesk.settings import CHART_START, INCIDENT_CHART_YEARS_BACK, RUN_DATE
 from citydesk.sinks.charts import ALL_SLOTS, SPACED_SLOTS, publish_year_charts
 from citydesk.sources.datasets import BUSINESSES, INCIDENTS, PERMITS, REQUESTS, Dataset
-from citydesk.sources.tables import InputTables
+from citydesk.sources.tables import Input, InputTables
 from citydesk.sources.wording import CHART
 from citydesk.storage import job_folder, materialize
 
@@ -50,7 +50,7 @@ class TrendCharts:
     def monthly_counts(self, tables: InputTables, run_date: date) -> DataFrame:
         """`n_rows` per `topic` and `month_start` shown, from one scan for all topics."""
         rows = tables.read(self.dataset.name, (self.anchor_time, *self.required))
-        return self.count(rows, tables.topics(self.dataset, trend_only=True), run_date)
+        return self.count(*tables.with_topics(self.dataset, rows, trend_only=True), run_date)
 
     def count(
         self, rows: DataFrame, topics: Sequence[Topic], run_date: date, anchor: date | None = None
@@ -89,10 +89,10 @@ class TrendCharts:
         )
 
     def run(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
+        self, spark: SparkSession, input_dir: Input, output_dir: str | None, run_date: date
     ) -> DataFrame:
         """Publish the charts and return their matrices, with a column per year to the run date."""
-        tables = InputTables(spark, input_dir)
+        tables = InputTables.of(spark, input_dir)
         counts = materialize(self.monthly_counts(tables, run_date))
         self.publish(counts, tables, job_folder(spark, output_dir, self.job), run_date)
         years = range(self.start(run_date).year, run_date.year + 1)
@@ -128,21 +128,21 @@ ALL_CHARTS = (REQUEST_CHARTS, INCIDENT_CHARTS, PERMIT_CHARTS, BUSINESS_CHARTS)
 
 
 def service_request_trend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish service requests per month and year for each trend topic."""
     return REQUEST_CHARTS.run(spark, input_dir, output_dir, run_date)
 
 
 def incident_trend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish police incidents per month and year for each trend topic, five years back."""
     return INCIDENT_CHARTS.run(spark, input_dir, output_dir, run_date)
 
 
 def permit_trend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish building permits issued and completed per month and year.
 
@@ -152,7 +152,7 @@ def permit_trend(
 
 
 def business_trend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the city's business openings per month and year.
 

@@ -3,9 +3,11 @@
 from citydesk.functions.sql import (
     CITY_EVENTS,
     IN_CITY,
+    RULE_CONDITIONS,
     incident_topics,
     is_located,
     is_on_map,
+    meets_rule,
     request_topics,
     strip,
 )
@@ -94,3 +96,18 @@ SELECT city, n_rows, accepted, levenshtein(narrow, 'san francisco')::INT AS dist
        NOT accepted AND distance <= 3 AS near_miss
 FROM spellings
 """
+
+RULE_MATCHES = "UNION ALL".join(
+    f"""
+SELECT rule_id, dataset, topic, count(n_rules) AS n_rows,
+       count(*) FILTER (n_rules = 1) AS n_own_rows
+FROM topic_rules LEFT JOIN (
+    SELECT unnest(rules) AS rule_id, len(rules) AS n_rules
+    FROM (SELECT (SELECT list(rule_id) FROM topic_rules AS rule
+                  WHERE dataset = '{table}' AND {meets_rule(table)}) AS rules
+          FROM {table} AS e)
+) USING (rule_id)
+WHERE dataset = '{table}' GROUP BY ALL
+"""
+    for table in RULE_CONDITIONS
+)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions.text import normalize_key
-from citydesk.operators.frames import stack_labelled
+from citydesk.operators.frames import stack, stack_labelled
 from citydesk.operators.topics import any_of
+from citydesk.session import side_by_side
 from citydesk.settings import CITY_NAME, CITY_SPELLINGS
 from citydesk.sources.datasets import BUSINESSES, RULED_DATASETS, Dataset
-from citydesk.sources.tables import InputTables
+from citydesk.sources.tables import InputTables, index_rules
 
 # A spelling at most this many edits from the city's name probably means the city.
 NEAR_MISS_EDITS = 3
@@ -22,22 +23,35 @@ def category_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = InputTables(spark, input_dir)
 
     def vocabulary(dataset: Dataset) -> DataFrame:
-        has_topic = any_of([topic.predicate for topic in tables.topics(dataset)])
-        return (
-            tables.read(dataset.name)
-            .groupBy(F.col(dataset.category).alias("category"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                (F.count("*") - F.count_if(has_topic)).alias("n_untagged"),
-                F.count_distinct(dataset.rule_columns["subcategory"]).alias("n_subcategories"),
-                F.to_date(F.min(dataset.dated_by)).alias("first_seen"),
-                F.to_date(F.max(dataset.dated_by)).alias("last_seen"),
-            )
+        rows, topics = tables.with_topics(dataset)
+        has_topic = any_of([topic.predicate for topic in topics])
+        return rows.groupBy(F.col(dataset.category).alias("category")).agg(
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count_if(has_topic)).alias("n_untagged"),
+            F.count_distinct(dataset.rule_columns["subcategory"]).alias("n_subcategories"),
+            F.to_date(F.min(dataset.dated_by)).alias("first_seen"),
+            F.to_date(F.max(dataset.dated_by)).alias("last_seen"),
         )
 
     return stack_labelled("dataset", {data.name: vocabulary(data) for data in RULED_DATASETS})
 
 
+def topic_rule_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the rows that each topic rule matches, and those that no other rule does.
+
+    A rule that matches nothing is misspelt or outdated. One without rows of its own only repeats
+    others, unless their topics are meant to overlap. The rule table may have any size.
+    """
+    tables = InputTables(spark, input_dir)
+
+    def audit(dataset: Dataset) -> DataFrame:
+        rules = tables.rule_table(dataset)
+        coverage = index_rules(dataset, tables.read(dataset.name), rules, "rule_id").coverage()
+        return rules.select("rule_id", "dataset", "topic").join(coverage, "rule_id", "left")
+
+    return stack(side_by_side(spark, audit, RULED_DATASETS)).fillna(0, ["n_rows", "n_own_rows"])
+
+
 def city_spelling_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which spellings of the city the business products accept, and the near misses."""
     spellings = (

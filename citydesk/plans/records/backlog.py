@@ -17,12 +17,10 @@ def open_request_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     There is a row for every day on which the backlog changed. A version adds one to each topic in
     which it is open, and the next version takes that back, so no past day has to be rebuilt.
     """
-    tables = InputTables(spark, input_dir)
-    open_in = F.when(F.col(REQUESTS.status) == OPEN_STATUS, memberships(tables.topics(REQUESTS)))
+    requests, topics = InputTables(spark, input_dir).with_topics(REQUESTS)
+    open_in = F.when(F.col(REQUESTS.status) == OPEN_STATUS, F.array_compact(memberships(topics)))
     versions = materialize(
-        tables.read(REQUESTS.name)
-        .select(REQUESTS.record_id, "loaded_at", F.array_compact(open_in).alias("open_in"))
-        .distinct()
+        requests.select(REQUESTS.record_id, "loaded_at", open_in.alias("open_in")).distinct()
     )
     successors = consecutive_pairs(
         versions, [REQUESTS.record_id], order=["loaded_at"], previous={"was_open_in": "open_in"}

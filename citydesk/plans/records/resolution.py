@@ -23,11 +23,12 @@ _GROUP = ["topic", "month_start"]
 
 def _requests_with_closings(tables: InputTables, clock: Column) -> DataFrame:
     """Each request as last loaded, once per `topic`: when it was `requested` and last `closed`."""
-    versions = tables.read(REQUESTS.name).select(
+    rows, topics = tables.with_topics(REQUESTS)
+    versions = rows.select(
         _ID,
         "loaded_at",
         F.col(REQUESTS.event_time).alias("requested"),
-        F.array_compact(memberships(tables.topics(REQUESTS))).alias("topics"),
+        F.array_compact(memberships(topics)).alias("topics"),
     )
     requests = latest_per_key(versions, [_ID], "loaded_at").where(
         F.isnotnull("requested") & (F.size("topics") > 0)

@@ -290,3 +290,10 @@ SELECT {month_start("closed_datetime")} AS month_start,
 FROM request_closures LEFT JOIN {CURRENT_REQUESTS} USING (service_request_id)
 GROUP BY 1, 2
 """
+
+GRAFFITI_CLOSURES = f"""
+FROM request_closures WHERE service_request_id IN (
+    SELECT service_request_id
+    FROM {request_topics("topic = 'graffiti'")}
+    SEMI JOIN {CURRENT_REQUESTS} USING (service_request_id, loaded_at))
+"""

@@ -168,6 +168,9 @@ TABLES: Mapping[str, Schema] = {
     "product_texts": PRODUCT_TEXTS,
 }
 
+# Tables that only the jobs which need them expect, as a desk keeps them itself.
+OWN_TABLES: Mapping[str, Schema] = {"address_watchlist": {"pattern": TEXT}}
+
 # The columns that identify a row of a metro housing file, and the measures it reports.
 METRO_KEYS = ("cbsa_code", "month_date_yyyymm")
 METRO_MEASURES = (

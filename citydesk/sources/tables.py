@@ -1,6 +1,6 @@
 """The folder of input tables that the jobs start from."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from citydesk.errors import InputError
 from citydesk.operators.checks import require_columns
+from citydesk.operators.frames import spare_name
+from citydesk.operators.rule_index import RuleIndex
 from citydesk.operators.topics import Topic, compile_rules, tag
 from citydesk.settings import CITY_SPELLINGS
 from citydesk.sources import files, schemas
@@ -21,24 +23,43 @@ from citydesk.sources.datasets import (
 from citydesk.sources.wording import Wording
 from citydesk.storage import Folder
 
-# Topic rules and product texts are configuration and become part of each plan, so their number
-# is checked.
+# Product texts, topics, and rules that become part of a plan are configuration, so their number is
+# checked.
 MAX_CONFIGURATION_ROWS = 5_000
 
+# Beyond this many rules, a join with their index costs less than testing each on every row.
+MAX_COMPILED_RULES = 250
+
 _FORMATS = ("parquet", "csv", "json")
 
 
+def _first_rows(configuration: DataFrame) -> list[Row]:
+    return configuration.limit(MAX_CONFIGURATION_ROWS + 1).collect()
+
+
+def _all_of(first_rows: list[Row], what: str) -> list[Row]:
+    if len(first_rows) > MAX_CONFIGURATION_ROWS:
+        raise InputError(f"{what} holds more than {MAX_CONFIGURATION_ROWS} rows")
+    return first_rows
+
+
 class InputTables:
     """A folder with one file or subfolder per table: `NAME.parquet`, `NAME.csv` or `NAME.json`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
+        self._parquet: dict[str, files.ParquetTable] = {}
 
-    def _entry(self, table: str) -> str:
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Input") -> "InputTables":
+        """The tables of a folder. Jobs that are given one instance share what it has found out."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
+    def path(self, table: str) -> str:
         for extension in _FORMATS:
             if self._folder.has(entry := f"{table}.{extension}"):
-                return entry
+                return f"{self._folder.path}/{entry}"
         raise InputError(f"No table {table} in {self._folder.path}")
 
     def read(self, table: str, required: Collection[str] = (), sparse: bool = False) -> DataFrame:
@@ -48,56 +69,58 @@ class InputTables:
         a plan that uses it fails. JSON cannot tell an absent column from one that is all null, so
         it is not failed where the required columns are known to be `sparse`.
         """
-        path, schema = f"{self._folder.path}/{self._entry(table)}", schemas.TABLES[table]
+        path, schema = self.path(table), {**schemas.TABLES, **schemas.OWN_TABLES}[table]
         if path.endswith(".csv"):
-            has_free_text = table not in schemas.FEED_PANELS.values()
-            rows = files.read_csv(self.spark, path, schema, multiline=has_free_text)
+            is_panel = table in schemas.FEED_PANELS.values()
+            reader = files.read_csv if is_panel else files.read_free_text_csv
+            rows = reader(self.spark, path, schema)
         elif path.endswith(".json"):
             rows = files.read_json(self.spark, path, schema, () if sparse else required)
         else:
-            rows = files.read_parquet(self.spark, path, schema, required)
+            stored = self._parquet.setdefault(table, files.ParquetTable(self.spark, path, schema))
+            rows = stored.read(required)
         require_columns(rows, required, table)
         return rows
 
     def read_raw(self, table: str) -> DataFrame:
         """As `read`, but a Parquet table keeps its stored types and its undeclared columns."""
-        path = f"{self._folder.path}/{self._entry(table)}"
+        path = self.path(table)
         is_parquet = path.endswith(".parquet")
         return self.spark.read.parquet(path, mergeSchema=True) if is_parquet else self.read(table)
 
-    def file_stamps(self, table: str) -> dict[str, str]:
-        """The size and time of each of a table's files, by the path that `_metadata` gives it."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
-        listed = listing.load(f"{self._folder.path}/{self._entry(table)}")
-        return dict(listed.select("_metadata.file_path", stamp).collect())
-
-    def _configuration(self, table: str) -> list[Row]:
-        stored = self.read(table, schemas.TABLES[table], sparse=True)
-        rows = stored.limit(MAX_CONFIGURATION_ROWS + 1).collect()
-        if len(rows) > MAX_CONFIGURATION_ROWS:
-            raise InputError(f"{table} holds more than {MAX_CONFIGURATION_ROWS} rows")
-        return rows
+    def stream(self, table: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+        """Some `columns` of a table, which must be there, as a stream of its files."""
+        path, schema = self.path(table), schemas.subset(schemas.TABLES[table], columns)
+        if path.endswith(".parquet"):
+            self.read(table, columns)
+        return files.stream_files(self.spark, path, schema, files_per_batch).select(*columns)
+
+    def _configuration(self, table: str) -> DataFrame:
+        return self.read(table, schemas.TABLES[table], sparse=True)
 
     @cached_property
     def _rules(self) -> list[Row]:
-        return self._configuration("topic_rules")
+        return _first_rows(self._configuration("topic_rules"))
 
     @cached_property
     def _texts(self) -> list[Row]:
-        is_given = any(self._folder.has(f"product_texts.{extension}") for extension in _FORMATS)
-        return self._configuration("product_texts") if is_given else []
+        if not any(self._folder.has(f"product_texts.{extension}") for extension in _FORMATS):
+            return []
+        return _all_of(_first_rows(self._configuration("product_texts")), "product_texts")
 
     def wording(self, kind: str, dataset: str) -> Wording:
         """The own texts of a table's maps or charts. The table `product_texts` is optional."""
         return Wording.from_rows(self._texts, kind, dataset)
 
     def rules(self, dataset: Dataset, trend_only: bool = False) -> list[Row]:
-        own = (rule for rule in self._rules if rule.dataset == dataset.name)
+        own = (rule for rule in _all_of(self._rules, "topic_rules") if rule.dataset == dataset.name)
         return [rule for rule in own if rule.in_trend or not trend_only]
 
     def topics(self, dataset: Dataset, trend_only: bool = False) -> list[Topic]:
-        """The topics of a dataset; with `trend_only`, as defined for the trend charts."""
+        """The topics of a dataset; with `trend_only`, as defined for the trend charts.
+
+        Their rules are compiled, so they apply to any rows of the dataset, even a stream's.
+        """
         if dataset is PERMITS:
             return [Topic(name, F.isnotnull(at), at) for name, at in PERMIT_MILESTONES.items()]
         if dataset is BUSINESSES:
@@ -106,6 +129,51 @@ class InputTables:
         rules = self.rules(dataset, trend_only)
         return compile_rules(rules, dataset.rule_columns, dataset.dated_by)
 
+    def rule_table(self, dataset: Dataset, trend_only: bool = False) -> DataFrame:
+        own = self._configuration("topic_rules").where(F.col("dataset") == dataset.name)
+        return own.where("in_trend") if trend_only else own
+
+    def topic_names(self, dataset: Dataset, trend_only: bool = False) -> list[str]:
+        if not self._has_many_rules(dataset):
+            return sorted({rule.topic for rule in self.rules(dataset, trend_only)})
+        names = _first_rows(self.rule_table(dataset, trend_only).select("topic").distinct())
+        return sorted(name for [name] in _all_of(names, "The list of topics"))
+
+    def with_topics(
+        self, dataset: Dataset, rows: DataFrame | None = None, trend_only: bool = False
+    ) -> tuple[DataFrame, list[Topic]]:
+        """Rows of a dataset, by default all, and their topics by a rule table of any size.
+
+        Many rules are matched through their index, and the rows then carry the outcome.
+        """
+        rows = self.read(dataset.name) if rows is None else rows
+        if not self._has_many_rules(dataset):
+            return rows, self.topics(dataset, trend_only)
+        rules, matched = self.rule_table(dataset, trend_only), spare_name(rows, "topics_matched")
+        names = self.topic_names(dataset, trend_only)
+        topics = [Topic(name, F.array_contains(matched, name), dataset.dated_by) for name in names]
+        return index_rules(dataset, rows, rules, "topic").with_labels(matched), topics
+
     def tagged(self, dataset: Dataset, trend_only: bool = False) -> DataFrame:
-        """A dataset's rows, once for each topic they belong to."""
-        return tag(self.read(dataset.name), self.topics(dataset, trend_only))
+        """A dataset's rows, once for each topic they belong to, of any number of topics."""
+        rows = self.read(dataset.name)
+        if not self._has_many_rules(dataset):
+            return tag(rows, self.topics(dataset, trend_only))
+        index = index_rules(dataset, rows, self.rule_table(dataset, trend_only), "topic")
+        return index.pairs().withColumn("topic_time", F.col(dataset.dated_by))
+
+    def _has_many_rules(self, dataset: Dataset) -> bool:
+        return bool(dataset.rule_columns) and len(self._rules) > MAX_COMPILED_RULES
+
+
+# A job's input: a folder, or its tables as they are shared by the jobs of one run.
+Input = str | InputTables
+
+
+def index_rules(dataset: Dataset, rows: DataFrame, rules: DataFrame, label: str) -> RuleIndex:
+    """Match rows of a dataset with rows of `topic_rules`. An absent column meets no condition."""
+    tested = {
+        condition: F.col(name) if name in rows.columns else F.lit(None).cast(schemas.TEXT)
+        for condition, name in dataset.rule_columns.items()
+    }
+    return RuleIndex(rows, rules, tested, label, F.col("is_pattern"))
