@@ -185,3 +185,28 @@ FROM {request_topics()} SEMI JOIN {CURRENT_REQUESTS} USING (service_request_id,
 WHERE requested_datetime IS NOT NULL
 GROUP BY ALL
 """
+
+RECORD_FIELDS = f"""{_PAGES.replace("WITH", "WITH RECURSIVE", 1)}, fields AS (
+    SELECT dataset, pull_id, page_id, position, NULL::VARCHAR AS path, record AS value FROM entries
+    UNION ALL
+    SELECT dataset, pull_id, page_id, position, concat_ws('.', path, key),
+           json_extract(value, '$.*')[len(keys) + 1 - list_position(list_reverse(keys), key)]
+    FROM (SELECT *, json_keys(value) AS keys, unnest(list_distinct(json_keys(value))) AS key
+          FROM fields)
+), declared AS (
+    SELECT table_name AS dataset, column_name AS path,
+           if(column_name = 'location', 'object', 'string') AS declared_type
+    FROM information_schema.columns WHERE column_name <> 'loaded_at'
+    UNION ALL VALUES ('permits', 'location.type', 'string'),
+                     ('permits', 'location.coordinates', 'array')
+), typed AS (
+    SELECT *, CASE coalesce(json_type(value), 'NULL') WHEN 'VARCHAR' THEN 'string'
+                   WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                   WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+    FROM fields WHERE path IS NOT NULL AND dataset IN ('service_requests', 'permits')
+)
+SELECT dataset, pull_id, path, json_type, count(DISTINCT (page_id, position)) AS n_records,
+       CASE WHEN declared_type IS NULL THEN 'new'
+            WHEN json_type IN (declared_type, 'null') THEN 'declared' ELSE 'retyped' END AS state
+FROM typed LEFT JOIN declared USING (dataset, path) GROUP BY ALL
+"""

@@ -111,21 +111,16 @@ def used_pages(assessed: DataFrame) -> DataFrame:
     return latest_per_key(readable, ["pull_id", "page_offset"], "fetched_at", "page_id")
 
 
-def _entries(parsed: DataFrame) -> DataFrame:
-    failure = F.raise_error(compose("Page ", F.col("page_id"), " is not an array of records"))
-    entries = F.posexplode(F.coalesce("records", failure)).alias("position", "record")
-    return parsed.select("*", entries).drop("body", "records", "well_formed")
-
-
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per `record`, with its `position` in the page from 0. An unreadable page fails."""
-    return _entries(_parsed(pages))
+def only_used(pages: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Those of the `assessed` pages that count."""
+    unused = assessed.join(used_pages(assessed), "page_id", "left_anti")
+    return without_ids(pages, unused, "page_id")
 
 
 def used_records(assessed: DataFrame) -> DataFrame:
-    """As `page_records`, of the pages that count. Records repeated across pages stay."""
-    unused = assessed.join(used_pages(assessed), "page_id", "left_anti")
-    return _entries(without_ids(assessed, unused, "page_id"))
+    """Each `record` of the pages that count, with its `position` from 0. Repeats stay."""
+    entries = F.posexplode("records").alias("position", "record")
+    return only_used(assessed, assessed).select("*", entries).drop("body", "records")
 
 
 def record_text(key: str) -> Column:
