@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import local_time
 from citydesk.functions.labels import lookup
 from citydesk.functions.windows import on_dates
+from citydesk.operators.periods import Period
 from citydesk.operators.topics import Topic, any_of, tag
 
 
@@ -29,8 +30,8 @@ def newest_dates(
 ) -> dict[str, date]:
     """The anchors of the topics that have one.
 
-    With `likely_since`, the rows from that date on are searched first, so the scan skips most of
-    a long history. Only the topics that have no such row are then looked for in the rest.
+    With `likely_since`, the rows from that date on are searched first, so no rule is tested on most
+    of a long history. Only the topics that have no such row are then looked for in the rest.
     """
     anchors = {}
     if likely_since is not None:
@@ -52,8 +53,7 @@ def anchored_rows(
 ) -> DataFrame:
     """Tag the rows dated on a topic's anchor or the `days_back` dates before; adds `anchor_date`.
 
-    The windows enter the plan as literals. So there is no join, and the scan skips every file
-    and row group that lies outside them.
+    The windows enter the plan as literals, so there is no join, and the other rows go at the scan.
     """
     spans = {(topic.time, anchors[topic.name]) for topic in topics if topic.name in anchors}
     windows = {
@@ -69,6 +69,22 @@ def anchored_rows(
     return tag(recent, windowed).withColumn("anchor_date", lookup("topic", anchors).cast("date"))
 
 
+def joined_to_anchors(
+    tagged: DataFrame, anchors: DataFrame, days_back: int, period: Period
+) -> DataFrame:
+    """As `anchored_rows`, for a table that is partitioned by `period` and `anchors` in a table.
+
+    There is an anchor per topic, so the windows are broadcast. Each is listed under the periods it
+    touches, and Spark prunes the scan to those partitions once it has computed them.
+    """
+    last, day = F.col("anchor_date"), F.to_date("topic_time")
+    first = F.date_sub(last, days_back)
+    touched = F.array_distinct(F.transform(F.sequence(first, last), lambda at: period.start(at)))
+    # Spark prunes only by a side that has a comparison for a filter; a test for null does not do.
+    windows = anchors.where(last >= str(date.min)).withColumn("period", F.explode(touched))
+    return tagged.join(F.broadcast(windows), ["topic", "period"]).where(day.between(first, last))
+
+
 def window_coverage(tagged: DataFrame, days_back: int, located: Column) -> DataFrame:
     """Per topic: its `anchor_date`, its rows of all time and of its latest window, and `n_mapped`.
 

@@ -18,16 +18,26 @@ from citydesk.operators.topics import Topic
 from citydesk.plans.maps import fields, templates
 from citydesk.settings import CLOCK, RUN_DATE, WEEK_DAYS_BACK
 from citydesk.sinks.bundles import Bundle, publish, read_bundles, read_manifests
+from citydesk.sinks.measured import Staged, stage_measured
 from citydesk.sources.datasets import BUSINESSES, INCIDENTS, PERMITS, REQUESTS, Dataset
-from citydesk.sources.schemas import TEXT, TIME
-from citydesk.sources.tables import InputTables
+from citydesk.sources.schemas import TEXT, TIME, WHOLE
+from citydesk.sources.tables import Input, InputTables
 from citydesk.sources.wording import MAP, Wording
-from citydesk.storage import job_folder, materialize
+from citydesk.storage import job_folder
 
 # A live topic's newest row is seldom older than this. Older ones are still found, more slowly.
 USUAL_LAG = 31 * DAY
 
 
+def extent(is_own: Column) -> dict[str, Column]:
+    """What a map's caption and manifest say of the points that are its own."""
+    return {
+        "anchor_date": F.max(F.when(is_own, F.col("anchor_date"))),
+        "n_points": F.count_if(is_own),
+        "newest": F.max(F.when(is_own, F.col("event_time"))),
+    }
+
+
 @dataclass(frozen=True)
 class PointMaps:
     """The maps of one dataset, one for each of its topics.
@@ -44,12 +54,12 @@ class PointMaps:
     job: str
     dataset: Dataset
     caption: str
-    tooltip: str
     days_back: int
     fields: Callable[[], dict[str, Column]]
     required: tuple[str, ...]
     optional: tuple[str, ...]
     absent_as: str | None = NOT_AVAILABLE
+    tooltip: str = ""
     topic_captions: Mapping[str, str] = field(default_factory=dict)
     topic_tooltips: Mapping[str, str] = field(default_factory=dict)
     clamp: bool = False
@@ -73,69 +83,82 @@ class PointMaps:
         rows = tables.read(self.dataset.name, self.needed_columns)
         return ensure_columns(rows, (self.dataset.neighborhood, *self.optional), self.absent_as)
 
+    def read_with_topics(self, tables: InputTables) -> tuple[DataFrame, list[Topic]]:
+        return tables.with_topics(self.dataset, self.read(tables))
+
     def anchors(self, newest: Mapping[str, date], run_date: date) -> dict[str, date]:
         """The last date on each topic's map, given the date of its `newest` row."""
         return {topic: min(day, run_date) if self.clamp else day for topic, day in newest.items()}
 
-    def _shown_rows(
+    def _caption(self) -> Column:
+        last = F.col("anchor_date")
+        template = or_default(lookup("topic", self.topic_captions), self.caption)
+        return caption(template, F.col("n_points"), F.date_sub(last, self.days_back), last)
+
+    def labelled(self, anchored: DataFrame) -> DataFrame:
+        """The points of rows in their topics' windows, with the `event_time` that orders them."""
+        data = self.dataset
+        event_time = "topic_time" if data.event_time == data.dated_by else data.event_time
+        return anchored.where(data.point.is_located()).select(
+            "topic",
+            "anchor_date",
+            data.record_id,
+            *data.point.columns(),
+            *(column.alias(name) for name, column in self.fields().items()),
+            F.col(event_time).alias("event_time"),
+        )
+
+    def points(
         self,
         rows: DataFrame,
         topics: Sequence[Topic],
         run_date: date,
         newest: Mapping[str, date] | None = None,
     ) -> DataFrame:
-        """The rows on each topic's map, with the `event_time` that orders them."""
+        """The labelled points of all topics, whose `newest` dates are looked up unless given."""
         if newest is None:
             newest = newest_dates(rows, topics, likely_since=run_date - USUAL_LAG)
         anchors = self.anchors(newest, run_date)
-        data = self.dataset
-        located = rows.where(data.point.is_located())
-        shown = anchored_rows(located, topics, anchors, self.days_back, self.midnight_cut)
-        event_time = "topic_time" if data.event_time == data.dated_by else data.event_time
-        return shown.withColumn("event_time", F.col(event_time))
-
-    def _summarize(self, shown: DataFrame) -> DataFrame:
-        last, n_points = F.col("anchor_date"), F.count("*")
-        first = F.date_sub(last, self.days_back)
-        template = or_default(lookup("topic", self.topic_captions), self.caption)
-        return shown.groupBy("topic", last).agg(
-            n_points.alias("n_points"),
-            caption(template, n_points, first, last).alias("caption"),
-            F.max("event_time").alias("newest"),
-        )
+        anchored = anchored_rows(rows, topics, anchors, self.days_back, self.midnight_cut)
+        return self.labelled(anchored)
 
-    def points(
+    def summaries(self, tables: InputTables, run_date: date) -> DataFrame:
+        """For each map with points: `anchor_date`, `n_points`, `caption` and the `newest` time."""
+        shown = self.points(*self.read_with_topics(tables), run_date)
+        figures = (figure.alias(name) for name, figure in extent(F.lit(True)).items())
+        measured = shown.groupBy("topic").agg(*figures)
+        return measured.withColumn("caption", self.worded_by(tables)._caption())
+
+    def with_tooltips(self, points: DataFrame, guard_tags: bool = True) -> DataFrame:
+        unlisted = ("event_time", "topic") if self.dataset is BUSINESSES else ("event_time",)
+        columns = points.drop(*unlisted).columns
+        html = templates.fill(self.tooltip, columns, self.topic_tooltips, guard_tags)
+        return points.withColumn("tooltip", html)
+
+    def stage(
         self,
         rows: DataFrame,
         topics: Sequence[Topic],
         run_date: date,
         newest: Mapping[str, date] | None = None,
-    ) -> DataFrame:
-        """The labelled points of all topics, whose `newest` dates are looked up unless given."""
-        return self._shown_rows(rows, topics, run_date, newest).select(
-            "topic",
-            "anchor_date",
-            self.dataset.record_id,
-            *self.dataset.point.columns(),
-            *(column.alias(name) for name, column in self.fields().items()),
-            "event_time",
+    ) -> Staged:
+        """Store the `points`, and take each topic's `extent` in the same job."""
+        points = self.points(rows, topics, run_date, newest)
+        return stage_measured(points, "topic", [topic.name for topic in topics], extent)
+
+    def publish(self, staged: Staged, folder: str, run_date: date, **metadata: Any) -> None:
+        """Replace the bundle of each topic whose figures show points, newest first; others stay."""
+        points = staged.rows
+        filled = {topic: figures for topic, figures in staged.figures.items() if figures.n_points}
+        sizes = small_table(
+            points.sparkSession,
+            [(topic, figures.anchor_date, figures.n_points) for topic, figures in filled.items()],
+            {"topic": TEXT, "anchor_date": "date", "n_points": WHOLE},
         )
-
-    def summaries(self, tables: InputTables, run_date: date) -> DataFrame:
-        """For each map with points: `anchor_date`, `n_points`, `caption` and the `newest` time."""
-        shown = self._shown_rows(self.read(tables), tables.topics(self.dataset), run_date)
-        return self.worded_by(tables)._summarize(shown)
-
-    def with_tooltips(self, points: DataFrame) -> DataFrame:
-        html = templates.fill(self.tooltip, points.columns, self.topic_tooltips)
-        return points.withColumn("tooltip", templates.framed(html))
-
-    def publish(self, points: DataFrame, folder: str, run_date: date, **metadata: Any) -> None:
-        """Replace the bundle of each topic that has points, newest first; others stay."""
         columns = points.drop("topic", "anchor_date").columns
         wording = Wording(MAP, self.dataset.name, self.topic_captions, self.topic_tooltips)
         bundles = []
-        for topic, last, n_points, sentence, newest in self._summarize(points).collect():
+        for topic, last, n_points, sentence in sizes.select("*", self._caption()).collect():
             manifest = {
                 **wording.describe(topic, self.dataset.attribution, run_date),
                 "caption": sentence,
@@ -143,7 +166,7 @@ class PointMaps:
                 "first_date": last - self.days_back * DAY,
                 "last_date": last,
                 "anchor_date": last,
-                "newest": newest,
+                "newest": filled[topic].newest,
             }
             bundles.append(Bundle(topic, (*columns, "tooltip"), n_points, manifest | metadata))
         # The hash orders versions of one record, so that a rerun writes the very same file.
@@ -152,20 +175,19 @@ class PointMaps:
         publish(products, bundles, newest_first, folder)
 
     def run(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date
+        self, spark: SparkSession, input_dir: Input, output_dir: str | None, run_date: date
     ) -> DataFrame:
         """Publish the maps and return their points."""
-        tables = InputTables(spark, input_dir)
-        points = materialize(self.points(self.read(tables), tables.topics(self.dataset), run_date))
-        self.worded_by(tables).publish(points, job_folder(spark, output_dir, self.job), run_date)
-        return points.drop("event_time")
+        tables = InputTables.of(spark, input_dir)
+        staged = self.stage(*self.read_with_topics(tables), run_date)
+        self.worded_by(tables).publish(staged, job_folder(spark, output_dir, self.job), run_date)
+        return staged.rows.drop("event_time")
 
 
 REQUEST_MAPS = PointMaps(
     "service_request_points",
     REQUESTS,
     caption="Showing {count} reports from {date}.",
-    tooltip=templates.REQUEST_TOOLTIP,
     days_back=0,
     fields=fields.request_fields,
     required=("service_name", "status_description", "address"),
@@ -181,7 +203,6 @@ INCIDENT_MAPS = PointMaps(
     "incident_points",
     INCIDENTS,
     caption="Showing {count} incidents from {date}.",
-    tooltip=templates.INCIDENT_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.incident_fields,
     required=("incident_category", "incident_subcategory", "police_district", "resolution"),
@@ -192,7 +213,6 @@ PERMIT_MAPS = PointMaps(
     "permit_points",
     PERMITS,
     caption="Showing {count} permits from {date}.",
-    tooltip=templates.PERMIT_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.permit_fields,
     required=("completed_date",),
@@ -209,7 +229,6 @@ BUSINESS_MAPS = PointMaps(
     "business_points",
     BUSINESSES,
     caption="Showing {count} new businesses from {date}.",
-    tooltip=templates.BUSINESS_TOOLTIP,
     days_back=WEEK_DAYS_BACK,
     fields=fields.business_fields,
     required=("city", "dba_start_date"),
@@ -220,28 +239,28 @@ ALL_MAPS = (REQUEST_MAPS, INCIDENT_MAPS, PERMIT_MAPS, BUSINESS_MAPS)
 
 
 def service_request_points(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish a map of each service request topic's latest day."""
     return REQUEST_MAPS.run(spark, input_dir, output_dir, run_date)
 
 
 def incident_points(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish a map of each police incident topic's latest week."""
     return INCIDENT_MAPS.run(spark, input_dir, output_dir, run_date)
 
 
 def permit_points(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish maps of the latest week of building permits issued and of those completed."""
     return PERMIT_MAPS.run(spark, input_dir, output_dir, run_date)
 
 
 def business_points(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish a map of the city's latest week of business openings and relocations."""
     return BUSINESS_MAPS.run(spark, input_dir, output_dir, run_date).drop("topic")
@@ -258,13 +277,12 @@ def publish_product_bundles(
     """
     tables = InputTables(spark, input_dir)
     maps = REQUEST_MAPS.worded_by(tables)
-    requests, topics = maps.read(tables), tables.topics(REQUESTS)
+    requests, topics = maps.read_with_topics(tables)
     folder = job_folder(spark, output_dir, "publish_product_bundles")
     latest_load = requests.agg(F.max("loaded_at")).first()[0] or datetime.min
     earlier = requests.where(F.col("loaded_at") < local_time(latest_load))
     for run_no, visible in enumerate((earlier, requests), start=1):
-        points = materialize(maps.points(visible, topics, run_date))
-        maps.publish(points, folder, run_date, run=run_no)
+        maps.publish(maps.stage(visible, topics, run_date), folder, run_date, run=run_no)
 
     published = read_manifests(spark, folder)
     manifests = small_table(

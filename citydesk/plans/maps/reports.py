@@ -39,7 +39,7 @@ def _for_every_topic(tables: InputTables, measure: Measure) -> DataFrame:
     """What `measure` finds for each request and incident topic, or nulls where it finds nothing."""
     listed = small_table(
         tables.spark,
-        [(data.name, topic.name) for data in RULED_DATASETS for topic in tables.topics(data)],
+        [(data.name, topic) for data in RULED_DATASETS for topic in tables.topic_names(data)],
         {"dataset": TEXT, "topic": TEXT},
     )
     found = _by_dataset(tables.spark, measure, _RULED_MAPS)
@@ -94,7 +94,7 @@ def anchor_windows(
     """Preview the day, week and trend windows that each topic would get on the given run dates."""
     tables = InputTables(spark, input_dir)
     newest = {
-        dataset.name: anchor_table(tables.read(dataset.name), tables.topics(dataset))
+        dataset.name: anchor_table(*tables.with_topics(dataset))
         for dataset in RULED_DATASETS
     }
     run_date = F.col("run_date")

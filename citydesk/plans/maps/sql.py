@@ -30,7 +30,9 @@ _DETAILS = """CASE WHEN service_name IN ('Encampment', 'Encampments')
     AND coalesce(service_details, '') IN ('', 'Not Available') THEN 'Encampment reported'
     ELSE coalesce(service_details, '') END"""
 
-SERVICE_REQUEST_POINTS = f"""
+
+def _request_points(only: str) -> str:
+    return f"""
 SELECT topic, anchor_date, service_request_id, lat AS latitude, long AS longitude,
        status_description AS status, {short_address("address")} AS address,
        {news_datetime("requested_datetime")} AS reported_datetime,
@@ -42,10 +44,13 @@ SELECT topic, anchor_date, service_request_id, lat AS latitude, long AS longitud
        {humanize_code(_DETAILS)} AS service_details,
        coalesce(source, 'N/A') AS source, coalesce(agency_responsible, 'N/A') AS agency_responsible
 FROM (SELECT *, max(requested_datetime) OVER (PARTITION BY topic)::DATE AS anchor_date
-      FROM {request_topics()})
+      FROM {request_topics()} WHERE {only})
 WHERE requested_datetime::DATE = anchor_date AND {is_located("lat", "long")}
 """
 
+
+SERVICE_REQUEST_POINTS = _request_points("true")
+
 INCIDENT_POINTS = f"""
 SELECT topic, anchor_date, row_id, latitude, longitude,
        coalesce(incident_category, 'Unknown') AS incident_category,
@@ -215,3 +220,79 @@ FROM (SELECT DISTINCT topic, day AS anchor_date FROM dated) AS anchors
 JOIN dated ON dated.topic = anchors.topic AND day BETWEEN anchor_date - 7 AND anchor_date
 GROUP BY ALL
 """
+
+
+def _checked_night(day: str) -> str:
+    clock = f"TIMESTAMP '{day} 03:00:00'"
+    newest = f"""(SELECT max(requested_datetime) FROM {request_topics()} AS seen
+        WHERE seen.topic = topics.topic AND loaded_at <= {clock} AND {is_located("lat", "long")})"""
+    return f"""
+SELECT DATE '{day}' AS run_date, topics.topic, coalesce(sum(n), 0)::BIGINT AS n_points,
+       coalesce(sum(n) FILTER (address IS NULL), 0)::BIGINT AS n_null_addresses,
+       coalesce(sum(n - 1), 0)::BIGINT AS n_duplicates,
+       CASE WHEN n_points = 0 THEN 'empty' WHEN n_points < 10 THEN 'thin'
+            WHEN {newest} < {clock} - INTERVAL 48 HOUR THEN 'stale' ELSE 'ok' END AS verdict
+FROM {RULED_TOPICS} AS topics LEFT JOIN (
+    SELECT *, count(*) AS n FROM ({_request_points(f"loaded_at <= {clock}")}) GROUP BY ALL
+) AS points ON points.topic = topics.topic
+WHERE dataset = 'service_requests' GROUP BY topics.topic
+"""
+
+
+MAP_DECISIONS = f"""
+SELECT *, max(run_date) FILTER (verdict = 'ok') OVER so_far AS live_run_date,
+       arg_max(n_points, run_date) FILTER (verdict = 'ok') OVER so_far AS live_points
+FROM ({"UNION ALL".join(map(_checked_night, ("2025-11-08", "2025-11-09", "2025-11-10")))})
+WINDOW so_far AS (PARTITION BY topic ORDER BY run_date)
+"""
+
+EVENTS_BY_MONTH = f"""
+SELECT 'service_requests' AS dataset, {month_start("requested_datetime")} AS period,
+       count(*) AS n_rows, max(requested_datetime) AS newest
+FROM service_requests GROUP BY ALL
+UNION ALL
+SELECT 'incidents', {month_start("incident_date")}, count(*), max(incident_date)
+FROM incidents GROUP BY ALL
+"""
+
+LATEST_POINTS = f"""
+SELECT dataset, topic, anchor_date, record_id, latitude, longitude
+FROM (SELECT *, max(time) OVER (PARTITION BY dataset, topic)::DATE AS anchor_date
+      FROM {topic_events()})
+WHERE time::DATE >= anchor_date - days_back AND {is_located()}
+"""
+
+POINT_TOOLTIPS = rf"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS point_no, * FROM (
+        SELECT 'service_requests' AS dataset, topic, service_request_id AS record_id,
+               to_json(point) AS shown FROM ({SERVICE_REQUEST_POINTS}) AS point
+        UNION ALL SELECT 'incidents', topic, row_id, to_json(point)
+        FROM ({INCIDENT_POINTS}) AS point
+        UNION ALL SELECT 'permits', topic, record_id, to_json(point) FROM ({PERMIT_POINTS}) AS point
+        UNION ALL SELECT 'businesses', 'business_activity', location_id, to_json(point)
+        FROM ({BUSINESS_POINTS}) AS point)
+), templates AS (
+    SELECT dataset, topic,
+           regexp_extract_all(tooltip_template, '\{{\w+(:\w+)?\}}|[^{{]+|\{{') AS pieces
+    FROM product_texts WHERE kind = 'map'
+    QUALIFY row_number() OVER (PARTITION BY dataset, topic ORDER BY product_id) = 1
+), pieces AS (
+    SELECT *, regexp_extract(piece, '^\{{(\w+)(?::(title|upper|lower|color|money))?\}}$',
+                             ['name', 'style']) AS placeholder
+    FROM (SELECT dataset, topic, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+          FROM templates)
+), styled AS (
+    SELECT *, list_contains(json_keys(shown), placeholder.name) AS is_known,
+           coalesce(shown ->> ('/' || placeholder.name), '') AS plain
+    FROM points LEFT JOIN pieces USING (dataset, topic)
+)
+SELECT dataset, topic, record_id, coalesce(string_agg(if(is_known, replace(replace(replace(
+           CASE placeholder.style WHEN 'title' THEN {title_case("plain")}
+                WHEN 'upper' THEN upper(plain) WHEN 'lower' THEN lower(plain)
+                WHEN 'color' THEN if(plain = 'Closed', '#4a4', '#d44')
+                WHEN 'money' THEN if(plain[1] BETWEEN '0' AND '9', '$', '') || plain
+                ELSE plain END,
+           '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), piece), '' ORDER BY place), '') AS tooltip
+FROM styled GROUP BY point_no, dataset, topic, record_id
+"""

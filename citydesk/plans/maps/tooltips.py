@@ -18,19 +18,19 @@ from citydesk.sources.tables import InputTables
 def all_product_tooltips(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Render the tooltip of every point on every map, each by its own product's template."""
+    """Render the tooltip of every point on every map, each by its own product's template.
+
+    A map without a template has empty tooltips. Quotes in a value stay as they are.
+    """
     tables = InputTables(spark, input_dir)
 
     def render(family: PointMaps) -> DataFrame:
         maps = family.worded_by(tables)
-        points = maps.points(maps.read(tables), tables.topics(maps.dataset), run_date)
-        return maps.with_tooltips(points).select(
+        points = maps.points(*maps.read_with_topics(tables), run_date)
+        return maps.with_tooltips(points, guard_tags=False).select(
             F.lit(maps.dataset.name).alias("dataset"),
             "topic",
-            "anchor_date",
             F.col(maps.dataset.record_id).alias("record_id"),
-            "latitude",
-            "longitude",
             "tooltip",
         )
 

@@ -15,6 +15,7 @@ from citydesk.plans.housing.metro import metro_metric_matrix, metro_metric_serie
 from citydesk.plans.maps import points
 from citydesk.session import side_by_side
 from citydesk.settings import RUN_DATE
+from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder, scratch_folder
 
 _log = logging.getLogger(__name__)
@@ -74,7 +75,8 @@ def nightly_refresh(
     def bound(job: Callable, **options: object) -> partial:
         return partial(job, spark, input_dir, output_dir, **options)
 
-    chains = [[bound(job, run_date=run_date)] for job in CITY_JOBS]
+    shared = InputTables(spark, input_dir)
+    chains = [[partial(job, spark, shared, output_dir, run_date)] for job in CITY_JOBS]
     for save, chart in HOUSING_JOBS:
         chains.append([bound(save), bound(chart, run_date=run_date, rebuild=False)])
     outcomes = [one for chain in side_by_side(spark, _run_in_turn, chains) for one in chain]

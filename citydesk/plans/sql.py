@@ -1,5 +1,6 @@
-"""What a nightly refresh in which no job fails publishes, restated in DuckDB SQL."""
+"""What the jobs that span all tables publish when nothing fails, restated in DuckDB SQL."""
 
+from citydesk.functions.sql import RUN_DATE, is_located, month_start
 from citydesk.plans.charts import sql as charts
 from citydesk.plans.housing import sql as housing
 from citydesk.plans.maps import sql as maps
@@ -88,3 +89,29 @@ SELECT *, 'Data updated on Nov. 10, 2025' AS note FROM (
     UNION ALL
     SELECT 'chart', *, coalesce({maps.own_caption("chart")}, '') FROM charts AS product)
 """
+
+CUSTOM_POINTS_AND_CELLS = f"""
+WITH chosen AS (
+    SELECT 'phoned_open' AS product, requested_datetime::DATE AS day, 0 AS days_back,
+           service_request_id AS record_id, lat AS latitude, long AS longitude
+    FROM service_requests WHERE source = 'Phone' AND status_description <> 'Closed'
+    UNION ALL SELECT 'online_or_late', incident_date::DATE, 7, row_id, latitude, longitude
+    FROM incidents
+    WHERE filed_online = 'true' OR report_datetime > incident_datetime + INTERVAL 2 DAY
+    UNION ALL SELECT 'kitchen_work', issued_date::DATE, 7, record_id, location.coordinates[2],
+                     location.coordinates[1]
+    FROM permits WHERE lower(description) LIKE '%kitchen%'
+    UNION ALL SELECT 'moved_eateries', location_start_date::DATE, 7, location_id,
+                     location.coordinates[2], location.coordinates[1]
+    FROM businesses
+    WHERE naic_code_description = 'Eateries' AND dba_start_date < location_start_date
+), anchored AS (
+    SELECT *, least(max(day) OVER (PARTITION BY product), {RUN_DATE}) AS anchor
+    FROM chosen WHERE day IS NOT NULL
+)
+SELECT product, 'map' AS kind, anchor AS date, 1::BIGINT AS n_rows, record_id, latitude, longitude
+FROM anchored WHERE day BETWEEN anchor - days_back AND anchor AND {is_located()}
+UNION ALL
+SELECT product, 'chart', {month_start("day")}, count(*), NULL, NULL, NULL
+FROM anchored WHERE day >= DATE '2020-01-01' AND day < {month_start("anchor")} GROUP BY ALL
+"""

@@ -53,3 +53,33 @@ COUNTY_LABELS = {
 # The longest response times that the city quotes for request topics, in days or in weekdays.
 QUOTED_DAYS = {"street_cleaning": 21, "graffiti": 20, "trees": 90}
 QUOTED_WEEKDAYS = {"abandoned_vehicles": 5, "sewage": 1, "street_defects": 3}
+
+# The maps and charts that are defined by a filter alone, unless a run is given others.
+CUSTOM_PRODUCTS = (
+    {
+        "name": "phoned_open",
+        "table": "service_requests",
+        "date_column": "requested_datetime",
+        "condition": "source = 'Phone' AND status_description <> 'Closed'",
+    },
+    {
+        "name": "online_or_late",
+        "table": "incidents",
+        "date_column": "incident_date",
+        "condition": (
+            "filed_online = 'true' OR report_datetime > incident_datetime + INTERVAL '2' DAY"
+        ),
+    },
+    {
+        "name": "kitchen_work",
+        "table": "permits",
+        "date_column": "issued_date",
+        "condition": "lower(description) LIKE '%kitchen%'",
+    },
+    {
+        "name": "moved_eateries",
+        "table": "businesses",
+        "date_column": "location_start_date",
+        "condition": "naic_code_description = 'Eateries' AND dba_start_date < location_start_date",
+    },
+)

@@ -166,12 +166,11 @@ def test_each_product_has_its_own_tooltip(spark, input_of, sample_dir):
     html = dict(rows(tooltips.all_product_tooltips(spark, given), "topic", "tooltip"))
 
     assert html["graffiti"] == (
-        '<div style="font-family:Arial,sans-serif;line-height:1.3;"><b>On &lt;wall&gt;</b>'
-        "<br><b>Location:</b><br>1 A St<br><b>Neighborhood:</b><br>N/A"
+        "<b>On &lt;wall&gt;</b><br><b>Location:</b><br>1 A St<br><b>Neighborhood:</b><br>N/A"
         '<br><b>Status:</b> <span style="color:#4a4">Closed</span>'
-        "<br><b>Reported:</b> Nov. 9, 2025, 3 p.m.</div>"
+        "<br><b>Reported:</b> Nov. 9, 2025, 3 p.m."
     )
-    assert "<b>Pay Phone</b><br><b>Location:</b><br><br>" in html["phones"]
+    assert html["phones"] == ""
     assert "<b>Violent Crime: Robbery</b>" in html["violent_crime"]
     assert "A St \\ B &amp; C" in html["violent_crime"]
     assert "<b>Building Permit Issued</b><br><b>Address:</b> Oak" in html["permits_issued"]
@@ -192,7 +191,9 @@ def test_a_published_map_carries_its_own_caption_and_escaped_tooltips(spark, inp
     assert read_manifest(bundle)["caption"] == "1 on Nov. 9, 2025; 1!"
     [html] = column(read_csv(bundle), "tooltip")
     assert '<i title="&quot;a&quot; &lt;b&gt;">"A" &lt;B&gt;</i> 2.0  {none}' in html
-    assert html.endswith("{none} 5% {status:odd}</div>")
+    assert html.endswith("{none} 5% {status:odd}")
+    [[listed]] = rows(tooltips.all_product_tooltips(spark, given), "tooltip")
+    assert listed == html.replace("&quot;", '"')
 
 
 def test_every_point_has_a_tooltip(spark, odd_dir):
