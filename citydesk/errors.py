@@ -5,6 +5,10 @@ class InputError(ValueError):
     """The input cannot give a correct product: a column, a file or the rows are missing or bad."""
 
 
+class ChangedInputError(InputError):
+    """A file that a stream has read was rewritten or removed, which a stream cannot follow."""
+
+
 class IncompleteScanError(RuntimeError):
     """A paged service answered in a way that would leave records out."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from citydesk.functions.dates import month_start
 from citydesk.operators.batches import BACKFILL_BATCHES, arrival_ranges
+from citydesk.operators.frames import stack
 from citydesk.operators.topics import Topic, memberships
 from citydesk.operators.versions import latest_per_key
 from citydesk.sinks.kept_table import KeptTable, KeyedTable
@@ -55,12 +56,21 @@ class CurrentRequests:
         self.table.compact()
 
 
+def _counted(entries: DataFrame, sign: int) -> DataFrame:
+    return entries.where(F.isnotnull("month_start")).select(
+        F.explode("topics").alias("topic"),
+        "month_start",
+        F.lit(sign).alias("n_requests"),
+        (F.col("is_open").cast("int") * sign).alias("n_open"),
+    )
+
+
 class MonthlyRequestCounts:
     """Stored counts of distinct requests per topic and month.
 
-    A narrow ledger remembers where each request counts now. The counts note which version of the
-    ledger they reflect, and catch up by taking back the old rows of the changed requests and
-    adding the new ones. A stop between the two tables therefore heals with the next load.
+    A narrow ledger remembers where each request counts now. A load takes back the old rows of its
+    requests and adds the new ones. The counts note which version of the ledger they reflect, so
+    after a stop between the two tables the next load counts the ledger anew.
     """
 
     SCHEMA = {"topic": TEXT, "month_start": "date", "n_requests": WHOLE, "n_open": WHOLE}
@@ -85,26 +95,14 @@ class MonthlyRequestCounts:
             month_start("requested_datetime").alias("month_start"),
             F.col("status_description").eqNullSafe(OPEN_STATUS).alias("is_open"),
         )
+        is_in_step = self.table.notes.get("ledger_version", 0) == self.ledger.version
+        so_far = self.table.read() if is_in_step else _counted(self.ledger.read(), 1)
+        before = self.ledger.current_of(entries)
+        after = _newest(before.unionByName(entries))
         self.ledger.upsert(entries)
-        self._catch_up()
         self.ledger.compact()
-        if self.ledger.version != self.table.notes["ledger_version"]:
-            self.table.commit(None, notes={"ledger_version": self.ledger.version})
-
-    def _catch_up(self) -> None:
-        def counted(entries: DataFrame, sign: int) -> DataFrame:
-            return entries.where(F.isnotnull("month_start")).select(
-                F.explode("topics").alias("topic"),
-                "month_start",
-                F.lit(sign).alias("n_requests"),
-                (F.col("is_open").cast("int") * sign).alias("n_open"),
-            )
-
-        before, after = self.ledger.changes_since(self.table.notes.get("ledger_version", 0))
         totals = (
-            self.table.read()
-            .unionByName(counted(before, -1))
-            .unionByName(counted(after, 1))
+            stack([so_far, _counted(before, -1), _counted(after, 1)])
             .groupBy("topic", "month_start")
             .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_open").alias("n_open"))
             .where(F.col("n_requests") > 0)

@@ -7,7 +7,6 @@ folders. Until that file exists, readers see the table as it was.
 
 import logging
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -29,8 +28,11 @@ ID_BUCKETS = ("spark.citydesk.idBuckets", "1024")
 # The layout of a small table.
 ONE_PART = "0"
 
-# Compaction merges this many of a part's folders of one tier into one folder of the next.
-FOLDERS_PER_TIER = 8
+# A part that has gathered this many folders is rewritten as one.
+MAX_FOLDERS = 64
+
+# What an id takes in a broadcast hash table.
+_ID_BYTES = 64
 
 
 class Batch(NamedTuple):
@@ -50,12 +52,6 @@ def id_bucket(spark: SparkSession, id_column: str) -> str:
     return f"pmod({id_column} div {stripe}, {n_buckets})"
 
 
-def _live_folders(commit: Mapping[str, Any], parts: Iterable[str] | None = None) -> set[str]:
-    by_part = commit["parts"]
-    wanted = by_part if parts is None else parts
-    return {folder for part in wanted for folder in by_part.get(part, ())}
-
-
 class KeptTable:
     """A table cut into parts by `layout`, a SQL expression with few distinct, non-null values.
 
@@ -66,14 +62,13 @@ class KeptTable:
     def __init__(self, spark: SparkSession, path: str, schema: Schema, layout: str = ONE_PART):
         self._spark, self._path, self._schema = spark, path, schema
         self._commits = Folder(spark, f"{path}/commits")
-        self._start = {"version": 0, "layout": layout, "batch": None, "notes": {}, "parts": {}}
-        versions = [int(name[:-5]) for name in self._commits.names() if name.endswith(".json")]
-        self._head = self._commit_of(max(versions, default=0))
+        self._head = {"version": 0, "layout": layout, "batch": None, "notes": {}, "parts": {}}
+        if markers := [name for name in self._commits.names() if name.endswith(".json")]:
+            self._head = self._commits.read_state(markers[-1], keys=self._head)
 
-    def _commit_of(self, version: int) -> dict[str, Any]:
-        if not version:
-            return self._start
-        return self._commits.read_state(f"{version:010d}.json", keys=self._start)
+    def _folders(self, parts: Iterable[str] | None = None) -> set[str]:
+        wanted = self.parts if parts is None else parts
+        return {folder for part in wanted for folder in self._head["parts"].get(part, ())}
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -94,6 +89,11 @@ class KeptTable:
         """The number of commits so far."""
         return self._head["version"]
 
+    @property
+    def batch_number(self) -> int:
+        """The number of the last batch that was applied, or -1."""
+        return Batch(*self._head["batch"]).number if self._head["batch"] else -1
+
     @property
     def notes(self) -> Mapping[str, Any]:
         return self._head["notes"]
@@ -118,68 +118,43 @@ class KeptTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of those named."""
-        return self._read_folders(_live_folders(self._head, parts))
+        return self._read_folders(self._folders(parts))
 
     def rows_with_ids_of(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The stored rows whose whole-number id is among those of `rows`, from their parts only."""
-        folders = _live_folders(self._head, self.parts_of(rows) if self.parts else ())
-        return self._matching(folders, rows, id_column)
-
-    def _matching(self, folders: Collection[str], rows: DataFrame, id_column: str) -> DataFrame:
-        stored = self._read_folders(folders)
-        if not folders:
-            return stored
-        return stored.join(lookup_side(rows.select(id_column), 16), id_column, "left_semi")
+        parts = self.parts and self.parts & self.parts_of(rows)
+        if not parts:
+            return self.read(parts)
+        ids = lookup_side(rows.select(id_column), _ID_BYTES)
+        return self.read(parts).join(ids, id_column, "left_semi")
 
-    def _commit(self, rows: DataFrame | None, dropped: set[str], tier: int, **marks: Any) -> None:
+    def commit(
+        self,
+        rows: DataFrame | None,
+        replacing: Collection[str] = (),
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Drop the rows of the parts in `replacing` and add any `rows`, all at once."""
         version = self.version + 1
-        parts = {
-            part: {folder: its_tier for folder, its_tier in live.items() if folder not in dropped}
-            for part, live in self._head["parts"].items()
-        }
+        parts = {part: sorted(self._folders([part])) for part in self.parts - set(replacing)}
         if rows is not None:
             folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
             placed = rows.select(*self._schema, self._part.alias("part")).hint("rebalance", "part")
             placed.write.partitionBy("part").parquet(f"{self._path}/{folder}")
             for part, written in self._written_parts(folder).items():
-                parts.setdefault(part, {})[written] = tier
+                parts.setdefault(part, []).append(written)
 
+        marks = {"version": version, "parts": parts, "batch": batch, "notes": notes}
         head = self._head | {name: mark for name, mark in marks.items() if mark is not None}
-        head |= {"version": version, "parts": {part: live for part, live in parts.items() if live}}
         self._commits.create_json(f"{version:010d}.json", head)
         self._head = head
         _log.info("Committed version %d of %s", version, self._path)
 
-    def commit(
-        self,
-        rows: DataFrame | None,
-        replacing: Collection[str] = (),
-        batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Drop the rows of the parts in `replacing` and add any `rows`, all at once."""
-        self._commit(rows, _live_folders(self._head, replacing), 0, batch=batch, notes=notes)
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def compact(self) -> None:
-        """Merge the folders that have piled up, without changing what is read.
-
-        After n commits, a part has about log n folders, and a row has been rewritten log n times.
-        """
-        tier = 0
-        while any(tier <= max(live.values()) for live in self._head["parts"].values()):
-            piled = {
-                folder
-                for live in self._head["parts"].values()
-                if Counter(live.values())[tier] >= FOLDERS_PER_TIER
-                for folder in live
-                if live[folder] == tier
-            }
-            tier += 1
-            if piled:
-                self._commit(self._compacted(self._read_folders(piled)), piled, tier)
+        """Rewrite the parts that have gathered many folders, without changing what is read."""
+        if crowded := [part for part in self.parts if len(self._folders([part])) >= MAX_FOLDERS]:
+            self.commit(self.read(crowded), replacing=crowded)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer reads, for a retention policy to expire."""
@@ -189,7 +164,7 @@ class KeptTable:
             if int(name.partition("-")[0]) <= self.version
             for folder in self._written_parts(f"data/{name}").values()
         }
-        return [f"{self._path}/{name}" for name in sorted(written - _live_folders(self._head))]
+        return [f"{self._path}/{name}" for name in sorted(written - self._folders())]
 
 
 class KeyedTable(KeptTable):
@@ -210,24 +185,15 @@ class KeyedTable(KeptTable):
         super().__init__(spark, path, schema, id_bucket(spark, id_column))
         self._id_column, self._resolve = id_column, resolve
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
+    def _resolved(self, rows: DataFrame) -> DataFrame:
         return self._resolve(rows.select(*self._schema)).select(*self._schema)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        return self._compacted(super().read(parts))
+        return self._resolved(super().read(parts))
 
     def current_of(self, rows: DataFrame) -> DataFrame:
         """The current row of each id among `rows` that the table knows."""
-        return self._compacted(self.rows_with_ids_of(rows, self._id_column))
+        return self.rows_with_ids_of(rows, self._id_column)
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        self.commit(self._compacted(changes), batch=batch)
-
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows at `version`, and the current ones, of the ids that were written after it."""
-        then = self._commit_of(version)
-        added = _live_folders(self._head) - _live_folders(then)
-        touched = [part for part, live in self._head["parts"].items() if added & set(live)]
-        changes = self._read_folders(added)
-        earlier = self._matching(_live_folders(then, touched), changes, self._id_column)
-        return self._compacted(earlier), self._compacted(earlier.unionByName(changes))
+        self.commit(self._resolved(changes), batch=batch)

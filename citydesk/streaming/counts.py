@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from citydesk.functions.dates import HOUR, hour_start
-from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.periods import Tally, complete_months
 from citydesk.operators.topics import Topic, tag
-from citydesk.session import with_shuffle_partitions
+from citydesk.session import with_settings
 from citydesk.settings import CHART_START, RUN_DATE
 from citydesk.sinks.kept_table import Batch, KeptTable
 from citydesk.sources.datasets import OPEN_STATUS, REQUESTS
 from citydesk.sources.schemas import TEXT, TIME, WHOLE
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder, materialize
-from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.arrivals import FILES_PER_BATCH, Arrivals, catch_up
 from citydesk.streaming.progress import each_batch
 
 WINDOW_HOURS = 24
@@ -27,7 +26,7 @@ WINDOW_HOURS = 24
 # The monthly state is tiny at any scale, and every partition of it costs files in every batch.
 MONTHLY_STATE_PARTITIONS = 2
 
-_COUNTED_COLUMNS = (REQUESTS.dated_by, "loaded_at", *REQUESTS.rule_columns.values())
+_COUNTED_COLUMNS = (REQUESTS.dated_by, *REQUESTS.rule_columns.values())
 
 
 def monthly_counts_table(spark: SparkSession, folder: str) -> KeptTable:
@@ -62,15 +61,17 @@ def stream_monthly_counts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
     """Bring the monthly counts of the request trend topics up to date, and return them."""
-    tables = InputTables(with_shuffle_partitions(spark, MONTHLY_STATE_PARTITIONS), input_dir)
-    topics = tables.topics(REQUESTS, trend_only=True)
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": MONTHLY_STATE_PARTITIONS})
+    tables = InputTables(session, stream_dir or input_dir)
+    topics = InputTables(spark, input_dir).topics(REQUESTS, trend_only=True)
     folder = job_folder(spark, output_dir, "stream_monthly_counts")
-    source = Arrivals(tables, REQUESTS.name, _COUNTED_COLUMNS, "loaded_at")
+    source = Arrivals(tables, REQUESTS.name, _COUNTED_COLUMNS, files_per_batch)
     keep = partial(keep_monthly_counts, topics=topics)
-    catch_up(source, folder, keep, [monthly_counts_table(spark, folder)], n_batches)
+    catch_up(source, folder, keep, monthly_counts_table)
     return monthly_counts_table(spark, folder).read()
 
 
@@ -123,13 +124,13 @@ def stream_rolling_day_counts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
     """Bring the hourly series of each request topic's last 24 hours up to date, and return it."""
-    tables = InputTables(spark, input_dir)
-    topics = tables.topics(REQUESTS)
+    tables = InputTables(spark, stream_dir or input_dir)
+    topics = InputTables(spark, input_dir).topics(REQUESTS)
     folder = job_folder(spark, output_dir, "stream_rolling_day_counts")
-    source = Arrivals(tables, REQUESTS.name, (*_COUNTED_COLUMNS, REQUESTS.status), "loaded_at")
+    source = Arrivals(tables, REQUESTS.name, (*_COUNTED_COLUMNS, REQUESTS.status), files_per_batch)
     keep = partial(keep_rolling_day_counts, topics=topics)
-    catch_up(source, folder, keep, [rolling_day_table(spark, folder)], n_batches)
-    return rolling_day_table(spark, folder).read()
+    return catch_up(source, folder, keep, rolling_day_table)

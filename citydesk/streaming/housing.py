@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from citydesk.errors import StateError
-from citydesk.operators.batches import BACKFILL_BATCHES
+from citydesk.errors import ChangedInputError, StateError
 from citydesk.operators.frames import stack_labelled
 from citydesk.operators.versions import latest_per_key
 from citydesk.session import side_by_side
@@ -24,7 +23,7 @@ from citydesk.sinks.kept_table import Batch, KeptTable
 from citydesk.sources.schemas import FEED_PANELS, SOURCE_CHECKS, TEXT, ddl
 from citydesk.sources.tables import InputTables
 from citydesk.storage import Folder, job_folder, materialize, save_table
-from citydesk.streaming.inbox import INBOX, INTAKE, Arrivals, catch_up
+from citydesk.streaming.arrivals import FILES_PER_BATCH, MARKS, Arrivals, catch_up
 from citydesk.streaming.progress import PROGRESS, each_batch
 
 _log = logging.getLogger(__name__)
@@ -37,7 +36,7 @@ Version = tuple[str | None, str | None, date]
 _DECISION = {**SOURCE_CHECKS, "action": TEXT, "current_release": "date", "reason": TEXT}
 
 # What a fresh start sets aside. The last two go last, as their disagreement is what calls for it.
-_STATE = ("versions", INTAKE, INBOX, "log", PROGRESS)
+_STATE = ("versions", MARKS, "log", PROGRESS)
 
 
 def _remembered(memory: Folder, stream: str) -> dict[str, Version]:
@@ -155,17 +154,14 @@ def follow_checks(
     tables: InputTables,
     folder: str,
     keep: Callable[[DataFrame, str], DataStreamWriter],
-    n_batches: int,
+    files_per_batch: int,
 ) -> None:
-    """Stream the new checks. Lost or damaged state is set aside for a fresh start."""
-    source = Arrivals(tables, "source_checks", tuple(SOURCE_CHECKS), "checked_at")
-
-    def run() -> None:
-        catch_up(source, folder, keep, [check_log_table(tables.spark, folder)], n_batches)
-
+    """Stream the new checks. State that is damaged or outdated is set aside for a fresh start."""
+    source = Arrivals(tables, "source_checks", tuple(SOURCE_CHECKS), files_per_batch)
+    run = partial(catch_up, source, folder, keep, check_log_table)
     try:
         run()
-    except StateError as error:
+    except (StateError, ChangedInputError) as error:
         home, aside = Folder(tables.spark, folder), f"_superseded/{uuid.uuid4().hex}"
         _log.warning("%s; starting afresh, with the old state in %s", error, aside)
         for name in filter(home.has, _STATE):
@@ -177,7 +173,8 @@ def housing_refresh_on_change(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
     etag_decides: bool = False,
 ) -> DataFrame:
     """Act on the header checks of the housing files, and return what each check led to."""
@@ -185,7 +182,7 @@ def housing_refresh_on_change(
     panels = {feed: tables.read(panel, ["release_date"]) for feed, panel in FEED_PANELS.items()}
     folder = job_folder(spark, output_dir, "housing_refresh_on_change")
     keep = partial(keep_feeds_current, panels=panels, etag_decides=etag_decides)
-    follow_checks(tables, folder, keep, n_batches)
+    follow_checks(InputTables(spark, stream_dir or input_dir), folder, keep, files_per_batch)
 
     releases = {feed: panel.select("release_date") for feed, panel in panels.items()}
     sizes = (

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from citydesk.errors import InputError
-from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.checks import require_columns
 from citydesk.operators.frames import small_table, stack
 from citydesk.operators.versions import latest_per_key
@@ -21,6 +20,7 @@ from citydesk.sinks.charts import read_year_charts
 from citydesk.sources.schemas import FEED_PANELS, METRO_KEYS, METRO_MEASURES, REAL, TEXT, WHOLE
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder
+from citydesk.streaming.arrivals import FILES_PER_BATCH
 from citydesk.streaming.housing import INGEST, check_log_table, follow_checks, keep_feeds
 
 _log = logging.getLogger(__name__)
@@ -114,7 +114,8 @@ def housing_feed_to_charts(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
     """Rebuild the housing series and charts whenever a feed changes, and list the charts' cells.
 
@@ -122,7 +123,7 @@ def housing_feed_to_charts(
     """
     folder = job_folder(spark, output_dir, "housing_feed_to_charts")
     keep = partial(keep_housing_charts, input_dir=input_dir, run_date=run_date)
-    follow_checks(InputTables(spark, input_dir), folder, keep, n_batches)
+    follow_checks(InputTables(spark, stream_dir or input_dir), folder, keep, files_per_batch)
 
     rebuilds = check_log_table(spark, folder).read().where(F.col("action") == INGEST)
     cells = [

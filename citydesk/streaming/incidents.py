@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from citydesk.functions.labels import lookup
 from citydesk.operators.anchors import anchored_rows, newest_dates
-from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.topics import Topic
 from citydesk.settings import WEEK_DAYS_BACK
 from citydesk.sinks.kept_table import Batch, KeptTable, id_bucket
@@ -18,7 +17,7 @@ from citydesk.sources import schemas
 from citydesk.sources.datasets import INCIDENTS
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder
-from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.arrivals import FILES_PER_BATCH, Arrivals, catch_up
 from citydesk.streaming.progress import each_batch
 
 _POINT_COLUMNS = (
@@ -59,16 +58,14 @@ def stream_dedupe_incidents(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
     """Land the incident rows that have arrived, without repeats, and list the landed table."""
     folder = job_folder(spark, output_dir, "stream_dedupe_incidents")
-    tables = InputTables(spark, input_dir)
-    source = Arrivals(tables, INCIDENTS.name, tuple(schemas.INCIDENTS), "report_datetime")
-    kept = [landed_incidents_table(spark, folder)]
-    catch_up(source, folder, keep_landed_incidents, kept, n_batches)
-    landed = landed_incidents_table(spark, folder).read()
-    return landed.select(
+    tables = InputTables(spark, stream_dir or input_dir)
+    source = Arrivals(tables, INCIDENTS.name, tuple(schemas.INCIDENTS), files_per_batch)
+    return catch_up(source, folder, keep_landed_incidents, landed_incidents_table).select(
         "row_id",
         "incident_number",
         "incident_datetime",
@@ -122,13 +119,13 @@ def stream_recent_points(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
     """Bring each incident topic's latest week of map points up to date, and return the points."""
-    tables = InputTables(spark, input_dir)
+    tables = InputTables(spark, stream_dir or input_dir)
     folder = job_folder(spark, output_dir, "stream_recent_points")
-    columns = (*_POINT_COLUMNS, "incident_subcategory", "report_datetime")
-    source = Arrivals(tables, INCIDENTS.name, columns, "report_datetime")
-    keep = partial(keep_recent_points, topics=tables.topics(INCIDENTS))
-    catch_up(source, folder, keep, [recent_points_table(spark, folder)], n_batches)
-    return recent_points_table(spark, folder).read().drop(INCIDENTS.dated_by)
+    columns = (*_POINT_COLUMNS, "incident_subcategory")
+    source = Arrivals(tables, INCIDENTS.name, columns, files_per_batch)
+    keep = partial(keep_recent_points, topics=InputTables(spark, input_dir).topics(INCIDENTS))
+    return catch_up(source, folder, keep, recent_points_table).drop(INCIDENTS.dated_by)

@@ -1,27 +1,18 @@
-"""A stream's record of its progress, and the check that it agrees with the tables it feeds."""
+"""Hand a stream's batches to the code that stores them, each with what identifies it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from citydesk.errors import StateError
-from citydesk.sinks.kept_table import Batch, KeptTable
-from citydesk.storage import Folder
+from citydesk.sinks.kept_table import Batch
 
 PROGRESS = "progress"
 
-BatchHandler = Callable[[DataFrame, Batch], None]
-
-
-def _stream_id(progress: Folder) -> str:
-    return progress.read_state("metadata", keys=["id"])["id"] if progress.has("metadata") else ""
+# The property under which Spark runs a stream's jobs. The id lasts as long as the progress does.
+_STREAM_ID = "sql.streaming.queryId"
 
-
-def _last_logged(log: Folder) -> int:
-    numbers = (name.removesuffix(".compact") for name in log.names())
-    return max((int(number) for number in numbers if number.isdigit()), default=-1)
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
@@ -29,30 +20,10 @@ def each_batch(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStre
 
     After a stop, the last batch may come again.
     """
-    progress = Folder(stream.sparkSession, f"{folder}/{PROGRESS}")
+    context = stream.sparkSession.sparkContext
 
     def identified(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(_stream_id(progress), number))
+        handle(rows, Batch(context.getLocalProperty(_STREAM_ID), number))
 
-    return stream.writeStream.foreachBatch(identified).option("checkpointLocation", progress.path)
-
-
-def require_in_step(home: Folder, tables: Iterable[KeptTable]) -> int:
-    """The number of batches that the stream has begun; fails unless `tables` can go on from there.
-
-    Each table must hold the last batch that was finished, and may hold one that was only begun.
-    """
-    progress = home.subfolder(PROGRESS)
-    finished, begun, listed = (
-        _last_logged(progress.subfolder(log)) for log in ("commits", "offsets", "sources/0")
-    )
-    if begun - finished not in (0, 1) or listed < begun:
-        raise StateError(f"The logs in {progress.path} are incomplete")
-    for table in tables:
-        if table.has_applied(Batch(_stream_id(progress), finished + 1)) and begun == finished:
-            raise StateError(f"A table holds a batch that {progress.path} does not know")
-        try:
-            table.read()
-        except AnalysisException as error:
-            raise StateError(f"A table in {home.path} has lost data") from error
-    return begun + 1
+    writer = stream.writeStream.foreachBatch(identified)
+    return writer.option("checkpointLocation", f"{folder}/{PROGRESS}")

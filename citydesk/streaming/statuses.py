@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from citydesk.operators.batches import BACKFILL_BATCHES
 from citydesk.operators.ordering import consecutive_pairs
 from citydesk.operators.versions import latest_per_key
 from citydesk.sinks.kept_table import Batch, KeptTable, KeyedTable
@@ -12,7 +11,7 @@ from citydesk.sources.datasets import REQUESTS
 from citydesk.sources.schemas import SERVICE_REQUESTS, TEXT, TIME, WHOLE, subset
 from citydesk.sources.tables import InputTables
 from citydesk.storage import job_folder
-from citydesk.streaming.inbox import Arrivals, catch_up
+from citydesk.streaming.arrivals import FILES_PER_BATCH, Arrivals, catch_up
 from citydesk.streaming.progress import each_batch
 
 _ID = REQUESTS.record_id
@@ -79,11 +78,14 @@ def stream_status_changes(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    n_batches: int = BACKFILL_BATCHES,
+    files_per_batch: int = FILES_PER_BATCH,
+    stream_dir: str = "",
 ) -> DataFrame:
-    """Log every load that changed the status of a known request, and return the log."""
+    """Log every load that changed the status of a known request, and return the log.
+
+    A file must not be older than the file of an earlier load, unless both fall into one batch.
+    """
     folder = job_folder(spark, output_dir, "stream_status_changes")
-    source = Arrivals(InputTables(spark, input_dir), REQUESTS.name, tuple(_VERSION), "loaded_at")
-    kept = [status_changes_table(spark, folder), latest_statuses_table(spark, folder)]
-    catch_up(source, folder, keep_status_changes, kept, n_batches)
-    return status_changes_table(spark, folder).read()
+    tables = InputTables(spark, stream_dir or input_dir)
+    source = Arrivals(tables, REQUESTS.name, tuple(_VERSION), files_per_batch)
+    return catch_up(source, folder, keep_status_changes, status_changes_table)

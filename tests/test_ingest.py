@@ -138,7 +138,7 @@ def test_upsert_survives_a_stop_and_rewrites_nothing(spark, nightly_loads, outpu
 def test_scattered_loads_write_their_own_rows_and_compaction_bounds_the_folders(
     spark, input_of, output, monkeypatch
 ):
-    monkeypatch.setattr("citydesk.sinks.kept_table.FOLDERS_PER_TIER", 3)
+    monkeypatch.setattr("citydesk.sinks.kept_table.MAX_FOLDERS", 3)
     ids = [bucket * 262_144 + no for bucket in range(4) for no in range(50)]
     versions = [request("2025-01-05", id=id, loaded="2025-03-01") for id in ids]
     for night in range(2, 6):
@@ -154,8 +154,8 @@ def test_scattered_loads_write_their_own_rows_and_compaction_bounds_the_folders(
         stored = spark.read.parquet(f"{output}/ledger/data", recursiveFileLookup=True)
         written.append(stored.count() - sum(written))
         live.append(len(counts.ledger.read().inputFiles()))
-    assert written == [200, 4, 4 + 200, 4, 4]
-    assert live == [4, 8, 4, 8, 12]
+    assert written == [200, 4, 4 + 200, 4, 4 + 200]
+    assert live == [4, 8, 4, 8, 4]
     assert rows(counts.table.read(), "n_requests") == [(16,), (184,)]
 
 

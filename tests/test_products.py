@@ -1,9 +1,7 @@
 """Whole routes to published products: from the portal, from a housing feed, and the catalog."""
 
-import json
 from datetime import date
 
-import duckdb
 import pytest
 
 from citydesk.errors import IncompleteScanError
@@ -27,6 +25,7 @@ from tests.support import (
     read_manifest,
     request,
     rows,
+    serving,
     stopping_before,
     wording,
     write_table,
@@ -34,25 +33,19 @@ from tests.support import (
 
 
 def services(folder, broken=None):
-    """Stand-ins that answer a request's parameters, read as SQL, from the tables in `folder`."""
+    """Stand-ins for all datasets, of which the `broken` one fails after its first page."""
+
+    def service(table):
+        working = serving(folder, table)
 
-    def serving(table):
         def answer(asked, offset):
-            if table == broken and offset:
+            if table == broken and f"{asked.key} >" in asked.parameters(offset)["$where"]:
                 raise OSError("The service is down")
-            statement = "SELECT {$select} FROM '{path}' WHERE {$where} ORDER BY {$order}"
-            statement += " LIMIT {$limit} OFFSET {$offset}"
-            sent = {**asked.parameters(offset), "path": f"{folder}/{table}.parquet"}
-            with duckdb.connect() as connection:
-                found = connection.sql(statement.format_map(sent)).fetchall()
-            filled = ({k: v for k, v in zip(asked.columns, row) if v is not None} for row in found)
-            return json.dumps(
-                [{k: v if k == "location" else str(v) for k, v in one.items()} for one in filled]
-            )
+            return working(asked, offset)
 
         return answer
 
-    return {dataset.name: serving(dataset.name) for dataset in CITY_DATASETS}
+    return {dataset.name: service(dataset.name) for dataset in CITY_DATASETS}
 
 
 def test_fetched_pages_give_the_same_products_as_the_tables(spark, sample_dir, output):
@@ -112,9 +105,11 @@ def test_an_unusable_release_leaves_the_charts_and_marks(spark, input_of, output
     folder, checks = f"{output}/housing_feed_to_charts", []
 
     def after(*added):
-        checks.extend(check(f"2025-10-1{len(checks)}", etag, None, day) for etag, day in added)
-        write_table(f"{given}/source_checks.parquet", "source_checks", checks)
-        cells = housing_feed_to_charts(spark, given, output, n_batches=1)
+        for etag, day in added:
+            checks.append(check(f"2025-10-1{len(checks)}", etag, None, day))
+            path = f"{output}/in/source_checks.parquet/{len(checks)}.parquet"
+            write_table(path, "source_checks", checks[-1:])
+        cells = housing_feed_to_charts(spark, given, output, stream_dir=f"{output}/in")
         return rows(cells, "date", "value", "value_rolling_12m", "release_date")
 
     assert after(("a", good)) == [(date(2020, 1, 1), 30, 20, good)]

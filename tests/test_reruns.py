@@ -64,15 +64,15 @@ STREAM_TABLES = {
 
 
 def three_nights(spark, job, folder):
-    """The job's result after a file is added to its table, and after the first is rewritten."""
+    """The job's result after a second file is added to its table, and after a third."""
     table = STREAM_TABLES[job]
     first, second, third = NIGHTS[table]
     for name, fixed in FIXED.items():
         write_table(f"{folder}/in/{name}.parquet", name, fixed)
     results = []
-    for file, given in (("a", first), ("b c", second), ("a", first + third)):
+    for file, given in (("a", first), ("b c", second), ("0", third)):
         write_table(f"{folder}/in/{table}.parquet/{file}.parquet", table, given)
-        results.append(job(spark, f"{folder}/in", f"{folder}/out", n_batches=1).toArrow())
+        results.append(job(spark, f"{folder}/in", f"{folder}/out").toArrow())
     return results[1:]
 
 
@@ -96,13 +96,13 @@ def test_a_rerun_takes_up_the_rows_added_since(reruns, tmp_path, job):
         assert_same_table(found, query(STATEMENTS[job], whole))
 
 
-def test_an_unchanged_input_is_not_read_and_one_that_lost_rows_is_refused(spark, input_of, output):
+def test_an_unchanged_input_is_not_read_and_a_rewritten_one_is_refused(spark, input_of, output):
     given = input_of(incidents=NIGHTS["incidents"][1])
     incidents.stream_dedupe_incidents(spark, given, output)
     plans = executed_plans(spark, lambda: incidents.stream_dedupe_incidents(spark, given, output))
     assert "Scan parquet" not in plans
     write_table(f"{given}/incidents.parquet", "incidents", NIGHTS["incidents"][2])
-    with pytest.raises(InputError, match="lost rows"):
+    with pytest.raises(InputError, match="has changed"):
         incidents.stream_dedupe_incidents(spark, given, output)
 
 
@@ -115,21 +115,26 @@ def test_a_stream_follows_a_partitioned_table_of_any_format(spark, input_of, tmp
             "incident_category"
         )
         writer.save(f"{given}/incidents.{extension}", mode="append")
-        landed = incidents.stream_dedupe_incidents(spark, given, str(tmp_path), n_batches=1)
+        landed = incidents.stream_dedupe_incidents(spark, given, str(tmp_path))
         assert rows(landed, "incident_category") == [("Robbery",)] * n_landed
 
 
 @pytest.fixture(scope="module")
 def after_two_nights(spark, tmp_path_factory):
-    """Makes a job's folder as two batches left it, less or with damage to one entry."""
+    """Makes a job's folder as two nights left it, less or with damage to one entry."""
     first_runs = {}
 
     def damaged(job, entry, is_lost, output):
         table = STREAM_TABLES[job]
+        files_per_batch = 2 if table == "source_checks" else 1
         if job not in first_runs:
             first_runs[job] = folder = tmp_path_factory.mktemp("first")
-            given = write_tables(folder / "in", **FIXED, **{table: sum(NIGHTS[table][:2], [])})
-            job(spark, given, str(folder / "out"))
+            for name, fixed in FIXED.items():
+                write_table(folder / f"in/{name}.parquet", name, fixed)
+            for no, night in enumerate(NIGHTS[table]):
+                if no == 2:
+                    job(spark, str(folder / "in"), str(folder / "out"), files_per_batch)
+                write_table(folder / f"in/{table}.parquet/{no}.parquet", table, night)
         source, target = first_runs[job] / "out" / job.__name__, Path(output, job.__name__)
         [hit] = sorted(source.glob(entry))[-1:]
 
@@ -137,13 +142,10 @@ def after_two_nights(spark, tmp_path_factory):
             return [hit.name, f".{hit.name}.crc"] if Path(parent) == hit.parent else []
 
         copytree(source, target, ignore=is_hit)
-        for log in target.glob("progress/sources/0/[0-9]*"):
-            log.write_text(log.read_text().replace(str(source), str(target)))
-            log.with_name(f".{log.name}.crc").write_bytes(b"")
         if not is_lost:
             # The damage is made up: a file that was cut off.
             (target / hit.relative_to(source)).write_text('{"cut": ')
-        return write_tables(Path(output, "in"), **FIXED, **{table: sum(NIGHTS[table], [])})
+        return str(first_runs[job] / "in")
 
     return damaged
 
@@ -154,8 +156,7 @@ SHARED_DAMAGE = [
     ("progress/sources", True),
     ("progress/offsets/[0-9]", False),
     ("progress/metadata", False),
-    ("intake", True),
-    ("inbox", True),
+    ("marks/0*.json", False),
 ]
 
 
@@ -168,11 +169,10 @@ SHARED_DAMAGE = [
     ],
 )
 def test_the_housing_refresh_starts_afresh(spark, after_two_nights, output, entry, is_lost):
-    job = housing.housing_refresh_on_change
+    job, table = housing.housing_refresh_on_change, "source_checks"
     given = after_two_nights(job, entry, is_lost, output)
-    assert_same_table(
-        job(spark, given, output, n_batches=1).toArrow(), query(STATEMENTS[job], given)
-    )
+    whole = write_tables(Path(output, "whole"), **FIXED, source_checks=sum(NIGHTS[table], []))
+    assert_same_table(job(spark, given, output).toArrow(), query(STATEMENTS[job], whole))
     current = InputTables(spark, f"{output}/{job.__name__}/current").read("metro_panel")
     assert rows(current, "release_date") == [(RELEASES[-1],)]
 

@@ -147,19 +147,24 @@ def test_status_changes_are_logged_once(spark, stream, output, monkeypatch, stop
     ]
 
 
-@pytest.mark.parametrize("step", ["incidents/commits", "intake/", "inbox/"])
-def test_a_backfill_resumes_and_then_takes_new_deliveries(
-    spark, input_of, output, monkeypatch, step
+@pytest.mark.parametrize(("step", "nth"), [("incidents/commits", 2), ("marks/", 1)])
+def test_a_backfill_resumes_and_then_takes_new_files_where_they_lie(
+    spark, tmp_path, output, monkeypatch, step, nth
 ):
-    given = input_of(incidents=[incident(f"2025-10-0{day}", row_id=day) for day in range(1, 10)])
-    with stopping_before(monkeypatch, step, nth=2):
-        incidents.stream_dedupe_incidents(spark, given, output)
-    assert incidents.stream_dedupe_incidents(spark, given, output).count() == 9
-
-    folder = f"{output}/stream_dedupe_incidents"
-    write_table(f"{folder}/inbox/tonight/0.parquet", "incidents", [incident(None, row_id=10)])
-    assert incidents.stream_dedupe_incidents(spark, given, output).count() == 10
-    assert incidents.landed_incidents_table(spark, folder).version == 4
+    def run():
+        return incidents.stream_dedupe_incidents(spark, str(tmp_path), output, files_per_batch=3)
+
+    for no in range(9):
+        write_table(tmp_path / f"incidents.parquet/{no}.parquet", "incidents", [incident(None)])
+    with stopping_before(monkeypatch, step, nth):
+        run()
+    assert run().count() == 9
+    write_table(tmp_path / "incidents.parquet/tonight.parquet", "incidents", [incident(None)])
+    assert run().count() == 10
+
+    folder = Path(output, "stream_dedupe_incidents")
+    assert incidents.landed_incidents_table(spark, str(folder)).version == 4
+    assert all(path.is_relative_to(folder / "incidents") for path in folder.rglob("*.parquet"))
 
 
 FIRST, SECOND = date(2025, 9, 4), date(2025, 10, 2)
