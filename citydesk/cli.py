@@ -2,19 +2,21 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.errors import IncompleteScanError, InputError, StateError
-from citydesk.plans import catalog, nightly
+from citydesk.plans import catalog, custom, nightly
 from citydesk.plans.charts import forecast, trends
 from citydesk.plans.charts import reports as chart_reports
 from citydesk.plans.housing import county, metro, national, releases
-from citydesk.plans.ingest import listings, loads, pages, portal
-from citydesk.plans.maps import points, tooltips
+from citydesk.plans.ingest import csv_export, drift, listings, loads, pages, portal, remote
+from citydesk.plans.maps import checked, dated, points, tooltips
 from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.quality import profiles, vocabulary
 from citydesk.plans.records import (
@@ -24,11 +26,12 @@ from citydesk.plans.records import (
     exports,
     permits,
     resolution,
+    selections,
     summaries,
 )
 from citydesk.plans.spatial import neighbours, overviews
 from citydesk.session import build_session
-from citydesk.sources.datasets import CITY_DATASETS
+from citydesk.sources.datasets import CITY_DATASETS, PERMITS
 from citydesk.sources.page_client import HttpTransport
 from citydesk.storage import job_folder, save_table
 from citydesk.streaming import counts, housing, housing_charts, incidents, statuses
@@ -37,23 +40,35 @@ _log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
-# The one job that reads from a service; its input folder holds only the rules and texts.
+# The jobs that read from a service. The first one's input folder holds only the rules and texts.
 PORTAL_JOB = "portal_to_products"
+LIVE_TABLE_JOB = "land_live_portal_table"
+
+# The jobs that do not start from a folder of tables alone.
+_OTHER_JOBS = {
+    PORTAL_JOB: portal.publish_from_portal,
+    LIVE_TABLE_JOB: remote.land_live_permits,
+    "land_permit_csv_export": csv_export.land_permit_csv_export,
+}
 
 _JOB_MODULES = (
     nightly,
     catalog,
+    custom,
     trends,
     chart_reports,
     forecast,
     points,
     tooltips,
+    checked,
+    dated,
     map_reports,
     metro,
     county,
     national,
     releases,
     pages,
+    drift,
     listings,
     loads,
     profiles,
@@ -65,6 +80,7 @@ _JOB_MODULES = (
     addresses,
     backlog,
     resolution,
+    selections,
     neighbours,
     overviews,
     counts,
@@ -88,19 +104,27 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _json_file(path: str) -> object:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's keyword argument. Dates and clocks default to the present, not to the job's."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif isinstance(default, int):
-        parser.add_argument(flag, type=int, default=default, help="default: %(default)s")
+    elif isinstance(default, int | str):
+        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     elif isinstance(default, datetime):
         now = datetime.now()
         parser.add_argument(flag, type=datetime.fromisoformat, default=now, help="default: now")
     elif isinstance(default, date):
         today = date.today()
         parser.add_argument(flag, type=date.fromisoformat, default=today, help="default: today")
+    elif isinstance(default, tuple) and isinstance(default[0], dict):
+        parser.add_argument(flag, type=_json_file, default=default, help="a JSON file with a list")
+    elif isinstance(default, tuple) and isinstance(default[0], datetime):
+        parser.add_argument(flag, type=datetime.fromisoformat, nargs="+", default=[datetime.now()])
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=date.fromisoformat, nargs="+", default=[date.today()])
 
@@ -108,37 +132,41 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="citydesk", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in (jobs() | {PORTAL_JOB: portal.publish_from_portal}).items():
+    for name, job in (jobs() | _OTHER_JOBS).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", required=True, help="folder of input tables")
+        if name != LIVE_TABLE_JOB:
+            command.add_argument("--input", required=True, help="folder of tables, or the export")
         command.add_argument("--output", required=True, help="folder that gets a subfolder per job")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
-    commands.choices[PORTAL_JOB].add_argument(
-        "--service", required=True, help="the datasets' URL, with {table} for each one's name"
-    )
+    for name in (PORTAL_JOB, LIVE_TABLE_JOB):
+        commands.choices[name].add_argument(
+            "--service", required=True, help="the datasets' URL, with {table} for each one's name"
+        )
     return parser
 
 
 def run_job(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object
+    spark: SparkSession, name: str, input_dir: str | None, output_dir: str, **options: object
 ) -> DataFrame:
     """Run a job. The result of one that publishes nothing itself is saved as a Parquet table."""
-    if name == PORTAL_JOB:
+    if name in (PORTAL_JOB, LIVE_TABLE_JOB):
         url = options.pop("service")
         transports = {one.name: HttpTransport(url.format(table=one.name)) for one in CITY_DATASETS}
+        if name == LIVE_TABLE_JOB:
+            return remote.land_live_permits(spark, transports[PERMITS.name], output_dir, **options)
         return portal.publish_from_portal(spark, transports, input_dir, output_dir, **options)
-    job = jobs()[name]
+    job = (jobs() | _OTHER_JOBS)[name]
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **options)
     return save_table(job(spark, input_dir, **options), job_folder(spark, output_dir, name))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command line and return its exit status, which is 1 if any job failed."""
+    """Run the command line and return its exit status: 1 if any job or product failed."""
     options = vars(build_parser().parse_args(arguments))
-    name, input_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
+    name, input_dir, output_dir = (options.pop(key, None) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -147,6 +175,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         _log.error("%s failed: %s", name, error)
         return 1
     _log.info("%s finished; see %s", name, output_dir)
+    if name == custom.publish_custom_products.__name__:
+        return 0 if custom.rejections(result.sparkSession, output_dir).isEmpty() else 1
     if name != nightly.nightly_refresh.__name__:
         return 0
     result.show(truncate=False)

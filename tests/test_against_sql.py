@@ -4,16 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from citydesk.plans import catalog, nightly
+from citydesk.plans import catalog, custom, nightly
 from citydesk.plans import sql as nightly_sql
 from citydesk.plans.charts import trends
 from citydesk.plans.charts import reports as chart_reports
 from citydesk.plans.charts import sql as charts_sql
 from citydesk.plans.housing import county, metro, national, releases
 from citydesk.plans.housing import sql as housing_sql
-from citydesk.plans.ingest import listings, loads, pages
+from citydesk.plans.ingest import drift, listings, loads, pages
 from citydesk.plans.ingest import sql as ingest_sql
-from citydesk.plans.maps import points, tooltips
+from citydesk.plans.maps import checked, dated, points, tooltips
 from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.maps import sql as maps_sql
 from citydesk.plans.quality import profiles, vocabulary
@@ -25,6 +25,7 @@ from citydesk.plans.records import (
     exports,
     permits,
     resolution,
+    selections,
     summaries,
 )
 from citydesk.plans.records import sql as records_sql
@@ -37,6 +38,7 @@ from tests.support import assert_same_table, query
 STATEMENTS = {
     nightly.nightly_refresh: nightly_sql.NIGHTLY_SUMMARY,
     catalog.publish_product_catalog: nightly_sql.PRODUCT_CATALOG,
+    custom.publish_custom_products: nightly_sql.CUSTOM_POINTS_AND_CELLS,
     trends.service_request_trend: charts_sql.SERVICE_REQUEST_TREND,
     trends.incident_trend: charts_sql.INCIDENT_TREND,
     trends.permit_trend: charts_sql.PERMIT_TREND,
@@ -56,6 +58,10 @@ STATEMENTS = {
     chart_reports.late_arrival_restatements: charts_sql.LATE_ARRIVAL_RESTATEMENTS,
     chart_reports.midnight_cutoff_audit: charts_sql.MIDNIGHT_CUTOFF_AUDIT,
     points.publish_product_bundles: maps_sql.PUBLISHED_BUNDLES,
+    checked.publish_checked_maps: maps_sql.MAP_DECISIONS,
+    dated.store_events_by_date: maps_sql.EVENTS_BY_MONTH,
+    dated.publish_maps_by_date: maps_sql.LATEST_POINTS,
+    tooltips.all_product_tooltips: maps_sql.POINT_TOOLTIPS,
     points.clock_window_points: maps_sql.CLOCK_WINDOW_POINTS,
     tooltips.business_tooltips: maps_sql.BUSINESS_TOOLTIPS,
     map_reports.map_captions: maps_sql.MAP_CAPTIONS,
@@ -73,6 +79,7 @@ STATEMENTS = {
     releases.housing_release_revisions: housing_sql.HOUSING_RELEASE_REVISIONS,
     pages.land_request_pages: ingest_sql.LANDED_REQUESTS,
     pages.land_permit_responses: ingest_sql.LANDED_PERMITS,
+    drift.portal_schema_drift: ingest_sql.RECORD_FIELDS,
     pages.pull_completeness: ingest_sql.PULL_COMPLETENESS,
     pages.fill_absent_columns: ingest_sql.FILLED_REQUESTS,
     listings.check_required_columns: ingest_sql.LISTING_FILE_VERDICTS,
@@ -86,8 +93,10 @@ STATEMENTS = {
     profiles.check_unique_cells: quality_sql.REPEATED_CELLS,
     profiles.coordinate_quarantine: quality_sql.UNMAPPABLE_RECORDS,
     vocabulary.category_vocabulary: quality_sql.CATEGORY_VOCABULARY,
+    vocabulary.topic_rule_audit: quality_sql.RULE_MATCHES,
     vocabulary.city_spelling_audit: quality_sql.CITY_SPELLING_AUDIT,
     exports.tag_topics: records_sql.TOPIC_TAGS,
+    selections.export_topic_closures: records_sql.GRAFFITI_CLOSURES,
     exports.civic_events_union: records_sql.CIVIC_EVENTS,
     exports.dedupe_first_by_key: records_sql.FIRST_PERMIT_RECORDS,
     exports.newest_first_pages: records_sql.NEWEST_FIRST_PAGES,
