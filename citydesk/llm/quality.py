@@ -59,9 +59,10 @@ class QualityRules:
     """Two base rules that hold everywhere, and how the adaptive fences are drawn.
 
     A fence lies `fence_spreads` spreads from the median. The spread is the distance to the nearer
-    quartile, which junk on one side does not stretch. A source with fewer than `min_group_docs`
-    documents takes the fences of its language, and such a language those of the corpus. Texts
-    shorter than `steady_words` vary more by chance, and their fences widen accordingly.
+    quartile, which junk on one side does not stretch. A source's fences start as those of its
+    language, and a language's as those of the corpus. They become their own step by step: every
+    `half_trust_docs` documents halve the distance left. Texts shorter than `steady_words` vary more
+    by chance, and their fences widen accordingly.
     """
 
     min_words: int = 10
@@ -69,7 +70,7 @@ class QualityRules:
     repeat_window: int = 5
     signals: tuple[Signal, ...] = SIGNALS
     fence_spreads: float = 8.0
-    min_group_docs: int = 100
+    half_trust_docs: int = 10
     steady_words: int = 100
 
 
@@ -134,16 +135,27 @@ def fit_fences(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     spread = F.least(F.col("median") - F.col("lower"), F.col("upper") - F.col("median"))
     least = F.create_map(*(F.lit(x) for one in rules.signals for x in (one.name, one.least_spread)))
     reach = rules.fence_spreads * F.greatest(spread, least[F.col("signal")])
-    fence = F.struct("signal", F.struct("median", reach.alias("reach")))
-    by_scope = (
-        _quartiles(sketches)
-        .where((F.col("n_docs") >= rules.min_group_docs) | (F.size("scope") == 0))
-        .groupBy("scope")
-        .agg(F.map_from_entries(F.collect_list(fence)).alias("fences"))
-    )
+    trust = 1 - F.pow(0.5, F.col("n_docs") / rules.half_trust_docs)
+    by_scope = _quartiles(sketches).withColumns({"reach": reach, "trust": trust})
+
+    def blended(name: str) -> Column:
+        def at(depth: int, column: str) -> Column:
+            return F.max(F.when(F.size("scope") == depth, F.col(column)))
+
+        value = at(0, name)
+        for depth in range(1, len(_GROUP) + 1):
+            value += at(depth, "trust") * (at(depth, name) - value)
+        return value.alias(name)
+
     sources = sketches.select(*_GROUP).distinct().select(*_GROUP, _scopes())
-    narrowest = F.max_by("fences", F.size("scope")).alias("fences")
-    return scratch_table(join_summary(sources, by_scope, ["scope"]).groupBy(*_GROUP).agg(narrowest))
+    fences = F.map_from_entries(F.collect_list(F.struct("signal", "fence")))
+    return scratch_table(
+        join_summary(sources, by_scope, ["scope"])
+        .groupBy(*_GROUP, "signal")
+        .agg(F.struct(blended("median"), blended("reach")).alias("fence"))
+        .groupBy(*_GROUP)
+        .agg(fences.alias("fences"))
+    )
 
 
 def _outlying(measured: Column, fences: Column, rules: QualityRules) -> Column:
@@ -173,7 +185,8 @@ def judge_quality(
 
     Every row is returned, and repeats count each time. A null `lang` or `source` is a group like
     any other. A null or empty text has no words and fails the base rules, and a value right on a
-    fence passes. Existing columns with the names of the results are replaced.
+    fence passes. An empty table gives an empty one. Existing columns with the names of the results
+    are replaced.
     """
     sketches = sketch_signals(docs, rules, text_column)
     if earlier_sketches is not None:

@@ -1,10 +1,19 @@
+import math
 from collections import Counter
 from statistics import median
 
 import duckdb
+import numpy as np
 import pytest
 
-from citydesk.llm.quality import MEASURES, fit_fences, judge_quality, sketch_signals
+from citydesk.llm.quality import (
+    MEASURES,
+    SIGNALS,
+    QualityRules,
+    fit_fences,
+    judge_quality,
+    sketch_signals,
+)
 from citydesk.llm.queries import document_quality, read_table
 from citydesk.llm.sql import DOCUMENT_MEASURES
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
@@ -41,6 +50,46 @@ def test_fences_follow_the_source_and_fall_back_on_the_language(docs_of, either_
     assert all("symbols" in row.outlying and not row.base_failed for row in rejected)
 
 
+def test_one_document_more_hardly_moves_the_fences_of_a_source(docs_of):
+    sizes = (9, 10, 99, 100)
+    rows = [(no, prose(no, 120), "en", "news") for no in range(300)]
+    rows += [(0, starred(0), "en", str(size)) for size in sizes for _ in range(size)]
+    fences = fit_fences(sketch_signals(docs_of(rows))).collect()
+    medians = {row.source: row.fences["symbols"].median for row in fences}
+    assert 0 < medians["10"] - medians["9"] < 0.08 and 0 < medians["100"] - medians["99"] < 0.001
+    assert medians["99"] == pytest.approx(2 * 119 / 120, rel=0.015)
+
+
+def test_verdicts_equal_those_from_exact_quantiles(docs_of):
+    chance = np.random.default_rng(0)
+    sources = {("en", "a"): (300, 10), ("en", "b"): (12, 80), ("de", "a"): (60, 30)}
+    counts = [
+        (group, int(typical * chance.lognormal(0, 1.2)))
+        for group, (size, typical) in sources.items()
+        for _ in range(size)
+    ]
+
+    def upper_fence(group):
+        fence = None
+        for depth in range(3):
+            values = [n / 100 for other, n in counts if other[:depth] == group[:depth]]
+            low, middle, high = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+            own = middle + 8 * max(min(middle - low, high - middle), 0.02)
+            fence = own if fence is None else own + (fence - own) * 0.5 ** (len(values) / 10)
+        return fence
+
+    rows = [(no, prose(no, 100) + "#" * n, *group) for no, (group, n) in enumerate(counts)]
+    judged = judge_quality(docs_of(rows), QualityRules(signals=SIGNALS[:1]))
+    fences = {group: upper_fence(group) for group in sources}
+    kept = dict(judged.select("doc_id", "kept").collect())
+    verdicts = Counter(
+        (n / 100 <= fences[group], kept[no])
+        for no, (group, n) in enumerate(counts)
+        if not math.isclose(n / 100, fences[group], rel_tol=0.05)
+    )
+    assert set(verdicts) == {(True, True), (False, False)} and verdicts.total() > 360
+
+
 def test_sketches_merge_exactly_and_give_close_quantiles(docs_of):
     rows = [(no, "w" * (1 + no % 37) + " x") for no in range(201)]
     halves = sketch_signals(docs_of(rows[:70])).union(sketch_signals(docs_of(rows[70:])))
