@@ -52,7 +52,9 @@ _COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.S)
 class Element:
     """An element of the page. Its `n_chars` and `holds_…` flags cover all its descendants.
 
-    Furniture `may_hold_article` where its marks are mixed, as in the class `post-header`.
+    It `is_furniture` by its tag. `name_hint` is the squared share of furniture words in one of its
+    names: 1 for `cookie-notice`, and 0.25 for `social-history`. It `may_hold_article` where its
+    marks are mixed, as in the class `post-header`. `inset_hint` is the hint of inline markup.
     """
 
     tag: str
@@ -60,6 +62,8 @@ class Element:
     classes: str = ""
     depth: int = 0
     is_furniture: bool = False
+    name_hint: float = 0
+    inset_hint: float = 0
     is_article: bool = False
     may_hold_article: bool = False
     in_article: bool = False
@@ -67,17 +71,23 @@ class Element:
     is_unseen: bool = False
     n_chars: int = 0
     holds_headline: bool = False
+    holds_subheading: bool = False
     holds_main: bool = False
 
 
 @dataclass
 class Block:
-    """A run of text, its block element, and the depth of the ancestor shared with the last run."""
+    """A run of text, its block element, and the depth of the ancestor shared with the last run.
+
+    Inline elements with a `name_hint` are insets, which may go while the `bare_text` stays.
+    """
 
     text: str
     element: Element
     link_share: float
     shared_depth: int
+    bare_text: str
+    inset_hint: float
 
     @property
     def depth(self) -> int:
@@ -87,23 +97,32 @@ class Block:
 
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+    by_name = [
+        {word.lower() for word in _NAME_WORD.findall(name)}
+        for name in _DESCRIPTIVE_NAME.sub("", names).split()
+    ]
+    words = set().union(*by_name)
     marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_article = tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS)
     heads_article = marks == {"header"} and (parent.is_article or parent.in_article)
+    shares = (len(name & FURNITURE_WORDS) / len(name) for name in by_name if name)
+    name_hint = 0 if heads_article else max(shares, default=0) ** 2
     return Element(
         tag,
         parent,
         classes=attributes.get("class") or "",
         depth=parent.depth + (tag in BLOCK_TAGS),
-        is_furniture=bool(marks) and not heads_article,
-        is_article=is_article and not marks,
+        is_furniture=tag in FURNITURE_TAGS and not heads_article,
+        name_hint=name_hint,
+        inset_hint=0 if tag in BLOCK_TAGS else max(name_hint, parent.inset_hint),
+        is_article=name_hint < 1 if tag in ARTICLE_TAGS else is_article and not marks,
         may_hold_article=is_article and "main" not in words,
         in_article=parent.in_article or tag in ARTICLE_TAGS,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         is_unseen=parent.is_unseen or is_hidden or tag in UNSEEN_TAGS,
         holds_headline=tag == "h1",
+        holds_subheading=tag == "h2",
         holds_main=tag == "main",
     )
 
@@ -114,17 +133,24 @@ class _Segmenter(HTMLParser):
         self.elements, self.blocks = [Element("")], []
         self._open, self._open_blocks = self.elements[:], self.elements[:]
         self._n_open = Counter()
-        self._parts, self._n_linked, self._after_break = [], 0, False
         self._least_depth = 0
+        self._begin_block()
+
+    def _begin_block(self) -> None:
+        self._parts, self._insets, self._n_linked, self._after_break = [], {}, 0, False
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open_blocks[-1]
             link_share = min(self._n_linked / len(text), 1)
-            self.blocks.append(Block(text, element, link_share, self._least_depth))
+            bare, hint = text, max(self._insets.values(), default=0)
+            if hint:
+                parts = (one for no, one in enumerate(self._parts) if self._insets.get(no) != hint)
+                bare = " ".join("".join(parts).split())
+            self.blocks.append(Block(text, element, link_share, self._least_depth, bare, hint))
             element.n_chars += len(text)
             self._least_depth = element.depth
-        self._parts, self._n_linked, self._after_break = [], 0, False
+        self._begin_block()
 
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag` and all that is open inside it."""
@@ -137,6 +163,7 @@ class _Segmenter(HTMLParser):
             self._n_open[element.tag] -= 1
             element.parent.n_chars += element.n_chars
             element.parent.holds_headline |= element.holds_headline
+            element.parent.holds_subheading |= element.holds_subheading
             element.parent.holds_main |= element.holds_main
             if element.tag == tag:
                 return
@@ -147,7 +174,7 @@ class _Segmenter(HTMLParser):
                 self._end_block()
             self._parts.append(" ")
             self._after_break = True
-        elif tag in BLOCK_TAGS and not self._open[-1].is_unseen:
+        elif tag in BLOCK_TAGS and self._open[-1].is_unseen == self._open_blocks[-1].is_unseen:
             self._end_block()
             while self._open_blocks[-1].tag in ("p", *CLOSED_BY.get(tag, ())):
                 self._close(self._open_blocks[-1].tag)
@@ -165,9 +192,11 @@ class _Segmenter(HTMLParser):
     def handle_data(self, data):
         element = self._open[-1]
         if not element.is_unseen:
+            if element.inset_hint and not (self._n_open["pre"] or self._n_open["code"]):
+                self._insets[len(self._parts)] = element.inset_hint
             self._parts.append(data)
             self._after_break &= data.isspace()
-            if element.in_link or (element.is_furniture and element.tag not in BLOCK_TAGS):
+            if element.in_link:
                 self._n_linked += len(data.strip())
 
     def parse_comment(self, i, report=1):

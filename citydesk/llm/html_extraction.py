@@ -4,9 +4,10 @@ A page's blocks of text are the nodes of a graph. A linear classifier gives each
 of being content, which become its capacity from the source or to the sink. Blocks that follow each
 other, or that share a parent, are joined by edges that it costs to cut, the more the closer they
 are in the tree. So a short or linked line inside an article stays, and stray prose outside goes.
+The name of an element is only one cost, which its place, prose and neighbours can outweigh.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from operator import mul
 
@@ -30,17 +31,21 @@ _FITTING_STEPS = 500
 class BlockModel:
     """The classifier's weight for each feature of a block, and the costs of parting two blocks.
 
-    The default weights are set by hand; `fit_block_model` learns them from labelled pages.
+    The default weights were fitted by `fit_block_model` on made-up pages in many layouts, with
+    misleading names among them. Fit it again where a crawl has labelled pages of its own.
     """
 
     weights: Features = Features(
-        bias=-2.0,
-        in_furniture=-12.0,
-        in_main_container=4.5,
-        is_headline=2.5,
-        length=1.0,
-        ends_sentence=0.5,
-        link_share=-5.0,
+        bias=-4.2,
+        in_furniture_tag=-9.0,
+        container_name=-10.4,
+        paragraph_name=-10.1,
+        under_comments_heading=-11.3,
+        in_main_container=9.7,
+        is_headline=8.8,
+        length=0.3,
+        ends_sentence=0.4,
+        link_share=-7.2,
     )
     parting_neighbours: float = 1.2
     parting_siblings: float = 0.3
@@ -66,7 +71,9 @@ def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     terminals = [round(odds * _RESOLUTION) for odds in log_odds]
     edges = ((a, b, round(cost * _RESOLUTION)) for a, b, cost in _smoothness(blocks, model))
     is_content = source_side(terminals, edges)
-    return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
+    insets_stay = iter(is_content[len(blocks) :])
+    texts = (x.text if not x.inset_hint or next(insets_stay) else x.bare_text for x in blocks)
+    return "\n\n".join(text for text, kept in zip(texts, is_content) if kept and text)
 
 
 def extract_main_text(
@@ -79,7 +86,7 @@ def extract_main_text(
 
     Every row is returned, repeats included. A page that is null, empty or all boilerplate gives an
     empty text, a block that either label suits equally goes, and broken markup is read leniently.
-    An existing `text` column is replaced.
+    An empty table gives an empty one. An existing `text` column is replaced.
     """
 
     @F.arrow_udf("string")
@@ -89,6 +96,29 @@ def extract_main_text(
     return pages.withColumn("text", extracted(text_of(html_column)))
 
 
+def examples_of(html: str, text: str) -> Iterator[tuple[float, ...]]:
+    """The label and the rounded features of each block and inset of a page with this main text."""
+    (blocks, elements), content = segment(html), set(text.split("\n\n"))
+    labels = [not content.isdisjoint((block.text, block.bare_text)) for block in blocks]
+    labels += [block.text in content for block in blocks if block.inset_hint]
+    for label, features in zip(labels, block_features(blocks, elements)):
+        yield tuple(round(float(value), 1) for value in (label, *features))
+
+
+def fitted_to(examples: Mapping[tuple[float, ...], int], prior: BlockModel) -> BlockModel:
+    """Logistic regression on counted examples, with a unit Gaussian prior around given weights."""
+    rows = [(n, *values) for values, n in sorted(examples.items())]
+    table = np.array(rows).reshape(-1, 2 + len(prior.weights))
+    counts, labels, features = table[:, 0], table[:, 1], table[:, 2:]
+    # Steps by a fixed bound on the curvature always descend (Böhning and Lindsay, 1988).
+    curvature = (features.T * counts) @ features / 4 + np.eye(features.shape[1])
+    weights = np.array(prior.weights)
+    for _ in range(_FITTING_STEPS):
+        errors = counts * ((1 + np.tanh(features @ weights / 2)) / 2 - labels)
+        weights -= np.linalg.solve(curvature, features.T @ errors + weights - prior.weights)
+    return replace(prior, weights=Features(*weights.tolist()))
+
+
 def fit_block_model(
     pages: DataFrame,
     html_column: str = "html",
@@ -97,16 +127,11 @@ def fit_block_model(
 ) -> BlockModel:
     """Learn the classifier from all `pages`, whose true main texts are in `text_column`.
 
-    This is logistic regression with a unit Gaussian prior around the weights of `prior`, so without
-    pages those stay. Features are rounded to tenths and counted, which bounds what is gathered to a
-    few thousand rows. A null page or text counts as empty, and repeated pages count each time.
+    Without pages, the weights of `prior` stay. Features are rounded to tenths and counted, which
+    bounds what is gathered however many pages there are. A null page or text counts as empty, and
+    repeated pages count each time.
     """
 
-    def examples_of(html: str, text: str) -> Iterator[list[float]]:
-        (blocks, elements), content = segment(html), set(text.split("\n\n"))
-        for block, features in zip(blocks, block_features(blocks, elements)):
-            yield [round(float(value), 1) for value in (block.text in content, *features)]
-
     @F.arrow_udf("array<array<double>>")
     def examples(sources: pa.Array, texts: pa.Array) -> pa.Array:
         found = [
@@ -116,13 +141,4 @@ def fit_block_model(
 
     example = F.explode(examples(text_of(html_column), text_of(text_column))).alias("example")
     counted = pages.select(example).groupBy("example").count().collect()
-    rows = [(n, *values) for values, n in sorted(counted)]
-    table = np.array(rows).reshape(-1, 2 + len(prior.weights))
-    counts, labels, features = table[:, 0], table[:, 1], table[:, 2:]
-    # Steps by a fixed bound on the curvature always descend (Böhning and Lindsay, 1988).
-    curvature = (features.T * counts) @ features / 4 + np.eye(features.shape[1])
-    weights = np.array(prior.weights)
-    for _ in range(_FITTING_STEPS):
-        errors = counts * ((1 + np.tanh(features @ weights / 2)) / 2 - labels)
-        weights -= np.linalg.solve(curvature, features.T @ errors + weights - prior.weights)
-    return replace(prior, weights=Features(*weights.tolist()))
+    return fitted_to({tuple(values): n for values, n in counted}, prior)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from citydesk.llm.html_blocks import Block, Element
@@ -11,12 +12,20 @@ _PARAGRAPH_CHARS = 400
 
 _SENTENCE_ENDS = tuple('.!?…。"”»')
 
-# The headings, in English, French, German and Spanish, under which readers' comments begin.
+# The headings, in English, French, German and Spanish, under which readers' comments begin. Those
+# of the first group can also head a section of an article.
 _COMMENTS_HEADING = re.compile(
-    r"[\d ]*(?:reader |user )?(?:comments?|replies|responses|leave a (?:comment|reply)"
-    r"|commentaires?|kommentare?|comentarios?)[\d ():]*",
+    r"(replies|responses)|[\d ]*(?:reader |user )?(?:comments?|replies|responses"
+    r"|leave a (?:comment|reply)|commentaires?|kommentare?|comentarios?)[\d ():]*",
     re.I,
 )
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
+# How much of the case for comments it is that no section of the same rank follows.
+_LAST_SECTION_HINT = 0.3
+
+# Prose counts this much towards the main container even where all marks speak against it.
+_LEAST_CREDIT = 0.02
 
 # How much more an element's prose counts if it opens under the headline, and if markup calls it
 # an article.
@@ -28,7 +37,10 @@ class Features(NamedTuple):
     """A block's features, each between 0 and 1, or a model's weights for them."""
 
     bias: float
-    in_furniture: float
+    in_furniture_tag: float
+    container_name: float
+    paragraph_name: float
+    under_comments_heading: float
     in_main_container: float
     is_headline: float
     length: float
@@ -36,6 +48,19 @@ class Features(NamedTuple):
     link_share: float
 
 
+class _Marks(NamedTuple):
+    """What the markup around a block says against it."""
+
+    in_furniture_tag: float = 0
+    container_name: float = 0
+    paragraph_name: float = 0
+    under_comments_heading: float = 0
+
+
+def _length(n_chars: int) -> float:
+    return min(n_chars / _PARAGRAPH_CHARS, 1)
+
+
 def _with_descendants(chosen: set[Element], elements: list[Element]) -> set[Element]:
     inside = set(chosen)
     for element in elements:
@@ -52,28 +77,56 @@ def _holder(block: Block) -> Element:
     return element
 
 
-def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """For each block, whether it lies within a menu, a notice, the comments or the like.
+def _marks(elements: list[Element], has_subheading_for_headline: bool) -> dict[Element, _Marks]:
+    """The marks of each element's tag and names, and of its ancestors'.
 
     A marked element that wraps the page's substance, as some layouts and forms do, does not count.
-    Comments without a mark run from their heading to the end of the element that holds it.
     """
 
     def is_wrapper(element: Element) -> bool:
         is_weighty = element.may_hold_article or 2 * element.n_chars > elements[0].n_chars
         is_frame = element.holds_main or element.tag in ("html", "body")
-        return is_frame or (element.holds_headline and is_weighty)
+        stands_in = has_subheading_for_headline and element.holds_subheading
+        return is_frame or (is_weighty and (element.holds_headline or stands_in))
 
-    marked = {element for element in elements if element.is_furniture and not is_wrapper(element)}
-    furniture, flags, comments_depth = _with_descendants(marked, elements), [], None
-    for block in blocks:
-        if comments_depth is not None and block.shared_depth < comments_depth:
-            comments_depth = None
-        is_heading = block.element.tag in ("h2", "h3", "h4", "h5", "h6")
-        if comments_depth is None and is_heading and _COMMENTS_HEADING.fullmatch(block.text):
-            comments_depth = _holder(block).depth
-        flags.append(comments_depth is not None or block.element in furniture)
-    return flags
+    marks = {None: _Marks()}
+    for element in elements:
+        marks[element] = outer = marks[element.parent]
+        if element.tag == "p" and element.name_hint:
+            marks[element] = outer._replace(paragraph_name=element.name_hint)
+        elif (element.is_furniture or element.name_hint) and not is_wrapper(element):
+            in_tag = outer.in_furniture_tag or element.is_furniture
+            marks[element] = _Marks(in_tag, max(outer.container_name, element.name_hint))
+    return marks
+
+
+def _comments_hints(blocks: list[Block]) -> Iterator[float]:
+    """For each block, how likely the heading above it makes it a reader's comment."""
+    hint, end = 0, 0
+    for no, block in enumerate(blocks):
+        rank = block.element.tag
+        if no >= end and rank in _SUBHEADINGS and (said := _COMMENTS_HEADING.fullmatch(block.text)):
+            depth, end, is_last = _holder(block).depth, no + 1, True
+            while end < len(blocks) and blocks[end].shared_depth >= depth:
+                if not (is_last := blocks[end].element.tag != rank):
+                    break
+                end += 1
+            hint = (1 - _LAST_SECTION_HINT) * (not said[1]) + _LAST_SECTION_HINT * is_last
+        yield hint if no < end else 0
+
+
+def _block_marks(blocks: list[Block], elements: list[Element]) -> list[_Marks]:
+    marks = _marks(elements, has_subheading_for_headline=False)
+    if all(any(marks[one.element]) for one in blocks if one.element.tag in ("h1", "h2")):
+        marks = _marks(elements, has_subheading_for_headline=True)
+
+    def own(block: Block, comments_hint: float) -> _Marks:
+        """The more prose a paragraph holds, the less its name says."""
+        in_tag, of_container, of_paragraph, _ = marks[block.element]
+        brevity = (1 - _length(len(block.text))) ** 2
+        return _Marks(in_tag, of_container, of_paragraph * brevity, comments_hint)
+
+    return list(map(own, blocks, _comments_hints(blocks)))
 
 
 def _opening(blocks: list[Block]) -> Element | None:
@@ -84,11 +137,14 @@ def _opening(blocks: list[Block]) -> Element | None:
     return next((_holder(one) for one in sentences if one.link_share < 0.5), None)
 
 
-def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element]:
+def _main_container(
+    blocks: list[Block], marks: list[_Marks], elements: list[Element]
+) -> set[Element]:
     """The elements within the one that most closely holds the prose, and within its like."""
-    prose, opening = Counter(), _opening(blocks)
-    for block in blocks:
-        n_chars, holder = len(block.text) * (1 - block.link_share), _holder(block)
+    prose, opening = Counter(), _opening([one for one, own in zip(blocks, marks) if max(own) < 1])
+    for block, own in zip(blocks, marks):
+        credit = max(1 - max(own), _LEAST_CREDIT) * (1 - block.link_share)
+        n_chars, holder = len(block.text) * credit, _holder(block)
         prose[holder] += n_chars
         if holder.parent:
             prose[holder.parent] += n_chars / 2
@@ -105,22 +161,32 @@ def _main_container(blocks: list[Block], elements: list[Element]) -> set[Element
     if article or not (best.classes or best.tag == "section"):
         return _with_descendants({article or best}, elements)
     kind = (best.parent, best.tag, best.classes)
-    alike = {one for one in elements if (one.parent, one.tag, one.classes) == kind}
-    return _with_descendants(alike, elements)
+    alike = (one for one in elements if (one.parent, one.tag, one.classes) == kind)
+    with_prose = {one for one in alike if one in prose or one.n_chars >= _PARAGRAPH_CHARS / 4}
+    return _with_descendants(with_prose, elements)
 
 
 def block_features(blocks: list[Block], elements: list[Element]) -> list[Features]:
-    in_furniture = _in_furniture(blocks, elements)
-    main = _main_container([one for one, out in zip(blocks, in_furniture) if not out], elements)
-    return [
+    """The features of each block, followed by those of the insets of the blocks that have some."""
+    marks = _block_marks(blocks, elements)
+    main = _main_container(blocks, marks, elements)
+    of_blocks = [
         Features(
-            bias=1,
-            in_furniture=is_furniture,
-            in_main_container=block.element in main and not is_furniture,
+            1,
+            *own,
+            in_main_container=block.element in main,
             is_headline=block.element.tag == "h1",
-            length=min(len(block.text) / _PARAGRAPH_CHARS, 1),
+            length=_length(len(block.text)),
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             link_share=block.link_share,
         )
-        for block, is_furniture in zip(blocks, in_furniture)
+        for block, own in zip(blocks, marks)
+    ]
+    return of_blocks + [
+        host._replace(
+            container_name=max(host.container_name, block.inset_hint),
+            length=_length(len(block.text) - len(block.bare_text)),
+        )
+        for block, host in zip(blocks, of_blocks)
+        if block.inset_hint
     ]

@@ -6,10 +6,18 @@ from itertools import product
 
 import pytest
 
-from citydesk.llm.html_extraction import BlockModel, extract_main_text, fit_block_model, main_text
+from citydesk.llm.html_extraction import (
+    BlockModel,
+    examples_of,
+    extract_main_text,
+    fit_block_model,
+    fitted_to,
+    main_text,
+)
 from citydesk.llm.html_features import Features
 from citydesk.llm.min_cut import source_side
 from citydesk.llm.queries import page_main_texts, read_table
+from tests.llm.made_up_pages import labelled_page
 from tests.llm.support import bag, prose, with_clashes
 
 # The pages, notices and reader comments below are made up for the tests.
@@ -45,7 +53,22 @@ LAYOUTS = {
     "line breaks only": f"<div>{MENU}</div><div><h1>Title</h1>{A}<br><br>Short<br><br>{B}</div>{C}",
     "nothing closed": f"""<title>T</title><nav>{MENU}</nav><article><h1>Title</h1>
         <p><b>{A}<br><p>Short<p>{B}""",
+    **{
+        f"section {name}": f"""<article><h1>Title</h1><p>{A}</p>
+            <section id="{name}"><h2>Short</h2><p>{B}</p></section></article>"""
+        for name in ("social-history", "binary-search", "side-effects")
+    },
+    "state in a class": f"""<h1>Title</h1><article class="post comments-open"><p>{A}<p>Short<p>{B}
+        </article><div class="right-sidebar">{C}</div>""",
+    "hidden and never closed": f"<h1>Title</h1><p>{A}<p hidden>{C}<p>Short<p>{B}",
+    "advert in a paragraph": STORY.replace(A, f'{A[:9]}<span class="ad">Buy <b>it</span>{A[9:]}'),
+    **{
+        f"subheading for a headline in {tag}": f"""<header><h1>Site</h1></header>
+            <{tag}>{STORY.replace("h1", "h2")}<aside>{C}</aside>"""
+        for tag in ("form", 'div class="layout-sidebar-right"')
+    },
 }
+BLANK = BlockModel(Features(*[0.0] * len(Features._fields)))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -64,6 +87,22 @@ def test_neighbours_keep_a_link_that_alone_would_go_but_not_a_list_of_links():
     assert main_text(page, BlockModel(parting_neighbours=0, parting_siblings=0)) == f"{A}\n\n{B}"
 
 
+def test_the_cut_restores_a_block_with_a_misleading_name():
+    gated = "Only for subscribers, the story goes on."
+    page = f'<article><p>{A}</p><p class="paywall">{gated}</p><p>{B}</p></article>'
+    assert main_text(page) == f"{A}\n\n{gated}\n\n{B}"
+    assert main_text(page, BlockModel(parting_neighbours=0, parting_siblings=0)) == f"{A}\n\n{B}"
+    all_gated = f'<article><h1>Title</h1><p class="paywall">{A}<p class="paywall">{B}</article>'
+    assert main_text(f"{all_gated}<footer>{C}</footer>") == f"Title\n\n{A}\n\n{B}"
+
+
+def test_the_default_weights_are_fitted_and_extract_held_out_pages():
+    examples = Counter(one for seed in range(2_000) for one in examples_of(*labelled_page(seed)))
+    assert BlockModel().weights == pytest.approx(fitted_to(examples, BLANK).weights, abs=0.06)
+    held_out = list(map(labelled_page, range(2_000, 2_500)))
+    assert sum(main_text(page) == text for page, text in held_out) >= 0.9 * len(held_out)
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_cut_is_the_cheapest_labelling_with_the_least_content(seed):
     chance = random.Random(seed)
@@ -100,13 +139,11 @@ def test_awkward_deep_and_long_pages(spark):
 
 
 def test_a_model_fitted_from_nothing_extracts_held_out_pages(spark):
-    pages = [(page, f"Title\n\n{A}\n\nShort\n\n{B}") for page in LAYOUTS.values()]
-    labelled = spark.createDataFrame([*pages[::2] * 20, (None, None)], "html string, text string")
-    blank = BlockModel(Features(*[0.0] * len(Features._fields)))
-    fitted = fit_block_model(labelled, prior=blank)
-    assert all(
-        main_text(page, fitted) == text != main_text(page, blank) for page, text in pages[1::2]
-    )
+    pages = [*map(labelled_page, range(300)), (None, None)]
+    labelled = spark.createDataFrame(pages, "html string, text string")
+    fitted, text = fit_block_model(labelled, prior=BLANK), f"Title\n\n{A}\n\nShort\n\n{B}"
+    for page in LAYOUTS.values():
+        assert main_text(page, fitted) == text != main_text(page, BLANK)
     assert fit_block_model(labelled.limit(0)) == BlockModel()
 
 
