@@ -10,6 +10,8 @@ import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, datasource
@@ -95,29 +97,31 @@ def _column(records: list[dict], field: pa.Field) -> pa.Array:
     return pa.array(texts, pa.string()).cast(field.type)
 
 
+@dataclass
 class _PagedReader(datasource.DataSourceReader):
-    def __init__(self, table: "PagedTable", schema: StructType):
-        self._table, self._schema = table, to_arrow_schema(schema)
-        self._query = PagedQuery(tuple(table.schema), table.order_by, table.where, table.page_size)
+    transport: Transport
+    query: PagedQuery
+    operators: Collection[str]
+    n_lanes: int
+    schema: pa.Schema
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
         for wanted in filters:
             condition = _condition(wanted)
-            if condition and condition.operator in self._table.operators:
-                self._query = replace(self._query, where=(*self._query.where, condition))
+            if condition and condition.operator in self.operators:
+                self.query = replace(self.query, where=(*self.query.where, condition))
             else:
                 yield wanted
 
     def partitions(self) -> list[datasource.InputPartition]:
         """The outer ranges are open, so every key that there is or will be lies in exactly one."""
-        borders = range_borders(self._table.transport, self._query, self._table.n_lanes)
-        return list(map(datasource.InputPartition, zip([None, *borders], [*borders, None])))
+        borders = range_borders(self.transport, self.query, self.n_lanes)
+        return list(map(datasource.InputPartition, pairwise([None, *borders, None])))
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         after, through = partition.value
-        in_range = self._query.keyed(">", after).keyed("<=", through)
-        for page in pages_by_key(self._table.transport, in_range):
-            yield pa.record_batch([_column(page, field) for field in self._schema], self._schema)
+        for page in pages_by_key(self.transport, self.query.keyed(">", after).keyed("<=", through)):
+            yield pa.record_batch([_column(page, field) for field in self.schema], self.schema)
 
 
 @dataclass(frozen=True)
@@ -144,7 +148,9 @@ class PagedTable:
         once for each place where a plan reads it, or store the rows first. The session's pushdown
         into Python sources is turned on.
         """
-        table, source_name = self, f"paged_table_{uuid.uuid4().hex}"
+        query = PagedQuery(tuple(self.schema), self.order_by, self.where, self.page_size)
+        new_reader = partial(_PagedReader, self.transport, query, self.operators, self.n_lanes)
+        source_name = f"paged_table_{uuid.uuid4().hex}"
 
         class PagedSource(datasource.DataSource):
             @classmethod
@@ -152,10 +158,10 @@ class PagedTable:
                 return source_name
 
             def reader(self, schema: StructType) -> _PagedReader:
-                return _PagedReader(table, schema)
+                return new_reader(to_arrow_schema(schema))
 
         spark.conf.set(_PUSHDOWN_SETTING, True)
         spark.dataSource.register(PagedSource)
         rows = spark.read.format(source_name).schema(ddl(self.schema)).load()
         # An action that pushed no filter at all would be run with those of the action before it.
-        return rows.where(F.isnotnull(self.order_by.partition(",")[0]))
+        return rows.where(F.isnotnull(query.key))

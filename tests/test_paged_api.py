@@ -4,6 +4,8 @@ import io
 import json
 import operator
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -11,8 +13,10 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSourceRegistration
 
 from citydesk.plans.ingest import remote
 from citydesk.sources import schemas
@@ -149,6 +153,19 @@ def test_one_action_leaves_no_filter_behind_for_the_next(spark, permits):
     assert rows(scan) == rows(InputTables(spark, permits).read("permits"))
 
 
+def test_the_source_loads_where_the_library_is_not_installed(spark, tmp_path, monkeypatch):
+    sent_away, register = [], DataSourceRegistration.register
+
+    def recorded(registry, source):
+        sent_away.append(cloudpickle.dumps(source))
+        register(registry, source)
+
+    monkeypatch.setattr(DataSourceRegistration, "register", recorded)
+    PagedTable(HttpTransport("https://portal.invalid/"), schemas.PERMITS, "record_id").open(spark)
+    worker = "import pickle, sys; sys.modules['citydesk'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=sent_away[0], cwd=tmp_path, check=True)
+
+
 def test_every_page_request_carries_the_filter_and_the_columns(spark, permits, tmp_path):
     service = logging_to(tmp_path / "log", serving(permits, "permits"))
     found = remote.fetch_issued_permits(spark, service, page_size=5, n_lanes=3)
