@@ -1,25 +1,22 @@
 """A segment-partition self-join that finds the lines within a few edits of an earlier one.
 
-The index of `segment_index` brings together the groups of lines that share a segment. Each line is
-first verified against the earliest line that it meets, which settles most near copies with one
-comparison. Only the others are held against all earlier lines of their groups, in blocks of bounded
-size and up to their first match. No pair is stored, and nothing depends on a broadcast.
+The index of `segment_index` brings together the groups of lines that share a segment, and a task
+searches each group. In a crowded group, every line is first held against the earliest alone, which
+settles most near copies. The others are regrouped by what is rare in them, and searched in blocks
+of bounded size. No pair is stored, and nothing that is broadcast grows beyond a fixed size.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import chain, compress, groupby
-from operator import itemgetter
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.edit_distance import code_points, within_edits
+from citydesk.llm.line_cells import Member, near_lines
 from citydesk.llm.segment_index import CLASS_BITS, meetings_in, parcels_of
+from citydesk.operators.bloom import probably_listed
 from citydesk.operators.frames import stack
-from citydesk.operators.joins import join_large, join_summary, lookup_side
+from citydesk.operators.joins import join_large, join_summary
 from citydesk.storage import scratch_table
 
 # With more, a line's partners could lie further away than the length class above its own.
@@ -29,18 +26,14 @@ MAX_EDIT_PERCENT = 10
 CROWDED_LINES = 2_048
 
 # The length classes take turns in this many shuffles, which divides the disk that the index needs.
-_N_WAVES = 4
+_N_WAVES = 5
 
-# The text that fills a bucket of the index with some four megabytes.
+# The text that fills a bucket of the index with some five megabytes.
 _CHARS_PER_BUCKET = 1_500_000
 
 # A crowded group is divided by substrings of this length.
 _GRAM_CHARS = 4
 
-_ID_BYTES = 48
-_CHARS_AT_ONCE = 1 << 21
-_N_LETTER_BINS = 64
-
 
 def edits_allowed(longer: Column, percent: int) -> Column:
     """The edits that may lie between two lines, by the length of the `longer`."""
@@ -68,13 +61,13 @@ def _members(lines: DataFrame, percent: int) -> DataFrame:
         visits = searching.select("line_no", "line", F.explode(class_nos).alias("class_no"))
         parcels = visits.where(F.col("class_no") % _N_WAVES == no).mapInArrow(
             lambda batches: parcels_of(batches, percent, n_buckets),
-            "bucket bigint, salt bigint, first_no bigint, entries binary",
+            "bucket bigint, salt bigint, first_no bigint, entries binary, contexts binary",
         )
         return parcels.groupBy("bucket", "salt").applyInArrow(
             lambda bucket: meetings_in(bucket, percent), "group bigint, line_no bigint"
         )
 
-    met = stack([scratch_table(wave(no)) for no in range(_N_WAVES)])
+    met = stack([scratch_table(wave(no).distinct()) for no in range(_N_WAVES)])
     return met.where("group >= 0").unionByName(_by_least_line(met.where("group < 0"))).distinct()
 
 
@@ -84,23 +77,20 @@ def _by_least_line(members: DataFrame, named_by: DataFrame | None = None) -> Dat
     return join_summary(members, names, ["group"]).select(F.col("name").alias("group"), "line_no")
 
 
-def _near_the_first(texts: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """For each `line_no`, the earliest line that it meets as `first`, and whether it `is_near`."""
+def _with_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored `members` with their lines' columns. Hardly any other line is shuffled."""
+    return join_large(members, probably_listed(lines, members, ["line_no"]), ["line_no"])
 
-    def are_near(lines: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(*(map(code_points, side.to_pylist()) for side in (lines, others)))
-        bounded = ((a, b, max(len(a), len(b)) * percent // 100) for a, b in pairs)
-        return pa.array(np.isin(np.arange(len(lines)), list(_verified(enumerate(bounded), set()))))
 
-    pairs = later.groupBy("line_no").agg(F.min("first")["line_no"].alias("first"))
-    own, others = texts.select("line_no", "line"), texts.selectExpr("line_no first", "line other")
-    both = join_large(join_large(pairs, own, ["line_no"]), others, ["first"])
-    is_near = F.arrow_udf(are_near, "boolean")("line", "other")
-    return both.select("line_no", "first", is_near.alias("is_near"))
+def _search(cells: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The `line_no` of each wanted member that is near an earlier rival in its `cell`."""
+    members = _with_lines(scratch_table(cells), lines).repartition("cell")
+    in_order = members.sortWithinPartitions("cell", "place", "is_rival").select(*Member._fields)
+    return scratch_table(in_order.mapInArrow(partial(near_lines, percent=percent), "line_no long"))
 
 
 def _by_rare_grams(
-    wanted: DataFrame, rivals: DataFrame, texts: DataFrame, percent: int
+    wanted: DataFrame, rivals: DataFrame, lines: DataFrame, percent: int
 ) -> tuple[DataFrame, DataFrame]:
     """Regroup the `wanted` lines of crowds and their `rivals`, losing no pair.
 
@@ -112,7 +102,7 @@ def _by_rare_grams(
         starts = F.sequence(F.lit(0), F.col("length") - _GRAM_CHARS, F.lit(step))
         gram = F.substring("points", 4 * F.col("start") + 1, 4 * _GRAM_CHARS)
         return (
-            join_large(members, texts, ["line_no"])
+            _with_lines(members, lines)
             .withColumn("points", F.encode("line", "UTF-32"))
             .withColumn("start", F.explode(starts))
             .withColumns({"crowd": F.col("group"), "group": F.xxhash64("group", gram)})
@@ -141,62 +131,20 @@ def _in_blocks(wanted: DataFrame, rivals: DataFrame, block_lines: int) -> DataFr
     return (
         join_summary(roles, n_blocks, ["group"])
         .withColumn("other", F.explode(others))
-        .select(F.xxhash64("group", blocks).alias("cell"), "line_no", "is_rival")
+        .withColumns({"cell": F.xxhash64("group", blocks), "is_wanted": ~is_rival})
+        .select("cell", "line_no", "is_wanted", "is_rival")
     )
 
 
-def _candidates(cell: list[tuple], percent: int, found: set[int]) -> Iterator[tuple[int, tuple]]:
-    """Each wanted line of a cell with the rivals before it that its letters do not rule out.
-
-    An edit adds at most one letter and removes at most one.
-    """
-    points = [code_points(line) for *_, line in cell]
-    letters = np.array([np.bincount(x % _N_LETTER_BINS, minlength=_N_LETTER_BINS) for x in points])
-    lengths, rivals = letters.sum(axis=1), []
-    for no, (_, line_no, is_rival, _) in enumerate(cell):
-        if is_rival:
-            rivals.append(no)
-        elif rivals and line_no not in found:
-            bounds = np.maximum(lengths[rivals], lengths[no]) * percent // 100
-            apart = abs(letters[rivals] - letters[no]).sum(axis=1)
-            for at in np.flatnonzero(apart + abs(lengths[rivals] - lengths[no]) <= 2 * bounds):
-                yield line_no, (points[no], points[rivals[at]], int(bounds[at]))
-
-
-def _verified(candidates: Iterable[tuple[int, tuple]], found: set[int]) -> set[int]:
-    """Add to `found` the number of each candidate whose pair is within its bound."""
-    nos, pairs, n_chars = [], [], 0
-    for no, pair in chain(candidates, [(None, None)]):
-        if pair and no not in found:
-            nos.append(no)
-            pairs.append(pair)
-            n_chars += len(pair[0])
-        if not pair or n_chars >= _CHARS_AT_ONCE:
-            found.update(compress(nos, within_edits(pairs)))
-            nos, pairs, n_chars = [], [], 0
-    return found
-
-
-def _near_any(
-    texts: DataFrame, wanted: DataFrame, members: DataFrame, percent: int, crowded_lines: int
+def _near_in_crowds(
+    crowds: DataFrame, lines: DataFrame, percent: int, crowded_lines: int
 ) -> DataFrame:
-    """The `line_no` of each `wanted` line that is near any earlier member of its `group`."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, found = (row for batch in batches for row in zip(*batch.to_pydict().values())), set()
-        cells = (list(cell) for _, cell in groupby(rows, itemgetter(0)))
-        _verified((pair for cell in cells for pair in _candidates(cell, percent, found)), found)
-        yield pa.record_batch({"line_no": pa.array(list(found), pa.int64())})
-
-    rivals = join_summary(members, wanted.select("group").distinct(), ["group"])
-    is_crowded = F.col("n_members") > crowded_lines
-    sides = [side.where(~is_crowded).select("group", "line_no") for side in (wanted, rivals)]
-    if not wanted.where(is_crowded).isEmpty():
-        crowds = (side.where(is_crowded).select("group", "line_no") for side in (wanted, rivals))
-        sides = map(DataFrame.unionByName, sides, _by_rare_grams(*crowds, texts, percent))
-    cells = join_large(_in_blocks(*sides, crowded_lines), texts, ["line_no"])
-    in_order = cells.repartition("cell").sortWithinPartitions("cell", "place", "is_rival")
-    return in_order.select("cell", "line_no", "is_rival", "line").mapInArrow(search, "line_no long")
+    placed = _with_lines(crowds, lines.select("line_no", "place"))
+    firsts = placed.groupBy("group").agg(F.min_by("line_no", "place").alias("line_no"))
+    copies = _search(_in_blocks(crowds, firsts, crowded_lines), lines, percent)
+    undecided = scratch_table(join_large(crowds, copies, ["line_no"], "left_anti"))
+    cells = _in_blocks(*_by_rare_grams(undecided, crowds, lines, percent), crowded_lines)
+    return copies.union(_search(cells, lines, percent))
 
 
 def near_an_earlier_line(
@@ -207,19 +155,13 @@ def near_an_earlier_line(
     `lines` is a stored table of distinct lines: `line_no`, `line`, its `length` and its `place`.
     """
     members = scratch_table(_members(lines, percent))
-    meeting = lookup_side(scratch_table(members.select("line_no").distinct()), _ID_BYTES)
-    needed = lines.select("line_no", "line", "length", "place")
-    texts = scratch_table(needed.join(meeting, "line_no"))
-    placed = join_large(members, texts.select("line_no", "place"), ["line_no"])
-    groups = placed.groupBy("group").agg(
-        F.min(F.struct("place", "line_no")).alias("first"), F.count("*").alias("n_members")
+    sizes = members.groupBy("group").count()
+    crowded = scratch_table(sizes.where(F.col("count") > crowded_lines).drop("count"))
+    cells = join_summary(members, crowded, ["group"], "left_anti").selectExpr(
+        "`group` AS cell", "line_no", "true AS is_wanted", "true AS is_rival"
     )
-    members = scratch_table(join_summary(members, groups, ["group"]))
-    later = members.where(F.col("line_no") != F.col("first.line_no"))
-
-    tried = scratch_table(_near_the_first(texts, later, percent))
-    failed = tried.where(~F.col("is_near")).select("line_no", F.col("first").alias("tried"))
-    has_others = (F.col("n_members") > 2) | (F.col("first.line_no") != F.col("tried"))
-    wanted = scratch_table(join_large(later, failed, ["line_no"]).where(has_others))
-    rest = _near_any(texts, wanted, members, percent, crowded_lines)
-    return tried.where("is_near").select("line_no").union(rest)
+    near = _search(cells, lines, percent)
+    if crowded.isEmpty():
+        return near
+    crowds = scratch_table(join_summary(members, crowded, ["group"]))
+    return near.union(_near_in_crowds(crowds, lines, percent, crowded_lines))

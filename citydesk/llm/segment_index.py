@@ -6,13 +6,15 @@ near its old position. Lines of about one length form a class and are cut alike.
 
 A substring as wide as a segment is known by its core, the slightly shorter stretch in it that has
 the least hash. Neighbouring substrings share their core, so probing with all of a line's substrings
-takes only a third as many entries. An entry is 64 bits, and entries travel in packed parcels.
+takes only a third as many entries. An entry is 64 bits, with 16 more for the characters around its
+core, and entries travel in packed parcels.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from citydesk.llm.edit_distance import code_points
@@ -20,20 +22,25 @@ from citydesk.llm.edit_distance import code_points
 # Lengths that agree in this many leading bits form a class.
 CLASS_BITS = 3
 
-# The entries of a key that one batch of lines holds this often are not sent to a single task.
-HOT_ENTRIES = 16
+# A key is hot if its entries in one batch of lines are this share of a bucket's, and this many.
+HOT_SHARE = 0.1
+_LEAST_HOT_ENTRIES = 16
 
 # Each field of an entry, as its lowest bit and its number of bits. Position and length are shares
 # of the class's greatest length, and `line` is added to the number that its parcel starts from.
+# `segment` is 0 for a mere probe, and else tells how far the segment reaches beyond its core.
 _FIELDS = {
     "line": (0, 16),
-    "is_segment": (16, 1),
-    "length": (17, 7),
-    "position": (24, 8),
-    "is_hot": (32, 1),
-    "key": (33, 31),
+    "segment": (16, 5),
+    "length": (21, 6),
+    "position": (27, 7),
+    "is_hot": (34, 1),
+    "key": (35, 29),
 }
 
+# An entry's context has two bits for each of this many characters on either side of the core.
+_MARGIN = 4
+
 # The fraction of the golden ratio in 64 bits, which spreads its multiples evenly.
 _MIXER = 0x9E3779B97F4A7C15
 _CHARS_AT_ONCE = 1 << 16
@@ -70,38 +77,52 @@ def _gram_hashes(points: np.ndarray, width: int) -> np.ndarray:
     return _sliding(lambda a, b: a * next(factors) + b, points * np.uint64(_MIXER), width)
 
 
+def _contexts(points: np.ndarray, cores: np.ndarray, core_chars: int) -> np.ndarray:
+    marks = np.pad((points * np.uint32(_MIXER >> 32) >> 30).astype(np.uint8), _MARGIN)
+    shifts = iter((2, 4))
+    margins = _sliding(lambda a, b: a | b << next(shifts), marks, _MARGIN)
+    return margins.take(cores) | margins[core_chars + _MARGIN :].take(cores).astype(np.uint16) << 8
+
+
+def _context_mask(segment: int) -> int:
+    """The bits of a context that lie within a segment."""
+    before, after = divmod(segment - 1, _MARGIN + 1)
+    return (1 << 2 * (_MARGIN + after)) - (1 << 2 * (_MARGIN - before))
+
+
 def _entries(
     lines: list[str], offsets: np.ndarray, class_no: int, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of lines under one class, and 32 further bits of each one's key.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of lines under one class, their contexts, and 32 further bits of their keys.
 
     Lines of the class mark the cores of their segments. Shorter lines only probe.
     """
     least, most = class_lengths(class_no)
     width = 100 * least // (least * percent + 100)
-    n_cores = width // 4 + 1
+    slack, points = min(width // 4, _MARGIN), code_points("".join(lines))
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
     starts = np.cumsum(lengths) - lengths
-    hashes = _gram_hashes(code_points("".join(lines)), width - n_cores + 1)
-    of_substrings = np.pad(_sliding(np.minimum, hashes, n_cores), n_cores - 1)
-    cores = np.flatnonzero(hashes == _sliding(np.maximum, of_substrings, n_cores))
+    hashes = _gram_hashes(points, width - slack)
+    of_substrings = np.pad(_sliding(np.minimum, hashes, slack + 1), slack)
+    cores = np.flatnonzero(hashes == _sliding(np.maximum, of_substrings, slack + 1))
 
     n_segments = np.where(lengths >= least, lengths * percent // 100 + 1, 0)
-    before = np.cumsum(n_segments) - n_segments
-    segments = np.repeat(starts - before * width, n_segments) + np.arange(n_segments.sum()) * width
-    is_segment = np.zeros(len(hashes), bool)
-    is_segment[segments + sliding_window_view(hashes, n_cores)[segments].argmin(axis=1)] = True
+    earlier = np.cumsum(n_segments) - n_segments
+    segments = np.repeat(starts - earlier * width, n_segments) + np.arange(n_segments.sum()) * width
+    before = sliding_window_view(hashes, slack + 1)[segments].argmin(axis=1)
+    reaches = np.zeros(len(hashes), np.uint8)
+    reaches[segments + before] = 1 + before * (_MARGIN + 1) + slack - before
 
     def share(field: str, chars: np.ndarray) -> np.ndarray:
         return _put(field, chars * ((1 << _FIELDS[field][1]) / (most + 1)))
 
     per_line = np.diff(np.searchsorted(cores, starts), append=len(cores))
-    keys = hashes[cores] + np.uint64(class_no)
+    keys = hashes.take(cores) + np.uint64(class_no)
     keys = (keys ^ (keys >> 32)) * np.uint64(_MIXER)
     entries = np.repeat(_put("line", offsets) | share("length", lengths), per_line)
     entries |= share("position", cores - np.repeat(starts, per_line))
-    entries |= _put("is_segment", is_segment[cores]) | _put("key", _get(keys, "key"))
-    return entries, keys.astype(np.uint32)
+    entries |= _put("segment", reaches.take(cores)) | _put("key", _get(keys, "key"))
+    return entries, _contexts(points, cores, width - slack), keys.astype(np.uint32)
 
 
 def _frequent(entries: np.ndarray, at_least: int) -> np.ndarray:
@@ -109,22 +130,29 @@ def _frequent(entries: np.ndarray, at_least: int) -> np.ndarray:
     keys = _get(entries, "key").astype(np.uint32)
     in_order = np.sort(keys)
     ahead = in_order[at_least - 1 :]
-    found = np.unique(ahead[ahead == in_order[: len(ahead)]])
+    found = ahead[ahead == in_order[: len(ahead)]]
+    if not len(found):
+        return found
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[found & (len(sieve) - 1)] = True
     passed = np.flatnonzero(sieve.take(keys & (len(sieve) - 1)))
-    return passed[np.isin(keys[passed], found)]
+    return passed[found.take(np.searchsorted(found, keys[passed]), mode="clip") == keys[passed]]
 
 
-def _parcels(entries: np.ndarray, buckets: np.ndarray, first_no: int, salt: int) -> pa.RecordBatch:
-    in_order = entries.take(np.argsort(buckets, kind="stable"))
-    sizes = np.bincount(buckets)
+def _parcels(columns: Sequence[np.ndarray], first_no: int, salt: int) -> pa.RecordBatch:
+    """Columns of entries, contexts and buckets, packed into a row per bucket."""
+    entries, contexts, buckets = columns
+    order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
     filled = np.flatnonzero(sizes)
-    borders = np.append(0, np.cumsum(sizes[filled]) * entries.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(in_order)]
+    borders = np.append(0, np.cumsum(sizes[filled])).astype(np.int32)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = map(pa.py_buffer, (borders * values.itemsize, values.take(order)))
+        return pa.Array.from_buffers(pa.binary(), len(filled), [None, *buffers])
+
     same = {"salt": np.full(len(filled), salt), "first_no": np.full(len(filled), first_no)}
-    packed = pa.Array.from_buffers(pa.binary(), len(filled), buffers)
-    return pa.record_batch({"bucket": filled, **same, "entries": packed})
+    contents = {"entries": packed(entries), "contexts": packed(contexts)}
+    return pa.record_batch({"bucket": filled, **same, **contents})
 
 
 def parcels_of(
@@ -146,50 +174,64 @@ def parcels_of(
                 for rows in (own[at : at + step] for at in range(0, len(own), step)):
                     texts = [lines[row] for row in rows]
                     parts.append(_entries(texts, offsets[rows], class_no, percent))
-            entries, spare_bits = map(np.concatenate, zip(*parts))
+            entries, contexts, spare_bits = map(np.concatenate, zip(*parts))
             buckets = (spare_bits % n_buckets).astype(np.min_scalar_type(n_buckets))
-            if len(hot := _frequent(entries, HOT_ENTRIES)):
+            columns = entries, contexts, buckets
+            hot_entries = max(int(HOT_SHARE * len(entries) / n_buckets), _LEAST_HOT_ENTRIES)
+            if len(hot := _frequent(entries, hot_entries)):
                 entries[hot] |= _put("is_hot", 1)
-                yield _parcels(entries[hot], buckets[hot], first_no, line_nos[in_run][0])
+                yield _parcels([column[hot] for column in columns], first_no, line_nos[in_run][0])
                 whole_keys = _get(entries[hot], "key") << 32 | buckets[hot]
                 salted = np.delete(hot, np.unique(whole_keys, return_index=True)[1])
-                entries, buckets = np.delete(entries, salted), np.delete(buckets, salted)
-            yield _parcels(entries, buckets, first_no, salt=-1)
+                columns = [np.delete(column, salted) for column in columns]
+            yield _parcels(columns, first_no, salt=-1)
 
 
 def _split(groups: np.ndarray, entries: np.ndarray, field: str, percent: int) -> np.ndarray:
     """Number the groups anew, dividing each wherever `field` leaves a gap that no edits bridge."""
-    values = _get(entries, field).astype(np.int64)
-    order = np.lexsort((values, groups))
-    reach = (percent << _FIELDS[field][1]) // 100 + 1
-    is_first = (np.diff(groups[order]) != 0) | (np.diff(values[order]) > reach)
-    divided = np.empty(len(groups), np.int64)
-    divided[order] = np.append(0, np.cumsum(is_first))[: len(groups)]
+    n_bits = _FIELDS[field][1]
+    places = groups << (n_bits + 1) | _get(entries, field).astype(np.int64)
+    order, divided = np.argsort(places), np.zeros(len(groups), np.int64)
+    divided[order[1:]] = np.cumsum(np.diff(places[order]) > (percent << n_bits) // 100 + 1)
     return divided
 
 
+def _meeting(groups: np.ndarray, line_nos: np.ndarray, is_segment: np.ndarray) -> np.ndarray:
+    """For each entry, its group's least line if the group has two lines and a segment, else -1."""
+    least, greatest = np.full(len(groups), np.iinfo(np.int64).max), np.zeros(len(groups), np.int64)
+    np.minimum.at(least, groups, line_nos)
+    np.maximum.at(greatest, groups, line_nos)
+    has_segment = np.bincount(groups, is_segment, len(groups)) > 0
+    return np.where(has_segment & (least != greatest), least, -1)[groups]
+
+
 def meetings_in(parcels: pa.Table, percent: int) -> pa.Table:
     """The `line_no` of each line that meets another at a segment in one bucket, by `group`.
 
-    A group is named after its least line, so the many segments that two near copies share give one
-    group. A hot key is seen here only in part, and so is a group under a negative name of its own.
+    Entries meet if their keys are equal, their positions and lengths near, and their contexts alike
+    as far as a segment reaches. A group is named after its least line, so the many segments that
+    two near copies share give one group. A hot key is seen here only in part, and so is a group
+    under a negative name of its own.
     """
-    packed = [np.frombuffer(parcel.as_buffer(), np.uint64) for parcel in parcels["entries"]]
-    entries = np.concatenate(packed)
+
+    def unpacked(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(parcel.as_buffer(), kind) for parcel in parcels[name]])
+
+    entries = unpacked("entries", np.uint64)
     is_salted = parcels["salt"][0].as_py() >= 0
     shared = np.arange(len(entries)) if is_salted else _frequent(entries, 2)
-    parcel_nos = np.searchsorted(np.cumsum(list(map(len, packed))), shared, side="right")
-    entries = entries[shared]
-    line_nos = parcels["first_no"].to_numpy()[parcel_nos] + _get(entries, "line").astype(np.int64)
-    keys = _get(entries, "key").astype(np.int64)
-    is_hot = np.isin(keys, keys[_get(entries, "is_hot") == 1])
+    ends = np.cumsum(pc.binary_length(parcels["entries"]).to_numpy()) // entries.itemsize
+    first_nos = parcels["first_no"].to_numpy()[np.searchsorted(ends, shared, side="right")]
+    entries, contexts = entries[shared], unpacked("contexts", np.uint16)[shared]
+    line_nos, keys = first_nos + _get(entries, "line").astype(int), _get(entries, "key").astype(int)
+    is_hot, segments = np.isin(keys, keys[_get(entries, "is_hot") == 1]), _get(entries, "segment")
 
     groups = _split(_split(keys, entries, "position", percent), entries, "length", percent)
-    least, greatest = np.full(len(groups), np.iinfo(np.int64).max), np.zeros(len(groups), np.int64)
-    np.minimum.at(least, groups, line_nos)
-    np.maximum.at(greatest, groups, line_nos)
-    has_segment = np.isin(groups, groups[_get(entries, "is_segment") == 1])
-    meets = is_hot | (has_segment & (least != greatest)[groups])
-    hot_names = ~(parcels["bucket"][0].as_py() << _FIELDS["key"][1] | keys)
-    names = np.where(is_hot, hot_names, least[groups])
+    names, meets = _meeting(groups, line_nos, segments > 0), is_hot.copy()
+    near = np.flatnonzero((names >= 0) & ~is_hot)
+    groups, contexts, near_nos, segments = (x[near] for x in (groups, contexts, line_nos, segments))
+    for segment in np.unique(segments[segments > 0]).tolist():
+        _, alike = np.unique(groups << 16 | contexts & _context_mask(segment), return_inverse=True)
+        meets[near[_meeting(alike, near_nos, segments == segment) >= 0]] = True
+    names[is_hot] = ~(parcels["bucket"][0].as_py() << _FIELDS["key"][1] | keys[is_hot])
     return pa.table({"group": names[meets], "line_no": line_nos[meets]})

@@ -139,7 +139,7 @@ def test_awkward_deep_and_long_pages(spark):
 
 
 def test_a_model_fitted_from_nothing_extracts_held_out_pages(spark):
-    pages = [*map(labelled_page, range(300)), (None, None)]
+    pages = [*map(labelled_page, range(2_000)), (None, None)]
     labelled = spark.createDataFrame(pages, "html string, text string")
     fitted, text = fit_block_model(labelled, prior=BLANK), f"Title\n\n{A}\n\nShort\n\n{B}"
     for page in LAYOUTS.values():

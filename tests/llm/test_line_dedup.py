@@ -121,7 +121,7 @@ def test_near_lines_meet_at_a_segment_across_all_length_classes(percent):
 
 
 def test_a_key_that_is_hot_in_one_task_still_meets_the_lines_of_others():
-    lines = [(no, f"{prose(0, 5)} {no:03d}") for no in range(81)]
+    lines = [(no, f"{prose(0, 4)} {no:03d}") for no in range(81)]
     groups = groups_met([lines[:40], lines[40:80], lines[80:]], 5)
     assert min(set.intersection(*(groups[no] for no, _ in lines))) < 0
 
