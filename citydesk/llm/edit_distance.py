@@ -11,8 +11,11 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# The band starts at this many edits and doubles, so the work follows the true distance.
-FIRST_BAND_EDITS = 16
+# The band starts at this many edits at most and doubles, so the work follows the true distance.
+FIRST_BAND_EDITS = 128
+
+# Bands are widened in steps of this size, so that more pairs share one.
+_REACH_STEP = 4
 
 # Code points that no text has: one above the first row, and one with which all texts go on.
 _ABOVE, _BEYOND = 0x110000, 0x110001
@@ -40,28 +43,28 @@ def _differing_middles(a: np.ndarray, b: np.ndarray) -> Pair:
     return longer[head : len(longer) - tail], shorter[head : len(shorter) - tail]
 
 
-def banded_distances(pairs: Sequence[Pair], band_edits: int) -> np.ndarray:
-    """Each pair's edit distance if that is at most `band_edits`, and else a greater number.
+def _within_band(pairs: Sequence[Pair], bounds: Sequence[int], reach: int) -> np.ndarray:
+    """Whether each pair is within its bound by edits that shift no character beyond `reach`.
 
-    In column j of a distance matrix, bit k of its lane stands for row j - band_edits + k. `rises`
+    In column j of a distance matrix, bit k of its lane stands for row j - reach + k. `rises`
     and `falls` mark the rows that are one more or one less than the row above. A spare bit between
-    the lanes takes the carry. The lengths of a pair differ by no more than `band_edits`.
+    the lanes takes the carry. The lengths of a pair differ by no more than `reach`.
     """
-    lane, n_columns = 2 * band_edits + 2, max(len(shorter) for _, shorter in pairs)
+    lane, n_columns = 2 * reach + 2, max(len(shorter) for _, shorter in pairs)
     rows = np.full((len(pairs), n_columns + lane), _BEYOND, np.uint32)
     columns = np.full((n_columns, len(pairs), 1), _BEYOND, np.uint32)
-    rows[:, :band_edits] = _ABOVE
+    rows[:, :reach] = _ABOVE
     for no, (longer, shorter) in enumerate(pairs):
-        rows[no, band_edits : band_edits + len(longer)] = longer
+        rows[no, reach : reach + len(longer)] = longer
         columns[: len(shorter), no, 0] = shorter
     windows = sliding_window_view(rows, lane, axis=1).swapaxes(0, 1)[:n_columns]
 
     n_bits = len(pairs) * lane
     every_lane = ((1 << n_bits) - 1) // ((1 << lane) - 1)
-    band, falls = (every_lane * ((1 << width) - 1) for width in (lane - 1, band_edits))
+    band, falls = (every_lane * ((1 << width) - 1) for width in (lane - 1, reach))
     rises = band ^ falls
     distances = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
-    last_diagonal = np.arange(len(pairs)) * lane + band_edits + distances
+    last_diagonal = np.arange(len(pairs)) * lane + reach + distances
     step = max(_CELLS_AT_ONCE // n_bits, 1)
     for at in range(0, n_columns, step):
         is_equal = np.equal(windows[at : at + step], columns[at : at + step], order="C")
@@ -75,26 +78,29 @@ def banded_distances(pairs: Sequence[Pair], band_edits: int) -> np.ndarray:
             outcomes += unchanged.to_bytes(len(column), "little")
         on_diagonal = np.frombuffer(outcomes, np.uint8).reshape(packed.shape)[:, last_diagonal // 8]
         distances += np.count_nonzero(~on_diagonal & (1 << last_diagonal % 8), axis=0)
-        if distances.min() > band_edits:
+        if (distances > bounds).all():
             break
-    return distances
+    return distances <= bounds
 
 
 def within_edits(pairs: Sequence[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     """For each two texts' `code_points` and a bound, whether so many edits turn one into the other.
 
-    An edit inserts, deletes or replaces one code point.
+    An edit inserts, deletes or replaces one code point. A shift beyond the difference in length has
+    to be undone again, so the band needs to reach only halfway from there to the bound.
     """
     is_within = np.zeros(len(pairs), bool)
     middles = {no: _differing_middles(a, b) for no, (a, b, _) in enumerate(pairs)}
     band_edits = FIRST_BAND_EDITS
     while middles:
-        alike = defaultdict(list)
+        alike = defaultdict(dict)
         for no, (longer, shorter) in middles.items():
             if len(longer) - len(shorter) <= (edits := min(pairs[no][2], band_edits)):
-                alike[edits, len(shorter).bit_length()].append(no)
-        for (edits, _), nos in alike.items():
-            is_within[nos] = banded_distances([middles[no] for no in nos], edits) <= edits
+                n_steps = (edits + len(longer) - len(shorter)) // (2 * _REACH_STEP) + 1
+                alike[n_steps * _REACH_STEP - 1, len(shorter).bit_length()][no] = edits
+        for (reach, _), bounds in alike.items():
+            chosen = [middles[no] for no in bounds]
+            is_within[list(bounds)] = _within_band(chosen, list(bounds.values()), reach)
         undecided = (no for no in middles if pairs[no][2] > band_edits and not is_within[no])
         middles, band_edits = {no: middles[no] for no in undecided}, 2 * band_edits
     return is_within

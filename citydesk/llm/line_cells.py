@@ -67,7 +67,7 @@ def _verify(pairs: Iterable[tuple[Member, Member]], percent: int, found: set[int
 def near_lines(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The `line_no` of each wanted member with a near rival. Members come by cell, earliest first.
 
-    Most near copies match their first candidate, so the others wait until those are verified.
+    Most near copies match an early candidate, so these are verified in turns of doubling size.
     """
     members = (Member(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
     cells = (list(cell) for _, cell in groupby(members, attrgetter("cell")))
@@ -75,6 +75,8 @@ def near_lines(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
     sized = ((len(own.line) + len(rivals), (own, rivals)) for own, rivals in candidates)
     found: set[int] = set()
     for chunk in _in_chunks(sized):
-        _verify(((own, rivals[0]) for own, rivals in chunk), percent, found)
-        _verify(((own, other) for own, rivals in chunk for other in rivals[1:]), percent, found)
+        n_tried = 0
+        while chunk := [(own, rivals) for own, rivals in chunk if len(rivals) > n_tried]:
+            turn = slice(n_tried, n_tried := 2 * n_tried + 1)
+            _verify(((own, one) for own, rivals in chunk for one in rivals[turn]), percent, found)
     yield pa.record_batch({"line_no": pa.array(list(found), pa.int64())})

@@ -82,7 +82,9 @@ def groups_met(batches, percent):
     return groups
 
 
-def test_the_banded_distance_agrees_with_the_full_one():
+@pytest.mark.parametrize("first_band", [2, 128])
+def test_the_banded_distance_agrees_with_the_full_one(monkeypatch, first_band):
+    monkeypatch.setattr("citydesk.llm.edit_distance.FIRST_BAND_EDITS", first_band)
     chance, pairs, expected = random.Random(0), [], []
     for _ in range(1_500):
         text = "".join(chance.choices("abé😀", k=chance.choice([0, 1, 3, 9, 150, 300])))
