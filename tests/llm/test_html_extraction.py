@@ -96,6 +96,13 @@ def test_the_cut_restores_a_block_with_a_misleading_name():
     assert main_text(f"{all_gated}<footer>{C}</footer>") == f"Title\n\n{A}\n\n{B}"
 
 
+@pytest.mark.parametrize("later", [[], ["Outlook", C]])
+def test_a_section_headed_like_comments_stays(later):
+    rest = "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(("h2", "p"), later))
+    page = f"<article><h1>Title</h1><p>{A}</p><h2>Responses</h2><p>{B}</p>{rest}</article>"
+    assert main_text(page) == "\n\n".join(["Title", A, "Responses", B, *later])
+
+
 def test_the_default_weights_are_fitted_and_extract_held_out_pages():
     examples = Counter(one for seed in range(2_000) for one in examples_of(*labelled_page(seed)))
     assert BlockModel().weights == pytest.approx(fitted_to(examples, BLANK).weights, abs=0.06)
