@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by cosine, searched through an inverted multi-index.
 
 Equal vectors are collapsed first. Every distinct vector lives in its nearest cell and visits the
-next nearest, as many as the target recall needs. Visitors are verified against a cell's residents
+next nearest, as many as the target recall needs. It makes those visits as a short code, and travels
+whole only to the cells in which the codes cannot rule a link out. Visitors meet a cell's residents
 in blocks, so a crowded cell becomes many tasks, which return only counts and a spanning forest.
 """
 
@@ -13,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ByteType, DoubleType, LongType, StructType
 
 from citydesk.llm.multi_index import MultiIndex, by_width, cells_for_recall, meet, unit_rows
+from citydesk.llm.short_codes import may_link, shorten
 from citydesk.operators.components import connected_components, find_roots
 from citydesk.operators.joins import join_summary, lookup_side
-from citydesk.storage import scratch_table
+from citydesk.storage import releasing_shuffles, scratch_table
 
 MIN_COSINE = 0.98
 
@@ -64,7 +67,7 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """One `node` per digest. Vectors are compared only within a `group` of label and width."""
     return (
         rows.where(F.isnotnull("digest"))
-        .groupBy("digest", F.struct("label", F.size("vector")).alias("group"))
+        .groupBy("digest", F.struct("label", F.size("vector").alias("width")).alias("group"))
         .agg(F.first("vector").alias("vector"), F.min("id").alias("id"), F.count("*").alias("n"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -129,17 +132,31 @@ def _tuned_index(
         n_cells = min(2 * n_cells, index.n_cells)
 
 
-def _visits(nodes: DataFrame, index: MultiIndex, n_cells: int) -> DataFrame:
-    """Each vector once per `cell` that it visits. Those below its home are left to visit it."""
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), n_cells), np.int64)
-        for positions, units in by_width(vectors):
-            cells[positions] = index.nearest_cells(units, n_cells)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_cells, cells.ravel())
 
-    indexed = nodes.select("group", "node", "n", "vector", nearest_cells("vector").alias("cells"))
+def _coded_visits(nodes: DataFrame, index: MultiIndex, n_cells: int) -> DataFrame:
+    """Each node once per `cell` that it visits, with its short code as `vector`, and its `error`.
+
+    Cells below its home are left to visit it.
+    """
+
+    def locate(batches):
+        for batch in batches:
+            for positions, units in by_width(batch["vector"]):
+                codes, errors = shorten(units)
+                found = _lists(index.nearest_cells(units, n_cells)), _lists(codes), errors
+                own = batch.select(["group", "node"]).take(positions).columns
+                yield pa.record_batch([*own, *found], schema.names)
+
+    schema = (
+        StructType([nodes.schema["group"], nodes.schema["node"]])
+        .add("cells", ArrayType(LongType()))
+        .add("vector", ArrayType(ByteType()))
+        .add("error", DoubleType())
+    )
+    indexed = nodes.select("group", "node", "vector").mapInArrow(locate, schema)
     cell, home = F.col("cell"), F.col("cells")[0]
     return (
         scratch_table(indexed)
@@ -149,8 +166,11 @@ def _visits(nodes: DataFrame, index: MultiIndex, n_cells: int) -> DataFrame:
     )
 
 
-def _block_pairs(visits: DataFrame, block_size: int) -> DataFrame:
-    """A row for each block of a cell's `residents` with each block of its `visitors`."""
+def _block_pairs(visits: DataFrame, block_size: int, *fields: str) -> DataFrame:
+    """A row for each block of a `cell`'s `residents` with each block of its `visitors`.
+
+    A member of a block holds `node`, `is_home`, the further `fields` and `vector`.
+    """
     keys = ["group", "cell"]
     sizes = {"n_resident_blocks": F.count_if("is_home"), "n_visitor_blocks": F.count("*")}
     crowded = (
@@ -166,7 +186,7 @@ def _block_pairs(visits: DataFrame, block_size: int) -> DataFrame:
     as_resident = F.transform(F.sequence(F.lit(0), n_visitor - 1), lambda no: F.array(lives_in, no))
     is_home, pair = F.col("is_home"), F.col("pair")
     pairs = F.when(is_home, F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
-    member = F.struct("node", "n", "is_home", "vector")
+    member = F.struct("node", "is_home", *fields, "vector")
     return (
         visits.join(lookup_side(scratch_table(crowded), row_bytes=96), keys, "left")
         .withColumn("pair", F.explode(pairs))
@@ -176,12 +196,12 @@ def _block_pairs(visits: DataFrame, block_size: int) -> DataFrame:
             F.collect_list(F.when(is_home & (pair[0] == lives_in), member)).alias("residents"),
         )
         .where((F.size("residents") > 0) & (F.size("visitors") > 0))
-        .select("visitors", "residents")
+        .select("cell", "visitors", "residents")
     )
 
 
 def _members(blocks: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each block, its members' node numbers, copies, home flags and unit vectors."""
+    """For each block, an array for each of its members' fields, the last as unit vectors."""
     members = blocks.flatten()
     *columns, vectors = members.flatten()
     columns = [column.to_numpy(zero_copy_only=False) for column in columns]
@@ -193,7 +213,41 @@ def _members(blocks: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
         yield *(column[start:end] for column in columns), units
 
 
-def _verify(pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _screen(visits: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """For each `node` that may have a link, the coded `visits` on which it may find one."""
+
+    def screen(batches):
+        for batch in batches:
+            found = []
+            for cell, (a, is_home, a_errors, a_codes), (b, at_home, b_errors, b_codes) in zip(
+                batch["cell"].to_numpy(), _members(batch["visitors"]), _members(batch["residents"])
+            ):
+                near = may_link(a_codes, a_errors, b_codes, b_errors, min_cosine)
+                near &= a[:, None] != b
+                if near.any():
+                    nodes, homes = np.append(a, b), np.append(is_home, at_home)
+                    is_near = np.append(near.any(axis=1), near.any(axis=0))
+                    found.append(np.stack([nodes, np.full_like(nodes, cell), homes])[:, is_near])
+            if found:
+                yield pa.record_batch(list(np.hstack(found)), ["node", "cell", "home"])
+
+    visit = F.struct("cell", (F.col("home") == 1).alias("is_home"))
+    return (
+        _block_pairs(visits, block_size, "error")
+        .mapInArrow(screen, "node bigint, cell bigint, home bigint")
+        .groupBy("node")
+        .agg(F.collect_set(visit).alias("visits"))
+    )
+
+
+def _whole_visits(nodes: DataFrame, screened: DataFrame) -> DataFrame:
+    """The visits that passed the screening, with their nodes' whole vectors."""
+    wanted = lookup_side(scratch_table(screened), row_bytes=96 + 32 * F.size("visits"))
+    whole = nodes.select("group", "node", "n", "vector").join(wanted, "node")
+    return scratch_table(whole).select("group", "node", "n", "vector", F.inline("visits"))
+
+
+def _verify(visits: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
     """For each `node` with links in a pair of blocks: their number, and its `root` there."""
 
     def verify(batches):
@@ -202,7 +256,7 @@ def _verify(pairs: DataFrame, min_cosine: float) -> DataFrame:
             for visitors, residents in zip(
                 _members(batch["visitors"]), _members(batch["residents"])
             ):
-                (a, a_copies, is_home, a_units), (b, b_copies, _, b_units) = visitors, residents
+                (a, is_home, a_copies, a_units), (b, _, b_copies, b_units) = visitors, residents
                 # Residents of one cell visit each other, so their pairs count in one direction.
                 links = (a_units @ b_units.T >= min_cosine) & (~is_home[:, None] | (a[:, None] < b))
                 if links.any():
@@ -213,6 +267,7 @@ def _verify(pairs: DataFrame, min_cosine: float) -> DataFrame:
             if found:
                 yield pa.record_batch(list(np.hstack(found)), ["node", "n_links", "root"])
 
+    pairs = _block_pairs(visits, block_size, "n")
     return pairs.mapInArrow(verify, "node bigint, n_links bigint, root bigint")
 
 
@@ -250,17 +305,20 @@ def find_similar_embeddings(
     There is one result row per input row, and repeated rows link with each other. A null label, or
     a vector that is null, empty, zero or has a null or non-finite component, links with nothing. A
     null id links too, but is a `component_id` only where there is no other. Other columns are
-    ignored.
+    ignored, and an empty table gives an empty one.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
     label = F.col(label_column) if label_column else F.lit(0)
     rows = embeddings.select(id_column, label, vector_column).toDF("id", "label", "vector")
     rows = rows.withColumn("digest", _digest(F.col("label"), F.col("vector")))
-    nodes = scratch_table(_distinct_vectors(rows))
-    index, n_cells, recall = _tuned_index(nodes, min_cosine, settings)
-    pairs = _block_pairs(_visits(nodes, index, n_cells), settings.block_size)
-    summaries = _summaries(nodes, scratch_table(_verify(pairs, min_cosine)))
+    with releasing_shuffles(rows.sparkSession):
+        nodes = scratch_table(_distinct_vectors(rows))
+        index, n_cells, recall = _tuned_index(nodes, min_cosine, settings)
+        screened = _screen(_coded_visits(nodes, index, n_cells), min_cosine, settings.block_size)
+        visits = _whole_visits(nodes, screened)
+        links = scratch_table(_verify(visits, min_cosine, settings.block_size))
+    summaries = _summaries(nodes, links)
 
     component_id = F.coalesce("component_id", "id")
     result = join_summary(rows.select("id", "digest"), summaries, ["digest"], "left").select(

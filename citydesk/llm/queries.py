@@ -126,8 +126,12 @@ def document_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each vector's number of near-duplicates of its label, its group, and whether it is kept."""
-    return embedding_dedup.find_similar_embeddings(read_table(spark, input_dir, "embeddings")).rows
+    """Each vector's number of near-duplicates of its label, its group, and whether it is kept.
+
+    `recall` is the index's, measured against brute force; null if no sampled vector has a link.
+    """
+    groups = embedding_dedup.find_similar_embeddings(read_table(spark, input_dir, "embeddings"))
+    return groups.rows.withColumn("recall", F.lit(groups.recall).cast("double"))
 
 
 def _listed(spans: Column) -> Column:

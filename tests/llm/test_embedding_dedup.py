@@ -7,6 +7,7 @@ import pytest
 from citydesk.llm.embedding_dedup import IndexSettings, find_similar_embeddings
 from citydesk.llm.multi_index import MultiIndex, unit_rows
 from citydesk.llm.queries import embedding_near_duplicates, read_table
+from citydesk.llm.short_codes import may_link, shorten
 from tests.llm.support import bag, least_reachable, with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -42,6 +43,18 @@ def test_the_traversal_lists_cells_from_the_nearest():
         assert (index.nearest_cells(units, n_cells) == expected[:, :n_cells]).all()
 
 
+@pytest.mark.parametrize("width", [1, 2, 32, 768])
+@pytest.mark.parametrize("min_cosine", [-1, 0.5, 0.98, 1])
+def test_short_codes_rule_out_far_pairs_and_never_a_link(width, min_cosine):
+    chance = np.random.default_rng(width)
+    noise = chance.normal(size=(500, width)) * np.geomspace(1e-4, 3, 500)[:, None]
+    units = unit_rows(chance.normal(size=width) + noise)
+    codes, errors = shorten(units)
+    near = may_link(unit_rows(codes), errors, unit_rows(codes), errors, min_cosine)
+    cosines = units @ units.T
+    assert near[cosines >= min_cosine].all() and not near[cosines < min_cosine - 0.05].any()
+
+
 def test_recall_reaches_its_target_and_no_link_is_false(spark, clustered):
     settings = IndexSettings(cell_size=4, block_size=64)
     result = find_similar_embeddings(spark.createDataFrame(clustered, SCHEMA), settings=settings)
@@ -81,4 +94,20 @@ def test_an_empty_table(spark):
 def test_the_sample_embeddings(spark, sample_dir):
     expected = linked_by_all_pairs(read_table(spark, sample_dir, "embeddings").collect())
     found = embedding_near_duplicates(spark, sample_dir).collect()
-    assert {row[0]: row[1:] for row in found} == expected
+    assert {row[0]: row[1:4] for row in found} == expected
+
+
+def test_near_copies_among_the_sample_embeddings_are_found(spark, sample_dir, tmp_path):
+    rows = read_table(spark, sample_dir, "embeddings").collect()
+    chance = np.random.default_rng(3)
+    # Made-up near copies of every fourth vector, on both sides of the threshold.
+    for no, (_, vector, label) in enumerate(rows[::4]):
+        unit, aside = unit_rows(np.array([vector, chance.normal(size=len(vector))]))
+        rows.append((-1 - no, (unit + (0.1, 0.19, 0.3)[no % 3] * aside).tolist(), label))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = linked_by_all_pairs(rows)
+    found = embedding_near_duplicates(spark, str(tmp_path)).collect()
+    n_links = sum(n for n, *_ in expected.values())
+    assert len(found) == len(rows) and n_links > len(rows) / 5
+    assert all(row.n_links <= expected[row.vec_id][0] and row.recall >= 0.99 for row in found)
+    assert sum(row.n_links for row in found) >= 0.97 * n_links
