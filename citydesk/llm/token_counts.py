@@ -1,7 +1,7 @@
 """Token counts through a cache, so that each distinct text is encoded once per tokenizer version.
 
 The cache is a Parquet table of (`content` digest, `n_tokens`), partitioned by the digest of the
-tokenizer. Digests alone decide what is missing from it; texts are never grouped or sorted.
+tokenizer. Digests alone decide what is missing from it; only texts of repeated rows are grouped.
 """
 
 import hashlib
@@ -47,6 +47,9 @@ _WORD_SPLITTERS = [
     },
 ]
 
+# What a 64-bit key takes in a broadcast hash table.
+_KEY_BYTES = 72
+
 # Any run of ASCII white space other than a single space.
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
@@ -131,22 +134,40 @@ def _content_digest(normalized: Column) -> Column:
     return F.unhex(F.sha2(normalized, 256))
 
 
-def _append_misses(texts: DataFrame, tokenizer: TokenizerFile, folder: str) -> None:
-    """Encode one row, its `carrier`, for each content that the cache lacks."""
-    spark = texts.sparkSession
+def distinct_misses(texts: DataFrame, stored: DataFrame) -> DataFrame:
+    """One `text` for each `content` digest that occurs in `texts` (id, text) but not in `stored`.
+
+    A miss is picked out where it lies, by a `carrier` hash of its id. Only where every id of a
+    text is repeated do the rows of one id have to be brought together.
+    """
     texts = with_computed(texts, "content", _content_digest(F.col("text")))
-    texts = texts.withColumn("carrier", F.xxhash64("id", "content"))
+    texts = texts.select("content", "text", F.xxhash64("id", "content").alias("carrier"))
     carriers = scratch_table(
-        texts.groupBy("content")
-        .agg(F.min("carrier").alias("carrier"))
-        .join(shuffled(_stored_counts(spark, folder)), "content", "left_anti")
-        .select("carrier")
+        texts.groupBy("content", "carrier")
+        .count()
+        .groupBy("content")
+        .agg(
+            F.min(F.when(F.col("count") == 1, F.col("carrier"))).alias("single"),
+            F.min("carrier").alias("least"),
+        )
+        .join(shuffled(stored), "content", "left_anti")
+        .select(F.coalesce("single", "least").alias("carrier"), F.isnull("single").alias("repeats"))
     )
-    if carriers.isEmpty():
-        return
-    misses = texts.join(lookup_side(carriers, row_bytes=16), "carrier", "left_semi")
+
+    def carried_by(chosen: DataFrame) -> DataFrame:
+        if chosen.isEmpty():
+            return texts.limit(0)
+        return texts.join(lookup_side(chosen, _KEY_BYTES), "carrier", "left_semi")
+
+    repeated = carried_by(carriers.where("repeats")).dropDuplicates(["content"])
+    return carried_by(carriers.where("NOT repeats")).unionByName(repeated).drop("carrier")
+
+
+def _append_misses(texts: DataFrame, tokenizer: TokenizerFile, folder: str) -> None:
+    spark = texts.sparkSession
+    misses = distinct_misses(texts, _stored_counts(spark, folder))
     counts = misses.select("content", _n_tokens(spark, tokenizer, F.col("text")).alias("n_tokens"))
-    counts.distinct().write.mode("append").parquet(folder)
+    counts.hint("rebalance").write.mode("append").parquet(folder)
 
 
 def count_tokens(
@@ -163,7 +184,8 @@ def count_tokens(
     stopped run leaves it valid.
 
     Every row is returned, repeats and null ids included. A null or empty text has 0 tokens, a long
-    one is never truncated, and an existing `n_tokens` column is replaced.
+    one is never truncated, an existing `n_tokens` column is replaced, and an empty table gives an
+    empty one.
     """
     tokenizer = TokenizerFile.read(tokenizer_path)
     folder = f"{cache_dir}/tokenizer={tokenizer.digest()}"

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from citydesk.errors import InputError
 from citydesk.llm.queries import document_token_counts
-from citydesk.llm.token_counts import TokenizerFile, count_tokens
+from citydesk.llm.token_counts import TokenizerFile, count_tokens, distinct_misses
 from citydesk.llm.workers import Memo, tokenizer_file
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
 
@@ -39,6 +39,15 @@ def test_only_distinct_misses_are_appended(spark, docs_of, output, either_join):
     assert dict(later.select("doc_id", "n_tokens").collect()) == {1: 2, 2: 2, 3: 2, 4: 3}
 
 
+def test_a_miss_is_encoded_once_even_if_its_ids_are_equal_or_null(spark, either_join):
+    copies = [(None, "no id"), (1, "one id"), (2, "two ids"), (3, "two ids"), (4, "known")] * 20
+    others = [(5, "alone"), (6, "mixed"), (6, "mixed"), (7, "mixed")]
+    texts = spark.createDataFrame(copies + others, "id bigint, text string")
+    stored = spark.sql("SELECT unhex(sha2('known', 256)) AS content")
+    misses = sorted(row.text for row in distinct_misses(texts, stored).collect())
+    assert misses == ["alone", "mixed", "no id", "one id", "two ids"]
+
+
 def test_hits_come_from_the_cache_of_the_same_tokenizer_only(spark, docs_of, output):
     docs = docs_of([(1, "red fox")])
     count_tokens(docs, tokenizer_file(WORDS), f"{output}/true")
