@@ -101,7 +101,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     `KINDS` and then by end. What is found undisguised always stays, so spans may overlap.
 
     One pass without a shuffle, in time linear in a text's length. Every row is returned, repeats
-    included. A null or empty text has no spans, and an existing `pii_spans` column is replaced.
+    included. A null or empty text has no spans, an existing `pii_spans` column is replaced, and an
+    empty table gives an empty one.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, is_disguised: boolean>>")

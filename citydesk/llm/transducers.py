@@ -26,7 +26,16 @@ DIGIT_NAMES = (
 # Endings that show "name at host dot ending" to be an address and not a sentence.
 DOMAIN_ENDINGS = (
     "app biz com dev edu example gov info int invalid mil net org test "
-    "ai au br ca ch cn co cz de dk es eu fi fr gr ie io jp kr mx nl nz pl pt ru se uk za"
+    "ai au br ca ch cn co cz de dk es eu fi fr gr ie io jp kr me mx nl nz pl pt ru se tv uk us za"
+)
+
+# Endings that can also carry a sentence on after "dot", and so count only if no word follows.
+WORDLIKE_ENDINGS = "at be in is it no to"
+
+# Words after which "dot" is a noun, as in "at the dot com fair".
+DETERMINERS = frozenset(
+    "a an another any each every her his its my no one our some that the their these this those "
+    "your".split()
 )
 
 # Words that stand for a mark.
@@ -43,7 +52,8 @@ _INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\uf
 _BRACKETED_MARK = re.compile(r" ?(?:[\[({<] ?(at|dot|[@.]) ?[\])}>]|_(at|dot)_) ?", re.I | re.A)
 _SPOKEN_AT = re.compile(
     r" (at|AT|At|@) (?=((?:[A-Za-z0-9-]++(?:\.| \. | (?i:dot) ))+"
-    rf"(?i:{DOMAIN_ENDINGS.replace(' ', '|')}))(?![\w/-]))"
+    rf"(?i:{DOMAIN_ENDINGS.replace(' ', '|')}|(?:{WORDLIKE_ENDINGS.replace(' ', '|')})(?! \w)))"
+    r"(?![\w/-]))"
 )
 _PLAIN_WORD_BEFORE = re.compile(r"(?:\A|\s)\W*[^\W\d_]*\W*\Z")
 _SURE_DIGIT = "|".join(name for name in _DIGITS if name not in _COMMON_WORDS)
@@ -142,7 +152,9 @@ def _at_sign(match: re.Match) -> str:
     word, domain = match.groups()
     before = match.string[max(match.start() - 64, 0) : match.start()]
     stands_out = word == "@" or (word == "AT" and not domain.isupper())
-    is_address = stands_out or " " in domain or not _PLAIN_WORD_BEFORE.search(before)
+    is_phrase = domain.lower().partition(" ")[0] in DETERMINERS
+    is_odd = " " in domain or not _PLAIN_WORD_BEFORE.search(before)
+    is_address = stands_out or (is_odd and not is_phrase)
     return "@" if is_address and not domain.lower().startswith("www") else match[0]
 
 

@@ -57,6 +57,9 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "ann AT example DOT org"),
         ("email", "ann.lee7 at example.com"),
         ("email", "ann at example (dot) net"),
+        ("email", "ann at example dot us"),
+        ("email", "ann at example dot it"),
+        ("email", "ann AT the DOT com"),
         ("email", "ann @ example . com"),
         ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "annа@еxample.cоm"),
@@ -81,6 +84,8 @@ def test_a_disguise_is_mapped_back_to_its_source_characters(kind, disguise):
     [
         "Look at the dot product, or at the dot on the map.",
         "See us at example.com or at www dot example dot org.",
+        "She stared at the dot com bubble, as in 1999 at a dot com fair.",
+        "Aim at red dot in the middle, then at blue dot to finish.",
         "We met at noon. One or two came at five point six.",
         "Version 1.2.3, 300.1.1.1, +1 555 and 4111 1111 1111 1112",
         "Привет, это обычный текст.",
