@@ -64,7 +64,8 @@ def assign_shards(
     gets a shard to itself. Slots have no gaps, and a group's are consecutive, in order of id.
 
     There is one result row per input row, repeats and null ids included. A null text counts as
-    empty, and groups of equal size go by digest. Other columns are ignored; no text is shuffled.
+    empty, and groups of equal size go by digest. Other columns are ignored; no text is shuffled,
+    however long. An empty table gives an empty one.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")

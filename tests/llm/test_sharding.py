@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -24,6 +25,18 @@ def packed_one_by_one(sizes, capacity):
     return chosen
 
 
+def loads_one_by_one(sizes, n_bins):
+    """The loads of `n_bins` bins when every item looks at all of them."""
+    rest = sorted(sizes)
+    while rest and rest[-1] * (n_bins - len(sizes) + len(rest)) > sum(rest):
+        rest.pop()
+    capacity, loads = math.ceil(sum(rest) / (n_bins - len(sizes) + len(rest))), [0] * n_bins
+    for size in sorted(sizes, reverse=True):
+        fitting = [load for load in loads if load + size <= capacity]
+        loads[loads.index(max(fitting, default=min(loads)))] += size
+    return sorted(filter(None, loads))
+
+
 def bins_of_items(*arguments):
     return [run.bin_no for run in best_fit_decreasing(*arguments) for _ in range(run.n_items)]
 
@@ -60,6 +73,16 @@ def test_equal_items_spread_evenly_over_a_fixed_number_of_bins(n_items):
     assert {counts[no] for no in range(40)} <= {n_items // 40, -(-n_items // 40)}
 
 
+@pytest.mark.parametrize("n_docs", [25, 90, 700])
+def test_forty_shards_are_those_of_packing_group_by_group(spark, docs_of, tmp_path, n_docs):
+    texts = [prose(0, 20) if no % 3 == 0 else prose(no % 400, no % 400) for no in range(n_docs)]
+    docs_of(enumerate([*texts, None, ""])).write.parquet(str(tmp_path / "documents.parquet"))
+    groups = Counter([*texts, "", ""])
+    sizes = [(len(text.encode()) + 16) * copies for text, copies in groups.items()]
+    loads = loads_of_gapless_shards(document_shards(spark, str(tmp_path)).collect())
+    assert sorted(loads.values()) == loads_one_by_one(sizes, 40)
+
+
 def test_a_capacity_is_kept_with_as_few_shards_as_the_method_needs(docs_of):
     texts = [prose(no % 90, 5 + no % 90) for no in range(200)]
     sizes = [(len(text.encode()) + 16) * copies for text, copies in Counter(texts).items()]
