@@ -5,7 +5,7 @@ import pytest
 
 from citydesk.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import RULES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,12 @@ def input_of(tmp_path_factory):
     return lambda **tables: write_tables(tmp_path_factory.mktemp("input"), **tables)
 
 
+@pytest.fixture
+def result_of(spark, input_of):
+    """Runs a job on the given tables, with the usual topic rules unless others are given."""
+    return lambda job, **tables: job(spark, input_of(**{"topic_rules": RULES, **tables}))
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

@@ -11,7 +11,6 @@ from citydesk.plans.maps import reports as map_reports
 from citydesk.plans.records import backlog, resolution, summaries
 from citydesk.plans.spatial import overviews
 from tests.support import (
-    RULES,
     at,
     closure,
     incident,
@@ -24,12 +23,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def result_of(spark, input_of):
-    """Runs a job on the given tables, with the usual topic rules unless others are given."""
-    return lambda job, **tables: job(spark, input_of(**{"topic_rules": RULES, **tables}))
-
-
 def test_requests_come_from_complete_pulls_only_and_as_last_fetched(result_of):
     def record(id, source):
         return {"service_request_id": id, "source": source}
