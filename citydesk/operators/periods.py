@@ -41,9 +41,13 @@ class Tally:
     def _times(self) -> list[str]:
         return sorted({self.anchor_time, *(topic.time for topic in self.topics)})
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        """One row per period with one count per topic. No row is copied for its topics."""
-        counts = F.array(*(F.count_if(topic.predicate) for topic in self.topics))
+    def aggregate(self, rows: DataFrame, n_rows: Column | int = 1) -> DataFrame:
+        """One row per period with one count per topic. No row is copied for its topics.
+
+        Rows that were counted before each stand for their `n_rows`.
+        """
+        shares = (F.when(topic.predicate, n_rows).otherwise(0) for topic in self.topics)
+        counts = F.array(*map(F.sum, shares))
         return rows.groupBy(*(self.period.start(time).alias(time) for time in self._times)).agg(
             counts.cast("array<bigint>").alias("counts")
         )

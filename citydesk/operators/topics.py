@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -18,6 +18,18 @@ class Topic:
     time: str
 
 
+# Takes rows at rest, such as one batch of a stream, and returns them with the topics to test them
+# by. Unlike compiled topics, it may join the rows with rules that are too many for a plan.
+Matcher = Callable[[DataFrame], tuple[DataFrame, Sequence[Topic]]]
+
+Topics = Sequence[Topic] | Matcher
+
+
+def matched(rows: DataFrame, topics: Topics) -> tuple[DataFrame, Sequence[Topic]]:
+    """The rows, and topics whose predicates apply to them."""
+    return topics(rows) if callable(topics) else (rows, topics)
+
+
 def any_of(conditions: Sequence[Column]) -> Column:
     """The OR of any number of conditions, as a balanced tree that stays shallow."""
     if len(conditions) <= 1:

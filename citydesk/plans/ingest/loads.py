@@ -4,7 +4,6 @@ A version replaces a stored one only if it was loaded later. So a load can be ap
 and any number of times, and a job that was stopped is simply run again.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from citydesk.functions.dates import month_start
 from citydesk.operators.batches import BACKFILL_BATCHES, arrival_ranges
 from citydesk.operators.frames import stack
-from citydesk.operators.topics import Topic, memberships
+from citydesk.operators.topics import Topics, matched, memberships
 from citydesk.operators.versions import latest_per_key
 from citydesk.sinks.kept_table import KeptTable, KeyedTable
 from citydesk.sources.datasets import OPEN_STATUS, REQUESTS
@@ -82,16 +81,17 @@ class MonthlyRequestCounts:
         "is_open": "boolean",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[Topic]):
+    def __init__(self, spark: SparkSession, folder: str, topics: Topics):
         self._topics = topics
         self.ledger = KeyedTable(spark, f"{folder}/ledger", self._LEDGER, _ID, _newest)
         self.table = KeptTable(spark, f"{folder}/counts", self.SCHEMA)
 
     def apply(self, load: DataFrame) -> None:
+        load, topics = matched(load, self._topics)
         entries = load.select(
             _ID,
             "loaded_at",
-            F.array_compact(memberships(self._topics)).alias("topics"),
+            F.array_compact(memberships(topics)).alias("topics"),
             month_start("requested_datetime").alias("month_start"),
             F.col("status_description").eqNullSafe(OPEN_STATUS).alias("is_open"),
         )
@@ -139,5 +139,5 @@ def incremental_monthly_counts(
     """Keep monthly topic counts of distinct requests right as loads add and correct requests."""
     tables = InputTables(spark, input_dir)
     folder = job_folder(spark, output_dir, "incremental_monthly_counts")
-    counts = MonthlyRequestCounts(spark, folder, tables.topics(REQUESTS))
+    counts = MonthlyRequestCounts(spark, folder, tables.batch_topics(REQUESTS))
     return _backfill(counts, tables.read(REQUESTS.name), n_batches)

@@ -1,7 +1,8 @@
 """From the open-data portal straight to the published maps and trend charts.
 
 The service does the filtering. It is first asked for the newest record of a table or topic, which
-fixes the window, and then for just the rows and columns that the products show.
+fixes the window, and then for just the rows and columns that the products show. Rules that are too
+many for a request are matched by Spark instead, on all rows of the dates that could be shown.
 """
 
 import logging
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from citydesk.errors import IncompleteScanError
 from citydesk.functions.dates import DAY
 from citydesk.operators.frames import small_table, stack
+from citydesk.operators.topics import Topic
 from citydesk.plans.charts.trends import ALL_CHARTS, TrendCharts
 from citydesk.plans.maps.points import ALL_MAPS, PointMaps
 from citydesk.session import side_by_side
@@ -110,8 +112,15 @@ class Portal:
         return scratch_table(table.open(self.configuration.spark))
 
 
-def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date) -> DataFrame:
-    data, maps = family.dataset, family.worded_by(portal.configuration)
+def _map_rows(
+    maps: PointMaps, portal: Portal, run_date: date
+) -> tuple[DataFrame, list[Topic], dict[str, date] | None]:
+    """The fetched rows and their topics, with the anchors if the service could tell them."""
+    data = maps.dataset
+    columns = (*maps.needed_columns, data.neighborhood, *maps.optional)
+    if portal.configuration.has_many_rules(data):
+        dated = portal.fetch(data, columns, [(Condition(data.dated_by, "IS NOT NULL"),)])
+        return *portal.configuration.with_topics(data, dated), None
     topics = portal.configuration.topics(data)
     filters = {topic.name: portal.topic_filter(data, topic.name) for topic in topics}
     dates = portal.newest(data, [(topic.time, filters[topic.name]) for topic in topics])
@@ -125,8 +134,13 @@ def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date
         for one in topics
         if (last := anchors.get(one.name))
     ]
-    columns = (*maps.needed_columns, data.neighborhood, *maps.optional)
-    staged = maps.stage(portal.fetch(data, columns, windows), topics, run_date, anchors)
+    return portal.fetch(data, columns, windows), topics, anchors
+
+
+def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date) -> DataFrame:
+    data, maps = family.dataset, family.worded_by(portal.configuration)
+    rows, topics, anchors = _map_rows(maps, portal, run_date)
+    staged = maps.stage(rows, topics, run_date, anchors)
     maps.publish(staged, folder, run_date)
     names = {"anchor_date": "date", data.record_id: "record_id", "incident_address": "address"}
     points = staged.rows.withColumnsRenamed(names)
@@ -134,25 +148,23 @@ def _publish_maps(family: PointMaps, portal: Portal, folder: str, run_date: date
 
 
 def _publish_charts(charts: TrendCharts, portal: Portal, folder: str, run_date: date) -> DataFrame:
-    data = charts.dataset
-    topics = portal.configuration.topics(data, trend_only=True)
-    filters = {topic.name: portal.topic_filter(data, topic.name, True) for topic in topics}
-    scope = filters[topics[0].name] if charts.anchor_within_topic else ()
+    data, tables = charts.dataset, portal.configuration
+    if tables.has_many_rules(data):
+        wanted = [(data.dated_by, ())]
+    else:
+        compiled = tables.topics(data, trend_only=True)
+        wanted = [(one.time, portal.topic_filter(data, one.name, True)) for one in compiled]
+    scope = wanted[0][1] if charts.anchor_within_topic else ()
     [anchor] = portal.newest(data, [(charts.anchor_time, scope)])
     end = min(anchor, run_date) if anchor and charts.clamp else anchor or run_date
     months = [
-        (
-            *filters[one.name],
-            _from(one.time, charts.start(run_date)),
-            _before(one.time, end.replace(day=1)),
-        )
-        for one in topics
+        (*where, _from(time, charts.start(run_date)), _before(time, end.replace(day=1)))
+        for time, where in wanted
     ]
     columns = (charts.anchor_time, *charts.required, *data.rule_columns.values())
-    counts = materialize(
-        charts.count(portal.fetch(data, columns, months), topics, run_date, anchor)
-    )
-    charts.publish(counts, portal.configuration, folder, run_date)
+    rows, topics = tables.with_topics(data, portal.fetch(data, columns, months), trend_only=True)
+    counts = materialize(charts.count(rows, topics, run_date, anchor))
+    charts.publish(counts, tables, folder, run_date)
     return counts.withColumnRenamed("month_start", "date").withColumn("kind", F.lit(CHART))
 
 

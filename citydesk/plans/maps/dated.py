@@ -74,10 +74,9 @@ def publish_maps_by_date(
 
     def publish(family: PointMaps) -> DataFrame:
         maps, data = family.worded_by(tables), family.dataset
-        topics = tables.topics(data)
+        topics = tables.batch_topics(data)
         latest = _table(spark, output_dir, data, by_day).latest(topics, maps.days_back)
-        names = [topic.name for topic in topics]
-        staged = stage_measured(maps.labelled(latest), "topic", names, extent)
+        staged = stage_measured(maps.labelled(latest), "topic", tables.topic_names(data), extent)
         maps.publish(staged, job_folder(spark, output_dir, maps.job), run_date)
         return staged.rows.select(
             F.lit(data.name).alias("dataset"),

@@ -7,7 +7,6 @@ A kind of event is a combination of the values that topics test. The second tabl
 anchor of any topic, old or new, and stays right when the rules change.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,16 @@ from pyspark.sql import functions as F
 from citydesk.errors import InputError
 from citydesk.operators.anchors import joined_to_anchors
 from citydesk.operators.frames import stack
+from citydesk.operators.joins import lookup_side
 from citydesk.operators.periods import MONTHS, Period
-from citydesk.operators.topics import Topic, tag
+from citydesk.operators.topics import Topics, matched, tag
 from citydesk.sinks.editions import live_edition, publish_table
 from citydesk.sources import schemas
 from citydesk.sources.datasets import Dataset
-from citydesk.storage import Folder
+from citydesk.storage import Folder, scratch_table
+
+# What a row takes in a broadcast hash table besides its texts.
+_ENTRY_BYTES = 128
 
 
 class DatedTable:
@@ -57,8 +60,18 @@ class DatedTable:
         renewed = by_kind.agg(F.max(time).alias(time), F.count("*").alias("n_rows"))
         publish_table(stack([renewed, *earlier]), f"{self._folder}/newest")
 
-    def latest(self, topics: Sequence[Topic], days_back: int) -> DataFrame:
+    def latest(self, topics: Topics, days_back: int) -> DataFrame:
         """The tagged rows of each topic's `anchor_date` and the `days_back` dates before it."""
-        newest = F.max(F.to_date("topic_time")).alias("anchor_date")
-        anchors = tag(self.summary(), topics).groupBy("topic").agg(newest)
-        return joined_to_anchors(tag(self.rows(), topics), anchors, days_back, self._period)
+        kinds = tag(*matched(self.summary(), topics))
+        anchors = kinds.groupBy("topic").agg(F.max(F.to_date("topic_time")).alias("anchor_date"))
+        tagged = self._tagged_like(kinds) if callable(topics) else tag(self.rows(), topics)
+        return joined_to_anchors(tagged, anchors, days_back, self._period)
+
+    def _tagged_like(self, kinds: DataFrame) -> DataFrame:
+        """The rows under the topics of their tagged `kinds`; a matcher would read all periods."""
+        kind = F.array(*self._dataset.rule_columns.values())
+        known = scratch_table(kinds.select(kind.alias("kind"), "topic").distinct())
+        text_bytes = F.octet_length(F.concat_ws("", "topic", "kind"))
+        side = lookup_side(known, _ENTRY_BYTES + text_bytes)
+        tagged = self.rows().join(side, kind == F.col("kind")).drop("kind")
+        return tagged.withColumn("topic_time", F.col(self._dataset.dated_by))

@@ -1,7 +1,7 @@
 """The folder of input tables that the jobs start from."""
 
 from collections.abc import Collection, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from citydesk.errors import InputError
 from citydesk.operators.checks import require_columns
 from citydesk.operators.frames import spare_name
 from citydesk.operators.rule_index import RuleIndex
-from citydesk.operators.topics import Topic, compile_rules, tag
+from citydesk.operators.topics import Topic, Topics, compile_rules, tag
 from citydesk.settings import CITY_SPELLINGS
 from citydesk.sources import files, schemas
 from citydesk.sources.datasets import (
@@ -129,12 +129,18 @@ class InputTables:
         rules = self.rules(dataset, trend_only)
         return compile_rules(rules, dataset.rule_columns, dataset.dated_by)
 
+    def batch_topics(self, dataset: Dataset, trend_only: bool = False) -> Topics:
+        """As `topics`, by a rule table of any size, for rows that will come batch by batch."""
+        if self.has_many_rules(dataset):
+            return partial(self.with_topics, dataset, trend_only=trend_only)
+        return self.topics(dataset, trend_only)
+
     def rule_table(self, dataset: Dataset, trend_only: bool = False) -> DataFrame:
         own = self._configuration("topic_rules").where(F.col("dataset") == dataset.name)
         return own.where("in_trend") if trend_only else own
 
     def topic_names(self, dataset: Dataset, trend_only: bool = False) -> list[str]:
-        if not self._has_many_rules(dataset):
+        if not self.has_many_rules(dataset):
             return sorted({rule.topic for rule in self.rules(dataset, trend_only)})
         names = _first_rows(self.rule_table(dataset, trend_only).select("topic").distinct())
         return sorted(name for [name] in _all_of(names, "The list of topics"))
@@ -147,7 +153,7 @@ class InputTables:
         Many rules are matched through their index, and the rows then carry the outcome.
         """
         rows = self.read(dataset.name) if rows is None else rows
-        if not self._has_many_rules(dataset):
+        if not self.has_many_rules(dataset):
             return rows, self.topics(dataset, trend_only)
         rules, matched = self.rule_table(dataset, trend_only), spare_name(rows, "topics_matched")
         names = self.topic_names(dataset, trend_only)
@@ -157,12 +163,13 @@ class InputTables:
     def tagged(self, dataset: Dataset, trend_only: bool = False) -> DataFrame:
         """A dataset's rows, once for each topic they belong to, of any number of topics."""
         rows = self.read(dataset.name)
-        if not self._has_many_rules(dataset):
+        if not self.has_many_rules(dataset):
             return tag(rows, self.topics(dataset, trend_only))
         index = index_rules(dataset, rows, self.rule_table(dataset, trend_only), "topic")
         return index.pairs().withColumn("topic_time", F.col(dataset.dated_by))
 
-    def _has_many_rules(self, dataset: Dataset) -> bool:
+    def has_many_rules(self, dataset: Dataset) -> bool:
+        """Whether the rules are too many to be written into a plan or a request."""
         return bool(dataset.rule_columns) and len(self._rules) > MAX_COMPILED_RULES
 
 

@@ -1,6 +1,6 @@
 """Request counts that stay current. There is no watermark: a row counts however late it comes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from citydesk.functions.dates import HOUR, hour_start
+from citydesk.functions.dates import HOUR, hour_start, month_start
 from citydesk.operators.periods import Tally, complete_months
-from citydesk.operators.topics import Topic, tag
+from citydesk.operators.topics import Topics, matched, tag
 from citydesk.session import with_settings
 from citydesk.settings import CHART_START, RUN_DATE
 from citydesk.sinks.kept_table import Batch, KeptTable
@@ -23,10 +23,12 @@ from citydesk.streaming.progress import each_batch
 
 WINDOW_HOURS = 24
 
-# The monthly state is tiny at any scale, and every partition of it costs files in every batch.
+# A state of one row per month is tiny at any scale, and each partition costs files in every batch.
 MONTHLY_STATE_PARTITIONS = 2
 
-_COUNTED_COLUMNS = (REQUESTS.dated_by, *REQUESTS.rule_columns.values())
+# A kind of request is a combination of the values that topics test.
+_KIND = tuple(REQUESTS.rule_columns.values())
+_COUNTED_COLUMNS = (REQUESTS.dated_by, *_KIND)
 
 
 def monthly_counts_table(spark: SparkSession, folder: str) -> KeptTable:
@@ -34,27 +36,48 @@ def monthly_counts_table(spark: SparkSession, folder: str) -> KeptTable:
     return KeptTable(spark, f"{folder}/counts", schema)
 
 
+def _monthly_state(
+    requests: DataFrame, topics: Topics
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The aggregate that Spark keeps, and the way from one of its results to counts by topic.
+
+    Compiled topics need one row per month. A matcher cannot run on a stream, so for it the state
+    has a row per month and kind of request, and it is those rows that are matched.
+    """
+    time = REQUESTS.dated_by
+    if not callable(topics):
+        tally = Tally(topics, time)
+        return tally.aggregate(requests), tally.by_topic
+
+    def by_topic(state: DataFrame) -> DataFrame:
+        kinds, tests = topics(materialize(state))
+        tally = Tally(tests, time)
+        return tally.by_topic(tally.aggregate(kinds, F.col("count")))
+
+    return requests.groupBy(month_start(time).alias(time), *_KIND).count(), by_topic
+
+
 def keep_monthly_counts(
-    requests: DataFrame, folder: str, topics: Sequence[Topic], start: date = CHART_START
+    requests: DataFrame, folder: str, topics: Topics, start: date = CHART_START
 ) -> DataStreamWriter:
     """Keep the counts of complete months published.
 
-    Spark's state holds one row per month, the unfinished one included, so that month appears in
-    full as soon as a later row arrives.
+    Spark's state includes the unfinished month, so that month appears in full as soon as a later
+    row arrives.
     """
     table = monthly_counts_table(requests.sparkSession, folder)
-    tally = Tally(topics, REQUESTS.dated_by)
+    months, by_topic = _monthly_state(requests, topics)
 
-    def publish(months: DataFrame, batch: Batch) -> None:
+    def publish(state: DataFrame, batch: Batch) -> None:
         # A replayed batch is published again, as Spark updates its state only by computing it.
         table.has_applied(batch)
         # Any counted row gives an anchor, so the run date never stands in for one here.
-        counts = complete_months(tally.by_topic(months), start, RUN_DATE).withColumns(
+        counts = complete_months(by_topic(state), start, RUN_DATE).withColumns(
             {"year": F.year("month_start"), "month": F.month("month_start")}
         )
         table.commit(counts, replacing=table.parts, batch=batch)
 
-    return each_batch(tally.aggregate(requests), folder, publish).outputMode("complete")
+    return each_batch(months, folder, publish).outputMode("complete")
 
 
 def stream_monthly_counts(
@@ -65,9 +88,10 @@ def stream_monthly_counts(
     stream_dir: str = "",
 ) -> DataFrame:
     """Bring the monthly counts of the request trend topics up to date, and return them."""
-    session = with_settings(spark, {"spark.sql.shuffle.partitions": MONTHLY_STATE_PARTITIONS})
+    topics = InputTables(spark, input_dir).batch_topics(REQUESTS, trend_only=True)
+    tiny_state = {"spark.sql.shuffle.partitions": MONTHLY_STATE_PARTITIONS}
+    session = spark if callable(topics) else with_settings(spark, tiny_state)
     tables = InputTables(session, stream_dir or input_dir)
-    topics = InputTables(spark, input_dir).topics(REQUESTS, trend_only=True)
     folder = job_folder(spark, output_dir, "stream_monthly_counts")
     source = Arrivals(tables, REQUESTS.name, _COUNTED_COLUMNS, files_per_batch)
     keep = partial(keep_monthly_counts, topics=topics)
@@ -80,9 +104,7 @@ def rolling_day_table(spark: SparkSession, folder: str) -> KeptTable:
     return KeptTable(spark, f"{folder}/windows", schema, layout="year(window_end)")
 
 
-def keep_rolling_day_counts(
-    requests: DataFrame, folder: str, topics: Sequence[Topic]
-) -> DataStreamWriter:
+def keep_rolling_day_counts(requests: DataFrame, folder: str, topics: Topics) -> DataStreamWriter:
     """Keep each topic's volume in the 24 hours before every full hour.
 
     A batch is counted by hour first, so it is the hourly counts and not the rows that are spread
@@ -97,9 +119,11 @@ def keep_rolling_day_counts(
     def add(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             return
+        dated = tag(*matched(rows, topics)).where(F.isnotnull("topic_time"))
+        is_open = F.col(REQUESTS.status) == OPEN_STATUS
         hourly = materialize(
-            rows.groupBy("topic", "hour").agg(
-                F.count("*").alias("n_rows"), F.count_if("is_open").alias("n_open")
+            dated.groupBy("topic", hour_start("topic_time").alias("hour")).agg(
+                F.count("*").alias("n_rows"), F.count_if(is_open).alias("n_open")
             )
         )
         years = table.parts_of(windows_of(hourly, (1, WINDOW_HOURS)))
@@ -111,13 +135,7 @@ def keep_rolling_day_counts(
         )
         table.commit(totals, years, batch)
 
-    dated = tag(requests, topics).where(F.isnotnull("topic_time"))
-    events = dated.select(
-        "topic",
-        hour_start("topic_time").alias("hour"),
-        (F.col(REQUESTS.status) == OPEN_STATUS).alias("is_open"),
-    )
-    return each_batch(events, folder, add)
+    return each_batch(requests, folder, add)
 
 
 def stream_rolling_day_counts(
@@ -129,7 +147,7 @@ def stream_rolling_day_counts(
 ) -> DataFrame:
     """Bring the hourly series of each request topic's last 24 hours up to date, and return it."""
     tables = InputTables(spark, stream_dir or input_dir)
-    topics = InputTables(spark, input_dir).topics(REQUESTS)
+    topics = InputTables(spark, input_dir).batch_topics(REQUESTS)
     folder = job_folder(spark, output_dir, "stream_rolling_day_counts")
     source = Arrivals(tables, REQUESTS.name, (*_COUNTED_COLUMNS, REQUESTS.status), files_per_batch)
     keep = partial(keep_rolling_day_counts, topics=topics)

@@ -1,6 +1,5 @@
 """Incident rows as they arrive: landed once each, and shown on the maps of the latest week."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from citydesk.functions.labels import lookup
 from citydesk.operators.anchors import anchored_rows, newest_dates
-from citydesk.operators.topics import Topic
+from citydesk.operators.topics import Topics, matched
 from citydesk.settings import WEEK_DAYS_BACK
 from citydesk.sinks.kept_table import Batch, KeptTable, id_bucket
 from citydesk.sources import schemas
@@ -82,7 +81,7 @@ def recent_points_table(spark: SparkSession, folder: str) -> KeptTable:
 
 
 def keep_recent_points(
-    incidents: DataFrame, folder: str, topics: Sequence[Topic], days_back: int = WEEK_DAYS_BACK
+    incidents: DataFrame, folder: str, topics: Topics, days_back: int = WEEK_DAYS_BACK
 ) -> DataStreamWriter:
     """Keep the located incidents of each topic's newest date and the `days_back` dates before.
 
@@ -94,8 +93,9 @@ def keep_recent_points(
     def advance(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):
             return
+        rows, tests = matched(rows, topics)
         anchors = {}
-        for topic, newest in newest_dates(rows, topics).items():
+        for topic, newest in newest_dates(rows, tests).items():
             anchor = max(newest, date.fromisoformat(table.notes.get(topic, str(newest))))
             if (anchor - newest).days <= days_back:
                 anchors[topic] = anchor
@@ -108,7 +108,7 @@ def keep_recent_points(
             .where(F.datediff("anchor_date", F.to_date(INCIDENTS.dated_by)) <= days_back)
         )
         located = rows.where(INCIDENTS.point.is_located())
-        arriving = anchored_rows(located, topics, anchors, days_back).select(*staying.columns)
+        arriving = anchored_rows(located, tests, anchors, days_back).select(*staying.columns)
         notes = {**table.notes, **{topic: str(anchor) for topic, anchor in anchors.items()}}
         table.commit(staying.unionByName(arriving), anchors, batch, notes)
 
@@ -127,5 +127,6 @@ def stream_recent_points(
     folder = job_folder(spark, output_dir, "stream_recent_points")
     columns = (*_POINT_COLUMNS, "incident_subcategory")
     source = Arrivals(tables, INCIDENTS.name, columns, files_per_batch)
-    keep = partial(keep_recent_points, topics=InputTables(spark, input_dir).topics(INCIDENTS))
+    topics = InputTables(spark, input_dir).batch_topics(INCIDENTS)
+    keep = partial(keep_recent_points, topics=topics)
     return catch_up(source, folder, keep, recent_points_table).drop(INCIDENTS.dated_by)

@@ -25,6 +25,7 @@ from tests.support import (
     read_manifest,
     request,
     rows,
+    rule,
     serving,
     stopping_before,
     wording,
@@ -58,6 +59,18 @@ def test_fetched_pages_give_the_same_products_as_the_tables(spark, sample_dir, o
     assert len(read_csv(bundle)) - 1 == read_manifest(bundle)["n_rows"] == n_points > 0
 
 
+def test_rules_too_many_for_a_request_are_matched_after_the_fetch(spark, input_of, output):
+    kinds = [(f"2025-{month}-0{no + 1}", f"Kind {no}") for month in (10, 11) for no in range(4)]
+    given = input_of(
+        service_requests=[request(*kind) for kind in [*kinds, ("2025-11-09", "Other")]],
+        incidents=[incident("2025-10-01"), incident("2025-11-09")],
+        topic_rules=[*RULES, *(rule(f"topic{no % 3}", f"Kind {no}") for no in range(6_000))],
+    )
+    shown = publish_from_portal(spark, services(given), given, output, n_lanes=1)
+    assert_same_table(shown.toArrow(), query(CITY_POINTS_AND_CELLS, given))
+    assert shown.where("dataset = 'service_requests'").count() == 6
+
+
 def test_a_failed_page_holds_back_only_the_products_that_need_it(spark, input_of, output):
     def night(n_rows, broken=None):
         given = input_of(

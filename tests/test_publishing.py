@@ -88,7 +88,10 @@ def test_a_repeated_run_may_only_warn_and_is_logged_once(spark, three_nights, ou
     ]
 
 
-def test_only_the_partitions_of_the_windows_are_read(spark, input_of, output):
+@pytest.mark.parametrize("rules", ["compiled", "indexed"])
+def test_only_the_partitions_of_the_windows_are_read(spark, input_of, output, monkeypatch, rules):
+    if rules == "indexed":
+        monkeypatch.setattr("citydesk.sources.tables.MAX_COMPILED_RULES", 0)
     days = ["2019-05-01", "2025-11-01", "2025-11-02", "2025-11-05"]
     history = [*map(incident, days), incident("2021-03-04", "Drug Offense"), incident(None)]
     store_events_by_date(spark, input_of(incidents=history), output, by_day=True)

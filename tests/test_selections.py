@@ -14,12 +14,20 @@ from citydesk.operators import bloom
 from citydesk.operators.rule_index import RuleIndex
 from citydesk.plans.charts import sql as charts_sql
 from citydesk.plans.charts.trends import incident_trend
+from citydesk.plans.ingest import sql as ingest_sql
+from citydesk.plans.ingest.loads import incremental_monthly_counts
 from citydesk.plans.maps import sql as maps_sql
+from citydesk.plans.maps.dated import publish_maps_by_date
 from citydesk.plans.maps.points import service_request_points
 from citydesk.plans.quality.vocabulary import topic_rule_audit
 from citydesk.plans.records.exports import tag_topics
 from citydesk.plans.records.selections import export_topic_closures, match_address_watchlist
 from citydesk.plans.records.sql import TOPIC_TAGS
+from citydesk.sources.tables import MAX_CONFIGURATION_ROWS
+from citydesk.streaming import sql as streaming_sql
+from citydesk.streaming.counts import stream_monthly_counts, stream_rolling_day_counts
+from citydesk.streaming.incidents import stream_recent_points
+from tests.odd_tables import odd_tables
 from tests.support import (
     RULES,
     assert_same_table,
@@ -31,6 +39,7 @@ from tests.support import (
     request,
     rows,
     rule,
+    write_table,
 )
 
 
@@ -106,6 +115,37 @@ def test_products_are_the_same_through_the_index(spark, odd_dir, monkeypatch, jo
     assert_same_table(job(spark, odd_dir).toArrow(), query(statement, odd_dir))
 
 
+KEPT_RESULTS = {
+    stream_monthly_counts: streaming_sql.MONTHLY_COUNTS,
+    stream_rolling_day_counts: streaming_sql.ROLLING_DAY_COUNTS,
+    stream_recent_points: streaming_sql.RECENT_POINTS,
+    incremental_monthly_counts: ingest_sql.DISTINCT_MONTHLY_COUNTS,
+    publish_maps_by_date: maps_sql.LATEST_POINTS,
+}
+
+
+@pytest.mark.parametrize("job", KEPT_RESULTS)
+def test_streams_and_stored_tables_take_more_rules_than_a_plan_can(spark, input_of, job):
+    tables = odd_tables()
+    unused = [rule("graffiti", f"Tag {no}") for no in range(MAX_CONFIGURATION_ROWS + 1)]
+    given = input_of(**tables | {"topic_rules": [*unused, *tables["topic_rules"]]})
+    assert_same_table(job(spark, given).toArrow(), query(KEPT_RESULTS[job], given))
+
+
+def test_a_new_indexed_rule_counts_earlier_batches(spark, input_of, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("citydesk.sources.tables.MAX_COMPILED_RULES", 0)
+
+    def counts_after(name, requests, rules):
+        write_table(tmp_path / "service_requests.parquet" / name, "service_requests", requests)
+        given = input_of(topic_rules=rules)
+        return rows(stream_monthly_counts(spark, given, output, stream_dir=str(tmp_path)))
+
+    first = [request("2025-01-05"), *[request("2025-01-06", "Tagging")] * 2, request("2025-02-01")]
+    assert counts_after("1.parquet", first, RULES) == [("graffiti", 2025, 1, 1)]
+    wider = [*RULES, rule("graffiti", "Tagging")]
+    assert counts_after("2.parquet", [request("2025-02-02")], wider) == [("graffiti", 2025, 1, 3)]
+
+
 def test_a_watchlist_in_the_input_folder(spark, input_of):
     twice = request(None, id=1, address="12 Émile st, SF")
     others = [request(None, id=2, address="112 ÉMILE"), request(None, id=3, address=None)]
