@@ -109,7 +109,7 @@ class Portal:
         schema = schemas.subset(schemas.TABLES[dataset.name], (dataset.record_id, *columns))
         transport, where = self.transports[dataset.name], (AnyOf(tuple(wanted)),)
         table = PagedTable(transport, schema, order, where, self.page_size, self.n_lanes)
-        return scratch_table(table.open(self.configuration.spark))
+        return scratch_table(table.scan(self.configuration.spark))
 
 
 def _map_rows(

@@ -13,13 +13,15 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSourceRegistration
 
 from citydesk.plans.ingest import remote
+from citydesk.plans.ingest.portal import Portal
 from citydesk.sources import schemas
+from citydesk.sources.datasets import PERMITS
 from citydesk.sources.page_client import (
     Condition,
     HttpTransport,
@@ -178,6 +180,21 @@ def test_every_page_request_carries_the_filter_and_the_columns(spark, permits, t
         assert all(test in one["$where"] for one in requests)
 
 
+def test_only_tasks_make_the_requests_of_a_portal_job(spark, permits):
+    service, tables = serving(permits, "permits"), InputTables(spark, permits)
+
+    def for_tasks_only(query, offset):
+        if TaskContext.get() is None:
+            raise RuntimeError("A request was made outside a task")
+        return service(query, offset)
+
+    portal = Portal({"permits": for_tasks_only}, tables, page_size=4, n_lanes=3)
+    wanted = [(Condition("status", "=", status),) for status in ("s0", "s2")]
+    found = portal.fetch(PERMITS, ("description", "issued_date", "location"), wanted)
+    expected = rows(tables.read("permits").where("status != 's1'"), *found.columns)
+    assert rows(found) == expected and len(expected) == 40
+
+
 def test_a_failed_page_leaves_the_last_landed_table(spark, permits, output):
     service = serving(permits, "permits")
 
