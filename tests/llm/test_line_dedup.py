@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm import edit_join
+from citydesk.llm import edit_join, segment_index
 from citydesk.llm.edit_distance import code_points, within_edits
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
@@ -128,6 +128,51 @@ def test_a_key_that_is_hot_in_one_task_still_meets_the_lines_of_others():
     assert min(set.intersection(*(groups[no] for no, _ in lines))) < 0
 
 
+def test_lines_that_share_only_a_phrase_do_not_meet():
+    lines = [
+        (no, prose(no, 40)[:200] + prose(1_000 + no // 4, 9)[:45] + prose(2_000 + no, 50)[:230])
+        for no in range(400)
+    ]
+    assert len(groups_met([lines], 5)) <= 4
+
+
+def test_a_segment_with_too_many_neighbours_to_compare_meets_them_all(monkeypatch):
+    monkeypatch.setattr(segment_index, "_MAX_COMPARED", 3)
+    lines = [(no, prose(0, 9)[:45] + prose(no + 1, 90)[:430]) for no in range(6)]
+    groups = groups_met([lines], 5)
+    assert set.intersection(*(groups[no] for no, _ in lines))
+
+
+def test_waves_are_bounded_however_the_lengths_are_spread():
+    chars_by_class = {14: 10, 15: 60, 17: 50, 20: 950, 21: 5, 30: 90}
+    waves = edit_join._waves(chars_by_class, 100)
+    assert max(wave.n_chars for wave in waves) <= 100
+    for class_no in chars_by_class:
+        own = [wave for wave in waves if wave.first_class <= class_no <= wave.last_class]
+        assert [wave.part for wave in own] == [*range(own[0].n_parts)]
+
+
+def test_lines_of_one_length_are_indexed_and_searched_in_turns(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(edit_join, "_LEAST_CHARS_AT_ONCE", 12_000)
+    chance, found = random.Random(0), {}
+    stock = [prose(no, 60)[:280] for no in range(30)]
+    texts = {no: edited(line, chance.randint(1, 14), chance) for no, line in enumerate(stock * 4)}
+
+    def run():
+        found.update(drop_repeated_lines(docs_of(texts.items())).select("doc_id", "text").collect())
+
+    assert "pmod(xxhash64(cell" in executed_plans(spark, run)
+    assert found == deduped_by_all_pairs(texts) and 30 < len(set(found.values())) < 100
+
+
+def test_a_crowd_of_paragraphs_with_one_passage_takes_no_row_per_character(docs_of, monkeypatch):
+    monkeypatch.setattr(edit_join, "_by_rare_grams", None)
+    texts = {no: prose(no, 40)[:200] + prose(99, 60)[:270] for no in range(40)}
+    texts |= {40 + no: edited(texts[no], 20, random.Random(no)) for no in range(0, 40, 3)}
+    found = drop_repeated_lines(docs_of(texts.items()), crowded_lines=16)
+    assert dict(found.select("doc_id", "text").collect()) == deduped_by_all_pairs(texts)
+
+
 def test_the_plan_and_the_tasks_agree_on_the_length_classes(spark):
     numbered = spark.range(1, 1_100).select("id", edit_join._class_no(F.col("id")))
     assert all(class_of(length) == class_no for length, class_no in numbered.collect())
