@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm import edit_join, segment_index
+from citydesk.llm import edit_distance, edit_join, segment_index
 from citydesk.llm.edit_distance import code_points, within_edits
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
 from citydesk.llm.segment_index import class_lengths, meetings_in, parcels_of
+from citydesk.storage import scratch_table
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
 from tests.support import executed_plans
 
@@ -96,6 +97,26 @@ def test_the_banded_distance_agrees_with_the_full_one(monkeypatch, first_band):
     assert within_edits(pairs).tolist() == expected
 
 
+def test_pairs_of_all_lengths_and_bounds_share_one_pass(monkeypatch):
+    chance, pairs, expected, passes = random.Random(0), [], [], []
+    for length in range(20, 1_500, 20):
+        text = prose(length, 300)[:length]
+        other = edited(text, length // 20, chance)
+        least = int(distance(text, other))
+        for bound in {max(least - 1, 0), least}:
+            pairs.append((code_points(text), code_points(other), bound))
+            expected.append(least <= bound)
+    one_pass = edit_distance._within_band
+
+    def counted(chosen, *band):
+        passes.append(len(chosen))
+        return one_pass(chosen, *band)
+
+    monkeypatch.setattr(edit_distance, "_within_band", counted)
+    assert within_edits(pairs).tolist() == expected
+    assert passes == [len(pairs)]
+
+
 def test_a_million_characters_with_ten_scattered_edits_take_seconds():
     line = prose(1, 150_000)[:1_000_000]
     changed = f"x{edited(line, 8, random.Random(0))}y"
@@ -165,6 +186,22 @@ def test_lines_of_one_length_are_indexed_and_searched_in_turns(spark, docs_of, m
     assert found == deduped_by_all_pairs(texts) and 30 < len(set(found.values())) < 100
 
 
+def test_the_index_starts_tasks_by_the_text_and_not_by_the_files(spark, monkeypatch):
+    rows = [(no, f"{prose(no // 2, 30)[:99]}{no % 2}", 100, no) for no in range(24)]
+    schema = "line_no bigint, line string, length int, place int"
+    lines = scratch_table(spark.createDataFrame(rows, schema).repartition(12))
+    n_tasks = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        n_tasks.add(1)
+        return parcels_of(*arguments)
+
+    monkeypatch.setattr(edit_join, "parcels_of", counted)
+    near = edit_join.near_an_earlier_line(lines, 5)
+    assert {row.line_no for row in near.collect()} == {*range(1, 24, 2)}
+    assert n_tasks.value == 1
+
+
 def test_a_crowd_of_paragraphs_with_one_passage_takes_no_row_per_character(docs_of, monkeypatch):
     monkeypatch.setattr(edit_join, "_by_rare_grams", None)
     texts = {no: prose(no, 40)[:200] + prose(99, 60)[:270] for no in range(40)}
