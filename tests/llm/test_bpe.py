@@ -1,18 +1,21 @@
 import hashlib
 import struct
+import sys
 from collections import Counter
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from citydesk.llm import bpe
 from citydesk.llm.bpe import SPLIT_PATTERN, decode, encode, merge_piece, parse_ranks, round_trip
 from citydesk.llm.queries import document_encodings
 from citydesk.llm.settings import ENCODING_RANKS
-from citydesk.llm.workers import tokenizer_file
+from citydesk.llm.workers import PackedMemo, tokenizer_file
 from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -45,6 +48,27 @@ def test_equal_ranks_merge_from_the_left():
     assert merge_piece(b"aaaaa", SINGLE_BYTES | {b"aa": 256}) == [256, 256, ord("a")]
 
 
+def test_a_worker_keeps_no_objects_for_each_rare_piece():
+    codec = bpe._Codec(Path(tokenizer_file(ENCODING_RANKS)).read_bytes(), SPLIT_PATTERN)
+    texts = [" ".join(map(str, range(at, at + 1_000))) for at in range(0, 250_000, 1_000)]
+    column = pa.array(texts)
+    n_objects = sys.getallocatedblocks()
+    first = codec.encode(column)
+    assert sys.getallocatedblocks() - n_objects < 200_000
+    expected = [library().encode_ordinary(text) for text in texts]
+    assert first.to_pylist() == codec.encode(column).to_pylist() == expected
+
+
+def test_a_packed_memo_remembers_and_stays_right_when_it_overflows():
+    computed = []
+    memo = PackedMemo(lambda key: computed.append(key) or key[::-1] * 2, n_bytes=600)
+    keys = [b"", b"\0", b"\0\0", b"\xff" * 85, *(b"%d" % no for no in range(1_000))]
+    for key in keys:
+        assert memo[key] == memo[key] == key[::-1] * 2
+    assert computed == keys
+    assert all(memo[key] == key[::-1] * 2 for key in [*reversed(keys), b"long" * 200])
+
+
 def test_awkward_and_long_texts_encode_as_the_library_does_and_come_back(docs_of):
     rows = [*AWKWARD_DOCS, (9, prose(1, 30_000)), (10, "ab" * 20_000), (11, " " * 5_000 + "x")]
     path = tokenizer_file(ENCODING_RANKS)
