@@ -1,6 +1,7 @@
 """Made-up texts and small helpers for the tests of the corpus operators."""
 
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -48,6 +49,11 @@ def bag(rows, *columns):
     return Counter(tuple(row) for row in chosen.collect())
 
 
+def python_steps(plans):
+    """The names of the steps in physical `plans` that run Python on the executors."""
+    return set(re.findall(r"^\(\d+\) (\w*(?:Python|Pandas|Arrow)\w*)", plans, re.MULTILINE))
+
+
 def least_reachable(nodes, links):
     """For each node, the least node that the links lead to."""
     group = {node: {node} for node in nodes}

@@ -1,20 +1,20 @@
 import random
+import re
 import time
 from collections import Counter, defaultdict
 from statistics import median
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from citydesk.llm import edit_distance, edit_join, segment_index
-from citydesk.llm.edit_distance import code_points, within_edits
+from citydesk.llm import edit_join, segment_index
+from citydesk.llm.edit_distance import within_edits
 from citydesk.llm.line_dedup import drop_repeated_lines
 from citydesk.llm.queries import documents_without_repeated_lines
-from citydesk.llm.segment_index import class_lengths, meetings_in, parcels_of
+from citydesk.llm.segment_index import class_lengths, hot_keys, meetings
 from citydesk.storage import scratch_table
-from tests.llm.support import AWKWARD_DOCS, bag, prose, with_clashes
+from tests.llm.support import AWKWARD_DOCS, bag, prose, python_steps, with_clashes
 from tests.support import executed_plans
 
 
@@ -64,27 +64,32 @@ def class_of(length):
     return next(no for no in range(200) if length <= class_lengths(no)[1])
 
 
-def groups_met(batches, percent):
+def groups_met(spark, batches, percent, n_parts=1):
     """The groups that each line is in, by its number, when each batch of lines is a task's."""
-    parcels = []
-    for batch in batches:
-        visits = [
-            {"line_no": line_no, "line": line, "class_no": class_no}
-            for line_no, line in batch
-            for class_no in {class_of(len(line)), class_of(len(line) * 100 // (100 - percent))}
-        ]
-        parcels += parcels_of([pa.RecordBatch.from_pylist(visits)], percent, n_buckets=3)
-    buckets, groups = defaultdict(list), defaultdict(set)
-    for parcel in pa.Table.from_batches(parcels).to_pylist():
-        buckets[parcel["bucket"], parcel["salt"]].append(parcel)
-    for bucket in buckets.values():
-        for row in meetings_in(pa.Table.from_pylist(bucket), percent).to_pylist():
-            groups[row["line_no"]].add(row["group"])
+    rows = [
+        (task, line_no, line, len(line), class_no)
+        for task, batch in enumerate(batches)
+        for line_no, line in batch
+        for class_no in {class_of(len(line)), class_of(len(line) * 100 // (100 - percent))}
+    ]
+    schema = "task int, line_no bigint, line string, length int, class_no bigint"
+    visits = spark.createDataFrame(rows, schema).repartitionById(len(batches), "task")
+    hot, groups = hot_keys(visits, percent, crowded_lines=16), defaultdict(set)
+    for part in range(n_parts):
+        for group, line_no, _ in meetings(visits, hot, percent, 3, part, n_parts).collect():
+            for member in [line_no] if group < 0 else [line_no, group]:
+                groups[member].add(group)
     return groups
 
 
+def are_within(spark, pairs):
+    """For each two lines and a bound, whether so many edits turn one into the other."""
+    rows = spark.createDataFrame(pairs, "a string, b string, bound int")
+    return [is_within for (is_within,) in rows.select(within_edits("a", "b", "bound")).collect()]
+
+
 @pytest.mark.parametrize("first_band", [2, 128])
-def test_the_banded_distance_agrees_with_the_full_one(monkeypatch, first_band):
+def test_the_banded_distance_agrees_with_the_full_one(spark, monkeypatch, first_band):
     monkeypatch.setattr("citydesk.llm.edit_distance.FIRST_BAND_EDITS", first_band)
     chance, pairs, expected = random.Random(0), [], []
     for _ in range(1_500):
@@ -92,41 +97,48 @@ def test_the_banded_distance_agrees_with_the_full_one(monkeypatch, first_band):
         other = edited(text, chance.choice([0, 1, 2, 5, 25, 60, 200]), chance)
         least = distance(text, other)
         for bound in {0, max(least - 1, 0), least, least + 1, 2 * least}:
-            pairs.append((code_points(text), code_points(other), int(bound)))
+            pairs.append((text, other, int(bound)))
             expected.append(least <= bound)
-    assert within_edits(pairs).tolist() == expected
+    assert are_within(spark, pairs) == expected
 
 
-def test_pairs_of_all_lengths_and_bounds_share_one_pass(monkeypatch):
+def test_pairs_of_all_lengths_and_bounds_share_one_pass(spark):
     chance, pairs, expected, passes = random.Random(0), [], [], []
     for length in range(20, 1_500, 20):
         text = prose(length, 300)[:length]
         other = edited(text, length // 20, chance)
         least = int(distance(text, other))
         for bound in {max(least - 1, 0), least}:
-            pairs.append((code_points(text), code_points(other), bound))
+            pairs.append((text, other, bound))
             expected.append(least <= bound)
-    one_pass = edit_distance._within_band
+    plans = executed_plans(spark, lambda: passes.append(are_within(spark, pairs)))
+    assert passes == [expected]
+    assert re.findall(r"^\(\d+\) (\w+)", plans, re.MULTILINE) == ["Scan", "Project"]
 
-    def counted(chosen, *band):
-        passes.append(len(chosen))
-        return one_pass(chosen, *band)
 
-    monkeypatch.setattr(edit_distance, "_within_band", counted)
-    assert within_edits(pairs).tolist() == expected
-    assert passes == [len(pairs)]
+def test_no_character_is_special_to_the_banded_distance(spark):
+    chance, pairs, expected = random.Random(0), [], []
+    alphabet = "\ufeff\ufffe\x00\r\\.[ \u4100A"
+    for _ in range(200):
+        text = "".join(chance.choices(alphabet, k=chance.choice([5, 40, 400])))
+        other = edited(text, chance.choice([2, 9]), chance, alphabet)
+        least = int(distance(text, other))
+        for bound in {max(least - 1, 0), least}:
+            pairs.append((text, other, bound))
+            expected.append(least <= bound)
+    assert are_within(spark, pairs) == expected
 
 
-def test_a_million_characters_with_ten_scattered_edits_take_seconds():
+def test_a_million_characters_with_ten_scattered_edits_take_seconds(spark):
     line = prose(1, 150_000)[:1_000_000]
     changed = f"x{edited(line, 8, random.Random(0))}y"
-    start = time.process_time()
-    assert within_edits([(code_points(line), code_points(changed), 50_000)]).all()
-    assert time.process_time() - start < 15
+    start = time.perf_counter()
+    assert are_within(spark, [(line, changed, 50_000)]) == [True]
+    assert time.perf_counter() - start < 15
 
 
 @pytest.mark.parametrize("percent", [1, 5, 10])
-def test_near_lines_meet_at_a_segment_across_all_length_classes(percent):
+def test_near_lines_meet_at_a_segment_across_all_length_classes(spark, percent):
     chance, lines = random.Random(percent), []
     for length in [*range(100 // percent, 140), *range(250, 262), *range(1_020, 1_030)] * 30:
         line = chance.choices("abcdefghé😀", k=length)
@@ -138,29 +150,50 @@ def test_near_lines_meet_at_a_segment_across_all_length_classes(percent):
             changed[at] = chance.choice(forms).format(line[at])
         lines += ["".join(line), "".join(changed)]
     numbered = [(no * 37, line) for no, line in enumerate(lines)]
-    groups = groups_met([numbered[::2], numbered[1::2]], percent)
+    groups = groups_met(spark, [numbered[::2], numbered[1::2]], percent)
     assert all(groups[no * 37] & groups[no * 37 + 37] for no in range(0, len(lines), 2))
     assert median(Counter(group for own in groups.values() for group in own).values()) == 2
 
 
-def test_a_key_that_is_hot_in_one_task_still_meets_the_lines_of_others():
+def test_lines_with_no_segment_to_spare_meet_when_the_keys_go_in_parts(spark):
+    chance, lines = random.Random(0), []
+    for length in range(20, 1_200, 5):
+        line = "".join(chance.choices("abcdefghé😀", k=length))
+        lines += [line, "".join("X" if at % 20 == 19 else char for at, char in enumerate(line))]
+    groups = groups_met(spark, [[*enumerate(lines)]], 5, n_parts=3)
+    assert all(groups[no] & groups[no + 1] for no in range(0, len(lines), 2))
+
+
+def test_pairs_and_crowds_are_searched_without_python_on_the_executors(spark, docs_of):
+    texts = {no: f"{prose(0, 9)} {no}\n{prose(no // 2 + 1, 9)}{no % 2}" for no in range(12)}
+    found = {}
+
+    def run():
+        result = drop_repeated_lines(docs_of(texts.items()), crowded_lines=7)
+        found.update(result.select("doc_id", "text").collect())
+
+    assert python_steps(executed_plans(spark, run)) == set()
+    assert found == deduped_by_all_pairs(texts) and found[1] == ""
+
+
+def test_a_key_that_is_hot_in_one_task_still_meets_the_lines_of_others(spark):
     lines = [(no, f"{prose(0, 4)} {no:03d}") for no in range(81)]
-    groups = groups_met([lines[:40], lines[40:80], lines[80:]], 5)
+    groups = groups_met(spark, [lines[:40], lines[40:80], lines[80:]], 5)
     assert min(set.intersection(*(groups[no] for no, _ in lines))) < 0
 
 
-def test_lines_that_share_only_a_phrase_do_not_meet():
+def test_lines_that_share_only_a_phrase_do_not_meet(spark):
     lines = [
         (no, prose(no, 40)[:200] + prose(1_000 + no // 4, 9)[:45] + prose(2_000 + no, 50)[:230])
         for no in range(400)
     ]
-    assert len(groups_met([lines], 5)) <= 4
+    assert len(groups_met(spark, [lines], 5)) <= 4
 
 
-def test_a_segment_with_too_many_neighbours_to_compare_meets_them_all(monkeypatch):
+def test_a_segment_with_too_many_neighbours_to_compare_meets_them_all(spark, monkeypatch):
     monkeypatch.setattr(segment_index, "_MAX_COMPARED", 3)
     lines = [(no, prose(0, 9)[:45] + prose(no + 1, 90)[:430]) for no in range(6)]
-    groups = groups_met([lines], 5)
+    groups = groups_met(spark, [lines], 5)
     assert set.intersection(*(groups[no] for no, _ in lines))
 
 
@@ -190,16 +223,16 @@ def test_the_index_starts_tasks_by_the_text_and_not_by_the_files(spark, monkeypa
     rows = [(no, f"{prose(no // 2, 30)[:99]}{no % 2}", 100, no) for no in range(24)]
     schema = "line_no bigint, line string, length int, place int"
     lines = scratch_table(spark.createDataFrame(rows, schema).repartition(12))
-    n_tasks = spark.sparkContext.accumulator(0)
+    n_tasks = []
 
-    def counted(*arguments):
-        n_tasks.add(1)
-        return parcels_of(*arguments)
+    def counted(visits, *arguments):
+        n_tasks.append(visits.rdd.getNumPartitions())
+        return meetings(visits, *arguments)
 
-    monkeypatch.setattr(edit_join, "parcels_of", counted)
+    monkeypatch.setattr(edit_join, "meetings", counted)
     near = edit_join.near_an_earlier_line(lines, 5)
     assert {row.line_no for row in near.collect()} == {*range(1, 24, 2)}
-    assert n_tasks.value == 1
+    assert n_tasks == [1]
 
 
 def test_a_crowd_of_paragraphs_with_one_passage_takes_no_row_per_character(docs_of, monkeypatch):
